@@ -4,7 +4,7 @@ A report does not say reliably which image it is about, so its path does:
 
     <folder>/<any subfolders>/image-<URL-encoded name>@2025-01-02T15.57.23.993234.json
 
-An encoded name too long for one file name continues across folders that each start with `image-`.
+An encoded name too long for one file name begins in folders: `image-<start>@/image-<rest>@...`.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 _PREFIX = "image-"
 _NAME_CHARACTERS_PER_SEGMENT = 180
-_PATH = rf"((?:/{_PREFIX}[^/@]*)+)@([0-9-]+T[0-9]{{2}})\.([0-9]{{2}})\.([0-9.]+)\.json$"
+_PATH = rf"((?:/{_PREFIX}[^/@]*@)+)([0-9-]+T[0-9]{{2}})\.([0-9]{{2}})\.([0-9.]+)\.json$"
 
 
 def report_file_path() -> Column:
     """The path, within a report folder, of the attempt with `image_name` and `attempted_at`."""
     name = F.replace(F.url_encode("image_name"), F.lit("*"), F.lit("%2A"))
-    segments = F.regexp_replace(name, rf"(.{{{_NAME_CHARACTERS_PER_SEGMENT}}})", f"$1/{_PREFIX}")
+    segments = F.regexp_replace(name, rf"(.{{{_NAME_CHARACTERS_PER_SEGMENT}}})", f"$1@/{_PREFIX}")
     time = F.translate(F.col("attempted_at").cast("string"), " :", "T.")
     return F.concat(F.lit(_PREFIX), segments, F.lit("@"), time, F.lit(".json"))
 
@@ -36,7 +36,7 @@ def read_scan_reports(spark: SparkSession, folder: str) -> DataFrame:
         .load(folder)
     )
     name, *clock = [F.regexp_extract("path", _PATH, group) for group in range(1, 5)]
-    encoded_name = F.replace(F.nullif(name, F.lit("")), F.lit(f"/{_PREFIX}"))
+    encoded_name = F.regexp_replace(F.nullif(name, F.lit("")), f"/{_PREFIX}|@", "")
     return stored.select(
         F.try_url_decode(encoded_name).alias("image_name"),
         F.concat_ws(":", *clock).try_cast("timestamp_ntz").alias("attempted_at"),
