@@ -6,7 +6,7 @@ import pytest
 from tests.support import SCHEMAS, assert_same_rows, image, read_records, rows, write_tables
 from vulnscope import Store, read_warehouse
 from vulnscope.models import queries, training
-from vulnscope.models.features import listing_terms
+from vulnscope.models.features import with_listing_terms
 from vulnscope.schemas import SEVERITY_COUNTERS
 
 
@@ -118,6 +118,6 @@ def test_a_model_without_labels_is_undecided_and_can_be_loaded_again(spark, tmp_
     data_dir, output = write_tables(tmp_path / "tables", images=[image(1)]), str(tmp_path / "model")
     result = queries.predict_scan_failure(spark, data_dir, output)
     assert rows(result) == [(1, "score", None, pytest.approx(0.5))]
-    images = read_warehouse(spark, data_dir).images.withColumn("terms", listing_terms())
+    images = with_listing_terms(read_warehouse(spark, data_dir).images)
     scored = training.load_model(spark, output).transform(images)
     assert scored.first().probability[1] == pytest.approx(0.5)

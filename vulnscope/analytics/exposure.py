@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vulnscope.analytics.findings import images_with_findings, with_critical_flag
+from vulnscope.analytics.findings import (
+    images_with_exposure,
+    images_with_findings,
+    with_critical_flag,
+)
 from vulnscope.functions.images import has_succeeded
-from vulnscope.functions.numbers import or_zero, percent
+from vulnscope.functions.numbers import or_zero, percent, set_size
 from vulnscope.functions.severity import OTHER_RANK, is_fixable, severity_rank
 from vulnscope.functions.times import epoch_micros
 from vulnscope.operators.distributions import rank_correlation
 from vulnscope.operators.keys import scalar
+from vulnscope.operators.placement import lookup_table
 from vulnscope.session import materialize
 from vulnscope.sources.warehouse import Warehouse
 
@@ -21,8 +26,8 @@ def image_finding_profile(warehouse: Warehouse) -> DataFrame:
     ranks = warehouse.vulnerabilities.select("vulnerability_id", severity_rank().alias("rank"))
     counts = {
         "findings": F.count("*"),
-        "vulnerability_count": F.count_distinct("vulnerability_id"),
-        "package_count": F.count_distinct("package_id"),
+        "vulnerability_count": set_size("vulnerability_id"),
+        "package_count": set_size("package_id"),
         "fixable_findings": F.count_if("fixable"),
     }
     profiles = (
@@ -41,19 +46,42 @@ def image_finding_profile(warehouse: Warehouse) -> DataFrame:
 
 def package_exposure(warehouse: Warehouse) -> DataFrame:
     """The reach, severity and fixability of the findings of every package name."""
-    return (
+    contents = (
+        warehouse.findings.groupBy("package_id", "vulnerability_id")
+        .agg(F.count("*").alias("rows"), F.count_if(is_fixable()).alias("fixable"))
+        .join(warehouse.packages, "package_id")
+        .groupBy("package_name")
+        .agg(
+            F.sum("rows").alias("findings"),
+            set_size("package_id").alias("version_count"),
+            set_size("vulnerability_id").alias("vulnerability_count"),
+            percent(F.sum("fixable"), F.sum("rows")).alias("fixable_percent"),
+        )
+    )
+    # An image's sets cannot outgrow the package names, and are shuffled as one row.
+    critical_name = F.when(F.col("critical"), F.col("package_name"))
+    reach = (
         with_critical_flag(warehouse.findings, warehouse)
         .join(warehouse.packages, "package_id")
+        .groupBy("image_id")
+        .agg(F.collect_set("package_name").alias("held"), F.collect_set(critical_name).alias("hit"))
+        .selectExpr("stack(2, held, false, hit, true) AS (names, critical)")
+        .select(F.explode("names").alias("package_name"), "critical")
         .groupBy("package_name")
         .agg(
-            F.count("*").alias("findings"),
-            F.count_distinct("package_id").alias("version_count"),
-            F.count_distinct("vulnerability_id").alias("vulnerability_count"),
-            F.count_distinct("image_id").alias("affected_images"),
-            F.count_distinct(F.when(F.col("critical"), F.col("image_id"))).alias("critical_images"),
-            percent(F.count_if(is_fixable()), F.count("*")).alias("fixable_percent"),
+            F.count_if(~F.col("critical")).alias("affected_images"),
+            F.count_if("critical").alias("critical_images"),
         )
     )
+    return contents.join(reach, "package_name").select(
+        "package_name",
+        "findings",
+        "version_count",
+        "vulnerability_count",
+        "affected_images",
+        "critical_images",
+        "fixable_percent",
+    )
 
 
 def fix_state_by_severity(warehouse: Warehouse) -> DataFrame:
@@ -83,17 +111,10 @@ def staleness_exposure(warehouse: Warehouse) -> DataFrame:
 
     The median keeps one counter per distinct number of findings, not one value per image.
     """
-    per_image = (
-        with_critical_flag(warehouse.findings, warehouse)
-        .groupBy("image_id")
-        .agg(F.count("*").alias("findings"), F.max("critical").alias("critical"))
-    )
     days = F.datediff(F.col("last_scanned").cast("date"), F.col("updated_at").cast("date"))
     years = F.when(days < 0, 0).otherwise(F.floor(days / _DAYS_PER_YEAR)).cast("int")
     return (
-        warehouse.images.where(has_succeeded())
-        .join(per_image, "image_id", "left")
-        .withColumn("findings", or_zero("findings"))
+        images_with_exposure(warehouse.images.where(has_succeeded()), warehouse)
         .groupBy(years.alias("stale_years"))
         .agg(
             F.count("*").alias("image_count"),
@@ -129,30 +150,27 @@ def exposure_correlations(warehouse: Warehouse) -> DataFrame:
 def implied_findings(findings: DataFrame) -> DataFrame:
     """Images that lack advisories which other images show for the very same package version.
 
-    Packages are first compared by their number of advisories. Only where an image falls short are
-    the package's advisories listed, to see which of them are new to the image altogether.
+    An image's stored findings are among those expected for its packages, so the implied ones follow
+    from two subtractions and are never compared one by one.
     """
-    advisories = findings.select("package_id", "vulnerability_id").distinct()
-    known = advisories.groupBy("package_id").agg(F.count("*").alias("known"))
-    shortfalls = materialize(
-        findings.groupBy("image_id", "package_id")
-        .agg(F.count("*").alias("stored"))
-        .join(known, "package_id")
-        .where("stored < known")
-        .selectExpr("image_id", "package_id", "known - stored AS missing")
-    )
-    suspects = shortfalls.groupBy("image_id").agg(F.sum("missing").alias("implied_findings"))
-    expected = shortfalls.join(advisories, "package_id").withColumn("stored", F.lit(0))
-    present = findings.join(shortfalls, "image_id", "left_semi").withColumn("stored", F.lit(1))
+    advisories = lookup_table(findings.select("package_id", "vulnerability_id").distinct())
+    stored = ["image_id", "stored_findings", "stored_vulnerabilities"]
     return (
-        expected.unionByName(present, allowMissingColumns=True)
-        .groupBy("image_id", "vulnerability_id")
-        .agg(F.sum("stored").alias("stored"))
-        .groupBy("image_id")
+        findings.groupBy("image_id")
         .agg(
-            F.sum("stored").alias("stored_findings"),
-            F.expr("count_if(stored = 0)").alias("implied_vulnerabilities"),
+            F.count("*").alias("stored_findings"),
+            set_size("vulnerability_id").alias("stored_vulnerabilities"),
+            F.collect_set("package_id").alias("held"),
+        )
+        .select(*stored, F.explode("held").alias("package_id"))
+        .join(advisories, "package_id")
+        .groupBy(*stored)
+        .agg(F.count("*").alias("expected"), set_size("vulnerability_id").alias("advisories"))
+        .where("expected > stored_findings")
+        .selectExpr(
+            "image_id",
+            "stored_findings",
+            "expected - stored_findings AS implied_findings",
+            "advisories - stored_vulnerabilities AS implied_vulnerabilities",
         )
-        .join(suspects, "image_id")
-        .select("image_id", "stored_findings", "implied_findings", "implied_vulnerabilities")
     )

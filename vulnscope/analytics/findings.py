@@ -18,9 +18,16 @@ def scanned_images(images: DataFrame) -> DataFrame:
     return images.where("is_scanned")
 
 
-def affected_images(findings: DataFrame) -> DataFrame:
-    """Each pair of image and vulnerability once, however many packages link them."""
-    return findings.select("image_id", "vulnerability_id").distinct()
+def affected_images(findings: DataFrame, images: DataFrame | None = None) -> DataFrame:
+    """Each pair of image and vulnerability once, however many packages link them.
+
+    With `images`, only theirs are kept and their columns are added. The pairs are shuffled and
+    joined as one set per image, which cannot outgrow the table of vulnerabilities.
+    """
+    sets = findings.groupBy("image_id").agg(F.collect_set("vulnerability_id").alias("advisories"))
+    if images is not None:
+        sets = sets.join(images, "image_id")
+    return sets.withColumn("vulnerability_id", F.explode("advisories")).drop("advisories")
 
 
 def images_with_findings(images: DataFrame, findings: DataFrame) -> DataFrame:
@@ -40,6 +47,16 @@ def with_critical_flag(df: DataFrame, warehouse: Warehouse) -> DataFrame:
     return df.join(flags, "vulnerability_id", "left").fillna({"critical": False})
 
 
+def images_with_exposure(images: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """All images with their number of `findings` and whether one of them is `critical`."""
+    per_image = (
+        with_critical_flag(warehouse.findings, warehouse)
+        .groupBy("image_id")
+        .agg(F.count("*").alias("findings"), F.max("critical").alias("critical"))
+    )
+    return images.join(per_image, "image_id", "left").fillna({"findings": 0, "critical": False})
+
+
 def urgent_findings(warehouse: Warehouse) -> DataFrame:
     """The critical findings that have a fix, with their package's name and version."""
     return (
@@ -51,9 +68,10 @@ def urgent_findings(warehouse: Warehouse) -> DataFrame:
 
 def enrich_findings(warehouse: Warehouse) -> DataFrame:
     """The findings as one wide table without ids. Those with an unknown id are left out."""
+    ranked = warehouse.vulnerabilities.withColumn("severity_rank", severity_rank())
     return (
         warehouse.findings.join(warehouse.images, "image_id")
-        .join(warehouse.vulnerabilities.withColumn("severity_rank", severity_rank()), "vulnerability_id")
+        .join(ranked, "vulnerability_id")
         .join(warehouse.packages, "package_id")
         .select(
             "image_name",

@@ -9,7 +9,7 @@ from vulnscope.analytics.findings import (
     with_critical_flag,
 )
 from vulnscope.functions.images import scan_order
-from vulnscope.functions.numbers import percent
+from vulnscope.functions.numbers import percent, set_size
 from vulnscope.functions.versions import version_key, version_scheme
 from vulnscope.operators.cover import greedy_cover
 from vulnscope.operators.ordering import with_position
@@ -26,7 +26,7 @@ def urgent_fix_worklist(warehouse: Warehouse) -> DataFrame:
         urgent_findings(warehouse)
         .groupBy("image_id")
         .agg(
-            F.size(F.collect_set("vulnerability_id")).cast("long").alias("urgent_vulnerabilities"),
+            set_size("vulnerability_id").alias("urgent_vulnerabilities"),
             F.array_join(F.sort_array(F.collect_set("package_name")), ", ").alias("package_names"),
         )
         .join(warehouse.images, "image_id")

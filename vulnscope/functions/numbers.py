@@ -13,3 +13,11 @@ def percent(part: Column | str, whole: Column | str) -> Column:
 def or_zero(column: str) -> Column:
     """The count in `column` under its own name, with 0 where an outer join left it null."""
     return F.coalesce(column, F.lit(0)).alias(column)
+
+
+def set_size(column: str) -> Column:
+    """An exact distinct count for ids of a dimension table, whose size bounds each group's set.
+
+    Unlike `count_distinct`, several of these in one aggregation do not multiply its input.
+    """
+    return F.size(F.collect_set(column)).cast("bigint")

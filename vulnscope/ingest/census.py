@@ -1,7 +1,8 @@
 """A census of the paths and types in scanner reports, to notice when their format changes."""
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -50,21 +51,25 @@ def _path_counts(text: Column) -> Column:
 
     def count(report: str) -> list[tuple[bytes, str, int]]:
         try:
-            waiting = [("$", json.loads(report, parse_int=float, parse_constant=refuse))]
+            waiting = [("$", [json.loads(report, parse_int=float, parse_constant=refuse)])]
         except (ValueError, RecursionError):
             return []
         seen = Counter()
         while waiting:
-            path, value = waiting.pop()
-            seen[path, type(value)] += 1
-            if isinstance(value, dict):
-                waiting += [(f"{path}.{key}", member) for key, member in value.items()]
-            elif isinstance(value, list):
-                waiting += [(f"{path}[]", element) for element in value]
-        return [
-            (path.encode(errors="replace"), _JSON_TYPES[kind], occurrences)
-            for (path, kind), occurrences in seen.items()
-        ]
+            path, values = waiting.pop()
+            kinds = list(map(type, values))
+            for kind in set(kinds):
+                seen[path.encode(errors="replace"), _JSON_TYPES[kind]] += kinds.count(kind)
+            if dict in kinds:
+                members = defaultdict(list)
+                for value in [value for value in values if isinstance(value, dict)]:
+                    for key, member in value.items():
+                        members[key].append(member)
+                waiting += [(f"{path}.{key}", found) for key, found in members.items()]
+            if list in kinds:
+                arrays = [value for value in values if isinstance(value, list)]
+                waiting.append((f"{path}[]", list(chain.from_iterable(arrays))))
+        return [(*key, occurrences) for key, occurrences in seen.items()]
 
     @F.arrow_udf(_COUNTS)
     def path_counts(reports: pa.Array) -> pa.Array:

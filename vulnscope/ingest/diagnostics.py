@@ -4,8 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vulnscope.functions.severity import is_fixable
-from vulnscope.ingest.merge import latest_scans
-from vulnscope.ingest.outcomes import lacks_manifest, pull_failed, successful, usable_reports
+from vulnscope.ingest.merge import latest_scans, of_images
+from vulnscope.ingest.outcomes import (
+    classify_with_reports,
+    lacks_manifest,
+    pull_failed,
+    successful,
+    usable_reports,
+)
 from vulnscope.ingest.reports import flatten_matches
 from vulnscope.operators.ordering import with_running
 from vulnscope.schemas import ATTEMPT_KEY, PACKAGE_KEY, SUCCESS
@@ -56,7 +62,7 @@ def attempt_retry_summary(outcomes: DataFrame) -> DataFrame:
 def severity_conflicts(attempts: DataFrame, vulnerabilities: DataFrame) -> DataFrame:
     """Stored vulnerabilities that arriving matches rate differently, and their commonest label."""
     votes = (
-        flatten_matches(usable_reports(attempts))
+        flatten_matches(usable_reports(attempts, ["vulnerability_name", "severity"]))
         .where(F.col("severity").isNotNull())
         .groupBy("vulnerability_name", "severity")
         .agg(F.count("*").alias("votes"))
@@ -74,10 +80,11 @@ def severity_conflicts(attempts: DataFrame, vulnerabilities: DataFrame) -> DataF
     )
 
 
-def rescan_diff(outcomes: DataFrame, warehouse: Warehouse) -> DataFrame:
+def rescan_diff(attempts: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Compare each rescanned image's newest report with its stored findings."""
+    fields = ["vulnerability_name", *PACKAGE_KEY, "fix_state"]
     rescans = materialize(
-        successful(outcomes)
+        successful(classify_with_reports(attempts, warehouse.images, fields))
         .groupBy("image_id")
         .agg(
             F.max("attempted_at").alias("attempted_at"),
@@ -89,7 +96,7 @@ def rescan_diff(outcomes: DataFrame, warehouse: Warehouse) -> DataFrame:
     finding = ["image_id", "vulnerability_name", *PACKAGE_KEY]
     reported = flatten_matches(rescans, "image_id").dropna(subset=finding)
     stored = (
-        warehouse.findings.join(rescans.select("image_id"), "image_id", "left_semi")
+        of_images(warehouse.findings, rescans)
         .join(warehouse.vulnerabilities, "vulnerability_id")
         .join(warehouse.packages, "package_id")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from vulnscope.ingest.outcomes import successful
 from vulnscope.ingest.reports import flatten_matches, severity_tally
 from vulnscope.operators.keys import absent_rows, with_new_ids
+from vulnscope.operators.placement import lookup_table
 from vulnscope.schemas import ATTEMPT_KEY, FINDING_KEY, PACKAGE_KEY, REJECTED, SCAN_KEY, SUCCESS
 
 
@@ -58,13 +59,13 @@ def new_scans(existing: DataFrame, outcomes: DataFrame) -> DataFrame:
     return absent_rows(tallies, existing, SCAN_KEY)
 
 
-def of_rescanned_images(stored: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The stored rows of the images that have a successful attempt.
+def of_images(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows of the image ids in a batch.
 
     A batch touches few of the stored images. Narrowing a large table to them where it is read keeps
-    the rest of it out of every shuffle, as long as Spark finds the ids small enough to broadcast.
+    the rest of it out of every shuffle.
     """
-    return stored.join(successful(outcomes).select("image_id"), "image_id", "left_semi")
+    return stored.join(lookup_table(batch.select("image_id").distinct()), "image_id", "left_semi")
 
 
 def latest_scans(scans: DataFrame) -> DataFrame:

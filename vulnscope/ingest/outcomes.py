@@ -1,9 +1,11 @@
 """What came of each attempt to pull and scan an image."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vulnscope.ingest.reports import EMPTY, WELL_FORMED, parse_reports, reduced_report
+from vulnscope.ingest.reports import EMPTY, MATCH_FIELDS, WELL_FORMED, parse_reports, reduced_report
 from vulnscope.schemas import (
     ATTEMPT_KEY,
     DOWNLOAD_FAILED,
@@ -34,50 +36,45 @@ def scanner_finished() -> Column:
     return (F.col("pull_exit_code") == 0) & F.col("scan_exit_code").eqNullSafe(0)
 
 
-def delivered_reports(attempts: DataFrame) -> DataFrame:
-    """The well-formed reports of finished scans, parsed, once for every time they were delivered."""
+def delivered_reports(attempts: DataFrame, fields: Collection[str] = MATCH_FIELDS) -> DataFrame:
+    """The well-formed reports of finished scans, parsed, as often as they were delivered."""
     return (
-        parse_reports(attempts.where(scanner_finished()), F.col("report_json"))
+        parse_reports(attempts.where(scanner_finished()), F.col("report_json"), fields)
         .where(F.col("report_state") == WELL_FORMED)
         .select(*ATTEMPT_KEY, "image_size", "match_count", "matches")
     )
 
 
-def usable_reports(attempts: DataFrame) -> DataFrame:
+def usable_reports(attempts: DataFrame, fields: Collection[str] = MATCH_FIELDS) -> DataFrame:
     """The well-formed reports of finished scans, once per attempt, whatever image they name."""
-    return delivered_reports(attempts).dropDuplicates(ATTEMPT_KEY)
+    return delivered_reports(attempts, fields).dropDuplicates(ATTEMPT_KEY)
 
 
 def classify_attempts(attempts: DataFrame, images: DataFrame) -> DataFrame:
-    """Each distinct attempt with its `image_id`, parsed report, `outcome` and `reject_reason`.
+    """Each distinct attempt with its `image_id`, `outcome`, `reject_reason` and `match_count`.
 
     A failed pull comes before a failed scan, and that before a report that cannot be stored.
-    Reports are parsed where they are read, and the raw `report_json` is kept only for those that
-    are malformed, so no shuffle carries the bulk of the input. Works on streams too.
+    Works on streams too.
     """
-    state = F.col("report_state")
-    failure = (
-        F.when(pull_failed() & lacks_manifest(), MANIFEST_UNKNOWN)
-        .when(pull_failed(), DOWNLOAD_FAILED)
-        .when(~scanner_finished() | (state == EMPTY), SCAN_FAILED)
-    )
-    flaw = F.when(state != WELL_FORMED, state).when(F.col("image_id").isNull(), UNKNOWN_IMAGE)
-    text = F.when(scanner_finished(), F.col("report_json"))
-    return (
-        parse_reports(attempts, text)
-        .withColumn("report_json", F.when(state != WELL_FORMED, text))
-        .withColumn("failure", failure)
-        .dropDuplicates(ATTEMPT_KEY)
-        .join(images.select("image_name", "image_id"), "image_name", "left")
-        .withColumn("reject_reason", F.when(F.col("failure").isNull(), flaw))
-        .withColumn(
-            "outcome",
-            F.coalesce("failure", F.nvl2("reject_reason", F.lit(REJECTED), F.lit(SUCCESS))),
-        )
-        .drop("failure", "report_state")
+    ids = images.select("image_name", "image_id")
+    return _with_outcome(_parse_distinct(attempts, ()).join(ids, "image_name", "left")).select(
+        *ATTEMPT_KEY, "image_id", "outcome", "reject_reason", "match_count"
     )
 
 
+def classify_with_reports(
+    attempts: DataFrame, images: DataFrame, fields: Collection[str] = MATCH_FIELDS
+) -> DataFrame:
+    """Like `classify_attempts`, with the attempt's own columns, `image_size` and `matches` too.
+
+    Image ids are looked up for the bare keys. The parsed reports are thus shuffled once, by name
+    and time, and stay evenly spread even if one image has most of the attempts.
+    """
+    keys = attempts.select(*ATTEMPT_KEY).distinct()
+    ids = keys.join(images.select("image_name", "image_id"), "image_name")
+    return _with_outcome(_parse_distinct(attempts, fields).join(ids, ATTEMPT_KEY, "left"))
+
+
 def successful(outcomes: DataFrame) -> DataFrame:
     """The classified attempts whose reports are stored."""
     return outcomes.where(F.col("outcome") == SUCCESS)
@@ -89,9 +86,34 @@ def rejected(outcomes: DataFrame) -> DataFrame:
     A sound report of an unknown image is reduced to the values that would be stored, so it can be
     ingested again once the catalog lists the image.
     """
-    is_sound = F.col("reject_reason") == UNKNOWN_IMAGE
+    sound_report = F.when(F.col("reject_reason") == UNKNOWN_IMAGE, reduced_report())
     return (
         outcomes.where(F.col("outcome") == REJECTED)
-        .withColumn("report_json", F.when(is_sound, reduced_report()).otherwise(F.col("report_json")))
+        .withColumn("report_json", F.coalesce(sound_report, "report_json"))
         .select(*SCAN_ATTEMPTS.fieldNames(), "reject_reason")
     )
+
+
+def _parse_distinct(attempts: DataFrame, fields: Collection[str]) -> DataFrame:
+    """Parse reports where they are read. Only the text of a malformed one enters the shuffle."""
+    text = F.when(scanner_finished(), F.col("report_json"))
+    return (
+        parse_reports(attempts, text, fields)
+        .withColumn("report_json", F.when(F.col("report_state") != WELL_FORMED, text))
+        .dropDuplicates(ATTEMPT_KEY)
+    )
+
+
+def _with_outcome(parsed: DataFrame) -> DataFrame:
+    state = F.col("report_state")
+    flaw = F.when(state != WELL_FORMED, state).when(F.isnull("image_id"), UNKNOWN_IMAGE)
+    outcome = (
+        F.when(pull_failed() & lacks_manifest(), MANIFEST_UNKNOWN)
+        .when(pull_failed(), DOWNLOAD_FAILED)
+        .when(~scanner_finished() | (state == EMPTY), SCAN_FAILED)
+        .when(flaw.isNotNull(), REJECTED)
+        .otherwise(SUCCESS)
+    )
+    return parsed.withColumn("outcome", outcome).withColumn(
+        "reject_reason", F.when(F.col("outcome") == REJECTED, flaw)
+    )

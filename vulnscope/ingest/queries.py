@@ -21,7 +21,7 @@ def flatten_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_severity_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     """The image size and the matches per severity of every usable report."""
-    delivered = outcomes.delivered_reports(_attempts(spark, data_dir))
+    delivered = outcomes.delivered_reports(_attempts(spark, data_dir), ["severity"])
     return delivered.select(*ATTEMPT_KEY, "image_size", *reports.severity_tally()).distinct()
 
 
@@ -38,7 +38,7 @@ def severity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescan_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Findings that are new, gone, still there or newly fixable in each rescanned image."""
-    return diagnostics.rescan_diff(_outcomes(spark, data_dir), read_warehouse(spark, data_dir))
+    return diagnostics.rescan_diff(_attempts(spark, data_dir), read_warehouse(spark, data_dir))
 
 
 def pull_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ the first value, and cannot tell an absent key, which is fine, from a null objec
 Reports are therefore parsed to variants, which keep each value's JSON type.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,32 +42,35 @@ _MATCH_CONTAINERS = ("", ".vulnerability", ".vulnerability.fix", ".artifact")
 _EMPTY_VALUES = ("{}", "[]", "null", "false", '""', "0", "0.0", "-0.0")
 
 
-def parse_reports(df: DataFrame, text: Column) -> DataFrame:
+def parse_reports(df: DataFrame, text: Column, fields: Collection[str] = MATCH_FIELDS) -> DataFrame:
     """Add the `report_state` of each text, and its `image_size`, `match_count` and `matches`.
 
     The last three are null unless the report is well-formed, so a report is used whole or not at
-    all. `matches` is an array of structs with the `MATCH_FIELDS`. Works on streams too.
+    all. `matches` is an array of structs with the wanted `fields`; the others are still validated,
+    but converting them would be a third of the work. Works on streams too.
     """
     # Of a key that is repeated in an object the last counts; by default Spark refuses the text.
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     # The parser stops after the first value. The text is read as the first of two array elements,
     # with its own hash as the second, which is only reached if nothing else trails the value.
-    sealed = df.withColumn("_text", text).withColumn("_seal", F.xxhash64("_text"))
-    parsed = _with_computed_once(sealed, "_json", "try_parse_json('[' || _text || ',' || _seal || ']')")
-    typed = _with_computed_once(parsed, "_report", f"try_variant_get(_json, '$[0]', '{REPORT_SCHEMA}')")
-    judged = _with_computed_once(typed, "report_state", _report_state())
-
-    fields = ", ".join(f"string(match.{path}) AS {name}" for name, path in MATCH_FIELDS.items())
+    parsed = _with_computed_once(
+        df.withColumns({"_text": text, "_seal": F.xxhash64(text)}),
+        _json="try_parse_json('[' || _text || ',' || _seal || ']')",
+        _report=f"try_variant_get(_json, '$[0]', '{REPORT_SCHEMA}')",
+        report_state=_report_state(),
+    )
+    strings = ", ".join(f"string(match.{MATCH_FIELDS[name]}) AS {name}" for name in fields)
     contents = {
         "image_size": f"bigint(_report.{_IMAGE_SIZE})",
         "match_count": "bigint(coalesce(array_size(_report.matches), 0))",
-        "matches": f"coalesce(transform(_report.matches, match -> struct({fields})), array())",
+        "matches": f"coalesce(transform(_report.matches, match -> struct({strings})), array())",
     }
-    return judged.selectExpr(
+    is_usable = F.col("report_state") == WELL_FORMED
+    return parsed.select(
         *df.columns,
         "report_state",
-        *[f"if(report_state = '{WELL_FORMED}', {sql}, NULL) {name}" for name, sql in contents.items()],
+        *[F.when(is_usable, F.expr(sql)).alias(name) for name, sql in contents.items()],
     )
 
 
@@ -108,9 +113,11 @@ def reduced_report() -> Column:
     )
 
 
-def _with_computed_once(df: DataFrame, name: str, sql: str) -> DataFrame:
-    """Add a costly column through a generator, which Spark does not copy into later filters."""
-    return df.withColumn(name, F.expr(f"explode_outer(array({sql}))"))
+def _with_computed_once(df: DataFrame, **columns: str) -> DataFrame:
+    """Add costly columns through generators, which Spark does not copy into later filters."""
+    for name, sql in columns.items():
+        df = df.withColumn(name, F.expr(f"explode_outer(array({sql}))"))
+    return df
 
 
 def _report_state() -> str:

@@ -1,4 +1,4 @@
-"""Features as arrays of terms such as `word=proxy` or `pulls>3`.
+"""Features as arrays of terms such as `proxy` or `pulls=3`.
 
 Terms are hashed into a vector of fixed size, so there is no vocabulary to collect, a missing value
 is just another term, and a name never seen in training needs no special care.
@@ -11,35 +11,34 @@ from vulnscope.functions.images import popularity_stratum, repository
 from vulnscope.functions.versions import version_scheme
 from vulnscope.sources.warehouse import Warehouse
 
-# No image is older than container registries are.
-_FIRST_YEAR = 2012
-_MAX_STEPS = 64
 
-
-def listing_terms() -> Column:
-    """What the catalog says about an image, before anything is pulled."""
+def with_listing_terms(images: DataFrame, *more: Column) -> DataFrame:
+    """Add the `terms` for what the catalog says about each image, and any `more`."""
     text = F.lower(F.concat_ws(" ", repository(), "short_description"))
-    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0))
     created, updated = F.col("created_at").cast("date"), F.col("updated_at").cast("date")
-    return F.concat(
-        F.transform(words, lambda word: _term("word", word)),
-        # A word that names a base image means other package versions in every year.
-        F.transform(words, lambda word: _term("word_in_year", word, F.year(updated))),
-        F.array(
-            _term("publisher", F.col("publisher")),
-            _term("described", F.col("short_description") != ""),
-            _term("official", ~F.col("image_name").contains("/")),
-        ),
-        _steps("pulls", popularity_stratum()),
-        _steps("created", F.year(created) - _FIRST_YEAR),
-        _steps("updated", F.year(updated) - _FIRST_YEAR),
-        _steps("maintained", F.log2(F.abs(F.datediff(updated, created)) + 1)),
+    traits = F.array(
+        _term("publisher", F.col("publisher")),
+        _term("described", F.col("short_description") != ""),
+        _term("official", ~F.col("image_name").contains("/")),
+        _term("pulls", popularity_stratum()),
+        _term("created", F.year(created)),
+        _term("updated", F.year(updated)),
+        _term("updated_era", F.floor(F.year(updated) / 3)),
+        _term("maintained", F.floor(F.log1p(F.abs(F.datediff(updated, created))))),
+        *more,
+    )
+    # A word that names a base image means other package versions in every year.
+    dated_words = F.transform("_words", lambda word: F.concat(word, "_year"))
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0))
+    return images.withColumns({"_words": words, "_year": _term("@", F.year(updated))}).select(
+        *images.columns, F.concat("_words", dated_words, traits).alias("terms")
     )
 
 
-def size_terms() -> Column:
-    """An image's size, in half doublings from one megabyte."""
-    return _steps("size", 2 * F.log2(F.col("image_size") / 2**20))
+def size_terms() -> list[Column]:
+    """An image's size on a log scale, from fine to coarse, so that rare sizes borrow from others."""
+    doublings = F.log2("image_size")
+    return [_term(f"size/{step}", F.floor(doublings / step)) for step in (0.5, 1, 2, 4)]
 
 
 def vulnerability_terms(warehouse: Warehouse) -> DataFrame:
@@ -60,12 +59,12 @@ def vulnerability_terms(warehouse: Warehouse) -> DataFrame:
         )
     )
     source = F.regexp_extract("vulnerability_name", r"^\p{L}*", 0)
-    terms = F.concat(
-        "packages",
-        "schemes",
-        F.array(_term("source", source), _term("fix_state", F.col("usual_fix_state"))),
-        _steps("findings", F.log2("findings")),
+    traits = F.array(
+        _term("source", source),
+        _term("fix_state", F.col("usual_fix_state")),
+        _term("findings", F.floor(F.log2("findings"))),
     )
+    terms = F.concat("packages", "schemes", traits)
     return warehouse.vulnerabilities.join(places, "vulnerability_id").select(
         *warehouse.vulnerabilities.columns, terms.alias("terms")
     )
@@ -73,10 +72,3 @@ def vulnerability_terms(warehouse: Warehouse) -> DataFrame:
 
 def _term(name: str, *values: Column) -> Column:
     return F.concat_ws("=", F.lit(name), *[value.cast("string") for value in values])
-
-
-def _steps(name: str, level: Column) -> Column:
-    """A term for every whole step that a number reaches, so a linear model can bend at each."""
-    reached = F.greatest(F.least(F.floor(level), F.lit(_MAX_STEPS)), F.lit(0))
-    steps = F.transform(F.sequence(F.lit(0), reached), lambda step: _term(f"{name}>", step))
-    return F.when(level.isNull(), F.array(F.lit(f"{name} unknown"))).otherwise(steps)

@@ -4,15 +4,16 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnscope.analytics.findings import critical_vulnerabilities, images_with_findings
 from vulnscope.functions.images import has_failed, has_succeeded
 from vulnscope.functions.severity import severity_rank
 from vulnscope.models import training
-from vulnscope.models.features import listing_terms, size_terms, vulnerability_terms
+from vulnscope.models.features import size_terms, vulnerability_terms, with_listing_terms
 from vulnscope.operators.keys import scalar
+from vulnscope.operators.placement import spread
 from vulnscope.session import materialize
 from vulnscope.sources.warehouse import Warehouse
 
@@ -41,12 +42,12 @@ def predict_scan_failure(warehouse: Warehouse, output: str) -> DataFrame:
 def expected_finding_count(warehouse: Warehouse, output: str) -> DataFrame:
     """Every succeeded image's findings, and how many are normal for its size, age and kind."""
     images = images_with_findings(warehouse.images.where(has_succeeded()), warehouse.findings)
-    examples = materialize(images).select(
+    examples = with_listing_terms(materialize(spread(images, "image_id")), *size_terms()).select(
         "image_id",
         training.split_by_id("image_id", F.lit(True)).alias("split"),
         "findings",
         F.log1p("findings").alias("target"),
-        F.concat(listing_terms(), size_terms()).alias("terms"),
+        "terms",
     )
     model = training.train_and_save(examples, _linear_regression(0.003), [0.0, 1.0], output)
     scored = PipelineModel.load(model).transform(examples)
@@ -87,12 +88,12 @@ def infer_unrated_severity(warehouse: Warehouse, output: str) -> DataFrame:
 
 
 def _classify_images(images: DataFrame, penalty: float, output: str) -> DataFrame:
-    examples = images.select(
+    examples = with_listing_terms(materialize(spread(images, "image_id"))).select(
         "image_id",
         training.split_by_id("image_id", F.col("label").isNotNull()).alias("split"),
         "label",
         F.col("label").cast("double").alias("target"),
-        listing_terms().alias("terms"),
+        "terms",
     )
     estimator = LogisticRegression(
         labelCol="target", regParam=penalty, standardization=False, maxIter=_ITERATIONS
@@ -111,7 +112,7 @@ def _linear_regression(penalty: float) -> LinearRegression:
     )
 
 
-def _test_rows(scored: DataFrame, constant_guess) -> DataFrame:
+def _test_rows(scored: DataFrame, constant_guess: Column) -> DataFrame:
     """The test rows, with the best constant guess from the train rows as their `baseline`."""
     baseline = scalar(scored.where(F.col("split") == training.TRAIN), constant_guess)
     return scored.where(F.col("split") == training.TEST).withColumn("baseline", baseline)

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vulnscope.operators.placement import lookup_table
 from vulnscope.session import materialize
 
 # Each set carries a 256-bit signature, with which a join discards most pairs before it emits them.
@@ -138,7 +139,7 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     """Each set's `size`, signature and `ranked` items with their frequencies, rarest first."""
     others = [column for column in sets.columns if column != "items"]
     members = sets.select(*others, F.explode("items").alias("item"))
-    frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
+    frequencies = lookup_table(members.groupBy("item").agg(F.count("*").alias("frequency")))
     signature = [
         F.expr(f"bit_or(if(bit DIV 64 = {word}, shiftleft(1L, bit % 64), 0L))").alias(name)
         for word, name in enumerate(_SIGNATURE)

@@ -68,8 +68,9 @@ def audit_report(spark: SparkSession, location: str, output: str) -> DataFrame:
     Each report gets its own folder below `output`. Together they replace any earlier set at once.
     """
     warehouse = read_warehouse(spark, location)
-    reports = run_together(spark, {build.__name__: partial(build, warehouse) for build, _ in REPORTS})
-    written = Store.open(spark, output).write(**reports)
+    names = [build.__name__ for build, _ in REPORTS]
+    reports = run_together(spark, *[partial(build, warehouse) for build, _ in REPORTS])
+    written = Store.open(spark, output).write(**dict(zip(names, reports)))
     return union_all(
         written.read(build.__name__).agg(
             F.lit(build.__name__).alias("report"),

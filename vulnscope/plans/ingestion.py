@@ -1,6 +1,6 @@
 """Folding scan attempts into the stored tables."""
 
-from functools import partial
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from vulnscope.analytics.findings import images_with_findings
 from vulnscope.functions.numbers import or_zero
 from vulnscope.ingest import merge
-from vulnscope.ingest.outcomes import classify_attempts, rejected
-from vulnscope.ingest.reports import WELL_FORMED, parse_reports
+from vulnscope.ingest.outcomes import classify_with_reports, rejected, successful
+from vulnscope.ingest.reports import MATCH_FIELDS, WELL_FORMED, parse_reports
 from vulnscope.operators.keys import absent_rows
+from vulnscope.operators.placement import lookup_table
 from vulnscope.schemas import ATTEMPT_KEY, PACKAGE_KEY, SCAN_ATTEMPTS, SCAN_KEY
 from vulnscope.session import materialize, run_together
 from vulnscope.sources.inputs import read_attempts
@@ -49,7 +50,7 @@ def ingest_report_files(
 
 def inspect_report_files(spark: SparkSession, folder: str) -> DataFrame:
     """List the report files in a folder, with the size and matches of those that are well-formed."""
-    return parse_reports(read_scan_reports(spark, folder), F.col("report_json")).select(
+    return parse_reports(read_scan_reports(spark, folder), F.col("report_json"), ()).select(
         *ATTEMPT_KEY,
         "file_bytes",
         (F.col("report_state") == WELL_FORMED).alias("well_formed"),
@@ -64,15 +65,13 @@ def ingest_changes(store: Store, images: DataFrame, attempts: DataFrame) -> Chan
     The reports are parsed once. Only the images table is written anew; the others gain rows.
     """
     stored = stored_or_empty(store)
-    outcomes = materialize(classify_attempts(attempts, images))
-    dimensions = _new_dimension_rows(store, outcomes)
+    outcomes = materialize(classify_with_reports(attempts, images))
     rejects = rejected(outcomes)
     quarantined = store.read_or_empty(QUARANTINE, rejects.schema)
     return Changes(
         replace={"images": merge.record_outcomes(images, outcomes, stored.scans)},
         append={
-            **dimensions,
-            "image_vulnerabilities": _new_findings(_extended(stored, dimensions), outcomes),
+            **_new_star_rows(store, outcomes),
             "scan_metadata": merge.new_scans(stored.scans, outcomes),
             QUARANTINE: absent_rows(rejects, quarantined, ATTEMPT_KEY),
         },
@@ -102,7 +101,7 @@ def merge_vulnerabilities(
     spark: SparkSession, attempts: str, location: str, target: str | None = None
 ) -> DataFrame:
     """Add only the unseen advisories, and return the written table with an `is_new` flag."""
-    store, outcomes = _open(spark, attempts, location, target)
+    store, outcomes = _open(spark, attempts, location, target, ["vulnerability_name", "severity"])
     added = _new_vulnerabilities(store, outcomes)
     return _append_and_flag(store, "vulnerabilities", added, ["vulnerability_id"])
 
@@ -111,7 +110,7 @@ def merge_packages(
     spark: SparkSession, attempts: str, location: str, target: str | None = None
 ) -> DataFrame:
     """Add only the unseen package versions, and return the written table with an `is_new` flag."""
-    store, outcomes = _open(spark, attempts, location, target)
+    store, outcomes = _open(spark, attempts, location, target, PACKAGE_KEY)
     return _append_and_flag(store, "packages", _new_packages(store, outcomes), ["package_id"])
 
 
@@ -119,7 +118,7 @@ def append_scan_history(
     spark: SparkSession, attempts: str, location: str, target: str | None = None
 ) -> DataFrame:
     """Add only the new scans' counts, and return the written history with an `is_new` flag."""
-    store, outcomes = _open(spark, attempts, location, target)
+    store, outcomes = _open(spark, attempts, location, target, ["severity"])
     added = merge.new_scans(stored_or_empty(store).scans, outcomes)
     return _append_and_flag(store, "scan_metadata", added, SCAN_KEY)
 
@@ -128,11 +127,10 @@ def merge_findings(
     spark: SparkSession, attempts: str, location: str, target: str | None = None
 ) -> DataFrame:
     """Add the unseen findings, with the advisories and packages they need, and return them by name."""
-    store, outcomes = _open(spark, attempts, location, target)
-    outcomes = materialize(outcomes)
-    dimensions = _new_dimension_rows(store, outcomes)
-    added = materialize(_new_findings(_extended(stored_or_empty(store), dimensions), outcomes))
-    written = store.commit(Changes(append={**dimensions, "image_vulnerabilities": added}))
+    store, outcomes = _open(spark, attempts, location, target, MATCH_FIELDS)
+    new_rows = _new_star_rows(store, materialize(outcomes))
+    added = materialize(new_rows["image_vulnerabilities"])
+    written = store.commit(Changes(append={**new_rows, "image_vulnerabilities": added}))
     return (
         added.join(written.read("vulnerabilities"), "vulnerability_id")
         .join(written.read("packages"), "package_id")
@@ -141,10 +139,11 @@ def merge_findings(
 
 
 def _open(
-    spark: SparkSession, attempts: str, location: str, target: str | None
+    spark: SparkSession, attempts: str, location: str, target: str | None, fields: Collection[str]
 ) -> tuple[Store, DataFrame]:
     store = Store.for_update(spark, location, target)
-    return store, classify_attempts(read_attempts(spark, attempts), store.read("images"))
+    images = store.read("images")
+    return store, classify_with_reports(read_attempts(spark, attempts), images, fields)
 
 
 def _new_vulnerabilities(store: Store, outcomes: DataFrame) -> DataFrame:
@@ -157,26 +156,26 @@ def _new_packages(store: Store, outcomes: DataFrame) -> DataFrame:
     return merge.new_packages(existing, merge.stored_matches(outcomes), used)
 
 
-def _new_dimension_rows(store: Store, outcomes: DataFrame) -> dict[str, DataFrame]:
-    """The advisories and packages to add, fixed once so that the findings use the same ids."""
-    return run_together(
-        store.spark,
-        {
-            "vulnerabilities": partial(materialize, _new_vulnerabilities(store, outcomes)),
-            "packages": partial(materialize, _new_packages(store, outcomes)),
-        },
-    )
-
-
-def _extended(warehouse: Warehouse, added: dict[str, DataFrame]) -> Warehouse:
-    grown = {name: warehouse.table(name).unionByName(rows) for name, rows in added.items()}
-    return warehouse.replacing(**grown)
+def _new_star_rows(store: Store, outcomes: DataFrame) -> dict[str, DataFrame]:
+    """The advisories, packages and findings to add. New ids are fixed before findings use them."""
+    stored = stored_or_empty(store)
 
+    def grow(existing: DataFrame, unseen: DataFrame) -> tuple[DataFrame, DataFrame]:
+        added = materialize(unseen)
+        return added, lookup_table(existing.unionByName(added))
 
-def _new_findings(warehouse: Warehouse, outcomes: DataFrame) -> DataFrame:
-    matches = merge.stored_matches(outcomes)
-    resolved = merge.resolve_match_keys(matches, warehouse.vulnerabilities, warehouse.packages)
-    return merge.new_findings(merge.of_rescanned_images(warehouse.findings, outcomes), resolved)
+    (new_vulnerabilities, vulnerabilities), (new_packages, packages), known = run_together(
+        store.spark,
+        lambda: grow(stored.vulnerabilities, _new_vulnerabilities(store, outcomes)),
+        lambda: grow(stored.packages, _new_packages(store, outcomes)),
+        lambda: merge.of_images(stored.findings, successful(outcomes)),
+    )
+    resolved = merge.resolve_match_keys(merge.stored_matches(outcomes), vulnerabilities, packages)
+    return {
+        "vulnerabilities": new_vulnerabilities,
+        "packages": new_packages,
+        "image_vulnerabilities": merge.new_findings(known, resolved),
+    }
 
 
 def _append_and_flag(store: Store, table: str, rows: DataFrame, key: list[str]) -> DataFrame:

@@ -4,13 +4,11 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-Result = TypeVar("Result")
-
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 TUNING = {
@@ -77,9 +75,8 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def run_together(spark: SparkSession, tasks: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
-    """Run independent Spark actions at the same time, so that one's tail overlaps the others."""
-    inherit = inheritable_thread_target(spark)
+def run_together(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at once, so that one's tail overlaps the others' work."""
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
-        running = {name: pool.submit(inherit(task)) for name, task in tasks.items()}
-    return {name: future.result() for name, future in running.items()}
+        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    return [future.result() for future in running]

@@ -1,11 +1,12 @@
 """Vulnerabilities that travel together, and package names that share their advisories."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnscope.analytics.prevalence import images_per_vulnerability
 from vulnscope.operators.graphs import link_to_first, with_component
 from vulnscope.operators.keys import scalar
+from vulnscope.operators.placement import lookup_table
 from vulnscope.operators.sets import pair_counts
 from vulnscope.session import materialize
 from vulnscope.sources.warehouse import Warehouse
@@ -19,10 +20,10 @@ def vulnerability_cooccurrence(warehouse: Warehouse, min_percent: float = 2) ->
     """
     known = warehouse.findings.join(warehouse.vulnerabilities, "vulnerability_id", "left_semi")
 
-    def is_frequent(count: str):
+    def is_frequent(count: str) -> Column:
         return (F.col(count) >= 2) & (F.col(count) * 100 >= F.col("images") * min_percent)
 
-    frequent = materialize(
+    frequent = lookup_table(
         images_per_vulnerability(warehouse)
         .withColumn("images", scalar(known, F.count_distinct("image_id")))
         .where(is_frequent("affected_images"))
@@ -72,8 +73,9 @@ def package_advisory_groups(warehouse: Warehouse) -> DataFrame:
         F.count_distinct("name_id").alias("group_size"),
         F.count_distinct("vulnerability_id").alias("group_vulnerabilities"),
     )
+    groups = lookup_table(grouped.select("package_id", "group_id").distinct())
     reach = (
-        warehouse.findings.join(grouped.select("package_id", "group_id").distinct(), "package_id")
+        warehouse.findings.join(groups, "package_id")
         .groupBy("group_id")
         .agg(F.count_distinct("image_id").alias("group_images"))
     )

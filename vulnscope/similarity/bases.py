@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vulnscope.operators.graphs import ancestor_chains
 from vulnscope.operators.keys import scalar
+from vulnscope.operators.placement import lookup_table
 from vulnscope.operators.sets import distinct_sets, largest_subsets
 from vulnscope.session import materialize
 from vulnscope.sources.warehouse import Warehouse
@@ -29,7 +30,7 @@ def inherited_findings(findings: DataFrame, max_bases: int = 1000) -> DataFrame:
     )
     return (
         findings.join(members.join(bases, "set_id", "left"), "image_id")
-        .join(base_packages, ["base_id", "package_id"], "left")
+        .join(lookup_table(base_packages), ["base_id", "package_id"], "left")
         .groupBy("image_id", "base_id")
         .agg(
             F.count("inherited").alias("inherited_findings"),

@@ -1,9 +1,10 @@
 """Images that stand out from others on the same platform: leads for tampering or broken scans."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vulnscope.analytics.findings import with_critical_flag
+from vulnscope.operators.placement import lookup_table
 from vulnscope.session import materialize
 from vulnscope.sources.warehouse import Warehouse
 
@@ -25,91 +26,102 @@ _SIGNALS = {
 _MIN_SPREAD = 0.35
 _IQR_PER_DEVIATION = 1.349
 
+_POOLED_PLATFORM = 0
+
 
 def unusual_images(warehouse: Warehouse, threshold: float = 3.5, min_peers: int = 20) -> DataFrame:
     """The images that lie at least `threshold` robust deviations from their peers in some signal.
 
-    Peers share a platform, recognised by the most widespread package they hold. Platforms with
-    fewer than `min_peers` images are pooled under a null platform. Each row gives the strongest
+    Peers share a platform, recognised by the most widespread package they hold. Images with fewer
+    than `min_peers` are pooled under a null `platform_package`. Each row gives the strongest
     `reason`, its `score`, the image's `observed` count and the `typical` count among its peers.
     """
-    holdings = materialize(
+    profiles = materialize(
         with_critical_flag(warehouse.findings, warehouse)
-        .groupBy("image_id", "package_id")
-        .agg(F.count("*").alias("findings"), F.count_if("critical").alias("critical_findings"))
-    )
-    counts = materialize(_signal_counts(holdings, materialize(_platforms(holdings, min_peers))))
-    signals = counts.unpivot(["image_id", "platform", "peers"], list(_SIGNALS), "signal", "observed")
-    norms = (
-        signals.groupBy("platform", "signal")
-        .agg(F.percentile_approx("observed", [0.25, 0.5, 0.75]).alias("quartiles"))
-        .selectExpr(
-            "platform",
-            "signal",
-            "quartiles[1] AS typical",
-            "log1p(quartiles[2]) - log1p(quartiles[0]) AS iqr",
+        .groupBy("image_id")
+        .agg(
+            F.count("*").alias("findings"),
+            F.count_if("critical").alias("critical_findings"),
+            F.collect_set("package_id").alias("held"),
         )
     )
-    spread = F.greatest(F.col("iqr") / _IQR_PER_DEVIATION, F.lit(_MIN_SPREAD))
-    deviation = (F.log1p("observed") - F.log1p("typical")) / spread
-    reason = F.coalesce(
-        *[
-            F.when(F.col("signal") == signal, F.when(deviation > 0, above).otherwise(below))
-            for signal, (above, below) in _SIGNALS.items()
-        ]
-    )
-    platforms = warehouse.packages.selectExpr(
-        "struct(package_id) AS platform", "package_name || ' ' || package_version AS platform_package"
+    # A platform is numbered by its package's rank, in a window with one row per package.
+    rank = F.row_number().over(Window.orderBy(F.desc("count"), F.desc("package_id")))
+    reach = _holdings(profiles).groupBy("package_id").count()
+    platforms = lookup_table(reach.select("package_id", rank.alias("platform")))
+    names = platforms.join(warehouse.packages, "package_id").selectExpr(
+        "platform", "package_name || ' ' || package_version AS platform_package"
     )
+    placed = materialize(_with_platform(profiles, platforms, min_peers))
     return (
-        signals.join(norms, ["platform", "signal"])
-        .withColumns({"score": F.abs(deviation), "reason": reason})
-        .where((F.col("score") >= threshold) & F.col("reason").isNotNull())
-        .groupBy("image_id", "platform", "peers")
-        .agg(F.max(F.struct("score", "reason", "observed", "typical")).alias("strongest"))
+        _strongest_deviations(materialize(_with_package_signals(placed)), threshold)
         .join(warehouse.images, "image_id")
-        .join(platforms, "platform", "left")
+        .join(names, "platform", "left")
         .select("image_id", "image_name", "publisher", "platform_package", "peers", "strongest.*")
     )
 
 
-def _platforms(holdings: DataFrame, min_peers: int) -> DataFrame:
-    """Each image's `platform`, as a struct so that the null one joins too, and its `peers`."""
-    reach = holdings.groupBy("package_id").agg(F.count("*").alias("holders"))
+def _holdings(profiles: DataFrame) -> DataFrame:
+    return profiles.withColumn("package_id", F.explode("held")).drop("held")
+
+
+def _with_platform(profiles: DataFrame, platforms: DataFrame, min_peers: int) -> DataFrame:
     leading = (
-        holdings.join(reach, "package_id")
+        _holdings(profiles)
+        .join(platforms, "package_id")
         .groupBy("image_id")
-        .agg(F.max_by("package_id", F.struct("holders", "package_id")).alias("package_id"))
+        .agg(F.min("platform").alias("leading"))
     )
-    common = F.when(F.col("count") >= min_peers, F.col("package_id"))
-    placed = leading.join(leading.groupBy("package_id").count(), "package_id").select(
-        "image_id", F.struct(common.alias("package_id")).alias("platform")
+    platform = F.when(F.col("count") > min_peers, F.col("leading")).otherwise(_POOLED_PLATFORM)
+    groups = (
+        leading.groupBy("leading")
+        .count()
+        .withColumn("platform", platform)
+        .withColumn("peers", F.sum("count").over(Window.partitionBy("platform")) - 1)
     )
-    return placed.join(placed.groupBy("platform").agg(F.expr("count(*) - 1 AS peers")), "platform")
+    return profiles.join(leading.join(groups, "leading"), "image_id").drop("leading", "count")
 
 
-def _signal_counts(holdings: DataFrame, platforms: DataFrame) -> DataFrame:
-    placed = holdings.join(platforms, "image_id")
-    usage = (
-        placed.groupBy("platform", "peers", "package_id")
+def _with_package_signals(placed: DataFrame) -> DataFrame:
+    familiar = lookup_table(
+        _holdings(placed)
+        .groupBy("platform", "peers", "package_id")
         .count()
-        .select(
-            "platform",
-            "package_id",
-            (F.col("count") - 1 <= F.col("peers") * _FOREIGN_SHARE).alias("foreign"),
-            (F.col("count") >= (F.col("peers") + 1) * _CORE_SHARE).alias("core"),
-        )
+        .where(F.col("count") - 1 > F.col("peers") * _FOREIGN_SHARE)
+        .withColumn("core", F.col("count") >= (F.col("peers") + 1) * _CORE_SHARE)
+        .select("platform", "package_id", "core")
     )
-    cores = usage.groupBy("platform").agg(F.count_if("core").alias("core_size"))
+    cores = familiar.groupBy("platform").agg(F.count_if("core").alias("core_size"))
     return (
-        placed.join(usage, ["platform", "package_id"])
-        .groupBy("image_id", "platform", "peers")
+        _holdings(placed)
+        .join(familiar, ["platform", "package_id"], "left")
+        .groupBy(*placed.drop("held").columns)
         .agg(
-            F.sum("findings").alias("findings"),
-            F.sum("critical_findings").alias("critical_findings"),
-            F.count_if("foreign").alias("foreign_packages"),
+            F.count_if(F.isnull("core")).alias("foreign_packages"),
             F.count_if("core").alias("core_held"),
         )
-        .join(cores, "platform")
-        .withColumn("missing_packages", F.col("core_size") - F.col("core_held"))
+        .join(cores, "platform", "left")
+        .withColumn("missing_packages", F.expr("nvl(core_size, 0) - core_held"))
+    )
+
+
+def _strongest_deviations(counts: DataFrame, threshold: float) -> DataFrame:
+    image = ["image_id", "platform", "peers"]
+    signals = counts.unpivot(image, list(_SIGNALS), "signal", "observed")
+    norms = signals.groupBy("platform", "signal").agg(
+        F.percentile_approx("observed", [0.25, 0.5, 0.75]).alias("quartiles")
+    )
+    low, typical, high = (F.col("quartiles")[place] for place in range(3))
+    spread = F.greatest((F.log1p(high) - F.log1p(low)) / _IQR_PER_DEVIATION, F.lit(_MIN_SPREAD))
+    deviation = (F.log1p("observed") - F.log1p(typical)) / spread
+    reasons = [
+        F.when(F.col("signal") == signal, F.when(deviation > 0, above).otherwise(below))
+        for signal, (above, below) in _SIGNALS.items()
+    ]
+    return (
+        signals.join(norms, ["platform", "signal"])
+        .withColumns({"score": F.abs(deviation), "reason": F.coalesce(*reasons), "typical": typical})
+        .where((F.col("score") >= threshold) & F.col("reason").isNotNull())
+        .groupBy(*image)
+        .agg(F.max(F.struct("score", "reason", "observed", "typical")).alias("strongest"))
     )

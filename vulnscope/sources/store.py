@@ -131,12 +131,12 @@ class Store:
         planned = {name: ((), rows) for name, rows in changes.replace.items()}
         planned |= {name: self._plan_append(name, rows) for name, rows in changes.append.items()}
 
-        tables, writes = dict(self.tables), {}
+        tables, writes = dict(self.tables), []
         for name, (kept, rows) in planned.items():
             folder = f"{self.location}/{name}/{version:08d}-{uuid.uuid4().hex[:12]}"
             tables[name] = StoredTable(rows.schema, (*kept, folder))
-            writes[name] = partial(rows.write.parquet, folder)
-        run_together(self.spark, writes)
+            writes.append(partial(rows.write.parquet, folder))
+        run_together(self.spark, *writes)
 
         written = Store(self.spark, self.location, version, tables, {**self.marks, **(marks or {})})
         written._publish()

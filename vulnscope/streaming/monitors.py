@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from vulnscope.functions.severity import is_critical
 from vulnscope.functions.times import MICROS_PER_HOUR, period_start
+from vulnscope.ingest.merge import of_images
 from vulnscope.ingest.outcomes import classify_attempts, delivered_reports
 from vulnscope.ingest.reports import flatten_matches
 from vulnscope.operators.keys import absent_rows
@@ -57,7 +58,7 @@ def stream_vulnerability_reach(
         )"""
     )
     reach = (
-        delivered_reports(stream_attempts(spark, arrivals, files_per_batch))
+        delivered_reports(stream_attempts(spark, arrivals, files_per_batch), ["vulnerability_name"])
         .withColumn("names", F.array_compact("matches.vulnerability_name"))
         .select("image_name", F.inline(events))
         .dropDuplicates(["image_name", "attempted_at", "sighted"])
@@ -87,7 +88,8 @@ def stream_critical_alerts(
     """
     warehouse = read_warehouse(spark, location)
     pair = ["image_id", "vulnerability_name"]
-    reports = delivered_reports(stream_attempts(spark, arrivals, files_per_batch))
+    attempts = stream_attempts(spark, arrivals, files_per_batch)
+    reports = delivered_reports(attempts, ["vulnerability_name", "severity"])
     sightings = (
         flatten_matches(reports, "image_name")
         .where(is_critical() & F.col("vulnerability_name").isNotNull())
@@ -99,8 +101,9 @@ def stream_critical_alerts(
 
     def changes_of(_: Store, batch: DataFrame) -> Changes:
         sighted = materialize(batch)
-        known = warehouse.findings.join(sighted.select("image_id"), "image_id", "left_semi")
-        alerts = absent_rows(sighted, known.join(warehouse.vulnerabilities, "vulnerability_id"), pair)
+        known = of_images(warehouse.findings, sighted)
+        named = known.join(warehouse.vulnerabilities, "vulnerability_id")
+        alerts = absent_rows(sighted, named, pair)
         return Changes(append={"critical_alerts": alerts.select(schema.fieldNames())})
 
     written = drain(sightings, Store.open(spark, output), checkpoint, changes_of)
