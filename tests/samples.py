@@ -18,7 +18,8 @@ FIX_STATES = ["fixed", "fixed", "Fixed", "not-fixed", "wont-fix", "", None]
 STATUSES = ["success"] * 5 + ["pending"] * 3 + ["in_progress"] * 2
 STATUSES += ["manifest_unknown", "download_failed", "scan_failed", "Pending"]
 PULL_COUNTS = [None, -1, 0, 0, 1, 7, 7, 10, 99, 100, 12_345, 2**33]
-PULL_ERRORS = [None, "", "manifest unknown", "MANIFEST UNKNOWN", " wait\t 30 s\r\n", "no {name}: 404"]
+PULL_ERRORS = [None, "", "manifest unknown", "MANIFEST UNKNOWN"]
+PULL_ERRORS += [" wait\t 30 s\r\n", "no {name}: 404"]
 
 # Deliberately broken or empty scanner output.
 BAD_REPORTS = [None, "", "{}", "[]", "null", "false", '{"matches": [', "{'matches': []}", "[1]"]
@@ -30,7 +31,8 @@ SKIPPED_HOUR = datetime(2024, 3, 10, 2, 30, 0, 1)
 def awkward_tables(seed=7):
     """All seven tables, as lists of records by table name."""
     rng = random.Random(seed)
-    names = TEXTS + [f"{rng.choice(TEXTS)}{n}/app{n % 9}" for n in range(110)] + ["a/b/c", "/x", "y/"]
+    names = TEXTS + [f"{rng.choice(TEXTS)}{n}/app{n % 9}" for n in range(110)]
+    names += ["a/b/c", "/x", "y/"]
     images = [_image(rng, 2**32 - 60 + 3 * place, name) for place, name in enumerate(names)]
     vulnerabilities = [
         vulnerability(n, SEVERITIES[n % len(SEVERITIES)], f"{TEXTS[n % len(TEXTS)]}V{n // 3}")
@@ -54,7 +56,8 @@ def awkward_tables(seed=7):
 
 
 def _time(rng):
-    ordinary = datetime(2021, 1, 1) + timedelta(days=rng.randrange(1200), seconds=rng.random() * 9e4)
+    elapsed = timedelta(days=rng.randrange(1200), seconds=rng.random() * 9e4)
+    ordinary = datetime(2021, 1, 1) + elapsed
     return rng.choices([ordinary, SKIPPED_HOUR, None], [16, 2, 1])[0]
 
 
@@ -81,7 +84,8 @@ def _image(rng, image_id, name):
 def _findings(rng, image_id):
     base = rng.choice([[], [0, 1, 2, 3, 4], [0, 1, 2, 3, 4], [0, 1, 2, 3, 4, 5, 6], [7, 8]])
     held = sorted({*base, *rng.sample(range(9, 26), rng.choice([0, 0, 1, 3]))})
-    pairs = [(advisory, each) for each in held for advisory in (each, each + 5) if rng.random() < 0.98]
+    pairs = [(advisory, each) for each in held for advisory in (each, each + 5)]
+    pairs = [pair for pair in pairs if rng.random() < 0.98]
     return [finding(image_id, *pair, rng.choice(FIX_STATES)) for pair in pairs]
 
 

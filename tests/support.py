@@ -111,7 +111,7 @@ def run_sql(data_dir, statement):
 
 
 def rows(result, *columns):
-    """The sorted tuples of a DataFrame or Arrow table, or of some of its columns. Nulls come last."""
+    """The sorted tuples of a DataFrame or Arrow table, or of some columns. Nulls come last."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
     values = [table[name].to_pylist() for name in columns or table.column_names]
     return sorted(zip(*values), key=_sort_key)
@@ -146,7 +146,7 @@ def assert_same_apart_from_new_ids(merged, expected, data_dir, table):
 
 
 def _sort_key(row):
-    return [(value is None, round(value, 6) if isinstance(value, float) else value) for value in row]
+    return [(cell is None, round(cell, 6) if isinstance(cell, float) else cell) for cell in row]
 
 
 def _is_close(got, wanted):

@@ -14,7 +14,8 @@ def test_a_query_prints_its_first_rows(spark, awkward_dir, capsys):
 
 def test_a_job_takes_options_and_saves_its_result(spark, tmp_path):
     location = write_tables(tmp_path / "tables", images=[image(n, pull_count=n) for n in range(5)])
-    cli.main(["claim_scan_batch", location, "--batch-size", "2", "--save-to", f"{tmp_path}/claimed"])
+    options = ["--batch-size", "2", "--save-to", f"{tmp_path}/claimed"]
+    cli.main(["claim_scan_batch", location, *options])
     assert rows(pq.read_table(tmp_path / "claimed"), "position", "image_id") == [(1, 4), (2, 3)]
 
 

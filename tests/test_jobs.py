@@ -138,7 +138,10 @@ def test_the_quarantine_can_be_ingested_once_the_image_is_listed(spark, tmp_path
 def test_a_listing_overwrites_values_even_with_nulls(spark, tmp_path):
     location = write_tables(
         tmp_path,
-        images=[image(1, "x", "success", publisher="p", pull_count=5), image(2, "y", publisher="q")],
+        images=[
+            image(1, "x", "success", publisher="p", pull_count=5),
+            image(2, "y", publisher="q"),
+        ],
         source_catalog=[listing("x"), listing("z", publisher="r"), listing(None, publisher="s")],
     )
     merged = migration.migrate_catalog(spark, catalog_path(location), location)
@@ -151,7 +154,8 @@ def test_a_listing_overwrites_values_even_with_nulls(spark, tmp_path):
 
 def test_pages_of_the_catalog_fit_together(spark, awkward_dir):
     source = read_catalog(spark, catalog_path(awkward_dir))
-    pages = [rows(catalog_page(source, offset, 100), "row_offset", "image_name") for offset in (0, 100)]
+    pages = [catalog_page(source, offset, 100) for offset in (0, 100)]
+    pages = [rows(page, "row_offset", "image_name") for page in pages]
     names = [row["image_name"] for row in read_records(awkward_dir, "source_catalog")]
     assert len(pages[0]) == 100
     assert pages[0] + pages[1] == list(enumerate(sorted(n for n in names if n is not None)))
@@ -220,7 +224,10 @@ def test_a_restarted_cycle_claims_no_second_batch(spark, tmp_path, caplog):
     assert Store.open(spark, location).version == 1 and "is empty" not in caplog.text
 
     results = write_table(tmp_path / "next", "scan_attempts", [attempt("team/app-2", at(2), "{}")])
-    assert cycle(results) == [(2, "in_progress", "scan_failed", None), (3, "pending", "in_progress", 1)]
+    assert cycle(results) == [
+        (2, "in_progress", "scan_failed", None),
+        (3, "pending", "in_progress", 1),
+    ]
     assert "is empty" in caplog.text
 
 

@@ -95,7 +95,8 @@ def test_neither_test_labels_nor_row_order_change_a_prediction(
 ):
     tables = {name: read_records(awkward_dir, name)[::-1] for name in SCHEMAS}
     change(tables)
-    original, changed = (query(spark, each) for each in (awkward_dir, write_tables(tmp_path, **tables)))
+    original = query(spark, awkward_dir)
+    changed = query(spark, write_tables(tmp_path, **tables))
     key, prediction = original.columns[0], original.columns[-1]
     assert_same_rows(changed.select(key, prediction), original.select(key, prediction))
     assert all(least <= value <= greatest for (value,) in rows(original, prediction))

@@ -1,7 +1,6 @@
 """The general operators, against plain Python, NumPy and pandas."""
 
 import itertools
-import math
 import random
 from collections import Counter
 
@@ -13,7 +12,16 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import rows
-from vulnscope.operators import cover, distributions, graphs, keys, ordering, regression, series, sets
+from vulnscope.operators import (
+    cover,
+    distributions,
+    graphs,
+    keys,
+    ordering,
+    regression,
+    series,
+    sets,
+)
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -70,7 +78,8 @@ def test_running_totals_carry_a_hot_group_across_ranges(spark, combine, fold):
         seen = [v for t, s, v in values if t == team and s <= step and v is not None]
         return fold(seen) if seen else None
 
-    assert rows(running, "step", "total") == [(step, so_far(team, step)) for team, step, _ in values]
+    expected = [(step, so_far(team, step)) for team, step, _ in values]
+    assert rows(running, "step", "total") == expected
 
 
 @pytest.mark.parametrize("used", [[], [-5, 2**40], [-7, 2**63 - 1]])
@@ -84,7 +93,7 @@ def test_new_ids_are_unused_distinct_and_independent_of_row_order(spark, used):
 
 def test_outliers_are_blanked_and_then_averaged_as_zero(spark):
     values = [10.0, 12.0, None, 11.0, 90.0, 13.0]
-    frame = spark.createDataFrame([("s", *pair) for pair in enumerate(values)], "s string, t int, v double")
+    frame = spark.createDataFrame(enumerate(values), "t int, v double").withColumn("s", F.lit("s"))
     masked = series.mask_iqr_outliers(frame, "s", "v")
     smoothed = masked.withColumn("mean", series.rolling_mean("s", "t", "masked_v", 4, 2))
     _, q1, q3, kept, means = zip(*rows(smoothed, "t", "q1", "q3", "masked_v", "mean"))
@@ -113,7 +122,8 @@ def test_density_of_two_points_and_of_a_constant(spark):
 
 def test_rank_correlation_equals_pandas(spark):
     rng = random.Random(2)
-    values = [("tied", x, x // 3 + rng.randrange(4)) for x in rng.choices([0] * 9 + [*range(20)], k=150)]
+    draws = rng.choices([0] * 9 + [*range(20)], k=150)
+    values = [("tied", x, x // 3 + rng.randrange(4)) for x in draws]
     constant = [("constant", 1, 1), ("constant", 1, 2), ("constant", None, 3)]
     frame = spark.createDataFrame(values + constant, "g string, x int, y int")
     expected = pd.DataFrame(values)[[1, 2]].rank().corr().iloc[0, 1]
@@ -145,7 +155,7 @@ def test_components_of_long_chains_and_a_hub(spark):
     edges += [(max(spokes), spoke) for spoke in spokes] * 2
     found = graphs.connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
     assert rows(found) == sorted(
-        (node, min(part)) for part in (shuffled, ascending, spokes) for node in part if node > min(part)
+        (node, min(part)) for part in (shuffled, ascending, spokes) for node in sorted(part)[1:]
     )
 
 

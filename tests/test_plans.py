@@ -6,7 +6,11 @@ import re
 
 import pytest
 
+from tests.support import assert_same_rows
+from vulnscope.analytics.exposure import image_finding_profile
 from vulnscope.cli import QUERIES
+from vulnscope.operators import placement
+from vulnscope.sources.warehouse import read_warehouse, write_bucketed
 
 
 def plan_of(df):
@@ -57,3 +61,20 @@ def test_groups_are_cut_before_they_are_shuffled(plans_of, name):
 
 def test_pull_errors_are_read_without_the_reports(plans_of):
     assert "report_json" not in plans_of("pull_error_summary")
+
+
+def test_a_bucketed_copy_is_grouped_and_joined_without_a_shuffle(spark, awkward_dir, tmp_path):
+    plain = read_warehouse(spark, awkward_dir)
+    profile = image_finding_profile(write_bucketed(plain, str(tmp_path), "bucketed_", buckets=4))
+    assert "hashpartitioning" not in plan_of(profile)
+    assert_same_rows(profile, image_finding_profile(plain))
+
+
+@pytest.mark.parametrize(("text_length", "is_broadcast"), [(1, True), (1000, False)])
+def test_a_lookup_table_is_broadcast_only_if_small(spark, monkeypatch, text_length, is_broadcast):
+    monkeypatch.setattr(placement, "MAX_BROADCAST_BYTES", 10_000)
+    large = spark.range(10**12)
+    looks_large = spark.range(5 * 10**6).where("id < 50")
+    texts = looks_large.selectExpr("id", f"array(repeat('x', {text_length})) AS texts")
+    plan = plan_of(large.join(placement.lookup_table(texts), "id"))
+    assert ("BroadcastExchange" in plan) == is_broadcast

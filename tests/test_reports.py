@@ -102,7 +102,9 @@ REPORT_SHAPE = {
 
 def fits(value, shape):
     if isinstance(shape, dict):
-        return isinstance(value, dict) and all(fits(value[k], shape[k]) for k in shape if k in value)
+        return isinstance(value, dict) and all(
+            fits(value[key], shape[key]) for key in shape if key in value
+        )
     if isinstance(shape, list):
         return isinstance(value, list) and all(fits(element, shape[0]) for element in value)
     return value is None or type(value) is shape

@@ -14,6 +14,7 @@ from tests.support import assert_same_rows, at, image, match, report, rows, run_
 from vulnscope import Store, read_warehouse, session, write_warehouse
 from vulnscope.catalog.listings import winning_listings
 from vulnscope.plans import ingestion, migration, publishing
+from vulnscope.plans.databases import export_database, import_database
 from vulnscope.sources import store as stores
 from vulnscope.sources.database import DatabaseTable
 from vulnscope.sources.inputs import catalog_path, read_catalog
@@ -45,6 +46,8 @@ def test_a_failed_commit_shows_none_of_its_tables(spark, tmp_path):
     assert numbers(Store.open(spark, str(tmp_path))) == [0]
     with pytest.raises(MissingTableError):
         Store.open(spark, str(tmp_path)).read("others")
+    (abandoned,) = store.superseded_folders()
+    assert spark.read.parquet(abandoned).count() == 5
 
 
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
@@ -91,7 +94,8 @@ def write_report_files(spark, folder, contents):
 
 def test_names_and_times_survive_the_path_of_a_report_file(spark, tmp_path):
     names = TEXTS + ["a/b/c", "_x", ".", "..", "a+b %2F*", "x@2025.json", "{a,b}=:", "é" * 300]
-    times = [at(0), datetime(2024, 3, 10, 2, 30, 0, 120), datetime(1969, 12, 31, 23, 59, 59, 999999)]
+    times = [at(0), datetime(2024, 3, 10, 2, 30, 0, 120)]
+    times.append(datetime(1969, 12, 31, 23, 59, 59, 999999))
     text = report(match("é"), match("V2"), size=2**40).encode()
     contents = {(name, time): text for name in names for time in times}
     write_report_files(spark, tmp_path / "image-reports", contents)
@@ -152,6 +156,15 @@ def test_a_catalog_migrates_straight_from_a_database(spark, awkward_dir, databas
     assert_same_rows(*merged)
 
 
+def test_a_whole_audit_survives_a_database(spark, awkward_dir, tmp_path):
+    url = f"jdbc:derby:memory:{tmp_path.name};create=true"
+    exported = export_database(spark, awkward_dir, url)
+    assert spark.read.jdbc(url, "packages").columns == ["package_id", "name", "version"]
+    assert_same_rows(import_database(spark, url, str(tmp_path)), exported)
+    for name, table in read_warehouse(spark, str(tmp_path), verify=True).tables().items():
+        assert_same_rows(table, read_warehouse(spark, awkward_dir).table(name))
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert session.scratch_folder(spark, "work").startswith(f"{configured}/work-")

@@ -6,7 +6,16 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, finding, image, package, read_records, rows, vulnerability, write_tables
+from tests.support import (
+    at,
+    finding,
+    image,
+    package,
+    read_records,
+    rows,
+    vulnerability,
+    write_tables,
+)
 from vulnscope.analytics import queries as analytics
 from vulnscope.functions.versions import version_key, version_scheme
 from vulnscope.similarity import queries as similarity
@@ -60,7 +69,8 @@ def test_findings_are_traced_over_generations(spark, tmp_path):
 
 def test_lineage_equals_following_the_largest_contained_sets(spark, data_dir):
     stored = {row["image_id"] for row in read_records(data_dir, "images")}
-    findings = [r for r in read_records(data_dir, "image_vulnerabilities") if r["image_id"] in stored]
+    findings = read_records(data_dir, "image_vulnerabilities")
+    findings = [row for row in findings if row["image_id"] in stored]
     held = package_sets(findings)
     traced = ("image_id", "package_id", "parent_image_id", "origin_image_id")
     lineage = rows(similarity.base_image_lineage(spark, data_dir), *traced)
@@ -126,7 +136,7 @@ def test_upgrade_advice_equals_trying_each_later_version(spark, tmp_path):
         packages=[package(ids[each], each[0], f"1.{each[1]}") for each in releases]
         + [package(500, "a", "v99.0")],
         image_vulnerabilities=[finding(1, 9, 500)]
-        + [finding(n, v, ids[each]) for each in seen for v in {9, *advisories[each]} for n in (1, 2)],
+        + [finding(n, v, ids[key]) for key in seen for v in {9, *advisories[key]} for n in (1, 2)],
     )
     expected = []
     for name, minor in seen:

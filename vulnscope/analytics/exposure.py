@@ -1,6 +1,6 @@
 """Where the findings are: by image, by package, by fix state, and against the traits of images."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vulnscope.analytics.findings import (
@@ -91,7 +91,7 @@ def fix_state_by_severity(warehouse: Warehouse) -> DataFrame:
     )
     rated = warehouse.findings.join(ranks, "vulnerability_id")
     grain = F.lit(["both", "severity", "fix_state", "all"])[F.grouping_id()]
-    # Reducing to images first means that the cube multiplies a few rows per image, not all findings.
+    # After this first reduction the cube multiplies a few rows per image, not all findings.
     return (
         rated.groupBy("image_id", "severity_rank", "fix_state")
         .count()
@@ -151,9 +151,9 @@ def implied_findings(findings: DataFrame) -> DataFrame:
     """Images that lack advisories which other images show for the very same package version.
 
     An image's stored findings are among those expected for its packages, so the implied ones follow
-    from two subtractions and are never compared one by one.
+    from two subtractions. The expected ones are never listed: each package brings its advisories as
+    64-bit masks, which are counted for the findings and merged for the vulnerabilities.
     """
-    advisories = lookup_table(findings.select("package_id", "vulnerability_id").distinct())
     stored = ["image_id", "stored_findings", "stored_vulnerabilities"]
     return (
         findings.groupBy("image_id")
@@ -163,14 +163,33 @@ def implied_findings(findings: DataFrame) -> DataFrame:
             F.collect_set("package_id").alias("held"),
         )
         .select(*stored, F.explode("held").alias("package_id"))
-        .join(advisories, "package_id")
+        .join(lookup_table(_advisory_masks(findings)), "package_id")
+        .groupBy(*stored, "word")
+        .agg(F.expr("sum(bit_count(mask)) AS expected"), F.expr("bit_count(bit_or(mask)) AS known"))
         .groupBy(*stored)
-        .agg(F.count("*").alias("expected"), set_size("vulnerability_id").alias("advisories"))
-        .where("expected > stored_findings")
-        .selectExpr(
-            "image_id",
-            "stored_findings",
-            "expected - stored_findings AS implied_findings",
-            "advisories - stored_vulnerabilities AS implied_vulnerabilities",
+        .agg(
+            F.expr("sum(expected) - stored_findings").alias("implied_findings"),
+            F.expr("sum(known) - stored_vulnerabilities").alias("implied_vulnerabilities"),
         )
+        .where("implied_findings > 0")
+        .drop("stored_vulnerabilities")
+    )
+
+
+def _advisory_masks(findings: DataFrame) -> DataFrame:
+    """Each package's advisories as rows of `word` and `mask`.
+
+    Advisories are numbered package by package, in a window with one row for each of them, so that
+    those of one package share few words.
+    """
+    advisories = findings.select("package_id", "vulnerability_id").distinct()
+    bits = (
+        advisories.groupBy("vulnerability_id")
+        .agg(F.min("package_id").alias("home"))
+        .withColumn("bit", F.row_number().over(Window.orderBy("home", "vulnerability_id")))
+    )
+    return (
+        advisories.join(bits, "vulnerability_id")
+        .groupBy("package_id", F.expr("bit DIV 64").alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, bit % 64))").alias("mask"))
     )

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnscope.functions.images import has_succeeded
-from vulnscope.functions.numbers import or_zero
 from vulnscope.operators.keys import absent_rows, union_all
 from vulnscope.schemas import FINDING_KEY, IN_PROGRESS, PENDING, SCAN_KEY, SEVERITY_COUNTERS
 from vulnscope.sources.warehouse import Warehouse
@@ -45,7 +44,7 @@ def integrity_summary(warehouse: Warehouse, violations: DataFrame) -> DataFrame:
         for table, names in CHECKS.items()
     )
     failed = violations.groupBy("check_name").agg(F.count("*").alias("violations"))
-    return checked.join(failed, "check_name", "left").withColumn("violations", or_zero("violations"))
+    return checked.join(failed, "check_name", "left").fillna({"violations": 0})
 
 
 def _bad_findings(warehouse: Warehouse) -> DataFrame:

@@ -27,7 +27,7 @@ def approx_vulnerability_reach(warehouse: Warehouse) -> DataFrame:
 
 
 def monthly_reach_summaries(warehouse: Warehouse) -> DataFrame:
-    """Per image creation `month`: its findings, and sketches of its vulnerabilities and publishers."""
+    """Per creation `month`: its findings, and sketches of its vulnerabilities and publishers."""
     month = F.expr("format_string('%04d-%02d', year(created_at), month(created_at))")
     images = _hashed_publishers(warehouse.images).where(F.col("created_at").isNotNull())
     return (

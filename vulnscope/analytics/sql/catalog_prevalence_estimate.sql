@@ -1,6 +1,7 @@
 WITH observed AS (
     SELECT image_id,
-           count(*) OVER stratum / count(*) FILTER (download_status = 'success') OVER stratum AS weight
+           count(*) OVER stratum / count(*) FILTER (download_status = 'success') OVER stratum
+               AS weight
     FROM images
     WINDOW stratum AS (PARTITION BY if(pull_count > 0, length(pull_count::VARCHAR), 0))
     QUALIFY download_status = 'success'

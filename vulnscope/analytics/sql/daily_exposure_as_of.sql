@@ -1,5 +1,5 @@
 WITH days AS (
-    SELECT unnest(generate_series(min(scanned_at)::DATE, max(scanned_at)::DATE, INTERVAL 1 DAY))::DATE
+    SELECT unnest(range(min(scanned_at)::DATE, max(scanned_at)::DATE + 1, INTERVAL 1 DAY))::DATE
         AS as_of_day
     FROM scan_metadata
 ),

@@ -1,7 +1,8 @@
 WITH expected AS (
     SELECT image_id, vulnerability_id, package_id
     FROM (SELECT DISTINCT image_id, package_id FROM image_vulnerabilities)
-    JOIN (SELECT DISTINCT package_id, vulnerability_id FROM image_vulnerabilities) USING (package_id)
+    JOIN (SELECT DISTINCT package_id, vulnerability_id FROM image_vulnerabilities)
+        USING (package_id)
 ),
 implied AS (
     SELECT * FROM expected

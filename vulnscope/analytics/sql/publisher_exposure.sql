@@ -1,4 +1,5 @@
-SELECT row_number() OVER (ORDER BY total_vulnerabilities DESC, publisher NULLS LAST)::INT AS position,
+SELECT row_number() OVER (ORDER BY total_vulnerabilities DESC, publisher NULLS LAST)::INT
+           AS position,
        *
 FROM {{publisher_totals}}
 QUALIFY position <= 50

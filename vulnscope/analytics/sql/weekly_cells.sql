@@ -7,7 +7,8 @@ FROM (
            quantile_cont(percentage, 0.25) OVER (PARTITION BY position) AS q1,
            quantile_cont(percentage, 0.75) OVER (PARTITION BY position) AS q3
     FROM (
-        SELECT week, position, vulnerability_name, 100 * affected_images / total_images AS percentage
+        SELECT week, position, vulnerability_name,
+               100 * affected_images / total_images AS percentage
         FROM {{weekly_reach}} JOIN {{weekly_scanned_images}} USING (week)
     )
 )

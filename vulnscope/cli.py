@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,16 +12,18 @@ from vulnscope.analytics import queries as analytics
 from vulnscope.catalog import queries as catalog
 from vulnscope.ingest import queries as ingest
 from vulnscope.models import queries as models
-from vulnscope.plans import audit, ingestion, migration, publishing, scanning
+from vulnscope.plans import audit, databases, ingestion, migration, publishing, scanning
 from vulnscope.session import build_session
 from vulnscope.similarity import queries as similarity
 from vulnscope.sources.database import DatabaseTable
+from vulnscope.sources.store import Store
 from vulnscope.streaming import monitors, tables, timelines
 
 Command = Callable[..., DataFrame]
 
 
-def _public_functions(*modules) -> dict[str, Command]:
+def public_functions(*modules: ModuleType) -> dict[str, Command]:
+    """The public functions that the modules define, by name."""
     return {
         name: function
         for module in modules
@@ -29,7 +32,7 @@ def _public_functions(*modules) -> dict[str, Command]:
     }
 
 
-QUERIES = _public_functions(catalog, ingest, analytics, similarity)
+QUERIES = public_functions(catalog, ingest, analytics, similarity)
 
 JOBS = (
     audit.bootstrap_audit,
@@ -37,6 +40,8 @@ JOBS = (
     audit.audit_report,
     migration.migrate_catalog,
     migration.copy_catalog,
+    databases.import_database,
+    databases.export_database,
     scanning.claim_scan_batch,
     scanning.scan_cycle,
     scanning.requeue_stalled_images,
@@ -54,7 +59,7 @@ JOBS = (
     monitors.stream_critical_alerts,
     timelines.stream_failure_bursts,
     timelines.stream_scan_lag,
-    *_public_functions(models).values(),
+    *public_functions(models).values(),
 )
 
 
@@ -63,6 +68,19 @@ def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     return QUERIES[name](spark, data_dir)
 
 
+def table(spark: SparkSession, location: str, table: str, version: int | None = None) -> DataFrame:
+    """Read a published table, such as a report, the work list or the quarantine."""
+    return Store.open(spark, location, version).read(table)
+
+
+def folders(spark: SparkSession, location: str) -> DataFrame:
+    """List the Parquet folders at a location with the table that each is part of, if any."""
+    store = Store.open(spark, location)
+    current = [(name, folder) for name, stored in store.tables.items() for folder in stored.folders]
+    superseded = [(None, folder) for folder in store.superseded_folders()]
+    return spark.createDataFrame(current + superseded, "table string, folder string")
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run a command, then print the first rows of its result or save all of them."""
     arguments = vars(_parser().parse_args(argv))
@@ -74,7 +92,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if save_to:
         result.write.parquet(save_to)
     else:
-        result.show(show, truncate=60)
+        result.show(show, truncate=150)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -84,7 +102,7 @@ def _parser() -> argparse.ArgumentParser:
         epilog="A database table is written as <JDBC URL>#<table>.",
     )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in (query, *JOBS):
+    for command in (query, table, folders, *JOBS):
         text = inspect.getdoc(command)
         options = commands.add_parser(command.__name__, help=text.splitlines()[0], description=text)
         options.set_defaults(command=command)

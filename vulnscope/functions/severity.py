@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from vulnscope.schemas import FIXED, SEVERITIES
 
-CRITICAL_RANK = 1
 OTHER_RANK = len(SEVERITIES) + 1
 
 

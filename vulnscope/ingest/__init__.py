@@ -1 +1 @@
-"""Scanner results: parsing and judging reports, and folding them into the stored tables."""
+"""Scanner results: parsing and checking reports, and folding them into the stored tables."""

@@ -1,6 +1,6 @@
 """Parsing and validation of scanner reports, in one pass and inside the JVM.
 
-`from_json` is too forgiving to judge a report: it reads a number as text, ignores whatever follows
+`from_json` is too forgiving to check a report: it reads a number as text, ignores whatever follows
 the first value, and cannot tell an absent key, which is fine, from a null object, which is not.
 Reports are therefore parsed to variants, which keep each value's JSON type.
 """
@@ -132,7 +132,7 @@ def _report_state() -> str:
 
 
 def _has_declared_types() -> str:
-    """A container that did not convert must be absent, and a value must have its type or be null."""
+    """A container that did not convert must be absent; a value must have its type or be null."""
 
     def is_a(value: str, kind: str) -> str:
         return f"coalesce(schema_of_variant({value}), 'VOID') IN ('{kind}', 'VOID')"

@@ -5,7 +5,8 @@ WITH tries AS (
     FROM {{attempt_outcomes}}
 ),
 streaks AS (
-    SELECT *, place - max(if(good, place, 0)) OVER (PARTITION BY image_name ORDER BY place) AS streak
+    SELECT *,
+           place - max(if(good, place, 0)) OVER (PARTITION BY image_name ORDER BY place) AS streak
     FROM tries
 )
 SELECT image_name,

@@ -26,6 +26,7 @@ SELECT *,
            ]) = 0,
            false
        ) AS well_formed,
-       if(well_formed, try_cast(report ->> '$.source.target.imageSize' AS BIGINT), NULL) AS image_size,
+       if(well_formed, try_cast(report ->> '$.source.target.imageSize' AS BIGINT), NULL)
+           AS image_size,
        if(well_formed, json_extract(report, '$.matches[*]'), NULL) AS matches
 FROM attempts

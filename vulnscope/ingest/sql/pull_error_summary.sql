@@ -3,7 +3,7 @@ WITH failures AS (
     FROM scan_attempts
     WHERE pull_exit_code <> 0
 )
-SELECT trim(regexp_replace(regexp_replace(unnamed, '[0-9]+', '<n>', 'g'), '[ \t\r\n]+', ' ', 'g'), ' ')
+SELECT unnamed.regexp_replace('[0-9]+', '<n>', 'g').regexp_replace('[ \t\r\n]+', ' ', 'g').trim(' ')
            AS error_pattern,
        count(*) AS attempts,
        count(DISTINCT image_name) AS image_count,

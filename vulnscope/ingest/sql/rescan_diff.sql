@@ -9,7 +9,9 @@ reported AS (
     SELECT image_id, vulnerability_name, package_name, package_version,
            bool_or(fix_state IS NOT DISTINCT FROM 'fixed') AS fixable
     FROM rescans JOIN {{flatten_matches}} USING (image_name, attempted_at)
-    WHERE vulnerability_name IS NOT NULL AND package_name IS NOT NULL AND package_version IS NOT NULL
+    WHERE vulnerability_name IS NOT NULL
+      AND package_name IS NOT NULL
+      AND package_version IS NOT NULL
     GROUP BY ALL
 ),
 kept AS (

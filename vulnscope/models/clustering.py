@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vulnscope.operators.placement import in_fixed_order
 from vulnscope.schemas import SEVERITY_COUNTERS
 from vulnscope.session import materialize
 from vulnscope.sources.store import Store
@@ -48,11 +49,10 @@ def _latest_profiles(scans: DataFrame) -> DataFrame:
 
 
 def _with_cluster(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """Equal profiles are fitted as one weighted point, in an order that the input does not affect."""
+    """Add each profile's `cluster_id`. Equal profiles are fitted as one weighted point."""
     features = array_to_vector(F.array(*_SHARES)).alias("features")
-    points = materialize(
-        profiles.groupBy(*_SHARES).count().sortWithinPartitions(*_SHARES).select(features, "count")
-    )
+    weighted = in_fixed_order(profiles.groupBy(*_SHARES).count(), *_SHARES)
+    points = materialize(weighted.select(features, "count"))
     if points.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
     estimator = KMeans(

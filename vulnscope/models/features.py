@@ -36,7 +36,7 @@ def with_listing_terms(images: DataFrame, *more: Column) -> DataFrame:
 
 
 def size_terms() -> list[Column]:
-    """An image's size on a log scale, from fine to coarse, so that rare sizes borrow from others."""
+    """An image's size on a log scale, fine to coarse, so that rare sizes borrow from others."""
     doublings = F.log2("image_size")
     return [_term(f"size/{step}", F.floor(doublings / step)) for step in (0.5, 1, 2, 4)]
 

@@ -17,26 +17,28 @@ from vulnscope.operators.placement import spread
 from vulnscope.session import materialize
 from vulnscope.sources.warehouse import Warehouse
 
-_ITERATIONS = 30
+# Without standardisation the penalty holds rare terms back more than common ones.
+_FIT_OPTIONS = {"labelCol": "target", "standardization": False, "maxIter": 30}
+
 _LEAST_SEVERE_RANK = 5
 
 
 def predict_critical_exposure(warehouse: Warehouse, output: str) -> DataFrame:
     """Every image's `probability` of holding a critical vulnerability, from its listing alone."""
     exposed = (
-        warehouse.findings.join(critical_vulnerabilities(warehouse), "vulnerability_id", "left_semi")
+        warehouse.findings.join(critical_vulnerabilities(warehouse), "vulnerability_id")
         .select("image_id", F.lit(True).alias("exposed"))
         .distinct()
     )
     label = F.when(has_succeeded(), F.col("exposed").isNotNull())
     images = warehouse.images.join(exposed, "image_id", "left").withColumn("label", label)
-    return _classify_images(images, 0.001, output)
+    return _classify_images(images, output, penalty=0.001)
 
 
 def predict_scan_failure(warehouse: Warehouse, output: str) -> DataFrame:
     """Every image's `probability` of failing to pull or scan, from its listing alone."""
     label = F.when(has_failed(), True).when(has_succeeded(), False)
-    return _classify_images(warehouse.images.withColumn("label", label), 0.003, output)
+    return _classify_images(warehouse.images.withColumn("label", label), output, penalty=0.003)
 
 
 def expected_finding_count(warehouse: Warehouse, output: str) -> DataFrame:
@@ -49,7 +51,8 @@ def expected_finding_count(warehouse: Warehouse, output: str) -> DataFrame:
         F.log1p("findings").alias("target"),
         "terms",
     )
-    model = training.train_and_save(examples, _linear_regression(0.003), [0.0, 1.0], output)
+    estimator = LinearRegression(regParam=0.003, **_FIT_OPTIONS)
+    model = training.train_and_save(examples, "image_id", estimator, [0.0, 1.0], output)
     scored = PipelineModel.load(model).transform(examples)
     scored = scored.withColumn("prediction", F.greatest("prediction", F.lit(0.0)))
 
@@ -63,7 +66,7 @@ def expected_finding_count(warehouse: Warehouse, output: str) -> DataFrame:
 
 
 def infer_unrated_severity(warehouse: Warehouse, output: str) -> DataFrame:
-    """A `predicted_rank` from 1, critical, to 5, negligible, for each vulnerability with findings."""
+    """A `predicted_rank` from 1, critical, to 5, negligible, for each vulnerability in use."""
     known_rank = F.when(severity_rank() <= _LEAST_SEVERE_RANK, severity_rank())
     examples = materialize(
         vulnerability_terms(warehouse).select(
@@ -74,7 +77,8 @@ def infer_unrated_severity(warehouse: Warehouse, output: str) -> DataFrame:
             "terms",
         )
     )
-    model = training.train_and_save(examples, _linear_regression(0.0003), [2.0, 4.0], output)
+    estimator = LinearRegression(regParam=0.0003, **_FIT_OPTIONS)
+    model = training.train_and_save(examples, "vulnerability_name", estimator, [2.0, 4.0], output)
     rank = F.expr(f"int(greatest(1, least({_LEAST_SEVERE_RANK}, rint(prediction))))")
     scored = PipelineModel.load(model).transform(examples).withColumn("predicted_rank", rank)
 
@@ -87,7 +91,7 @@ def infer_unrated_severity(warehouse: Warehouse, output: str) -> DataFrame:
     return scored.select("vulnerability_name", "split", "known_rank", "predicted_rank")
 
 
-def _classify_images(images: DataFrame, penalty: float, output: str) -> DataFrame:
+def _classify_images(images: DataFrame, output: str, penalty: float) -> DataFrame:
     examples = with_listing_terms(materialize(spread(images, "image_id"))).select(
         "image_id",
         training.split_by_id("image_id", F.col("label").isNotNull()).alias("split"),
@@ -95,10 +99,8 @@ def _classify_images(images: DataFrame, penalty: float, output: str) -> DataFram
         F.col("label").cast("double").alias("target"),
         "terms",
     )
-    estimator = LogisticRegression(
-        labelCol="target", regParam=penalty, standardization=False, maxIter=_ITERATIONS
-    )
-    model = training.train_and_save(examples, estimator, [0.0, 1.0], output)
+    estimator = LogisticRegression(regParam=penalty, **_FIT_OPTIONS)
+    model = training.train_and_save(examples, "image_id", estimator, [0.0, 1.0], output)
     probability = vector_to_array(F.col("probability"))[1].alias("probability")
     scored = PipelineModel.load(model).transform(examples)
     scored = scored.select("image_id", "split", "label", probability)
@@ -106,12 +108,6 @@ def _classify_images(images: DataFrame, penalty: float, output: str) -> DataFram
     return scored
 
 
-def _linear_regression(penalty: float) -> LinearRegression:
-    return LinearRegression(
-        labelCol="target", regParam=penalty, standardization=False, maxIter=_ITERATIONS
-    )
-
-
 def _test_rows(scored: DataFrame, constant_guess: Column) -> DataFrame:
     """The test rows, with the best constant guess from the train rows as their `baseline`."""
     baseline = scalar(scored.where(F.col("split") == training.TRAIN), constant_guess)

@@ -1,4 +1,4 @@
-"""The steps that all supervised models share: split, train, save, score and judge."""
+"""The steps that all supervised models share: split, train, save, score and evaluate."""
 
 import logging
 import uuid
@@ -8,7 +8,8 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vulnscope.operators.keys import with_summary
+from vulnscope.operators.keys import union_all, with_summary
+from vulnscope.operators.placement import in_fixed_order
 from vulnscope.session import materialize
 from vulnscope.sources.store import Store
 
@@ -27,27 +28,21 @@ def split_by_id(id_column: str, is_labelled: Column) -> Column:
     return F.when(~is_labelled, SCORE).when(is_held_out, TEST).otherwise(TRAIN)
 
 
-def train_and_save(examples: DataFrame, estimator: Estimator, priors: list[float], output: str) -> str:
+def train_and_save(
+    examples: DataFrame, key: str, estimator: Estimator, priors: list[float], output: str
+) -> str:
     """Fit `target` from `terms` on the train rows, save the model below `output` and return where.
 
     Each of `priors` is one extra example without terms, which keeps the fit defined when the train
-    rows are few, all alike or none. The rows are put in a fixed order, so the model does not depend
-    on how the input was laid out.
+    rows are few, all alike or none.
     """
-    spark = examples.sparkSession
-    prior = spark.range(1, numPartitions=1).select(
+    prior_rows = examples.sparkSession.range(1, numPartitions=1).select(
         F.array().cast("array<string>").alias("terms"), F.explode(F.lit(priors)).alias("target")
     )
-    key = F.xxhash64(examples.columns[0]).alias("key")
-    training = (
-        examples.where(F.col("split") == TRAIN)
-        .select("terms", "target", key)
-        .unionByName(prior, allowMissingColumns=True)
-        .repartition("key")
-        .sortWithinPartitions("key", "target")
-    )
+    train_rows = examples.where(F.col("split") == TRAIN).select(key, "terms", "target")
+    ordered = in_fixed_order(union_all([train_rows, prior_rows]), key, "target")
     hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True)
-    fitted = estimator.fit(materialize(hasher.transform(training).select("features", "target")))
+    fitted = estimator.fit(materialize(hasher.transform(ordered).select("features", "target")))
     path = f"{output}/model/{uuid.uuid4().hex}"
     PipelineModel([hasher, fitted]).save(path)
     return path
@@ -69,11 +64,12 @@ def classifier_quality(scored: DataFrame) -> DataFrame:
     """The area under the ROC curve on the test rows, and their predicted and actual share."""
     tested = scored.where(F.col("split") == TEST)
     negatives_so_far = F.sum("negatives").over(Window.orderBy("step"))
+    pairs = F.sum("positives").cast("double") * F.sum("negatives")
     area = (
         tested.groupBy(F.floor(F.col("probability") * _ROC_STEPS).alias("step"))
         .agg(F.count_if("label").alias("positives"), F.count_if(~F.col("label")).alias("negatives"))
         .withColumn("outranked", negatives_so_far - F.col("negatives") / 2)
-        .selectExpr("try_divide(sum(positives * outranked), 1D * sum(positives) * sum(negatives)) auc")
+        .agg(F.try_divide(F.expr("sum(positives * outranked)"), pairs).alias("auc"))
     )
     calibration = tested.selectExpr(
         "count(*) AS test_rows", "avg(probability) AS mean_probability", "avg(int(label)) AS share"

@@ -11,6 +11,9 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _FIELD_BYTES = 8
 _ROW_BYTES = 16
 
+_ROWS_PER_ORDERED_TASK = 20_000
+_MAX_ORDERED_TASKS = 4_096
+
 
 def lookup_table(df: DataFrame) -> DataFrame:
     """Compute the smaller side of a join, measure it, and have it broadcast only if it is small.
@@ -31,6 +34,15 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def in_fixed_order(df: DataFrame, *keys: str) -> DataFrame:
+    """Lay rows with distinct keys out in a way that depends on nothing but the keys.
+
+    Spark ML samples and sums partition by partition, so its results follow the layout of its input.
+    """
+    tasks = min(df.count() // _ROWS_PER_ORDERED_TASK + 1, _MAX_ORDERED_TASKS)
+    return df.repartition(tasks, *keys).sortWithinPartitions(*keys)
+
+
 def _bytes_of(field: StructField) -> Column:
     if isinstance(field.dataType, StringType):
         content = F.col(field.name)

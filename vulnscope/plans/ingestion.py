@@ -42,14 +42,15 @@ def ingest_report_files(
     store = Store.for_update(spark, location, target)
     reports = read_scan_reports(spark, folder)
     attempts = reports.dropna(subset=ATTEMPT_KEY).select(SCAN_ATTEMPTS.fieldNames())
-    strays = reports.where("image_name IS NULL OR attempted_at IS NULL").select("path", "file_bytes")
+    is_stray = F.isnull("image_name") | F.isnull("attempted_at")
+    strays = reports.where(is_stray).select("path", "file_bytes")
     changes = ingest_changes(store, store.read("images"), attempts)
     written = store.commit(changes.replacing(**{UNATTRIBUTED_FILES: strays}))
     return image_states(Warehouse(written.read))
 
 
 def inspect_report_files(spark: SparkSession, folder: str) -> DataFrame:
-    """List the report files in a folder, with the size and matches of those that are well-formed."""
+    """List the report files in a folder, with the size and matches of the well-formed ones."""
     return parse_reports(read_scan_reports(spark, folder), F.col("report_json"), ()).select(
         *ATTEMPT_KEY,
         "file_bytes",
@@ -126,7 +127,7 @@ def append_scan_history(
 def merge_findings(
     spark: SparkSession, attempts: str, location: str, target: str | None = None
 ) -> DataFrame:
-    """Add the unseen findings, with the advisories and packages they need, and return them by name."""
+    """Add the unseen findings, and the advisories and packages they need; return them by name."""
     store, outcomes = _open(spark, attempts, location, target, MATCH_FIELDS)
     new_rows = _new_star_rows(store, materialize(outcomes))
     added = materialize(new_rows["image_vulnerabilities"])

@@ -32,7 +32,7 @@ def warehouse_integrity_audit(spark: SparkSession, location: str, output: str) -
 
 
 def approx_reach_rollup(spark: SparkSession, location: str, output: str) -> DataFrame:
-    """Publish small `monthly_reach` summaries and return the estimates they give for every period."""
+    """Publish small `monthly_reach` summaries and return their estimates for every period."""
     summaries = sketches.monthly_reach_summaries(read_warehouse(spark, location))
     written = Store.open(spark, output).write(monthly_reach=summaries)
     return sketches.roll_up_reach(written.read("monthly_reach"))

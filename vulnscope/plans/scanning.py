@@ -50,7 +50,8 @@ def scan_cycle(
     if mark in store.marks:
         written = Store.open(spark, store.location, store.marks[mark])
     else:
-        written = store.commit(_cycle_changes(store, results, batch_size), {mark: store.version + 1})
+        changes = _cycle_changes(store, results, batch_size)
+        written = store.commit(changes, {mark: store.version + 1})
 
     waiting = backlog.pending_images(written.read("images")).count()
     logger.info("The backlog %s", f"holds {waiting} more images" if waiting else "is empty")
@@ -60,7 +61,7 @@ def scan_cycle(
 def requeue_stalled_images(
     spark: SparkSession, attempts: str, location: str, target: str | None = None
 ) -> DataFrame:
-    """Return claimed images without a usable result to the backlog, once the scanners have stopped."""
+    """After the scanners stop, return claimed images without a usable result to the backlog."""
     store = Store.for_update(spark, location, target)
     images = store.read("images")
     outcomes = classify_attempts(read_attempts(spark, attempts), backlog.claimed_images(images))

@@ -4,7 +4,8 @@ WITH images AS (
 found AS (
     SELECT vulnerability_name,
            first(severity ORDER BY attempted_at, image_name, pos) AS severity,
-           count(DISTINCT image_id) FILTER (package_name IS NOT NULL AND package_version IS NOT NULL)
+           count(DISTINCT image_id)
+               FILTER (package_name IS NOT NULL AND package_version IS NOT NULL)
                AS affected_images,
            (SELECT count(DISTINCT image_id) FROM {{attempt_outcomes}} WHERE outcome <> 'rejected')
                AS total_scanned_images

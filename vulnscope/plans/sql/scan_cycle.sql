@@ -4,7 +4,8 @@ WITH ingested AS (
 ),
 claims AS (
     SELECT image_id,
-           row_number() OVER (ORDER BY coalesce(pull_count, 0) DESC, image_name)::INT AS claim_position
+           row_number() OVER (ORDER BY coalesce(pull_count, 0) DESC, image_name)::INT
+               AS claim_position
     FROM ingested
     WHERE NOT is_scanned AND download_status = 'pending'
     QUALIFY claim_position <= 1000

@@ -11,7 +11,8 @@ SELECT 'finding_without_package', count(*),
        count(*) FILTER (package_id NOT IN (SELECT package_id FROM packages))
 FROM image_vulnerabilities
 UNION ALL
-SELECT 'scan_without_image', count(*), count(*) FILTER (image_id NOT IN (SELECT image_id FROM images))
+SELECT 'scan_without_image', count(*),
+       count(*) FILTER (image_id NOT IN (SELECT image_id FROM images))
 FROM scan_metadata
 UNION ALL
 SELECT 'counts_differ_from_total', count(*),
@@ -35,7 +36,9 @@ LEFT JOIN (SELECT image_id, sum(total_vulnerabilities) AS matches FROM scan_meta
     USING (image_id)
 UNION ALL
 SELECT 'unused_vulnerability', count(*),
-       count(*) FILTER (vulnerability_id NOT IN (SELECT vulnerability_id FROM image_vulnerabilities))
+       count(*) FILTER (
+           vulnerability_id NOT IN (SELECT vulnerability_id FROM image_vulnerabilities)
+       )
 FROM vulnerabilities
 UNION ALL
 SELECT 'unused_package', count(*),

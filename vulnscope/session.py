@@ -9,6 +9,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from vulnscope.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 TUNING = {
@@ -54,12 +56,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on a single machine falls back to a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="vulnscope-")
-    if context.getCheckpointDir() is None:
+    # The context reads the setting only when it starts, and a session may have changed it since.
+    if not f"{in_use}/".startswith(f"{files.qualified(spark, folder)}/"):
         context.setCheckpointDir(folder)
     return folder
 

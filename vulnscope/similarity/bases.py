@@ -64,6 +64,9 @@ def base_image_lineage(warehouse: Warehouse) -> DataFrame:
             "nvl(array_except(items, below), items) AS added",
         )
     )
+    additions = layers.selectExpr("node AS layer", "added").join(
+        originals.toDF("layer", "origin"), "layer"
+    )
     # The layers along a chain divide its last set, so this has one row per set and package.
     origins = (
         ancestor_chains(layers)
@@ -75,7 +78,7 @@ def base_image_lineage(warehouse: Warehouse) -> DataFrame:
             "size(chain) - 1 AS generation",
             "posexplode(chain) AS (origin_generation, layer)",
         )
-        .join(layers.selectExpr("node AS layer", "added").join(originals.toDF("layer", "origin"), "layer"), "layer")
+        .join(additions, "layer")
         .withColumn("package_id", F.explode("added"))
     )
     return (

@@ -63,4 +63,5 @@ def near_duplicate_images(
 def _with_finding_set(warehouse: Warehouse) -> DataFrame:
     """The images that have findings, with a fingerprint of them."""
     fingerprint = set_fingerprint("vulnerability_id", "package_id").alias("finding_set")
-    return warehouse.findings.groupBy("image_id").agg(fingerprint).join(warehouse.images, "image_id")
+    sets = warehouse.findings.groupBy("image_id").agg(fingerprint)
+    return sets.join(warehouse.images, "image_id")

@@ -120,7 +120,8 @@ def _strongest_deviations(counts: DataFrame, threshold: float) -> DataFrame:
     ]
     return (
         signals.join(norms, ["platform", "signal"])
-        .withColumns({"score": F.abs(deviation), "reason": F.coalesce(*reasons), "typical": typical})
+        .withColumns({"score": F.abs(deviation), "typical": typical})
+        .withColumn("reason", F.coalesce(*reasons))
         .where((F.col("score") >= threshold) & F.col("reason").isNotNull())
         .groupBy(*image)
         .agg(F.max(F.struct("score", "reason", "observed", "typical")).alias("strongest"))

@@ -1,6 +1,7 @@
 """Tables in a relational database, read and written in parallel over JDBC."""
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
 
@@ -8,6 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vulnscope.operators.keys import absent_rows
+from vulnscope.session import materialize
+
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class DatabaseTable:
@@ -36,9 +42,24 @@ class DatabaseTable:
         """Add rows, in one transaction per connection. A missing table is created."""
         rows.write.jdbc(self.url, self.name, "append", self._options())
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Exchange the table's rows for others, which must not be read from it lazily."""
-        rows.write.jdbc(self.url, self.name, "overwrite", {**self._options(), "truncate": "true"})
+    def add_missing(self, rows: DataFrame, key: Sequence[str], split_by: str) -> DataFrame:
+        """Add those of the distinct rows whose key the table lacks, and return the table's rows.
+
+        A stopped call is completed by repeating it. A task that is lost just after its transaction
+        commits is run again and inserts its rows twice; the table is then written once more.
+        """
+        spark = rows.sparkSession
+        self.append(rows.limit(0))
+        missing = absent_rows(rows, self.read(spark, rows.schema, split_by), key)
+        self.append(materialize(missing.repartition(self.connections, *key)))
+
+        stored = materialize(self.read(spark, rows.schema, split_by))
+        if stored.groupBy(*key).count().where("count > 1").isEmpty():
+            return stored
+        logger.warning("Removing rows that were inserted twice into %s", self.name)
+        options = {**self._options(), "truncate": "true"}
+        stored.distinct().write.jdbc(self.url, self.name, "overwrite", options)
+        return self.read(spark, rows.schema, split_by)
 
     def _options(self) -> dict[str, str]:
         return {
@@ -46,7 +67,7 @@ class DatabaseTable:
             "preferTimestampNTZ": "true",
             "fetchsize": "10000",
             "batchsize": "10000",
-            # A database may ignore case or trailing spaces in a comparison, so Spark makes them all.
+            # A database may ignore case or trailing spaces, so Spark makes all comparisons.
             "pushDownPredicate": "false",
             **self.properties,
         }

@@ -142,6 +142,19 @@ class Store:
         written._publish()
         return written
 
+    def superseded_folders(self) -> list[str]:
+        """The location's table folders that this version does not use.
+
+        They belong to other versions, or to jobs that stopped or are still writing.
+        """
+        used = {folder for table in self.tables.values() for folder in table.folders}
+        found = {
+            f"{self.location}/{name}/{folder}"
+            for name in self.tables
+            for folder in files.list_names(self.spark, f"{self.location}/{name}")
+        }
+        return sorted(found - used)
+
     def _read_folders(self, name: str, folders: tuple[str, ...]) -> DataFrame:
         return self.spark.read.schema(self.tables[name].schema).parquet(*folders)
 

@@ -27,10 +27,6 @@ class Warehouse:
         """Bundle DataFrames from anywhere, given under their table names."""
         return cls(tables.__getitem__)
 
-    def replacing(self, **tables: DataFrame) -> Warehouse:
-        """This state with some of its tables exchanged."""
-        return Warehouse(lambda name: tables[name] if name in tables else self.table(name))
-
     @property
     def images(self) -> DataFrame:
         """One row per image: its listing and its scan state."""
@@ -83,6 +79,26 @@ def write_warehouse(warehouse: Warehouse, location: str) -> Store:
     return Store.open(warehouse.images.sparkSession, location).write(**warehouse.tables())
 
 
+def write_bucketed(warehouse: Warehouse, location: str, prefix: str, buckets: int) -> Warehouse:
+    """Save a copy for heavy analysis as new catalog tables called `<prefix><table>`, and open it.
+
+    Images, findings and scans are bucketed alike by image id. Grouping the findings by image and
+    joining them to the other two, which most analyses start with, then needs no shuffle.
+    """
+    for name, table in warehouse.tables().items():
+        writer = table.write
+        if "image_id" in table.columns:
+            writer = table.repartition(buckets, "image_id").write
+            writer = writer.bucketBy(buckets, "image_id").sortBy("image_id")
+        writer.saveAsTable(f"{prefix}{name}", "parquet", path=f"{location}/{name}.parquet")
+    return read_named_tables(warehouse.images.sparkSession, prefix)
+
+
+def read_named_tables(spark: SparkSession, prefix: str) -> Warehouse:
+    """The tables called `<prefix><table>` in Spark's catalog. The prefix may name a database."""
+    return Warehouse(lambda name: spark.table(f"{prefix}{name}"))
+
+
 def stored_or_empty(store: Store) -> Warehouse:
     """The tables of a store, with an empty one for each that has not been written yet."""
     return Warehouse(lambda name: store.read_or_empty(name, WAREHOUSE_TABLES[name]))

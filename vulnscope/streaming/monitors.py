@@ -25,7 +25,7 @@ def stream_hourly_outcomes(
     checkpoint: str,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep the table `hourly_outcomes` of attempts and stored matches per clock hour and outcome."""
+    """Keep the table `hourly_outcomes` of attempts and stored matches per hour and outcome."""
     attempts = stream_attempts(spark, arrivals, files_per_batch)
     stored_matches = F.when(F.col("outcome") == SUCCESS, F.col("match_count")).otherwise(0)
     hourly = (

@@ -52,7 +52,7 @@ def drain(
 def keep_current(
     aggregate: DataFrame, key: Sequence[str], table: str, output: str, checkpoint: str
 ) -> DataFrame:
-    """Keep a table equal to a streaming aggregate by exchanging the rows that each batch updates."""
+    """Keep a table equal to a streaming aggregate by exchanging the rows each batch updates."""
 
     def changes_of(store: Store, batch: DataFrame) -> Changes:
         updated = materialize(batch)

@@ -95,7 +95,7 @@ def failure_bursts(failures: DataFrame, gap_minutes: int = BURST_GAP_MINUTES) ->
 
 
 def scan_lag(events: DataFrame) -> DataFrame:
-    """For each distinct push, the first attempt on its image at or after it, and the seconds between.
+    """For each distinct push, the first attempt on its image from then on, and the wait for it.
 
     Pushes and attempts share one timeline that is read backwards, so they are never paired up.
     """
