@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -225,3 +226,12 @@ def test_pushes_and_attempts_meet_in_either_order(spark, folders, stop_twice):
         ("a", at(51), None, None),
         ("b", at(5), at(5), 0),
     ]
+
+
+def test_one_machine_keeps_no_more_state_stores_than_cores(spark, folders, configure):
+    configure("spark.sql.shuffle.partitions", "2000")
+    folders.deliver("source_catalog", [listing("a")])
+    tables.stream_catalog_upsert(spark, folders.listings, folders.output, folders.checkpoint)
+    stores = list(Path(folders.checkpoint).glob("state/0/[0-9]*"))
+    assert len(stores) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"

@@ -46,7 +46,8 @@ def test_findings_are_traced_over_generations(spark, tmp_path):
     created = {1: at(5), 2: at(1), 3: at(7), 4: None, 5: at(0)}
     data_dir = write_tables(
         tmp_path,
-        images=[image(n, created_at=time) for n, time in created.items()],
+        images=[image(n, created_at=time, pull_count=n) for n, time in created.items()],
+        vulnerabilities=[vulnerability(7, "Critical")],
         packages=[package(n) for n in (1, 2, 3, 4)],
         image_vulnerabilities=[finding(n, 7, each) for n in held for each in held[n]],
     )
@@ -65,6 +66,10 @@ def test_findings_are_traced_over_generations(spark, tmp_path):
         ("lib3", 3, 1, True),
         ("lib4", 4, 2, False),
     ]
+    assert rows(similarity.base_image_impact(spark, data_dir)) == [
+        (2, 0, 2, 7, 4, 4, "team/app-2", None),
+        (3, 1, 1, 4, 1, 1, "team/app-3", None),
+    ]
 
 
 def test_lineage_equals_following_the_largest_contained_sets(spark, data_dir):

@@ -43,5 +43,11 @@ def stratified_scan_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog.stratified_scan_sample(read_warehouse(spark, data_dir).images)
 
 
+def rescan_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The finished images that deserve another attempt, given what the crawl says about them."""
+    images = read_warehouse(spark, data_dir).images
+    return backlog.rescan_queue(listings.refresh_known_images(images, _listings(spark, data_dir)))
+
+
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_catalog(spark, catalog_path(data_dir))

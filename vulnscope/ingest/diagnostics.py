@@ -7,6 +7,7 @@ from vulnscope.functions.severity import is_fixable
 from vulnscope.ingest.merge import latest_scans, of_images
 from vulnscope.ingest.outcomes import (
     classify_with_reports,
+    delivered_reports,
     lacks_manifest,
     pull_failed,
     successful,
@@ -80,6 +81,35 @@ def severity_conflicts(attempts: DataFrame, vulnerabilities: DataFrame) -> DataF
     )
 
 
+def newly_fixable_findings(attempts: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Advisories in package versions that have gained a fix since findings of them were stored.
+
+    A fix belongs to the package version, so the latest match in any image speaks for all of them.
+    `outdated_findings` counts the stored findings that still say there is none.
+    """
+    pair = ["vulnerability_id", "package_id"]
+    fields = ["vulnerability_name", *PACKAGE_KEY]
+    matches = flatten_matches(delivered_reports(attempts, [*fields, "fix_state"]), *ATTEMPT_KEY)
+    fixes = (
+        matches.where("fix_state != ''")
+        .groupBy(*fields)
+        .agg(
+            F.max(F.when(is_fixable(), F.col("attempted_at"))).alias("confirmed_at"),
+            F.max("attempted_at").alias("last_seen"),
+        )
+        .where("confirmed_at = last_seen")
+        .join(warehouse.vulnerabilities, "vulnerability_name")
+        .join(warehouse.packages, PACKAGE_KEY)
+    )
+    return (
+        warehouse.findings.where(~is_fixable())
+        .groupBy(*pair)
+        .agg(F.count("*").alias("outdated_findings"))
+        .join(fixes, pair)
+        .select(*fields, "severity", "confirmed_at", "outdated_findings")
+    )
+
+
 def rescan_diff(attempts: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Compare each rescanned image's newest report with its stored findings."""
     fields = ["vulnerability_name", *PACKAGE_KEY, "fix_state"]

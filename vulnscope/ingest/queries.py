@@ -36,6 +36,12 @@ def severity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.severity_conflicts(_attempts(spark, data_dir), vulnerabilities)
 
 
+def newly_fixable_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advisories stored without a fix for which the new reports know one."""
+    warehouse = read_warehouse(spark, data_dir)
+    return diagnostics.newly_fixable_findings(_attempts(spark, data_dir), warehouse)
+
+
 def rescan_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Findings that are new, gone, still there or newly fixable in each rescanned image."""
     return diagnostics.rescan_diff(_attempts(spark, data_dir), read_warehouse(spark, data_dir))

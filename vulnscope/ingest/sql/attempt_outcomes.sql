@@ -1,5 +1,5 @@
 -- Each distinct attempt with its image's id, its parsed report and what came of it.
-WITH judged AS (
+WITH assessed AS (
     SELECT a.*,
            i.image_id,
            CASE WHEN pull_exit_code <> 0 AND contains(pull_stderr, 'manifest unknown')
@@ -17,4 +17,4 @@ SELECT *,
        if(verdict IN ('invalid_json', 'bad_structure', 'unknown_image'), verdict, NULL)
            AS reject_reason,
        if(reject_reason IS NULL, verdict, 'rejected') AS outcome
-FROM judged
+FROM assessed

@@ -7,6 +7,8 @@ so a base shows as a set of packages that is contained in the sets of other imag
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vulnscope.analytics.findings import with_critical_flag
+from vulnscope.functions.images import counted_pulls
 from vulnscope.operators.graphs import ancestor_chains
 from vulnscope.operators.keys import scalar
 from vulnscope.operators.placement import lookup_table
@@ -98,3 +100,22 @@ def base_image_lineage(warehouse: Warehouse) -> DataFrame:
             "origin_generation < generation AS inherited",
         )
     )
+
+
+def base_image_impact(warehouse: Warehouse) -> DataFrame:
+    """What each ancestor image passes on: the gain downstream if its own packages were patched."""
+    return (
+        with_critical_flag(base_image_lineage(warehouse).where("inherited"), warehouse)
+        .groupBy("origin_image_id", "origin_generation", "image_id")
+        .agg(F.count("*").alias("findings"), F.count_if("critical").alias("critical"))
+        .join(warehouse.images, "image_id")
+        .groupBy(F.col("origin_image_id").alias("image_id"), "origin_generation")
+        .agg(
+            F.count("*").alias("descendants"),
+            F.sum(counted_pulls()).alias("descendant_pulls"),
+            F.sum("findings").alias("passed_findings"),
+            F.sum("critical").alias("passed_critical_findings"),
+        )
+        .withColumnRenamed("origin_generation", "generation")
+        .join(warehouse.images.select("image_id", "image_name", "publisher"), "image_id")
+    )

@@ -31,6 +31,11 @@ def base_image_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return bases.base_image_lineage(read_warehouse(spark, data_dir))
 
 
+def base_image_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The descendants, pulls and findings that each ancestor image is responsible for."""
+    return bases.base_image_impact(read_warehouse(spark, data_dir))
+
+
 def vulnerability_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of vulnerabilities that often occur in the same images."""
     return advisories.vulnerability_cooccurrence(read_warehouse(spark, data_dir))

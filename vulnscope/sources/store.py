@@ -21,11 +21,10 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vulnscope.schemas import WAREHOUSE_TABLES
-from vulnscope.session import run_together, tune
+from vulnscope.session import empty_frame, run_together, tune
 from vulnscope.sources import files
 
 # An append that would take a table beyond this many folders merges its earlier appends.
@@ -116,10 +115,7 @@ class Store:
 
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
         """A table, or no rows of `schema` if it has not been written yet."""
-        if name in self.tables:
-            return self.read(name)
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-        return self.spark.range(0).select(nulls).limit(0)
+        return self.read(name) if name in self.tables else empty_frame(self.spark, schema)
 
     def write(self, **tables: DataFrame) -> Store:
         """Publish the next version, in which these tables are written anew."""

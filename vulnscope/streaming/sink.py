@@ -1,12 +1,13 @@
 """Applying each batch of a stream to a store exactly once."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from vulnscope.operators.keys import absent_rows
-from vulnscope.session import materialize
+from vulnscope.session import empty_frame, is_single_machine, materialize
 from vulnscope.sources import files
 from vulnscope.sources.store import Changes, Store
 
@@ -33,19 +34,17 @@ def drain(
         query_id = json.loads(files.read_text(spark, f"{checkpoint}/metadata"))["id"]
         mark, current = f"stream {query_id}", newest()
         if number > current.marks.get(mark, -1):
-            current.commit(changes_of(current, batch), {mark: number})
+            # A stateful stream's own session cannot plan adaptively, so the rows move to ours.
+            rows = empty_frame(spark, batch.schema).union(batch)
+            current.commit(changes_of(current, rows), {mark: number})
         else:
             # Spark saves a stream's own state only for a batch that was read to its end.
             batch.write.format("noop").mode("append").save()
 
-    (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(apply)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
+    with _fitting_state_partitions(spark):
+        query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
+    query.awaitTermination()
     return newest()
 
 
@@ -62,3 +61,19 @@ def keep_current(
     store = Store.open(aggregate.sparkSession, output)
     written = drain(aggregate, store, checkpoint, changes_of, "update")
     return written.read_or_empty(table, aggregate.schema)
+
+
+@contextmanager
+def _fitting_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """On a single machine, let a stream start with no more shuffle partitions than cores.
+
+    Every partition has a state store that is saved with every batch, and they are never merged.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    configured = int(spark.conf.get(setting))
+    if is_single_machine(spark):
+        spark.conf.set(setting, min(configured, spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)
