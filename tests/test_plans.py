@@ -3,13 +3,16 @@
 import contextlib
 import io
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows
 from vulnscope.analytics.exposure import image_finding_profile
 from vulnscope.cli import QUERIES
 from vulnscope.operators import placement
+from vulnscope.operators.graphs import link_to_first
 from vulnscope.sources.warehouse import read_warehouse, write_bucketed
 
 
@@ -78,3 +81,13 @@ def test_a_lookup_table_is_broadcast_only_if_small(spark, monkeypatch, text_leng
     texts = looks_large.selectExpr("id", f"array(repeat('x', {text_length})) AS texts")
     plan = plan_of(large.join(placement.lookup_table(texts), "id"))
     assert ("BroadcastExchange" in plan) == is_broadcast
+
+
+def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    members = spark.range(90_000, numPartitions=16).selectExpr("id", "if(id % 3 = 0, id, -1) team")
+    links = link_to_first(members, "id", ["team"]).select(F.spark_partition_id())
+    rows_per_task = Counter(rows(links))
+    assert rows_per_task.total() == 59_999 and max(rows_per_task.values()) < 15_000

@@ -164,7 +164,7 @@ def implied_findings(findings: DataFrame) -> DataFrame:
         )
         .select(*stored, F.explode("held").alias("package_id"))
         .join(lookup_table(_advisory_masks(findings)), "package_id")
-        .groupBy(*stored, "word")
+        .groupBy(*stored, "home", "word")
         .agg(F.expr("sum(bit_count(mask)) AS expected"), F.expr("bit_count(bit_or(mask)) AS known"))
         .groupBy(*stored)
         .agg(
@@ -177,19 +177,20 @@ def implied_findings(findings: DataFrame) -> DataFrame:
 
 
 def _advisory_masks(findings: DataFrame) -> DataFrame:
-    """Each package's advisories as rows of `word` and `mask`.
+    """Each package's advisories as bits in a `mask` per `home` and `word`.
 
-    Advisories are numbered package by package, in a window with one row for each of them, so that
-    those of one package share few words.
+    An advisory is numbered within the first package that has it, its home, so that the advisories
+    of one package share few masks.
     """
     advisories = findings.select("package_id", "vulnerability_id").distinct()
+    within_home = Window.partitionBy("home").orderBy("vulnerability_id")
     bits = (
         advisories.groupBy("vulnerability_id")
         .agg(F.min("package_id").alias("home"))
-        .withColumn("bit", F.row_number().over(Window.orderBy("home", "vulnerability_id")))
+        .withColumn("bit", F.row_number().over(within_home))
     )
     return (
         advisories.join(bits, "vulnerability_id")
-        .groupBy("package_id", F.expr("bit DIV 64").alias("word"))
+        .groupBy("package_id", "home", F.expr("bit DIV 64").alias("word"))
         .agg(F.expr("bit_or(shiftleft(1L, bit % 64))").alias("mask"))
     )

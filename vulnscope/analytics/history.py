@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vulnscope.functions.numbers import or_zero
+from vulnscope.operators.placement import splittable
 from vulnscope.sources.warehouse import Warehouse
 
 
@@ -16,7 +17,7 @@ def vulnerability_discovery_curve(warehouse: Warehouse) -> DataFrame:
         F.min("scanned_at").cast("date").alias("scan_day")
     )
     discoveries = (
-        warehouse.findings.join(first_scans, "image_id")
+        warehouse.findings.join(splittable(first_scans), "image_id")
         .groupBy("vulnerability_id")
         .agg(F.min("scan_day").alias("scan_day"))
         .groupBy("scan_day")

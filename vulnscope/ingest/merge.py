@@ -99,7 +99,7 @@ def record_outcomes(images: DataFrame, outcomes: DataFrame, scans: DataFrame) ->
         "image_size": F.when(sets_size, F.col("success.image_size")),
     }
     return (
-        images.join(latest, "image_id", "left")
+        images.join(lookup_table(latest), "image_id", "left")
         .withColumns({name: update.otherwise(F.col(name)) for name, update in updates.items()})
         .select(images.columns)
     )

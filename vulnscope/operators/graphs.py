@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vulnscope.operators.placement import splittable
 from vulnscope.session import materialize
 
 # A task merges the edges of this many Arrow batches at a time, which bounds its memory.
@@ -21,7 +22,8 @@ def link_to_first(members: DataFrame, node: str, group: Sequence[str]) -> DataFr
         .agg(F.min(node).alias("b"), F.max(node).alias("last"))
         .where("b < last")
     )
-    return members.join(firsts, list(group)).select(F.col(node).alias("a"), "b").where("a != b")
+    linked = members.join(splittable(firsts), list(group))
+    return linked.select(F.col(node).alias("a"), "b").where("a != b")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -59,7 +61,7 @@ def ancestor_chains(parents: DataFrame) -> DataFrame:
 
 
 def _least_roots(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("least"))
+    return splittable(links.groupBy("node").agg(F.min("root").alias("least")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

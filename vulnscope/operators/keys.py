@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vulnscope.operators.placement import lookup_table
+
 # New ids are handed out in this many independent lanes. It is fixed, so that ids do not depend on
 # the size of the cluster.
 _ID_LANES = 4096
@@ -47,7 +49,7 @@ def scalar(df: DataFrame, aggregate: Column) -> Column:
 def with_summary(df: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the columns of `summary`, which has one row per non-null `by` group or one row in all."""
     if by:
-        return df.join(summary, list(by))
+        return df.join(lookup_table(summary), list(by))
     row = summary.select(F.struct(*summary.columns)).scalar()
     return df.withColumn("_summary", row).select(*df.columns, "_summary.*")
 

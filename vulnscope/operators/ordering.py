@@ -10,12 +10,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vulnscope.session import materialize
+from vulnscope.session import materialize, task_count
 
 Order = Sequence[Column | str]
 
 # Up to this many leading rows are numbered in one task.
-_SINGLE_TASK_ROWS = 100_000
+_SINGLE_TASK_ROWS = 10_000
 
 
 def top_k(df: DataFrame, order: Order, k: int) -> DataFrame:
@@ -34,9 +34,9 @@ def top_k_per_group(df: DataFrame, by: Sequence[str], order: Order, k: int) -> D
     Spark cuts each group to `k` rows in every task before the shuffle, but only up to a configured
     `k`. Beyond it the same is done here, in salted parts of the group.
     """
-    conf = df.sparkSession.conf
-    if k > int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salt = F.pmod(F.xxhash64(*df.columns), F.lit(int(conf.get("spark.sql.shuffle.partitions"))))
+    spark = df.sparkSession
+    if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salt = F.pmod(F.xxhash64(*df.columns), F.lit(task_count(spark)))
         df = _leading_rows(df, [*by, salt], order, k).drop("position")
     return _leading_rows(df, by, order, k)
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
 
-from vulnscope.session import materialize
+from vulnscope.session import materialize, task_count
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -19,19 +19,28 @@ def lookup_table(df: DataFrame) -> DataFrame:
     """Compute the smaller side of a join, measure it, and have it broadcast only if it is small.
 
     Spark overestimates the result of an aggregation or a join, and by the time it learns the true
-    size it has already shuffled the large side. A table that is too large joins in the usual way.
+    size it has already shuffled the large side. A table that is too large is shuffled as usual.
     """
     table = materialize(df)
     if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return table
+        return splittable(table)
     row_bytes = sum(map(_bytes_of, table.schema), F.lit(_ROW_BYTES))
     (size,) = table.agg(F.sum(row_bytes)).first()
-    return F.broadcast(table) if (size or 0) <= MAX_BROADCAST_BYTES else table
+    return F.broadcast(table) if (size or 0) <= MAX_BROADCAST_BYTES else splittable(table)
+
+
+def splittable(summary: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join, on its own keys, with rows among which one key may be hot.
+
+    Spark splits a hot key only where both sides of a join come straight from a shuffle. An
+    aggregate is already partitioned by its keys, so the whole key would end up in one task.
+    """
+    return summary.hint("rebalance")
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows that are small but costly to process, and keep Spark from merging the tasks."""
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
+    return df.repartition(task_count(df.sparkSession), *keys)
 
 
 def in_fixed_order(df: DataFrame, *keys: str) -> DataFrame:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vulnscope.operators.placement import lookup_table
+from vulnscope.operators.placement import lookup_table, splittable
 from vulnscope.session import materialize
 
 # Each set carries a 256-bit signature, with which a join discards most pairs before it emits them.
@@ -47,7 +47,7 @@ def distinct_sets(rows: DataFrame, owner: str, item: str) -> tuple[DataFrame, Da
     sets = materialize(
         owned.groupBy("items").agg(F.min(owner).alias("set_id"), F.count("*").alias("owners"))
     )
-    return sets, owned.join(sets, "items").select(owner, "set_id")
+    return sets, owned.join(splittable(sets), "items").select(owner, "set_id")
 
 
 def largest_subsets(sets: DataFrame, eligible: Column, proper: bool) -> DataFrame:
@@ -87,7 +87,7 @@ def similar_sets(sets: DataFrame, threshold: float, exhaustive: bool = True) ->
         .select("item", "remaining", "smallest.*")
     )
     same_place = F.expr("a.item = b.item AND a.remaining = b.remaining")
-    quick = _pairs(postings, representatives, same_place & may_qualify)
+    quick = _pairs(postings, splittable(representatives), same_place & may_qualify)
     found = materialize(_best_neighbours(quick, sets, threshold))
     if not exhaustive:
         return found

@@ -13,7 +13,7 @@ from vulnscope.session import materialize, run_together
 from vulnscope.sources.database import DatabaseTable
 from vulnscope.sources.inputs import read_attempts, read_catalog
 from vulnscope.sources.store import Changes, Store
-from vulnscope.sources.warehouse import Warehouse, read_warehouse
+from vulnscope.sources.warehouse import Warehouse, read_warehouse, stored_or_empty
 
 # The reports of an audit, each with the column whose sum serves as its control total.
 REPORTS = (
@@ -57,9 +57,8 @@ def refresh_audit(
 ) -> DataFrame:
     """Merge a new catalog, ingest new attempts and return how each prevalence moved."""
     store = Store.for_update(spark, location, target)
-    before = Warehouse.of(**Warehouse(store.read).tables())
     written = store.commit(_refresh_changes(store, catalog, attempts))
-    return prevalence.prevalence_change(before, Warehouse(written.read))
+    return prevalence.prevalence_change(stored_or_empty(store), Warehouse(written.read))
 
 
 def audit_report(spark: SparkSession, location: str, output: str) -> DataFrame:

@@ -67,12 +67,17 @@ def ingest_changes(store: Store, images: DataFrame, attempts: DataFrame) -> Chan
     """
     stored = stored_or_empty(store)
     outcomes = materialize(classify_with_reports(attempts, images))
+    next_images, star_rows = run_together(
+        store.spark,
+        lambda: merge.record_outcomes(images, outcomes, stored.scans),
+        lambda: _new_star_rows(store, outcomes),
+    )
     rejects = rejected(outcomes)
     quarantined = store.read_or_empty(QUARANTINE, rejects.schema)
     return Changes(
-        replace={"images": merge.record_outcomes(images, outcomes, stored.scans)},
+        replace={"images": next_images},
         append={
-            **_new_star_rows(store, outcomes),
+            **star_rows,
             "scan_metadata": merge.new_scans(stored.scans, outcomes),
             QUARANTINE: absent_rows(rejects, quarantined, ATTEMPT_KEY),
         },

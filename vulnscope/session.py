@@ -52,9 +52,16 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def is_single_machine(spark: SparkSession) -> bool:
-    """Whether all of the session's tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+def task_count(spark: SparkSession) -> int:
+    """How many tasks suit a step that Spark is not allowed to resize.
+
+    On a cluster, which may still be growing, that is the configured number of shuffle partitions.
+    A single machine gains nothing from more tasks than it has cores.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if _is_single_machine(spark):
+        return min(configured, spark.sparkContext.defaultParallelism)
+    return configured
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -72,7 +79,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
-        if not is_single_machine(spark):
+        if not _is_single_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="vulnscope-")
     # The context reads the setting only when it starts, and a session may have changed it since.
@@ -97,3 +104,7 @@ def run_together(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
     return [future.result() for future in running]
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

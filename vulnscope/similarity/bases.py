@@ -11,7 +11,7 @@ from vulnscope.analytics.findings import with_critical_flag
 from vulnscope.functions.images import counted_pulls
 from vulnscope.operators.graphs import ancestor_chains
 from vulnscope.operators.keys import scalar
-from vulnscope.operators.placement import lookup_table
+from vulnscope.operators.placement import lookup_table, splittable
 from vulnscope.operators.sets import distinct_sets, largest_subsets
 from vulnscope.session import materialize
 from vulnscope.sources.warehouse import Warehouse
@@ -31,7 +31,7 @@ def inherited_findings(findings: DataFrame, max_bases: int = 1000) -> DataFrame:
         "set_id AS base_id", "explode(items) AS package_id", "true AS inherited"
     )
     return (
-        findings.join(members.join(bases, "set_id", "left"), "image_id")
+        findings.join(members.join(splittable(bases), "set_id", "left"), "image_id")
         .join(lookup_table(base_packages), ["base_id", "package_id"], "left")
         .groupBy("image_id", "base_id")
         .agg(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from vulnscope.functions.images import counted_pulls, repository
 from vulnscope.operators.graphs import connected_components, link_to_first
+from vulnscope.operators.placement import splittable
 from vulnscope.operators.sets import distinct_sets, set_fingerprint, similar_sets
 from vulnscope.session import materialize
 from vulnscope.sources.warehouse import Warehouse
@@ -46,7 +47,7 @@ def image_copy_families(warehouse: Warehouse) -> DataFrame:
     return (
         warehouse.images.join(copies, "image_id", "left")
         .withColumn("family_id", F.coalesce("family_id", "image_id"))
-        .join(sizes, "family_id", "left")
+        .join(splittable(sizes), "family_id", "left")
         .selectExpr("image_id", "family_id", "nvl(copies, 0) + 1 AS family_size")
     )
 
@@ -56,7 +57,7 @@ def near_duplicate_images(
 ) -> DataFrame:
     """For each image that has one, another whose vulnerable packages are similar but not equal."""
     sets, members = distinct_sets(findings, "image_id", "package_id")
-    neighbours = similar_sets(sets, threshold, exhaustive)
+    neighbours = splittable(similar_sets(sets, threshold, exhaustive))
     return members.join(neighbours, "set_id").select("image_id", "neighbour_id", "similarity")
 
 

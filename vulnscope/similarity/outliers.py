@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vulnscope.analytics.findings import with_critical_flag
-from vulnscope.operators.placement import lookup_table
+from vulnscope.operators.ordering import with_position
+from vulnscope.operators.placement import lookup_table, splittable
 from vulnscope.session import materialize
 from vulnscope.sources.warehouse import Warehouse
 
@@ -45,10 +46,9 @@ def unusual_images(warehouse: Warehouse, threshold: float = 3.5, min_peers: int
             F.collect_set("package_id").alias("held"),
         )
     )
-    # A platform is numbered by its package's rank, in a window with one row per package.
-    rank = F.row_number().over(Window.orderBy(F.desc("count"), F.desc("package_id")))
     reach = _holdings(profiles).groupBy("package_id").count()
-    platforms = lookup_table(reach.select("package_id", rank.alias("platform")))
+    ranked = with_position(reach, [F.desc("count"), F.desc("package_id")])
+    platforms = lookup_table(ranked.selectExpr("package_id", "position AS platform"))
     names = platforms.join(warehouse.packages, "package_id").selectExpr(
         "platform", "package_name || ' ' || package_version AS platform_package"
     )
@@ -79,7 +79,8 @@ def _with_platform(profiles: DataFrame, platforms: DataFrame, min_peers: int) ->
         .withColumn("platform", platform)
         .withColumn("peers", F.sum("count").over(Window.partitionBy("platform")) - 1)
     )
-    return profiles.join(leading.join(groups, "leading"), "image_id").drop("leading", "count")
+    placements = leading.join(splittable(groups), "leading").drop("leading", "count")
+    return profiles.join(placements, "image_id")
 
 
 def _with_package_signals(placed: DataFrame) -> DataFrame:
@@ -100,7 +101,7 @@ def _with_package_signals(placed: DataFrame) -> DataFrame:
             F.count_if(F.isnull("core")).alias("foreign_packages"),
             F.count_if("core").alias("core_held"),
         )
-        .join(cores, "platform", "left")
+        .join(splittable(cores), "platform", "left")
         .withColumn("missing_packages", F.expr("nvl(core_size, 0) - core_held"))
     )
 
@@ -119,7 +120,7 @@ def _strongest_deviations(counts: DataFrame, threshold: float) -> DataFrame:
         for signal, (above, below) in _SIGNALS.items()
     ]
     return (
-        signals.join(norms, ["platform", "signal"])
+        signals.join(splittable(norms), ["platform", "signal"])
         .withColumns({"score": F.abs(deviation), "typical": typical})
         .withColumn("reason", F.coalesce(*reasons))
         .where((F.col("score") >= threshold) & F.col("reason").isNotNull())

@@ -54,7 +54,8 @@ class DatabaseTable:
         self.append(materialize(missing.repartition(self.connections, *key)))
 
         stored = materialize(self.read(spark, rows.schema, split_by))
-        if stored.groupBy(*key).count().where("count > 1").isEmpty():
+        copies = stored.groupBy(*key, F.xxhash64(*stored.columns)).count()
+        if copies.where("count > 1").isEmpty():
             return stored
         logger.warning("Removing rows that were inserted twice into %s", self.name)
         options = {**self._options(), "truncate": "true"}

@@ -27,7 +27,7 @@ def read_scan_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Every JSON file below a folder as a finished attempt, with its `path` and `file_bytes`.
 
     No file stops the read. `report_json` is null if the content is not UTF-8, and `image_name` or
-    `attempted_at` is null if the path does not give it.
+    `attempted_at` is null if the path does not give it. Spark passes over files of zero bytes.
     """
     stored = (
         spark.read.format("binaryFile")

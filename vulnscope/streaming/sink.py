@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from vulnscope.operators.keys import absent_rows
-from vulnscope.session import empty_frame, is_single_machine, materialize
+from vulnscope.session import empty_frame, materialize, task_count
 from vulnscope.sources import files
 from vulnscope.sources.store import Changes, Store
 
@@ -65,14 +65,13 @@ def keep_current(
 
 @contextmanager
 def _fitting_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """On a single machine, let a stream start with no more shuffle partitions than cores.
+    """Let a stream start with no more shuffle partitions than are useful.
 
     Every partition has a state store that is saved with every batch, and they are never merged.
     """
     setting = "spark.sql.shuffle.partitions"
-    configured = int(spark.conf.get(setting))
-    if is_single_machine(spark):
-        spark.conf.set(setting, min(configured, spark.sparkContext.defaultParallelism))
+    configured = spark.conf.get(setting)
+    spark.conf.set(setting, task_count(spark))
     try:
         yield
     finally:

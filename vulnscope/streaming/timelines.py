@@ -15,6 +15,7 @@ from vulnscope.functions.times import MICROS_PER_MINUTE, epoch_micros, period_st
 from vulnscope.ingest.outcomes import pull_failed
 from vulnscope.operators.keys import absent_rows
 from vulnscope.operators.ordering import with_running
+from vulnscope.operators.placement import lookup_table
 from vulnscope.schemas import ATTEMPT_KEY
 from vulnscope.session import materialize
 from vulnscope.sources.inputs import stream_attempts, stream_catalog
@@ -127,7 +128,7 @@ def _maintain(
 
     def changes_of(store: Store, batch: DataFrame) -> Changes:
         arrived = materialize(batch.distinct())
-        touched = arrived.select(key).distinct()
+        touched = lookup_table(arrived.select(key).distinct())
         earlier = store.read_or_empty(log, events.schema).join(touched, key, "left_semi")
         untouched = absent_rows(store.read_or_empty(table, schema), touched, [key])
         return Changes(
