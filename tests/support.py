@@ -3,6 +3,7 @@
 import json
 import math
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from vulnscope.schemas import SCAN_ATTEMPTS, SEVERITY_COUNTERS, SOURCE_CATALOG, WAREHOUSE_TABLES
+from vulnscope.session import run_together
 
 SCHEMAS = {"source_catalog": SOURCE_CATALOG, "scan_attempts": SCAN_ATTEMPTS, **WAREHOUSE_TABLES}
 
@@ -102,6 +104,20 @@ def read_records(data_dir, table):
     return pq.read_table(Path(data_dir) / f"{table}.parquet").to_pylist()
 
 
+def for_each(spark, function, arguments):
+    """Call a function with each argument, side by side, since small jobs leave most cores idle."""
+    return run_together(spark, *[partial(function, argument) for argument in arguments])
+
+
+def on_all_data(test):
+    """Run a test of `(spark, data_dir)` on the sample, the awkward and the empty tables."""
+
+    def run(spark, data_dirs):
+        for_each(spark, partial(test, spark), data_dirs)
+
+    return run
+
+
 def run_sql(data_dir, statement):
     """The result of a DuckDB statement over a data folder, as an Arrow table."""
     with duckdb.connect() as connection:

@@ -30,3 +30,8 @@ def test_bad_arguments_are_refused_before_anything_runs(capsys, arguments, compl
     with pytest.raises(SystemExit):
         cli.main(arguments)
     assert complaint in capsys.readouterr().err
+
+
+def test_a_wrong_location_is_reported_in_one_line(spark, tmp_path):
+    with pytest.raises(SystemExit, match="has no table images"):
+        cli.main(["query", "top_publishers", str(tmp_path)])

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
-from tests.support import finding, image, read_records, rows, run_sql, write_tables
+from tests.support import finding, image, on_all_data, read_records, rows, run_sql, write_tables
 from vulnscope import read_warehouse
 from vulnscope.analytics import queries as analytics
 from vulnscope.catalog.backlog import stratified_scan_sample
@@ -21,6 +21,7 @@ def assert_estimates(result, exact, share, slack):
         assert got[2:] == pytest.approx(wanted[2:], rel=share, abs=slack)
 
 
+@on_all_data
 def test_reach_per_vulnerability_is_within_ten_percent(spark, data_dir):
     exact = """
         SELECT vulnerability_name, count(*), count(DISTINCT image_id), count(DISTINCT publisher)
@@ -32,6 +33,7 @@ def test_reach_per_vulnerability_is_within_ten_percent(spark, data_dir):
     assert_estimates(estimates, run_sql(data_dir, exact), share=0.1, slack=3)
 
 
+@on_all_data
 def test_reach_per_period_is_within_five_percent(spark, data_dir):
     exact = """
         SELECT period, count(*), count(DISTINCT vulnerability_id), count(DISTINCT publisher)
@@ -46,6 +48,7 @@ def test_reach_per_period_is_within_five_percent(spark, data_dir):
     assert_estimates(estimates, run_sql(data_dir, exact), share=0.05, slack=2)
 
 
+@on_all_data
 def test_quantiles_are_within_a_thousandth_of_their_rank(spark, data_dir):
     known = [row for row in read_records(data_dir, "images") if row["pull_count"] is not None]
     cohorts = {
@@ -78,6 +81,7 @@ def assert_close_to_true_densities(spark, data_dir):
         assert np.abs(curve - true).max() <= 0.003 * true.max()
 
 
+@on_all_data
 def test_binned_densities_follow_the_true_curves(spark, data_dir):
     assert_close_to_true_densities(spark, data_dir)
 
@@ -110,6 +114,7 @@ def test_the_sample_is_fair_weighted_and_repeatable(spark, tmp_path):
     assert rows(stratified_scan_sample(images, seed=2)) != drawn
 
 
+@on_all_data
 def test_the_robust_fit_minimises_its_loss_over_all_publishers(spark, data_dir):
     result = rows(analytics.robust_publisher_fit(spark, data_dir))
     totals = rows(run_sql(data_dir, load_sql("publisher_totals")))

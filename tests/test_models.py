@@ -1,9 +1,19 @@
 """The models: their accuracy on held-out rows, and that they never see those rows' labels."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
-from tests.support import SCHEMAS, assert_same_rows, image, read_records, rows, write_tables
+from tests.support import (
+    SCHEMAS,
+    assert_same_rows,
+    for_each,
+    image,
+    read_records,
+    rows,
+    write_tables,
+)
 from vulnscope import Store, read_warehouse
 from vulnscope.models import queries, training
 from vulnscope.models.features import with_listing_terms
@@ -91,30 +101,18 @@ def relabel_test_severities(tables):
     ],
 )
 def test_neither_test_labels_nor_row_order_change_a_prediction(
-    spark, awkward_dir, tmp_path, query, change, least, greatest
+    spark, awkward_dir, empty_dir, tmp_path, query, change, least, greatest
 ):
     tables = {name: read_records(awkward_dir, name)[::-1] for name in SCHEMAS}
     change(tables)
-    original = query(spark, awkward_dir)
-    changed = query(spark, write_tables(tmp_path, **tables))
+    folders = awkward_dir, write_tables(tmp_path, **tables), empty_dir
+    original, changed, of_nothing = for_each(spark, partial(query, spark), folders)
+    assert of_nothing.isEmpty()
     key, prediction = original.columns[0], original.columns[-1]
     assert_same_rows(changed.select(key, prediction), original.select(key, prediction))
     assert all(least <= value <= greatest for (value,) in rows(original, prediction))
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.predict_critical_exposure,
-        queries.expected_finding_count,
-        queries.infer_unrated_severity,
-        queries.cluster_severity_profiles,
-    ],
-)
-def test_empty_tables_give_no_rows(spark, empty_dir, query):
-    assert query(spark, empty_dir).isEmpty()
-
-
 def test_a_model_without_labels_is_undecided_and_can_be_loaded_again(spark, tmp_path):
     data_dir, output = write_tables(tmp_path / "tables", images=[image(1)]), str(tmp_path / "model")
     result = queries.predict_scan_failure(spark, data_dir, output)

@@ -7,8 +7,6 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import rows
@@ -101,16 +99,21 @@ def test_outliers_are_blanked_and_then_averaged_as_zero(spark):
     assert means == pytest.approx((None, 11, 22 / 3, 33 / 4, 23 / 4, 24 / 4))
 
 
-@given(values=st.lists(st.integers(-30, 30), min_size=1, max_size=60))
-def test_histogram_and_median_equal_numpy(spark, values):
-    frame = spark.createDataFrame([("g", float(value)) for value in values], "g string, v double")
-    counts, edges = np.histogram(values, bins=8)
-    _, lower, count, density = zip(
-        *rows(distributions.histogram(frame, "v", 8, ["g"]), "bin", "lower", "count", "density")
-    )
-    assert list(count) == counts.tolist() and lower == pytest.approx(edges[:-1])
-    assert sum(density) * (edges[1] - edges[0]) == pytest.approx(1)
-    assert rows(distributions.exact_median(frame, "v", ["g"])) == [("g", np.median(values))]
+def test_histograms_and_medians_equal_numpy(spark):
+    rng = random.Random(0)
+    groups = {size: rng.choices(range(-30, 31), k=size) for size in range(1, 40)}
+    groups |= {100: [7] * 50, 101: [0] * 300 + [*range(300)], 102: [*range(999)]}
+    records = [(group, float(value)) for group, values in groups.items() for value in values]
+    frame = spark.createDataFrame(records + [(1, None), (200, None)], "g int, v double")
+
+    medians = dict(rows(distributions.summarize(frame, "v", ["g"]), "g", "median"))
+    assert medians == {group: np.median(values) for group, values in groups.items()}
+    expected = []
+    for group, values in groups.items():
+        counts, edges = np.histogram(values, bins=8)
+        densities, _ = np.histogram(values, bins=8, density=True)
+        expected += zip([group] * 8, range(8), edges, edges[1:], counts, densities)
+    assert np.allclose(rows(distributions.histogram(frame, "v", 8, ["g"])), expected)
 
 
 def test_density_of_two_points_and_of_a_constant(spark):

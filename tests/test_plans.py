@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, for_each, rows
 from vulnscope.analytics.exposure import image_finding_profile
 from vulnscope.cli import QUERIES
 from vulnscope.operators import placement
@@ -41,9 +41,9 @@ def plans_of(spark, awkward_dir, configure, monkeypatch):
     return explain
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_no_cross_join_and_no_python_call_per_row(plans_of, name):
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plans_of(name))
+def test_no_cross_join_and_no_python_call_per_row(spark, plans_of):
+    for plan in for_each(spark, plans_of, QUERIES):
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
 
 
 @pytest.mark.parametrize("name", ["classify_attempts", "flatten_matches", "rescan_diff"])

@@ -89,6 +89,15 @@ def test_escapes_are_decoded_and_the_last_repeated_key_counts(spark):
     assert [tuple(each) for each in parsed.matches] == [(None, None, 'café "🐳"/', None, None)]
 
 
+def test_a_huge_report_is_checked_to_its_last_match(spark):
+    padded = [{**match("V1"), "description": "x" * 1000}] * 25_000
+    texts = spark.createDataFrame(zip([report(*padded), report(*padded, None)]), "text string")
+    assert rows(parse_reports(texts, F.col("text")).select("report_state", "match_count")) == [
+        ("bad_structure", None),
+        ("well_formed", 25_000),
+    ]
+
+
 REPORT_SHAPE = {
     "source": {"target": {"imageSize": int}},
     "matches": [

@@ -10,6 +10,7 @@ from tests.support import (
     at,
     finding,
     image,
+    on_all_data,
     package,
     read_records,
     rows,
@@ -28,6 +29,7 @@ def package_sets(findings):
     return {image_id: frozenset(packages) for image_id, packages in held.items()}
 
 
+@on_all_data
 def test_every_image_with_a_near_duplicate_gets_a_true_one(spark, data_dir):
     held = package_sets(read_records(data_dir, "image_vulnerabilities"))
 
@@ -72,6 +74,7 @@ def test_findings_are_traced_over_generations(spark, tmp_path):
     ]
 
 
+@on_all_data
 def test_lineage_equals_following_the_largest_contained_sets(spark, data_dir):
     stored = {row["image_id"] for row in read_records(data_dir, "images")}
     findings = read_records(data_dir, "image_vulnerabilities")
@@ -92,6 +95,7 @@ def test_lineage_equals_following_the_largest_contained_sets(spark, data_dir):
         assert origin == image_id
 
 
+@on_all_data
 def test_the_patch_plan_equals_choosing_one_package_at_a_time(spark, data_dir):
     names = {row["package_id"]: row["package_name"] for row in read_records(data_dir, "packages")}
     critical = {
@@ -174,6 +178,7 @@ def test_planted_outliers_are_flagged_and_ordinary_images_are_not(spark, tmp_pat
     ]
 
 
+@on_all_data
 def test_few_images_are_unusual(spark, data_dir):
     flagged = rows(similarity.unusual_images(spark, data_dir), "image_id")
     with_findings = package_sets(read_records(data_dir, "image_vulnerabilities"))

@@ -16,7 +16,7 @@ from vulnscope.plans import audit, databases, ingestion, migration, publishing,
 from vulnscope.session import build_session
 from vulnscope.similarity import queries as similarity
 from vulnscope.sources.database import DatabaseTable
-from vulnscope.sources.store import Store
+from vulnscope.sources.store import Store, StoreError
 from vulnscope.streaming import monitors, tables, timelines
 
 Command = Callable[..., DataFrame]
@@ -88,7 +88,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("vulnscope").setLevel(logging.INFO)
 
-    result = command(SparkSession.getActiveSession() or build_session(), **arguments)
+    try:
+        result = command(SparkSession.getActiveSession() or build_session(), **arguments)
+    except (StoreError, FileExistsError) as error:
+        raise SystemExit(f"vulnscope: {error}") from error
     if save_to:
         result.write.parquet(save_to)
     else:

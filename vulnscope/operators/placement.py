@@ -16,12 +16,16 @@ _MAX_ORDERED_TASKS = 4_096
 
 
 def lookup_table(df: DataFrame) -> DataFrame:
-    """Compute the smaller side of a join, measure it, and have it broadcast only if it is small.
+    """Compute the smaller side of a join once, and have it broadcast only if it is small."""
+    return broadcast_if_small(materialize(df))
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a table that is cheap to read, and mark it for broadcast if it is within the limit.
 
     Spark overestimates the result of an aggregation or a join, and by the time it learns the true
     size it has already shuffled the large side. A table that is too large is shuffled as usual.
     """
-    table = materialize(df)
     if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return splittable(table)
     row_bytes = sum(map(_bytes_of, table.schema), F.lit(_ROW_BYTES))
@@ -29,13 +33,14 @@ def lookup_table(df: DataFrame) -> DataFrame:
     return F.broadcast(table) if (size or 0) <= MAX_BROADCAST_BYTES else splittable(table)
 
 
-def splittable(summary: DataFrame) -> DataFrame:
+def splittable(summary: DataFrame, *keys: str) -> DataFrame:
     """Prepare an aggregate for a join, on its own keys, with rows among which one key may be hot.
 
     Spark splits a hot key only where both sides of a join come straight from a shuffle. An
-    aggregate is already partitioned by its keys, so the whole key would end up in one task.
+    aggregate is already partitioned by its keys, so the whole key would end up in one task. Name
+    the `keys` if its other columns could come out differently when a lost task is run again.
     """
-    return summary.hint("rebalance")
+    return summary.repartition(F.xxhash64(*(keys or summary.columns)))
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:

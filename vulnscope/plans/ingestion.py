@@ -11,7 +11,7 @@ from vulnscope.ingest import merge
 from vulnscope.ingest.outcomes import classify_with_reports, rejected, successful
 from vulnscope.ingest.reports import MATCH_FIELDS, WELL_FORMED, parse_reports
 from vulnscope.operators.keys import absent_rows
-from vulnscope.operators.placement import lookup_table
+from vulnscope.operators.placement import broadcast_if_small
 from vulnscope.schemas import ATTEMPT_KEY, PACKAGE_KEY, SCAN_ATTEMPTS, SCAN_KEY
 from vulnscope.session import materialize, run_together
 from vulnscope.sources.inputs import read_attempts
@@ -168,7 +168,7 @@ def _new_star_rows(store: Store, outcomes: DataFrame) -> dict[str, DataFrame]:
 
     def grow(existing: DataFrame, unseen: DataFrame) -> tuple[DataFrame, DataFrame]:
         added = materialize(unseen)
-        return added, lookup_table(existing.unionByName(added))
+        return added, broadcast_if_small(existing.unionByName(added))
 
     (new_vulnerabilities, vulnerabilities), (new_packages, packages), known = run_together(
         store.spark,

@@ -120,7 +120,7 @@ def _strongest_deviations(counts: DataFrame, threshold: float) -> DataFrame:
         for signal, (above, below) in _SIGNALS.items()
     ]
     return (
-        signals.join(splittable(norms), ["platform", "signal"])
+        signals.join(splittable(norms, "platform", "signal"), ["platform", "signal"])
         .withColumns({"score": F.abs(deviation), "typical": typical})
         .withColumn("reason", F.coalesce(*reasons))
         .where((F.col("score") >= threshold) & F.col("reason").isNotNull())

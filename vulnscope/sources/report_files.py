@@ -10,17 +10,22 @@ An encoded name too long for one file name begins in folders: `image-<start>@/im
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_SUBFOLDERS = 64
 _PREFIX = "image-"
 _NAME_CHARACTERS_PER_SEGMENT = 180
 _PATH = rf"((?:/{_PREFIX}[^/@]*@)+)([0-9-]+T[0-9]{{2}})\.([0-9]{{2}})\.([0-9.]+)\.json$"
 
 
 def report_file_path() -> Column:
-    """The path, within a report folder, of the attempt with `image_name` and `attempted_at`."""
+    """The path, within a report folder, of the attempt with `image_name` and `attempted_at`.
+
+    The files are dealt into subfolders, which Spark lists in parallel.
+    """
     name = F.replace(F.url_encode("image_name"), F.lit("*"), F.lit("%2A"))
     segments = F.regexp_replace(name, rf"(.{{{_NAME_CHARACTERS_PER_SEGMENT}}})", f"$1@/{_PREFIX}")
     time = F.translate(F.col("attempted_at").cast("string"), " :", "T.")
-    return F.concat(F.lit(_PREFIX), segments, F.lit("@"), time, F.lit(".json"))
+    subfolder = F.pmod(F.xxhash64("image_name", "attempted_at"), F.lit(_SUBFOLDERS))
+    return F.format_string(f"%02d/{_PREFIX}%s@%s.json", subfolder, segments, time)
 
 
 def read_scan_reports(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,11 +31,15 @@ from vulnscope.sources import files
 MAX_FOLDERS_PER_TABLE = 32
 
 
-class MissingTableError(LookupError):
+class StoreError(Exception):
+    """A location is not in the state that a job needs."""
+
+
+class MissingTableError(StoreError):
     """The location does not hold a table that was asked for."""
 
 
-class ConcurrentWriteError(RuntimeError):
+class ConcurrentWriteError(StoreError):
     """Another job published a version after this one read its input."""
 
 

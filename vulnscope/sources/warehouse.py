@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vulnscope.operators.keys import union_all
 from vulnscope.schemas import WAREHOUSE_TABLES
-from vulnscope.sources.store import Store
+from vulnscope.sources.store import Store, StoreError
 
 
-class IncompleteWarehouseError(ValueError):
+class IncompleteWarehouseError(StoreError):
     """The files at a location lack a table or column, or hold a column in another type."""
 
 
