@@ -13,7 +13,7 @@ from vulnscope.functions.numbers import or_zero, percent, set_size
 from vulnscope.functions.severity import OTHER_RANK, is_fixable, severity_rank
 from vulnscope.functions.times import epoch_micros
 from vulnscope.operators.distributions import rank_correlation
-from vulnscope.operators.keys import scalar
+from vulnscope.operators.keys import scalar, union_all
 from vulnscope.operators.placement import lookup_table
 from vulnscope.session import materialize
 from vulnscope.sources.warehouse import Warehouse
@@ -85,22 +85,33 @@ def package_exposure(warehouse: Warehouse) -> DataFrame:
 
 
 def fix_state_by_severity(warehouse: Warehouse) -> DataFrame:
-    """Findings and images by severity rank and fix state, with subtotals and a grand total."""
-    ranks = warehouse.vulnerabilities.select(
-        "vulnerability_id", severity_rank().alias("severity_rank")
-    )
+    """Findings and images by severity rank and fix state, with subtotals and a grand total.
+
+    A cube with a distinct count would shuffle every image once per cell. With the ranks side by
+    side as columns, an image takes one row per fix state.
+    """
+    ranks = warehouse.vulnerabilities.select("vulnerability_id", severity_rank().alias("rank"))
     rated = warehouse.findings.join(ranks, "vulnerability_id")
-    grain = F.lit(["both", "severity", "fix_state", "all"])[F.grouping_id()]
-    # After this first reduction the cube multiplies a few rows per image, not all findings.
+    columns = {f"rank_{rank}": rank for rank in range(1, OTHER_RANK + 1)}
+    per_state = rated.groupBy("image_id", "fix_state").agg(
+        F.count("*").alias("any_rank"),
+        *[F.count_if(F.col("rank") == rank).alias(name) for name, rank in columns.items()],
+    )
+    columns["any_rank"] = None
+    per_image = per_state.groupBy("image_id").agg(*[F.sum(name).alias(name) for name in columns])
+    cells = [
+        F.struct(F.lit(rank).cast("int"), F.sum(name), F.count_if(F.col(name) > 0))
+        for name, rank in columns.items()
+    ]
+    by_state, by_rank = F.col("by_state"), F.col("severity_rank").isNotNull()
+    grain = F.when(by_state & by_rank, "both").when(by_state, "fix_state").when(by_rank, "severity")
     return (
-        rated.groupBy("image_id", "severity_rank", "fix_state")
-        .count()
-        .cube("severity_rank", "fix_state")
-        .agg(
-            grain.alias("grain"),
-            F.sum("count").alias("findings"),
-            F.count_distinct("image_id").alias("affected_images"),
-        )
+        union_all([per_state.withColumn("by_state", F.lit(True)), per_image])
+        .groupBy("by_state", "fix_state")
+        .agg(F.array(*cells).alias("cells"))
+        .select("*", F.inline("cells").alias("severity_rank", "findings", "affected_images"))
+        .where("findings > 0")
+        .withColumn("grain", grain.otherwise("all"))
         .select("grain", "severity_rank", "fix_state", "findings", "affected_images")
         .withColumn("percentage", percent("findings", scalar(rated, F.count("*"))))
     )

@@ -1,8 +1,8 @@
 """Building blocks that connect the findings to their images, vulnerabilities and packages.
 
 The findings are by far the largest table, and one vulnerability or package may hold much of it.
-They are therefore reduced before they are joined wherever the result allows it. No join here forces
-a broadcast: Spark chooses one only for a side that it has measured to be small.
+They are therefore reduced before they are joined wherever the result allows it, and the other side
+of a join is broadcast only if it has been measured to be small.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from vulnscope.functions.numbers import or_zero
 from vulnscope.functions.severity import is_critical, is_fixable, severity_rank
+from vulnscope.operators.keys import absent_rows
+from vulnscope.operators.placement import lookup_table
 from vulnscope.sources.warehouse import Warehouse
 
 
@@ -30,6 +32,21 @@ def affected_images(findings: DataFrame, images: DataFrame | None = None) -> Dat
     return sets.withColumn("vulnerability_id", F.explode("advisories")).drop("advisories")
 
 
+def held_packages(findings: DataFrame) -> DataFrame:
+    """Each image's vulnerable packages as sorted `items`, which the packages table bounds."""
+    packages = F.sort_array(F.collect_set("package_id"))
+    return findings.groupBy("image_id").agg(packages.alias("items"))
+
+
+def deleted_images(warehouse: Warehouse) -> DataFrame:
+    """The image ids that findings still name although the image is gone.
+
+    They are few, so checking findings against them, and not against all images, needs no shuffle.
+    """
+    named = warehouse.findings.select("image_id").distinct()
+    return lookup_table(absent_rows(named, warehouse.images, ["image_id"]))
+
+
 def images_with_findings(images: DataFrame, findings: DataFrame) -> DataFrame:
     """All images with their number of `findings`, 0 for those that have none."""
     counts = findings.groupBy("image_id").agg(F.count("*").alias("findings"))

@@ -6,8 +6,8 @@ The running totals here are windows over one row per calendar day, whatever the
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vulnscope.analytics.findings import affected_images
 from vulnscope.functions.numbers import or_zero
-from vulnscope.operators.placement import splittable
 from vulnscope.sources.warehouse import Warehouse
 
 
@@ -17,7 +17,7 @@ def vulnerability_discovery_curve(warehouse: Warehouse) -> DataFrame:
         F.min("scanned_at").cast("date").alias("scan_day")
     )
     discoveries = (
-        warehouse.findings.join(splittable(first_scans), "image_id")
+        affected_images(warehouse.findings, first_scans)
         .groupBy("vulnerability_id")
         .agg(F.min("scan_day").alias("scan_day"))
         .groupBy("scan_day")

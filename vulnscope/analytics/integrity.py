@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vulnscope.analytics.findings import deleted_images
 from vulnscope.functions.images import has_succeeded
 from vulnscope.operators.keys import absent_rows, union_all
 from vulnscope.schemas import FINDING_KEY, IN_PROGRESS, PENDING, SCAN_KEY, SEVERITY_COUNTERS
@@ -48,13 +49,14 @@ def integrity_summary(warehouse: Warehouse, violations: DataFrame) -> DataFrame:
 
 
 def _bad_findings(warehouse: Warehouse) -> DataFrame:
-    findings = _with_lookup(warehouse.findings, warehouse.images, "image")
+    deleted = deleted_images(warehouse).withColumn("is_deleted", F.lit(True))
+    findings = warehouse.findings.join(deleted, "image_id", "left")
     findings = _with_lookup(findings, warehouse.vulnerabilities, "vulnerability")
     findings = _with_lookup(findings, warehouse.packages, "package")
     return _failing(
         findings,
         FINDING_KEY,
-        finding_without_image=F.isnull("has_image"),
+        finding_without_image=F.col("is_deleted"),
         finding_without_vulnerability=F.isnull("has_vulnerability"),
         finding_without_package=F.isnull("has_package"),
     )

@@ -37,17 +37,17 @@ def set_fingerprint(*columns: str) -> Column:
     return F.struct(F.count("*").alias("size"), *hashes)
 
 
-def distinct_sets(rows: DataFrame, owner: str, item: str) -> tuple[DataFrame, DataFrame]:
-    """Gather each owner's items and merge equal sets.
+def distinct_sets(owned: DataFrame, owner: str) -> tuple[DataFrame, DataFrame]:
+    """Merge the equal ones among sorted arrays of `items`, of which each `owner` has one.
 
     Returns the sets, with their number of `owners` and their least owner as `set_id`, and the
-    `set_id` of every owner.
+    owners' rows with that id in place of the items.
     """
-    owned = materialize(rows.groupBy(owner).agg(F.sort_array(F.collect_set(item)).alias("items")))
+    owned = materialize(owned)
     sets = materialize(
         owned.groupBy("items").agg(F.min(owner).alias("set_id"), F.count("*").alias("owners"))
     )
-    return sets, owned.join(splittable(sets), "items").select(owner, "set_id")
+    return sets, owned.join(splittable(sets.drop("owners")), "items").drop("items")
 
 
 def largest_subsets(sets: DataFrame, eligible: Column, proper: bool) -> DataFrame:

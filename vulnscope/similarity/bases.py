@@ -7,7 +7,7 @@ so a base shows as a set of packages that is contained in the sets of other imag
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vulnscope.analytics.findings import with_critical_flag
+from vulnscope.analytics.findings import held_packages, with_critical_flag
 from vulnscope.functions.images import counted_pulls
 from vulnscope.operators.graphs import ancestor_chains
 from vulnscope.operators.keys import scalar
@@ -23,7 +23,7 @@ def inherited_findings(findings: DataFrame, max_bases: int = 1000) -> DataFrame:
     A base is the exact package set of at least two images and of one in `max_bases` of all images,
     and is named by the least of their ids.
     """
-    sets, members = distinct_sets(findings, "image_id", "package_id")
+    sets, members = distinct_sets(held_packages(findings), "image_id")
     owners = F.col("owners")
     is_base = (owners >= 2) & (owners * max_bases >= scalar(sets, F.sum("owners")))
     bases = largest_subsets(sets, is_base, proper=False).toDF("set_id", "base_id")
@@ -49,55 +49,28 @@ def base_image_lineage(warehouse: Warehouse) -> DataFrame:
     is of `generation` 0. `origin_image_id` is the earliest ancestor that holds the finding's
     package, or the image itself if the finding is not `inherited`.
     """
-    findings = warehouse.findings.join(warehouse.images, "image_id", "left_semi")
-    sets, members = distinct_sets(findings, "image_id", "package_id")
+    images = warehouse.images.select("image_id", "created_at")
+    held = held_packages(warehouse.findings).join(images, "image_id")
+    sets, members = distinct_sets(held, "image_id")
     oldest_first = F.struct(F.isnull("created_at"), "created_at", "image_id")
-    originals = materialize(
-        members.join(warehouse.images, "image_id")
-        .groupBy("set_id")
-        .agg(F.min_by("image_id", oldest_first).alias("original"))
-    )
-    layers = materialize(
-        sets.join(largest_subsets(sets, F.lit(True), proper=True), "set_id", "left")
-        .join(sets.selectExpr("set_id AS subset_id", "items AS below"), "subset_id", "left")
-        .selectExpr(
-            "set_id AS node",
-            "subset_id AS parent",
-            "nvl(array_except(items, below), items) AS added",
-        )
-    )
-    additions = layers.selectExpr("node AS layer", "added").join(
-        originals.toDF("layer", "origin"), "layer"
-    )
-    # The layers along a chain divide its last set, so this has one row per set and package.
-    origins = (
-        ancestor_chains(layers)
-        .join(layers.select("node", "parent"), "node")
-        .join(originals.toDF("parent", "parent_image_id"), "parent", "left")
-        .selectExpr(
-            "node AS set_id",
-            "parent_image_id",
-            "size(chain) - 1 AS generation",
-            "posexplode(chain) AS (origin_generation, layer)",
-        )
-        .join(additions, "layer")
-        .withColumn("package_id", F.explode("added"))
-    )
+    originals = members.groupBy("set_id").agg(F.min_by("image_id", oldest_first).alias("original"))
+    pedigrees = members.join(splittable(_pedigrees(sets, originals), "set_id"), "set_id")
     return (
-        findings.join(members, "image_id")
-        .join(origins, ["set_id", "package_id"])
+        warehouse.findings.join(pedigrees, "image_id")
+        .withColumn("origin_generation", F.expr("brought_in[package_id]"))
+        .withColumn("inherited", F.expr("origin_generation < generation"))
         .join(warehouse.packages, "package_id", "left")
         .selectExpr(
             "image_id",
-            "parent_image_id",
+            "ancestors[generation - 1] AS parent_image_id",
             "generation",
             "vulnerability_id",
             "package_id",
             "package_name",
             "package_version",
-            "if(origin_generation < generation, origin, image_id) AS origin_image_id",
+            "if(inherited, ancestors[origin_generation], image_id) AS origin_image_id",
             "origin_generation",
-            "origin_generation < generation AS inherited",
+            "inherited",
         )
     )
 
@@ -119,3 +92,31 @@ def base_image_impact(warehouse: Warehouse) -> DataFrame:
         .withColumnRenamed("origin_generation", "generation")
         .join(warehouse.images.select("image_id", "image_name", "publisher"), "image_id")
     )
+
+
+def _pedigrees(sets: DataFrame, originals: DataFrame) -> DataFrame:
+    """Each set's `generation`, its `ancestors` by generation, and which one `brought_in` what."""
+    layers = materialize(
+        sets.join(largest_subsets(sets, F.lit(True), proper=True), "set_id", "left")
+        .join(originals, "set_id")
+        .join(sets.selectExpr("set_id AS subset_id", "items AS below"), "subset_id", "left")
+        .selectExpr(
+            "set_id AS node",
+            "subset_id AS parent",
+            "original",
+            "nvl(array_except(items, below), items) AS added",
+        )
+    )
+    # The layers along a chain divide its last set, so neither map is larger than that set.
+    additions = "flatten(collect_list(transform(added, package -> struct(package, generation))))"
+    return (
+        ancestor_chains(layers)
+        .selectExpr("node AS set_id", "posexplode(chain) AS (generation, node)")
+        .join(layers, "node")
+        .groupBy("set_id")
+        .agg(
+            F.max("generation").alias("generation"),
+            F.expr("map_from_entries(collect_list(struct(generation, original))) AS ancestors"),
+            F.map_from_entries(F.expr(additions)).alias("brought_in"),
+        )
+    )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vulnscope.analytics.findings import held_packages
 from vulnscope.functions.images import counted_pulls, repository
 from vulnscope.operators.graphs import connected_components, link_to_first
 from vulnscope.operators.placement import splittable
@@ -56,7 +57,7 @@ def near_duplicate_images(
     findings: DataFrame, threshold: float = 0.8, exhaustive: bool = True
 ) -> DataFrame:
     """For each image that has one, another whose vulnerable packages are similar but not equal."""
-    sets, members = distinct_sets(findings, "image_id", "package_id")
+    sets, members = distinct_sets(held_packages(findings), "image_id")
     neighbours = splittable(similar_sets(sets, threshold, exhaustive))
     return members.join(neighbours, "set_id").select("image_id", "neighbour_id", "similarity")
 
