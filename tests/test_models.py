@@ -8,10 +8,12 @@ import pytest
 from tests.support import (
     SCHEMAS,
     assert_same_rows,
+    at,
     for_each,
     image,
     read_records,
     rows,
+    scan,
     write_tables,
 )
 from vulnscope import Store, read_warehouse
@@ -72,6 +74,14 @@ def test_clusters_are_tight_and_their_centres_published(spark, large_dir, tmp_pa
     assert np.allclose(published, np.column_stack([range(6), np.bincount(clusters), centres]))
 
 
+@pytest.mark.parametrize("profiles", [1, 2, 5])
+def test_fewer_profiles_than_clusters_each_get_their_own(spark, tmp_path, profiles):
+    scans = [scan(n, at(0), total=9, high_count=n % profiles) for n in range(10)]
+    result = queries.cluster_severity_profiles(spark, write_tables(tmp_path, scan_metadata=scans))
+    clusters, distances = zip(*rows(result, "cluster_id", "distance"))
+    assert len(set(clusters)) == profiles and np.allclose(distances, 0)
+
+
 def flip_test_failures(tables):
     swap = {"success": "scan_failed", "scan_failed": "success"}
     for row in tables["images"]:

@@ -172,7 +172,8 @@ def test_ancestor_chains(spark):
 @pytest.mark.parametrize("proper", [True, False])
 def test_largest_subsets_equal_brute_force(spark, monkeypatch, proper):
     monkeypatch.setattr(sets, "_LANE_SETS", 7)
-    members = layered_sets(200, seed=4)
+    # The last set fills its signature, so every set that shares an item with it seems to fit.
+    members = layered_sets(200, seed=4) + [frozenset(range(8, 3000))]
     found = sets.largest_subsets(set_table(spark, members), F.col("set_id") % 3 != 1, proper)
     expected = {}
     for place, items in enumerate(members):
@@ -185,7 +186,7 @@ def test_largest_subsets_equal_brute_force(spark, monkeypatch, proper):
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
 def test_every_set_with_a_neighbour_gets_a_true_one(spark, monkeypatch, threshold):
-    monkeypatch.setattr(sets, "_LANE_SETS", 7)
+    monkeypatch.setattr(sets, "_LANE_SETS", 1)
     members = layered_sets(250, seed=5) + [frozenset(range(100, 135)), frozenset(range(100, 128))]
 
     def jaccard(a, b):

@@ -190,14 +190,15 @@ def implied_findings(findings: DataFrame) -> DataFrame:
 def _advisory_masks(findings: DataFrame) -> DataFrame:
     """Each package's advisories as bits in a `mask` per `home` and `word`.
 
-    An advisory is numbered within the first package that has it, its home, so that the advisories
-    of one package share few masks.
+    An advisory is numbered within its home, the package with the most advisories that has it. The
+    more advisories a package has, the more densely they are therefore packed.
     """
-    advisories = findings.select("package_id", "vulnerability_id").distinct()
+    advisories = materialize(findings.select("package_id", "vulnerability_id").distinct())
     within_home = Window.partitionBy("home").orderBy("vulnerability_id")
     bits = (
-        advisories.groupBy("vulnerability_id")
-        .agg(F.min("package_id").alias("home"))
+        advisories.join(advisories.groupBy("package_id").count(), "package_id")
+        .groupBy("vulnerability_id")
+        .agg(F.max_by("package_id", F.struct("count", "package_id")).alias("home"))
         .withColumn("bit", F.row_number().over(within_home))
     )
     return (

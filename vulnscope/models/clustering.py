@@ -55,7 +55,7 @@ def _with_cluster(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
     points = materialize(weighted.select(features, "count"))
     if points.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
-    estimator = KMeans(
-        k=clusters, weightCol="count", predictionCol="cluster_id", seed=seed, maxIter=100, tol=1e-3
-    )
+    # The block solver fails when the points give fewer starting centres than were asked for.
+    estimator = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, solver="row")
+    estimator.setParams(weightCol="count", predictionCol="cluster_id")
     return estimator.fit(points).transform(profiles.select("*", features)).drop("features")

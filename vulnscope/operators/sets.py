@@ -21,6 +21,9 @@ _SIGNATURE = [f"bits_{word}" for word in range(4)]
 # The sets that hold one item are salted into lanes of about this many.
 _LANE_SETS = 2_000
 
+# About how many combinations of size and place the sets that hold one item spread over.
+_KINDS_PER_ITEM = 20
+
 _ROUNDING = 1e-9
 
 # Pairs are counted in dense blocks of at most this many sets by this many items.
@@ -53,33 +56,44 @@ def distinct_sets(owned: DataFrame, owner: str) -> tuple[DataFrame, DataFrame]:
 def largest_subsets(sets: DataFrame, eligible: Column, proper: bool) -> DataFrame:
     """For each set that contains an `eligible` set, the largest of those as `subset_id`.
 
-    Ties go to the least id. With `proper`, a set does not count as containing itself.
+    Ties go to the least id. With `proper`, a set does not count as containing itself. The largest
+    candidate whose signature fits is nearly always contained, so the others are compared item by
+    item only where it is not.
     """
     ordered = _rarest_first(sets.select("set_id", "items", eligible.alias("eligible")))
     anchors = _postings(ordered.where("eligible"), F.lit(1))
     fits = [f"a.size {'>' if proper else '>='} b.size"]
     fits += [f"(b.{word} & ~a.{word}) = 0" for word in _SIGNATURE]
-    candidates = _meet(_postings(ordered, F.col("size")), anchors, F.expr(" AND ".join(fits)))
-    return (
-        _with_overlap(candidates, sets)
-        .where("shared = size_b")
-        .groupBy(F.col("a").alias("set_id"))
-        .agg(F.min_by("b", F.struct(-F.col("size_b"), "b")).alias("subset_id"))
-    )
+
+    def candidates(containers: DataFrame) -> DataFrame:
+        return _meet(_postings(containers, F.col("size")), anchors, F.expr(" AND ".join(fits)))
+
+    def largest(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("a").agg(F.expr("min_by(b, struct(-size_b, b)) AS b"))
+
+    is_contained = F.col("shared") == F.col("size_b")
+    tried = materialize(_with_overlap(largest(candidates(ordered)), sets))
+    misled = tried.where(~is_contained).selectExpr("a AS set_id")
+    retried = _with_overlap(candidates(ordered.join(misled, "set_id", "left_semi")), sets)
+    found = tried.where(is_contained).select("a", "b").union(largest(retried.where(is_contained)))
+    return found.toDF("set_id", "subset_id")
 
 
 def similar_sets(sets: DataFrame, threshold: float, exhaustive: bool = True) -> DataFrame:
     """For each set, one other set `neighbour_id` whose Jaccard `similarity` reaches `threshold`.
 
-    Two such sets must share one of their few rarest items (Xiao et al., "Efficient Similarity Joins
-    for Near Duplicate Detection", 2008). A first pass, linear in the input, compares each set with
-    one representative per rare item, which settles every large family of near copies. The sets
-    still alone are then searched exactly, so none that has a neighbour is missed. Turning
-    `exhaustive` off leaves that search out.
+    Two such sets must share one of their few rarest items, with enough items remaining after it for
+    their sizes (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). A
+    first pass, linear in the input, compares each set with one representative per rare item, which
+    settles every large family of near copies. The sets still alone are then searched exactly, so
+    none that has a neighbour is missed. Turning `exhaustive` off leaves that search out.
     """
     droppable = F.floor(F.col("size") * (1 - threshold) + _ROUNDING).cast("int")
     postings = _postings(_rarest_first(sets.select("set_id", "items")), droppable + 1)
-    may_qualify = _may_be_similar(threshold)
+    needed = F.expr("a.size + b.size") * (threshold / (1 + threshold)) - _ROUNDING
+    enough_remain = F.expr("least(a.remaining, b.remaining)") >= needed
+    differing = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in _SIGNATURE)
+    look_alike = F.expr(f"a.size + b.size - ({differing})") >= 2 * needed
 
     representatives = (
         postings.groupBy("item", "remaining")
@@ -87,13 +101,22 @@ def similar_sets(sets: DataFrame, threshold: float, exhaustive: bool = True) ->
         .select("item", "remaining", "smallest.*")
     )
     same_place = F.expr("a.item = b.item AND a.remaining = b.remaining")
-    quick = _pairs(postings, splittable(representatives), same_place & may_qualify)
+    quick = _pairs(postings, splittable(representatives), same_place & enough_remain & look_alike)
     found = materialize(_best_neighbours(quick, sets, threshold))
     if not exhaustive:
         return found
 
-    alone = postings.join(found, "set_id", "left_anti")
-    searched = _best_neighbours(_meet(postings, alone, may_qualify), sets, threshold)
+    # Whole kinds of postings are ruled out at once, before any single posting is looked at.
+    kinds = lookup_table(postings.select("item", "size", "remaining").distinct())
+    probes = (
+        postings.join(found, "set_id", "left_anti")
+        .alias("b")
+        .join(kinds.alias("a"), F.expr("a.item = b.item") & enough_remain)
+        .selectExpr("b.*", "a.size AS wanted_size", "a.remaining AS wanted_remaining")
+    )
+    is_wanted = F.expr("a.size = b.wanted_size AND a.remaining = b.wanted_remaining")
+    candidates = _meet(postings, probes, is_wanted & look_alike, _KINDS_PER_ITEM)
+    searched = _best_neighbours(candidates, sets, threshold)
     return found.unionByName(searched.join(found, "set_id", "left_anti"))
 
 
@@ -164,9 +187,12 @@ def _postings(ordered: DataFrame, length: Column) -> DataFrame:
     )
 
 
-def _meet(many: DataFrame, few: DataFrame, condition: Column) -> DataFrame:
-    """Join postings on their item. A frequent item's `many` are split and its `few` repeated."""
-    lanes = F.ceil(F.col("frequency") / _LANE_SETS)
+def _meet(many: DataFrame, few: DataFrame, condition: Column, parts: int = 1) -> DataFrame:
+    """Join postings on their item. A frequent item's `many` are split and its `few` repeated.
+
+    If the condition itself already splits an item into `parts`, fewer lanes are needed.
+    """
+    lanes = F.ceil(F.col("frequency") / (_LANE_SETS * parts))
     return _pairs(
         many.withColumn("lane", F.pmod(F.xxhash64("set_id"), lanes)),
         few.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))),
@@ -175,23 +201,14 @@ def _meet(many: DataFrame, few: DataFrame, condition: Column) -> DataFrame:
 
 
 def _pairs(a: DataFrame, b: DataFrame, condition: Column) -> DataFrame:
-    return a.alias("a").join(b.alias("b"), condition).selectExpr("a.set_id AS a", "b.set_id AS b")
-
-
-def _may_be_similar(threshold: float) -> Column:
-    """Bounds that two similar sets meet at the first item they share."""
-    needed = F.expr("a.size + b.size") * (threshold / (1 + threshold)) - _ROUNDING
-    differing = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in _SIGNATURE)
-    return (
-        (F.expr("least(a.remaining, b.remaining)") >= needed)
-        & (F.expr(f"a.size + b.size - ({differing})") >= 2 * needed)
-        & F.expr("a.set_id != b.set_id")
-    )
+    joined = a.alias("a").join(b.alias("b"), condition)
+    return joined.selectExpr("a.set_id AS a", "b.set_id AS b", "b.size AS size_b")
 
 
 def _with_overlap(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Add both sizes and the exact number of `shared` items to pairs of set ids."""
-    for side in ("a", "b"):
+    # Side `a` can be a huge set that is in very many pairs. Joined last, it is never copied.
+    for side in ("b", "a"):
         pairs = pairs.join(sets.select("set_id", "items").toDF(side, f"items_{side}"), side)
     return pairs.selectExpr(
         "a",
@@ -205,7 +222,7 @@ def _with_overlap(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _best_neighbours(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Verify candidate pairs and keep the most similar partner of each set on either side."""
     return (
-        _with_overlap(candidates.distinct(), sets)
+        _with_overlap(candidates.where("a != b").distinct(), sets)
         .withColumn("similarity", F.expr("shared / (size_a + size_b - shared)"))
         .where(F.col("similarity") >= threshold)
         .selectExpr("stack(2, a, b, b, a) AS (set_id, neighbour_id)", "similarity")
