@@ -184,9 +184,9 @@ def test_largest_subsets_equal_brute_force(spark, monkeypatch, proper):
     assert dict(rows(found)) == expected
 
 
-@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
-def test_every_set_with_a_neighbour_gets_a_true_one(spark, monkeypatch, threshold):
-    monkeypatch.setattr(sets, "_LANE_SETS", 1)
+@pytest.mark.parametrize(("threshold", "lane_sets"), [(0.5, 1), (0.8, 1), (0.8, 999), (0.9, 20)])
+def test_every_set_with_a_neighbour_gets_a_true_one(spark, monkeypatch, threshold, lane_sets):
+    monkeypatch.setattr(sets, "_LANE_SETS", lane_sets)
     members = layered_sets(250, seed=5) + [frozenset(range(100, 135)), frozenset(range(100, 128))]
 
     def jaccard(a, b):

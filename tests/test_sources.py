@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.samples import TEXTS
 from tests.support import assert_same_rows, at, image, match, report, rows, run_sql, write_tables
-from vulnscope import Store, read_warehouse, session, write_warehouse
+from vulnscope import Store, Warehouse, read_warehouse, session, write_warehouse
+from vulnscope.analytics.publishers import top_publishers
 from vulnscope.catalog.listings import winning_listings
 from vulnscope.plans import ingestion, migration, publishing
 from vulnscope.plans.databases import export_database, import_database
@@ -85,6 +86,11 @@ def test_a_snapshot_without_a_table_or_column_is_refused(spark, awkward_dir, tmp
         write_warehouse(read_warehouse(spark, str(tmp_path)), str(tmp_path / "copy"))
 
 
+def test_an_analysis_needs_only_the_tables_it_reads(spark):
+    images = spark.createDataFrame([("acme",), (None,), ("acme",)], "publisher string")
+    assert rows(top_publishers(Warehouse.of(images=images))) == [(1, "acme", 2), (2, None, 1)]
+
+
 def write_report_files(spark, folder, contents):
     keys = spark.createDataFrame(list(contents), "image_name string, attempted_at timestamp_ntz")
     for name, time, path in keys.withColumn("path", report_file_path()).collect():

@@ -106,16 +106,16 @@ def similar_sets(sets: DataFrame, threshold: float, exhaustive: bool = True) ->
     if not exhaustive:
         return found
 
-    # Whole kinds of postings are ruled out at once, before any single posting is looked at.
-    kinds = lookup_table(postings.select("item", "size", "remaining").distinct())
+    postings = postings.withColumn("kind", _posting_kind())
+    kinds = lookup_table(postings.select("item", "kind.*").distinct())
     probes = (
         postings.join(found, "set_id", "left_anti")
         .alias("b")
         .join(kinds.alias("a"), F.expr("a.item = b.item") & enough_remain)
-        .selectExpr("b.*", "a.size AS wanted_size", "a.remaining AS wanted_remaining")
+        .selectExpr("b.*", "struct(a.size, a.remaining) AS wanted")
     )
-    is_wanted = F.expr("a.size = b.wanted_size AND a.remaining = b.wanted_remaining")
-    candidates = _meet(postings, probes, is_wanted & look_alike, _KINDS_PER_ITEM)
+    may_qualify = F.expr("a.kind = b.wanted") & enough_remain & look_alike
+    candidates = _meet(postings, probes, may_qualify, _KINDS_PER_ITEM)
     searched = _best_neighbours(candidates, sets, threshold)
     return found.unionByName(searched.join(found, "set_id", "left_anti"))
 
@@ -187,6 +187,16 @@ def _postings(ordered: DataFrame, length: Column) -> DataFrame:
     )
 
 
+def _posting_kind() -> Column:
+    """The size and place by which a frequent item's postings can be ruled out all at once.
+
+    A rare item has too few postings for that to pay, so they share a kind that is never ruled out.
+    """
+    any_kind = F.struct(F.lit(0).alias("size"), F.lit(2**31 - 1).alias("remaining"))
+    is_frequent = F.col("frequency") > _LANE_SETS
+    return F.when(is_frequent, F.struct("size", "remaining")).otherwise(any_kind)
+
+
 def _meet(many: DataFrame, few: DataFrame, condition: Column, parts: int = 1) -> DataFrame:
     """Join postings on their item. A frequent item's `many` are split and its `few` repeated.
 
