@@ -123,6 +123,16 @@ def test_density_of_two_points_and_of_a_constant(spark):
     assert np.allclose(curve, [(0, 0.205323), (1, 0.232990), (2, 0.205323)], atol=1e-6)
 
 
+def test_density_equals_the_sum_of_all_kernels_even_far_from_any_value(spark):
+    values = np.append(np.random.default_rng(0).normal(size=3000), 90.0)
+    frame = spark.createDataFrame(zip(values.tolist()), "v double")
+    grid, density = zip(*rows(distributions.kernel_density(frame, "v", 200), "grid", "density"))
+    width = values.std(ddof=1) * len(values) ** -0.2
+    kernels = np.exp(-0.5 * (np.subtract.outer(grid, values) / width) ** 2)
+    expected = kernels.mean(axis=1) / width / np.sqrt(2 * np.pi)
+    assert np.allclose(density, expected, rtol=1e-10, atol=1e-300)
+
+
 def test_rank_correlation_equals_pandas(spark):
     rng = random.Random(2)
     draws = rng.choices([0] * 9 + [*range(20)], k=150)

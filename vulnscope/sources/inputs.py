@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from vulnscope.schemas import ATTEMPT_KEY, SCAN_ATTEMPTS, SOURCE_CATALOG
-from vulnscope.session import tune
+from vulnscope.session import materialize, tune
 from vulnscope.sources import files
 from vulnscope.sources.database import DatabaseTable
 
@@ -23,9 +23,12 @@ def attempts_path(data_dir: str) -> str:
 
 
 def read_catalog(spark: SparkSession, source: str | DatabaseTable) -> DataFrame:
-    """Crawled listings from a Parquet path or from a table in the crawler's database."""
+    """Crawled listings from a Parquet path or from a table in the crawler's database.
+
+    A database is read once, right away, so that a job sees one state of a crawl that is going on.
+    """
     if isinstance(source, DatabaseTable):
-        return source.read(tune(spark), SOURCE_CATALOG, split_by="created_at")
+        return materialize(source.read(tune(spark), SOURCE_CATALOG, split_by="created_at"))
     return tune(spark).read.schema(SOURCE_CATALOG).parquet(source)
 
 
