@@ -101,6 +101,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stage(df: DataFrame, purpose: str) -> DataFrame:
+    """Like `materialize`, but as Parquet, so that each reader pays only for the columns it uses."""
+    folder = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def run_together(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one's tail overlaps the others' work."""
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
