@@ -68,8 +68,8 @@ def labelled_samples(
     """Rows of `sample` and `is_random` for a corpus that comes without hand-labelled strings.
 
     Ordinary samples are the words of `sample_docs` documents, drawn by a hash of their ids, both as
-    they are and combined into identifiers in the usual styles. Random samples are digests of those
-    words in the alphabets that keys are written in.
+    they are and combined into identifiers in the usual styles, plus numbers and runs of one
+    character. Random samples are digests of those words in the alphabets that keys are written in.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     drawn = texts.select("id").orderBy(F.xxhash64("id")).limit(sample_docs)
@@ -92,8 +92,10 @@ def labelled_samples(
 def _identifier(word: Column, seed: Column) -> Column:
     first, second = _code_word(F.xxhash64(seed, F.lit("partner"))), F.lower(word)
     number = F.pmod(seed, F.lit(10**8)).cast("string")
+    filler = F.lit(ALPHABET).substr(F.pmod(seed, F.lit(len(ALPHABET))).cast("int") + 1, F.lit(1))
     return _one_of(
         seed,
+        F.repeat(filler, 8),
         F.concat(first, F.initcap(second)),
         F.concat(F.initcap(second), F.initcap(first)),
         F.concat_ws("_", first, second),
