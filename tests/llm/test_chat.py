@@ -20,7 +20,8 @@ def digest_of(turns):
     """What reading back should give for pairs of role and text."""
     lines = "".join(f"{role}\n{text}\n" for role, text in turns)
     loss = "".join(text for role, text in turns if role == "assistant")
-    return len(turns), sha256(lines.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()
+    of_lines, of_loss = (sha256(text.encode()).hexdigest() for text in (lines, loss))
+    return len(turns), of_lines, len(loss), of_loss
 
 
 def digests(parts, template=ChatTemplate()):
@@ -28,10 +29,11 @@ def digests(parts, template=ChatTemplate()):
 
 
 def test_a_conversation_is_rendered_with_its_loss_mask(spark):
-    turns = [(1, 1, "assistant", "\U0001f433 # C:\\dir"), (1, 0, "user", "a < b: yes")]
+    answer = "\U0001f433 # C:\\dir"
+    turns = [(1, 1, "assistant", answer), (1, 0, "user", "a < b: yes")]
     (chat,) = format_chats(turns_table(spark, turns)).collect()
-    assert chat.formatted == "### user: a < b: yes</turn>\n### assistant: \U0001f433 # C:\\dir</turn>\n"
-    assert [chat.formatted[start:end] for start, end in chat.loss_spans] == ["\U0001f433 # C:\\dir"]
+    assert chat.formatted == f"### user: a < b: yes</turn>\n### assistant: {answer}</turn>\n"
+    assert [chat.formatted[start:end] for start, end in chat.loss_spans] == [answer]
     assert (chat.n_escaped, chat.round_trip) == (0, True)
 
 
@@ -53,7 +55,8 @@ def test_content_is_escaped_only_as_far_as_needed(spark, template, text, written
 def test_hostile_roles_and_texts_come_back_unchanged(spark, template):
     rng = random.Random(1)
     markers = [template.opening, template.separator, template.closing]
-    pieces = [*markers, *"".join(markers), "\\", f"{CODE}5c", f"{CODE}3c", "u0023", "\U0001f433", "$1"]
+    pieces = [*markers, *"".join(markers), "\U0001f433", "$1"]
+    pieces += ["\\", f"{CODE}5c", f"{CODE}3c", "u0023"]
 
     def noise():
         return "".join(rng.choices(pieces, k=rng.randrange(7)))

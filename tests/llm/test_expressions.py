@@ -11,7 +11,8 @@ def test_running_sums_and_maxima_of_any_length(spark):
     arrays = [[n * 7 % 11 for n in range(size)] for size in (0, 1, 2, 3, 4, 5, 8, 9, 1024, 1025)]
     frame = spark.createDataFrame(zip(arrays), "numbers array<int>")
     numbers = F.col("numbers")
-    for array, sums, maxima in frame.select(numbers, running(numbers), running(numbers, F.greatest)).collect():
+    scanned = frame.select(numbers, running(numbers), running(numbers, F.greatest))
+    for array, sums, maxima in scanned.collect():
         assert (sums, maxima) == (list(accumulate(array)), list(accumulate(array, max)))
 
 

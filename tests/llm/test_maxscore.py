@@ -15,7 +15,8 @@ from vulnscope.llm.maxscore import quantize, top_inner_products
 
 def sparse_table(spark, vectors):
     records = [(n, [t for t, _ in pairs], [w for _, w in pairs]) for n, pairs in vectors.items()]
-    return spark.createDataFrame(records, "vec_id bigint, terms array<bigint>, weights array<bigint>")
+    schema = "vec_id bigint, terms array<bigint>, weights array<bigint>"
+    return spark.createDataFrame(records, schema)
 
 
 def brute_force(vectors, query_ids, k):
@@ -31,7 +32,12 @@ def brute_force(vectors, query_ids, k):
 
 @pytest.mark.parametrize(
     ("terms", "length", "weights"),
-    [(8, 30, range(-900, 900)), (300, 5, range(1, 50)), (200, 3, range(-3, 2)), (3, 3, range(-1, 2))],
+    [
+        (8, 30, range(-900, 900)),
+        (300, 5, range(1, 50)),
+        (200, 3, range(-3, 2)),
+        (3, 3, range(-1, 2)),
+    ],
     ids=["dense", "sparse", "mostly zero scores", "many ties"],
 )
 def test_search_equals_brute_force_across_shards_and_blocks(spark, terms, length, weights):

@@ -16,7 +16,8 @@ from vulnscope.llm.mixing import Level, leaf_budgets, mix_sources
 def budgets_of(spark, leaves, levels, budget, max_epochs):
     records = [(list(path), tokens) for path, tokens in leaves.items()]
     table = spark.createDataFrame(records, "path array<string>, tokens bigint")
-    return {tuple(r.path): r.budget for r in leaf_budgets(table, levels, budget, max_epochs).collect()}
+    funded = leaf_budgets(table, levels, budget, max_epochs).collect()
+    return {tuple(leaf.path): leaf.budget for leaf in funded}
 
 
 def docs_table(spark, records):
@@ -37,7 +38,8 @@ def allocate(capacities, weights, budget, depth=0):
         if all(shares[name] <= room[name] for name in waiting):
             break
         full |= {name: room[name] for name in waiting if shares[name] > room[name]}
-    parts = (allocate(children[n], weights, share, depth + 1) for n, share in (shares | full).items())
+    shares |= full
+    parts = (allocate(children[name], weights, shares[name], depth + 1) for name in shares)
     return {path: share for part in parts for path, share in part.items()}
 
 
@@ -91,7 +93,7 @@ def test_each_leaf_takes_whole_epochs_and_then_a_seeded_prefix(spark, many_tasks
 
 
 def test_nulls_repeated_rows_other_columns_and_empty_tables(spark):
-    records = [(1, "a", 5), (1, "a", 5), (2, "a", None), (3, "a", -4), (None, None, 10), (4, "b", 0)]
+    records = [(1, "a", 5)] * 2 + [(2, "a", None), (3, "a", -4), (None, None, 10), (4, "b", 0)]
     docs = with_clashing_columns(docs_table(spark, records))
     mixed = mix_sources(docs.withColumn("epoch", F.lit("old")), [Level("source")], F.col("n"))
     assert mixed.columns == [*docs.columns, "epoch"]

@@ -23,7 +23,7 @@ def clustered(count):
 
 
 def checked_recall(found, matrix, k=20):
-    """Check the scores and order of the results for every twentieth row, and return their recall."""
+    """Check the scores and order of the results for every twentieth row; return their recall."""
     hits = []
     for query in range(0, len(matrix), 20):
         scores = matrix @ matrix[query]
@@ -39,7 +39,8 @@ def checked_recall(found, matrix, k=20):
 def test_recall_across_shards_and_blocks(spark, spread):
     matrix = clustered(3000) * np.random.default_rng(9).lognormal(0, spread, (3000, 1))
     table = vector_table(spark, enumerate(matrix.tolist()))
-    tables, grid = (table, table.where("vec_id % 20 = 0")), {"shard_values": 40_000, "block_queries": 80}
+    tables = table, table.where("vec_id % 20 = 0")
+    grid = {"shard_values": 40_000, "block_queries": 80}
     found, exact = (nearest_neighbours(*tables, recall=recall, **grid) for recall in (0.95, 1))
     assert checked_recall(rows(exact), matrix) == 1
     assert 0.93 <= checked_recall(rows(found), matrix) == measured_recall(found, exact)

@@ -23,11 +23,12 @@ def brute_force(texts):
         for shingle in counts[doc_id]:
             holders[shingle].append(doc_id)
     rarity = {shingle: 2 - math.log(len(ids), len(texts)) for shingle, ids in holders.items()}
-    sets = {n: {s: (1 + math.log(c)) * rarity[s] for s, c in own.items()} for n, own in counts.items()}
+    sets = {n: {s: (1 + math.log(c)) * rarity[s] for s, c in counts[n].items()} for n in counts}
     totals = {n: sum(weights.values()) for n, weights in sets.items()}
 
     classes = {n: n for n in texts}
-    for a, b in {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}:
+    sharing = set(map(tuple, holders.values()))
+    for a, b in {pair for ids in sharing for pair in combinations(ids, 2)}:
         common = sum(min(sets[a][s], sets[b][s]) for s in sets[a].keys() & sets[b].keys())
         if classes[a] != classes[b] and common >= 0.8 * (totals[a] + totals[b] - common):
             low, high = sorted((classes[a], classes[b]))

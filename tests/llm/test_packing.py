@@ -47,7 +47,8 @@ def test_every_token_has_one_place_in_full_batches_within_the_budget(spark, many
     assert covered == lengths
 
     histogram = Counter(row.n_tokens for row in packed)
-    assert sum(row.padding for row in packed) == padding(histogram, optimal_boundaries(histogram, 5))
+    least = padding(histogram, optimal_boundaries(histogram, 5))
+    assert sum(row.padding for row in packed) == least
     assert sorted(batch for batch, _ in batches) == list(range(len(batches)))
     for (batch, length), slots in batches.items():
         assert sorted(slots) == list(range(len(slots))) and len(slots) * length <= 300
@@ -72,5 +73,6 @@ def test_nulls_repeated_rows_other_columns_and_empty_tables(spark):
 
 def test_the_sample_corpus_is_packed_whole_with_little_padding(spark, sample_dir):
     tokens, pads = zip(*rows(queries.length_buckets(spark, sample_dir), "n_tokens", "padding"))
-    assert sum(tokens) == sum(n + 1 for (n,) in rows(queries.token_counts(spark, sample_dir), "n_tokens"))
+    counts = rows(queries.token_counts(spark, sample_dir), "n_tokens")
+    assert sum(tokens) == sum(count + 1 for (count,) in counts)
     assert sum(pads) < 0.12 * sum(tokens)

@@ -15,9 +15,11 @@ STAGES = dict(corpus_pipeline.STAGES)
 
 
 def write_corpus(spark, folder, texts, labels):
-    records = [(n, text, "en", "blogs" if n % 4 else "forums", len(text)) for n, text in texts.items()]
+    sources = ["forums", "blogs", "blogs", "blogs"]
+    records = [(n, text, "en", sources[n % 4], len(text)) for n, text in texts.items()]
     spark.createDataFrame(records, SCHEMA).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id bigint, quality int").write.parquet(f"{folder}/labels.parquet")
+    labelled = spark.createDataFrame(labels, "doc_id bigint, quality int")
+    labelled.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 
@@ -38,7 +40,8 @@ def test_each_decision_takes_effect(spark, tmp_path):
     assert dict(after["near_duplicates"]) == texts
     assert dict(after["secrets"]) == texts | {5: texts[5].replace("correct-horse", "[SECRET]")}
     assert docs.where("n_chars != length(text)").isEmpty()
-    assert dict(rows(docs.groupBy("source").count())) == pytest.approx({"blogs": 30, "forums": 30}, abs=1)
+    sizes = dict(rows(docs.groupBy("source").count()))
+    assert sizes == pytest.approx({"blogs": 30, "forums": 30}, abs=1)
     assert rows(corpus_pipeline.run(spark, folder), "doc_id") == rows(docs, "doc_id")
 
 
@@ -52,7 +55,8 @@ def test_every_stage_takes_odd_rows(spark, tmp_path):
     everything = rows(docs, *corpus_pipeline.DOCUMENT_COLUMNS)
     assert kept["quality"] == kept["secrets"] == kept["mixing"] == everything
     assert kept["near_duplicates"] == [row for row in everything if row[0] != 2]
-    assert {row[:2] for row in kept["packing"]} == {(1, 0), (2, 0), (3, 0), (3, 1), (4, 0), (None, 0)}
+    copies = {row[:2] for row in kept["packing"]}
+    assert copies == {(1, 0), (2, 0), (3, 0), (3, 1), (4, 0), (None, 0)}
 
 
 def test_an_empty_corpus_gives_no_batches(spark, tmp_path):

@@ -14,8 +14,14 @@ from vulnscope.llm import queries
 from vulnscope.llm.randomness import fit_randomness_model, labelled_samples
 from vulnscope.llm.secret_scan import find_secrets, redact
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-RULES = [("assign", ASSIGNMENT, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
+RULES = [
+    ("assign", ASSIGNMENT, 2, 8),
+    ("access", "AKIA[A-Z0-9]+", 0, 16),
+    ("hex", "[0-9a-f]+", 0, 32),
+]
 HEX = "0f1e2d3c4b5a69788796a5b4c3d2e1f0"
 
 
@@ -77,7 +83,8 @@ def test_ordinary_identifiers_are_left_alone(spark, model):
 
 def test_the_ratio_comes_from_the_labelled_samples(spark):
     samples = [("abab", True), ("aaaa", False)] * 500 + [(None, True), ("bb", None), ("", False)]
-    fitted = fit_randomness_model(spark.createDataFrame(samples, "sample string, is_random boolean"))
+    labelled = spark.createDataFrame(samples, "sample string, is_random boolean")
+    fitted = fit_randomness_model(labelled)
     ab, abab, aa = spark.range(1).select(
         *[fitted.log_likelihood_ratio(F.lit(token)) for token in ("ab", "abab", "aa")]
     ).first()

@@ -133,8 +133,8 @@ def chat_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     """Read the output of `format_chats` back and fingerprint each conversation, to audit it.
 
     Returns `conv_id`, `n_turns`, `turns_sha256` (over each role and text, each with a line feed),
-    `loss_chars` and `loss_sha256` (the unescaped text under the mask) and `formatted_chars`. SHA-256
-    cannot be computed in pieces, so here the parts of a conversation do meet in one row.
+    `loss_chars` and `loss_sha256` (the unescaped text under the mask) and `formatted_chars`.
+    SHA-256 cannot be computed in pieces, so here the parts of a conversation do meet in one row.
     """
     line_feed = F.lit("\n")
     lines = F.transform("turns", lambda t: F.concat(t["role"], line_feed, t["text"], line_feed))

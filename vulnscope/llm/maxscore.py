@@ -75,7 +75,7 @@ def top_inner_products(
         ids, index = shard["id"].to_numpy(), _inverted_index(shard)
         for query in block.select(["id", "terms", "values"]).to_pylist():
             pairs = zip(query["terms"], query["values"])
-            terms = [_Term(index[term], weight) for term, weight in pairs if weight and term in index]
+            terms = [_Term(index[t], weight) for t, weight in pairs if weight and t in index]
             yield _max_score(terms, (ids != query["id"]) | (not skip_own_id), k)
 
     return search_shards(

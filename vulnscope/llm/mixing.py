@@ -1,4 +1,4 @@
-"""Mixing sources to target weights, by budgets that flow down a tree such as domain, language, source.
+"""Mixing sources to target weights, by budgets that flow down a tree: domain, language, source.
 
 A node can supply its tokens `max_epochs` times. Its parent's budget is shared by weight, and what a
 child cannot supply goes to its siblings. Only when they are all used up does the shortage pass to
@@ -60,8 +60,8 @@ def mix_sources(
 
     Each epoch of a leaf is a seeded order of its documents. The leaf takes as many whole epochs as
     its budget holds, and of the next one the documents that begin within the rest. Documents stay
-    whole, so a leaf exceeds its budget by less than one of them. Only ids and counts are sorted; the
-    documents are then filtered by one cut-off per leaf.
+    whole, so a leaf exceeds its budget by less than one of them. Only ids and counts are sorted;
+    the documents are then filtered by one cut-off per leaf.
 
     A null name is a node of its own, and a null or negative number of tokens is 0. The rows of a
     leaf that share an id, null too, are taken together. All columns stay, but `epoch` is replaced.
@@ -90,11 +90,12 @@ def mix_sources(
     rules = lookup_table(plans.join(cutoffs, "path", "left"))
 
     copies = F.col("epochs") + F.when(draw <= F.col("cutoff"), 1).otherwise(0)
+    each_epoch = F.sequence(F.lit(0), (copies - 1).cast("int"))
     return (
         docs.select(F.struct(docs.drop("epoch")["*"]).alias("document"), path, identity)
         .join(rules, "path")
         .where(copies > 0)
-        .select("document.*", F.explode(F.sequence(F.lit(0), (copies - 1).cast("int"))).alias("epoch"))
+        .select("document.*", F.explode(each_epoch).alias("epoch"))
     )
 
 
@@ -142,11 +143,12 @@ def _share_among_siblings(children: DataFrame) -> DataFrame:
     # Whole tokens: round down, then give what is left to the children that lost most by that.
     spare = F.col("pool") - F.sum("rounded").over(siblings)
     loss_order = siblings.orderBy(F.expr("rounded = capacity"), F.expr("rounded - share"), "path")
+    extra = (F.row_number().over(loss_order) <= spare).cast("int")
     return (
         children.withColumn("rate", left_over / F.sum("weight").over(backwards))
         .withColumn("share", share)
         .withColumn("rounded", F.floor("share"))
-        .withColumn("budget", F.col("rounded") + (F.row_number().over(loss_order) <= spare).cast("int"))
+        .withColumn("budget", F.col("rounded") + extra)
     )
 
 

@@ -4,8 +4,9 @@ One extra coordinate gives all vectors the same length, after which a larger inn
 smaller distance. A hash table cuts several Gaussian projections into slots of equal width (Datar et
 al., "Locality-Sensitive Hashing Scheme Based on p-Stable Distributions", 2004). A query visits its
 own bucket and perturbed ones, over all tables, in the order of their probability of holding a
-neighbour (Lv et al., "Multi-Probe LSH", 2007). It stops once a row as far away as its k-th best would
-have been met with the wanted probability. All rows that it met are ranked by their exact scores.
+neighbour (Lv et al., "Multi-Probe LSH", 2007). It stops once a row as far away as its k-th best
+would have been met with the wanted probability. All rows that it met are ranked by their exact
+scores.
 """
 
 import math
@@ -63,9 +64,10 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each query's `k` rows of largest inner product found: `query_id`, `rank`, `vec_id`, `score`.
 
-    Scores are exact in double precision, and ties go to the smaller id. Each true neighbour is found
-    with a probability of about `recall` or more. A query for which the buckets cannot promise that,
-    or hold fewer than `k` rows, is compared with the whole shard; a `recall` of 1 is brute force.
+    Scores are exact in double precision, and ties go to the smaller id. Each true neighbour is
+    found with a probability of about `recall` or more. A query for which the buckets cannot promise
+    that, or hold fewer than `k` rows, is compared with the whole shard; a `recall` of 1 is brute
+    force.
 
     Vectors that are null, zero, or hold a null or non-finite component take no part. Shorter ones
     are padded with zeros. An id counts once. Other columns are not read.
@@ -90,7 +92,7 @@ def nearest_neighbours(
 
 
 def measured_recall(found: DataFrame, exact: DataFrame) -> float:
-    """The share of the pairs of query and row in `exact` that `found` has too; 1 if there are none."""
+    """The share of the pairs of query and row in `exact` that `found` has too; 1 without any."""
     hits = found.select("query_id", "vec_id", F.lit(1).alias("hit"))
     matched = exact.join(hits, ["query_id", "vec_id"], "left")
     n_hits, n_pairs = matched.agg(F.count("hit"), F.count("*")).first()
@@ -202,8 +204,8 @@ class _Index:
 def _likely_perturbations(projections: int, count: int) -> np.ndarray:
     """The `count` rows of steps (-1, 0 or 1) that succeed most often for an average query.
 
-    Column `i` belongs to the projection in which the query is `i`-th nearest to an edge of its slot,
-    and a step of 1 crosses that edge.
+    Column `i` belongs to the projection in which the query is `i`-th nearest to an edge of its
+    slot, and a step of 1 crosses that edge.
     """
     best = [(0.0, ())]
     for rank in range(projections):

@@ -38,14 +38,14 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """One row per input row: `doc_id` and `class_id`, the least id among its near duplicates.
 
-    Two documents are linked if they share a band and the weighted Jaccard similarity of their TF-IDF
-    weighted shingles reaches `threshold`. Classes are closed under links. No bucket is capped: every
-    pair that shares a band ends up in one class or is found to be too far apart.
-
-    Words lie between ASCII white space and compare without case. A text of fewer than `shingle_words`
-    words is a single shingle, so all null, empty and blank texts are one class. Rows that share an
-    id share a class. A row with a null id takes no part and has a null class. Other columns are not
-    read.
+    Two documents are linked if they share a band and the weighted Jaccard similarity of their
+    TF-IDF weighted shingles reaches `threshold`. Classes are closed under links. No bucket is
+    capped: every pair that shares a band ends up in one class or is found to be too far apart.
+
+    Words lie between ASCII white space and compare without case. A text of fewer than
+    `shingle_words` words is a single shingle, so all null, empty and blank texts are one class.
+    Rows that share an id share a class. A row with a null id takes no part and has a null class.
+    Other columns are not read.
     """
     doc_id, text = F.col(id_column).cast("bigint"), F.lower(text_or_empty(text_column))
     known = docs.where(doc_id.isNotNull())
@@ -77,9 +77,9 @@ def _verified_links(
 ) -> DataFrame:
     """Links between distinct sets that connect all verified pairs.
 
-    Nearly every neighbourhood is a single tile. A larger one is first linked within its tiles, which
-    gathers a big group of near copies into one core class in linear time. Then the sets outside the
-    core meet the core and each other, tile by tile. The core never meets itself.
+    Nearly every neighbourhood is a single tile. A larger one is first linked within its tiles,
+    which gathers a big group of near copies into one core class in linear time. Then the sets
+    outside the core meet the core and each other, tile by tile. The core never meets itself.
     """
     bands = originals.select("id", F.explode("bands").alias("band"))
     roots = connected_components(link_to_first(bands, "id", ["band"]))
@@ -88,7 +88,7 @@ def _verified_links(
     members = materialize(_in_tiles(members, ["home"], tile_shingles))
 
     def link(visits: DataFrame) -> DataFrame:
-        """Verify sets that visit the cells at `tile` and each of `others` in their neighbourhood."""
+        """Verify sets that visit the cells at `tile` and each of `others` in their home."""
         cells = (
             visits.select("id", "fingerprint", "home", "tile", "others")
             .join(sets, ["id", "fingerprint"])
@@ -153,7 +153,8 @@ def _link_cell(cell: pa.Table, threshold: float) -> pa.Table:
     packed, offsets = unpack_bytes(cell["weights"])
     weights = packed.view(np.float32).astype(np.float64)
     starts, sizes = offsets[:-1] // 4, np.diff(offsets) // 4
-    shingles, slots = np.unique(unpack_bytes(cell["shingles"])[0].view(np.uint64), return_inverse=True)
+    hashes = unpack_bytes(cell["shingles"])[0].view(np.uint64)
+    shingles, slots = np.unique(hashes, return_inverse=True)
     recurring = np.add.reduceat(weights, starts)
     # The similarity reaches the threshold if the intersection is this share of both totals.
     share = (threshold - ROUNDING_SLACK) / (1 + threshold)

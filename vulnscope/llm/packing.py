@@ -34,11 +34,9 @@ def bucket_batches(
     """
     if not 0 < max_length <= batch_tokens:
         raise ValueError("A batch must hold at least one sequence of the greatest length")
-    lengths = materialize(
-        docs.select(F.col(id_column).alias("doc_id"), F.col(length_column).cast("bigint").alias("total"))
-        .groupBy("doc_id", "total")
-        .count()
-    ).where("total > 0")
+    doc_id, total = F.col(id_column), F.col(length_column).cast("bigint")
+    copies = docs.groupBy(doc_id.alias("doc_id"), total.alias("total")).count()
+    lengths = materialize(copies).where("total > 0")
     sequences = lengths.withColumn("token_start", _count_up_to("total", max_length)).withColumn(
         "n_tokens", F.least(F.col("total") - F.col("token_start"), F.lit(max_length))
     )

@@ -2,7 +2,8 @@
 
 Each n-gram that a text holds counts with the logarithm of how much more often good texts hold it
 than bad ones (Wang and Manning, "Baselines and Bigrams", 2012). The hinge loss is minimised by dual
-coordinate descent (Hsieh et al., "A Dual Coordinate Descent Method for Large-scale Linear SVM", 2008).
+coordinate descent (Hsieh et al., "A Dual Coordinate Descent Method for Large-scale Linear SVM",
+2008).
 """
 
 from collections.abc import Iterator
@@ -63,7 +64,8 @@ def fit_quality_model(
 
     The model is fitted on a sample of whole labelled documents, drawn by a hash of their ids: at
     most `max_rows` of them, ending with the one that reaches `max_bytes` of text. That bounds the
-    one task in which the descent runs. `cost` weighs the hinge loss against the size of the weights.
+    one task in which the descent runs. `cost` weighs the hinge loss against the size of the
+    weights.
 
     Rows with a null id or label, labels other than 0 and 1, and ids labelled both ways teach
     nothing. A repeated document counts once, and a null text is empty. Without any example, every
@@ -101,7 +103,7 @@ def fit_quality_model(
     bytes_before = F.sum("bytes").over(Window.orderBy("draw")) - F.col("bytes")
     fitted = (
         texts.join(F.broadcast(drawn), "id")
-        .select("draw", "label", F.length("text").alias("bytes"), features_of("text").alias("features"))
+        .withColumns({"bytes": F.length("text"), "features": features_of("text")})
         .groupBy("draw", "label")
         .agg(F.max("bytes").alias("bytes"), F.max("features").alias("features"))
         .withColumn("fits", bytes_before < max_bytes)
@@ -117,7 +119,7 @@ def fit_quality_model(
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text") -> DataFrame:
-    """Add, or replace, `score` (0 to 1) and `predicted` (1 from a score of 0.5) for each whole text.
+    """Add, or replace, each whole text's `score` (0 to 1) and `predicted` (1 from 0.5 on).
 
     Rows are independent, and every row and other column stays. A null text scores as an empty one.
     """

@@ -85,7 +85,7 @@ def labelled_samples(
     )
     word, seed = F.col("word"), F.col("seed")
     labelled = [(word, False), (_identifier(word, seed), False), (_random_string(seed), True)]
-    rows = [F.struct(text.alias("sample"), F.lit(label).alias("is_random")) for text, label in labelled]
+    rows = [F.struct(s.alias("sample"), F.lit(label).alias("is_random")) for s, label in labelled]
     return corpus_words.unionByName(code_words).select(F.inline(F.array(*rows)))
 
 
@@ -127,10 +127,12 @@ def _one_of(seed: Column, *choices: Column) -> Column:
 
 def _steps(token: Column) -> Column:
     """For each character, the number of the step from the state before it to its own."""
-    states = F.transform(F.split(token, ""), lambda letter: F.position(letter, F.lit(ALPHABET)))
-    return let(states, lambda all_states: F.transform(
-        all_states, lambda state, i: at_or_zero(all_states, i - 1) * _STATES + state
-    ))
+
+    def between(states: Column) -> Column:
+        return F.transform(states, lambda state, i: at_or_zero(states, i - 1) * _STATES + state)
+
+    letters = F.split(token, "")
+    return let(F.transform(letters, lambda letter: F.position(letter, F.lit(ALPHABET))), between)
 
 
 def _log_probabilities(counts: Counter) -> list[float]:

@@ -46,7 +46,10 @@ def search_shards(
         for df in (rows, queries)
     )
     (size,) = rows.agg(F.sum(F.size("values") + _ROW_VALUES)).first()
-    parts = {"shard": (size or 0) // shard_values + 1, "block": queries.count() // block_queries + 1}
+    parts = {
+        "shard": (size or 0) // shard_values + 1,
+        "block": queries.count() // block_queries + 1,
+    }
 
     def cells(df: DataFrame, own: str, other: str):
         return (

@@ -80,9 +80,8 @@ class _Encoder:
 
     def count(self, texts: list[str], batch_bytes: int, piece_chars: int) -> np.ndarray:
         """The number of tokens of each text, encoded piece by piece."""
-        rows, pieces, signs = zip(
-            *[(row, *term) for row, text in enumerate(texts) for term in self._terms(text, piece_chars)]
-        )
+        split = enumerate(self._terms(text, piece_chars) for text in texts)
+        rows, pieces, signs = zip(*[(row, *term) for row, terms in split for term in terms])
         lengths = np.zeros(len(pieces), np.int64)
         for batch in balanced_slices([len(piece.encode()) for piece in pieces], batch_bytes):
             lengths[batch] = self.lengths(list(pieces[batch]))
@@ -108,7 +107,8 @@ class _Encoder:
     def _is_safe(self, text: str, cut: int) -> bool:
         """Try the cut on its surroundings, which exposes normalisers and special strings."""
         left, right = text[max(cut - _CONTEXT_CHARS, 0) : cut], text[cut : cut + _CONTEXT_CHARS]
-        whole, before, after, overlap = self.lengths([left + right, left, left[-1] + right, left[-1]])
+        trials = [left + right, left, left[-1] + right, left[-1]]
+        whole, before, after, overlap = self.lengths(trials)
         return whole == before + after - overlap
 
 

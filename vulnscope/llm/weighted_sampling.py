@@ -18,7 +18,7 @@ _CHUNK = 96
 class Banding:
     """Sets of similarity `s` share one of `bands` keys with probability 1 - (1 - s^rows)^bands.
 
-    With the defaults, a pair at 0.8 is missed 3 times in a million and one at 0.9 practically never.
+    With the defaults, a pair at 0.8 is missed 3 times in a million.
     """
 
     bands: int = 32
@@ -31,7 +31,9 @@ class Banding:
         return samples.reshape(self.bands, self.rows).sum(axis=1).view(np.int64)
 
 
-def weighted_samples(elements: np.ndarray, weights: np.ndarray, count: int, seed: int) -> np.ndarray:
+def weighted_samples(
+    elements: np.ndarray, weights: np.ndarray, count: int, seed: int
+) -> np.ndarray:
     """`count` independent samples, each a hash of its number, its element and that one's level."""
     salts = mix(np.arange(1, count + 1, dtype=np.uint64) + np.uint64(seed * count))
     columns = np.arange(count)
