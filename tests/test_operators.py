@@ -179,23 +179,32 @@ def test_ancestor_chains(spark):
     assert dict(rows(chains)) == expected
 
 
-@pytest.mark.parametrize("proper", [True, False])
-def test_largest_subsets_equal_brute_force(spark, monkeypatch, proper):
-    monkeypatch.setattr(sets, "_LANE_SETS", 7)
+@pytest.mark.parametrize("sets_per_key", [0, 4, 999])
+def test_contained_sets_equal_brute_force(spark, monkeypatch, sets_per_key):
+    monkeypatch.setattr(sets, "_SETS_PER_KEY", sets_per_key)
     # The last set fills its signature, so every set that shares an item with it seems to fit.
-    members = layered_sets(200, seed=4) + [frozenset(range(8, 3000))]
-    found = sets.largest_subsets(set_table(spark, members), F.col("set_id") % 3 != 1, proper)
-    expected = {}
-    for place, items in enumerate(members):
-        inside = [n for n, other in enumerate(members) if n % 3 != 1 and other <= items]
-        inside = [n for n in inside if not (proper and n == place)]
-        if inside:
-            expected[place] = min(inside, key=lambda n: (-len(members[n]), n))
-    assert dict(rows(found)) == expected
-
-
-@pytest.mark.parametrize(("threshold", "lane_sets"), [(0.5, 1), (0.8, 1), (0.8, 999), (0.9, 20)])
-def test_every_set_with_a_neighbour_gets_a_true_one(spark, monkeypatch, threshold, lane_sets):
+    members = layered_sets(200, seed=4) + [frozenset([40, 41]), frozenset(range(8, 3000))]
+    found = sets.contained_sets(set_table(spark, members), F.col("set_id") % 3 != 1)
+    assert rows(found) == [
+        (a, b, len(members[b]))
+        for a, b in itertools.product(range(len(members)), repeat=2)
+        if b % 3 != 1 and members[b] <= members[a]
+    ]
+
+
+def test_candidates_per_set_stay_few_as_the_sets_grow_but_the_items_do_not(spark):
+    rng = random.Random(4)
+    # Each set is four layers, whose three items only ever come together.
+    layered = {frozenset(rng.sample(range(0, 600, 3), 4)) for _ in range(8000)}
+    members = [{first + n for first in layers for n in range(3)} for layers in layered]
+    for count in 800, 8000:
+        table = set_table(spark, members[:count])
+        assert sets.containment_candidates(table, F.lit(True)).count() < 6 * count
+    assert sets.neighbour_candidates(table, 0.8).count() < 6 * count
+
+
+@pytest.mark.parametrize(("threshold", "lane_sets"), [(0.5, 999), (0.8, 999), (0.8, 60), (0.9, 60)])
+def test_nearly_every_set_with_a_neighbour_gets_one(spark, monkeypatch, threshold, lane_sets):
     monkeypatch.setattr(sets, "_LANE_SETS", lane_sets)
     members = layered_sets(250, seed=5) + [frozenset(range(100, 135)), frozenset(range(100, 128))]
 
@@ -204,8 +213,10 @@ def test_every_set_with_a_neighbour_gets_a_true_one(spark, monkeypatch, threshol
 
     found = rows(sets.similar_sets(set_table(spark, members), threshold))
     pairs = itertools.permutations(range(len(members)), 2)
-    assert [row[0] for row in found] == sorted({a for a, b in pairs if jaccard(a, b) >= threshold})
+    with_neighbour = {a for a, b in pairs if jaccard(a, b) >= threshold}
+    assert len(found) == len({row[0] for row in found}) >= 0.97 * len(with_neighbour)
     assert all(threshold <= similarity == jaccard(a, b) < 1 for a, b, similarity in found)
+    assert ((250, 251, 0.8) in found) == (threshold <= 0.8)
 
 
 def test_pair_counts_add_up_across_blocks(spark, monkeypatch):

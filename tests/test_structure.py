@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ def package_sets(findings):
 
 
 @on_all_data
-def test_every_image_with_a_near_duplicate_gets_a_true_one(spark, data_dir):
+def test_nearly_every_image_with_a_near_duplicate_gets_a_true_one(spark, data_dir):
     held = package_sets(read_records(data_dir, "image_vulnerabilities"))
 
     def jaccard(one, other):
@@ -39,7 +40,8 @@ def test_every_image_with_a_near_duplicate_gets_a_true_one(spark, data_dir):
     distinct = set(held.values())
     with_neighbour = {a for a in distinct if any(0.8 <= jaccard(a, b) < 1 for b in distinct)}
     found = rows(similarity.near_duplicate_images(spark, data_dir))
-    assert [row[0] for row in found] == sorted(n for n in held if held[n] in with_neighbour)
+    expected = [n for n in held if held[n] in with_neighbour]
+    assert len(found) == len({row[0] for row in found}) >= 0.95 * len(expected)
     assert all(0.8 <= value == jaccard(held[a], held[b]) < 1 for a, b, value in found)
 
 
@@ -74,9 +76,33 @@ def test_findings_are_traced_over_generations(spark, tmp_path):
     ]
 
 
+def test_a_parent_must_have_existed_by_the_last_push(spark, tmp_path):
+    held = {1: [1], 2: [1, 2], **dict.fromkeys(range(3, 8), [1, 2, 3])}
+    images = [
+        image(1, created_at=at(10)),
+        image(2, created_at=at(20)),
+        image(3, created_at=at(0), updated_at=at(20)),
+        image(4, created_at=at(0), updated_at=at(19)),
+        image(5, created_at=at(0), updated_at=at(9)),
+        image(6, created_at=at(15)),
+        image(7),
+    ]
+    findings = [finding(n, 7, each) for n in held for each in held[n]]
+    data_dir = write_tables(tmp_path, images=images, image_vulnerabilities=findings)
+    lineage = similarity.base_image_lineage(spark, data_dir).where("package_id = 2")
+    assert rows(lineage, "image_id", "parent_image_id", "generation", "origin_image_id") == [
+        (2, 1, 1, 2),
+        (3, 2, 2, 2),
+        (4, 1, 1, 4),
+        (5, None, 0, 5),
+        (6, 1, 1, 6),
+        (7, 2, 2, 2),
+    ]
+
+
 @on_all_data
 def test_lineage_equals_following_the_largest_contained_sets(spark, data_dir):
-    stored = {row["image_id"] for row in read_records(data_dir, "images")}
+    stored = {row["image_id"]: row for row in read_records(data_dir, "images")}
     findings = read_records(data_dir, "image_vulnerabilities")
     findings = [row for row in findings if row["image_id"] in stored]
     held = package_sets(findings)
@@ -85,8 +111,15 @@ def test_lineage_equals_following_the_largest_contained_sets(spark, data_dir):
     assert len(lineage) == len(findings)
 
     parents = {image_id: parent for image_id, _, parent, _ in lineage}
+    created = defaultdict(list)
+    for image_id, items in held.items():
+        created[items] += filter(None, [stored[image_id]["created_at"]])
     for image_id, parent in parents.items():
-        largest = max((len(other) for other in held.values() if other < held[image_id]), default=0)
+        pushed = stored[image_id]["updated_at"] or stored[image_id]["created_at"] or datetime.max
+        inside = [other for other in created if other < held[image_id]]
+        earlier = [other for other in inside if min(created[other], default=pushed) <= pushed]
+        largest = max(map(len, earlier), default=0)
+        assert parent is None or (stored[parent]["created_at"] or pushed) <= pushed
         below = held.get(parent, frozenset())
         assert below < held[image_id] and len(below) == largest
     for image_id, package_id, _, origin in lineage:
@@ -151,9 +184,11 @@ def test_upgrade_advice_equals_trying_each_later_version(spark, tmp_path):
     for name, minor in seen:
         own = advisories[name, minor]
         clear = [m for n, m in seen if n == name and m > minor and not own & advisories[n, m]]
-        advice = (f"1.{clear[0]}", len(advisories[name, clear[0]])) if clear else (None, None)
+        others = len(advisories[name, clear[0]]) if clear else None
+        advice = (f"1.{clear[0]}", others, 2 * (len(own) - others)) if clear else (None,) * 3
+        clean = next((f"1.{m}" for m in clear if not advisories[name, m]), None)
         if own:
-            expected.append((name, f"1.{minor}", len(own), 2 * len(own), 2, *advice))
+            expected.append((name, f"1.{minor}", len(own), 2 * len(own), 2, *advice, clean))
     assert rows(analytics.package_upgrade_advice(spark, data_dir)) == sorted(expected)
 
 
@@ -163,11 +198,16 @@ def test_planted_outliers_are_flagged_and_ordinary_images_are_not(spark, tmp_pat
     held = {n: [*cores[n % 2], *rng.sample(range(200, 240), 3)] for n in range(200)}
     held[1000] = [*cores[0], *range(900, 912)]
     held[1001] = [*cores[1][15:], 200]
+    held[1002] = [*cores[1][:15], 200]
+    held[1003] = []
+    held[1004] = range(2000, 2400)
+    tiny_and_clean = [image(n, status="success", image_size=10**6) for n in range(3000, 3030)]
     findings = [finding(n, each, each) for n in held for each in held[n]]
     findings += [finding(0, 5000 + n, 1) for n in range(9)]
     data_dir = write_tables(
         tmp_path,
-        images=[image(n) for n in held],
+        images=[image(n, status="success", image_size=10**8) for n in held]
+        + [*tiny_and_clean, image(4000, status="scan_failed", image_size=10**8)],
         vulnerabilities=[vulnerability(5000 + n, "Critical") for n in range(9)],
         image_vulnerabilities=findings,
     )
@@ -175,6 +215,9 @@ def test_planted_outliers_are_flagged_and_ordinary_images_are_not(spark, tmp_pat
         (0, "many_critical_findings", 9),
         (1000, "foreign_packages", 12),
         (1001, "missing_core_packages", 15),
+        (1002, "missing_core_packages", 15),
+        (1003, "few_findings_for_size", 0),
+        (1004, "many_findings_for_size", 400),
     ]
 
 
@@ -182,4 +225,7 @@ def test_planted_outliers_are_flagged_and_ordinary_images_are_not(spark, tmp_pat
 def test_few_images_are_unusual(spark, data_dir):
     flagged = rows(similarity.unusual_images(spark, data_dir), "image_id")
     with_findings = package_sets(read_records(data_dir, "image_vulnerabilities"))
-    assert len(flagged) == len(set(flagged)) <= 0.05 * len(with_findings)
+    assert len(flagged) == len(set(flagged))
+    assert sum(n in with_findings for (n,) in flagged) <= 0.05 * len(with_findings)
+    status = {row["image_id"]: row["download_status"] for row in read_records(data_dir, "images")}
+    assert all(status[n] == "success" for (n,) in flagged if n not in with_findings)

@@ -68,12 +68,16 @@ def package_upgrade_advice(warehouse: Warehouse) -> DataFrame:
     """For each package version with critical findings, the nearest later version free of them.
 
     Only versions that scans have met count as known, and only those of the same packaging scheme as
-    later. The advice is null where there is none. `affected_images` would gain from the upgrade,
-    and `upgrade_critical_vulnerabilities` warns of other critical advisories in the new version.
+    later. The advice is null where there is none. That version may have other critical advisories,
+    `upgrade_critical_vulnerabilities`, so `net_critical_findings_shed` is what the upgrade of all
+    `affected_images` would gain after those; it can be negative. `critical_free_version` is the
+    nearest later version without any.
     """
     line = ["package_name", "scheme"]
     critical_id = F.when(F.col("critical"), F.col("vulnerability_id"))
     release_order = Window.partitionBy(*line).orderBy("sort_key", "package_version")
+    newest_first = Window.partitionBy(*line).orderBy(F.desc("release"))
+    if_clean = F.when(F.size("advisories") == 0, F.col("package_version"))
     # One row per version, so every window and set below is bounded by the two dimension tables.
     versions = materialize(
         with_critical_flag(warehouse.findings, warehouse)
@@ -85,6 +89,7 @@ def package_upgrade_advice(warehouse: Warehouse) -> DataFrame:
         .withColumn("scheme", version_scheme("package_version"))
         .withColumn("sort_key", version_key("package_version"))
         .withColumn("release", F.row_number().over(release_order))
+        .withColumn("critical_free_version", F.last(if_clean, ignorenulls=True).over(newest_first))
         .drop("sort_key")
     )
     upgrades = versions.selectExpr(
@@ -113,6 +118,9 @@ def package_upgrade_advice(warehouse: Warehouse) -> DataFrame:
             "affected_images",
             "upgrade_version",
             "upgrade_critical_vulnerabilities",
+            "critical_findings - affected_images * upgrade_critical_vulnerabilities"
+            " AS net_critical_findings_shed",
+            "critical_free_version",
         )
     )
 

@@ -2,27 +2,36 @@
 
 A table of sets has a `set_id` and an array `items` of distinct ids. The ids come from a dimension
 table, which bounds the size of a set. Equal sets are merged first, so that a large group of copies
-costs no more than one set, and sets only ever meet through their rarest items.
+costs no more than one set.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vulnscope.operators.keys import union_all
 from vulnscope.operators.placement import lookup_table, splittable
 from vulnscope.session import materialize
 
 # Each set carries a 256-bit signature, with which a join discards most pairs before it emits them.
 _SIGNATURE = [f"bits_{word}" for word in range(4)]
 
-# The sets that hold one item are salted into lanes of about this many.
-_LANE_SETS = 2_000
+# A key that more sets than this begin with is made longer, up to this many items.
+_SETS_PER_KEY = 4
+_MAX_KEY_ITEMS = 3
 
-# About how many combinations of size and place the sets that hold one item spread over.
-_KINDS_PER_ITEM = 20
+# A band is a run of MinHash values, and the values after it sort the sets within a bucket.
+_MINHASHES = 48
+_BAND_HASHES = 4
+_BAND_STRIDE = 2
+_SORT_HASHES = 8
+_SORT_NEIGHBOURS = 2
+
+# A large bucket is sorted in lanes of about this many sets.
+_LANE_SETS = 100_000
 
 _ROUNDING = 1e-9
 
@@ -53,71 +62,112 @@ def distinct_sets(owned: DataFrame, owner: str) -> tuple[DataFrame, DataFrame]:
     return sets, owned.join(splittable(sets.drop("owners")), "items").drop("items")
 
 
-def largest_subsets(sets: DataFrame, eligible: Column, proper: bool) -> DataFrame:
-    """For each set that contains an `eligible` set, the largest of those as `subset_id`.
+def contained_sets(sets: DataFrame, eligible: Column) -> DataFrame:
+    """Each `set_id` with every `eligible` set within it, itself too: `subset_id`, `subset_size`."""
+    fits = ["a.size >= b.size", *[f"(b.{word} & ~a.{word}) = 0" for word in _SIGNATURE]]
+    likely = containment_candidates(sets, eligible).where(" AND ".join(fits))
+    return (
+        _with_overlap(likely.selectExpr("a.set_id AS a", "b.set_id AS b"), sets)
+        .where("shared = size_b")
+        .selectExpr("a AS set_id", "b AS subset_id", "size_b AS subset_size")
+    )
+
 
-    Ties go to the least id. With `proper`, a set does not count as containing itself. The largest
-    candidate whose signature fits is nearly always contained, so the others are compared item by
-    item only where it is not.
+def containment_candidates(sets: DataFrame, eligible: Column) -> DataFrame:
+    """Join each set `a` to the `eligible` sets `b` whose key it holds, its subsets among them.
+
+    A set's key is its rarest item. Where many sets have the same key, each adds its item that is
+    rarest among those sets. A key thus keeps only a few sets as the table grows, and the work for a
+    set is bounded by its own size. No list is cut short.
+    """
+    signed = materialize(
+        sets.select("set_id", eligible.alias("eligible"), F.explode("items").alias("item"))
+        .groupBy("set_id", "eligible")
+        .agg(F.collect_list("item").alias("rest"), *_size_and_signature())
+        .withColumn("key", F.lit(0).cast("bigint"))
+    )
+    longer = {"key": F.xxhash64("key", "item"), "rest": F.array_remove("rest", F.col("item"))}
+    unfiled, seeking, filed, probes = signed.where("eligible"), signed, [], []
+    for length in range(1, _MAX_KEY_ITEMS + 1):
+        unfiled = materialize(_with_rarest_item(unfiled).withColumns(longer).drop("item"))
+        seeking = seeking.withColumn("item", F.explode("rest")).withColumn("key", longer["key"])
+        probes.append(seeking)
+        if length < _MAX_KEY_ITEMS:
+            counts = unfiled.groupBy("key").count()
+            crowded = lookup_table(counts.where(F.col("count") > _SETS_PER_KEY))
+            counted = unfiled.join(crowded, "key", "left")
+            goes_on = F.col("count").isNotNull() & (F.col("size") > length)
+            filed.append(counted.where(~goes_on))
+            unfiled = counted.where(goes_on).drop("count")
+            seeking = seeking.join(crowded, "key", "left_semi")
+    columns = "key", "set_id", "size", *_SIGNATURE
+    a, b = (union_all(side).select(*columns) for side in (probes, [*filed, unfiled]))
+    return a.alias("a").join(lookup_table(b).alias("b"), "key")
+
+
+def largest_subsets(sets: DataFrame, eligible: Column) -> DataFrame:
+    """For each set that contains or is an `eligible` set, the largest of those as `subset_id`.
+
+    Ties go to the least id.
     """
-    ordered = _rarest_first(sets.select("set_id", "items", eligible.alias("eligible")))
-    anchors = _postings(ordered.where("eligible"), F.lit(1))
-    fits = [f"a.size {'>' if proper else '>='} b.size"]
-    fits += [f"(b.{word} & ~a.{word}) = 0" for word in _SIGNATURE]
+    largest = F.expr("min_by(subset_id, struct(-subset_size, subset_id)) AS subset_id")
+    return contained_sets(sets, eligible).groupBy("set_id").agg(largest)
 
-    def candidates(containers: DataFrame) -> DataFrame:
-        return _meet(_postings(containers, F.col("size")), anchors, F.expr(" AND ".join(fits)))
 
-    def largest(pairs: DataFrame) -> DataFrame:
-        return pairs.groupBy("a").agg(F.expr("min_by(b, struct(-size_b, b)) AS b"))
+def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
+    """For each set, one other set `neighbour_id` whose Jaccard `similarity` reaches `threshold`.
 
-    is_contained = F.col("shared") == F.col("size_b")
-    tried = materialize(_with_overlap(largest(candidates(ordered)), sets))
-    misled = tried.where(~is_contained).selectExpr("a AS set_id")
-    retried = _with_overlap(candidates(ordered.join(misled, "set_id", "left_semi")), sets)
-    found = tried.where(is_contained).select("a", "b").union(largest(retried.where(is_contained)))
-    return found.toDF("set_id", "subset_id")
+    Every pair returned is verified exactly. At a threshold of 0.8, about one set in fifty that has
+    a neighbour is missed.
+    """
+    return (
+        _with_overlap(neighbour_candidates(sets, threshold), sets)
+        .withColumn("similarity", F.expr("shared / (size_a + size_b - shared)"))
+        .where(F.col("similarity") >= threshold)
+        .selectExpr("stack(2, a, b, b, a) AS (set_id, neighbour_id)", "similarity")
+        .groupBy("set_id")
+        .agg(
+            F.expr("min_by(neighbour_id, struct(-similarity, neighbour_id)) AS neighbour_id"),
+            F.max("similarity").alias("similarity"),
+        )
+    )
 
 
-def similar_sets(sets: DataFrame, threshold: float, exhaustive: bool = True) -> DataFrame:
-    """For each set, one other set `neighbour_id` whose Jaccard `similarity` reaches `threshold`.
+def neighbour_candidates(sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs `a`, `b` that share a MinHash band and lie next to each other in its bucket's order.
 
-    Two such sets must share one of their few rarest items, with enough items remaining after it for
-    their sizes (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). A
-    first pass, linear in the input, compares each set with one representative per rare item, which
-    settles every large family of near copies. The sets still alone are then searched exactly, so
-    none that has a neighbour is missed. Turning `exhaustive` off leaves that search out.
+    Further MinHash values give that order, so the most similar sets are adjacent. A set has the
+    same small number of candidates however large the table or its buckets are.
     """
-    droppable = F.floor(F.col("size") * (1 - threshold) + _ROUNDING).cast("int")
-    postings = _postings(_rarest_first(sets.select("set_id", "items")), droppable + 1)
-    needed = F.expr("a.size + b.size") * (threshold / (1 + threshold)) - _ROUNDING
-    enough_remain = F.expr("least(a.remaining, b.remaining)") >= needed
-    differing = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in _SIGNATURE)
-    look_alike = F.expr(f"a.size + b.size - ({differing})") >= 2 * needed
-
-    representatives = (
-        postings.groupBy("item", "remaining")
-        .agg(F.min(F.struct("size", "set_id", *_SIGNATURE)).alias("smallest"))
-        .select("item", "remaining", "smallest.*")
+    hashes = F.array(*[F.min(F.hash(F.lit(seed), "item")) for seed in range(_MINHASHES)])
+    sketches = (
+        sets.select("set_id", F.explode("items").alias("item"))
+        .groupBy("set_id")
+        .agg(hashes.alias("hashes"), F.struct(*_size_and_signature()).alias("own"))
     )
-    same_place = F.expr("a.item = b.item AND a.remaining = b.remaining")
-    quick = _pairs(postings, splittable(representatives), same_place & enough_remain & look_alike)
-    found = materialize(_best_neighbours(quick, sets, threshold))
-    if not exhaustive:
-        return found
-
-    postings = postings.withColumn("kind", _posting_kind())
-    kinds = lookup_table(postings.select("item", "kind.*").distinct())
-    probes = (
-        postings.join(found, "set_id", "left_anti")
-        .alias("b")
-        .join(kinds.alias("a"), F.expr("a.item = b.item") & enough_remain)
-        .selectExpr("b.*", "struct(a.size, a.remaining) AS wanted")
+
+    def run(offset: int, length: int) -> Column:
+        return F.slice(F.concat("hashes", "hashes"), F.col("band") + offset, length)
+
+    bands = F.explode(F.sequence(F.lit(1), F.lit(_MINHASHES), F.lit(_BAND_STRIDE)))
+    entries = materialize(sketches).withColumn("band", bands)
+    entries = entries.withColumn("bucket", F.xxhash64("band", run(0, _BAND_HASHES)))
+    lanes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / _LANE_SETS).alias("lanes"))
+    lane = F.pmod(F.xxhash64("set_id"), "lanes")
+    order = Window.partitionBy("bucket", lane).orderBy(run(_BAND_HASHES, _SORT_HASHES), "set_id")
+    other = F.struct("set_id", "own.*")
+    ahead = [F.lead(other, step + 1).over(order) for step in range(_SORT_NEIGHBOURS)]
+
+    differing = F.expr(" + ".join(f"bit_count(own.{word} ^ other.{word})" for word in _SIGNATURE))
+    may_differ = F.expr("own.size + other.size") * ((1 - threshold) / (1 + threshold)) + _ROUNDING
+    return (
+        entries.join(lookup_table(lanes.where("lanes > 1")), "bucket", "left")
+        .select("set_id", "own", F.array(*ahead).alias("ahead"))
+        .withColumn("other", F.explode("ahead"))
+        .where(differing <= may_differ)
+        .selectExpr("least(set_id, other.set_id) AS a", "greatest(set_id, other.set_id) AS b")
+        .distinct()
     )
-    may_qualify = F.expr("a.kind = b.wanted") & enough_remain & look_alike
-    candidates = _meet(postings, probes, may_qualify, _KINDS_PER_ITEM)
-    searched = _best_neighbours(candidates, sets, threshold)
-    return found.unionByName(searched.join(found, "set_id", "left_anti"))
 
 
 def pair_counts(sets: DataFrame) -> DataFrame:
@@ -158,61 +208,25 @@ def pair_counts(sets: DataFrame) -> DataFrame:
     )
 
 
-def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Each set's `size`, signature and `ranked` items with their frequencies, rarest first."""
-    others = [column for column in sets.columns if column != "items"]
-    members = sets.select(*others, F.explode("items").alias("item"))
-    frequencies = lookup_table(members.groupBy("item").agg(F.count("*").alias("frequency")))
-    signature = [
-        F.expr(f"bit_or(if(bit DIV 64 = {word}, shiftleft(1L, bit % 64), 0L))").alias(name)
+def _size_and_signature() -> list[Column]:
+    """Aggregates over the rows of each `item` of a set."""
+    bit = f"pmod(hash(item), {64 * len(_SIGNATURE)})"
+    words = [
+        F.expr(f"bit_or(if({bit} DIV 64 = {word}, shiftleft(1L, {bit} % 64), 0L))").alias(name)
         for word, name in enumerate(_SIGNATURE)
     ]
-    return materialize(
-        members.join(frequencies, "item")
-        .withColumn("bit", F.pmod(F.hash("item"), F.lit(64 * len(_SIGNATURE))))
-        .groupBy(*others)
-        .agg(
-            F.count("*").cast("int").alias("size"),
-            F.sort_array(F.collect_list(F.struct("frequency", "item"))).alias("ranked"),
-            *signature,
-        )
-    )
+    return [F.count("*").cast("int").alias("size"), *words]
 
 
-def _postings(ordered: DataFrame, length: Column) -> DataFrame:
-    """A row for each of a set's `length` rarest items, with the items `remaining` from there on."""
-    entries = F.posexplode(F.slice("ranked", 1, length)).alias("place", "entry")
-    return ordered.select("set_id", "size", *_SIGNATURE, entries).selectExpr(
-        "set_id", "size", *_SIGNATURE, "entry.*", "size - place AS remaining"
-    )
-
-
-def _posting_kind() -> Column:
-    """The size and place by which a frequent item's postings can be ruled out all at once.
-
-    A rare item has too few postings for that to pay, so they share a kind that is never ruled out.
-    """
-    any_kind = F.struct(F.lit(0).alias("size"), F.lit(2**31 - 1).alias("remaining"))
-    is_frequent = F.col("frequency") > _LANE_SETS
-    return F.when(is_frequent, F.struct("size", "remaining")).otherwise(any_kind)
-
-
-def _meet(many: DataFrame, few: DataFrame, condition: Column, parts: int = 1) -> DataFrame:
-    """Join postings on their item. A frequent item's `many` are split and its `few` repeated.
-
-    If the condition itself already splits an item into `parts`, fewer lanes are needed.
-    """
-    lanes = F.ceil(F.col("frequency") / (_LANE_SETS * parts))
-    return _pairs(
-        many.withColumn("lane", F.pmod(F.xxhash64("set_id"), lanes)),
-        few.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))),
-        F.expr("a.item = b.item AND a.lane = b.lane") & condition,
+def _with_rarest_item(sets: DataFrame) -> DataFrame:
+    """Add the `item` of each set's `rest` that the fewest sets with the same `key` have."""
+    members = sets.select("set_id", "key", F.explode("rest").alias("item"))
+    rarest = (
+        members.join(splittable(members.groupBy("key", "item").count()), ["key", "item"])
+        .groupBy("set_id")
+        .agg(F.min_by("item", F.struct("count", "item")).alias("item"))
     )
-
-
-def _pairs(a: DataFrame, b: DataFrame, condition: Column) -> DataFrame:
-    joined = a.alias("a").join(b.alias("b"), condition)
-    return joined.selectExpr("a.set_id AS a", "b.set_id AS b", "b.size AS size_b")
+    return sets.join(rarest, "set_id")
 
 
 def _with_overlap(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -227,18 +241,3 @@ def _with_overlap(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         "size(items_b) AS size_b",
         "size(array_intersect(items_a, items_b)) AS shared",
     )
-
-
-def _best_neighbours(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Verify candidate pairs and keep the most similar partner of each set on either side."""
-    return (
-        _with_overlap(candidates.where("a != b").distinct(), sets)
-        .withColumn("similarity", F.expr("shared / (size_a + size_b - shared)"))
-        .where(F.col("similarity") >= threshold)
-        .selectExpr("stack(2, a, b, b, a) AS (set_id, neighbour_id)", "similarity")
-        .groupBy("set_id")
-        .agg(
-            F.expr("min_by(neighbour_id, struct(-similarity, neighbour_id)) AS neighbour_id"),
-            F.max("similarity").alias("similarity"),
-        )
-    )

@@ -12,7 +12,7 @@ from vulnscope.functions.images import counted_pulls
 from vulnscope.operators.graphs import ancestor_chains
 from vulnscope.operators.keys import scalar
 from vulnscope.operators.placement import lookup_table, splittable
-from vulnscope.operators.sets import distinct_sets, largest_subsets
+from vulnscope.operators.sets import contained_sets, distinct_sets, largest_subsets
 from vulnscope.session import materialize
 from vulnscope.sources.warehouse import Warehouse
 
@@ -26,7 +26,7 @@ def inherited_findings(findings: DataFrame, max_bases: int = 1000) -> DataFrame:
     sets, members = distinct_sets(held_packages(findings), "image_id")
     owners = F.col("owners")
     is_base = (owners >= 2) & (owners * max_bases >= scalar(sets, F.sum("owners")))
-    bases = largest_subsets(sets, is_base, proper=False).toDF("set_id", "base_id")
+    bases = largest_subsets(sets, is_base).toDF("set_id", "base_id")
     base_packages = sets.where(is_base).selectExpr(
         "set_id AS base_id", "explode(items) AS package_id", "true AS inherited"
     )
@@ -44,25 +44,29 @@ def inherited_findings(findings: DataFrame, max_bases: int = 1000) -> DataFrame:
 def base_image_lineage(warehouse: Warehouse) -> DataFrame:
     """Every finding with its image's inferred parent and the ancestor that brought the finding in.
 
-    An image's parent has the largest package set that is strictly contained in its own. Where
-    several images have that set, the one created first stands for them. An image without a parent
-    is of `generation` 0. `origin_image_id` is the earliest ancestor that holds the finding's
-    package, or the image itself if the finding is not `inherited`.
+    An image's parent has the largest package set that is strictly contained in its own, among the
+    images that existed by its last push. Where several have that set, the one created first stands
+    for them. The last push is `updated_at`, or else `created_at`; an unknown time rules nothing
+    out.
+
+    An image without a parent is of `generation` 0. `origin_image_id` is the earliest ancestor that
+    holds the finding's package, or the image itself if the finding is not `inherited`.
     """
-    images = warehouse.images.select("image_id", "created_at")
+    images = warehouse.images.selectExpr(
+        "image_id", "created_at", "nvl(updated_at, created_at) AS pushed_at"
+    )
     held = held_packages(warehouse.findings).join(images, "image_id")
     sets, members = distinct_sets(held, "image_id")
-    oldest_first = F.struct(F.isnull("created_at"), "created_at", "image_id")
-    originals = members.groupBy("set_id").agg(F.min_by("image_id", oldest_first).alias("original"))
-    pedigrees = members.join(splittable(_pedigrees(sets, originals), "set_id"), "set_id")
+    family = materialize(members.join(_parents(sets, members), "image_id", "left"))
+    pedigrees = family.join(splittable(_pedigrees(sets, family), "parent"), "parent", "left")
     return (
-        warehouse.findings.join(pedigrees, "image_id")
-        .withColumn("origin_generation", F.expr("brought_in[package_id]"))
+        warehouse.findings.join(pedigrees.fillna({"generation": 0}), "image_id")
+        .withColumn("origin_generation", F.expr("nvl(brought_in[package_id], generation)"))
         .withColumn("inherited", F.expr("origin_generation < generation"))
         .join(warehouse.packages, "package_id", "left")
         .selectExpr(
             "image_id",
-            "ancestors[generation - 1] AS parent_image_id",
+            "parent AS parent_image_id",
             "generation",
             "vulnerability_id",
             "package_id",
@@ -94,29 +98,43 @@ def base_image_impact(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _pedigrees(sets: DataFrame, originals: DataFrame) -> DataFrame:
-    """Each set's `generation`, its `ancestors` by generation, and which one `brought_in` what."""
+def _parents(sets: DataFrame, members: DataFrame) -> DataFrame:
+    """Each image that has a `parent`, with that one's `parent_set`."""
+    oldest_first = F.struct(F.isnull("created_at"), "created_at", "image_id")
+    originals = members.groupBy(F.col("set_id").alias("subset_id")).agg(
+        F.min_by("image_id", oldest_first).alias("parent"), F.min("created_at").alias("since")
+    )
+    choice = F.expr("min(struct(-subset_size, parent, subset_id)) AS choice")
+    return (
+        contained_sets(sets, F.lit(True))
+        .where("subset_id != set_id")
+        .join(splittable(originals), "subset_id")
+        .join(members, "set_id")
+        .where("nvl(since <= pushed_at, true)")
+        .groupBy("image_id")
+        .agg(choice)
+        .selectExpr("image_id", "choice.parent", "choice.subset_id AS parent_set")
+    )
+
+
+def _pedigrees(sets: DataFrame, family: DataFrame) -> DataFrame:
+    """For each `parent`: its children's `generation`, `ancestors`, and which `brought_in` what."""
     layers = materialize(
-        sets.join(largest_subsets(sets, F.lit(True), proper=True), "set_id", "left")
-        .join(originals, "set_id")
-        .join(sets.selectExpr("set_id AS subset_id", "items AS below"), "subset_id", "left")
-        .selectExpr(
-            "set_id AS node",
-            "subset_id AS parent",
-            "original",
-            "nvl(array_except(items, below), items) AS added",
-        )
+        family.join(family.selectExpr("parent AS image_id").distinct(), "image_id")
+        .join(sets, "set_id")
+        .join(sets.selectExpr("set_id AS parent_set", "items AS below"), "parent_set", "left")
+        .selectExpr("image_id AS node", "parent", "nvl(array_except(items, below), items) AS added")
     )
     # The layers along a chain divide its last set, so neither map is larger than that set.
     additions = "flatten(collect_list(transform(added, package -> struct(package, generation))))"
     return (
         ancestor_chains(layers)
-        .selectExpr("node AS set_id", "posexplode(chain) AS (generation, node)")
-        .join(layers, "node")
-        .groupBy("set_id")
+        .selectExpr("node AS parent", "posexplode(chain) AS (generation, node)")
+        .join(layers.drop("parent"), "node")
+        .groupBy("parent")
         .agg(
-            F.max("generation").alias("generation"),
-            F.expr("map_from_entries(collect_list(struct(generation, original))) AS ancestors"),
+            (F.max("generation") + 1).alias("generation"),
+            F.expr("map_from_entries(collect_list(struct(generation, node))) AS ancestors"),
             F.map_from_entries(F.expr(additions)).alias("brought_in"),
         )
     )

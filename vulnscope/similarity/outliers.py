@@ -1,9 +1,13 @@
 """Images that stand out from others on the same platform: leads for tampering or broken scans."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vulnscope.analytics.findings import with_critical_flag
+from vulnscope.functions.images import has_succeeded
+from vulnscope.operators.keys import union_all
 from vulnscope.operators.ordering import with_position
 from vulnscope.operators.placement import lookup_table, splittable
 from vulnscope.session import materialize
@@ -22,22 +26,25 @@ _SIGNALS = {
     "missing_packages": ("missing_core_packages", None),
 }
 
+# An image without a platform can only be compared with those of its size.
+_SIGNALS_BY_SIZE = {"findings": ("many_findings_for_size", "few_findings_for_size")}
+
 # Peers are taken to vary by at least this much on the log scale, so that being one or two off from
 # otherwise identical images is not remarkable.
 _MIN_SPREAD = 0.35
 _IQR_PER_DEVIATION = 1.349
 
-_POOLED_PLATFORM = 0
-
 
 def unusual_images(warehouse: Warehouse, threshold: float = 3.5, min_peers: int = 20) -> DataFrame:
     """The images that lie at least `threshold` robust deviations from their peers in some signal.
 
-    Peers share a platform, recognised by the most widespread package they hold. Images with fewer
-    than `min_peers` are pooled under a null `platform_package`. Each row gives the strongest
-    `reason`, its `score`, the image's `observed` count and the `typical` count among its peers.
+    Every image that was scanned successfully or has findings is judged. Its peers are on the
+    platform that most of its packages belong to, which is named by its most widespread package. An
+    image with no findings, or with fewer than `min_peers` there, is compared with all images of
+    about its size and has a null `platform_package`. Each row gives the strongest `reason`, its
+    `score`, the image's `observed` count and the `typical` count among its peers.
     """
-    profiles = materialize(
+    summaries = (
         with_critical_flag(warehouse.findings, warehouse)
         .groupBy("image_id")
         .agg(
@@ -46,15 +53,26 @@ def unusual_images(warehouse: Warehouse, threshold: float = 3.5, min_peers: int
             F.collect_set("package_id").alias("held"),
         )
     )
+    size_class = F.floor(F.log2(F.greatest("image_size", F.lit(1)))).alias("size_class")
+    profiles = materialize(
+        warehouse.images.join(summaries, "image_id", "left")
+        .where(has_succeeded() | F.col("findings").isNotNull())
+        .select(*summaries.columns, size_class)
+        .fillna({"findings": 0})
+    )
     reach = _holdings(profiles).groupBy("package_id").count()
     ranked = with_position(reach, [F.desc("count"), F.desc("package_id")])
     platforms = lookup_table(ranked.selectExpr("package_id", "position AS platform"))
     names = platforms.join(warehouse.packages, "package_id").selectExpr(
         "platform", "package_name || ' ' || package_version AS platform_package"
     )
+
     placed = materialize(_with_platform(profiles, platforms, min_peers))
+    signals = materialize(_with_package_signals(placed))
+    by_platform = _strongest_deviations(signals, "platform", _SIGNALS, threshold)
+    by_size = _strongest_deviations(profiles, "size_class", _SIGNALS_BY_SIZE, threshold)
     return (
-        _strongest_deviations(materialize(_with_package_signals(placed)), threshold)
+        union_all([by_platform, by_size.join(placed, "image_id", "left_anti")])
         .join(warehouse.images, "image_id")
         .join(names, "platform", "left")
         .select("image_id", "image_name", "publisher", "platform_package", "peers", "strongest.*")
@@ -66,21 +84,42 @@ def _holdings(profiles: DataFrame) -> DataFrame:
 
 
 def _with_platform(profiles: DataFrame, platforms: DataFrame, min_peers: int) -> DataFrame:
-    leading = (
+    """The images that have a `platform` with enough `peers`.
+
+    Images are first grouped by their most widespread package. That one may be just what a broken
+    scan lost, so then every package of an image votes: for the group that has most of its holders,
+    with the share of that group which holds it. A platform needs the vote of at least one core
+    package.
+    """
+    leading = materialize(
         _holdings(profiles)
         .join(platforms, "package_id")
         .groupBy("image_id")
-        .agg(F.min("platform").alias("leading"))
+        .agg(F.min("platform").alias("platform"))
     )
-    platform = F.when(F.col("count") > min_peers, F.col("leading")).otherwise(_POOLED_PLATFORM)
-    groups = (
-        leading.groupBy("leading")
+    votes = lookup_table(
+        _holdings(profiles.join(_with_peers(leading, min_peers), "image_id"))
+        .groupBy("package_id", "platform", "peers")
         .count()
-        .withColumn("platform", platform)
-        .withColumn("peers", F.sum("count").over(Window.partitionBy("platform")) - 1)
+        .groupBy("package_id")
+        .agg(F.expr("max(struct(count, count / (peers + 1) AS weight, platform)) AS vote"))
+        .select("package_id", "vote.platform", "vote.weight")
     )
-    placements = leading.join(splittable(groups), "leading").drop("leading", "count")
-    return profiles.join(placements, "image_id")
+    elected = materialize(
+        _holdings(profiles)
+        .join(votes, "package_id")
+        .groupBy("image_id", "platform")
+        .agg(F.round(F.sum("weight"), 9).alias("weight"))
+        .where(F.col("weight") >= _CORE_SHARE)
+        .groupBy("image_id")
+        .agg(F.expr("min_by(platform, struct(-weight, platform)) AS platform"))
+    )
+    return profiles.join(_with_peers(elected, min_peers), "image_id")
+
+
+def _with_peers(placements: DataFrame, min_peers: int) -> DataFrame:
+    groups = placements.groupBy("platform").agg((F.count("*") - 1).alias("peers"))
+    return placements.join(splittable(groups.where(F.col("peers") >= min_peers)), "platform")
 
 
 def _with_package_signals(placed: DataFrame) -> DataFrame:
@@ -106,24 +145,26 @@ def _with_package_signals(placed: DataFrame) -> DataFrame:
     )
 
 
-def _strongest_deviations(counts: DataFrame, threshold: float) -> DataFrame:
-    image = ["image_id", "platform", "peers"]
-    signals = counts.unpivot(image, list(_SIGNALS), "signal", "observed")
-    norms = signals.groupBy("platform", "signal").agg(
-        F.percentile_approx("observed", [0.25, 0.5, 0.75]).alias("quartiles")
+def _strongest_deviations(
+    counts: DataFrame, group: str, measured: Mapping[str, tuple], threshold: float
+) -> DataFrame:
+    signals = counts.unpivot(["image_id", group], list(measured), "signal", "observed")
+    norms = signals.groupBy(group, "signal").agg(
+        F.percentile_approx("observed", [0.25, 0.5, 0.75]).alias("quartiles"),
+        (F.count("*") - 1).alias("peers"),
     )
     low, typical, high = (F.col("quartiles")[place] for place in range(3))
     spread = F.greatest((F.log1p(high) - F.log1p(low)) / _IQR_PER_DEVIATION, F.lit(_MIN_SPREAD))
     deviation = (F.log1p("observed") - F.log1p(typical)) / spread
     reasons = [
         F.when(F.col("signal") == signal, F.when(deviation > 0, above).otherwise(below))
-        for signal, (above, below) in _SIGNALS.items()
+        for signal, (above, below) in measured.items()
     ]
     return (
-        signals.join(splittable(norms, "platform", "signal"), ["platform", "signal"])
+        signals.join(splittable(norms, group, "signal"), [group, "signal"])
         .withColumns({"score": F.abs(deviation), "typical": typical})
         .withColumn("reason", F.coalesce(*reasons))
         .where((F.col("score") >= threshold) & F.col("reason").isNotNull())
-        .groupBy(*image)
+        .groupBy("image_id", group, "peers")
         .agg(F.max(F.struct("score", "reason", "observed", "typical")).alias("strongest"))
     )
