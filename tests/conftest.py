@@ -1,13 +1,10 @@
 """The Spark session and the data folders that the tests share."""
 
-import os
-from pathlib import Path
-
 import pytest
 from hypothesis import settings
 
 from tests import samples
-from tests.support import write_tables
+from tests.support import data_folder, write_tables
 from vulnscope import build_session
 
 settings.register_profile("spark", max_examples=5, deadline=None, derandomize=True, database=None)
@@ -59,12 +56,12 @@ def many_tasks(configure):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -8,7 +8,17 @@ import json
 import random
 from datetime import datetime, timedelta
 
-from tests.support import attempt, finding, image, listing, match, package, scan, vulnerability
+from tests.support import (
+    advisory_range,
+    attempt,
+    finding,
+    image,
+    listing,
+    match,
+    package,
+    scan,
+    vulnerability,
+)
 
 # The last two sort differently by code point than by UTF-16 unit.
 TEXTS = ["", " ", "acme", "ACME", "acme ", "café", "café", "～", "\U0001f433"]
@@ -29,7 +39,7 @@ SKIPPED_HOUR = datetime(2024, 3, 10, 2, 30, 0, 1)
 
 
 def awkward_tables(seed=7):
-    """All seven tables, as lists of records by table name."""
+    """All eight tables, as lists of records by table name."""
     rng = random.Random(seed)
     names = TEXTS + [f"{rng.choice(TEXTS)}{n}/app{n % 9}" for n in range(110)]
     names += ["a/b/c", "/x", "y/"]
@@ -52,9 +62,16 @@ def awkward_tables(seed=7):
         "packages": packages,
         "image_vulnerabilities": [row for each in image_ids for row in _findings(rng, each)],
         "scan_metadata": [row for each in image_ids for row in _scans(rng, each)],
+        "advisory_ranges": [_advisory_range(rng, vulnerabilities) for _ in range(150)],
     }
 
 
+def _advisory_range(rng, vulnerabilities):
+    name = rng.choice([row["vulnerability_name"] for row in vulnerabilities[:12]] + ["NEW"])
+    introduced, fixed = rng.choices([None, "0", *[f"1.{n}" for n in range(0, 30, 3)]], k=2)
+    return advisory_range(name, rng.choice([*TEXTS, "unknown"]), introduced, fixed)
+
+
 def _time(rng):
     elapsed = timedelta(days=rng.randrange(1200), seconds=rng.random() * 9e4)
     ordinary = datetime(2021, 1, 1) + elapsed

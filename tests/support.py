@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
@@ -11,10 +12,29 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from vulnscope.schemas import SCAN_ATTEMPTS, SEVERITY_COUNTERS, SOURCE_CATALOG, WAREHOUSE_TABLES
+from vulnscope.schemas import (
+    ADVISORY_RANGES,
+    SCAN_ATTEMPTS,
+    SEVERITY_COUNTERS,
+    SOURCE_CATALOG,
+    WAREHOUSE_TABLES,
+)
 from vulnscope.session import run_together
+from vulnscope.sources.store import Store
 
-SCHEMAS = {"source_catalog": SOURCE_CATALOG, "scan_attempts": SCAN_ATTEMPTS, **WAREHOUSE_TABLES}
+SCHEMAS = {
+    "source_catalog": SOURCE_CATALOG,
+    "scan_attempts": SCAN_ATTEMPTS,
+    "advisory_ranges": ADVISORY_RANGES,
+    **WAREHOUSE_TABLES,
+}
+
+
+def data_folder(name):
+    """One of the supplied folders of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
 def at(minutes):
@@ -64,6 +84,10 @@ def scan(image_id, scanned_at, total=0, **counters):
     return {**key, "total_vulnerabilities": total, **zeros, **counters}
 
 
+def advisory_range(name, package_name, introduced=None, fixed=None):
+    return dict(zip(ADVISORY_RANGES.names, (name, package_name, introduced, fixed)))
+
+
 def match(name, severity="High", package_name="zlib", version="1.0", fix_state="fixed"):
     return {
         "vulnerability": {"id": name, "severity": severity, "fix": {"state": fix_state}},
@@ -100,6 +124,11 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def updatable(spark, data_dir):
+    """A new location that continues the plain tables of a data folder, for jobs to update."""
+    return Store.for_update(spark, data_dir, f"{data_dir}/audit").location
+
+
 def read_records(data_dir, table):
     return pq.read_table(Path(data_dir) / f"{table}.parquet").to_pylist()
 
@@ -121,8 +150,8 @@ def on_all_data(test):
 def run_sql(data_dir, statement):
     """The result of a DuckDB statement over a data folder, as an Arrow table."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return pa.table(connection.sql(statement))
 
 

@@ -15,7 +15,7 @@ def test_a_query_prints_its_first_rows(spark, awkward_dir, capsys):
 def test_a_job_takes_options_and_saves_its_result(spark, tmp_path):
     location = write_tables(tmp_path / "tables", images=[image(n, pull_count=n) for n in range(5)])
     options = ["--batch-size", "2", "--save-to", f"{tmp_path}/claimed"]
-    cli.main(["claim_scan_batch", location, *options])
+    cli.main(["claim_scan_batch", location, "--target", f"{tmp_path}/audit", *options])
     assert rows(pq.read_table(tmp_path / "claimed"), "position", "image_id") == [(1, 4), (2, 3)]
 
 

@@ -1,8 +1,8 @@
 """The batch jobs: what they write, and that they can be repeated and restarted."""
 
 import logging
-from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
@@ -17,7 +17,9 @@ from tests.support import (
     read_records,
     report,
     rows,
+    run_sql,
     scan,
+    updatable,
     vulnerability,
     write_table,
     write_tables,
@@ -28,6 +30,7 @@ from vulnscope.analytics.findings import enrich_findings
 from vulnscope.catalog.listings import catalog_page
 from vulnscope.plans import audit, ingestion, migration, publishing, scanning
 from vulnscope.sources.inputs import attempts_path, catalog_path, read_catalog
+from vulnscope.sql_definitions import load_sql
 
 
 def assert_same_tables(one, other):
@@ -56,9 +59,10 @@ def test_ingestion_from_reports_to_headline_figures(spark, tmp_path):
         attempt("h", at(8), '{"matches": null}'),
     ]
     images = [image(n, name, "in_progress") for n, name in enumerate("abcdefgh")] + [image(8, "i")]
-    location = write_tables(tmp_path, images=images, scan_attempts=attempts * 2)
+    data_dir = write_tables(tmp_path, images=images, scan_attempts=attempts * 2)
+    location = updatable(spark, data_dir)
 
-    states = ingestion.ingest_scan_attempts(spark, attempts_path(location), location)
+    states = ingestion.ingest_scan_attempts(spark, attempts_path(data_dir), location)
     assert rows(states, "image_name", "download_status", "is_scanned") == [
         ("a", "success", True),
         ("b", "success", True),
@@ -99,7 +103,7 @@ def test_ingestion_from_reports_to_headline_figures(spark, tmp_path):
 
 
 def test_a_late_attempt_adds_findings_but_overwrites_nothing(spark, tmp_path):
-    location = write_tables(
+    data_dir = write_tables(
         tmp_path,
         images=[image(1, "a", "scan_failed", last_scanned=at(90), image_size=7)],
         vulnerabilities=[vulnerability(1, None)],
@@ -108,26 +112,31 @@ def test_a_late_attempt_adds_findings_but_overwrites_nothing(spark, tmp_path):
         scan_metadata=[scan(1, at(60))],
         scan_attempts=[attempt("a", at(30), report(match("V1"), match("V2"), size=99))],
     )
-    states = ingestion.ingest_scan_attempts(spark, attempts_path(location), location)
+    location = updatable(spark, data_dir)
+    states = ingestion.ingest_scan_attempts(spark, attempts_path(data_dir), location)
     assert rows(states) == [(1, "a", "scan_failed", True, at(90), 7, 2, 2)]
     stored = enrich_findings(read_warehouse(spark, location))
     assert rows(stored, "vulnerability_name", "severity", "fix_state") == [
         ("V1", None, "wont-fix"),
         ("V2", "High", "fixed"),
     ]
-    kept, _ = Store.open(spark, location).tables["image_vulnerabilities"].folders
+    kept, _ = Store.open(spark, location).tables["image_vulnerabilities"]
     assert kept.endswith("image_vulnerabilities.parquet")
 
 
 def test_the_quarantine_can_be_ingested_once_the_image_is_listed(spark, tmp_path):
-    location = write_tables(
+    text = '{"descriptor":  {"db": 7},\n' + report(match('"é"'), {}, size=3)[1:]
+    data_dir = write_tables(
         tmp_path,
         source_catalog=[listing("late/arrival")],
-        scan_attempts=[attempt("late/arrival", at(1), report(match('"é"'), {}, size=3))],
+        scan_attempts=[attempt("late/arrival", at(1), text, stderr="slow")] * 2,
     )
-    assert ingestion.ingest_scan_attempts(spark, attempts_path(location), location).isEmpty()
-    migration.migrate_catalog(spark, catalog_path(location), location)
-    (quarantine,) = Store.open(spark, location).tables["quarantine"].folders
+    location = updatable(spark, data_dir)
+    assert ingestion.ingest_scan_attempts(spark, attempts_path(data_dir), location).isEmpty()
+    migration.migrate_catalog(spark, catalog_path(data_dir), location)
+    (quarantine,) = Store.open(spark, location).tables["quarantine"]
+    kept = rows(spark.read.parquet(quarantine))
+    assert kept == [("late/arrival", at(1), 0, "slow", 0, text, "unknown_image")]
     states = ingestion.ingest_scan_attempts(spark, quarantine, location)
     assert rows(states, "download_status", "image_size", "findings") == [("success", 3, 1)]
     stored = read_warehouse(spark, location)
@@ -136,7 +145,7 @@ def test_the_quarantine_can_be_ingested_once_the_image_is_listed(spark, tmp_path
 
 
 def test_a_listing_overwrites_values_even_with_nulls(spark, tmp_path):
-    location = write_tables(
+    data_dir = write_tables(
         tmp_path,
         images=[
             image(1, "x", "success", publisher="p", pull_count=5),
@@ -144,7 +153,8 @@ def test_a_listing_overwrites_values_even_with_nulls(spark, tmp_path):
         ],
         source_catalog=[listing("x"), listing("z", publisher="r"), listing(None, publisher="s")],
     )
-    merged = migration.migrate_catalog(spark, catalog_path(location), location)
+    location = updatable(spark, data_dir)
+    merged = migration.migrate_catalog(spark, catalog_path(data_dir), location)
     assert rows(merged, "image_name", "publisher", "pull_count", "download_status") == [
         ("x", None, None, "success"),
         ("y", "q", None, "pending"),
@@ -178,7 +188,7 @@ def test_a_refresh_ends_in_the_same_tables_however_it_is_run(spark, awkward_dir,
     migration.migrate_catalog(spark, reversed_inputs[0], awkward_dir, staged)
     audit.refresh_audit(spark, *reversed_inputs, awkward_dir, staged)
     assert_same_tables(Store.open(spark, staged), once)
-    assert Store.open(spark, awkward_dir).version == 0
+    assert Store.open(spark, awkward_dir).last_run == 0
 
 
 def test_bootstrap_creates_all_tables_and_only_at_an_empty_location(spark, awkward_dir, tmp_path):
@@ -196,7 +206,8 @@ def test_claims_take_the_most_pulled_first_and_none_twice(spark, tmp_path):
     pulls = {"a": None, "b": 0, "c": 7, "d": 7, "e": -1}
     images = [image(n, name, pull_count=pulls[name]) for n, name in enumerate(pulls)]
     images += [image(8, "busy", "in_progress", pull_count=99), image(9, "reset", is_scanned=True)]
-    location = write_tables(tmp_path, images=images)
+    data_dir = write_tables(tmp_path, images=images)
+    location = updatable(spark, data_dir)
 
     def claim():
         claimed = scanning.claim_scan_batch(spark, location, batch_size=3)
@@ -208,20 +219,21 @@ def test_claims_take_the_most_pulled_first_and_none_twice(spark, tmp_path):
 
 
 def test_a_restarted_cycle_claims_no_second_batch(spark, tmp_path, caplog):
-    location = write_tables(
+    data_dir = write_tables(
         tmp_path,
         images=[image(n, pull_count=10 - n) for n in (1, 2, 3)],
         scan_attempts=[attempt("team/app-1", at(1), report())],
     )
+    location = updatable(spark, data_dir)
     caplog.set_level(logging.INFO, "vulnscope")
 
     def cycle(attempts):
         return rows(scanning.scan_cycle(spark, attempts, location, batch_size=1))
 
     expected = [(1, "pending", "success", None), (2, "pending", "in_progress", 1)]
-    assert cycle(attempts_path(location)) == expected
-    assert cycle(attempts_path(location)) == expected
-    assert Store.open(spark, location).version == 1 and "is empty" not in caplog.text
+    assert cycle(attempts_path(data_dir)) == expected
+    assert cycle(attempts_path(data_dir)) == expected
+    assert Store.open(spark, location).last_run == 1 and "is empty" not in caplog.text
 
     results = write_table(tmp_path / "next", "scan_attempts", [attempt("team/app-2", at(2), "{}")])
     assert cycle(results) == [
@@ -231,6 +243,14 @@ def test_a_restarted_cycle_claims_no_second_batch(spark, tmp_path, caplog):
     assert "is empty" in caplog.text
 
 
+def test_a_cycle_claims_again_after_its_batch_was_requeued(spark, tmp_path):
+    data_dir = write_tables(tmp_path, images=[image(1)])
+    arguments = attempts_path(data_dir), updatable(spark, data_dir)
+    for _ in range(2):
+        assert rows(scanning.scan_cycle(spark, *arguments)) == [(1, "pending", "in_progress", 1)]
+        assert rows(scanning.requeue_stalled_images(spark, *arguments), "image_id") == [(1,)]
+
+
 def test_requeuing_twice_finds_nothing(spark, awkward_dir, tmp_path):
     arguments = attempts_path(awkward_dir), awkward_dir, str(tmp_path)
     stalled = rows(scanning.requeue_stalled_images(spark, *arguments), "image_id")
@@ -239,24 +259,30 @@ def test_requeuing_twice_finds_nothing(spark, awkward_dir, tmp_path):
     assert scanning.requeue_stalled_images(spark, *arguments).isEmpty()
 
 
-def test_a_rerun_supersedes_the_reports_and_the_export(spark, awkward_dir, empty_dir, tmp_path):
-    output = str(tmp_path)
-    for location in (awkward_dir, empty_dir):
-        totals = audit.audit_report(spark, location, output)
-        publishing.export_findings(spark, location, output)
-    published = Store.open(spark, output)
-    assert published.read("findings").isEmpty() and published.read("top_publishers").isEmpty()
-    assert all(Path(output, name).is_dir() for (name,) in rows(totals, "report"))
+@pytest.mark.parametrize("job", [audit.audit_report, publishing.export_findings])
+def test_any_parquet_reader_gets_exactly_the_result_of_a_rerun(
+    spark, awkward_dir, sample_dir, tmp_path, job
+):
+    job(spark, sample_dir, str(tmp_path))
+    result = job(spark, awkward_dir, str(tmp_path))
+    current = max(tmp_path.glob("*/_COMPLETE")).parent
+    if job is publishing.export_findings:
+        assert rows(pq.read_table(current / "findings")) == rows(result)
+    else:
+        sizes = rows(result, "report", "row_count")
+        assert [(name, pq.read_table(current / name).num_rows) for name, _ in sizes] == sizes
+    assert_same_rows(result, run_sql(awkward_dir, load_sql(job.__name__)))
 
 
 def test_the_integrity_audit_writes_the_keys_of_failing_rows(spark, tmp_path):
-    location = write_tables(
+    data_dir = write_tables(
         tmp_path / "tables",
         images=[image(1, status="success")],
         packages=[package(3)],
         image_vulnerabilities=[finding(1, 2, 3)],
         scan_metadata=[scan(9, at(1))],
     )
+    location = updatable(spark, data_dir)
     publishing.warehouse_integrity_audit(spark, location, str(tmp_path / "checks"))
     assert rows(Store.open(spark, str(tmp_path / "checks")).read("violations")) == [
         ("finding_without_vulnerability", 1, 2, 3, None),

@@ -4,16 +4,21 @@ import contextlib
 import io
 import re
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, for_each, rows
+from tests.support import assert_same_rows, for_each, read_records, rows, write_table
 from vulnscope.analytics.exposure import image_finding_profile
 from vulnscope.cli import QUERIES
+from vulnscope.models import queries as models
 from vulnscope.operators import placement
 from vulnscope.operators.graphs import link_to_first
+from vulnscope.plans import queries as jobs
+from vulnscope.session import run_together
 from vulnscope.sources.warehouse import read_warehouse, write_bucketed
+from vulnscope.streaming import monitors, tables, timelines
 
 
 def plan_of(df):
@@ -46,6 +51,33 @@ def test_no_cross_join_and_no_python_call_per_row(spark, plans_of):
         assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
 
 
+def test_nor_in_what_jobs_streams_and_models_write(spark, awkward_dir, tmp_path, monkeypatch):
+    frame_type, plans = type(spark.range(0)), []
+
+    def recording(action):
+        return lambda df: plans.append(df._jdf.queryExecution().simpleString()) or action(df)
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording(frame_type.checkpoint))
+    monkeypatch.setattr(frame_type, "write", property(recording(frame_type.write.fget)))
+    attempts = read_records(awkward_dir, "scan_attempts")
+    write_table(tmp_path / "in" / "file", "scan_attempts", attempts)
+
+    def streamed(job, *inputs):
+        folders = [f"{tmp_path}/{job.__name__}-{place}" for place in (1, 2)]
+        return partial(job, spark, str(tmp_path / "in"), *inputs, *folders)
+
+    batch_jobs = jobs.refresh_audit, jobs.scan_cycle, jobs.warehouse_integrity_audit
+    run_together(
+        spark,
+        *[partial(job, spark, awkward_dir) for job in (*batch_jobs, models.predict_scan_failure)],
+        streamed(tables.ingest_scan_stream, awkward_dir),
+        streamed(monitors.stream_critical_alerts, awkward_dir),
+        streamed(timelines.stream_failure_bursts),
+    )
+    assert len(plans) > 50
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", "".join(plans))
+
+
 @pytest.mark.parametrize("name", ["classify_attempts", "flatten_matches", "rescan_diff"])
 def test_reports_are_parsed_once(plans_of, name):
     assert plans_of(name).count("parseJson") == 1

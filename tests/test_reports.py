@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import at, attempt, image, match, report, rows, write_tables
-from vulnscope.ingest import queries
+from vulnscope.ingest import queries, strict_json
 from vulnscope.ingest.reports import parse_reports
 
 STATES = {
@@ -83,6 +83,42 @@ def test_report_state(spark, state):
     assert all((row.matches is not None) == (state == "well_formed") for row in parsed)
 
 
+@pytest.mark.parametrize("state", ["invalid_json", "bad_structure", "well_formed"])
+def test_the_second_reading_judges_like_the_first(spark, state):
+    # Spark's parser refuses a repeated key.
+    texts = [text for text in STATES[state] if text and text.startswith('{"')]
+    parsed = parse(spark, ['{"again": 1, "again": 2, ' + text[1:] for text in texts])
+    assert [row[2:] for row in parsed] == [row[2:] for row in parse(spark, texts)]
+
+
+def test_reports_beyond_the_limits_of_sparks_parser_are_taken(spark, tmp_path):
+    extras = [f'"x": "{"s" * 21_000_000}"', f'"{"k" * 60_000}": 1', f'"x": {"9" * 5000}']
+    extras.append(f'"x": {"[" * 30_000}{"]" * 30_000}')
+    texts = [f"{{{extra}, {report(match('V1'), size=5)[1:]}" for extra in extras]
+    attempts = [attempt("a", at(place), text) for place, text in enumerate(texts)]
+    data_dir = write_tables(tmp_path, scan_attempts=attempts, images=[image(1, "a")])
+    assert rows(queries.classify_attempts(spark, data_dir), "outcome") == [("success",)] * 4
+    assert rows(queries.flatten_matches(spark, data_dir)) == [
+        ("a", at(place), 0, "V1", "High", "zlib", "1.0", "fixed") for place in range(4)
+    ]
+
+
+def test_deep_documents_are_parsed_as_strictly_as_flat_ones():
+    depth = 20_000
+
+    def parse_nested(text):
+        value = strict_json.parse('{"n":' * depth + text + "}" * depth)
+        for _ in range(depth):
+            value = value["n"]
+        return value
+
+    sound = ' [ {"a" : 1, "a": [ ], "b": {}}, "]", -2.5e3, null, [true] ]'
+    assert parse_nested(sound) == json.loads(sound)
+    for broken in "[1,]", "[,1]", "[1 2]", "[1}", '{"a"}', "{1: 2}", '{"a": 1,}', "NaN", "1}":
+        with pytest.raises(ValueError):
+            parse_nested(broken)
+
+
 def test_escapes_are_decoded_and_the_last_repeated_key_counts(spark):
     text = r'{"matches": [{"artifact": {"name": 1, "name": "café \"🐳\"\/"}}]}'
     (parsed,) = parse(spark, [text])
@@ -178,3 +214,11 @@ def test_census_reaches_any_depth_and_only_strict_json(spark, tmp_path):
         ("$.a.b[][]", "number", 2, 1),
         ("$.k", "boolean", 1, 1),
     ]
+
+
+def test_census_counts_a_document_nested_twelve_thousand_deep(spark, tmp_path):
+    deep = attempt("a", at(0), "[" * 12_000 + "]" * 12_000)
+    data_dir = write_tables(tmp_path, scan_attempts=[deep])
+    census = queries.report_schema_census(spark, data_dir)
+    totals = census.agg(F.sum("occurrences"), F.max(F.length("json_path")))
+    assert rows(totals) == [(12_000, 23_999)]

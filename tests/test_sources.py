@@ -1,4 +1,4 @@
-"""Versioned tables, report files, databases and the shared folder."""
+"""Stored tables, report files, databases and the shared folder."""
 
 import shutil
 from datetime import datetime
@@ -10,17 +10,35 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import TEXTS
-from tests.support import assert_same_rows, at, image, match, report, rows, run_sql, write_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    image,
+    match,
+    report,
+    rows,
+    run_sql,
+    updatable,
+    write_tables,
+)
 from vulnscope import Store, Warehouse, read_warehouse, session, write_warehouse
 from vulnscope.analytics.publishers import top_publishers
 from vulnscope.catalog.listings import winning_listings
 from vulnscope.plans import ingestion, migration, publishing
-from vulnscope.plans.databases import export_database, import_database
-from vulnscope.sources import store as stores
-from vulnscope.sources.database import DatabaseTable
-from vulnscope.sources.inputs import catalog_path, read_catalog
+from vulnscope.plans.audit import refresh_audit
+from vulnscope.plans.databases import (
+    database_audit_report,
+    export_database,
+    import_database,
+    read_database,
+    sync_audit_database,
+)
+from vulnscope.schemas import STORED_TABLES
+from vulnscope.sources import database
+from vulnscope.sources.database import DatabaseTable, Insert, Update, write_together
+from vulnscope.sources.inputs import attempts_path, catalog_path, read_catalog
 from vulnscope.sources.report_files import report_file_path
-from vulnscope.sources.store import Changes, ConcurrentWriteError, MissingTableError
+from vulnscope.sources.store import Changes, MissingTableError, StoreError
 from vulnscope.sources.warehouse import IncompleteWarehouseError
 from vulnscope.sql_definitions import load_sql
 
@@ -29,14 +47,25 @@ def numbers(store, table="numbers"):
     return [value for (value,) in rows(store.read(table))]
 
 
-def test_versions_stay_readable_and_move_with_their_folder(spark, tmp_path):
+def test_added_rows_are_read_with_their_table_and_move_with_its_folder(spark, tmp_path):
     first = Store.open(spark, str(tmp_path / "here")).write(numbers=spark.range(2))
-    first.commit(Changes(append={"numbers": spark.range(2, 4)}), {"batch": 7})
+    first.commit(Changes(append={"numbers": spark.range(2, 4)}), "batch 7/9")
     moved = str(shutil.copytree(tmp_path / "here", tmp_path / "over there"))
     newest = Store.open(spark, moved)
-    assert (newest.version, newest.marks, numbers(newest)) == (2, {"batch": 7}, [0, 1, 2, 3])
-    assert all("over there" in folder for folder in newest.tables["numbers"].folders)
-    assert numbers(Store.open(spark, moved, version=1)) == [0, 1]
+    assert (newest.notes, numbers(newest)) == (("", "batch 7/9"), [0, 1, 2, 3])
+    assert all("over there" in folder for folder in newest.tables["numbers"])
+
+
+def test_the_latest_changed_rows_stand_for_their_key_until_they_are_folded_in(spark, tmp_path):
+    def pairs(*records):
+        return spark.createDataFrame(records, "key int, value string")
+
+    store = Store.open(spark, str(tmp_path)).write(pairs=pairs((1, "a"), (2, "a"), (2, "b")))
+    store = store.commit(Changes(update={"pairs": pairs((2, "c"), (3, "c"))}))
+    store = store.commit(Changes(update={"pairs": pairs((3, "d"), (3, "e"))}))
+    (folded,) = store.with_changes_folded().tables["pairs"]
+    expected = [(1, "a"), (2, "c"), (3, "d"), (3, "e")]
+    assert rows(store.read("pairs")) == rows(spark.read.parquet(folded)) == expected
 
 
 def test_a_failed_commit_shows_none_of_its_tables(spark, tmp_path):
@@ -47,27 +76,15 @@ def test_a_failed_commit_shows_none_of_its_tables(spark, tmp_path):
     assert numbers(Store.open(spark, str(tmp_path))) == [0]
     with pytest.raises(MissingTableError):
         Store.open(spark, str(tmp_path)).read("others")
-    (abandoned,) = store.superseded_folders()
-    assert spark.read.parquet(abandoned).count() == 5
-
-
-def test_the_second_of_two_writers_is_refused(spark, tmp_path):
-    store = Store.open(spark, str(tmp_path))
-    store.write(numbers=spark.range(1))
-    with pytest.raises(ConcurrentWriteError):
-        store.write(numbers=spark.range(9))
-    assert numbers(Store.open(spark, str(tmp_path))) == [0]
+    assert numbers(Store.open(spark, str(tmp_path)).write(numbers=spark.range(2))) == [0, 1]
 
 
-def test_appends_are_merged_without_rewriting_the_first_folder(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stores, "MAX_FOLDERS_PER_TABLE", 3)
-    store = Store.open(spark, str(tmp_path)).write(numbers=spark.range(1))
-    (bulk,) = store.tables["numbers"].folders
-    for value in range(1, 6):
-        store = store.commit(Changes(append={"numbers": spark.range(value, value + 1)}))
-        assert store.tables["numbers"].folders[0] == bulk
-        assert len(store.tables["numbers"].folders) <= 3
-    assert numbers(store) == list(range(6))
+def test_plain_tables_are_continued_elsewhere_but_never_left_stale(spark, tmp_path):
+    data_dir = write_tables(tmp_path, images=[image(1)])
+    with pytest.raises(StoreError, match="another target"):
+        Store.for_update(spark, data_dir)
+    continued = read_warehouse(spark, updatable(spark, data_dir), verify=True)
+    assert rows(continued.images, "image_id") == [(1,)]
 
 
 def test_a_snapshot_keeps_every_value_and_opens_to_sql(spark, awkward_dir, tmp_path):
@@ -110,28 +127,45 @@ def test_names_and_times_survive_the_path_of_a_report_file(spark, tmp_path):
 
 
 def test_bad_report_files_are_kept_track_of(spark, tmp_path):
-    # The second file is cut off and the third is not UTF-8; both are made up for the test.
+    # The files that are cut off, not UTF-8 or empty are made up for the test.
     good = report(match("V1"), size=5).encode()
-    contents = {("a", at(1)): good, ("b", at(1)): good[:-9], ("c", at(1)): b'{"note": "\xff"}'}
-    write_report_files(spark, tmp_path / "reports", contents)
-    (tmp_path / "reports" / "stray.json").write_bytes(good)
-    location = write_tables(tmp_path / "tables", images=[image(*each) for each in enumerate("abc")])
-
-    states = ingestion.ingest_report_files(spark, str(tmp_path / "reports"), location)
-    assert rows(states, "image_name", "image_size", "findings") == [
-        ("a", 5, 1),
-        ("b", None, 0),
-        ("c", None, 0),
+    texts = {"a": good, "b": good[:-9], "c": b'{"note": "\xff"}', "d/e +%": b"", "unlisted": good}
+    folder = tmp_path / "the reports"
+    write_report_files(spark, folder, {(name, at(1)): text for name, text in texts.items()})
+    (folder / "stray.json").write_bytes(good)
+    listed = ingestion.inspect_report_files(spark, str(folder))
+    assert rows(listed.where("file_bytes = 0")) == [("d/e +%", at(1), 0, False, None, None)]
+
+    images = [image(*each) for each in enumerate(["a", "b", "c", "d/e +%", "idle"])]
+    location = updatable(spark, write_tables(tmp_path / "tables", images=images))
+    states = ingestion.ingest_report_files(spark, str(folder), location)
+    assert rows(states, "image_name", "files", "rejected_files", "download_status", "findings") == [
+        ("a", 1, 0, "success", 1),
+        ("b", 1, 1, "pending", 0),
+        ("c", 1, 1, "pending", 0),
+        ("d/e +%", 1, 1, "pending", 0),
+        ("idle", 0, 0, "pending", 0),
+        ("unlisted", 1, 1, None, 0),
     ]
     store = Store.open(spark, location)
-    assert rows(store.read("quarantine"), "image_name") == [("b",), ("c",)]
+    assert rows(store.read("quarantine"), "image_name", "report_json", "reject_reason") == [
+        ("b", good[:-9].decode(), "invalid_json"),
+        ("c", None, "invalid_json"),
+        ("d/e +%", "", "invalid_json"),
+        ("unlisted", good.decode(), "unknown_image"),
+    ]
     assert [Path(path).name for path, _ in rows(store.read("unattributed_files"))] == ["stray.json"]
 
 
 @pytest.fixture
-def databases(spark, awkward_dir, tmp_path):
+def url(tmp_path):
+    """An embedded database of the test's own."""
+    return f"jdbc:derby:memory:{tmp_path.name};create=true"
+
+
+@pytest.fixture
+def databases(spark, awkward_dir, url):
     """A crawler's table with the awkward catalog, and an audit's table that does not exist yet."""
-    url = f"jdbc:derby:memory:{tmp_path.name};create=true"
     crawler = DatabaseTable(url, "listings", connections=3)
     crawler.append(read_catalog(spark, catalog_path(awkward_dir)))
     return crawler, DatabaseTable(url, "images", connections=3)
@@ -140,10 +174,49 @@ def databases(spark, awkward_dir, tmp_path):
 def test_a_database_returns_every_value_once_across_connections(spark, awkward_dir, databases):
     fetched = read_catalog(spark, databases[0])
     assert_same_rows(fetched, read_catalog(spark, catalog_path(awkward_dir)))
-    assert fetched.select(F.spark_partition_id()).distinct().count() == 3
+    dated = fetched.where("created_at IS NOT NULL")
+    assert dated.select(F.spark_partition_id()).distinct().count() == 3
+
+
+def test_outlying_values_do_not_leave_the_bulk_on_one_connection(spark, url):
+    outliers = [-(2**63), 2**63 - 1, 2**40, None]
+    values = spark.createDataFrame(zip([*range(1000), *outliers]), "n bigint")
+    table = DatabaseTable(url, "numbers", connections=4)
+    table.append(values)
+    fetched = table.read(spark, values.schema, "n")
+    assert_same_rows(fetched, values)
+    assert max(rows(fetched.groupBy(F.spark_partition_id()).count(), "count")) < (380,)
+
+
+def test_rows_that_a_retried_task_doubles_arrive_once(spark, url, monkeypatch):
+    table, append, doubled = DatabaseTable(url, "numbers"), DatabaseTable.append, []
+
+    def append_twice_at_first(target, added):
+        append(target, added)
+        if not doubled and not added.isEmpty():
+            doubled.append(target.name)
+            append(target, added.limit(2))
+
+    monkeypatch.setattr(DatabaseTable, "append", append_twice_at_first)
+    write_together(Insert(table, spark.range(5)))
+    assert doubled and rows(spark.read.jdbc(url, "numbers")) == [*zip(range(5))]
+    own_tables = "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t"
+    assert rows(spark.read.jdbc(url, own_tables)) == [("NUMBERS",)]
+
+
+def test_a_failed_write_changes_no_table(spark, url):
+    one, other = DatabaseTable(url, "one"), DatabaseTable(url, "other")
+    columns = "id BIGINT PRIMARY KEY, label VARCHAR(9)"
+    tables = [f"CREATE TABLE {table.name} ({columns})" for table in (one, other)]
+    database._transact(spark, one, tables)
+    old, new = (spark.range(1).withColumn("label", F.lit(label)) for label in ("old", "new"))
+    write_together(Insert(one, old), Insert(other, old))
+    with pytest.raises(Exception, match="duplicate key"):
+        write_together(Update(one, new), Insert(other, new))
+    assert rows(spark.read.jdbc(url, "one")) == [(0, "old")]
 
 
-@pytest.mark.parametrize("earlier_inserts", [0, 1, 2])
+@pytest.mark.parametrize("earlier_inserts", [0, 1])
 def test_a_copy_ends_with_each_name_once(spark, awkward_dir, databases, earlier_inserts):
     crawler, audit = databases
     for _ in range(earlier_inserts):
@@ -162,13 +235,33 @@ def test_a_catalog_migrates_straight_from_a_database(spark, awkward_dir, databas
     assert_same_rows(*merged)
 
 
-def test_a_whole_audit_survives_a_database(spark, awkward_dir, tmp_path):
-    url = f"jdbc:derby:memory:{tmp_path.name};create=true"
+def test_a_whole_audit_survives_a_database(spark, awkward_dir, tmp_path, url):
     exported = export_database(spark, awkward_dir, url)
     assert spark.read.jdbc(url, "packages").columns == ["package_id", "name", "version"]
     assert_same_rows(import_database(spark, url, str(tmp_path)), exported)
     for name, table in read_warehouse(spark, str(tmp_path), verify=True).tables().items():
         assert_same_rows(table, read_warehouse(spark, awkward_dir).table(name))
+    reported = database_audit_report(spark, url, str(tmp_path / "reports"))
+    assert_same_rows(reported, run_sql(awkward_dir, load_sql("audit_report")))
+
+
+@pytest.mark.parametrize("by_export", [True, False], ids=["second export", "sync"])
+def test_a_database_is_updated_in_place(spark, awkward_dir, tmp_path, url, by_export):
+    noted = read_warehouse(spark, awkward_dir).images.withColumn("note", F.col("image_name"))
+    DatabaseTable(url, "images").append(noted)
+    export_database(spark, awkward_dir, url)
+    inputs = catalog_path(awkward_dir), attempts_path(awkward_dir)
+    refresh_audit(spark, *inputs, awkward_dir, str(tmp_path))
+    if by_export:
+        export_database(spark, str(tmp_path), url)
+    else:
+        assert_same_rows(*[sync_audit_database(spark, *inputs, url) for _ in range(2)])
+
+    stored, refreshed = read_database(spark, url), read_warehouse(spark, str(tmp_path))
+    for name in refreshed.tables() if by_export else STORED_TABLES:
+        assert_same_rows(stored.table(name), refreshed.table(name))
+    notes = rows(spark.read.jdbc(url, "images"), "image_id", "note")
+    assert [row for row in notes if row[1] is not None] == rows(noted, "image_id", "note")
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):

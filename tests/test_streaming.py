@@ -4,6 +4,7 @@ from collections import defaultdict
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -25,6 +26,7 @@ from tests.support import (
     write_tables,
 )
 from vulnscope import Store
+from vulnscope.sources import warehouse
 from vulnscope.sql_definitions import load_sql
 from vulnscope.streaming import monitors, tables, timelines
 
@@ -56,18 +58,18 @@ def folders(tmp_path, configure):
 @pytest.fixture
 def stop_twice(monkeypatch):
     """Run a job so that it stops just before publishing a batch, and then just after."""
-    publish = Store._publish
+    publish = Store._mark_complete
 
     def run(job):
         for published in (False, True):
 
-            def stop(store, published=published):
+            def stop(*arguments, published=published):
                 if published:
-                    publish(store)
+                    publish(*arguments)
                 raise RuntimeError("stopped by the test")
 
             with monkeypatch.context() as patch:
-                patch.setattr(Store, "_publish", stop)
+                patch.setattr(Store, "_mark_complete", stop)
                 with pytest.raises(StreamingQueryException, match="stopped by the test"):
                     job()
 
@@ -86,7 +88,8 @@ def test_streamed_ingestion_equals_one_batch(spark, awkward_dir, folders, stop_t
     expected = run_sql(awkward_dir, load_sql("ingest_scan_attempts"))
     for _ in range(2):
         assert_same_rows(job(), expected)
-        assert Store.open(spark, folders.output).version == 3
+        # One run for each batch, and one that writes the images whole.
+        assert len(Store.open(spark, folders.output).notes) == 4
 
     quarantine = Store.open(spark, folders.output).read("quarantine")
     outcomes = rows(run_sql(awkward_dir, load_sql("classify_attempts")))
@@ -228,10 +231,66 @@ def test_pushes_and_attempts_meet_in_either_order(spark, folders, stop_twice):
     ]
 
 
-def test_one_machine_keeps_no_more_state_stores_than_cores(spark, folders, configure):
-    configure("spark.sql.shuffle.partitions", "2000")
-    folders.deliver("source_catalog", [listing("a")])
-    tables.stream_catalog_upsert(spark, folders.listings, folders.output, folders.checkpoint)
-    stores = list(Path(folders.checkpoint).glob("state/0/[0-9]*"))
-    assert len(stores) == spark.sparkContext.defaultParallelism
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+def rows_written_by_last_batch(output):
+    run = max(Path(output).glob("*/_COMPLETE-stream-*")).parent
+    return {part.name: pq.read_table(part).num_rows for part in run.iterdir() if part.is_dir()}
+
+
+def test_a_small_batch_writes_only_its_own_rows(spark, tmp_path, folders, monkeypatch):
+    location = write_tables(tmp_path / "tables", images=[image(n) for n in range(5000)])
+    searches, search = [], warehouse.used_ids
+    monkeypatch.setattr(warehouse, "used_ids", lambda *of: searches.append(of) or search(*of))
+    batches = [[attempt(f"team/app-{n}", at(n), report(match(f"V{n}")))] for n in (1, 2)]
+    folders.deliver("scan_attempts", *batches)
+    places = folders.attempts, location, folders.checkpoint, folders.output
+    tables.ingest_scan_stream(spark, *places, files_per_batch=1)
+    assert len(searches) == 1
+    assert rows_written_by_last_batch(folders.output) == {
+        "images.changed": 1,
+        "vulnerabilities.added": 1,
+        "packages.added": 0,
+        "image_vulnerabilities.added": 1,
+        "scan_metadata.added": 1,
+        "quarantine.added": 0,
+    }
+
+
+def test_a_small_batch_writes_only_the_lags_that_it_changes(spark, folders):
+    arguments = folders.listings, folders.attempts, folders.output, folders.checkpoint
+    folders.deliver("source_catalog", [listing(f"app-{n}", updated_at=at(0)) for n in range(5000)])
+    timelines.stream_scan_lag(spark, *arguments)
+    folders.deliver("scan_attempts", [attempt("app-7", at(1))])
+    assert timelines.stream_scan_lag(spark, *arguments).count() == 5000
+    written = rows_written_by_last_batch(folders.output)
+    assert written == {"scan_lag.changed": 1, "scan_lag_events.added": 1}
+
+
+@pytest.mark.parametrize("job", [monitors.stream_hourly_outcomes, monitors.stream_critical_alerts])
+def test_a_much_scanned_image_is_reduced_before_any_join(
+    spark, tmp_path, folders, configure, monkeypatch, job
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    location = write_tables(tmp_path / "tables", images=[image(n) for n in range(50)])
+    text = report(match("V1", "Critical"))
+    names = [f"team/app-{n % 2 * n}" for n in range(50)]
+    folders.deliver("scan_attempts", [attempt(name, at(n), text) for n, name in enumerate(names)])
+    frame_type, hot_rows = type(spark.range(0)), []
+
+    def counting(left, right, on, *how, join=frame_type.join):
+        assert not left.isStreaming
+        if on == "image_name":
+            hot_rows.extend(df.where("image_name = 'team/app-0'").count() for df in (left, right))
+        return join(left, right, on, *how)
+
+    monkeypatch.setattr(frame_type, "join", counting)
+    job(spark, folders.attempts, location, folders.output, folders.checkpoint)
+    assert set(hot_rows) == {1}
+
+
+def test_a_job_leaves_the_settings_of_the_session_alone(spark, awkward_dir, folders):
+    before = spark.conf.getAll
+    folders.deliver("scan_attempts", [attempt("a", at(0), report())])
+    arguments = folders.attempts, awkward_dir, folders.output, folders.checkpoint
+    monitors.stream_hourly_outcomes(spark, *arguments)
+    assert spark.conf.getAll == before
+    assert len(list(Path(folders.checkpoint).glob("state/0/[0-9]*"))) == 2

@@ -8,11 +8,13 @@ from vulnscope.analytics import (
     population,
     prevalence,
     publishers,
+    rematching,
     remediation,
     sketches,
     summary,
     trends,
 )
+from vulnscope.sources.inputs import read_advisory_ranges
 from vulnscope.sources.warehouse import read_warehouse
 
 
@@ -218,6 +220,12 @@ def package_upgrade_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     return remediation.package_upgrade_advice(read_warehouse(spark, data_dir))
 
 
+def rematch_advisories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the current advisory list finds in stored images beyond their stored findings."""
+    ranges = read_advisory_ranges(spark, data_dir)
+    return rematching.rematch_advisories(read_warehouse(spark, data_dir), ranges)
+
+
 def approx_vulnerability_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of images and publishers for every vulnerability."""
     return sketches.approx_vulnerability_reach(read_warehouse(spark, data_dir))

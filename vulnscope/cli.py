@@ -42,6 +42,8 @@ JOBS = (
     migration.copy_catalog,
     databases.import_database,
     databases.export_database,
+    databases.sync_audit_database,
+    databases.database_audit_report,
     scanning.claim_scan_batch,
     scanning.scan_cycle,
     scanning.requeue_stalled_images,
@@ -68,17 +70,16 @@ def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     return QUERIES[name](spark, data_dir)
 
 
-def table(spark: SparkSession, location: str, table: str, version: int | None = None) -> DataFrame:
+def table(spark: SparkSession, location: str, table: str) -> DataFrame:
     """Read a published table, such as a report, the work list or the quarantine."""
-    return Store.open(spark, location, version).read(table)
+    return Store.open(spark, location).read(table)
 
 
 def folders(spark: SparkSession, location: str) -> DataFrame:
-    """List the Parquet folders at a location with the table that each is part of, if any."""
-    store = Store.open(spark, location)
-    current = [(name, folder) for name, stored in store.tables.items() for folder in stored.folders]
-    superseded = [(None, folder) for folder in store.superseded_folders()]
-    return spark.createDataFrame(current + superseded, "table string, folder string")
+    """List the Parquet folders that make up the current tables at a location."""
+    current = Store.open(spark, location).tables
+    listed = [(name, folder) for name in sorted(current) for folder in current[name]]
+    return spark.createDataFrame(listed, "table string, folder string")
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -1,6 +1,5 @@
 """A census of the paths and types in scanner reports, to notice when their format changes."""
 
-import json
 from collections import Counter, defaultdict
 from itertools import chain
 
@@ -8,12 +7,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vulnscope.ingest import strict_json
 from vulnscope.schemas import ATTEMPT_KEY
 
 _JSON_TYPES = {
     dict: "object",
     list: "array",
     str: "string",
+    int: "number",
     float: "number",
     bool: "boolean",
     type(None): "null",
@@ -46,13 +47,10 @@ def _path_counts(text: Column) -> Column:
     Spark's functions cannot descend to a depth that is not known beforehand, so this is Python.
     """
 
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
     def count(report: str) -> list[tuple[bytes, str, int]]:
         try:
-            waiting = [("$", [json.loads(report, parse_int=float, parse_constant=refuse)])]
-        except (ValueError, RecursionError):
+            waiting = [("$", [strict_json.parse(report)])]
+        except ValueError:
             return []
         seen = Counter()
         while waiting:

@@ -59,13 +59,14 @@ def new_scans(existing: DataFrame, outcomes: DataFrame) -> DataFrame:
     return absent_rows(tallies, existing, SCAN_KEY)
 
 
-def of_images(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows of the image ids in a batch.
+def of_images(stored: DataFrame, batch: DataFrame, key: str = "image_id") -> DataFrame:
+    """The stored rows of the images in a batch, known by their id or another `key`.
 
     A batch touches few of the stored images. Narrowing a large table to them where it is read keeps
     the rest of it out of every shuffle.
     """
-    return stored.join(lookup_table(batch.select("image_id").distinct()), "image_id", "left_semi")
+    touched = lookup_table(batch.select(key).distinct())
+    return stored.join(touched, key, "left_semi").select(stored.columns)
 
 
 def latest_scans(scans: DataFrame) -> DataFrame:

@@ -5,13 +5,13 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vulnscope.ingest.reports import EMPTY, MATCH_FIELDS, WELL_FORMED, parse_reports, reduced_report
+from vulnscope.ingest.reports import EMPTY, MATCH_FIELDS, WELL_FORMED, parse_reports
+from vulnscope.operators.placement import broadcast_if_small
 from vulnscope.schemas import (
     ATTEMPT_KEY,
     DOWNLOAD_FAILED,
     MANIFEST_UNKNOWN,
     REJECTED,
-    SCAN_ATTEMPTS,
     SCAN_FAILED,
     SUCCESS,
     UNKNOWN_IMAGE,
@@ -54,10 +54,9 @@ def classify_attempts(attempts: DataFrame, images: DataFrame) -> DataFrame:
     """Each distinct attempt with its `image_id`, `outcome`, `reject_reason` and `match_count`.
 
     A failed pull comes before a failed scan, and that before a report that cannot be stored.
-    Works on streams too.
     """
     ids = images.select("image_name", "image_id")
-    return _with_outcome(_parse_distinct(attempts, ()).join(ids, "image_name", "left")).select(
+    return reject_unknown_images(parse_attempts(attempts).join(ids, "image_name", "left")).select(
         *ATTEMPT_KEY, "image_id", "outcome", "reject_reason", "match_count"
     )
 
@@ -65,14 +64,14 @@ def classify_attempts(attempts: DataFrame, images: DataFrame) -> DataFrame:
 def classify_with_reports(
     attempts: DataFrame, images: DataFrame, fields: Collection[str] = MATCH_FIELDS
 ) -> DataFrame:
-    """Like `classify_attempts`, with the attempt's own columns, `image_size` and `matches` too.
+    """Like `classify_attempts`, with the report's `image_size` and `matches` too.
 
     Image ids are looked up for the bare keys. The parsed reports are thus shuffled once, by name
     and time, and stay evenly spread even if one image has most of the attempts.
     """
     keys = attempts.select(*ATTEMPT_KEY).distinct()
     ids = keys.join(images.select("image_name", "image_id"), "image_name")
-    return _with_outcome(_parse_distinct(attempts, fields).join(ids, ATTEMPT_KEY, "left"))
+    return reject_unknown_images(parse_attempts(attempts, fields).join(ids, ATTEMPT_KEY, "left"))
 
 
 def successful(outcomes: DataFrame) -> DataFrame:
@@ -80,40 +79,37 @@ def successful(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("outcome") == SUCCESS)
 
 
-def rejected(outcomes: DataFrame) -> DataFrame:
-    """The rejected attempts in the form they arrived in, plus their `reject_reason`.
+def rejected(attempts: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The rejected attempts, once each and exactly as they arrived, plus their `reject_reason`."""
+    reasons = outcomes.where(F.col("outcome") == REJECTED).select(*ATTEMPT_KEY, "reject_reason")
+    return attempts.join(broadcast_if_small(reasons), ATTEMPT_KEY).dropDuplicates(ATTEMPT_KEY)
 
-    A sound report of an unknown image is reduced to the values that would be stored, so it can be
-    ingested again once the catalog lists the image.
-    """
-    sound_report = F.when(F.col("reject_reason") == UNKNOWN_IMAGE, reduced_report())
-    return (
-        outcomes.where(F.col("outcome") == REJECTED)
-        .withColumn("report_json", F.coalesce(sound_report, "report_json"))
-        .select(*SCAN_ATTEMPTS.fieldNames(), "reject_reason")
-    )
-
-
-def _parse_distinct(attempts: DataFrame, fields: Collection[str]) -> DataFrame:
-    """Parse reports where they are read. Only the text of a malformed one enters the shuffle."""
-    text = F.when(scanner_finished(), F.col("report_json"))
-    return (
-        parse_reports(attempts, text, fields)
-        .withColumn("report_json", F.when(F.col("report_state") != WELL_FORMED, text))
-        .dropDuplicates(ATTEMPT_KEY)
-    )
 
+def parse_attempts(attempts: DataFrame, fields: Collection[str] = ()) -> DataFrame:
+    """Each distinct attempt with its parsed report and its `outcome`, supposing its image is known.
 
-def _with_outcome(parsed: DataFrame) -> DataFrame:
+    Reports are parsed where they are read, so no text enters the shuffle. Works on streams too.
+    """
     state = F.col("report_state")
-    flaw = F.when(state != WELL_FORMED, state).when(F.isnull("image_id"), UNKNOWN_IMAGE)
     outcome = (
         F.when(pull_failed() & lacks_manifest(), MANIFEST_UNKNOWN)
         .when(pull_failed(), DOWNLOAD_FAILED)
         .when(~scanner_finished() | (state == EMPTY), SCAN_FAILED)
-        .when(flaw.isNotNull(), REJECTED)
+        .when(state != WELL_FORMED, REJECTED)
         .otherwise(SUCCESS)
     )
-    return parsed.withColumn("outcome", outcome).withColumn(
-        "reject_reason", F.when(F.col("outcome") == REJECTED, flaw)
+    return (
+        parse_reports(attempts, F.when(scanner_finished(), F.col("report_json")), fields)
+        .withColumns({"outcome": outcome, "reject_reason": F.when(outcome == REJECTED, state)})
+        .select(*ATTEMPT_KEY, "outcome", "reject_reason", "image_size", "match_count", "matches")
+        .dropDuplicates(ATTEMPT_KEY)
+    )
+
+
+def reject_unknown_images(outcomes: DataFrame) -> DataFrame:
+    """Reject the otherwise successful attempts whose `image_id` is null."""
+    is_unknown = (F.col("outcome") == SUCCESS) & F.isnull("image_id")
+    changes = {"outcome": REJECTED, "reject_reason": UNKNOWN_IMAGE}
+    return outcomes.withColumns(
+        {name: F.when(is_unknown, value).otherwise(F.col(name)) for name, value in changes.items()}
     )

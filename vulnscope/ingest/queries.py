@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vulnscope.ingest import census, diagnostics, outcomes, reports
+from vulnscope.ingest import census, diagnostics, episodes, outcomes, reports
 from vulnscope.schemas import ATTEMPT_KEY
 from vulnscope.sources.inputs import attempts_path, read_attempts
 from vulnscope.sources.warehouse import read_warehouse
@@ -47,6 +47,11 @@ def rescan_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.rescan_diff(_attempts(spark, data_dir), read_warehouse(spark, data_dir))
 
 
+def finding_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each vulnerability appeared in a package of an image, went away and came back."""
+    return episodes.finding_history(_attempts(spark, data_dir), read_warehouse(spark, data_dir))
+
+
 def pull_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed pulls grouped by the pattern of their error text."""
     return diagnostics.pull_error_summary(_attempts(spark, data_dir))

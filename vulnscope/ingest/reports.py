@@ -1,15 +1,21 @@
-"""Parsing and validation of scanner reports, in one pass and inside the JVM.
+"""Parsing and validation of scanner reports, in one pass.
 
 `from_json` is too forgiving to check a report: it reads a number as text, ignores whatever follows
 the first value, and cannot tell an absent key, which is fine, from a null object, which is not.
 Reports are therefore parsed to variants, which keep each value's JSON type.
+
+That parser also refuses some valid JSON: repeated keys, deep nesting, and very long strings, keys
+or numbers. The few texts that it refuses get a second reading in Python, which has no such limits.
 """
 
 from collections.abc import Collection
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
+from vulnscope.ingest import strict_json
 from vulnscope.schemas import BAD_STRUCTURE, INVALID_JSON, SEVERITY_COUNTERS
 
 # Values of `report_state`, besides INVALID_JSON and BAD_STRUCTURE.
@@ -23,6 +29,15 @@ REPORT_SCHEMA = """STRUCT<
         artifact: STRUCT<name: VARIANT, version: VARIANT>
     >>
 >"""
+_REPORT_SHAPE = {
+    "source": {"target": {"imageSize": int}},
+    "matches": [
+        {
+            "vulnerability": {"id": str, "severity": str, "fix": {"state": str}},
+            "artifact": {"name": str, "version": str},
+        }
+    ],
+}
 
 # The strings taken from each match, and where in the match they are.
 MATCH_FIELDS = {
@@ -49,28 +64,33 @@ def parse_reports(df: DataFrame, text: Column, fields: Collection[str] = MATCH_F
     all. `matches` is an array of structs with the wanted `fields`; the others are still validated,
     but converting them would be a third of the work. Works on streams too.
     """
-    # Of a key that is repeated in an object the last counts; by default Spark refuses the text.
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
     # The parser stops after the first value. The text is read as the first of two array elements,
     # with its own hash as the second, which is only reached if nothing else trails the value.
     parsed = _with_computed_once(
         df.withColumns({"_text": text, "_seal": F.xxhash64(text)}),
-        _json="try_parse_json('[' || _text || ',' || _seal || ']')",
-        _report=f"try_variant_get(_json, '$[0]', '{REPORT_SCHEMA}')",
-        report_state=_report_state(),
+        _json=F.expr("try_parse_json('[' || _text || ',' || _seal || ']')"),
+        _report=F.expr(f"try_variant_get(_json, '$[0]', '{REPORT_SCHEMA}')"),
+        _state=F.expr(_report_state()),
     )
     strings = ", ".join(f"string(match.{MATCH_FIELDS[name]}) AS {name}" for name in fields)
     contents = {
-        "image_size": f"bigint(_report.{_IMAGE_SIZE})",
-        "match_count": "bigint(coalesce(array_size(_report.matches), 0))",
-        "matches": f"coalesce(transform(_report.matches, match -> struct({strings})), array())",
+        "_size": f"bigint(_report.{_IMAGE_SIZE})",
+        "_matches": f"coalesce(transform(_report.matches, match -> struct({strings})), array())",
     }
-    is_usable = F.col("report_state") == WELL_FORMED
-    return parsed.select(
+    reduced = parsed.select(
+        *df.columns,
+        "_state",
+        F.when(F.col("_state") == INVALID_JSON, F.col("_text")).alias("_refused"),
+        *[F.expr(f"if(_state = '{WELL_FORMED}', {sql}, NULL) {n}") for n, sql in contents.items()],
+    )
+    wanted = ", ".join(f"match.{name} AS {name}" for name in fields)
+    matches = F.expr(f"nvl(_matches, transform(_second.matches, match -> struct({wanted})))")
+    return _with_computed_once(reduced, _second=_parse_without_limits(F.col("_refused"))).select(
         *df.columns,
-        "report_state",
-        *[F.when(is_usable, F.expr(sql)).alias(name) for name, sql in contents.items()],
+        F.coalesce("_second.state", "_state").alias("report_state"),
+        F.coalesce("_size", "_second.image_size").alias("image_size"),
+        F.array_size(matches).cast("bigint").alias("match_count"),
+        matches.alias("matches"),
     )
 
 
@@ -96,27 +116,38 @@ def severity_tally() -> list[Column]:
     return [F.col("match_count").alias("total_vulnerabilities"), *counters]
 
 
-def reduced_report() -> Column:
-    """A parsed report written as JSON again, with only the values that are ever stored."""
-    return F.expr(
-        """to_json(named_struct(
-            'source', struct(struct(image_size AS imageSize) AS target),
-            'matches', transform(matches, match -> struct(
-                struct(
-                    match.vulnerability_name AS id,
-                    match.severity AS severity,
-                    struct(match.fix_state AS state) AS fix
-                ) AS vulnerability,
-                struct(match.package_name AS name, match.package_version AS version) AS artifact
-            ))
-        ))"""
+def _parse_without_limits(text: Column) -> Column:
+    """The state and contents of a text that Spark's parser refused, or null for a null."""
+    match_type = pa.struct(dict.fromkeys(MATCH_FIELDS, pa.string()))
+    result_type = pa.struct(
+        {"state": pa.string(), "image_size": pa.int64(), "matches": pa.list_(match_type)}
     )
 
+    def read(content: bytes) -> dict:
+        try:
+            report = strict_json.parse(content.decode())
+        except ValueError:
+            return {"state": INVALID_JSON}
+        if not report or not strict_json.fits(report, _REPORT_SHAPE):
+            return {"state": BAD_STRUCTURE if report else EMPTY}
+        matches = [
+            {name: strict_json.look_up(match, path) for name, path in MATCH_FIELDS.items()}
+            for match in report.get("matches", [])
+        ]
+        size = strict_json.look_up(report, _IMAGE_SIZE)
+        return {"state": WELL_FORMED, "image_size": size, "matches": matches}
+
+    @F.arrow_udf(from_arrow_type(result_type))
+    def parse_refused(texts: pa.Array) -> pa.Array:
+        return pa.array([read(t.as_py()) if t.is_valid else None for t in texts], result_type)
+
+    return parse_refused(text.cast("binary"))
+
 
-def _with_computed_once(df: DataFrame, **columns: str) -> DataFrame:
+def _with_computed_once(df: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns through generators, which Spark does not copy into later filters."""
-    for name, sql in columns.items():
-        df = df.withColumn(name, F.expr(f"explode_outer(array({sql}))"))
+    for name, column in columns.items():
+        df = df.withColumn(name, F.explode_outer(F.array(column)))
     return df
 
 

@@ -32,7 +32,7 @@ REPORTS = (
     (population.pull_count_log_density, "density"),
 )
 
-_BOOTSTRAP_MARK = "bootstrap"
+_BOOTSTRAP_NOTE = "bootstrap"
 
 
 def bootstrap_audit(
@@ -40,11 +40,11 @@ def bootstrap_audit(
 ) -> DataFrame:
     """Create the five tables at an empty location and return the most prevalent vulnerabilities."""
     store = Store.open(spark, location)
-    is_rerun = store.marks.get(_BOOTSTRAP_MARK) == store.version
+    is_rerun = _BOOTSTRAP_NOTE in store.notes[-1:]
     if store.tables and not is_rerun:
         raise FileExistsError(f"{location} already holds tables; use refresh_audit to update them")
-    changes = _refresh_changes(store, catalog, attempts)
-    written = store.commit(changes, {_BOOTSTRAP_MARK: store.version + 1})
+    changes = refresh_changes(stored_or_empty(store), catalog, attempts)
+    written = store.commit(changes, _BOOTSTRAP_NOTE)
     return prevalence.vulnerability_prevalence(Warehouse(written.read))
 
 
@@ -57,30 +57,39 @@ def refresh_audit(
 ) -> DataFrame:
     """Merge a new catalog, ingest new attempts and return how each prevalence moved."""
     store = Store.for_update(spark, location, target)
-    written = store.commit(_refresh_changes(store, catalog, attempts))
+    written = store.commit(refresh_changes(stored_or_empty(store), catalog, attempts))
     return prevalence.prevalence_change(stored_or_empty(store), Warehouse(written.read))
 
 
 def audit_report(spark: SparkSession, location: str, output: str) -> DataFrame:
     """Publish all reports of one state of the tables and return each one's size and control total.
 
-    Each report gets its own folder below `output`. Together they replace any earlier set at once.
+    Each report is a plain Parquet folder `<output>/run-<number>/<report>`. The complete run with
+    the highest number is the current one.
     """
-    warehouse = read_warehouse(spark, location)
+    return publish_reports(read_warehouse(spark, location), output)
+
+
+def publish_reports(warehouse: Warehouse, output: str) -> DataFrame:
+    """Do the work of `audit_report` on tables from anywhere."""
+    spark = warehouse.images.sparkSession
+    others = "vulnerabilities", "image_vulnerabilities", "scan_metadata"
+    run_together(spark, *[partial(warehouse.table, name) for name in others])
     names = [build.__name__ for build, _ in REPORTS]
     reports = run_together(spark, *[partial(build, warehouse) for build, _ in REPORTS])
     written = Store.open(spark, output).write(**dict(zip(names, reports)))
     return union_all(
-        written.read(build.__name__).agg(
+        written.read(build.__name__, report.schema).agg(
             F.lit(build.__name__).alias("report"),
             F.count("*").alias("row_count"),
             F.sum(F.col(control).cast("double")).alias("total"),
         )
-        for build, control in REPORTS
+        for (build, control), report in zip(REPORTS, reports)
     )
 
 
-def _refresh_changes(store: Store, catalog: str | DatabaseTable, attempts: str) -> Changes:
-    """Both stages as one change, the catalog first so that newly listed images are known."""
-    images = materialize(merged_images(store, read_catalog(store.spark, catalog)))
-    return ingest_changes(store, images, read_attempts(store.spark, attempts))
+def refresh_changes(stored: Warehouse, catalog: str | DatabaseTable, attempts: str) -> Changes:
+    """Both inputs as one change, the catalog first so that newly listed images are known."""
+    spark = stored.images.sparkSession
+    images = materialize(merged_images(stored, read_catalog(spark, catalog)))
+    return ingest_changes(stored, images, read_attempts(spark, attempts))

@@ -1,6 +1,6 @@
 """Folding scan attempts into the stored tables."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +12,13 @@ from vulnscope.ingest.outcomes import classify_with_reports, rejected, successfu
 from vulnscope.ingest.reports import MATCH_FIELDS, WELL_FORMED, parse_reports
 from vulnscope.operators.keys import absent_rows
 from vulnscope.operators.placement import broadcast_if_small
-from vulnscope.schemas import ATTEMPT_KEY, PACKAGE_KEY, SCAN_ATTEMPTS, SCAN_KEY
-from vulnscope.session import materialize, run_together
+from vulnscope.schemas import ATTEMPT_KEY, PACKAGE_KEY, QUARANTINE, SCAN_ATTEMPTS, SCAN_KEY
+from vulnscope.session import materialize, run_together, stage
 from vulnscope.sources.inputs import read_attempts
 from vulnscope.sources.report_files import read_scan_reports
 from vulnscope.sources.store import Changes, Store
-from vulnscope.sources.warehouse import Warehouse, stored_or_empty, used_ids
+from vulnscope.sources.warehouse import Warehouse, extreme_ids, stored_or_empty, used_ids
 
-QUARANTINE = "quarantine"
 UNATTRIBUTED_FILES = "unattributed_files"
 
 
@@ -28,25 +27,35 @@ def ingest_scan_attempts(
 ) -> DataFrame:
     """Apply a batch of attempts to all five tables and return every image's state as written."""
     store = Store.for_update(spark, location, target)
-    changes = ingest_changes(store, store.read("images"), read_attempts(spark, attempts))
+    results = read_attempts(spark, attempts)
+    changes = ingest_changes(stored_or_empty(store), store.read("images"), results)
     return image_states(Warehouse(store.commit(changes).read))
 
 
 def ingest_report_files(
     spark: SparkSession, folder: str, location: str, target: str | None = None
 ) -> DataFrame:
-    """Apply a folder of report files to all five tables and return every image's state as written.
+    """Apply a folder of report files to all five tables and account for every file.
 
-    Files whose path names no image and time are listed in the table `unattributed_files`.
+    Returns each name of an image or on a file with its `files`, its `rejected_files` and its state
+    as written. Files whose path names no image and time are listed in `unattributed_files`.
     """
     store = Store.for_update(spark, location, target)
-    reports = read_scan_reports(spark, folder)
+    reports, images = read_scan_reports(spark, folder), store.read("images")
     attempts = reports.dropna(subset=ATTEMPT_KEY).select(SCAN_ATTEMPTS.fieldNames())
     is_stray = F.isnull("image_name") | F.isnull("attempted_at")
     strays = reports.where(is_stray).select("path", "file_bytes")
-    changes = ingest_changes(store, store.read("images"), attempts)
+    outcomes = _staged_outcomes(attempts, images)
+    changes = _changes_of(stored_or_empty(store), images, attempts, outcomes)
     written = store.commit(changes.replacing(**{UNATTRIBUTED_FILES: strays}))
-    return image_states(Warehouse(written.read))
+
+    counts = outcomes.groupBy("image_name").agg(
+        F.count("*").alias("files"), F.count("reject_reason").alias("rejected_files")
+    )
+    states = image_states(Warehouse(written.read)).drop("image_id")
+    return counts.join(states, "image_name", "full").fillna(
+        0, ["files", "rejected_files", "findings", "scans"]
+    )
 
 
 def inspect_report_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,47 +69,33 @@ def inspect_report_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def ingest_changes(store: Store, images: DataFrame, attempts: DataFrame) -> Changes:
-    """What attempts do to `images`, to the store's other four tables and to its quarantine.
+def ingest_changes(
+    stored: Warehouse, images: DataFrame, attempts: DataFrame, taken: DataFrame | None = None
+) -> Changes:
+    """What attempts do to `images`, to the other four stored tables and to the quarantine.
 
-    The reports are parsed once. Only the images table is written anew; the others gain rows.
+    The reports are parsed once. Only `images` is written anew; the others gain rows. A caller with
+    many batches passes the same `taken_ids` each time, to have the findings searched only once.
     """
-    stored = stored_or_empty(store)
-    outcomes = materialize(classify_with_reports(attempts, images))
-    next_images, star_rows = run_together(
-        store.spark,
-        lambda: merge.record_outcomes(images, outcomes, stored.scans),
-        lambda: _new_star_rows(store, outcomes),
-    )
-    rejects = rejected(outcomes)
-    quarantined = store.read_or_empty(QUARANTINE, rejects.schema)
-    return Changes(
-        replace={"images": next_images},
-        append={
-            **star_rows,
-            "scan_metadata": merge.new_scans(stored.scans, outcomes),
-            QUARANTINE: absent_rows(rejects, quarantined, ATTEMPT_KEY),
-        },
-    )
+    return _changes_of(stored, images, attempts, _staged_outcomes(attempts, images), taken)
+
+
+def taken_ids(stored: Warehouse) -> DataFrame:
+    """The ranges of vulnerability and package ids that new rows must stay out of."""
+    return extreme_ids(stored, "vulnerability_id", "package_id")
 
 
 def image_states(warehouse: Warehouse) -> DataFrame:
     """Every image's scan state with its numbers of stored findings and scans."""
+    state = "download_status", "is_scanned", "last_scanned", "image_size"
+    return with_stored_counts(warehouse.images.select("image_id", "image_name", *state), warehouse)
+
+
+def with_stored_counts(images: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add each image's numbers of `findings` and `scans`."""
     scans = warehouse.scans.groupBy("image_id").agg(F.count("*").alias("scans"))
-    return (
-        images_with_findings(warehouse.images, warehouse.findings)
-        .join(scans, "image_id", "left")
-        .select(
-            "image_id",
-            "image_name",
-            "download_status",
-            "is_scanned",
-            "last_scanned",
-            "image_size",
-            "findings",
-            or_zero("scans"),
-        )
-    )
+    counted = images_with_findings(images, warehouse.findings).join(scans, "image_id", "left")
+    return counted.withColumn("scans", or_zero("scans"))
 
 
 def merge_vulnerabilities(
@@ -108,7 +103,9 @@ def merge_vulnerabilities(
 ) -> DataFrame:
     """Add only the unseen advisories, and return the written table with an `is_new` flag."""
     store, outcomes = _open(spark, attempts, location, target, ["vulnerability_name", "severity"])
-    added = _new_vulnerabilities(store, outcomes)
+    stored, matches = stored_or_empty(store), merge.stored_matches(outcomes)
+    used = used_ids(stored, "vulnerability_id")
+    added = merge.new_vulnerabilities(stored.vulnerabilities, matches, used)
     return _append_and_flag(store, "vulnerabilities", added, ["vulnerability_id"])
 
 
@@ -117,7 +114,9 @@ def merge_packages(
 ) -> DataFrame:
     """Add only the unseen package versions, and return the written table with an `is_new` flag."""
     store, outcomes = _open(spark, attempts, location, target, PACKAGE_KEY)
-    return _append_and_flag(store, "packages", _new_packages(store, outcomes), ["package_id"])
+    stored, matches = stored_or_empty(store), merge.stored_matches(outcomes)
+    added = merge.new_packages(stored.packages, matches, used_ids(stored, "package_id"))
+    return _append_and_flag(store, "packages", added, ["package_id"])
 
 
 def append_scan_history(
@@ -134,7 +133,8 @@ def merge_findings(
 ) -> DataFrame:
     """Add the unseen findings, and the advisories and packages they need; return them by name."""
     store, outcomes = _open(spark, attempts, location, target, MATCH_FIELDS)
-    new_rows = _new_star_rows(store, materialize(outcomes))
+    stored = stored_or_empty(store)
+    new_rows = _new_star_rows(stored, stage(outcomes, "outcomes"), taken_ids(stored))
     added = materialize(new_rows["image_vulnerabilities"])
     written = store.commit(Changes(append={**new_rows, "image_vulnerabilities": added}))
     return (
@@ -152,31 +152,52 @@ def _open(
     return store, classify_with_reports(read_attempts(spark, attempts), images, fields)
 
 
-def _new_vulnerabilities(store: Store, outcomes: DataFrame) -> DataFrame:
-    existing, used = stored_or_empty(store).vulnerabilities, used_ids(store, "vulnerability_id")
-    return merge.new_vulnerabilities(existing, merge.stored_matches(outcomes), used)
+def _staged_outcomes(attempts: DataFrame, images: DataFrame) -> DataFrame:
+    return stage(classify_with_reports(attempts, images), "outcomes")
 
 
-def _new_packages(store: Store, outcomes: DataFrame) -> DataFrame:
-    existing, used = stored_or_empty(store).packages, used_ids(store, "package_id")
-    return merge.new_packages(existing, merge.stored_matches(outcomes), used)
+def _changes_of(
+    stored: Warehouse,
+    images: DataFrame,
+    attempts: DataFrame,
+    outcomes: DataFrame,
+    taken: DataFrame | None = None,
+) -> Changes:
+    next_images, star_rows, rejects = run_together(
+        outcomes.sparkSession,
+        lambda: merge.record_outcomes(images, outcomes, stored.scans),
+        lambda: _new_star_rows(stored, outcomes, taken_ids(stored) if taken is None else taken),
+        lambda: rejected(attempts, outcomes),
+    )
+    return Changes(
+        replace={"images": next_images},
+        append={
+            **star_rows,
+            "scan_metadata": merge.new_scans(stored.scans, outcomes),
+            QUARANTINE: absent_rows(rejects, stored.table(QUARANTINE), ATTEMPT_KEY),
+        },
+    )
 
 
-def _new_star_rows(store: Store, outcomes: DataFrame) -> dict[str, DataFrame]:
+def _new_star_rows(
+    stored: Warehouse, outcomes: DataFrame, taken: DataFrame
+) -> dict[str, DataFrame]:
     """The advisories, packages and findings to add. New ids are fixed before findings use them."""
-    stored = stored_or_empty(store)
+    matches = merge.stored_matches(outcomes)
 
-    def grow(existing: DataFrame, unseen: DataFrame) -> tuple[DataFrame, DataFrame]:
-        added = materialize(unseen)
+    def grow(existing: DataFrame, unseen: Callable[..., DataFrame]) -> tuple[DataFrame, DataFrame]:
+        id_column = existing.columns[0]
+        used = existing.select(id_column).union(taken.select(id_column))
+        added = materialize(unseen(existing, matches, used))
         return added, broadcast_if_small(existing.unionByName(added))
 
     (new_vulnerabilities, vulnerabilities), (new_packages, packages), known = run_together(
-        store.spark,
-        lambda: grow(stored.vulnerabilities, _new_vulnerabilities(store, outcomes)),
-        lambda: grow(stored.packages, _new_packages(store, outcomes)),
+        outcomes.sparkSession,
+        lambda: grow(stored.vulnerabilities, merge.new_vulnerabilities),
+        lambda: grow(stored.packages, merge.new_packages),
         lambda: merge.of_images(stored.findings, successful(outcomes)),
     )
-    resolved = merge.resolve_match_keys(merge.stored_matches(outcomes), vulnerabilities, packages)
+    resolved = merge.resolve_match_keys(matches, vulnerabilities, packages)
     return {
         "vulnerabilities": new_vulnerabilities,
         "packages": new_packages,

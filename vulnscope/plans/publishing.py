@@ -1,4 +1,8 @@
-"""Copies, exports and checks of the stored tables. A rerun supersedes the earlier output."""
+"""Copies, exports and checks of the stored tables, as plain Parquet that any tool can read.
+
+An export is the folder `<output>/run-<number>/<table>`. A rerun takes the next number, so no folder
+ever holds two exports, and the highest number with a `_COMPLETE` marker is the current one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +15,7 @@ from vulnscope.sources.warehouse import read_warehouse, write_warehouse
 
 
 def warehouse_snapshot(spark: SparkSession, location: str, output: str) -> DataFrame:
-    """Copy the five tables, open the copy as SQL views and return a profile of every column."""
+    """Copy the five tables to a new location, open them as SQL views and profile every column."""
     write_warehouse(read_warehouse(spark, location, verify=True), output)
     snapshot = read_warehouse(spark, output, verify=True)
     snapshot.create_views()

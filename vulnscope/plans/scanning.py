@@ -13,6 +13,7 @@ from vulnscope.schemas import ATTEMPT_KEY
 from vulnscope.session import materialize
 from vulnscope.sources.inputs import read_attempts
 from vulnscope.sources.store import Changes, Store
+from vulnscope.sources.warehouse import stored_or_empty
 
 logger = logging.getLogger(__name__)
 
@@ -41,21 +42,18 @@ def scan_cycle(
 ) -> DataFrame:
     """Store the results that came back, claim the next batch and return the changes of status.
 
-    A cycle that was already published is not run again, so a restart claims no second batch. Unless
-    `cycle_id` names it, a cycle is recognised by the attempts it stores.
+    While nothing else has changed the tables since, the same cycle is not run again, so a restart
+    claims no second batch. Unless `cycle_id` names it, a cycle is recognised by its attempts.
     """
     store = Store.for_update(spark, location, target)
     results = read_attempts(spark, attempts)
-    mark = f"cycle {cycle_id or _fingerprint(results)}"
-    if mark in store.marks:
-        written = Store.open(spark, store.location, store.marks[mark])
-    else:
-        changes = _cycle_changes(store, results, batch_size)
-        written = store.commit(changes, {mark: store.version + 1})
-
-    waiting = backlog.pending_images(written.read("images")).count()
+    note = f"cycle-{cycle_id or _fingerprint(results)}"
+    if note not in store.notes[-1:]:
+        store = store.commit(_cycle_changes(store, results, batch_size), note)
+
+    waiting = backlog.pending_images(store.read("images")).count()
     logger.info("The backlog %s", f"holds {waiting} more images" if waiting else "is empty")
-    return written.read("status_changes")
+    return store.read("status_changes")
 
 
 def requeue_stalled_images(
@@ -79,7 +77,7 @@ def _claim(images: DataFrame, batch_size: int) -> dict[str, DataFrame]:
 
 def _cycle_changes(store: Store, attempts: DataFrame, batch_size: int) -> Changes:
     before = store.read("images")
-    ingested = ingest_changes(store, before, attempts)
+    ingested = ingest_changes(stored_or_empty(store), before, attempts)
     claimed = _claim(materialize(ingested.replace["images"]), batch_size)
     after = claimed["images"].selectExpr("image_id", "download_status AS status_after")
     positions = claimed["work_list"].selectExpr("image_id", "position AS claim_position")

@@ -58,6 +58,13 @@ SCAN_ATTEMPTS = _schema(
     report_json=StringType(),
 )
 
+ADVISORY_RANGES = _schema(
+    vulnerability_name=StringType(),
+    package_name=StringType(),
+    introduced_version=StringType(),
+    fixed_version=StringType(),
+)
+
 WAREHOUSE_TABLES = {
     "images": _schema(
         image_id=LongType(),
@@ -92,6 +99,13 @@ WAREHOUSE_TABLES = {
     ),
 }
 
+# Rejected attempts, exactly as they arrived, are kept beside the five tables.
+QUARANTINE = "quarantine"
+STORED_TABLES = {
+    **WAREHOUSE_TABLES,
+    QUARANTINE: StructType([*SCAN_ATTEMPTS, StructField("reject_reason", StringType())]),
+}
+
 # The columns that identify an attempt, a package version, a finding and a stored scan.
 ATTEMPT_KEY = ["image_name", "attempted_at"]
 PACKAGE_KEY = ["package_name", "package_version"]

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,20 +16,15 @@ from vulnscope.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-TUNING = {
-    # Split a hot join key even where the step after the join then has to shuffle again.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # No stream drops late rows, so its state only grows and must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-_STARTUP_SETTINGS = {
+# What `build_session` sets. Results do not depend on any of it.
+SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Split a hot join key even where the step after the join then has to shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Reports compress twenty-fold and are costly to parse, so even a small split is worth a task.
+    "spark.sql.files.openCostInBytes": "512k",
     # One batch of ingestion compiles more classes than the default cache holds for the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression triples the time to build a plan.
@@ -43,27 +39,28 @@ def build_session(
     builder = SparkSession.builder.appName("vulnscope")
     if master:
         builder = builder.master(master)
-    return tune(builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply the `TUNING` settings that the session does not set itself."""
-    for key, value in TUNING.items():
-        if spark.conf.get(key, None) is None:
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a block of code, and leave them as they were."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
             spark.conf.set(key, value)
-    return spark
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks suit a step that Spark is not allowed to resize.
-
-    On a cluster, which may still be growing, that is the configured number of shuffle partitions.
-    A single machine gains nothing from more tasks than it has cores.
-    """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if _is_single_machine(spark):
-        return min(configured, spark.sparkContext.defaultParallelism)
-    return configured
+    """How many tasks the session is configured to give a step that Spark may not resize."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -102,9 +99,13 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def stage(df: DataFrame, purpose: str) -> DataFrame:
-    """Like `materialize`, but as Parquet, so that each reader pays only for the columns it uses."""
+    """Like `materialize`, but as Parquet, so that each reader pays only for the columns it uses.
+
+    The new folder is removed when the application ends.
+    """
     folder = scratch_folder(df.sparkSession, purpose)
     df.write.parquet(folder)
+    files.remove_on_exit(df.sparkSession, folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

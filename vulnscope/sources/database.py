@@ -1,18 +1,23 @@
 """Tables in a relational database, read and written in parallel over JDBC."""
 
-import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from itertools import pairwise
+from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, closing, contextmanager
+from dataclasses import dataclass, field, replace
+from datetime import datetime
+from itertools import accumulate, pairwise
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vulnscope.operators.keys import absent_rows
 from vulnscope.session import materialize
 
-logger = logging.getLogger(__name__)
+# A range that holds too many rows is measured again in this many parts.
+_PARTS_PER_RANGE = 8
+_STAGING_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -20,7 +25,7 @@ class DatabaseTable:
     """The address of a table.
 
     `properties` are passed to Spark's JDBC source, for example `user` and `password`. No read or
-    write opens more than `connections` at a time.
+    write opens more than `connections` at a time, and one more for the rows without a split value.
     """
 
     url: str = field(repr=False)
@@ -29,63 +34,162 @@ class DatabaseTable:
     connections: int = 8
 
     def read(self, spark: SparkSession, schema: StructType, split_by: str) -> DataFrame:
-        """The declared columns, fetched in equal ranges of a timestamp or integer column."""
-        rows = spark.read.jdbc(
-            self.url,
-            self.name,
-            predicates=self._ranges(spark, split_by),
-            properties=self._options(),
-        )
+        """The declared columns, fetched in equally full ranges of a timestamp or integer column."""
+        ranges = self._ranges(spark, self._quoted(spark, [split_by])[0])
+        rows = spark.read.jdbc(self.url, self.name, predicates=ranges, properties=self._options())
         return rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
 
+    def schema(self, spark: SparkSession) -> StructType:
+        """All columns, as the database names and types them."""
+        return self._query(spark, self.name).schema
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, in one transaction per connection. A missing table is created."""
         rows.write.jdbc(self.url, self.name, "append", self._options())
 
-    def add_missing(self, rows: DataFrame, key: Sequence[str], split_by: str) -> DataFrame:
-        """Add those of the distinct rows whose key the table lacks, and return the table's rows.
-
-        A stopped call is completed by repeating it. A task that is lost just after its transaction
-        commits is run again and inserts its rows twice; the table is then written once more.
-        """
-        spark = rows.sparkSession
-        self.append(rows.limit(0))
-        missing = absent_rows(rows, self.read(spark, rows.schema, split_by), key)
-        self.append(materialize(missing.repartition(self.connections, *key)))
-
-        stored = materialize(self.read(spark, rows.schema, split_by))
-        copies = stored.groupBy(*key, F.xxhash64(*stored.columns)).count()
-        if copies.where("count > 1").isEmpty():
-            return stored
-        logger.warning("Removing rows that were inserted twice into %s", self.name)
-        options = {**self._options(), "truncate": "true"}
-        stored.distinct().write.jdbc(self.url, self.name, "overwrite", options)
-        return self.read(spark, rows.schema, split_by)
-
     def _options(self) -> dict[str, str]:
         return {
             "numPartitions": str(self.connections),
             "preferTimestampNTZ": "true",
             "fetchsize": "10000",
             "batchsize": "10000",
-            # A database may ignore case or trailing spaces, so Spark makes all comparisons.
+            # A database may ignore case or trailing spaces, so Spark makes all comparisons of text.
             "pushDownPredicate": "false",
             **self.properties,
         }
 
-    def _ranges(self, spark: SparkSession, split_by: str) -> list[str] | None:
-        """Conditions that together select every row once, even if rows arrive meanwhile."""
-        columns = spark.read.jdbc(self.url, self.name, properties=self._options()).columns
+    def _query(self, spark: SparkSession, source: str) -> DataFrame:
+        return spark.read.jdbc(self.url, source, properties=self._options())
+
+    def _quoted(self, spark: SparkSession, columns: Sequence[str]) -> list[str]:
+        """Columns as SQL must name them, in whichever case the database keeps them."""
         quote = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
-        column = quote + {name.lower(): name for name in columns}[split_by.lower()] + quote
-        extremes = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {self.name}) extremes"
-        lo, hi = spark.read.jdbc(self.url, extremes, properties=self._options()).first()
-        if lo == hi or self.connections == 1:
-            return None
-        cuts = [lo + (hi - lo) * step // self.connections for step in range(1, self.connections)]
-        cuts = [str(cut) if isinstance(cut, int) else f"{{ts '{cut}'}}" for cut in cuts]
-        return [
-            f"{column} < {cuts[0]} OR {column} IS NULL",
-            *(f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)),
-            f"{column} >= {cuts[-1]}",
-        ]
+        spelling = {name.lower(): name for name in self.schema(spark).fieldNames()}
+        return [quote + spelling[column.lower()] + quote for column in columns]
+
+    def _ranges(self, spark: SparkSession, column: str) -> list[str]:
+        """Conditions that together select every row once, even if rows arrive meanwhile.
+
+        The database counts the rows of ever finer ranges until none is too full, so a few outlying
+        values cannot leave the bulk on one connection.
+        """
+        cells = self._measure(spark, column, [])
+        share = sum(rows for *_, rows in cells) / self.connections
+        while crowded := [(lo, hi) for lo, hi, rows in cells if lo < hi and rows > share / 2]:
+            steps = range(1, _PARTS_PER_RANGE + 1)
+            finer = {lo + (hi - lo) * step // len(steps) for lo, hi in crowded for step in steps}
+            cells = self._measure(spark, column, sorted(finer | {lo for lo, *_ in cells}))
+
+        starts = {}
+        for (lo, _, rows), so_far in zip(cells, accumulate(rows for *_, rows in cells)):
+            starts.setdefault((so_far - rows / 2) // share, _literal(lo))
+        ranges = [f"{column} IS NULL"]
+        for start, end in pairwise([None, *list(starts.values())[1:], None]):
+            lower = f"{column} >= {start}" if start else f"{column} IS NOT NULL"
+            ranges.append(f"{lower} AND {column} < {end}" if end else lower)
+        return ranges
+
+    def _measure(self, spark: SparkSession, column: str, cuts: list) -> list[Row]:
+        """The least value, greatest value and number of rows between each two cuts, in order."""
+        cases = "".join(f" WHEN {column} < {_literal(cut)} THEN {n}" for n, cut in enumerate(cuts))
+        cell = f"CASE{cases} ELSE {len(cuts)} END" if cuts else "0"
+        counts = f"""(
+            SELECT MIN(v) AS lo, MAX(v) AS hi, COUNT(*) AS n
+            FROM (SELECT {column} AS v, {cell} AS cell FROM {self.name}) cells
+            WHERE v IS NOT NULL
+            GROUP BY cell
+        ) counts"""
+        return sorted(self._query(spark, counts).collect())
+
+
+@dataclass(frozen=True)
+class Insert:
+    """Rows to add to a table, which is created if it is missing."""
+
+    table: DatabaseTable
+    rows: DataFrame
+
+    def statements(self, staging: DatabaseTable) -> list[str]:
+        """SQL that carries the rows over from a staging table."""
+        target, source = (", ".join(self._columns(table)) for table in (self.table, staging))
+        return [f"INSERT INTO {self.table.name} ({target}) SELECT {source} FROM {staging.name}"]
+
+    def preparations(self, staging: DatabaseTable) -> list[str]:
+        """SQL to run before the transaction begins."""
+        return []
+
+    def _columns(self, table: DatabaseTable) -> list[str]:
+        return table._quoted(self.rows.sparkSession, self.rows.columns)
+
+
+class Update(Insert):
+    """New values for the rows that have the integer in the first column. Other columns stay."""
+
+    def statements(self, staging: DatabaseTable) -> list[str]:
+        (key, *columns), (staged_key, *values) = map(self._columns, (self.table, staging))
+        own_row = f"FROM {staging.name} s WHERE s.{staged_key} = {self.table.name}.{key}"
+        assignments = ", ".join(f"{c} = (SELECT s.{v} {own_row})" for c, v in zip(columns, values))
+        return [f"UPDATE {self.table.name} SET {assignments} WHERE EXISTS (SELECT 1 {own_row})"]
+
+    def preparations(self, staging: DatabaseTable) -> list[str]:
+        index = f"{staging.name.rpartition('.')[2]}_key"
+        return [f"CREATE UNIQUE INDEX {index} ON {staging.name} ({self._columns(staging)[0]})"]
+
+
+def write_together(*writes: Insert) -> None:
+    """Apply inserts and updates to tables of one database, so that readers see all or none.
+
+    The executors fill staging tables in parallel, and one transaction moves their rows over. Only
+    those staging tables are ever dropped.
+    """
+    with ExitStack() as cleanup:
+        statements = []
+        for write in writes:
+            spark = write.rows.sparkSession
+            write.table.append(write.rows.limit(0))
+            staging = cleanup.enter_context(_staged(write.table, write.rows))
+            _transact(spark, staging, write.preparations(staging))
+            statements += write.statements(staging)
+        _transact(spark, writes[0].table, statements)
+
+
+@contextmanager
+def _staged(table: DatabaseTable, rows: DataFrame) -> Iterator[DatabaseTable]:
+    """A new table beside `table` with exactly these rows.
+
+    A task that is lost just after its commit runs again and doubles its rows, so they are counted.
+    """
+    spark, rows = rows.sparkSession, materialize(rows)
+    spread = rows.repartition(table.connections, *rows.columns)
+    for _ in range(_STAGING_ATTEMPTS):
+        staging = replace(table, name=f"{table.name}_{uuid.uuid4().hex[:12]}")
+        staging.append(rows.limit(0))
+        try:
+            staging.append(spread)
+            counting = f"(SELECT COUNT(*) AS n FROM {staging.name}) counted"
+            (count,) = staging._query(spark, counting).first()
+            if count == rows.count():
+                yield staging
+                return
+        finally:
+            _transact(spark, staging, [f"DROP TABLE {staging.name}"])
+    raise RuntimeError(f"Tasks kept writing rows for {table.name} twice")
+
+
+def _transact(spark: SparkSession, address: DatabaseTable, statements: Sequence[str]) -> None:
+    """Run SQL in one transaction, through the JDBC driver that Spark has loaded."""
+    properties = spark._jvm.java.util.Properties()
+    properties.putAll(dict(address.properties))
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(address.url, properties)) as link:
+        link.setAutoCommit(False)
+        try:
+            for statement in statements:
+                with closing(link.createStatement()) as runner:
+                    runner.execute(statement)
+            link.commit()
+        finally:
+            link.rollback()
+
+
+def _literal(value: int | datetime) -> str:
+    return f"{{ts '{value}'}}" if isinstance(value, datetime) else str(value)

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, location: str):
@@ -24,11 +24,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(path)]
 
 
-def total_bytes(spark: SparkSession, pattern: str) -> int:
-    """The size of all files at or below the paths that match a glob pattern."""
-    system, path = _resolve(spark, pattern)
-    entries = system.globStatus(path) or []
-    return sum(system.getContentSummary(entry.getPath()).getLength() for entry in entries)
+def remove_on_exit(spark: SparkSession, folder: str) -> None:
+    """Have a scratch folder that this application made removed when the application ends."""
+    system, path = _resolve(spark, folder)
+    system.deleteOnExit(path)
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `uri` of every file that Spark has listed for a scan, even the empty ones it skips."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, encoder).toDF(), spark).toDF("uri")
 
 
 def read_text(spark: SparkSession, location: str) -> str:
@@ -44,7 +51,7 @@ def read_text(spark: SparkSession, location: str) -> str:
 def create_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all, and never replaces another."""
     system, path = _resolve(spark, location)
-    _, draft = _resolve(spark, f"{location}.{uuid.uuid4().hex}.draft")
+    _, draft = _resolve(spark, f"{location.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
         stream.write(text.encode("utf-8"))

@@ -1,16 +1,12 @@
-"""The raw inputs, crawled listings and scan attempts, as batches or as streams of files."""
+"""The raw inputs: crawled listings and scan attempts, as batches or streams, and advisories."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from vulnscope.schemas import ATTEMPT_KEY, SCAN_ATTEMPTS, SOURCE_CATALOG
-from vulnscope.session import materialize, tune
-from vulnscope.sources import files
+from vulnscope.schemas import ADVISORY_RANGES, SCAN_ATTEMPTS, SOURCE_CATALOG
+from vulnscope.session import materialize
 from vulnscope.sources.database import DatabaseTable
 
-# Spark does not cut files into pieces smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
 
 def catalog_path(data_dir: str) -> str:
     """Where a data folder keeps its crawled listings."""
@@ -28,22 +24,18 @@ def read_catalog(spark: SparkSession, source: str | DatabaseTable) -> DataFrame:
     A database is read once, right away, so that a job sees one state of a crawl that is going on.
     """
     if isinstance(source, DatabaseTable):
-        return materialize(source.read(tune(spark), SOURCE_CATALOG, split_by="created_at"))
-    return tune(spark).read.schema(SOURCE_CATALOG).parquet(source)
+        return materialize(source.read(spark, SOURCE_CATALOG, split_by="created_at"))
+    return spark.read.schema(SOURCE_CATALOG).parquet(source)
 
 
 def read_attempts(spark: SparkSession, path: str) -> DataFrame:
-    """Scan attempts from Parquet.
+    """Scan attempts from Parquet."""
+    return spark.read.schema(SCAN_ATTEMPTS).parquet(path)
 
-    Reports compress some twenty-fold and are costly to parse, so an input too small to give every
-    core a split is spread out first. A larger one is parsed where it is read, without a shuffle.
-    """
-    attempts = tune(spark).read.schema(SCAN_ATTEMPTS).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    few_files = len(attempts.inputFiles()) < cores
-    if few_files and files.total_bytes(spark, path) < cores * _SMALLEST_SPLIT_BYTES:
-        return attempts.repartition(cores, *ATTEMPT_KEY)
-    return attempts
+
+def read_advisory_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of package versions that the scanner's advisories affect, from a data folder."""
+    return spark.read.schema(ADVISORY_RANGES).parquet(f"{data_dir}/advisory_ranges.parquet")
 
 
 def stream_catalog(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataFrame:
@@ -59,7 +51,7 @@ def stream_attempts(spark: SparkSession, folder: str, files_per_batch: int | Non
 def _stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None
 ) -> DataFrame:
-    reader = tune(spark).readStream.schema(schema)
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

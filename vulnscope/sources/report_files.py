@@ -10,6 +10,8 @@ An encoded name too long for one file name begins in folders: `image-<start>@/im
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vulnscope.sources.files import listed_files
+
 _SUBFOLDERS = 64
 _PREFIX = "image-"
 _NAME_CHARACTERS_PER_SEGMENT = 180
@@ -32,14 +34,18 @@ def read_scan_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Every JSON file below a folder as a finished attempt, with its `path` and `file_bytes`.
 
     No file stops the read. `report_json` is null if the content is not UTF-8, and `image_name` or
-    `attempted_at` is null if the path does not give it. Spark passes over files of zero bytes.
+    `attempted_at` is null if the path does not give it. A scanner that crashes leaves an
+    empty file, which gives an empty report.
     """
-    stored = (
+    scan = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.json")
         .load(folder)
     )
+    filled = scan.select(_plain_path("_metadata.file_path"), "length", "content")
+    empty = listed_files(scan).select(_plain_path("uri")).join(filled, "path", "left_anti")
+    stored = filled.union(empty.select("path", F.lit(0), F.lit(b"")))
     name, *clock = [F.regexp_extract("path", _PATH, group) for group in range(1, 5)]
     encoded_name = F.regexp_replace(F.nullif(name, F.lit("")), f"/{_PREFIX}|@", "")
     return stored.select(
@@ -52,3 +58,8 @@ def read_scan_reports(spark: SparkSession, folder: str) -> DataFrame:
         "path",
         F.col("length").alias("file_bytes"),
     )
+
+
+def _plain_path(uri: str) -> Column:
+    one_slash = F.regexp_replace(uri, "^([^/]*):///", "$1:/")
+    return F.url_decode(F.replace(one_slash, F.lit("+"), F.lit("%2B"))).alias("path")

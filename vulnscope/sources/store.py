@@ -1,34 +1,39 @@
 """A folder of Parquet tables that change together.
 
-One scanner report touches five tables, and Parquet cannot be updated in place. A job therefore
-writes its output to fresh folders and then creates one small file that lists the folders of every
-table. Readers follow the newest list, so they see all of a job's changes or none, and a job that
-stops half-way leaves only folders that nothing points to. Nothing is overwritten or deleted.
+One scanner report touches five tables, and Parquet cannot be updated in place. So every run of a
+job writes plain Parquet to a folder of its own, and creates a marker there when all of it is
+written. Readers skip a run without a marker. Nothing is overwritten or deleted.
 
-    <location>/<table>/<version>-<token>/    Parquet files
-    <location>/_versions/<version>.json      the folders that make up each table
+    <location>/run-00000007/<table>/            the whole table
+    <location>/run-00000007/<table>.added/      or: further rows
+    <location>/run-00000007/<table>.changed/    or: rows in place of those with their first column
+    <location>/run-00000007/_COMPLETE[-<note>]
 
-A location without any version file is read as plain `<table>.parquet` files or folders.
+Plain `<table>.parquet` files in a location are read as they are. A location with a file `_ORIGIN`
+continues the tables of the location named in it, which must then stay as it is.
 """
 
 from __future__ import annotations
 
-import dataclasses
-import json
+import logging
 import re
-import uuid
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import partial
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vulnscope.schemas import WAREHOUSE_TABLES
-from vulnscope.session import empty_frame, run_together, tune
+from vulnscope.schemas import STORED_TABLES
+from vulnscope.session import empty_frame, run_together
 from vulnscope.sources import files
 
-# An append that would take a table beyond this many folders merges its earlier appends.
-MAX_FOLDERS_PER_TABLE = 32
+logger = logging.getLogger(__name__)
+
+_MARKER, _ORIGIN = "_COMPLETE", "_ORIGIN"
+_ADDED, _CHANGED = ".added", ".changed"
 
 
 class StoreError(Exception):
@@ -39,172 +44,110 @@ class MissingTableError(StoreError):
     """The location does not hold a table that was asked for."""
 
 
-class ConcurrentWriteError(StoreError):
-    """Another job published a version after this one read its input."""
-
-
-@dataclasses.dataclass(frozen=True)
-class StoredTable:
-    """A table's declared schema and the Parquet folders that hold its rows."""
-
-    schema: StructType
-    folders: tuple[str, ...]
-
-
-@dataclasses.dataclass(frozen=True)
+@dataclass(frozen=True)
 class Changes:
-    """Tables to write anew and rows to add to others, by table name."""
+    """Whole tables, further rows and changed rows, by name. No table gets both kinds of rows."""
 
-    replace: Mapping[str, DataFrame] = dataclasses.field(default_factory=dict)
-    append: Mapping[str, DataFrame] = dataclasses.field(default_factory=dict)
+    replace: Mapping[str, DataFrame] = field(default_factory=dict)
+    append: Mapping[str, DataFrame] = field(default_factory=dict)
+    update: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def replacing(self, **tables: DataFrame) -> Changes:
         """These changes, with further or other tables written anew."""
-        return Changes({**self.replace, **tables}, self.append)
+        return Changes({**self.replace, **tables}, self.append, self.update)
 
 
-@dataclasses.dataclass(frozen=True)
+@dataclass(frozen=True)
 class Store:
-    """One version of the tables at a location.
-
-    `marks` are counters published together with the tables. Jobs note finished work in them, such
-    as the last batch of a stream, to recognise it after a restart.
-    """
+    """The folders of each table at a location, and the `notes` of its complete runs in order."""
 
     spark: SparkSession
     location: str
-    version: int
-    tables: Mapping[str, StoredTable]
-    marks: Mapping[str, int]
+    tables: Mapping[str, tuple[str, ...]]
+    notes: tuple[str, ...]
+    last_run: int
 
     @classmethod
-    def open(cls, spark: SparkSession, location: str, version: int | None = None) -> Store:
-        """The newest version at a location, or an earlier one. Version 0 is its plain tables."""
-        location = files.qualified(tune(spark), location)
-        if version is None:
-            names = files.list_names(spark, f"{location}/_versions")
-            numbers = (re.fullmatch(r"(\d+)\.json", name) for name in names)
-            version = max((int(number[1]) for number in numbers if number), default=0)
-        if version == 0:
-            return cls(spark, location, 0, _plain_tables(spark, location), {})
-        listing = json.loads(files.read_text(spark, _version_file(location, version)))
-        tables = {
-            name: StoredTable(
-                StructType.fromJson(table["schema"]),
-                tuple(_absolute(location, folder) for folder in table["folders"]),
-            )
-            for name, table in listing["tables"].items()
-        }
-        return cls(spark, location, version, tables, listing["marks"])
+    def open(cls, spark: SparkSession, location: str) -> Store:
+        """The tables as the complete runs so far have left them."""
+        location = files.qualified(spark, location)
+        names = sorted(files.list_names(spark, location))
+        plain = [name for name in STORED_TABLES if f"{name}.parquet" in names]
+        tables, notes, last_run = {name: (f"{location}/{name}.parquet",) for name in plain}, [], 0
+        if _ORIGIN in names:
+            origin = cls.open(spark, files.read_text(spark, f"{location}/{_ORIGIN}"))
+            tables, last_run = dict(origin.tables), origin.last_run
+
+        for run in filter(re.compile(r"run-\d{8}").fullmatch, names):
+            last_run, entries = int(run[4:]), files.list_names(spark, f"{location}/{run}")
+            marker = next((entry for entry in entries if entry.startswith(_MARKER)), None)
+            if marker:
+                notes.append(unquote(marker.partition("-")[2]))
+                for entry in set(entries) - {marker}:
+                    name, is_part, _ = entry.partition(".")
+                    earlier = tables.get(name, ()) if is_part else ()
+                    tables[name] = (*earlier, f"{location}/{run}/{entry}")
+        return cls(spark, location, tables, tuple(notes), last_run)
 
     @classmethod
     def for_update(cls, spark: SparkSession, location: str, target: str | None = None) -> Store:
-        """The version a job should build on.
-
-        Without `target` the job updates `location`. With it, `location` is only read and new
-        versions go to `target`, where a later job continues from the newest of them.
-        """
-        if target is None:
-            return cls.open(spark, location)
-        store = cls.open(spark, target)
-        if store.tables:
-            return store
-        return dataclasses.replace(store, tables=cls.open(spark, location).tables)
-
-    def read(self, name: str) -> DataFrame:
-        """A table, with its declared schema."""
+        """The store that a job should write to: `target`, continuing `location`, or `location`."""
+        store = cls.open(spark, target or location)
+        if any(f"{store.location}/{name}.parquet" in store.tables[name] for name in store.tables):
+            # Whoever reads those files directly would get stale rows without noticing.
+            raise StoreError(f"{store.location} holds plain Parquet tables; name another target")
+        if target and not store.tables and cls.open(spark, location).tables:
+            files.create_text(spark, f"{target}/{_ORIGIN}", files.qualified(spark, location))
+            return cls.open(spark, target)
+        return store
+
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """A table, with the given or its declared schema, or else that of its files."""
         if name not in self.tables:
             raise MissingTableError(f"{self.location} has no table {name}")
-        return self._read_folders(name, self.tables[name].folders)
+        folders = self.tables[name]
+        schema = schema or STORED_TABLES.get(name) or self.spark.read.parquet(folders[0]).schema
+        changed = [folder for folder in folders if folder.endswith(_CHANGED)]
+        rows = self._scan(schema, [folder for folder in folders if folder not in changed])
+        if not changed:
+            return rows
+        key, run = rows.columns[0], F.regexp_extract("_metadata.file_path", r".*/run-(\d+)/", 1)
+        changes = self._scan(schema, changed).withColumn("_run", run)
+        latest = changes.groupBy(key).agg(F.max("_run").alias("_run"))
+        current = changes.join(latest, [key, "_run"]).drop("_run")
+        return rows.join(latest, key, "left_anti").unionByName(current)
 
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
         """A table, or no rows of `schema` if it has not been written yet."""
-        return self.read(name) if name in self.tables else empty_frame(self.spark, schema)
+        return self.read(name, schema) if name in self.tables else empty_frame(self.spark, schema)
 
     def write(self, **tables: DataFrame) -> Store:
-        """Publish the next version, in which these tables are written anew."""
+        """Write these tables anew, as one run."""
         return self.commit(Changes(replace=tables))
 
-    def commit(self, changes: Changes, marks: Mapping[str, int] | None = None) -> Store:
-        """Write the changes, publish them as the next version and return that version."""
-        version = self.version + 1
-        planned = {name: ((), rows) for name, rows in changes.replace.items()}
-        planned |= {name: self._plan_append(name, rows) for name, rows in changes.append.items()}
-
-        tables, writes = dict(self.tables), []
-        for name, (kept, rows) in planned.items():
-            folder = f"{self.location}/{name}/{version:08d}-{uuid.uuid4().hex[:12]}"
-            tables[name] = StoredTable(rows.schema, (*kept, folder))
-            writes.append(partial(rows.write.parquet, folder))
+    def commit(self, changes: Changes, note: str = "") -> Store:
+        """Write the changes as one run. By its `note` a restarted job can tell that it is done."""
+        run = f"{self.location}/run-{self.last_run + 1:08d}"
+        kinds = {"": changes.replace, _ADDED: changes.append, _CHANGED: changes.update}
+        writes = [
+            partial(rows.write.parquet, f"{run}/{name}{suffix}")
+            for suffix, tables in kinds.items()
+            for name, rows in tables.items()
+        ]
         run_together(self.spark, *writes)
+        self._mark_complete(run, note)
+        logger.info("Wrote %s", run)
+        return Store.open(self.spark, self.location)
 
-        written = Store(self.spark, self.location, version, tables, {**self.marks, **(marks or {})})
-        written._publish()
-        return written
-
-    def superseded_folders(self) -> list[str]:
-        """The location's table folders that this version does not use.
-
-        They belong to other versions, or to jobs that stopped or are still writing.
-        """
-        used = {folder for table in self.tables.values() for folder in table.folders}
-        found = {
-            f"{self.location}/{name}/{folder}"
-            for name in self.tables
-            for folder in files.list_names(self.spark, f"{self.location}/{name}")
-        }
-        return sorted(found - used)
-
-    def _read_folders(self, name: str, folders: tuple[str, ...]) -> DataFrame:
-        return self.spark.read.schema(self.tables[name].schema).parquet(*folders)
-
-    def _plan_append(self, name: str, rows: DataFrame) -> tuple[tuple[str, ...], DataFrame]:
-        """The folders that stay as they are, and the rows of the one folder to add."""
-        folders = self.tables[name].folders if name in self.tables else ()
+    def with_changes_folded(self) -> Store:
+        """Write each table that has changed rows beside it as one whole again."""
+        changed = [name for name, folders in self.tables.items() if folders[-1].endswith(_CHANGED)]
+        return self.write(**{name: self.read(name) for name in changed}) if changed else self
+
+    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         if not folders:
-            return (), rows
-        rows = rows.select(self.tables[name].schema.fieldNames())
-        if not folders[0].startswith(f"{self.location}/"):
-            # The table is still that of another location, so this is its first copy here.
-            return (), self.read(name).unionByName(rows)
-        if len(folders) >= MAX_FOLDERS_PER_TABLE:
-            return folders[:1], self._read_folders(name, folders[1:]).unionByName(rows)
-        return folders, rows
-
-    def _publish(self) -> None:
-        tables = {
-            name: {
-                "schema": table.schema.jsonValue(),
-                "folders": [_relative(self.location, folder) for folder in table.folders],
-            }
-            for name, table in self.tables.items()
-        }
-        listing = json.dumps({"tables": tables, "marks": self.marks}, indent=1)
-        try:
-            files.create_text(self.spark, _version_file(self.location, self.version), listing)
-        except FileExistsError as error:
-            raise ConcurrentWriteError(
-                f"Version {self.version} of {self.location} was published by another job"
-            ) from error
-
-
-def _plain_tables(spark: SparkSession, location: str) -> dict[str, StoredTable]:
-    present = files.list_names(spark, location)
-    return {
-        name: StoredTable(schema, (f"{location}/{name}.parquet",))
-        for name, schema in WAREHOUSE_TABLES.items()
-        if f"{name}.parquet" in present
-    }
-
-
-def _version_file(location: str, version: int) -> str:
-    return f"{location}/_versions/{version:08d}.json"
-
-
-def _relative(location: str, folder: str) -> str:
-    """A location lists its own folders relative to itself, so that it can be moved whole."""
-    return f".{folder[len(location):]}" if folder.startswith(f"{location}/") else folder
-
-
-def _absolute(location: str, folder: str) -> str:
-    return f"{location}{folder[1:]}" if folder.startswith("./") else folder
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _mark_complete(self, run: str, note: str) -> None:
+        files.create_text(self.spark, f"{run}/{_MARKER}{note and '-'}{quote(note, safe='')}", "")

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vulnscope.operators.keys import union_all
-from vulnscope.schemas import WAREHOUSE_TABLES
+from vulnscope.schemas import STORED_TABLES, WAREHOUSE_TABLES
+from vulnscope.session import materialize, run_together
 from vulnscope.sources.store import Store, StoreError
 
 
@@ -74,9 +76,13 @@ def read_warehouse(spark: SparkSession, location: str, verify: bool = False) ->
     return Warehouse(store.read)
 
 
-def write_warehouse(warehouse: Warehouse, location: str) -> Store:
-    """Publish a full copy of the five tables as the next version at a location."""
-    return Store.open(warehouse.images.sparkSession, location).write(**warehouse.tables())
+def write_warehouse(warehouse: Warehouse, location: str) -> None:
+    """Save the five tables as plain `<table>.parquet` folders at a location that has none yet."""
+    writes = [
+        partial(table.write.parquet, f"{location}/{name}.parquet")
+        for name, table in warehouse.tables().items()
+    ]
+    run_together(warehouse.images.sparkSession, *writes)
 
 
 def write_bucketed(warehouse: Warehouse, location: str, prefix: str, buckets: int) -> Warehouse:
@@ -101,13 +107,23 @@ def read_named_tables(spark: SparkSession, prefix: str) -> Warehouse:
 
 def stored_or_empty(store: Store) -> Warehouse:
     """The tables of a store, with an empty one for each that has not been written yet."""
-    return Warehouse(lambda name: store.read_or_empty(name, WAREHOUSE_TABLES[name]))
+    return Warehouse(lambda name: store.read_or_empty(name, STORED_TABLES[name]))
 
 
-def used_ids(store: Store, column: str) -> DataFrame:
-    """Every value of an id column in any stored table, also those whose own row is gone."""
-    holders = [name for name, schema in WAREHOUSE_TABLES.items() if column in schema.fieldNames()]
-    return union_all(stored_or_empty(store).table(name).select(column) for name in holders)
+def used_ids(warehouse: Warehouse, *columns: str) -> DataFrame:
+    """Every value of some id columns in any stored table, also those whose own row is gone."""
+    return union_all(
+        warehouse.table(name).select(*held)
+        for name, schema in WAREHOUSE_TABLES.items()
+        if (held := [column for column in columns if column in schema.names])
+    )
+
+
+def extreme_ids(warehouse: Warehouse, *columns: str) -> DataFrame:
+    """The least and the greatest of `used_ids`, found in one pass and kept, as two rows."""
+    ends = [F.struct(*[end(column).alias(column) for column in columns]) for end in (F.min, F.max)]
+    found = used_ids(warehouse, *columns).agg(F.array(*ends).alias("ends"))
+    return materialize(found.select(F.inline("ends")))
 
 
 def _schema_problems(store: Store) -> list[str]:
@@ -116,7 +132,7 @@ def _schema_problems(store: Store) -> list[str]:
         if name not in store.tables:
             problems.append(f"table {name}")
             continue
-        for folder in store.tables[name].folders:
+        for folder in store.tables[name]:
             found = store.spark.read.parquet(folder).dtypes
             problems += [
                 f"column {name}.{field.name} of type {field.dataType.simpleString()}"

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vulnscope.functions.severity import is_critical
 from vulnscope.functions.times import MICROS_PER_HOUR, period_start
 from vulnscope.ingest.merge import of_images
-from vulnscope.ingest.outcomes import classify_attempts, delivered_reports
+from vulnscope.ingest.outcomes import delivered_reports, parse_attempts, reject_unknown_images
 from vulnscope.ingest.reports import flatten_matches
 from vulnscope.operators.keys import absent_rows
 from vulnscope.schemas import SUCCESS
@@ -16,6 +17,9 @@ from vulnscope.sources.store import Changes, Store
 from vulnscope.sources.warehouse import read_warehouse
 from vulnscope.streaming.sink import drain, keep_current
 
+_HOURLY_COLUMNS = "hour_start timestamp_ntz, outcome string, attempts bigint, matches bigint"
+_ALERT_COLUMNS = "image_name string, vulnerability_name string, publisher string, pull_count bigint"
+
 
 def stream_hourly_outcomes(
     spark: SparkSession,
@@ -26,14 +30,35 @@ def stream_hourly_outcomes(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the table `hourly_outcomes` of attempts and stored matches per hour and outcome."""
-    attempts = stream_attempts(spark, arrivals, files_per_batch)
-    stored_matches = F.when(F.col("outcome") == SUCCESS, F.col("match_count")).otherwise(0)
-    hourly = (
-        classify_attempts(attempts, read_warehouse(spark, location).images)
-        .groupBy(period_start("attempted_at", MICROS_PER_HOUR).alias("hour_start"), "outcome")
-        .agg(F.count("*").alias("attempts"), F.sum(stored_matches).alias("matches"))
+    images = read_warehouse(spark, location).images
+    first_deliveries = parse_attempts(stream_attempts(spark, arrivals, files_per_batch))
+    table, schema = "hourly_outcomes", StructType.fromDDL(_HOURLY_COLUMNS)
+
+    def changes_of(store: Store, batch: DataFrame) -> Changes:
+        figures = store.read_or_empty(table, schema).unionByName(hourly_outcomes(batch, images))
+        return Changes(replace={table: _sum_up(figures, "hour_start", "outcome")})
+
+    written = drain(first_deliveries, Store.open(spark, output), checkpoint, changes_of)
+    return written.read_or_empty(table, schema)
+
+
+def hourly_outcomes(parsed: DataFrame, images: DataFrame) -> DataFrame:
+    """Attempts and stored matches per hour and outcome, for the result of `parse_attempts`.
+
+    Attempts are counted per name before they meet the images, so a much-scanned one is a few rows.
+    """
+    figures = parsed.withColumns(
+        {
+            "hour_start": period_start("attempted_at", MICROS_PER_HOUR),
+            "attempts": F.lit(1),
+            "matches": F.col("match_count"),
+        }
     )
-    return keep_current(hourly, ["hour_start", "outcome"], "hourly_outcomes", output, checkpoint)
+    by_name = materialize(_sum_up(figures, "image_name", "hour_start", "outcome", "reject_reason"))
+    known = of_images(images.select("image_name", "image_id"), by_name, "image_name")
+    outcomes = reject_unknown_images(by_name.join(known, "image_name", "left"))
+    stored_matches = F.when(F.col("outcome") == SUCCESS, F.col("matches")).otherwise(0)
+    return _sum_up(outcomes.withColumn("matches", stored_matches), "hour_start", "outcome")
 
 
 def stream_vulnerability_reach(
@@ -93,14 +118,16 @@ def stream_critical_alerts(
     sightings = (
         flatten_matches(reports, "image_name")
         .where(is_critical() & F.col("vulnerability_name").isNotNull())
-        .join(warehouse.images, "image_name")
-        .select("image_id", "image_name", "vulnerability_name", "publisher", "pull_count")
-        .dropDuplicates(pair)
+        .select("image_name", "vulnerability_name")
+        .dropDuplicates()
     )
-    schema = sightings.drop("image_id").schema
+    schema = StructType.fromDDL(_ALERT_COLUMNS)
 
+    # Only first sightings meet the images, however often an image is scanned.
     def changes_of(_: Store, batch: DataFrame) -> Changes:
-        sighted = materialize(batch)
+        firsts = materialize(batch)
+        images = of_images(warehouse.images, firsts, "image_name")
+        sighted = materialize(firsts.join(images, "image_name").select("image_id", *schema.names))
         known = of_images(warehouse.findings, sighted)
         named = known.join(warehouse.vulnerabilities, "vulnerability_id")
         alerts = absent_rows(sighted, named, pair)
@@ -108,3 +135,7 @@ def stream_critical_alerts(
 
     written = drain(sightings, Store.open(spark, output), checkpoint, changes_of)
     return written.read_or_empty("critical_alerts", schema)
+
+
+def _sum_up(figures: DataFrame, *by: str) -> DataFrame:
+    return figures.groupBy(*by).agg(*[F.sum(name).alias(name) for name in ("attempts", "matches")])

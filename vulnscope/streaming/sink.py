@@ -1,16 +1,24 @@
 """Applying each batch of a stream to a store exactly once."""
 
 import json
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from vulnscope.operators.keys import absent_rows
-from vulnscope.session import empty_frame, materialize, task_count
+from vulnscope.session import empty_frame, materialize, temporary_settings
 from vulnscope.sources import files
 from vulnscope.sources.store import Changes, Store
 
+# No stream drops late rows, so its state only grows and must not live on the heap. A stream starts
+# with these settings unless the session has its own.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def drain(
     stream: DataFrame,
@@ -19,33 +27,31 @@ def drain(
     changes_of: Callable[[Store, DataFrame], Changes],
     output_mode: str = "append",
 ) -> Store:
-    """Commit the changes of every batch that is available and return the store's last version.
+    """Write the changes of every batch that is available, one run each, and return the store.
 
-    Spark repeats a batch if it stops before noting it as done. The batch's number is published with
-    its changes, so such a repeat is recognised and skipped.
+    A batch writes only the rows that it adds or changes. Tables with changed rows are written whole
+    once, at the end. Spark repeats a batch if it stops before noting it as done; the batch's number
+    is in the marker of its run, so such a repeat is recognised and skipped.
     """
     spark = store.spark
 
-    def newest() -> Store:
-        published = Store.open(spark, store.location)
-        return published if published.version else store
-
     def apply(batch: DataFrame, number: int) -> None:
         query_id = json.loads(files.read_text(spark, f"{checkpoint}/metadata"))["id"]
-        mark, current = f"stream {query_id}", newest()
-        if number > current.marks.get(mark, -1):
+        note, current = f"stream-{query_id}-{number}", Store.open(spark, store.location)
+        if note not in current.notes:
             # A stateful stream's own session cannot plan adaptively, so the rows move to ours.
             rows = empty_frame(spark, batch.schema).union(batch)
-            current.commit(changes_of(current, rows), {mark: number})
+            current.commit(changes_of(current, rows), note)
         else:
             # Spark saves a stream's own state only for a batch that was read to its end.
             batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
-    with _fitting_state_partitions(spark):
+    settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_SETTINGS.items()}
+    with temporary_settings(spark, settings):
         query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
     query.awaitTermination()
-    return newest()
+    return Store.open(spark, store.location).with_changes_folded()
 
 
 def keep_current(
@@ -61,18 +67,3 @@ def keep_current(
     store = Store.open(aggregate.sparkSession, output)
     written = drain(aggregate, store, checkpoint, changes_of, "update")
     return written.read_or_empty(table, aggregate.schema)
-
-
-@contextmanager
-def _fitting_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Let a stream start with no more shuffle partitions than are useful.
-
-    Every partition has a state store that is saved with every batch, and they are never merged.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(setting)
-    spark.conf.set(setting, task_count(spark))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, configured)

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vulnscope.catalog.listings import upsert_catalog, winning_listings
-from vulnscope.plans.ingestion import image_states, ingest_changes
+from vulnscope.ingest.merge import of_images
+from vulnscope.plans.ingestion import image_states, ingest_changes, taken_ids
 from vulnscope.schemas import LISTING_VALUES
 from vulnscope.session import materialize
 from vulnscope.sources.inputs import stream_attempts, stream_catalog
 from vulnscope.sources.store import Changes, Store
-from vulnscope.sources.warehouse import stored_or_empty, used_ids
+from vulnscope.sources.warehouse import extreme_ids, stored_or_empty
 from vulnscope.streaming.sink import drain
 
 
@@ -25,12 +26,16 @@ def ingest_scan_stream(
     The tables are the only state: they already recognise a repeated attempt, and a late one adds
     its findings and history without overwriting anything newer.
     """
+    start = Store.for_update(spark, location, target)
+    taken = taken_ids(stored_or_empty(start))
 
     def changes_of(store: Store, batch: DataFrame) -> Changes:
-        return ingest_changes(store, store.read("images"), batch)
+        images = of_images(store.read("images"), batch, "image_name")
+        changes = ingest_changes(stored_or_empty(store), materialize(images), batch, taken)
+        return Changes(append=changes.append, update=changes.replace)
 
     attempts = stream_attempts(spark, arrivals, files_per_batch)
-    written = drain(attempts, Store.for_update(spark, location, target), checkpoint, changes_of)
+    written = drain(attempts, start, checkpoint, changes_of)
     return image_states(stored_or_empty(written))
 
 
@@ -47,12 +52,15 @@ def stream_catalog_upsert(
     A listing overwrites stored values even if it is older, but must not undo a better listing of
     the same crawl. The stream therefore keeps each name's winner so far as its state.
     """
+    start = Store.for_update(spark, location, target)
+    taken = extreme_ids(stored_or_empty(start), "image_id")
 
     def changes_of(store: Store, batch: DataFrame) -> Changes:
-        images, used = stored_or_empty(store).images, used_ids(store, "image_id")
-        return Changes(replace={"images": upsert_catalog(images, materialize(batch), used)})
+        stored, listings = stored_or_empty(store).images, materialize(batch)
+        listed = materialize(of_images(stored, listings, "image_name"))
+        used = taken.union(stored.select("image_id"))
+        return Changes(update={"images": upsert_catalog(listed, listings, used)})
 
     winners = winning_listings(stream_catalog(spark, arrivals, files_per_batch))
-    store = Store.for_update(spark, location, target)
-    images = stored_or_empty(drain(winners, store, checkpoint, changes_of, "update")).images
+    images = stored_or_empty(drain(winners, start, checkpoint, changes_of, "update")).images
     return images.select("image_id", "image_name", *LISTING_VALUES, "download_status")

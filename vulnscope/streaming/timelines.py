@@ -1,7 +1,7 @@
 """Results that one late row can rearrange: bursts of failures, and the wait for the next attempt.
 
-Both keep their distinct events in a table and, with every batch, work out the result again for just
-the keys that the batch touches.
+Both keep their distinct events in a table and, with every batch, work out and write the result for
+just the keys that the batch touches.
 """
 
 from collections.abc import Callable
@@ -24,6 +24,9 @@ from vulnscope.streaming.sink import drain
 
 BURST_GAP_MINUTES = 30
 
+# Events are stored in the order of a hash of their key, so Parquet skips what a batch leaves alone.
+_LOG_SECTIONS = 256
+
 _RESULT_COLUMNS = {
     "failure_bursts": "image_namespace string, first_at timestamp_ntz, last_at timestamp_ntz, "
     "failures bigint, image_count bigint",
@@ -122,18 +125,26 @@ def _maintain(
     output: str,
     checkpoint: str,
 ) -> DataFrame:
-    """Keep the table named after `derive` equal to its result on all distinct events so far."""
+    """Keep the table named after `derive` equal to its result on all distinct events so far.
+
+    The `key` is the table's first column, and a key that has rows never loses them all.
+    """
     table, log = derive.__name__, f"{derive.__name__}_events"
     schema = StructType.fromDDL(_RESULT_COLUMNS[table])
 
     def changes_of(store: Store, batch: DataFrame) -> Changes:
-        arrived = materialize(batch.distinct())
-        touched = lookup_table(arrived.select(key).distinct())
-        earlier = store.read_or_empty(log, events.schema).join(touched, key, "left_semi")
-        untouched = absent_rows(store.read_or_empty(table, schema), touched, [key])
+        section = F.pmod(F.hash(key), F.lit(_LOG_SECTIONS))
+        arrived = materialize(batch.distinct().withColumn("section", section))
+        sections = arrived.agg(F.collect_set("section")).first()[0]
+        earlier = (
+            store.read_or_empty(log, arrived.schema)
+            .where(F.col("section").isin(sections))
+            .join(lookup_table(arrived.select(key).distinct()), key, "left_semi")
+        )
+        added = absent_rows(arrived, earlier, events.columns)
         return Changes(
-            replace={table: untouched.unionByName(derive(earlier.unionByName(arrived).distinct()))},
-            append={log: absent_rows(arrived, earlier, events.columns)},
+            update={table: derive(earlier.unionByName(arrived).drop("section").distinct())},
+            append={log: added.sortWithinPartitions("section")},
         )
 
     written = drain(events, Store.open(events.sparkSession, output), checkpoint, changes_of)
