@@ -83,9 +83,9 @@ def test_nulls_ties_repeats_and_other_columns(spark):
 def test_an_endless_conversation_is_split_into_parts(spark):
     chat = [(("user", "assistant")[n % 2], f"é {n} ### ") for n in range(3000)]
     chat.append(("assistant", "long </turn> " * 100_000))
-    parts = format_chats(turns_table(spark, [(7, n, *turn) for n, turn in enumerate(chat)]))
+    parts = format_chats(turns_table(spark, [(None, n, *turn) for n, turn in enumerate(chat)]))
     assert parts.count() == 12
-    assert digests(parts) == {7: digest_of(chat)}
+    assert digests(parts) == {None: digest_of(chat)}
 
 
 @pytest.mark.parametrize("opening", ["", "\\begin", "user"])

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnscope.llm.expressions import cut, let, running, span, text_or_empty
+from vulnscope.operators.placement import lookup_table
 
 _BACKSLASH = "\\"
 _CODE_CHARACTERS = "\\u0123456789abcdef"
@@ -139,27 +140,28 @@ def chat_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     line_feed = F.lit("\n")
     lines = F.transform("turns", lambda t: F.concat(t["role"], line_feed, t["text"], line_feed))
     masked = F.transform(cut(F.col("formatted"), F.col("loss_spans")), template.unescape)
-    content = F.struct(
-        "part", F.array_join(lines, "").alias("lines"), F.array_join(masked, "").alias("masked")
-    )
-    conversations = (
+    divided = lookup_table(parts.groupBy(F.col("conv_id").alias("id")).count().where("count > 1"))
+    read_back = (
         parts.withColumn("turns", template.parse(F.col("formatted")))
-        .groupBy("conv_id")
-        .agg(
-            F.sum(F.size("turns")).alias("n_turns"),
-            F.sum(F.length("formatted")).alias("formatted_chars"),
-            F.sort_array(F.collect_list(content)).alias("contents"),
-        )
+        .withColumns({"lines": F.array_join(lines, ""), "masked": F.array_join(masked, "")})
+        .join(divided, F.col("conv_id").eqNullSafe(F.col("id")), "left")
+        .withColumn("is_whole", F.isnull("count"))
     )
-    loss_text = F.array_join("contents.masked", "")
-    return conversations.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("contents.lines", ""), 256).alias("turns_sha256"),
-        F.length(loss_text).cast("bigint").alias("loss_chars"),
-        F.sha2(loss_text, 256).alias("loss_sha256"),
-        "formatted_chars",
+
+    def digest(name: str) -> Column:
+        """Hash a whole conversation before the shuffle, and a divided one after it."""
+        piece = F.when(F.col("is_whole"), F.sha2(name, 256)).otherwise(F.col(name)).alias("piece")
+        joined = F.array_join(F.sort_array(F.collect_list(F.struct("part", piece)))["piece"], "")
+        return F.when(F.col("is_whole"), joined).otherwise(F.sha2(joined, 256))
+
+    digests = read_back.groupBy("conv_id", "is_whole").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        digest("lines").alias("turns_sha256"),
+        F.sum(F.length("masked")).alias("loss_chars"),
+        digest("masked").alias("loss_sha256"),
+        F.sum(F.length("formatted")).alias("formatted_chars"),
     )
+    return digests.drop("is_whole")
 
 
 def _escape_markers(content: Column, markers: Sequence[str]) -> Column:
