@@ -1,6 +1,6 @@
 """End-to-end jobs that read inputs and publish tables.
 
 A job that takes `location` and `target` updates the tables at `location`, unless `target` is given:
-then `location` is only read and the next version goes to `target`. Every job publishes all of its
-changes at once and can simply be run again after a stop.
+then `location` is only read and its tables are continued at `target`. Every job publishes all of
+its changes at once and can simply be run again after a stop.
 """
