@@ -89,6 +89,12 @@ def test_odd_rows_and_other_columns(spark):
     assert rows(drop_near_duplicates(docs)) == [r for r in rows(docs) if r[0] not in (2, 3, 5, 8)]
 
 
+def test_a_row_that_is_repeated_over_and_over_is_compared_once(spark):
+    text = " ".join(prose(3, 30))
+    docs = documents(spark, [(1, text)] * 20_000 + [(2, f"{text} more")])
+    assert rows(near_duplicate_classes(docs).groupBy("class_id").count()) == [(1, 20_001)]
+
+
 @pytest.mark.parametrize("texts", [{}, {5: "alone"}])
 def test_tables_without_any_pair(spark, texts):
     assert rows(near_duplicate_classes(documents(spark, texts))) == [(n, n) for n in texts]

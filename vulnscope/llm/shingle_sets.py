@@ -52,6 +52,7 @@ def weighted_sets(
     to no intersection, so a document with too much weight in those is no near duplicate of anything
     and gets no row. The others have `id`, a `fingerprint` of the whole set, its `bands` and `total`
     weight, and the `size`, packed 64-bit `shingles` and 32-bit `weights` of the part that recurs.
+    A repeated row gives one set.
     """
     blocks = in_blocks(docs, doc_id, text, block_bytes)
     documents, frequencies = blocks.documents, Tally(np.add, blocks.buckets, tag_bytes=5)
@@ -70,7 +71,7 @@ def weighted_sets(
         )
         ids, spans = rows["id"].to_numpy(), [slice(*ends) for ends in pairwise(offsets)]
 
-        sets, bands_of = [], {}
+        sets, bands_of = {}, {}
         for row in np.flatnonzero(recurring >= (threshold - ROUNDING_SLACK) * totals):
             own, own_weights, kept = (array[spans[row]] for array in (shingles, weights, recurs))
             fingerprint = xxhash.xxh3_128_digest(own.tobytes() + counts[spans[row]].tobytes())
@@ -78,9 +79,9 @@ def weighted_sets(
                 bands_of[fingerprint] = banding.keys(own, own_weights)
             summary = ids[row], fingerprint, bands_of[fingerprint], kept.sum(), totals[row]
             content = own[kept].tobytes(), own_weights[kept].tobytes()
-            sets.append(dict(zip(_SETS, summary + content)))
+            sets[ids[row], fingerprint] = dict(zip(_SETS, summary + content))
         types = {name: arrow_type for name, (_, arrow_type) in _SETS.items()}
-        return pa.Table.from_pylist(sets, pa.schema(types))
+        return pa.Table.from_pylist(list(sets.values()), pa.schema(types))
 
     # Both passes read the same shuffle of the texts.
     texts = blocks.rows.groupBy("block")

@@ -20,6 +20,9 @@ BLOCK_BYTES = 2 * 1024 * 1024
 QUESTIONS = "block int, bucket int, tags binary, values binary"
 
 _BLOCKS_PER_BUCKET = 2
+# A bucket hears from each block at most once, so this bounds it however common a key is. Beyond it,
+# from some 8 TB of text on, the blocks grow instead: to 25 MB at 100 TB.
+_MAX_BLOCKS = 4_000_000
 # What a document weighs in a block apart from its text, so that short ones cannot overfill it.
 _ROW_BYTES = 64
 
@@ -34,11 +37,11 @@ class Blocks:
 
 
 def in_blocks(docs: DataFrame, doc_id: Column, text: Column, block_bytes: int) -> Blocks:
-    """Deal documents to blocks of about `block_bytes` by their ids, which also scatters copies."""
+    """Deal documents to blocks of about `block_bytes`. Copies and rows of one id are scattered."""
     rows = docs.select(doc_id.cast("bigint").alias("id"), text.cast("binary").alias("text"))
     documents, size = rows.agg(F.count("*"), F.sum(F.octet_length("text") + _ROW_BYTES)).first()
     blocks = (size or 0) // block_bytes + 1
-    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
+    block = F.pmod(F.xxhash64("id", "text"), F.lit(min(blocks, _MAX_BLOCKS))).cast("int")
     return Blocks(rows.withColumn("block", block), documents, blocks // _BLOCKS_PER_BUCKET + 1)
 
 
