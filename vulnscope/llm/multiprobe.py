@@ -32,6 +32,8 @@ from vulnscope.llm.search_grid import (
 _LEAST_RADIUS = 1e-3
 # The first probes only serve to estimate the distance of a query's k-th neighbour.
 _FIRST_SUCCESS = 0.5
+# So many candidates are scored at a time, which keeps their copy in the processor's cache.
+_RERANK_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -149,13 +151,20 @@ class _Index:
         for success in min(_FIRST_SUCCESS, recall), recall:
             fresh = np.flatnonzero(self._candidates(query, radius, success) & unseen)
             unseen[fresh] = False
-            # Unlike a matrix product, this rounds equal vectors alike wherever they lie.
-            exact = np.einsum("ij,j->i", self.vectors[fresh], query)
+            exact = self._scores(fresh, query)
             rows, scores = best_rows(np.append(rows, fresh), np.append(scores, exact), self.k)
             radius = self._distance(query, scores[-1]) if len(rows) == self.k else math.inf
         # Report the sums as taken from left to right, which any other system can reproduce.
         return rows, np.cumsum(self.vectors[rows] * query, axis=1)[:, -1]
 
+    def _scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        scores = np.empty(len(rows))
+        for start in range(0, len(rows), _RERANK_ROWS):
+            part = slice(start, start + _RERANK_ROWS)
+            # Unlike a matrix product, this rounds equal vectors alike wherever they lie.
+            np.einsum("ij,j->i", self.vectors.take(rows[part], axis=0), query, out=scores[part])
+        return scores
+
     def _candidates(self, query: np.ndarray, radius: float, success: float) -> np.ndarray:
         """Mark the rows in the fewest buckets that hold a row at `radius` with that probability."""
         keys, chances = self._probes(query, radius)
