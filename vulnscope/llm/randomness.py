@@ -95,7 +95,7 @@ def _identifier(word: Column, seed: Column) -> Column:
     filler = F.lit(ALPHABET).substr(F.pmod(seed, F.lit(len(ALPHABET))).cast("int") + 1, F.lit(1))
     return _one_of(
         seed,
-        F.repeat(filler, 8),
+        F.repeat(_one_of(number, filler, second.substr(2, 1)), 12),
         F.concat(first, F.initcap(second)),
         F.concat(F.initcap(second), F.initcap(first)),
         F.concat_ws("_", first, second),
