@@ -45,8 +45,8 @@ def ingest_report_files(
     attempts = reports.dropna(subset=ATTEMPT_KEY).select(SCAN_ATTEMPTS.fieldNames())
     is_stray = F.isnull("image_name") | F.isnull("attempted_at")
     strays = reports.where(is_stray).select("path", "file_bytes")
-    outcomes = _staged_outcomes(attempts, images)
-    changes = _changes_of(stored_or_empty(store), images, attempts, outcomes)
+    stored, outcomes = stored_or_empty(store), _staged_outcomes(attempts, images)
+    changes = _changes_of(stored, images, attempts, outcomes, taken_ids(stored))
     written = store.commit(changes.replacing(**{UNATTRIBUTED_FILES: strays}))
 
     counts = outcomes.groupBy("image_name").agg(
@@ -77,7 +77,12 @@ def ingest_changes(
     The reports are parsed once. Only `images` is written anew; the others gain rows. A caller with
     many batches passes the same `taken_ids` each time, to have the findings searched only once.
     """
-    return _changes_of(stored, images, attempts, _staged_outcomes(attempts, images), taken)
+    outcomes, id_ranges = run_together(
+        attempts.sparkSession,
+        lambda: _staged_outcomes(attempts, images),
+        lambda: taken_ids(stored) if taken is None else taken,
+    )
+    return _changes_of(stored, images, attempts, outcomes, id_ranges)
 
 
 def taken_ids(stored: Warehouse) -> DataFrame:
@@ -157,16 +162,12 @@ def _staged_outcomes(attempts: DataFrame, images: DataFrame) -> DataFrame:
 
 
 def _changes_of(
-    stored: Warehouse,
-    images: DataFrame,
-    attempts: DataFrame,
-    outcomes: DataFrame,
-    taken: DataFrame | None = None,
+    stored: Warehouse, images: DataFrame, attempts: DataFrame, outcomes: DataFrame, taken: DataFrame
 ) -> Changes:
     next_images, star_rows, rejects = run_together(
         outcomes.sparkSession,
         lambda: merge.record_outcomes(images, outcomes, stored.scans),
-        lambda: _new_star_rows(stored, outcomes, taken_ids(stored) if taken is None else taken),
+        lambda: _new_star_rows(stored, outcomes, taken),
         lambda: rejected(attempts, outcomes),
     )
     return Changes(
