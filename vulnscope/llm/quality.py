@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vulnscope.llm.arrays import balanced_slices, mix, pack_bytes, unpack_bytes
+from vulnscope.llm.arrays import balanced_slices, mix, pack_bytes
 from vulnscope.llm.expressions import text_or_empty
 from vulnscope.llm.words import Words, run_hashes
 
@@ -91,10 +91,9 @@ def fit_quality_model(
         return pa.concat_arrays([pack_bytes(*_indicators(part)) for part in _small_parts(batch)])
 
     def fit(examples: pa.Table) -> pa.Table:
-        examples = examples.sort_by("draw")
-        packed, offsets = unpack_bytes(examples["features"])
-        rows = [row.view(np.uint32) for row in np.split(packed, offsets[1:-1])]
-        signs = 2 * examples["label"].to_numpy() - 1
+        order, packed = np.argsort(examples["draw"].to_numpy()), examples["features"]
+        rows = [np.frombuffer(packed[row].as_buffer(), np.uint32) for row in order]
+        signs = 2 * examples["label"].to_numpy()[order] - 1
         ratios = log_count_ratios(rows, signs, _FEATURES).astype(np.float32)
         weights, bias = dual_coordinate_descent(rows, signs, ratios, cost)
         vectors = np.stack([ratios, weights.astype(np.float32)])
