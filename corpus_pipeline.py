@@ -14,9 +14,13 @@ from vulnscope.session import stage
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
+# By default Spark hands texts to Python 64 MB at a time, all of it outside an executor's heap.
+_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier rejects. Without any labels, all of them stay."""
+    _use_small_batches(spark)
     scored = with_quality(docs.select(DOCUMENT_COLUMNS), read_table(spark, sf_dir, "labels"))
     return scored.where("predicted = 1").select(DOCUMENT_COLUMNS)
 
@@ -44,6 +48,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_into_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row's tokens a place in a batch. A null or empty text is only its end token."""
+    _use_small_batches(spark)
     return packed(docs)
 
 
@@ -62,3 +67,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, function in STAGES:
         docs = stage(function(spark, docs, sf_dir), f"corpus-{name}")
     return docs
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Set the size of Arrow batches, unless the session has its own."""
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
