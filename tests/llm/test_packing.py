@@ -9,7 +9,7 @@ import pytest
 from tests.llm.corpus import with_clashing_columns
 from tests.support import rows
 from vulnscope.llm import queries
-from vulnscope.llm.packing import bucket_batches, optimal_boundaries
+from vulnscope.llm.packing import bucket_batches, optimal_boundaries, padded_batches
 
 
 def lengths_table(spark, records):
@@ -71,6 +71,28 @@ def test_nulls_repeated_rows_other_columns_and_empty_tables(spark):
         bucket_batches(lengths_table(spark, []), max_length=10, batch_tokens=9)
 
 
+def test_padded_batches_give_back_every_token_of_every_row(spark):
+    rng = random.Random(4)
+    records = [(n, [rng.randrange(99) for _ in range(rng.randrange(40))]) for n in range(80)]
+    records += [(5, [7, 8])] * 40 + [(None, [1, None]), (None, [None, 1]), (6, None)]
+    records += [(-1, list(range(5000)))]
+    docs = spark.createDataFrame(records, "doc_id bigint, token_ids array<int>")
+    options = {"pad_id": -9, "max_length": 16, "buckets": 3, "batch_tokens": 64}
+
+    found = Counter()
+    for batch in padded_batches(with_clashing_columns(docs), **options).collect():
+        assert len(batch.input_ids) * batch.bucket_length <= 64
+        for tokens, length, doc_id, start in zip(*batch[2:], strict=True):
+            assert tokens[length:] == [-9] * (batch.bucket_length - length)
+            found[doc_id, start, tuple(tokens[:length])] += 1
+    assert found == Counter(
+        (doc_id, start, tuple(tokens[start : start + 16]))
+        for doc_id, tokens in records
+        for start in range(0, len(tokens or []), 16)
+    )
+    assert padded_batches(docs.limit(0)).isEmpty()
+
+
 def test_the_sample_corpus_is_packed_whole_with_little_padding(spark, sample_dir):
     tokens, pads = zip(*rows(queries.length_buckets(spark, sample_dir), "n_tokens", "padding"))
     counts = rows(queries.token_counts(spark, sample_dir), "n_tokens")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from vulnscope.llm.arrays import offsets_of
 from vulnscope.operators.ordering import with_position
+from vulnscope.operators.placement import splittable
 from vulnscope.session import materialize
 
 
@@ -73,6 +74,54 @@ def bucket_batches(
     )
 
 
+def padded_batches(
+    docs: DataFrame,
+    pad_id: int = 0,
+    max_length: int = 4096,
+    id_column: str = "doc_id",
+    tokens_column: str = "token_ids",
+    **options,
+) -> DataFrame:
+    """Fill the batches of `bucket_batches`, which takes the `options`, from arrays of token ids.
+
+    Returns a row per batch: `batch_id`, `bucket_length` and, slot by slot, the `input_ids` padded
+    with `pad_id`, their unpadded `lengths`, their `doc_ids` and their `token_starts`. Documents
+    are cut before they are shuffled, and no group is larger than one batch.
+
+    A repeated row is packed as often as it occurs, and rows that share an id, null too, keep their
+    own tokens. A null or empty array gives no sequence, and a null token stays in its place. Other
+    columns are not read.
+    """
+    doc_id, tokens = F.col(id_column), F.col(tokens_column)
+    # Spark's hash skips null elements, so their places are hashed as well.
+    content = F.xxhash64(tokens, F.transform(tokens, F.isnull))
+    identity = F.struct(doc_id.alias("id"), content.alias("content"))
+    rows = docs.select(identity.alias("doc_id"), tokens.alias("tokens"))
+    rows = rows.withColumn("n_tokens", F.array_size("tokens").cast("bigint")).where("n_tokens > 0")
+
+    key = ["doc_id", "token_start"]
+    pieces = (
+        rows.withColumn("token_start", _count_up_to("n_tokens", max_length))
+        .select(*key, F.slice("tokens", F.col("token_start") + 1, max_length).alias("tokens"))
+        .dropDuplicates(key)
+    )
+    pads = F.array_repeat(F.lit(pad_id), F.col("padding").cast("int"))
+    fields = {
+        "input_ids": F.concat("tokens", pads),
+        "lengths": F.col("n_tokens"),
+        "doc_ids": F.col("doc_id.id"),
+        "token_starts": F.col("token_start"),
+    }
+    sequence = F.struct("slot", *[value.alias(name) for name, value in fields.items()])
+    return (
+        bucket_batches(rows, max_length, **options)
+        .join(splittable(pieces, *key), key)
+        .groupBy("batch_id", "bucket_length")
+        .agg(F.sort_array(F.collect_list(sequence)).alias("slots"))
+        .select("batch_id", "bucket_length", *[f"slots.{name}" for name in fields])
+    )
+
+
 def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
     """The ascending upper lengths of at most `buckets` buckets that pad these sequences least.
 
