@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnscope.operators.ordering import top_k_per_group
+from vulnscope.session import task_count
 
 SHARD_VALUES = 2_000_000
-BLOCK_QUERIES = 1024
+BLOCK_QUERIES = 32_768
 
 # What a row weighs in a shard apart from its vector, so that short ones cannot overfill it.
 _ROW_VALUES = 8
+# Fewer queries than this do not pay for sending and indexing a shard once more.
+_WORTHWHILE_QUERIES = 1024
 
 # Given a shard, by ascending `id`, and queries: per query, its best row numbers and their scores.
 ShardSearch = Callable[[pa.Table, pa.Table], Iterable[tuple[np.ndarray, np.ndarray]]]
@@ -37,19 +40,21 @@ def search_shards(
     """The `k` best of all shards for each query, as `query_id`, `rank`, `vec_id` and `score`.
 
     Both tables have a bigint `id` and an array `values`. Rows are dealt by id, so equal vectors
-    spread evenly. A task holds one shard of about `shard_values` values and one block of about
-    `block_queries` queries, and passes on `k` rows per query. Of rows that share an id one takes
-    part, chosen by a hash of its content; rows without an id take none.
+    spread evenly. A task holds one shard of about `shard_values` values and one block that is no
+    larger, of up to about `block_queries` queries, and passes on `k` rows per query. Of rows that
+    share an id one takes part, chosen by a hash of its content; rows without an id take none.
     """
     rows, queries = (
         df.where("id IS NOT NULL").withColumn("version", F.xxhash64(*df.columns))
         for df in (rows, queries)
     )
-    (size,) = rows.agg(F.sum(F.size("values") + _ROW_VALUES)).first()
-    parts = {
-        "shard": (size or 0) // shard_values + 1,
-        "block": queries.count() // block_queries + 1,
-    }
+    size = F.coalesce(F.sum(F.size("values") + _ROW_VALUES), F.lit(0))
+    shards = rows.agg(size).first()[0] // shard_values + 1
+    n_queries, query_values = queries.agg(F.count("*"), size).first()
+    # Every block costs a copy of all shards, so there are only as many as memory or idle tasks ask.
+    for_memory = max(n_queries // block_queries, query_values // shard_values)
+    for_tasks = min(task_count(rows.sparkSession) // shards, n_queries // _WORTHWHILE_QUERIES)
+    parts = {"shard": shards, "block": max(for_memory, for_tasks) + 1}
 
     def cells(df: DataFrame, own: str, other: str):
         return (
