@@ -49,10 +49,20 @@ def test_recall_across_shards_and_blocks(spark, spread):
 def test_a_query_meets_few_rows_of_clustered_data_and_more_for_a_higher_recall():
     matrix = clustered(8000)
     index = multiprobe._Index(matrix, 20, Hashing())
-    low, high = (index._candidates(matrix[0], index.usual_radius, aim) for aim in (0.3, 0.99))
+    probes = index._probes(matrix[0])
+    wanted = [index._best_probes(probes, index.usual_radius, aim) for aim in (0.3, 0.99)]
+    low, high = (index._held_by(probes.keys[marks]) for marks in wanted)
     assert 0 < low.sum() < high.sum() < 0.05 * len(matrix) and high[low].all()
 
 
+def test_rows_that_differ_only_beyond_single_precision_are_ranked_exactly():
+    rng = np.random.default_rng(3)
+    matrix = rng.normal(size=48) + 1e-8 * rng.normal(size=(2000, 48))
+    index = multiprobe._Index(matrix, 20, Hashing())
+    found, _ = index.search(matrix[0], np.ones(len(matrix), bool), 0.95)
+    assert found.tolist() == np.argsort(-matrix @ matrix[0])[:20].tolist()
+
+
 def test_perturbations_begin_with_the_own_bucket_and_the_nearest_edges():
     steps = multiprobe._likely_perturbations(3, 100).tolist()
     assert steps[:4] == [[0, 0, 0], [1, 0, 0], [0, 1, 0], [1, 1, 0]]

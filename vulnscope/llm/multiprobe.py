@@ -10,9 +10,11 @@ scores.
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,18 @@ _LEAST_RADIUS = 1e-3
 # The first probes only serve to estimate the distance of a query's k-th neighbour.
 _FIRST_SUCCESS = 0.5
 # So many candidates are scored at a time, which keeps their copy in the processor's cache.
-_RERANK_ROWS = 256
+_RERANK_ROWS = 1024
+# Probes are ordered by the logarithm of their chance in so many grades, each about 6% wide.
+_GRADES, _GRADES_PER_NAT = 192, 16
+
+# The normal distribution function, tabulated in steps of 1/1024 within eight deviations.
+_CDF_STEPS, _CDF_REACH = 1024, 8
+_NORMAL_CDF = np.array(
+    [
+        math.erfc(-step / _CDF_STEPS / math.sqrt(2)) / 2
+        for step in range(-_CDF_REACH * _CDF_STEPS, _CDF_REACH * _CDF_STEPS + 1)
+    ]
+)
 
 
 @dataclass(frozen=True)
@@ -101,6 +114,13 @@ def measured_recall(found: DataFrame, exact: DataFrame) -> float:
     return n_hits / n_pairs if n_pairs else 1.0
 
 
+class _Probes(NamedTuple):
+    """The `keys` of the buckets around a query, and per table its `margins` to the slot edges."""
+
+    keys: np.ndarray
+    margins: np.ndarray
+
+
 class _Index:
     """The hash tables over the vectors of one shard."""
 
@@ -110,6 +130,7 @@ class _Index:
         self.longest = lengths.max()
         lift = np.sqrt(np.maximum(1 - (lengths / self.longest) ** 2, 0))
         points = np.column_stack([vectors / self.longest, lift])
+        self.rough_vectors = points[:, :-1].astype(np.float32)
 
         random = np.random.default_rng(hashing.seed)
         sample = vectors[random.permutation(len(vectors))[: hashing.sample_rows]]
@@ -139,70 +160,80 @@ class _Index:
 
         self.steps = _likely_perturbations(hashing.projections, hashing.probes)
         self.step_choices = np.eye(3)[self.steps + 1].reshape(len(self.steps), -1).T
-        self.deviations = np.linspace(-8, 8, 2049)
-        self.normal_cdf = np.array([math.erfc(-z / math.sqrt(2)) / 2 for z in self.deviations])
 
     def search(
         self, query: np.ndarray, allowed: np.ndarray, recall: float
     ) -> tuple[np.ndarray, np.ndarray]:
         """The best `allowed` rows found for a query, and their scores."""
-        rows, scores = np.zeros(0, np.int64), np.zeros(0)
-        unseen, radius = allowed.copy(), self.usual_radius
+        direction = query / np.linalg.norm(query)
+        probes = self._probes(direction)
+        unvisited, unseen = np.ones(len(probes.keys), bool), allowed.copy()
+        rows, radius = np.zeros(0, np.int64), self.usual_radius
         for success in min(_FIRST_SUCCESS, recall), recall:
-            fresh = np.flatnonzero(self._candidates(query, radius, success) & unseen)
+            wanted = self._best_probes(probes, radius, success)
+            if wanted is None:
+                fresh = np.flatnonzero(unseen)
+            else:
+                fresh = np.flatnonzero(self._held_by(probes.keys[wanted & unvisited]) & unseen)
+                unvisited &= ~wanted
             unseen[fresh] = False
-            exact = self._scores(fresh, query)
-            rows, scores = best_rows(np.append(rows, fresh), np.append(scores, exact), self.k)
+            rows = self._contenders(np.append(rows, fresh), direction)
+            # The sums are taken from left to right, which any other system can reproduce.
+            exact = np.cumsum(self.vectors[rows] * query, axis=1)[:, -1]
+            rows, scores = best_rows(rows, exact, self.k)
             radius = self._distance(query, scores[-1]) if len(rows) == self.k else math.inf
-        # Report the sums as taken from left to right, which any other system can reproduce.
-        return rows, np.cumsum(self.vectors[rows] * query, axis=1)[:, -1]
-
-    def _scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
-        scores = np.empty(len(rows))
-        for start in range(0, len(rows), _RERANK_ROWS):
-            part = slice(start, start + _RERANK_ROWS)
-            # Unlike a matrix product, this rounds equal vectors alike wherever they lie.
-            np.einsum("ij,j->i", self.vectors.take(rows[part], axis=0), query, out=scores[part])
-        return scores
-
-    def _candidates(self, query: np.ndarray, radius: float, success: float) -> np.ndarray:
-        """Mark the rows in the fewest buckets that hold a row at `radius` with that probability."""
-        keys, chances = self._probes(query, radius)
-        # A table's buckets exclude each other, and tables are independent.
-        missed = np.log(np.maximum(1 - np.cumsum(chances, axis=1), 1e-12))
-        gains = np.diff(missed, axis=1, prepend=0).ravel()
-        order = np.argsort(-chances.ravel())
-        enough = -np.expm1(np.cumsum(gains[order])) > success
-        if not enough[-1]:
-            return np.ones(len(self.vectors), bool)
-
-        wanted = np.sort(keys.ravel()[order[: enough.argmax() + 1]])
-        buckets = np.minimum(self.keys.searchsorted(wanted), len(self.keys) - 1)
-        buckets = buckets[self.keys[buckets] == wanted]
-        marks = np.zeros(len(self.vectors), bool)
-        marks[self.members[expand_ranges(self.starts[buckets], self.sizes[buckets])]] = True
-        return marks
+        return rows, scores
 
-    def _probes(self, query: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-        """Per table, bucket keys and their falling chances of holding a row at `radius`."""
-        positions = self.directions[..., :-1] @ (query / np.linalg.norm(query)) + self.shifts
+    def _probes(self, direction: np.ndarray) -> _Probes:
+        """The own and the perturbed buckets of a query of unit length, table after table."""
+        positions = self.directions[..., :-1] @ direction + self.shifts
         slots = np.floor(positions)
         offsets = positions - slots
         margins = np.minimum(offsets, 1 - offsets)
         tables, by_margin = np.arange(len(slots))[:, None], np.argsort(margins, axis=1)
 
-        # A neighbour's projection is normal around the query's. These are the edges of three slots,
-        # counted towards the nearer edge of the query's own.
-        edges = margins[tables, by_margin][..., None] + np.array([-2, -1, 0, 1])
-        below = np.interp(edges * self.width / radius, self.deviations, self.normal_cdf)
-        log_chances = np.log(np.maximum(np.diff(below), 1e-30)).reshape(len(slots), -1)
-        chances = np.exp(log_chances @ self.step_choices)
-
         own_keys = (slots.astype(np.int64) * self.multipliers).sum(axis=1) + self.table_keys
         outward = np.where(offsets < 0.5, -self.multipliers, self.multipliers)[tables, by_margin]
         keys = own_keys[:, None] + outward @ self.steps.T
-        by_chance = np.argsort(-chances, axis=1)
-        return keys[tables, by_chance], chances[tables, by_chance]
+        return _Probes(keys.ravel(), margins[tables, by_margin])
+
+    def _best_probes(self, probes: _Probes, radius: float, success: float) -> np.ndarray | None:
+        """Mark the likeliest probes that find a row at `radius` with that chance, if any do."""
+        # A neighbour's projection is normal around the query's. These are the edges of three slots,
+        # counted towards the nearer edge of the query's own.
+        edges = (probes.margins[..., None] + np.array([-2, -1, 0, 1])) * (self.width / radius)
+        below = _NORMAL_CDF.take(((edges + _CDF_REACH) * _CDF_STEPS).astype(int), mode="clip")
+        by_slot = np.log(np.maximum(np.diff(below), 1e-20)).reshape(len(edges), -1)
+        log_chances = by_slot @ self.step_choices
+
+        # A counting sort of all probes by falling chance, which adds up each table's chances.
+        grades = np.minimum(-log_chances * _GRADES_PER_NAT, _GRADES - 1).astype(int)
+        cells = grades * len(edges) + np.arange(len(edges))[:, None]
+        gains = np.bincount(cells.ravel(), np.exp(log_chances).ravel(), _GRADES * len(edges))
+        # A table's buckets exclude each other, and tables are independent.
+        missed = np.maximum(1 - gains.reshape(_GRADES, -1).cumsum(axis=0), 1e-9).prod(axis=1)
+        enough = missed < 1 - success
+        return grades.ravel() <= enough.argmax() if enough[-1] else None
+
+    def _held_by(self, keys: np.ndarray) -> np.ndarray:
+        """Mark the rows in the buckets with these keys."""
+        keys = np.sort(keys)
+        buckets = np.minimum(self.keys.searchsorted(keys), len(self.keys) - 1)
+        buckets = buckets[self.keys[buckets] == keys]
+        marks = np.zeros(len(self.vectors), bool)
+        marks[self.members.take(expand_ranges(self.starts[buckets], self.sizes[buckets]))] = True
+        return marks
+
+    def _contenders(self, rows: np.ndarray, direction: np.ndarray) -> np.ndarray:
+        """The candidates that single precision, with all its rounding, cannot rule out."""
+        if len(rows) <= self.k:
+            return rows
+        rough, direction = np.empty(len(rows), np.float32), direction.astype(np.float32)
+        for start in range(0, len(rows), _RERANK_ROWS):
+            part = slice(start, start + _RERANK_ROWS)
+            np.dot(self.rough_vectors.take(rows[part], axis=0), direction, out=rough[part])
+        error = (len(direction) + 2) * np.finfo(np.float32).eps
+        return rows[rough >= np.partition(rough, -self.k)[-self.k] - 2 * error]
 
     def _distance(self, query: np.ndarray, score: float) -> float:
         """How far a row with this score is from the query, once both have unit length."""
