@@ -4,6 +4,7 @@ import random
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import with_clashing_columns
 from tests.support import rows
@@ -88,6 +89,16 @@ def test_an_endless_conversation_is_split_into_parts(spark):
     assert digests(parts) == {None: digest_of(chat)}
 
 
+def test_a_conversation_of_tied_and_null_turns_is_split_into_sections(spark, many_tasks):
+    tied = sorted((("user", "assistant")[n % 2], f"line {n % 700}") for n in range(1000))
+    repeated = [("assistant", "again")] * 600
+    turns = [(None, 4, *turn) for turn in tied[::-1]] + [(None, None, *turn) for turn in repeated]
+    parts = format_chats(turns_table(spark, [*turns, (1, 0, "user", "hi")]))
+    sizes = rows(parts.select(F.size(ChatTemplate().parse(F.col("formatted")))))
+    assert sorted(size for (size,) in sizes) == [1, 88, 232, *[256] * 5]
+    assert digests(parts) == {None: digest_of(tied + repeated), 1: digest_of([("user", "hi")])}
+
+
 @pytest.mark.parametrize("opening", ["", "\\begin", "user"])
 def test_a_marker_that_codes_could_form_is_refused(opening):
     with pytest.raises(ValueError):

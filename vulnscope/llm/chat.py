@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnscope.llm.expressions import cut, let, running, span, text_or_empty
+from vulnscope.operators.ordering import with_running
 from vulnscope.operators.placement import lookup_table
 
 _BACKSLASH = "\\"
@@ -92,21 +93,24 @@ def format_chats(
 ) -> DataFrame:
     """Format rows of `conv_id`, `turn`, `role` and `text` for training.
 
-    Returns `conv_id`, `part`, `formatted`, `loss_spans` (the code points of each text of a role in
-    `loss_roles`), `n_escaped` (turns that needed escaping) and `round_trip` (whether parsing all of
-    `formatted` gives its source turns; only a template that conflicts with itself fails).
+    Returns `conv_id`, `part`, `section`, `formatted`, `loss_spans` (the code points of each text of
+    a role in `loss_roles`), `n_escaped` (turns that needed escaping) and `round_trip` (whether
+    parsing `formatted` gives its source turns; only a template that conflicts with itself fails).
 
     A part holds `turns_per_part` turn numbers, so an endless conversation is spread over many tasks
-    and rows. Its parts, joined in order, are its whole text. Most conversations are one part.
+    and rows. Where tied or null turns give a part more rows than that, it is cut into sections of
+    that many. Joined by part and section, they are the whole text. Most conversations are one row.
 
     A null role or text is empty. Null turns come last, and rows with the same turn, repeated ones
     too, are all kept, by role and text. Null ids are one conversation. Other columns are not read.
     """
     position = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1))
     source = _turn(text_or_empty("role"), text_or_empty("text"))
+    placed = turns.select("conv_id", position.alias("position"), source.alias("source"))
+    placed = placed.withColumn("part", F.expr(f"position div {turns_per_part:d}"))
     parts = (
-        turns.select("conv_id", position.alias("position"), source.alias("source"))
-        .groupBy("conv_id", F.expr(f"position div {turns_per_part:d}").alias("part"))
+        _in_sections(placed, turns_per_part)
+        .groupBy("conv_id", "part", "section")
         .agg(F.sort_array(F.collect_list(F.struct("position", "source"))).alias("ordered"))
         .withColumn("source", F.col("ordered.source"))
         .withColumn("escaped", F.transform("source", template.escape))
@@ -123,6 +127,7 @@ def format_chats(
     return parts.select(
         "conv_id",
         "part",
+        "section",
         "formatted",
         F.array_compact(F.zip_with("escaped", turn_ends, loss_span)).alias("loss_spans"),
         F.size(F.array_remove(changed, False)).alias("n_escaped"),
@@ -151,7 +156,8 @@ def chat_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     def digest(name: str) -> Column:
         """Hash a whole conversation before the shuffle, and a divided one after it."""
         piece = F.when(F.col("is_whole"), F.sha2(name, 256)).otherwise(F.col(name)).alias("piece")
-        joined = F.array_join(F.sort_array(F.collect_list(F.struct("part", piece)))["piece"], "")
+        pieces = F.sort_array(F.collect_list(F.struct("part", "section", piece)))
+        joined = F.array_join(pieces["piece"], "")
         return F.when(F.col("is_whole"), joined).otherwise(F.sha2(joined, 256))
 
     digests = read_back.groupBy("conv_id", "is_whole").agg(
@@ -164,6 +170,17 @@ def chat_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     return digests.drop("is_whole")
 
 
+def _in_sections(turns: DataFrame, size: int) -> DataFrame:
+    """Add each turn's `section` of `size` rows in its part. Only overfull parts are sorted here."""
+    part = F.struct("conv_id", "part")
+    overfull = lookup_table(turns.groupBy(part.alias("key")).count().where(F.col("count") > size))
+    is_overfull = part == F.col("key")
+    crowded = turns.join(overfull, is_overfull, "left_semi")
+    ranked = with_running(crowded, ["conv_id", "part"], ["position", "source"], F.sum, row=F.lit(1))
+    sections = ranked.select(*turns.columns, F.expr(f"(row - 1) div {size:d} AS section"))
+    return sections.union(turns.join(overfull, is_overfull, "left_anti").select("*", F.lit(0)))
+
+
 def _escape_markers(content: Column, markers: Sequence[str]) -> Column:
     for marker in markers:
         content = _replace(content, marker, _code(marker[0]) + marker[1:])
