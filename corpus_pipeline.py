@@ -26,7 +26,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near duplicates. Null and empty texts are one group."""
+    """Keep the least id of each group of near duplicates, and a repeated row once.
+
+    Null and empty texts are one group. A row with a null id belongs to no group.
+    """
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
 
 

@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import rows
-from vulnscope.llm import queries
+from vulnscope.llm import near_duplicates, queries
 from vulnscope.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from vulnscope.llm.weighted_sampling import weighted_samples
 
@@ -78,6 +78,17 @@ def test_a_group_that_is_most_of_the_corpus_is_still_found(spark):
     assert set(rows(found, "class_id")) == {(0,)}
 
 
+def test_a_set_in_a_sprawling_neighbourhood_visits_only_the_tiles_of_its_candidates(spark):
+    members = spark.range(2000).selectExpr("id", "id AS fingerprint", "0 AS size", "0 AS home")
+    chained = members.selectExpr("id", "fingerprint", "explode(array(id, id + 1)) AS band")
+    links = spark.range(1, 100).selectExpr("id AS a", "0L AS b")
+    visits = near_duplicates._cross_visits(members, chained, links, tile_shingles=2000)
+    visits = set(rows(visits, "id", "tile", "other"))
+    tile = {n: own for n, own, _ in visits}
+    pairs = [pair for n in range(99, 1999) for pair in ((n, n + 1), (n + 1, n))]
+    assert visits == {(a, tile[a], tile[b]) for a, b in pairs} and len(set(tile.values())) > 90
+
+
 def test_odd_rows_and_other_columns(spark):
     long = prose(2, 60_000)
     texts = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two\tWORDS "), (6, "two")]
@@ -86,7 +97,8 @@ def test_odd_rows_and_other_columns(spark):
     docs = with_clashing_columns(documents(spark, texts))
     classes = [label for _, label in rows(near_duplicate_classes(docs))]
     assert classes == [1, 1, 1, 4, 4, 6, 7, 7, 9, 10, 10, None]
-    assert rows(drop_near_duplicates(docs)) == [r for r in rows(docs) if r[0] not in (2, 3, 5, 8)]
+    kept = [row for row in dict.fromkeys(rows(docs)) if row[0] not in (2, 3, 5, 8)]
+    assert rows(drop_near_duplicates(docs)) == kept
 
 
 def test_a_row_that_is_repeated_over_and_over_is_compared_once(spark):

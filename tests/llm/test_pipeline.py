@@ -54,7 +54,7 @@ def test_every_stage_takes_odd_rows(spark, tmp_path):
     kept = {name: rows(result) for name, result in zip(STAGES, results)}
     everything = rows(docs, *corpus_pipeline.DOCUMENT_COLUMNS)
     assert kept["quality"] == kept["secrets"] == kept["mixing"] == everything
-    assert kept["near_duplicates"] == [row for row in everything if row[0] != 2]
+    assert kept["near_duplicates"] == [row for row in dict.fromkeys(everything) if row[0] != 2]
     copies = {row[:2] for row in kept["packing"]}
     assert copies == {(1, 0), (2, 0), (3, 0), (3, 1), (4, 0), (None, 0)}
 

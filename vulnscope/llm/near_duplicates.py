@@ -7,7 +7,7 @@ A tile compares two sets only while they are in different classes, and returns o
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vulnscope.llm.arrays import expand_ranges, offsets_of, unpack_bytes, unpack_lists
@@ -61,15 +61,29 @@ def near_duplicate_classes(
     return with_component(docs.select(doc_id.alias("doc_id")), "doc_id", edges, "class_id")
 
 
-def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """Keep of each class of `near_duplicate_classes` the rows with its least id, with all columns.
+def drop_near_duplicates(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options
+) -> DataFrame:
+    """Keep of each class of `near_duplicate_classes` the row with its least id, with all columns.
 
-    Rows with a null id stay. The texts are shuffled again only if the list of ids to drop is large.
+    Of rows that agree in id and text, one stays, chosen by a hash of all its columns. Apart from
+    that, rows with a null id stay, and so do different texts under the least id. The texts are
+    shuffled again only if the list of ids to drop is large.
     """
-    classes = near_duplicate_classes(docs, id_column=id_column, **options)
-    surplus = classes.where("doc_id != class_id").select(F.col("doc_id").alias(id_column))
-    surplus = lookup_table(surplus)
-    return docs.join(surplus, docs[id_column] == surplus[id_column], "left_anti")
+    classes = near_duplicate_classes(docs, id_column=id_column, text_column=text_column, **options)
+    exceptions = lookup_table(
+        classes.groupBy("doc_id")
+        .agg(F.count("*").alias("rows"), F.expr("any(NOT doc_id <=> class_id) AS is_surplus"))
+        .where("is_surplus OR rows > 1")
+    )
+    rows = docs.select(F.struct("*").alias("row"))
+    own_id, own_text = F.col("row")[id_column], F.col("row")[text_column]
+    is_listed = own_id.eqNullSafe(F.col("doc_id"))
+    repeated = rows.join(exceptions.where("NOT is_surplus"), is_listed).select(
+        "row", "doc_id", F.sha2(own_text, 256).alias("digest")
+    )
+    once = top_k_per_group(repeated, ["doc_id", "digest"], [F.xxhash64(F.to_json("row"))], 1)
+    return rows.join(exceptions, is_listed, "left_anti").union(once.select("row")).select("row.*")
 
 
 def _verified_links(
@@ -78,21 +92,20 @@ def _verified_links(
     """Links between distinct sets that connect all verified pairs.
 
     Nearly every neighbourhood is a single tile. A larger one is first linked within its tiles,
-    which gathers a big group of near copies into one core class in linear time. Then the sets
-    outside the core meet the core and each other, tile by tile. The core never meets itself.
+    which gathers a big group of near copies into one core class in linear time. Then each set
+    visits just the tiles in which it shares a band with another class.
     """
-    bands = originals.select("id", F.explode("bands").alias("band"))
+    bands = originals.select("id", "fingerprint", F.explode("bands").alias("band"))
     roots = connected_components(link_to_first(bands, "id", ["band"]))
     homes = roots.toDF("id", "home").union(roots.select("root", "root").distinct())
     members = originals.join(homes, "id").select("id", "fingerprint", "size", "home")
     members = materialize(_in_tiles(members, ["home"], tile_shingles))
 
     def link(visits: DataFrame) -> DataFrame:
-        """Verify sets that visit the cells at `tile` and each of `others` in their home."""
+        """Verify sets in the cells where their `tile` meets an `other` one of their home."""
         cells = (
-            visits.select("id", "fingerprint", "home", "tile", "others")
+            visits.select("id", "fingerprint", "home", "tile", "other")
             .join(sets, ["id", "fingerprint"])
-            .withColumn("other", F.explode("others"))
             .withColumn("cell", F.sort_array(F.array("tile", "other")))
             .select("home", "cell", "tile", "id", "bands", "total", "shingles", "weights")
             .groupBy("home", "cell")
@@ -101,16 +114,22 @@ def _verified_links(
 
     divided = members.where("tiles > 1")
     envoys = top_k_per_group(divided, ["home"], ["fingerprint"], _ENVOYS).drop("position")
-    envoys = envoys.withColumn("tile", F.explode(_numbers(F.lit(0), F.col("tiles"))))
-    links = link(members.unionByName(envoys).withColumn("others", F.array("tile")))
+    envoys = envoys.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    links = link(members.unionByName(envoys).withColumn("other", F.col("tile")))
     if divided.isEmpty():
         return links
     links = materialize(links)
-    return links.union(link(_cross_visits(divided, links, tile_shingles)))
+    return links.union(link(_cross_visits(divided, bands, links, tile_shingles)))
 
 
-def _cross_visits(members: DataFrame, links: DataFrame, tile_shingles: int) -> DataFrame:
-    """Tile each neighbourhood anew, its core in tiles below 0, and list the `others` to meet."""
+def _cross_visits(
+    members: DataFrame, bands: DataFrame, links: DataFrame, tile_shingles: int
+) -> DataFrame:
+    """Tile each neighbourhood anew, its core in tiles below 0, and list each set's `other` tiles.
+
+    A set makes no more visits than it has candidates, however far its neighbourhood reaches, and no
+    more than there are tiles, however full its buckets are. The core never meets itself.
+    """
     own_links = links.join(members.select(F.col("id").alias("a")), "a", "left_semi")
     classed = with_component(members.drop("tile", "tiles"), "id", own_links, "class")
     cores = (
@@ -120,17 +139,19 @@ def _cross_visits(members: DataFrame, links: DataFrame, tile_shingles: int) -> D
         .agg(F.max(F.struct("count", "class"))["class"].alias("core"))
     )
     sided = classed.join(splittable(cores), "home").withColumn("inside", F.expr("class = core"))
-    tiled = materialize(_in_tiles(sided, ["home", "inside"], tile_shingles))
-    counts = tiled.groupBy("home").agg(
-        F.expr("max(tiles) FILTER (WHERE inside) AS inner_tiles"),
-        F.expr("max(tiles) FILTER (WHERE NOT inside) AS outer_tiles"),
+    tiled = _in_tiles(sided, ["home", "inside"], tile_shingles)
+    tiled = materialize(tiled.withColumn("tile", F.expr("if(inside, -1 - tile, tile)")))
+    banded = tiled.join(bands, ["id", "fingerprint"])
+
+    hosts = banded.groupBy("band", F.col("inside").alias("side"), F.col("tile").alias("other")).agg(
+        F.min("class").alias("least"), F.max("class").alias("greatest")
     )
-    first_other = F.when(F.col("inside"), 0).otherwise(-F.col("inner_tiles"))
-    return tiled.join(splittable(counts.where("outer_tiles > 0")), "home").withColumns(
-        {
-            "tile": F.when(F.col("inside"), -1 - F.col("tile")).otherwise(F.col("tile")),
-            "others": _numbers(first_other, F.col("outer_tiles")),
-        }
+    return (
+        banded.withColumn("side", F.expr("explode(if(inside, array(false), array(false, true)))"))
+        .join(splittable(hosts), ["band", "side"])
+        .where("least != class OR greatest != class")
+        .select("id", "fingerprint", "home", "tile", "other")
+        .distinct()
     )
 
 
@@ -141,10 +162,6 @@ def _in_tiles(members: DataFrame, group: list[str], tile_shingles: int) -> DataF
     return sized.withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
 
 
-def _numbers(start: Column, stop: Column) -> Column:
-    return F.sequence(start.cast("bigint"), stop - 1)
-
-
 def _link_cell(cell: pa.Table, threshold: float) -> pa.Table:
     """Link each set of one tile, or of two, to the least id that verified pairs connect it with."""
     cell = cell.sort_by("id")
