@@ -72,6 +72,12 @@ def test_hostile_roles_and_texts_come_back_unchanged(spark, template):
     assert parts.where("NOT round_trip").isEmpty()
 
 
+def test_a_role_that_needs_escaping_keeps_its_loss_mask(spark):
+    turns = turns_table(spark, [(1, 0, "user", "ask"), (1, 1, "tool: search", "found")])
+    (chat,) = format_chats(turns, loss_roles=["tool: search"]).collect()
+    assert [chat.formatted[start:end] for start, end in chat.loss_spans] == ["found"]
+
+
 def test_nulls_ties_repeats_and_other_columns(spark):
     turns = [(1, None, "user", "last"), (1, 0, None, None), (None, 3, "assistant", "")]
     turns += [(1, 2, "user", "b"), (1, 2, "assistant", "z"), (1, 2, "assistant", "z")]

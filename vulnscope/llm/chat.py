@@ -120,7 +120,8 @@ def format_chats(
 
     def loss_span(turn: Column, turn_end: Column) -> Column:
         end = turn_end - len(template.closing + template.gap)
-        return F.when(turn["role"].isin(*loss_roles), span(end - F.length(turn["text"]), end))
+        is_learnt = template.unescape(turn["role"]).isin(*loss_roles)
+        return F.when(is_learnt, span(end - F.length(turn["text"]), end))
 
     turn_ends = running(F.transform("rendered", lambda turn: F.length(turn)))
     changed = F.zip_with("source", "escaped", lambda before, after: before != after)
