@@ -5,12 +5,10 @@ smaller distance. A hash table cuts several Gaussian projections into slots of e
 al., "Locality-Sensitive Hashing Scheme Based on p-Stable Distributions", 2004). A query visits its
 own bucket and perturbed ones, over all tables, in the order of their probability of holding a
 neighbour (Lv et al., "Multi-Probe LSH", 2007). It stops once a row as far away as its k-th best
-would have been met with the wanted probability. All rows that it met are ranked by their exact
-scores.
+would have been met with the wanted probability. The rows it met are ranked by their exact scores.
 """
 
 import math
-from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import product
