@@ -2,15 +2,23 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables. All but
 the last return the columns of the documents.
+
+    spark-submit <options> corpus_pipeline.py <input folder> <output folder>
 """
 
+import argparse
+from contextlib import AbstractContextManager
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnscope.llm.near_duplicates import drop_near_duplicates
 from vulnscope.llm.queries import mixed, packed, read_table, with_quality, with_secrets
 from vulnscope.llm.secret_scan import redact
-from vulnscope.session import stage
+from vulnscope.session import build_session, stage, temporary_settings
+from vulnscope.sources.files import qualified
+from vulnscope.sources.store import Changes, Store, StoreError
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -67,12 +75,52 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`, writing each result to the shared folder for the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir), f"corpus-{name}")
+    with _small_batches(spark):
+        for name, function in STAGES:
+            docs = stage(function(spark, docs, sf_dir), f"corpus-{name}")
     return docs
 
 
+def publish(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
+    """Apply all stages, keep their results as Parquet under `output`, and return their folders.
+
+    The layout in `packing` refers to the texts in `mixing`. After a stop, the same call goes on
+    from the last stage that was written whole. An output serves one input folder, whose tables must
+    not change in between; one that was begun from another folder is refused.
+    """
+    store, origin = Store.open(spark, output), sha256(qualified(spark, sf_dir).encode()).hexdigest()
+    if any(note != origin for note in store.notes):
+        raise StoreError(f"{output} holds results that were not made from {sf_dir}")
+    docs = read_table(spark, sf_dir, "documents")
+    with _small_batches(spark):
+        for name, function in STAGES:
+            if name not in store.tables:
+                store = store.commit(Changes(replace={name: function(spark, docs, sf_dir)}), origin)
+            docs = store.read(name)
+    return {name: store.tables[name][0] for name, _ in STAGES}
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run `publish` from the command line and print where each stage's result is."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training batches.")
+    parser.add_argument("input", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the result of each stage")
+    folders = parser.parse_args(arguments)
+    for name, folder in publish(build_session(), folders.input, folders.output).items():
+        print(name, folder)
+
+
+def _small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Like `_use_small_batches`, but only for a block of code."""
+    size = spark.conf.get(_ARROW_BATCH_SETTING, None) or _ARROW_BATCH_BYTES
+    return temporary_settings(spark, {_ARROW_BATCH_SETTING: size})
+
+
 def _use_small_batches(spark: SparkSession) -> None:
-    """Set the size of Arrow batches, unless the session has its own."""
+    """Set the size of Arrow batches for a stage that runs alone, unless the session has one."""
     if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+
+
+if __name__ == "__main__":
+    main()
