@@ -9,6 +9,7 @@ from tests.llm.corpus import plan_of, prose, with_clashing_columns
 from tests.support import for_each, rows
 from vulnscope.llm.chat import chat_digests, format_chats
 from vulnscope.llm.queries import read_table, substring_dedup
+from vulnscope.sources.store import StoreError
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 STAGES = dict(corpus_pipeline.STAGES)
@@ -59,6 +60,28 @@ def test_every_stage_takes_odd_rows(spark, tmp_path):
     assert copies == {(1, 0), (2, 0), (3, 0), (3, 1), (4, 0), (None, 0)}
 
 
+def test_publishing_goes_on_after_the_last_whole_stage(spark, tmp_path, monkeypatch):
+    folder, output = write_corpus(spark, tmp_path, {1: "a", 2: "b"}, []), f"{tmp_path}/out"
+    setting, begun = "spark.sql.execution.arrow.maxBytesPerBatch", []
+    spark.conf.unset(setting)
+
+    def keeping(condition):
+        return lambda spark, docs, folder: begun.append(condition) or docs.where(condition)
+
+    first, broken = ("first", keeping("doc_id = 2")), keeping("raise_error('stopped') IS NULL")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, ("packing", broken)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.publish(spark, folder, output)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, ("packing", STAGES["packing"])])
+    written = corpus_pipeline.publish(spark, folder, output)
+    assert [rows(spark.read.parquet(path), "doc_id") for path in written.values()] == [[(2,)]] * 2
+    assert corpus_pipeline.publish(spark, folder, output) == written
+    assert begun.count("doc_id = 2") == 1 and spark.conf.get(setting, None) is None
+    with pytest.raises(StoreError):
+        corpus_pipeline.publish(spark, f"{tmp_path}/other", output)
+
+
 def test_an_empty_corpus_gives_no_batches(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, {}, [])).isEmpty()
 
