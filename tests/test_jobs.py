@@ -27,7 +27,7 @@ from tests.support import (
 from vulnscope import Store, read_warehouse
 from vulnscope.analytics import prevalence, summary
 from vulnscope.analytics.findings import enrich_findings
-from vulnscope.catalog.listings import catalog_page
+from vulnscope.catalog.listings import catalog_page, catalog_pages
 from vulnscope.plans import audit, ingestion, migration, publishing, scanning
 from vulnscope.sources.inputs import attempts_path, catalog_path, read_catalog
 from vulnscope.sql_definitions import load_sql
@@ -163,8 +163,8 @@ def test_a_listing_overwrites_values_even_with_nulls(spark, tmp_path):
 
 
 def test_pages_of_the_catalog_fit_together(spark, awkward_dir):
-    source = read_catalog(spark, catalog_path(awkward_dir))
-    pages = [catalog_page(source, offset, 100) for offset in (0, 100)]
+    numbered = catalog_pages(read_catalog(spark, catalog_path(awkward_dir)))
+    pages = [catalog_page(numbered, offset, 100) for offset in (0, 100)]
     pages = [rows(page, "row_offset", "image_name") for page in pages]
     names = [row["image_name"] for row in read_records(awkward_dir, "source_catalog")]
     assert len(pages[0]) == 100
