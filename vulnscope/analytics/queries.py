@@ -226,6 +226,18 @@ def rematch_advisories(spark: SparkSession, data_dir: str) -> DataFrame:
     return rematching.rematch_advisories(read_warehouse(spark, data_dir), ranges)
 
 
+def unsupported_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored findings that the current advisory list no longer backs, and why."""
+    ranges = read_advisory_ranges(spark, data_dir)
+    return rematching.unsupported_findings(read_warehouse(spark, data_dir), ranges)
+
+
+def patched_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each package version in use, the first later one that has no fixable advisory."""
+    ranges = read_advisory_ranges(spark, data_dir)
+    return rematching.patched_versions(read_warehouse(spark, data_dir), ranges)
+
+
 def approx_vulnerability_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of images and publishers for every vulnerability."""
     return sketches.approx_vulnerability_reach(read_warehouse(spark, data_dir))

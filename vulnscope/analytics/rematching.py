@@ -1,9 +1,11 @@
 """Applying an updated advisory list to the packages that stored images are known to hold."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vulnscope.analytics.findings import deleted_images, held_packages
 from vulnscope.functions.versions import version_key
+from vulnscope.operators.keys import absent_rows
 from vulnscope.operators.placement import lookup_table
 from vulnscope.schemas import PACKAGE_KEY
 from vulnscope.sources.warehouse import Warehouse
@@ -16,14 +18,9 @@ def covering_advisories(ranges: DataFrame, packages: DataFrame) -> DataFrame:
     open. Of several ranges the one that is fixed last counts, and one without a fix before all. A
     range only meets the versions of its own package, and neither table grows with the registry.
     """
-    bounded = ranges.distinct().withColumns(
-        {"low": version_key("introduced_version"), "high": version_key("fixed_version")}
-    )
     last_fix = F.max(F.struct(F.isnull("high"), "high", "fixed_version"))["fixed_version"]
     return (
-        packages.withColumn("version", version_key("package_version"))
-        .join(bounded, "package_name")
-        .where("nvl(low <= version, true) AND nvl(version < high, true)")
+        _versions_within(_with_bounds(ranges), packages)
         .groupBy("package_id", *PACKAGE_KEY, "vulnerability_name")
         .agg(last_fix.alias("fixed_version"))
     )
@@ -49,3 +46,82 @@ def rematch_advisories(warehouse: Warehouse, ranges: DataFrame) -> DataFrame:
         .where("is_new_advisory OR NOT array_contains(known, vulnerability_id)")
         .select("image_id", "vulnerability_name", *PACKAGE_KEY, "fixed_version", "is_new_advisory")
     )
+
+
+def unsupported_findings(warehouse: Warehouse, ranges: DataFrame) -> DataFrame:
+    """The stored findings that the advisory list no longer backs, which may be false alarms.
+
+    One row per vulnerability and package version that no range covers, with its number of stored
+    `images` and a `reason`: `advisory_not_listed`, `package_not_listed` under that advisory, or
+    `version_not_covered`. The findings are counted before anything is joined to them.
+    """
+    counts = (
+        warehouse.findings.join(deleted_images(warehouse), "image_id", "left_anti")
+        .groupBy("vulnerability_id", "package_id")
+        .agg(F.count("*").alias("images"))
+        .join(warehouse.vulnerabilities, "vulnerability_id")
+        .join(warehouse.packages, "package_id")
+    )
+    covered = covering_advisories(ranges, warehouse.packages)
+    listed = ranges.groupBy("vulnerability_name").agg(F.collect_set("package_name").alias("listed"))
+    reason = (
+        F.when(F.isnull("listed"), "advisory_not_listed")
+        .when(F.array_contains("listed", F.col("package_name")), "version_not_covered")
+        .otherwise("package_not_listed")
+    )
+    return (
+        absent_rows(counts, covered, ["vulnerability_name", "package_id"])
+        .join(listed, "vulnerability_name", "left")
+        .select("vulnerability_name", "severity", *PACKAGE_KEY, reason.alias("reason"), "images")
+    )
+
+
+def patched_versions(warehouse: Warehouse, ranges: DataFrame) -> DataFrame:
+    """For each package version in stored `images`, the first later one with no fixable advisory.
+
+    The fix of one advisory may lie within the range of the next, so ranges that overlap or touch
+    are merged, and `patched_version` is where the merged range ends. No scan need ever have met it.
+    Advisories without a fix play no part, and a version that has only those gets no row.
+    """
+    # A window holds the ranges of one package, and the advisory list does not grow with the images.
+    in_order = Window.partitionBy("package_name").orderBy("low", "high")
+    reached = F.max("high").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    merged = (
+        _with_bounds(ranges.drop("vulnerability_name"))
+        .where("high IS NOT NULL AND nvl(low < high, true)")
+        .withColumn("follows_gap", F.col("low") > reached)
+        .withColumn("stretch", F.count_if("follows_gap").over(in_order))
+        .groupBy("package_name", "stretch")
+        .agg(
+            F.min(F.struct("low"))["low"].alias("low"),
+            F.max(F.struct("high", "fixed_version")).alias("end"),
+        )
+        .select("package_name", "low", "end.*")
+    )
+    in_use = (
+        held_packages(warehouse.findings)
+        .join(warehouse.images, "image_id", "left_semi")
+        .select(F.explode("items").alias("package_id"))
+        .groupBy("package_id")
+        .agg(F.count("*").alias("images"))
+    )
+    return (
+        _versions_within(merged, warehouse.packages)
+        .join(in_use, "package_id")
+        .select(*PACKAGE_KEY, F.col("fixed_version").alias("patched_version"), "images")
+    )
+
+
+def _with_bounds(ranges: DataFrame) -> DataFrame:
+    """The distinct ranges, with their versions as the sortable keys `low` and `high`."""
+    return ranges.distinct().withColumns(
+        {"low": version_key("introduced_version"), "high": version_key("fixed_version")}
+    )
+
+
+def _versions_within(bounded: DataFrame, packages: DataFrame) -> DataFrame:
+    return (
+        packages.withColumn("version", version_key("package_version"))
+        .join(bounded, "package_name")
+        .where("nvl(low <= version, true) AND nvl(version < high, true)")
+    )

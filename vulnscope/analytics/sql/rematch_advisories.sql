@@ -1,13 +1,5 @@
 -- Advisories whose ranges cover a package that an image holds, unless it has that finding already.
--- Versions compare by their numbers from left to right, which is enough within one style.
-WITH numbered AS (
-    SELECT version, regexp_extract_all(version, '[0-9]+')::BIGINT[] AS numbers
-    FROM (
-        SELECT package_version AS version FROM packages
-        UNION SELECT introduced_version FROM advisory_ranges
-        UNION SELECT fixed_version FROM advisory_ranges
-    )
-),
+WITH numbered AS {{version_numbers}},
 covered AS (
     SELECT package_id, vulnerability_name, package_name, package_version,
            first(fixed_version ORDER BY high.numbers DESC NULLS FIRST, fixed_version DESC)
