@@ -51,6 +51,17 @@ def test_search_equals_brute_force_across_shards_and_blocks(spark, terms, length
     assert rows(found) == list(brute_force(vectors, range(-200, 400, 10), 5))
 
 
+def test_terms_that_every_row_holds_mix_with_rare_ones(spark):
+    rng = random.Random(3)
+    vectors = {
+        n: [(term, rng.randint(-99, 99)) for term in [0, 1, 2, 3, *rng.sample(range(3, 40), 3)]]
+        for n in range(500)
+    }
+    table = sparse_table(spark, vectors)
+    found = top_inner_products(table, table.where("vec_id % 10 = 0"), 5, shard_values=3000)
+    assert rows(found) == list(brute_force(vectors, range(0, 500, 10), 5))
+
+
 def test_a_weak_common_term_is_probed_and_never_traversed(monkeypatch):
     common = maxscore._Postings(np.arange(10_000), np.ones(10_000, np.int64), 1, 1)
     rare = maxscore._Postings(np.arange(0, 10_000, 500), np.arange(20) * 10, 0, 190)

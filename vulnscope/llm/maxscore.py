@@ -29,6 +29,8 @@ from vulnscope.llm.search_grid import (
 _MAX_SQUARED_LENGTH = 0.999 * 2.0**63
 # The first threshold comes from this many rows per wanted result.
 _SEEDS_PER_RESULT = 16
+# The postings of a term that a whole shard holds are addressed directly, without row numbers.
+_EVERY_ROW = slice(None)
 
 
 def quantize(
@@ -86,7 +88,7 @@ def top_inner_products(
 class _Postings(NamedTuple):
     """The ascending rows that hold a term, their weights, and the extremes of those."""
 
-    rows: np.ndarray
+    rows: np.ndarray | slice
     weights: np.ndarray
     least: int
     greatest: int
@@ -105,6 +107,8 @@ class _Term(NamedTuple):
     def probe(self, rows: np.ndarray) -> np.ndarray:
         """What the term adds to the score of each of these rows."""
         holders = self.postings.rows
+        if isinstance(holders, slice):
+            return self.postings.weights.take(rows) * self.weight
         places = np.minimum(holders.searchsorted(rows), len(holders) - 1)
         return (holders[places] == rows) * self.postings.weights[places] * self.weight
 
@@ -131,7 +135,7 @@ def _max_score(terms: list[_Term], allowed: np.ndarray, k: int) -> tuple[np.ndar
     rows = np.flatnonzero(allowed & met if threshold and threshold > 0 else allowed)
     scores = partial[rows]
     for term, reachable in zip(terms[essential:], headroom[essential:]):
-        competitive = scores >= threshold - reachable
+        competitive = np.flatnonzero(scores >= threshold - reachable)
         rows = rows[competitive]
         scores = scores[competitive] + term.probe(rows)
     return best_rows(rows, scores, k)
@@ -153,7 +157,11 @@ def _inverted_index(shard: pa.Table) -> dict[int, _Postings]:
     is_new[1:] = (terms[1:] != terms[:-1]) | (rows[1:] != rows[:-1])
     weights = np.add.reduceat(unpack_lists(shard["values"])[0][order], np.flatnonzero(is_new))
     names, starts = np.unique(terms[is_new], return_index=True)
-    lists = zip(names.tolist(), np.split(rows[is_new], starts[1:]), np.split(weights, starts[1:]))
+    holders = [
+        _EVERY_ROW if len(held) == shard.num_rows else held
+        for held in np.split(rows[is_new], starts[1:])
+    ]
+    lists = zip(names.tolist(), holders, np.split(weights, starts[1:]))
     return {name: _Postings(held, w, int(w.min()), int(w.max())) for name, held, w in lists}
 
 
