@@ -4,10 +4,12 @@ Stored findings only add up, so they cannot say what was fixed. The sequence of
 can.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vulnscope.analytics.findings import deleted_images
+from vulnscope.functions.severity import severity_rank
+from vulnscope.functions.times import MICROS_PER_HOUR, epoch_micros
 from vulnscope.ingest.merge import latest_scans
 from vulnscope.ingest.outcomes import classify_with_reports, successful
 from vulnscope.operators.ordering import with_running
@@ -27,6 +29,62 @@ def finding_history(attempts: DataFrame, warehouse: Warehouse) -> DataFrame:
     and last observation, and `closed_at`, the time of the first one without it, or null while it is
     open.
     """
+    episodes, rescanned = _episodes_of_rescanned_images(attempts, warehouse)
+    # Most images have no new report. Each of their exposures is one open episode without times.
+    untouched = (
+        _stored_exposures(warehouse)
+        .join(rescanned, "image_id", "left_anti")
+        .join(deleted_images(warehouse), "image_id", "left_anti")
+        .distinct()
+    )
+    return episodes.unionByName(untouched.withColumn("episode", F.lit(1)), allowMissingColumns=True)
+
+
+def time_to_fix(attempts: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Per `severity_rank`, the share of episodes that are still open after so many whole `hours`.
+
+    Averaging the closed episodes would flatter the result, since the slowest are still open. This
+    is the Kaplan-Meier estimate instead: an open episode is `at_risk` for as long as it was seen,
+    and then `censored`. Episodes that stored findings began have no known start and are left out.
+    The severity is the stored one; an advisory that is not stored has the last rank.
+    """
+    episodes, _ = _episodes_of_rescanned_images(attempts, warehouse)
+    hours = F.floor((epoch_micros("until") - epoch_micros("opened_at")) / MICROS_PER_HOUR)
+    endings = (
+        episodes.where("opened_at IS NOT NULL")
+        .withColumn("until", F.coalesce("closed_at", "last_seen_at"))
+        .groupBy("vulnerability_name", hours.alias("hours"))
+        .agg(F.count("*").alias("ended"), F.count("closed_at").alias("closed"))
+        .join(warehouse.vulnerabilities, "vulnerability_name", "left")
+        .groupBy(severity_rank().alias("severity_rank"), "hours")
+        .agg(F.sum("ended").alias("ended"), F.sum("closed").alias("closed"))
+    )
+    # A curve has at most one row per hour of the calendar, however many images there are.
+    curve = Window.partitionBy("severity_rank")
+    at_risk = F.sum("ended").over(curve.orderBy(F.desc("hours")))
+    staying = 1 - F.col("closed") / F.col("at_risk")
+    return endings.withColumn("at_risk", at_risk).select(
+        "severity_rank",
+        "hours",
+        "at_risk",
+        "closed",
+        (F.col("ended") - F.col("closed")).alias("censored"),
+        F.product(staying).over(curve.orderBy("hours")).alias("share_open"),
+    )
+
+
+def _stored_exposures(warehouse: Warehouse) -> DataFrame:
+    return (
+        warehouse.findings.join(warehouse.vulnerabilities, "vulnerability_id")
+        .join(warehouse.packages, "package_id")
+        .select(*_EXPOSURE)
+    )
+
+
+def _episodes_of_rescanned_images(
+    attempts: DataFrame, warehouse: Warehouse
+) -> tuple[DataFrame, DataFrame]:
+    """The episodes of the images that have a new report, and the ids of those images."""
     fields = ["vulnerability_name", *PACKAGE_KEY]
     exposures = """array_distinct(transform(
         filter(matches, m -> m.package_version IS NOT NULL),
@@ -45,26 +103,14 @@ def finding_history(attempts: DataFrame, warehouse: Warehouse) -> DataFrame:
     steps = materialize(with_running(times, ["image_id"], ["attempted_at"], F.sum, step=F.lit(1)))
 
     rescanned = lookup_table(steps.select("image_id").distinct())
-    stored = (
-        warehouse.findings.join(warehouse.vulnerabilities, "vulnerability_id")
-        .join(warehouse.packages, "package_id")
-        .select(*_EXPOSURE)
-    )
+    stored = _stored_exposures(warehouse).join(rescanned, "image_id", "left_semi")
     sightings = (
         reports.join(steps, ["image_id", "attempted_at"])
         .select("image_id", F.inline("exposures"), "step")
         .dropna()
-        .union(stored.join(rescanned, "image_id", "left_semi").withColumn("step", F.lit(0)))
-    )
-    # Most images have no new report. Each of their exposures is one open episode without times.
-    untouched = (
-        stored.join(rescanned, "image_id", "left_anti")
-        .join(deleted_images(warehouse), "image_id", "left_anti")
-        .distinct()
-    )
-    return _episodes(sightings, steps).unionByName(
-        untouched.withColumn("episode", F.lit(1)), allowMissingColumns=True
+        .union(stored.withColumn("step", F.lit(0)))
     )
+    return _episodes(sightings, steps), rescanned
 
 
 def _episodes(sightings: DataFrame, steps: DataFrame) -> DataFrame:

@@ -52,6 +52,11 @@ def finding_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.finding_history(_attempts(spark, data_dir), read_warehouse(spark, data_dir))
 
 
+def time_to_fix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long vulnerabilities stay in rescanned images, as one survival curve per severity."""
+    return episodes.time_to_fix(_attempts(spark, data_dir), read_warehouse(spark, data_dir))
+
+
 def pull_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed pulls grouped by the pattern of their error text."""
     return diagnostics.pull_error_summary(_attempts(spark, data_dir))
