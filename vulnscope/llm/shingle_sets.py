@@ -58,12 +58,13 @@ def weighted_sets(
     documents, frequencies = blocks.documents, Tally(np.add, blocks.buckets, tag_bytes=5)
 
     def count_holders(key: tuple, rows: pa.Table) -> pa.Table:
-        shingles, slots, _, _ = _shingle_counts(rows["text"], shingle_words)
-        return frequencies.ask(key[0].as_py(), shingles, shingles, np.bincount(slots))
+        shingles, _, _ = _shingle_counts(rows["text"], shingle_words)
+        distinct, holders = np.unique(shingles, return_counts=True)
+        return frequencies.ask(key[0].as_py(), distinct, distinct, holders)
 
     def weigh(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        distinct, slots, counts, offsets = _shingle_counts(rows["text"], shingle_words)
-        shingles, holders = distinct[slots], totals_of(answers)[slots]
+        shingles, counts, offsets = _shingle_counts(rows["text"], shingle_words)
+        holders = totals_of(answers)[np.unique(shingles, return_inverse=True)[1]]
         weights, recurs = tf_idf(counts, holders, documents), holders > 1
         totals, recurring = (
             np.add.reduceat(part, offsets[:-1], dtype=np.float64)
@@ -91,7 +92,7 @@ def weighted_sets(
 
 
 def _shingle_counts(texts: pa.ChunkedArray, length: int) -> tuple[np.ndarray, ...]:
-    """The distinct shingles of all texts; then, text by text, slots among them and their counts.
+    """Text by text, its distinct shingles in ascending order, and how often it has each.
 
     The last array says where each text's entries begin. A text with too few words is one shingle.
     """
@@ -99,9 +100,12 @@ def _shingle_counts(texts: pa.ChunkedArray, length: int) -> tuple[np.ndarray, ..
     counts = np.maximum(words.counts, length)
     hashes = np.insert(words.hashes()[0], np.repeat(words.offsets[1:], counts - words.counts), 0)
     firsts = expand_ranges(offsets_of(counts)[:-1], counts - length + 1)
-    shingles, slots = np.unique(run_hashes(hashes, firsts, length), return_inverse=True)
-
-    text_bases = np.arange(len(texts) + 1) * len(shingles)
-    entries = np.repeat(text_bases[:-1], counts - length + 1) + slots
-    entries, frequencies = np.unique(entries, return_counts=True)
-    return shingles, entries % len(shingles), frequencies, np.searchsorted(entries, text_bases)
+    shingles, offsets = run_hashes(hashes, firsts, length), offsets_of(counts - length + 1)
+
+    for start, end in pairwise(offsets.tolist()):
+        shingles[start:end].sort()
+    is_edge = np.ones(len(shingles) + 1, bool)
+    is_edge[1:-1] = shingles[1:] != shingles[:-1]
+    is_edge[offsets] = True
+    edges = np.flatnonzero(is_edge)
+    return shingles[edges[:-1]], np.diff(edges), np.searchsorted(edges, offsets)

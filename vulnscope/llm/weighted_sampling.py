@@ -43,8 +43,7 @@ def weighted_samples(
         chunk = slice(start, start + _CHUNK)
         # The random numbers depend on nothing but the element and the number of the sample.
         states = mix(elements[chunk, None] ^ salts)
-        uniform = (states.view(np.uint16).astype(np.float32) + 0.5) * np.float32(2**-16)
-        first, second, third, fourth = uniform.reshape(-1, 4, count).swapaxes(0, 1)
+        first, second, third, fourth = _uniforms(states)
         # Both are Gamma(2, 1), and the share of one summand in `rate` is uniform and independent.
         rate, scale = -np.log(first * second), -np.log(third * fourth)
         phase = -np.log(first) / rate
@@ -56,3 +55,12 @@ def weighted_samples(
         samples = np.where(ranks[winners] < least, drawn, samples)
         least = np.minimum(ranks[winners], least)
     return mix(samples)
+
+
+def _uniforms(states: np.ndarray) -> np.ndarray:
+    """Four contiguous matrices of numbers between 0 and 1, from a matrix of 64 random bits each."""
+    quarters = states.view(np.uint16).reshape(len(states), 4, -1).swapaxes(0, 1)
+    uniform = quarters.astype(np.float32, order="C")
+    uniform += 0.5
+    uniform *= 2**-16
+    return uniform
