@@ -204,7 +204,7 @@ def test_candidates_per_set_stay_few_as_the_sets_grow_but_the_items_do_not(spark
 
 
 @pytest.mark.parametrize(("threshold", "lane_sets"), [(0.5, 999), (0.8, 999), (0.8, 60), (0.9, 60)])
-def test_nearly_every_set_with_a_neighbour_gets_one(spark, monkeypatch, threshold, lane_sets):
+def test_every_set_with_a_neighbour_gets_one(spark, monkeypatch, threshold, lane_sets):
     monkeypatch.setattr(sets, "_LANE_SETS", lane_sets)
     members = layered_sets(250, seed=5) + [frozenset(range(100, 135)), frozenset(range(100, 128))]
 
@@ -214,11 +214,23 @@ def test_nearly_every_set_with_a_neighbour_gets_one(spark, monkeypatch, threshol
     found = rows(sets.similar_sets(set_table(spark, members), threshold))
     pairs = itertools.permutations(range(len(members)), 2)
     with_neighbour = {a for a, b in pairs if jaccard(a, b) >= threshold}
-    assert len(found) == len({row[0] for row in found}) >= 0.97 * len(with_neighbour)
+    assert [row[0] for row in found] == sorted(with_neighbour)
     assert all(threshold <= similarity == jaccard(a, b) < 1 for a, b, similarity in found)
     assert ((250, 251, 0.8) in found) == (threshold <= 0.8)
 
 
+@pytest.mark.parametrize(("lane_sets", "tile_sets"), [(999, 999), (20, 7)])
+def test_neighbours_are_found_in_a_crowd_on_one_base(spark, monkeypatch, lane_sets, tile_sets):
+    monkeypatch.setattr(sets, "_LANE_SETS", lane_sets)
+    monkeypatch.setattr(sets, "_TILE_SETS", tile_sets)
+    # The bare base is the only neighbour of each set that is built on it.
+    base = set(range(40))
+    crowd = [base | set(range(100 * n, 100 * n + 10)) for n in range(1, 200)]
+    unrelated = [set(range(100 * n, 100 * n + 30)) for n in range(200, 600)]
+    found = rows(sets.similar_sets(set_table(spark, [base, *crowd, *unrelated]), 0.8))
+    assert found == [(0, 1, 0.8)] + [(n, 0, 0.8) for n in range(1, 200)]
+
+
 def test_pair_counts_add_up_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(sets, "_BLOCK_SETS", 16)
     monkeypatch.setattr(sets, "_BLOCK_ITEMS", 9)

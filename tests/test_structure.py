@@ -31,7 +31,7 @@ def package_sets(findings):
 
 
 @on_all_data
-def test_nearly_every_image_with_a_near_duplicate_gets_a_true_one(spark, data_dir):
+def test_every_image_with_a_near_duplicate_gets_a_true_one(spark, data_dir):
     held = package_sets(read_records(data_dir, "image_vulnerabilities"))
 
     def jaccard(one, other):
@@ -41,7 +41,7 @@ def test_nearly_every_image_with_a_near_duplicate_gets_a_true_one(spark, data_di
     with_neighbour = {a for a in distinct if any(0.8 <= jaccard(a, b) < 1 for b in distinct)}
     found = rows(similarity.near_duplicate_images(spark, data_dir))
     expected = [n for n in held if held[n] in with_neighbour]
-    assert len(found) == len({row[0] for row in found}) >= 0.95 * len(expected)
+    assert [row[0] for row in found] == sorted(expected)
     assert all(0.8 <= value == jaccard(held[a], held[b]) < 1 for a, b, value in found)
 
 

@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vulnscope.operators.keys import union_all
-from vulnscope.operators.placement import lookup_table, splittable
+from vulnscope.operators.keys import absent_rows, union_all
+from vulnscope.operators.placement import lookup_table, splittable, spread
 from vulnscope.session import materialize
 
 # Each set carries a 256-bit signature, with which a join discards most pairs before it emits them.
@@ -33,6 +33,9 @@ _SORT_NEIGHBOURS = 2
 # A large bucket is sorted in lanes of about this many sets.
 _LANE_SETS = 100_000
 
+# The sets that meet through one item do so in tiles of about this many sets by as many.
+_TILE_SETS = 2_000
+
 _ROUNDING = 1e-9
 
 # Pairs are counted in dense blocks of at most this many sets by this many items.
@@ -117,14 +120,21 @@ def largest_subsets(sets: DataFrame, eligible: Column) -> DataFrame:
 def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     """For each set, one other set `neighbour_id` whose Jaccard `similarity` reaches `threshold`.
 
-    Every pair returned is verified exactly. At a threshold of 0.8, about one set in fifty that has
-    a neighbour is missed.
+    Every set that has a neighbour at a threshold above 0 gets one, and every pair is verified
+    exactly. MinHash settles most sets cheaply, and the others are searched exhaustively.
     """
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        return (
+            _with_overlap(pairs, sets)
+            .withColumn("similarity", F.expr("shared / (size_a + size_b - shared)"))
+            .where(F.col("similarity") >= threshold)
+            .selectExpr("stack(2, a, b, b, a) AS (set_id, neighbour_id)", "similarity")
+        )
+
+    adjacent = materialize(verified(neighbour_candidates(sets, threshold)))
     return (
-        _with_overlap(neighbour_candidates(sets, threshold), sets)
-        .withColumn("similarity", F.expr("shared / (size_a + size_b - shared)"))
-        .where(F.col("similarity") >= threshold)
-        .selectExpr("stack(2, a, b, b, a) AS (set_id, neighbour_id)", "similarity")
+        adjacent.union(verified(remaining_candidates(sets, adjacent, threshold)))
         .groupBy("set_id")
         .agg(
             F.expr("min_by(neighbour_id, struct(-similarity, neighbour_id)) AS neighbour_id"),
@@ -157,19 +167,54 @@ def neighbour_candidates(sets: DataFrame, threshold: float) -> DataFrame:
     order = Window.partitionBy("bucket", lane).orderBy(run(_BAND_HASHES, _SORT_HASHES), "set_id")
     other = F.struct("set_id", "own.*")
     ahead = [F.lead(other, step + 1).over(order) for step in range(_SORT_NEIGHBOURS)]
-
-    differing = F.expr(" + ".join(f"bit_count(own.{word} ^ other.{word})" for word in _SIGNATURE))
-    may_differ = F.expr("own.size + other.size") * ((1 - threshold) / (1 + threshold)) + _ROUNDING
     return (
         entries.join(lookup_table(lanes.where("lanes > 1")), "bucket", "left")
         .select("set_id", "own", F.array(*ahead).alias("ahead"))
         .withColumn("other", F.explode("ahead"))
-        .where(differing <= may_differ)
+        .where(_signatures_allow(threshold))
         .selectExpr("least(set_id, other.set_id) AS a", "greatest(set_id, other.set_id) AS b")
         .distinct()
     )
 
 
+def remaining_candidates(sets: DataFrame, settled: DataFrame, threshold: float) -> DataFrame:
+    """Pairs `a`, `b` among which is every similar pair with a `set_id` that is not in `settled`.
+
+    With the rarest items first, two sets share no more than the `tail` that either has from their
+    first common item on. Similar sets thus meet through an item near the start of both, and nearer
+    still in the smaller one (Xiao et al., "Efficient Similarity Joins for Near Duplicate
+    Detection", 2008). The items of a widely used base come last, so they seldom make a pair.
+    """
+    members = sets.select("set_id", F.explode("items").alias("item"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "item")))["item"]
+    prefixes = materialize(
+        members.join(lookup_table(members.groupBy("item").count()), "item")
+        .groupBy("set_id")
+        .agg(rarest_first.alias("items"), *_size_and_signature())
+        .select("set_id", "size", *_SIGNATURE, F.posexplode("items").alias("place", "item"))
+        .withColumn("tail", F.expr("size - place"))
+        .where(F.col("tail") >= F.col("size") * threshold - _ROUNDING)
+    )
+
+    # Similar sets share at least this part of the sum of their sizes.
+    share = threshold / (1 + threshold)
+    as_smaller = F.col("tail") >= F.col("size") * (2 * share) - _ROUNDING
+    own_is_smaller = F.col("own_is_smaller")
+    roles = prefixes.withColumn("own_is_smaller", F.explode(F.lit([True, False])))
+    own = absent_rows(roles.where(as_smaller | ~own_is_smaller), settled, ["set_id"])
+    other = roles.where(as_smaller | own_is_smaller)
+
+    needed = F.expr("own.size + other.size") * share - _ROUNDING
+    ids = "own.set_id", "other.set_id"
+    return (
+        _join_in_tiles(own, other, ["item", "own_is_smaller"])
+        .where("own.set_id != other.set_id AND own_is_smaller = (own.size <= other.size)")
+        .where((F.least("own.tail", "other.tail") >= needed) & _signatures_allow(threshold))
+        .select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b"))
+        .distinct()
+    )
+
+
 def pair_counts(sets: DataFrame) -> DataFrame:
     """For items `a` < `b`, the number of rows of `sets` that hold `both`.
 
@@ -218,6 +263,36 @@ def _size_and_signature() -> list[Column]:
     return [F.count("*").cast("int").alias("size"), *words]
 
 
+def _signatures_allow(threshold: float) -> Column:
+    """False only if the sets `own` and `other` differ in too many items to be similar."""
+    differing = F.expr(" + ".join(f"bit_count(own.{word} ^ other.{word})" for word in _SIGNATURE))
+    may_differ = F.expr("own.size + other.size") * ((1 - threshold) / (1 + threshold)) + _ROUNDING
+    return differing <= may_differ
+
+
+def _join_in_tiles(own: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+    """Every pair of sets `own` and `other` with equal `keys`, a crowded key spread over tasks.
+
+    Each side of a key is dealt into strips, and each strip meets every strip of the opposite side.
+    """
+
+    def strips_of(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.ceil(F.count("*") / _TILE_SETS).alias(f"{side}_strips"))
+
+    strips = lookup_table(strips_of(own, "own").join(strips_of(other, "other"), keys))
+    tile = [*keys, "own_strip", "other_strip"]
+
+    def tiled(rows: DataFrame, side: str, opposite: str) -> DataFrame:
+        placed = (
+            rows.join(strips, keys)
+            .withColumn(f"{side}_strip", F.pmod(F.xxhash64("set_id"), f"{side}_strips"))
+            .withColumn(f"{opposite}_strip", F.expr(f"explode(sequence(0, {opposite}_strips - 1))"))
+        )
+        return spread(placed, *tile).alias(side)
+
+    return tiled(own, "own", "other").join(tiled(other, "other", "own"), tile)
+
+
 def _with_rarest_item(sets: DataFrame) -> DataFrame:
     """Add the `item` of each set's `rest` that the fewest sets with the same `key` have."""
     members = sets.select("set_id", "key", F.explode("rest").alias("item"))

@@ -54,7 +54,7 @@ def image_copy_families(warehouse: Warehouse) -> DataFrame:
 
 
 def near_duplicate_images(findings: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """For nearly each image that has one, another with similar but not equal packages."""
+    """For each image that has one, another with similar but not equal packages."""
     sets, members = distinct_sets(held_packages(findings), "image_id")
     neighbours = splittable(similar_sets(sets, threshold))
     return members.join(neighbours, "set_id").select("image_id", "neighbour_id", "similarity")
