@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from tests.llm.corpus import run_sql, with_clashing_columns
 from tests.support import assert_same_rows, rows
@@ -74,7 +75,7 @@ def test_a_weak_common_term_is_probed_and_never_traversed(monkeypatch):
 
 def test_odd_vectors_repeated_rows_and_fewer_rows_than_wanted(spark):
     usable = [(0, [1.0, -0.0001]), (1, [0.0, 0.0]), (2, []), (3, [-0.5, 1.0, 9.0]), (4, [2.0])]
-    unusable = [None, [None, 1.0], [math.nan], [math.inf], [-math.inf], [3e38], [-3e38]]
+    unusable = [None, [None, 1.0], [math.nan], [math.inf], [-math.inf]]
     records = usable * 2 + list(enumerate(unusable, 10)) + [(None, [5.0])]
     frame = spark.createDataFrame(records, "vec_id bigint, embedding array<float>")
     vectors = with_clashing_columns(quantize(with_clashing_columns(frame)))
@@ -90,6 +91,34 @@ def test_odd_vectors_repeated_rows_and_fewer_rows_than_wanted(spark):
         assert top_inner_products(*tables).isEmpty()
 
 
+def test_a_very_long_vector_is_a_candidate_and_a_query(spark):
+    rng = random.Random(5)
+    vectors = {n: [(term, rng.randint(-999, 999)) for term in range(6)] for n in range(1, 60)}
+    vectors[0] = [(0, 2**40), (1, -(2**41)), (2, 2**39), (3, 2**38), (4, 7)]
+    table = sparse_table(spark, vectors)
+    assert rows(top_inner_products(table, table, 3)) == list(brute_force(vectors, vectors, 3))
+
+
+@pytest.mark.parametrize("component", [3e38, -3e38, 1e13])
+def test_a_score_that_could_overflow_is_an_error(spark, component):
+    records = [(0, [1.0]), (1, [component])]
+    vectors = quantize(spark.createDataFrame(records, "vec_id bigint, embedding array<float>"))
+    for query, row in (0, 1), (1, 0):
+        with pytest.raises(PythonException, match=f"query {query} and vector {row} could overflow"):
+            rows(top_inner_products(vectors, vectors.where(f"vec_id = {query}")))
+
+
+def test_repeated_terms_count_together_towards_an_overflow(spark):
+    table = sparse_table(spark, {n: [(0, 2**30)] * 3 for n in (0, 1)})
+    with pytest.raises(PythonException, match="could overflow"):
+        rows(top_inner_products(table, table))
+
+
+def test_a_vector_with_a_null_weight_takes_no_part(spark):
+    table = sparse_table(spark, {0: [(0, 2)], 1: [(0, 3)], 2: [(0, 9), (1, None)]})
+    assert rows(top_inner_products(table, table)) == [(0, 1, 1, 6), (1, 1, 0, 6)]
+
+
 def test_the_sample_embeddings_equal_their_sql(spark, large_dir):
     expected = run_sql(large_dir, "embeddings", "exact_top_k")
     assert_same_rows(queries.exact_top_k(spark, large_dir), expected)

@@ -7,6 +7,8 @@ the rows that can still reach the top (Turtle and Flood, "Query Evaluation: Stra
 Optimizations", 1995). Weights are integers of either sign, so nothing is lost to rounding.
 """
 
+import math
+from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate
 from typing import NamedTuple
@@ -25,8 +27,8 @@ from vulnscope.llm.search_grid import (
     search_shards,
 )
 
-# Between vectors with squared lengths below this, every partial score fits in 64 bits.
-_MAX_SQUARED_LENGTH = 0.999 * 2.0**63
+# Between two vectors whose norms multiply to less than this, every partial score fits in 64 bits.
+_MAX_NORM_PRODUCT = 0.999 * 2.0**63
 # The first threshold comes from this many rows per wanted result.
 _SEEDS_PER_RESULT = 16
 # The postings of a term that a whole shard holds are addressed directly, without row numbers.
@@ -69,16 +71,19 @@ def top_inner_products(
     weights of a repeated term add up. Ties go to the smaller id. A row that shares no term with a
     query scores 0 and competes too, so a query gets `k` rows whenever there are that many.
 
-    A vector takes no part if it holds a null, if its arrays differ in length, or if it is so long
-    that its own square would overflow 64 bits. An id counts once. Other columns are not read.
+    A vector takes no part if it holds a null or if its arrays differ in length. An id counts once.
+    Other columns are not read. If the norms of a query and one of its candidates multiply to about
+    2^63 or more, their score could overflow, and the search fails with an error that names both.
     """
 
     def search(shard: pa.Table, block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        ids, index = shard["id"].to_numpy(), _inverted_index(shard)
+        ids, (index, norms) = shard["id"].to_numpy(), _inverted_index(shard)
         for query in block.select(["id", "terms", "values"]).to_pylist():
+            allowed = (ids != query["id"]) | (not skip_own_id)
+            _refuse_overflow(query, ids, norms * allowed)
             pairs = zip(query["terms"], query["values"])
             terms = [_Term(index[t], weight) for t, weight in pairs if weight and t in index]
-            yield _max_score(terms, (ids != query["id"]) | (not skip_own_id), k)
+            yield _max_score(terms, allowed, k)
 
     return search_shards(
         _usable(rows), _usable(queries), search, k, "int64", shard_values, block_queries
@@ -149,26 +154,42 @@ def _threshold(rows: np.ndarray, partial: np.ndarray, rest: list[_Term], k: int)
     return int(np.sort(scores + sum(term.probe(seeds) for term in rest))[-k])
 
 
-def _inverted_index(shard: pa.Table) -> dict[int, _Postings]:
+def _refuse_overflow(query: dict, ids: np.ndarray, norms: np.ndarray) -> None:
+    magnitudes, longest = Counter(), norms.argmax()
+    for term, weight in zip(query["terms"], query["values"]):
+        magnitudes[term] += abs(weight)
+    if math.hypot(*magnitudes.values()) * norms[longest] >= _MAX_NORM_PRODUCT:
+        raise OverflowError(
+            f"The score of query {query['id']} and vector {ids[longest]} could overflow 64 bits; "
+            "use smaller weights"
+        )
+
+
+def _inverted_index(shard: pa.Table) -> tuple[dict[int, _Postings], np.ndarray]:
+    """The postings of each term, and each row's norm if none of its repeated terms cancel."""
     terms, offsets = unpack_lists(shard["terms"])
     order = np.argsort(terms, kind="stable")
     terms, rows = terms[order], np.repeat(np.arange(shard.num_rows), np.diff(offsets))[order]
     is_new = np.ones(len(terms), bool)
     is_new[1:] = (terms[1:] != terms[:-1]) | (rows[1:] != rows[:-1])
-    weights = np.add.reduceat(unpack_lists(shard["values"])[0][order], np.flatnonzero(is_new))
+    values, firsts = unpack_lists(shard["values"])[0][order], np.flatnonzero(is_new)
+    weights = np.add.reduceat(values, firsts)
+    magnitudes = np.add.reduceat(np.abs(values.astype(np.float64)), firsts)
+    norms = np.sqrt(np.bincount(rows[is_new], magnitudes**2, shard.num_rows))
     names, starts = np.unique(terms[is_new], return_index=True)
     holders = [
         _EVERY_ROW if len(held) == shard.num_rows else held
         for held in np.split(rows[is_new], starts[1:])
     ]
     lists = zip(names.tolist(), holders, np.split(weights, starts[1:]))
-    return {name: _Postings(held, w, int(w.min()), int(w.max())) for name, held, w in lists}
+    index = {name: _Postings(held, w, int(w.min()), int(w.max())) for name, held, w in lists}
+    return index, norms
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    squares = F.aggregate("weights", F.lit(0.0), lambda total, weight: total + F.pow(weight, 2))
+    weighted = F.forall("weights", lambda weight: weight.isNotNull())
     aligned = F.size(F.array_compact("terms")) == F.size("weights")
-    whole = aligned & (F.size("terms") == F.size("weights")) & (squares < _MAX_SQUARED_LENGTH)
+    whole = aligned & (F.size("terms") == F.size("weights")) & weighted
     return vectors.where(whole).select(
         F.col("vec_id").cast("bigint").alias("id"),
         "terms",
