@@ -26,7 +26,7 @@ from tests.support import (
     write_tables,
 )
 from vulnscope import Store
-from vulnscope.sources import warehouse
+from vulnscope.sources import files, warehouse
 from vulnscope.sql_definitions import load_sql
 from vulnscope.streaming import monitors, tables, timelines
 
@@ -265,6 +265,26 @@ def test_a_small_batch_writes_only_the_lags_that_it_changes(spark, folders):
     assert written == {"scan_lag.changed": 1, "scan_lag_events.added": 1}
 
 
+def test_a_batch_does_not_list_the_runs_before_it(spark, folders, monkeypatch):
+    listed, list_names = [], files.list_names
+    monkeypatch.setattr(files, "list_names", lambda *of: listed.append(of[1]) or list_names(*of))
+    folders.deliver("scan_attempts", *[[attempt("team/a", at(n), pull=1)] for n in range(3)])
+    places = folders.attempts, folders.output, folders.checkpoint
+    bursts = timelines.stream_failure_bursts(spark, *places, files_per_batch=1)
+    assert rows(bursts) == [("team", at(0), at(2), 3, 1)]
+    runs = [folder for folder in listed if Path(folder).name.startswith("run-")]
+    assert len(runs) == len(set(runs)) == 4
+
+
+def test_readers_see_a_whole_batch_before_the_stream_drains(spark, tmp_path, folders, stop_twice):
+    location = write_tables(tmp_path / "tables", images=[image(1, "a")])
+    folders.deliver("scan_attempts", [attempt("a", at(9), report(match("V1")))])
+    places = folders.attempts, location, folders.checkpoint, folders.output
+    stop_twice(lambda: tables.ingest_scan_stream(spark, *places))
+    stored = warehouse.read_warehouse(spark, folders.output)
+    assert rows(stored.images, "last_scanned") == rows(stored.scans, "scanned_at") == [(at(9),)]
+
+
 @pytest.mark.parametrize("job", [monitors.stream_hourly_outcomes, monitors.stream_critical_alerts])
 def test_a_much_scanned_image_is_reduced_before_any_join(
     spark, tmp_path, folders, configure, monkeypatch, job

@@ -73,21 +73,15 @@ class Store:
         location = files.qualified(spark, location)
         names = sorted(files.list_names(spark, location))
         plain = [name for name in STORED_TABLES if f"{name}.parquet" in names]
-        tables, notes, last_run = {name: (f"{location}/{name}.parquet",) for name in plain}, [], 0
+        tables, last_run = {name: (f"{location}/{name}.parquet",) for name in plain}, 0
         if _ORIGIN in names:
             origin = cls.open(spark, files.read_text(spark, f"{location}/{_ORIGIN}"))
             tables, last_run = dict(origin.tables), origin.last_run
 
+        store = cls(spark, location, tables, (), last_run)
         for run in filter(re.compile(r"run-\d{8}").fullmatch, names):
-            last_run, entries = int(run[4:]), files.list_names(spark, f"{location}/{run}")
-            marker = next((entry for entry in entries if entry.startswith(_MARKER)), None)
-            if marker:
-                notes.append(unquote(marker.partition("-")[2]))
-                for entry in set(entries) - {marker}:
-                    name, is_part, _ = entry.partition(".")
-                    earlier = tables.get(name, ()) if is_part else ()
-                    tables[name] = (*earlier, f"{location}/{run}/{entry}")
-        return cls(spark, location, tables, tuple(notes), last_run)
+            store = store._after_run(int(run[4:]))
+        return store
 
     @classmethod
     def for_update(cls, spark: SparkSession, location: str, target: str | None = None) -> Store:
@@ -127,7 +121,7 @@ class Store:
 
     def commit(self, changes: Changes, note: str = "") -> Store:
         """Write the changes as one run. By its `note` a restarted job can tell that it is done."""
-        run = f"{self.location}/run-{self.last_run + 1:08d}"
+        run = self._run_folder(self.last_run + 1)
         kinds = {"": changes.replace, _ADDED: changes.append, _CHANGED: changes.update}
         writes = [
             partial(rows.write.parquet, f"{run}/{name}{suffix}")
@@ -137,13 +131,29 @@ class Store:
         run_together(self.spark, *writes)
         self._mark_complete(run, note)
         logger.info("Wrote %s", run)
-        return Store.open(self.spark, self.location)
+        return self._after_run(self.last_run + 1)
 
     def with_changes_folded(self) -> Store:
         """Write each table that has changed rows beside it as one whole again."""
         changed = [name for name, folders in self.tables.items() if folders[-1].endswith(_CHANGED)]
         return self.write(**{name: self.read(name) for name in changed}) if changed else self
 
+    def _run_folder(self, number: int) -> str:
+        return f"{self.location}/run-{number:08d}"
+
+    def _after_run(self, number: int) -> Store:
+        """This store as one more run has left it. Only that run's folder is listed."""
+        run, tables, notes = self._run_folder(number), dict(self.tables), self.notes
+        entries = files.list_names(self.spark, run)
+        marker = next((entry for entry in entries if entry.startswith(_MARKER)), None)
+        if marker:
+            notes = (*notes, unquote(marker.partition("-")[2]))
+            for entry in set(entries) - {marker}:
+                name, is_part, _ = entry.partition(".")
+                earlier = tables.get(name, ()) if is_part else ()
+                tables[name] = (*earlier, f"{run}/{entry}")
+        return Store(self.spark, self.location, tables, notes, number)
+
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, schema)

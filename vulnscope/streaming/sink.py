@@ -36,12 +36,13 @@ def drain(
     spark = store.spark
 
     def apply(batch: DataFrame, number: int) -> None:
+        nonlocal store
         query_id = json.loads(files.read_text(spark, f"{checkpoint}/metadata"))["id"]
-        note, current = f"stream-{query_id}-{number}", Store.open(spark, store.location)
-        if note not in current.notes:
+        note = f"stream-{query_id}-{number}"
+        if note not in store.notes:
             # A stateful stream's own session cannot plan adaptively, so the rows move to ours.
             rows = empty_frame(spark, batch.schema).union(batch)
-            current.commit(changes_of(current, rows), note)
+            store = store.commit(changes_of(store, rows), note)
         else:
             # Spark saves a stream's own state only for a batch that was read to its end.
             batch.write.format("noop").mode("append").save()
@@ -51,7 +52,7 @@ def drain(
     with temporary_settings(spark, settings):
         query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
     query.awaitTermination()
-    return Store.open(spark, store.location).with_changes_folded()
+    return store.with_changes_folded()
 
 
 def keep_current(
