@@ -1,10 +1,14 @@
 """The Spark session and the data folders that the tests share."""
 
+import re
+from collections import Counter
+
 import pytest
 from hypothesis import settings
+from pyspark.sql import DataFrameReader
 
 from tests import samples
-from tests.support import data_folder, write_tables
+from tests.support import data_folder, parquet_rows, write_tables
 from vulnscope import build_session
 
 settings.register_profile("spark", max_examples=5, deadline=None, derandomize=True, database=None)
@@ -54,6 +58,34 @@ def many_tasks(configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture
+def rows_read(monkeypatch):
+    """Per stored table, the rows of all files that Spark is handed: the most that it can read."""
+    counts, read = Counter(), DataFrameReader.parquet
+
+    def counting(reader, *folders, **options):
+        for folder in folders:
+            if table := re.search(r"/run-\d{8}/(\w+)|/(\w+)\.parquet$", folder):
+                counts[table[1] or table[2]] += parquet_rows(folder)
+        return read(reader, *folders, **options)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", counting)
+    return counts
+
+
+@pytest.fixture
+def executed_plans(spark, monkeypatch):
+    """The physical plans of everything that is materialised or written, as they come."""
+    frame_type, plans = type(spark.range(0)), []
+
+    def recording(action):
+        return lambda df: plans.append(df._jdf.queryExecution().simpleString()) or action(df)
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording(frame_type.checkpoint))
+    monkeypatch.setattr(frame_type, "write", property(recording(frame_type.write.fget)))
+    return plans
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return data_folder("sf0.01")

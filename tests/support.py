@@ -147,6 +147,11 @@ def on_all_data(test):
     return run
 
 
+def plan_of(df):
+    """What `explain("formatted")` prints."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
 def run_sql(data_dir, statement):
     """The result of a DuckDB statement over a data folder, as an Arrow table."""
     with duckdb.connect() as connection:
@@ -162,6 +167,23 @@ def rows(result, *columns):
     return sorted(zip(*values), key=_sort_key)
 
 
+def ordered_rows(result, *columns):
+    """Like `rows`, but in the order in which the DataFrame returns them."""
+    return [tuple(row) for row in (result.select(*columns) if columns else result).collect()]
+
+
+def parquet_rows(*folders):
+    """The number of rows in all Parquet files at or below these locations."""
+    roots = [Path(str(folder).removeprefix("file:")) for folder in folders]
+    found = [file for root in roots for file in (root, *root.rglob("*.parquet")) if file.is_file()]
+    return sum(pq.read_metadata(file).num_rows for file in found)
+
+
+def rows_written_by_last_run(location):
+    run = max(Path(location).glob("*/_COMPLETE*")).parent
+    return {entry.name: parquet_rows(entry) for entry in run.iterdir() if entry.is_dir()}
+
+
 def assert_same_rows(actual, expected):
     """Both results have the same columns and rows, up to row order and floating-point rounding."""
     actual, expected = (x if isinstance(x, pa.Table) else x.toArrow() for x in (actual, expected))

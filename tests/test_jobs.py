@@ -29,6 +29,7 @@ from vulnscope.analytics import prevalence, summary
 from vulnscope.analytics.findings import enrich_findings
 from vulnscope.catalog.listings import catalog_page, catalog_pages
 from vulnscope.plans import audit, ingestion, migration, publishing, scanning
+from vulnscope.schemas import SCAN_ATTEMPTS
 from vulnscope.sources.inputs import attempts_path, catalog_path, read_catalog
 from vulnscope.sql_definitions import load_sql
 
@@ -93,7 +94,7 @@ def test_ingestion_from_reports_to_headline_figures(spark, tmp_path):
         (2, at(3), 0, 0, 0, 0, 0, 0, 0),
     ]
     assert rows(Store.open(spark, location).read("quarantine")) == [
-        ("h", at(8), 0, "", 0, '{"matches": null}', "bad_structure")
+        ("h", at(8), 0, "", 0, '{"matches": null}', "bad_structure", None)
     ]
     assert rows(prevalence.vulnerability_prevalence(stored)) == [
         (1, "V1", "High", 2, 7, pytest.approx(200 / 7)),
@@ -135,7 +136,7 @@ def test_the_quarantine_can_be_ingested_once_the_image_is_listed(spark, tmp_path
     assert ingestion.ingest_scan_attempts(spark, attempts_path(data_dir), location).isEmpty()
     migration.migrate_catalog(spark, catalog_path(data_dir), location)
     (quarantine,) = Store.open(spark, location).tables["quarantine"]
-    kept = rows(spark.read.parquet(quarantine))
+    kept = rows(spark.read.parquet(quarantine), *SCAN_ATTEMPTS.names, "reject_reason")
     assert kept == [("late/arrival", at(1), 0, "slow", 0, text, "unknown_image")]
     states = ingestion.ingest_scan_attempts(spark, quarantine, location)
     assert rows(states, "download_status", "image_size", "findings") == [("success", 3, 1)]
@@ -162,6 +163,34 @@ def test_a_listing_overwrites_values_even_with_nulls(spark, tmp_path):
     ]
 
 
+def test_a_migration_counts_what_it_writes_in_the_same_pass(spark, tmp_path, caplog, monkeypatch):
+    data_dir = write_tables(
+        tmp_path,
+        images=[image(n, name, publisher="p") for n, name in enumerate(["same", "moved", "gone"])],
+        source_catalog=[
+            *[listing("same", publisher="p")] * 2,
+            listing("moved", publisher="q"),
+            listing("moved", publisher="p"),
+            *map(listing, ["", "fresh", None]),
+        ],
+    )
+    arguments = catalog_path(data_dir), updatable(spark, data_dir)
+    caplog.set_level(logging.INFO, "vulnscope")
+    with monkeypatch.context() as patch:
+        for action in "collect", "count", "checkpoint", "isEmpty":
+            patch.setattr(type(spark.range(0)), action, None)
+        first, again = (migration.migrate_catalog_counts(spark, *arguments) for _ in range(2))
+    assert first.columns == [
+        "named_rows",
+        "new_images",
+        "changed_images",
+        "unchanged_images",
+        "unlisted_images",
+    ]
+    assert (rows(first), rows(again)) == ([(6, 2, 1, 1, 1)], [(6, 0, 0, 4, 1)])
+    assert "6 listings with a name. Images: 2 new, 1 changed, 1 unchanged, 1 not" in caplog.text
+
+
 def test_pages_of_the_catalog_fit_together(spark, awkward_dir):
     numbered = catalog_pages(read_catalog(spark, catalog_path(awkward_dir)))
     pages = [catalog_page(numbered, offset, 100) for offset in (0, 100)]

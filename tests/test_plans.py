@@ -1,7 +1,5 @@
 """The physical plans keep the properties that the queries rely on at scale."""
 
-import contextlib
-import io
 import re
 from collections import Counter
 from functools import partial
@@ -9,7 +7,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, for_each, read_records, rows, write_table
+from tests.support import assert_same_rows, for_each, plan_of, read_records, rows, write_table
 from vulnscope.analytics.exposure import image_finding_profile
 from vulnscope.cli import QUERIES
 from vulnscope.models import queries as models
@@ -21,28 +19,15 @@ from vulnscope.sources.warehouse import read_warehouse, write_bucketed
 from vulnscope.streaming import monitors, tables, timelines
 
 
-def plan_of(df):
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        df.explain("formatted")
-    return text.getvalue()
-
-
 @pytest.fixture
-def plans_of(spark, awkward_dir, configure, monkeypatch):
+def plans_of(spark, awkward_dir, configure, executed_plans):
     """The plans of a query and of everything it materialises, as if no table were small."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    frame_type = type(spark.range(0))
-    checkpoint, seen = frame_type.checkpoint, []
-
-    def record(df):
-        seen.append(plan_of(df))
-        return checkpoint(df)
 
     def explain(name):
         final = plan_of(QUERIES[name](spark, awkward_dir))
-        return "\n".join([*seen, final])
+        return "\n".join([*executed_plans, final])
 
-    monkeypatch.setattr(frame_type, "checkpoint", record)
     return explain
 
 
@@ -51,14 +36,8 @@ def test_no_cross_join_and_no_python_call_per_row(spark, plans_of):
         assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
 
 
-def test_nor_in_what_jobs_streams_and_models_write(spark, awkward_dir, tmp_path, monkeypatch):
-    frame_type, plans = type(spark.range(0)), []
-
-    def recording(action):
-        return lambda df: plans.append(df._jdf.queryExecution().simpleString()) or action(df)
-
-    monkeypatch.setattr(frame_type, "checkpoint", recording(frame_type.checkpoint))
-    monkeypatch.setattr(frame_type, "write", property(recording(frame_type.write.fget)))
+def test_nor_in_what_jobs_streams_and_models_write(spark, awkward_dir, tmp_path, executed_plans):
+    plans = executed_plans
     attempts = read_records(awkward_dir, "scan_attempts")
     write_table(tmp_path / "in" / "file", "scan_attempts", attempts)
 

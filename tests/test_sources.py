@@ -1,6 +1,8 @@
 """Stored tables, report files, databases and the shared folder."""
 
+import re
 import shutil
+from collections import defaultdict
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,17 +15,26 @@ from tests.samples import TEXTS
 from tests.support import (
     assert_same_rows,
     at,
+    attempt,
+    finding,
     image,
+    listing,
     match,
+    package,
+    parquet_rows,
+    plan_of,
     report,
     rows,
     run_sql,
+    scan,
     updatable,
+    vulnerability,
     write_tables,
 )
 from vulnscope import Store, Warehouse, read_warehouse, session, write_warehouse
 from vulnscope.analytics.publishers import top_publishers
 from vulnscope.catalog.listings import winning_listings
+from vulnscope.plans import databases as database_jobs
 from vulnscope.plans import ingestion, migration, publishing
 from vulnscope.plans.audit import refresh_audit
 from vulnscope.plans.databases import (
@@ -32,13 +43,21 @@ from vulnscope.plans.databases import (
     import_database,
     read_database,
     sync_audit_database,
+    sync_catalog_database,
 )
 from vulnscope.schemas import STORED_TABLES
 from vulnscope.sources import database
-from vulnscope.sources.database import DatabaseTable, Insert, Update, write_together
+from vulnscope.sources import store as store_module
+from vulnscope.sources.database import DatabaseTable, Insert, Merge, write_together
 from vulnscope.sources.inputs import attempts_path, catalog_path, read_catalog
 from vulnscope.sources.report_files import report_file_path
-from vulnscope.sources.store import Changes, MissingTableError, StoreError
+from vulnscope.sources.store import (
+    Changes,
+    ConcurrentWriteError,
+    MissingTableError,
+    Partitions,
+    StoreError,
+)
 from vulnscope.sources.warehouse import IncompleteWarehouseError
 from vulnscope.sql_definitions import load_sql
 
@@ -56,16 +75,51 @@ def test_added_rows_are_read_with_their_table_and_move_with_its_folder(spark, tm
     assert all("over there" in folder for folder in newest.tables["numbers"])
 
 
-def test_the_latest_changed_rows_stand_for_their_key_until_they_are_folded_in(spark, tmp_path):
+def test_a_partition_written_anew_takes_the_place_of_all_its_earlier_rows(spark, tmp_path):
     def pairs(*records):
-        return spark.createDataFrame(records, "key int, value string")
-
-    store = Store.open(spark, str(tmp_path)).write(pairs=pairs((1, "a"), (2, "a"), (2, "b")))
-    store = store.commit(Changes(update={"pairs": pairs((2, "c"), (3, "c"))}))
-    store = store.commit(Changes(update={"pairs": pairs((3, "d"), (3, "e"))}))
-    (folded,) = store.with_changes_folded().tables["pairs"]
-    expected = [(1, "a"), (2, "c"), (3, "d"), (3, "e")]
-    assert rows(store.read("pairs")) == rows(spark.read.parquet(folded)) == expected
+        return spark.createDataFrame(records, "value int, partition string")
+
+    store = Store.open(spark, str(tmp_path)).write(numbers=pairs((1, "a"), (2, "b"), (3, "c")))
+    store = store.commit(Changes(append={"numbers": pairs((4, "a"), (5, "b"))}))
+    store = store.commit(Changes(overwrite={"numbers": Partitions("bc", pairs((6, "b")))}))
+    store = store.commit(Changes(append={"numbers": pairs((7, "c"))}))
+    for state in store, Store.open(spark, str(tmp_path)):
+        assert numbers(state) == [1, 4, 6, 7]
+        assert rows(state.read("numbers", only=["b", "c"])) == [(6,), (7,)]
+    assert parquet_rows(*store.folders("numbers")) == 4
+
+    with pytest.raises(StoreError, match="partitions that were not read"):
+        store.commit(Changes(overwrite={"numbers": Partitions("b", pairs((8, "a")))}))
+    assert numbers(Store.open(spark, str(tmp_path))) == [1, 4, 6, 7]
+
+
+def test_a_writer_that_has_missed_a_run_is_refused_before_it_writes(spark, tmp_path):
+    stale = Store.open(spark, str(tmp_path)).write(numbers=spark.range(1))
+    stale.write(numbers=spark.range(2))
+    before = set(tmp_path.rglob("*"))
+    with pytest.raises(ConcurrentWriteError):
+        stale.write(others=spark.range(3))
+    assert set(tmp_path.rglob("*")) == before
+    assert numbers(stale.refreshed().write(others=spark.range(3))) == [0, 1]
+
+
+@pytest.mark.parametrize("later_begins_in_time", [True, False])
+def test_of_two_overlapping_writers_one_fails(spark, tmp_path, monkeypatch, later_begins_in_time):
+    earlier, later = Store.open(spark, str(tmp_path)), []
+
+    def write_and_let_another_job_in(*arguments, write=store_module._write):
+        monkeypatch.undo()
+        write(*arguments)
+        later.append(Store.open(spark, str(tmp_path)))
+        if later_begins_in_time:
+            later[0].write(numbers=spark.range(2))
+
+    monkeypatch.setattr(store_module, "_write", write_and_let_another_job_in)
+    with pytest.raises(ConcurrentWriteError):
+        earlier.write(numbers=spark.range(1))
+        later[0].write(numbers=spark.range(2))
+    newest = Store.open(spark, str(tmp_path))
+    assert (len(newest.notes), numbers(newest)) == (1, [0, 1] if later_begins_in_time else [0])
 
 
 def test_a_failed_commit_shows_none_of_its_tables(spark, tmp_path):
@@ -155,6 +209,17 @@ def test_bad_report_files_are_kept_track_of(spark, tmp_path):
         ("unlisted", good.decode(), "unknown_image"),
     ]
     assert [Path(path).name for path, _ in rows(store.read("unattributed_files"))] == ["stray.json"]
+    ((undecodable,),) = rows(store.read("quarantine").where("report_json IS NULL"), "report_path")
+    assert Path(undecodable.removeprefix("file:")).read_bytes() == texts["c"]
+
+    write_report_files(spark, folder, {("a", at(2)): good})
+    backlog = ingestion.report_file_backlog(spark, str(folder), location)
+    assert rows(backlog, "image_name", "state") == [
+        ("a", "stored"),
+        ("a", "unstored"),
+        *[(name, "quarantined") for name in ("b", "c", "d/e +%", "unlisted")],
+        (None, "unattributed"),
+    ]
 
 
 @pytest.fixture
@@ -212,7 +277,7 @@ def test_a_failed_write_changes_no_table(spark, url):
     old, new = (spark.range(1).withColumn("label", F.lit(label)) for label in ("old", "new"))
     write_together(Insert(one, old), Insert(other, old))
     with pytest.raises(Exception, match="duplicate key"):
-        write_together(Update(one, new), Insert(other, new))
+        write_together(Merge(one, new, ["label"]), Insert(other, new))
     assert rows(spark.read.jdbc(url, "one")) == [(0, "old")]
 
 
@@ -235,14 +300,122 @@ def test_a_catalog_migrates_straight_from_a_database(spark, awkward_dir, databas
     assert_same_rows(*merged)
 
 
-def test_a_whole_audit_survives_a_database(spark, awkward_dir, tmp_path, url):
+@pytest.fixture
+def fetched(monkeypatch):
+    """Per database table, the columns and the number of rows of each fetch."""
+    fetches, fetch = defaultdict(list), DatabaseTable._fetch
+
+    def counting(table, *arguments):
+        result = fetch(table, *arguments)
+        (scan,) = re.findall(r"ReadSchema: struct<(.*)>", plan_of(result))
+        fetches[table.name].append((set(re.findall(r"(\w+):", scan)), result.count()))
+        return result
+
+    monkeypatch.setattr(DatabaseTable, "_fetch", counting)
+    return fetches
+
+
+@pytest.fixture
+def statements(monkeypatch):
+    """All SQL that changes a database."""
+    seen, transact = [], database._transact
+    monkeypatch.setattr(database, "_transact", lambda *of: seen.extend(of[2]) or transact(*of))
+    return seen
+
+
+def test_a_whole_audit_survives_a_database(spark, awkward_dir, tmp_path, url, fetched):
     exported = export_database(spark, awkward_dir, url)
     assert spark.read.jdbc(url, "packages").columns == ["package_id", "name", "version"]
     assert_same_rows(import_database(spark, url, str(tmp_path)), exported)
     for name, table in read_warehouse(spark, str(tmp_path), verify=True).tables().items():
         assert_same_rows(table, read_warehouse(spark, awkward_dir).table(name))
+    fetched.clear()
     reported = database_audit_report(spark, url, str(tmp_path / "reports"))
     assert_same_rows(reported, run_sql(awkward_dir, load_sql("audit_report")))
+    assert {name: len(columns) for name, ((columns, _),) in fetched.items()} == {
+        "images": 5,
+        "vulnerabilities": 3,
+        "image_vulnerabilities": 2,
+        "scan_metadata": 7,
+    }
+
+
+def test_a_sync_fetches_only_the_rows_of_the_images_it_touches(spark, tmp_path, url, fetched):
+    data_dir = write_tables(
+        tmp_path,
+        images=[image(n) for n in range(300)],
+        vulnerabilities=[vulnerability(1)],
+        packages=[package(1, "zlib")],
+        image_vulnerabilities=[finding(n, v, 1) for n in range(300) for v in (1, 2, 9999)],
+        scan_metadata=[scan(n, at(0)) for n in (*range(300), 8888)],
+        source_catalog=[listing("team/app-5", publisher="p"), listing("new/one")],
+        scan_attempts=[attempt("team/app-7", at(1), report(match("V1"), match("V5")))],
+    )
+    export_database(spark, data_dir, url)
+    fetched.clear()
+    synced = sync_audit_database(spark, catalog_path(data_dir), attempts_path(data_dir), url)
+    assert fetched["image_vulnerabilities"] == [({"image_id", "vulnerability_id", "package_id"}, 3)]
+    assert fetched["scan_metadata"] == [({"image_id", "timestamp"}, 1)]
+    # The bare names, the two touched rows, and at last the result.
+    assert [(len(columns), n) for columns, n in fetched["images"]] == [(2, 300), (11, 2), (11, 301)]
+    assert rows(synced.where("findings != 3"), "image_name", "findings", "scans") == [
+        ("new/one", 0, 0),
+        ("team/app-7", 4, 2),
+    ]
+    assert max(rows(synced, "image_id")) > (8888,)
+    assert max(rows(read_database(spark, url).vulnerabilities, "vulnerability_id")) > (9999,)
+
+
+def test_a_sync_leaves_alone_what_reached_the_database_meanwhile(spark, tmp_path, url, monkeypatch):
+    data_dir = write_tables(
+        tmp_path,
+        images=[image(1, "claimed"), image(2, "rescanned"), image(3, "quiet")],
+        source_catalog=[listing(name, publisher="new") for name in ("claimed", "rescanned")],
+        scan_attempts=[attempt(name, at(1), pull=1) for name in ("rescanned", "quiet")],
+    )
+    export_database(spark, data_dir, url)
+    meanwhile = [
+        """UPDATE images SET "download_status" = 'in_progress' WHERE "image_id" = 1""",
+        """UPDATE images SET "download_status" = 'success', "is_scanned" = true,
+           "last_scanned" = {ts '2025-01-01 00:09:00'} WHERE "image_id" = 2""",
+    ]
+
+    def write_late(*writes):
+        database._transact(spark, writes[0].table, meanwhile)
+        write_together(*writes)
+
+    monkeypatch.setattr(database_jobs, "write_together", write_late)
+    synced = sync_audit_database(spark, catalog_path(data_dir), attempts_path(data_dir), url)
+    assert rows(synced, "image_id", "publisher", "download_status", "last_scanned") == [
+        (1, "new", "in_progress", None),
+        (2, "new", "success", at(9)),
+        (3, None, "download_failed", at(1)),
+    ]
+
+
+def test_a_catalog_reaches_a_database_by_one_merge(spark, awkward_dir, tmp_path, url, statements):
+    export_database(spark, awkward_dir, url)
+    statements.clear()
+    changed = sync_catalog_database(spark, catalog_path(awkward_dir), url)
+    (merge,) = [sql for sql in statements if not sql.startswith(("CREATE", "DROP"))]
+    assert merge.startswith("MERGE INTO images") and "SELECT" not in merge
+
+    preview = rows(run_sql(awkward_dir, load_sql("catalog_changes")), "image_name", "change_type")
+    expected = [row for row in preview if row[1] in ("new", "changed")]
+    assert rows(changed, "image_name", "change_type") == expected
+    merged = migration.migrate_catalog(spark, catalog_path(awkward_dir), awkward_dir, str(tmp_path))
+    assert_same_rows(read_database(spark, url).images, merged)
+    assert sync_catalog_database(spark, catalog_path(awkward_dir), url).isEmpty()
+
+
+def test_a_new_row_never_overwrites_one_that_took_its_key_meanwhile(spark, url):
+    table = DatabaseTable(url, "labels")
+    table.append(spark.createDataFrame([(1, "theirs")], "id bigint, label string"))
+    table.create_index(spark, ["id"], unique=True)
+    ours = spark.createDataFrame([(1, "ours", True)], "id bigint, label string, is_new boolean")
+    with pytest.raises(Exception, match="duplicate key"):
+        write_together(Merge(table, ours, ["label"], is_new="is_new"))
+    assert rows(spark.read.jdbc(url, "labels")) == [(1, "theirs")]
 
 
 @pytest.mark.parametrize("by_export", [True, False], ids=["second export", "sync"])

@@ -1,10 +1,9 @@
 """The streams give the right result in any batching, and after stops at the worst moments."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -17,15 +16,19 @@ from tests.support import (
     image,
     listing,
     match,
+    package,
     read_records,
     report,
     rows,
+    rows_written_by_last_run,
     run_sql,
+    scan,
     vulnerability,
     write_table,
     write_tables,
 )
 from vulnscope import Store
+from vulnscope.plans import scanning, upkeep
 from vulnscope.sources import files, warehouse
 from vulnscope.sql_definitions import load_sql
 from vulnscope.streaming import monitors, tables, timelines
@@ -46,7 +49,8 @@ class Folders:
     def deliver(self, table, *batches):
         for records in batches:
             self._files += 1
-            write_table(self._root / table / f"{self._files}.parquet", table, records)
+            draft = Path(write_table(self._root / f"{self._files}.parquet", table, records))
+            (self._root / table / draft.name).hardlink_to(draft)
 
 
 @pytest.fixture
@@ -63,10 +67,12 @@ def stop_twice(monkeypatch):
     def run(job):
         for published in (False, True):
 
-            def stop(*arguments, published=published):
-                if published:
-                    publish(*arguments)
-                raise RuntimeError("stopped by the test")
+            def stop(store, run, note, published=published):
+                is_batch = note.startswith("stream-")
+                if published or not is_batch:
+                    publish(store, run, note)
+                if is_batch:
+                    raise RuntimeError("stopped by the test")
 
             with monkeypatch.context() as patch:
                 patch.setattr(Store, "_mark_complete", stop)
@@ -88,7 +94,7 @@ def test_streamed_ingestion_equals_one_batch(spark, awkward_dir, folders, stop_t
     expected = run_sql(awkward_dir, load_sql("ingest_scan_attempts"))
     for _ in range(2):
         assert_same_rows(job(), expected)
-        # One run for each batch, and one that writes the images whole.
+        # One run that partitions the tables, and one for each batch.
         assert len(Store.open(spark, folders.output).notes) == 4
 
     quarantine = Store.open(spark, folders.output).read("quarantine")
@@ -231,38 +237,68 @@ def test_pushes_and_attempts_meet_in_either_order(spark, folders, stop_twice):
     ]
 
 
-def rows_written_by_last_batch(output):
-    run = max(Path(output).glob("*/_COMPLETE-stream-*")).parent
-    return {part.name: pq.read_table(part).num_rows for part in run.iterdir() if part.is_dir()}
-
+def test_a_small_batch_reads_and_writes_only_its_partitions(spark, tmp_path, folders, rows_read):
+    location = write_tables(
+        tmp_path / "tables",
+        images=[image(n, status="success" if n % 2 else "pending") for n in range(5000)],
+        vulnerabilities=[vulnerability(1)],
+        packages=[package(1, "zlib")],
+        image_vulnerabilities=[finding(n, v, 1) for n in range(5000) for v in (1, 77_777)],
+        scan_metadata=[scan(n, at(-9)) for n in range(5000)],
+    )
+    upkeep.partition_tables(spark, location, folders.output)
+    rows_read.clear()
 
-def test_a_small_batch_writes_only_its_own_rows(spark, tmp_path, folders, monkeypatch):
-    location = write_tables(tmp_path / "tables", images=[image(n) for n in range(5000)])
-    searches, search = [], warehouse.used_ids
-    monkeypatch.setattr(warehouse, "used_ids", lambda *of: searches.append(of) or search(*of))
-    batches = [[attempt(f"team/app-{n}", at(n), report(match(f"V{n}")))] for n in (1, 2)]
-    folders.deliver("scan_attempts", *batches)
-    places = folders.attempts, location, folders.checkpoint, folders.output
-    tables.ingest_scan_stream(spark, *places, files_per_batch=1)
-    assert len(searches) == 1
-    assert rows_written_by_last_batch(folders.output) == {
-        "images.changed": 1,
+    text = report(match("V1"), match("V2"))
+    folders.deliver("scan_attempts", [attempt("team/app-2", at(2), text)])
+    places = folders.attempts, folders.output, folders.checkpoint
+    tables.start_scan_stream(spark, *places).awaitTermination()
+    assert 0 < rows_read["image_vulnerabilities"] < 10_000 / 12
+    assert 0 < rows_read["scan_metadata"] < 5000 / 12
+
+    written = rows_written_by_last_run(folders.output)
+    # The image's bucket is read once to find it and once to write it anew.
+    assert rows_read["images"] / 2 == written.pop("images.partitions") < 5000 / 12
+    assert written == {
         "vulnerabilities.added": 1,
-        "packages.added": 0,
         "image_vulnerabilities.added": 1,
         "scan_metadata.added": 1,
-        "quarantine.added": 0,
     }
+    stored = warehouse.read_warehouse(spark, folders.output)
+    assert rows(stored.images.groupBy("download_status").count()) == [
+        ("pending", 2499),
+        ("success", 2501),
+    ]
+    # The id that only findings still use was not searched for, and yet is not given out again.
+    assert max(rows(stored.vulnerabilities, "vulnerability_id")) > (77_777,)
 
 
-def test_a_small_batch_writes_only_the_lags_that_it_changes(spark, folders):
+def test_a_small_batch_of_listings_reads_only_its_partitions(spark, tmp_path, folders, rows_read):
+    location = write_tables(
+        tmp_path / "tables",
+        images=[image(n) for n in range(5000)],
+        image_vulnerabilities=[finding(n, 1, 1) for n in (1, 99_999)],
+    )
+    upkeep.partition_tables(spark, location, folders.output)
+    rows_read.clear()
+    folders.deliver("source_catalog", [listing("new/one")], [listing("new/two")])
+    places = folders.listings, folders.output, folders.checkpoint
+    merged = tables.stream_catalog_upsert(spark, *places, files_per_batch=1)
+    # Each batch reads a bucket twice, and the result is the whole table.
+    assert rows_read["images"] - 5002 < 4 * 5000 / 12 and not rows_read["image_vulnerabilities"]
+    (first,), (second,) = rows(merged.where("image_name LIKE 'new/%'"), "image_id")
+    assert 99_999 < first < second
+
+
+def test_a_small_batch_writes_only_the_partition_of_the_lags_that_it_changes(spark, folders):
     arguments = folders.listings, folders.attempts, folders.output, folders.checkpoint
     folders.deliver("source_catalog", [listing(f"app-{n}", updated_at=at(0)) for n in range(5000)])
     timelines.stream_scan_lag(spark, *arguments)
     folders.deliver("scan_attempts", [attempt("app-7", at(1))])
     assert timelines.stream_scan_lag(spark, *arguments).count() == 5000
-    written = rows_written_by_last_batch(folders.output)
-    assert written == {"scan_lag.changed": 1, "scan_lag_events.added": 1}
+    written = rows_written_by_last_run(folders.output)
+    assert written.pop("scan_lag.partitions") < 5000 / 12
+    assert written == {"scan_lag_events.added": 1}
 
 
 def test_a_batch_does_not_list_the_runs_before_it(spark, folders, monkeypatch):
@@ -272,8 +308,78 @@ def test_a_batch_does_not_list_the_runs_before_it(spark, folders, monkeypatch):
     places = folders.attempts, folders.output, folders.checkpoint
     bursts = timelines.stream_failure_bursts(spark, *places, files_per_batch=1)
     assert rows(bursts) == [("team", at(0), at(2), 3, 1)]
-    runs = [folder for folder in listed if Path(folder).name.startswith("run-")]
-    assert len(runs) == len(set(runs)) == 4
+    # A run's folder is listed when it begins and ends, and each table in it once.
+    below = Counter(folder.partition(f"{folders.output}/")[2] for folder in listed)
+    assert {name: n for name, n in below.items() if n > 1} == {
+        f"run-0000000{number}": 2 for number in (1, 2, 3)
+    }
+
+
+@pytest.fixture
+def backlog_dir(tmp_path):
+    images = [image(n, name, pull_count=9 - n) for n, name in enumerate("abcd")]
+    return write_tables(tmp_path / "tables", images=images)
+
+
+def claim_one(spark, location, claim_id=None):
+    claimed = scanning.claim_scan_batch(spark, location, batch_size=1, claim_id=claim_id)
+    return rows(claimed, "image_name")
+
+
+def claims_and_results(spark, location):
+    states = scanning.claimed_image_states(spark, location)
+    return rows(states, "image_name", "download_status", "findings", "scans", "claim_round")
+
+
+def test_images_are_claimed_while_the_stream_stays_open(spark, backlog_dir, folders):
+    places = folders.attempts, backlog_dir, folders.checkpoint, folders.output
+    folders.deliver("scan_attempts", [attempt("a", at(1), report(match("V1")))])
+    stream = tables.start_scan_stream(spark, *places, poll_seconds=0)
+    try:
+        stream.processAllAvailable()
+        assert claim_one(spark, folders.output, "first") == [("b",)]
+        assert claim_one(spark, folders.output, "second") == [("c",)]
+        folders.deliver("scan_attempts", [attempt("b", at(2), report(match("V1"), match("V2")))])
+        while len(Store.open(spark, folders.output).notes) < 5:
+            stream.processAllAvailable()
+        assert stream.isActive
+    finally:
+        stream.stop()
+    assert claim_one(spark, folders.output, "first") == [("b",)]
+    assert claims_and_results(spark, folders.output) == [
+        ("a", "success", 1, 1, None),
+        ("b", "success", 2, 1, 1),
+        ("c", "in_progress", 0, 0, 2),
+        ("d", "pending", 0, 0, None),
+    ]
+
+
+@pytest.mark.parametrize("tries", [1, 2])
+def test_a_claim_in_the_middle_of_a_batch_is_not_undone(
+    spark, backlog_dir, folders, monkeypatch, tries
+):
+    def job():
+        places = folders.attempts, backlog_dir, folders.checkpoint, folders.output
+        tables.ingest_scan_stream(spark, *places)
+
+    def overtaken(*arguments, changes_of=tables.ingest_changes):
+        changes = changes_of(*arguments)
+        claim_one(spark, folders.output, "the only one")
+        return changes
+
+    folders.deliver("scan_attempts", [attempt("b", at(1), report(match("V1")))])
+    monkeypatch.setattr(tables, "ingest_changes", overtaken)
+    monkeypatch.setattr(Store.commit_once, "__defaults__", (tries,))
+    if tries == 1:
+        with pytest.raises(StreamingQueryException, match="Another job has written"):
+            job()
+        assert warehouse.read_warehouse(spark, folders.output).findings.isEmpty()
+    job()
+    assert claims_and_results(spark, folders.output)[:3] == [
+        ("a", "in_progress", 0, 0, 1),
+        ("b", "success", 1, 1, None),
+        ("c", "pending", 0, 0, None),
+    ]
 
 
 def test_readers_see_a_whole_batch_before_the_stream_drains(spark, tmp_path, folders, stop_twice):

@@ -12,7 +12,7 @@ from vulnscope.analytics import queries as analytics
 from vulnscope.catalog import queries as catalog
 from vulnscope.ingest import queries as ingest
 from vulnscope.models import queries as models
-from vulnscope.plans import audit, databases, ingestion, migration, publishing, scanning
+from vulnscope.plans import audit, databases, ingestion, migration, publishing, scanning, upkeep
 from vulnscope.session import build_session
 from vulnscope.similarity import queries as similarity
 from vulnscope.sources.database import DatabaseTable
@@ -39,17 +39,24 @@ JOBS = (
     audit.refresh_audit,
     audit.audit_report,
     migration.migrate_catalog,
+    migration.migrate_catalog_counts,
     migration.copy_catalog,
     databases.import_database,
     databases.export_database,
+    databases.sync_catalog_database,
     databases.sync_audit_database,
     databases.database_audit_report,
     scanning.claim_scan_batch,
+    scanning.claimed_image_states,
     scanning.scan_cycle,
     scanning.requeue_stalled_images,
     ingestion.ingest_scan_attempts,
     ingestion.ingest_report_files,
     ingestion.inspect_report_files,
+    ingestion.report_file_backlog,
+    upkeep.partition_tables,
+    upkeep.image_findings,
+    upkeep.archive_unlisted_images,
     publishing.warehouse_snapshot,
     publishing.export_findings,
     publishing.warehouse_integrity_audit,
@@ -77,8 +84,8 @@ def table(spark: SparkSession, location: str, table: str) -> DataFrame:
 
 def folders(spark: SparkSession, location: str) -> DataFrame:
     """List the Parquet folders that make up the current tables at a location."""
-    current = Store.open(spark, location).tables
-    listed = [(name, folder) for name in sorted(current) for folder in current[name]]
+    store = Store.open(spark, location)
+    listed = [(name, folder) for name in sorted(store.tables) for folder in store.folders(name)]
     return spark.createDataFrame(listed, "table string, folder string")
 
 
@@ -91,7 +98,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     try:
         result = command(SparkSession.getActiveSession() or build_session(), **arguments)
-    except (StoreError, FileExistsError) as error:
+    except (StoreError, FileExistsError, FileNotFoundError) as error:
         raise SystemExit(f"vulnscope: {error}") from error
     if save_to:
         result.write.parquet(save_to)

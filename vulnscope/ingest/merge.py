@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from vulnscope.ingest.outcomes import successful
 from vulnscope.ingest.reports import flatten_matches, severity_tally
-from vulnscope.operators.keys import absent_rows, with_new_ids
-from vulnscope.operators.placement import lookup_table
+from vulnscope.operators.keys import absent_rows, matching_rows, with_new_ids
 from vulnscope.schemas import ATTEMPT_KEY, FINDING_KEY, PACKAGE_KEY, REJECTED, SCAN_KEY, SUCCESS
+from vulnscope.session import materialize
 
 
 def stored_matches(outcomes: DataFrame) -> DataFrame:
@@ -60,13 +60,8 @@ def new_scans(existing: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def of_images(stored: DataFrame, batch: DataFrame, key: str = "image_id") -> DataFrame:
-    """The stored rows of the images in a batch, known by their id or another `key`.
-
-    A batch touches few of the stored images. Narrowing a large table to them where it is read keeps
-    the rest of it out of every shuffle.
-    """
-    touched = lookup_table(batch.select(key).distinct())
-    return stored.join(touched, key, "left_semi").select(stored.columns)
+    """The stored rows of the images in a batch, known by their id or another `key`."""
+    return matching_rows(stored, materialize(batch.select(key).distinct()))
 
 
 def latest_scans(scans: DataFrame) -> DataFrame:
@@ -75,7 +70,7 @@ def latest_scans(scans: DataFrame) -> DataFrame:
 
 
 def record_outcomes(images: DataFrame, outcomes: DataFrame, scans: DataFrame) -> DataFrame:
-    """The next images table, with the state that each image's latest attempts leave it in.
+    """The images whose state their latest attempts change: the new row, and the old as `before`.
 
     The latest unrejected attempt sets the status and marks the image as scanned, even if it failed.
     The latest success sets the size, even to null. Neither replaces newer stored state, so attempts
@@ -100,9 +95,11 @@ def record_outcomes(images: DataFrame, outcomes: DataFrame, scans: DataFrame) ->
         "image_size": F.when(sets_size, F.col("success.image_size")),
     }
     return (
-        images.join(lookup_table(latest), "image_id", "left")
+        images.withColumn("before", F.struct(*images.columns))
+        .join(latest, "image_id")
+        .where(sets_status | sets_size)
         .withColumns({name: update.otherwise(F.col(name)) for name, update in updates.items()})
-        .select(images.columns)
+        .select(*images.columns, "before")
     )
 
 

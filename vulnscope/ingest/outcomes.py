@@ -5,14 +5,19 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vulnscope.ingest.deliveries import as_delivered, first_deliveries, list_deliveries
 from vulnscope.ingest.reports import EMPTY, MATCH_FIELDS, WELL_FORMED, parse_reports
-from vulnscope.operators.placement import broadcast_if_small
+from vulnscope.operators.keys import union_all
+from vulnscope.operators.placement import broadcast_if_small, lookup_table
 from vulnscope.schemas import (
     ATTEMPT_KEY,
+    DELIVERY_KEY,
     DOWNLOAD_FAILED,
     MANIFEST_UNKNOWN,
+    QUARANTINE,
     REJECTED,
     SCAN_FAILED,
+    STORED_TABLES,
     SUCCESS,
     UNKNOWN_IMAGE,
 )
@@ -39,15 +44,17 @@ def scanner_finished() -> Column:
 def delivered_reports(attempts: DataFrame, fields: Collection[str] = MATCH_FIELDS) -> DataFrame:
     """The well-formed reports of finished scans, parsed, as often as they were delivered."""
     return (
-        parse_reports(attempts.where(scanner_finished()), F.col("report_json"), fields)
+        parse_reports(attempts.where(scanner_finished()), F.col("report_json"), fields, ATTEMPT_KEY)
         .where(F.col("report_state") == WELL_FORMED)
-        .select(*ATTEMPT_KEY, "image_size", "match_count", "matches")
+        .drop("report_state")
     )
 
 
 def usable_reports(attempts: DataFrame, fields: Collection[str] = MATCH_FIELDS) -> DataFrame:
     """The well-formed reports of finished scans, once per attempt, whatever image they name."""
-    return delivered_reports(attempts, fields).dropDuplicates(ATTEMPT_KEY)
+    finished = as_delivered(attempts).where(scanner_finished())
+    passes = first_deliveries(finished, list_deliveries(finished))
+    return union_all(delivered_reports(each, fields) for each in passes)
 
 
 def classify_attempts(attempts: DataFrame, images: DataFrame) -> DataFrame:
@@ -64,14 +71,21 @@ def classify_attempts(attempts: DataFrame, images: DataFrame) -> DataFrame:
 def classify_with_reports(
     attempts: DataFrame, images: DataFrame, fields: Collection[str] = MATCH_FIELDS
 ) -> DataFrame:
-    """Like `classify_attempts`, with the report's `image_size` and `matches` too.
+    """Like `classify_attempts`, with the report's `image_size` and `matches` too."""
+    attempts = as_delivered(attempts)
+    deliveries = list_deliveries(attempts)
+    parsed = parse_attempts(attempts, fields, deliveries)
+    return reject_unknown_images(parsed.join(image_ids(deliveries, images), ATTEMPT_KEY, "left"))
 
-    Image ids are looked up for the bare keys. The parsed reports are thus shuffled once, by name
-    and time, and stay evenly spread even if one image has most of the attempts.
+
+def image_ids(deliveries: DataFrame, images: DataFrame) -> DataFrame:
+    """The `image_id` of each delivered attempt on a known image, ready to be joined to its report.
+
+    If the ids are too many to broadcast, the parsed reports meet them by name and time. They thus
+    stay evenly spread even if one image has most of the attempts.
     """
-    keys = attempts.select(*ATTEMPT_KEY).distinct()
-    ids = keys.join(images.select("image_name", "image_id"), "image_name")
-    return reject_unknown_images(parse_attempts(attempts, fields).join(ids, ATTEMPT_KEY, "left"))
+    keys = deliveries.where("NOT is_repeat").select(*ATTEMPT_KEY)
+    return lookup_table(keys.join(images.select("image_name", "image_id"), "image_name"))
 
 
 def successful(outcomes: DataFrame) -> DataFrame:
@@ -80,30 +94,46 @@ def successful(outcomes: DataFrame) -> DataFrame:
 
 
 def rejected(attempts: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The rejected attempts, once each and exactly as they arrived, plus their `reject_reason`."""
-    reasons = outcomes.where(F.col("outcome") == REJECTED).select(*ATTEMPT_KEY, "reject_reason")
-    return attempts.join(broadcast_if_small(reasons), ATTEMPT_KEY).dropDuplicates(ATTEMPT_KEY)
+    """The rejected attempts as rows of the quarantine: once each, and exactly as they arrived."""
+    reasons = outcomes.where(F.col("outcome") == REJECTED).select(*DELIVERY_KEY, "reject_reason")
+    if "report_path" not in attempts.columns:
+        attempts = attempts.withColumn("report_path", F.lit(None).cast("string"))
+    chosen = attempts.drop("reject_reason").join(broadcast_if_small(reasons), DELIVERY_KEY)
+    return chosen.select(STORED_TABLES[QUARANTINE].names)
 
 
-def parse_attempts(attempts: DataFrame, fields: Collection[str] = ()) -> DataFrame:
+def parse_attempts(
+    attempts: DataFrame, fields: Collection[str] = (), deliveries: DataFrame | None = None
+) -> DataFrame:
     """Each distinct attempt with its parsed report and its `outcome`, supposing its image is known.
 
-    Reports are parsed where they are read, so no text enters the shuffle. Works on streams too.
+    Reports are parsed where they are read, so no text enters a shuffle. A batch skips repeats
+    before parsing; a caller that has its `list_deliveries` passes them in. A stream drops them
+    afterwards.
     """
-    state = F.col("report_state")
-    outcome = (
+    failure = (
         F.when(pull_failed() & lacks_manifest(), MANIFEST_UNKNOWN)
         .when(pull_failed(), DOWNLOAD_FAILED)
-        .when(~scanner_finished() | (state == EMPTY), SCAN_FAILED)
-        .when(state != WELL_FORMED, REJECTED)
-        .otherwise(SUCCESS)
-    )
-    return (
-        parse_reports(attempts, F.when(scanner_finished(), F.col("report_json")), fields)
-        .withColumns({"outcome": outcome, "reject_reason": F.when(outcome == REJECTED, state)})
-        .select(*ATTEMPT_KEY, "outcome", "reject_reason", "image_size", "match_count", "matches")
-        .dropDuplicates(ATTEMPT_KEY)
+        .when(~scanner_finished(), SCAN_FAILED)
     )
+    state = F.col("report_state")
+    by_report = F.when(state == EMPTY, SCAN_FAILED).when(state != WELL_FORMED, REJECTED)
+    outcome = F.coalesce("failure", by_report, F.lit(SUCCESS))
+
+    def parse(rows: DataFrame, *key: str) -> DataFrame:
+        text = F.when(scanner_finished(), F.col("report_json"))
+        return (
+            parse_reports(rows.withColumn("failure", failure), text, fields, [*key, "failure"])
+            .withColumns({"outcome": outcome, "reject_reason": F.when(outcome == REJECTED, state)})
+            .select(*key, "outcome", "reject_reason", "image_size", "match_count", "matches")
+        )
+
+    if attempts.isStreaming:
+        return parse(attempts, *ATTEMPT_KEY).dropDuplicates(ATTEMPT_KEY)
+    attempts = as_delivered(attempts)
+    deliveries = list_deliveries(attempts) if deliveries is None else deliveries
+    passes = first_deliveries(attempts, deliveries)
+    return union_all(parse(each, *ATTEMPT_KEY, *DELIVERY_KEY) for each in passes)
 
 
 def reject_unknown_images(outcomes: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vulnscope.ingest import census, diagnostics, episodes, outcomes, reports
+from vulnscope.ingest import census, deliveries, diagnostics, episodes, outcomes, reports
 from vulnscope.schemas import ATTEMPT_KEY
 from vulnscope.sources.inputs import attempts_path, read_attempts
 from vulnscope.sources.warehouse import read_warehouse
@@ -13,6 +13,11 @@ def classify_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _outcomes(spark, data_dir).select(*ATTEMPT_KEY, "outcome", "reject_reason")
 
 
+def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attempts that scanners delivered more than once, found without reading a report."""
+    return deliveries.repeated_deliveries(_attempts(spark, data_dir))
+
+
 def flatten_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """One flat row for every match of every usable report."""
     usable = outcomes.usable_reports(_attempts(spark, data_dir))

@@ -5,10 +5,11 @@ the first value, and cannot tell an absent key, which is fine, from a null objec
 Reports are therefore parsed to variants, which keep each value's JSON type.
 
 That parser also refuses some valid JSON: repeated keys, deep nesting, and very long strings, keys
-or numbers. The few texts that it refuses get a second reading in Python, which has no such limits.
+or numbers. The few texts that it refuses are set aside, and only they get a second reading in
+Python, which has no such limits.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,11 +18,15 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from vulnscope.ingest import strict_json
 from vulnscope.schemas import BAD_STRUCTURE, INVALID_JSON, SEVERITY_COUNTERS
+from vulnscope.session import stage
 
 # Values of `report_state`, besides INVALID_JSON and BAD_STRUCTURE.
 WELL_FORMED = "well_formed"
 EMPTY = "empty"
 
+# The state of a text between its two readings.
+_REFUSED = "refused"
+
 REPORT_SCHEMA = """STRUCT<
     source: STRUCT<target: STRUCT<imageSize: VARIANT>>,
     matches: ARRAY<STRUCT<
@@ -57,41 +62,33 @@ _MATCH_CONTAINERS = ("", ".vulnerability", ".vulnerability.fix", ".artifact")
 _EMPTY_VALUES = ("{}", "[]", "null", "false", '""', "0", "0.0", "-0.0")
 
 
-def parse_reports(df: DataFrame, text: Column, fields: Collection[str] = MATCH_FIELDS) -> DataFrame:
+def parse_reports(
+    df: DataFrame,
+    text: Column,
+    fields: Collection[str] = MATCH_FIELDS,
+    keep: Sequence[str] | None = None,
+) -> DataFrame:
     """Add the `report_state` of each text, and its `image_size`, `match_count` and `matches`.
 
-    The last three are null unless the report is well-formed, so a report is used whole or not at
-    all. `matches` is an array of structs with the wanted `fields`; the others are still validated,
-    but converting them would be a third of the work. Works on streams too.
+    Of the other columns only those in `keep` stay, if it is given. The last three new ones are null
+    unless the report is well-formed, so a report is used whole or not at all. `matches` is an array
+    of structs with the wanted `fields`; the others are still validated, but converting them would
+    be a third of the work.
+
+    A batch is parsed right away, once, into the shared folder. The refused texts are a side output
+    of that pass, and no other row goes through Python. A stream cannot set rows aside, so there the
+    second reading is a step for every row, which is handed a null unless the text was refused.
     """
-    # The parser stops after the first value. The text is read as the first of two array elements,
-    # with its own hash as the second, which is only reached if nothing else trails the value.
-    parsed = _with_computed_once(
-        df.withColumns({"_text": text, "_seal": F.xxhash64(text)}),
-        _json=F.expr("try_parse_json('[' || _text || ',' || _seal || ']')"),
-        _report=F.expr(f"try_variant_get(_json, '$[0]', '{REPORT_SCHEMA}')"),
-        _state=F.expr(_report_state()),
-    )
-    strings = ", ".join(f"string(match.{MATCH_FIELDS[name]}) AS {name}" for name in fields)
-    contents = {
-        "_size": f"bigint(_report.{_IMAGE_SIZE})",
-        "_matches": f"coalesce(transform(_report.matches, match -> struct({strings})), array())",
-    }
-    reduced = parsed.select(
-        *df.columns,
-        "_state",
-        F.when(F.col("_state") == INVALID_JSON, F.col("_text")).alias("_refused"),
-        *[F.expr(f"if(_state = '{WELL_FORMED}', {sql}, NULL) {n}") for n, sql in contents.items()],
-    )
-    wanted = ", ".join(f"match.{name} AS {name}" for name in fields)
-    matches = F.expr(f"nvl(_matches, transform(_second.matches, match -> struct({wanted})))")
-    return _with_computed_once(reduced, _second=_parse_without_limits(F.col("_refused"))).select(
-        *df.columns,
-        F.coalesce("_second.state", "_state").alias("report_state"),
-        F.coalesce("_size", "_second.image_size").alias("image_size"),
-        F.array_size(matches).cast("bigint").alias("match_count"),
-        matches.alias("matches"),
-    )
+    keep = df.columns if keep is None else list(keep)
+    first = _first_reading(df, text, fields, keep)
+    if df.isStreaming:
+        parsed = _second_reading(first, fields, keep)
+    else:
+        staged, is_refused = stage(first, "reports"), F.col("report_state") == _REFUSED
+        reread = _second_reading(staged.where(is_refused), fields, keep)
+        parsed = staged.where(~is_refused).drop("_refused").unionByName(reread)
+    match_count = F.array_size("matches").cast("bigint").alias("match_count")
+    return parsed.select(*keep, "report_state", "image_size", match_count, "matches")
 
 
 def flatten_matches(reports: DataFrame, *keep: str) -> DataFrame:
@@ -116,6 +113,48 @@ def severity_tally() -> list[Column]:
     return [F.col("match_count").alias("total_vulnerabilities"), *counters]
 
 
+def _first_reading(
+    df: DataFrame, text: Column, fields: Collection[str], keep: Sequence[str]
+) -> DataFrame:
+    """What Spark's parser makes of each text, and as `_refused` the text if it makes nothing."""
+    # The parser stops after the first value. The text is read as the first of two array elements,
+    # with its own hash as the second, which is only reached if nothing else trails the value.
+    parsed = _with_computed_once(
+        df.withColumns({"_text": text, "_seal": F.xxhash64(text)}),
+        _json=F.expr("try_parse_json('[' || _text || ',' || _seal || ']')"),
+        _report=F.expr(f"try_variant_get(_json, '$[0]', '{REPORT_SCHEMA}')"),
+        _state=F.expr(_report_state()),
+    )
+    match = _match_struct({name: f"string(match.{MATCH_FIELDS[name]})" for name in fields})
+    contents = {
+        "image_size": f"bigint(_report.{_IMAGE_SIZE})",
+        "matches": f"coalesce(transform(_report.matches, match -> {match}), array())",
+    }
+    is_refused = (F.col("_state") == INVALID_JSON) & (F.col("_text") != "")
+    return parsed.select(
+        *keep,
+        F.when(is_refused, _REFUSED).otherwise(F.col("_state")).alias("report_state"),
+        *[F.expr(f"if(_state = '{WELL_FORMED}', {sql}, NULL) {n}") for n, sql in contents.items()],
+        F.when(is_refused, F.col("_text").cast("binary")).alias("_refused"),
+    )
+
+
+def _second_reading(first: DataFrame, fields: Collection[str], keep: Sequence[str]) -> DataFrame:
+    match = _match_struct({name: f"match.{name}" for name in fields})
+    return _with_computed_once(first, _second=_parse_without_limits(F.col("_refused"))).select(
+        *keep,
+        F.coalesce("_second.state", "report_state").alias("report_state"),
+        F.coalesce("image_size", "_second.image_size").alias("image_size"),
+        F.expr(f"nvl(matches, transform(_second.matches, match -> {match})) AS matches"),
+    )
+
+
+def _match_struct(values: dict[str, str]) -> str:
+    """SQL for one match. Parquet cannot hold a struct without fields, so that is a flag instead."""
+    members = ", ".join(f"{value} AS {name}" for name, value in values.items())
+    return f"struct({members})" if members else "true"
+
+
 def _parse_without_limits(text: Column) -> Column:
     """The state and contents of a text that Spark's parser refused, or null for a null."""
     match_type = pa.struct(dict.fromkeys(MATCH_FIELDS, pa.string()))
@@ -141,7 +180,7 @@ def _parse_without_limits(text: Column) -> Column:
     def parse_refused(texts: pa.Array) -> pa.Array:
         return pa.array([read(t.as_py()) if t.is_valid else None for t in texts], result_type)
 
-    return parse_refused(text.cast("binary"))
+    return parse_refused(text)
 
 
 def _with_computed_once(df: DataFrame, **columns: Column) -> DataFrame:

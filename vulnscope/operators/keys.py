@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vulnscope.operators.placement import lookup_table
+from vulnscope.operators.placement import broadcast_if_small, lookup_table
 
 # New ids are handed out in this many independent lanes. It is fixed, so that ids do not depend on
 # the size of the cluster.
@@ -21,6 +21,19 @@ def absent_rows(incoming: DataFrame, existing: DataFrame, keys: Sequence[str]) -
     return incoming.join(existing.select(*keys), list(keys), "left_anti")
 
 
+def matching_rows(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of the `keys`, which are measured first and so should be materialised.
+
+    Few keys narrow a large table where it is read, and keep the rest of it out of every shuffle.
+    """
+    return table.join(broadcast_if_small(keys), keys.columns, "left_semi").select(table.columns)
+
+
+def other_rows(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that `matching_rows` leaves out."""
+    return table.join(broadcast_if_small(keys), keys.columns, "left_anti").select(table.columns)
+
+
 def with_new_ids(rows: DataFrame, keys: Sequence[str], used: DataFrame) -> DataFrame:
     """Give rows with distinct keys an id outside the range of `used`, a single column of ids.
 

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnscope.analytics import population, prevalence, publishers, summary, trends
+from vulnscope.ingest.batch import ingest
 from vulnscope.operators.keys import union_all
-from vulnscope.plans.ingestion import ingest_changes
-from vulnscope.plans.migration import merged_images
-from vulnscope.session import materialize, run_together
+from vulnscope.plans.ingestion import additions
+from vulnscope.plans.migration import IMAGE_COLUMNS, merged_images
+from vulnscope.schemas import SEVERITY_COUNTERS
+from vulnscope.session import run_together
 from vulnscope.sources.database import DatabaseTable
 from vulnscope.sources.inputs import read_attempts, read_catalog
 from vulnscope.sources.store import Changes, Store
-from vulnscope.sources.warehouse import Warehouse, read_warehouse, stored_or_empty
+from vulnscope.sources.warehouse import StoredWarehouse, Warehouse, read_warehouse, stored_or_empty
 
 # The reports of an audit, each with the column whose sum serves as its control total.
 REPORTS = (
@@ -32,6 +34,14 @@ REPORTS = (
     (population.pull_count_log_density, "density"),
 )
 
+# All that those reports read.
+REPORT_COLUMNS = {
+    "images": ["image_id", "publisher", "created_at", "pull_count", "is_scanned"],
+    "vulnerabilities": ["vulnerability_id", "vulnerability_name", "severity"],
+    "image_vulnerabilities": ["image_id", "vulnerability_id"],
+    "scan_metadata": ["total_vulnerabilities", *SEVERITY_COUNTERS.values()],
+}
+
 _BOOTSTRAP_NOTE = "bootstrap"
 
 
@@ -73,8 +83,7 @@ def audit_report(spark: SparkSession, location: str, output: str) -> DataFrame:
 def publish_reports(warehouse: Warehouse, output: str) -> DataFrame:
     """Do the work of `audit_report` on tables from anywhere."""
     spark = warehouse.images.sparkSession
-    others = "vulnerabilities", "image_vulnerabilities", "scan_metadata"
-    run_together(spark, *[partial(warehouse.table, name) for name in others])
+    run_together(spark, *[partial(warehouse.table, name) for name in REPORT_COLUMNS])
     names = [build.__name__ for build, _ in REPORTS]
     reports = run_together(spark, *[partial(build, warehouse) for build, _ in REPORTS])
     written = Store.open(spark, output).write(**dict(zip(names, reports)))
@@ -88,8 +97,13 @@ def publish_reports(warehouse: Warehouse, output: str) -> DataFrame:
     )
 
 
-def refresh_changes(stored: Warehouse, catalog: str | DatabaseTable, attempts: str) -> Changes:
+def refresh_changes(
+    stored: StoredWarehouse, catalog: str | DatabaseTable, attempts: str
+) -> Changes:
     """Both inputs as one change, the catalog first so that newly listed images are known."""
-    spark = stored.images.sparkSession
-    images = materialize(merged_images(stored, read_catalog(spark, catalog)))
-    return ingest_changes(stored, images, read_attempts(spark, attempts))
+    spark = stored.store.spark
+    merged = merged_images(stored.images, read_catalog(spark, catalog), stored.used_ids("image_id"))
+    images = merged.select(IMAGE_COLUMNS)
+    ingestion = ingest(stored, read_attempts(spark, attempts), images)
+    next_images = stored.hashed("images").replacing(ingestion.applied_to(images))
+    return next_images | additions(stored, ingestion)

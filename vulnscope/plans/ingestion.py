@@ -1,23 +1,22 @@
 """Folding scan attempts into the stored tables."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnscope.analytics.findings import images_with_findings
 from vulnscope.functions.numbers import or_zero
 from vulnscope.ingest import merge
-from vulnscope.ingest.outcomes import classify_with_reports, rejected, successful
+from vulnscope.ingest.batch import Ingestion, ingest, new_star_rows, taken_ids
+from vulnscope.ingest.outcomes import classify_with_reports, successful
 from vulnscope.ingest.reports import MATCH_FIELDS, WELL_FORMED, parse_reports
-from vulnscope.operators.keys import absent_rows
-from vulnscope.operators.placement import broadcast_if_small
-from vulnscope.schemas import ATTEMPT_KEY, PACKAGE_KEY, QUARANTINE, SCAN_ATTEMPTS, SCAN_KEY
-from vulnscope.session import materialize, run_together, stage
+from vulnscope.schemas import ATTEMPT_KEY, FINDING_KEY, PACKAGE_KEY, SCAN_KEY, STORED_TABLES
+from vulnscope.session import materialize, stage
 from vulnscope.sources.inputs import read_attempts
-from vulnscope.sources.report_files import read_scan_reports
+from vulnscope.sources.report_files import list_scan_reports, read_scan_reports
 from vulnscope.sources.store import Changes, Store
-from vulnscope.sources.warehouse import Warehouse, extreme_ids, stored_or_empty, used_ids
+from vulnscope.sources.walk import FileTree
+from vulnscope.sources.warehouse import StoredWarehouse, Warehouse, stored_or_empty
 
 UNATTRIBUTED_FILES = "unattributed_files"
 
@@ -26,31 +25,33 @@ def ingest_scan_attempts(
     spark: SparkSession, attempts: str, location: str, target: str | None = None
 ) -> DataFrame:
     """Apply a batch of attempts to all five tables and return every image's state as written."""
-    store = Store.for_update(spark, location, target)
-    results = read_attempts(spark, attempts)
-    changes = ingest_changes(stored_or_empty(store), store.read("images"), results)
-    return image_states(Warehouse(store.commit(changes).read))
+    store = Store.for_update(spark, location, target).require("images")
+    stored = stored_or_empty(store)
+    written = store.commit(ingest_changes(stored, ingest(stored, read_attempts(spark, attempts))))
+    return image_states(Warehouse(written.read))
 
 
 def ingest_report_files(
-    spark: SparkSession, folder: str, location: str, target: str | None = None
+    spark: SparkSession, folder: str | FileTree, location: str, target: str | None = None
 ) -> DataFrame:
     """Apply a folder of report files to all five tables and account for every file.
 
     Returns each name of an image or on a file with its `files`, its `rejected_files` and its state
-    as written. Files whose path names no image and time are listed in `unattributed_files`.
+    as written. Files whose path names no image and time are listed in `unattributed_files`. Each
+    file is read once, into Parquet in the shared folder, which all further steps use.
     """
-    store = Store.for_update(spark, location, target)
-    reports, images = read_scan_reports(spark, folder), store.read("images")
-    attempts = reports.dropna(subset=ATTEMPT_KEY).select(SCAN_ATTEMPTS.fieldNames())
+    store = Store.for_update(spark, location, target).require("images")
+    stored, reports = stored_or_empty(store), stage(read_scan_reports(spark, folder), "files")
+    ingestion = ingest(stored, reports.dropna(subset=ATTEMPT_KEY))
     is_stray = F.isnull("image_name") | F.isnull("attempted_at")
-    strays = reports.where(is_stray).select("path", "file_bytes")
-    stored, outcomes = stored_or_empty(store), _staged_outcomes(attempts, images)
-    changes = _changes_of(stored, images, attempts, outcomes, taken_ids(stored))
-    written = store.commit(changes.replacing(**{UNATTRIBUTED_FILES: strays}))
-
-    counts = outcomes.groupBy("image_name").agg(
-        F.count("*").alias("files"), F.count("reject_reason").alias("rejected_files")
+    strays = reports.where(is_stray).select(F.col("report_path").alias("path"), "file_bytes")
+    changes = ingest_changes(stored, ingestion) | Changes(replace={UNATTRIBUTED_FILES: strays})
+    written = store.commit(changes)
+
+    counts = (
+        reports.join(ingestion.outcomes, ATTEMPT_KEY)
+        .groupBy("image_name")
+        .agg(F.count("*").alias("files"), F.count("reject_reason").alias("rejected_files"))
     )
     states = image_states(Warehouse(written.read)).drop("image_id")
     return counts.join(states, "image_name", "full").fillna(
@@ -58,36 +59,55 @@ def ingest_report_files(
     )
 
 
-def inspect_report_files(spark: SparkSession, folder: str) -> DataFrame:
+def inspect_report_files(spark: SparkSession, folder: str | FileTree) -> DataFrame:
     """List the report files in a folder, with the size and matches of the well-formed ones."""
-    return parse_reports(read_scan_reports(spark, folder), F.col("report_json"), ()).select(
-        *ATTEMPT_KEY,
-        "file_bytes",
+    reports, keep = read_scan_reports(spark, folder), [*ATTEMPT_KEY, "file_bytes"]
+    return parse_reports(reports, F.col("report_json"), (), keep).select(
+        *keep,
         (F.col("report_state") == WELL_FORMED).alias("well_formed"),
         "image_size",
         "match_count",
     )
 
 
-def ingest_changes(
-    stored: Warehouse, images: DataFrame, attempts: DataFrame, taken: DataFrame | None = None
-) -> Changes:
-    """What attempts do to `images`, to the other four stored tables and to the quarantine.
+def report_file_backlog(spark: SparkSession, folder: str | FileTree, location: str) -> DataFrame:
+    """Say what has become of each report file in a folder, without opening any.
 
-    The reports are parsed once. Only `images` is written anew; the others gain rows. A caller with
-    many batches passes the same `taken_ids` each time, to have the findings searched only once.
+    Its `state` is `stored` if the scan history has its attempt, `quarantined` if only the
+    quarantine has it, `unattributed` if its path names no image and time, and otherwise `unstored`.
+    A report that says nothing, such as `{}`, stays unstored, since it leaves no history.
     """
-    outcomes, id_ranges = run_together(
-        attempts.sparkSession,
-        lambda: _staged_outcomes(attempts, images),
-        lambda: taken_ids(stored) if taken is None else taken,
+    stored = stored_or_empty(Store.open(spark, location).require("images"))
+    listed = materialize(list_scan_reports(spark, folder))
+    names = materialize(listed.select("image_name").dropna().distinct())
+    images = materialize(stored.rows_of("images", names, ["image_id", "image_name"]))
+    scans = stored.rows_of("scan_metadata", images.select("image_id"), SCAN_KEY)
+    history = scans.join(images, "image_id").selectExpr(
+        "image_name", "scanned_at AS attempted_at", "true AS in_history"
+    )
+    rejects = stored.rows_of("quarantine", names, ATTEMPT_KEY).withColumn("rejected", F.lit(True))
+    state = (
+        F.when(F.isnull("image_name") | F.isnull("attempted_at"), "unattributed")
+        .when(F.col("in_history"), "stored")
+        .when(F.col("rejected"), "quarantined")
+        .otherwise("unstored")
+    )
+    return (
+        listed.join(history, ATTEMPT_KEY, "left")
+        .join(rejects, ATTEMPT_KEY, "left")
+        .select(*listed.columns, state.alias("state"))
     )
-    return _changes_of(stored, images, attempts, outcomes, id_ranges)
 
 
-def taken_ids(stored: Warehouse) -> DataFrame:
-    """The ranges of vulnerability and package ids that new rows must stay out of."""
-    return extreme_ids(stored, "vulnerability_id", "package_id")
+def ingest_changes(stored: StoredWarehouse, ingestion: Ingestion) -> Changes:
+    """An ingestion as one change: further rows, and the partitions of `images` that differ."""
+    images = stored.hashed("images").rewriting(ingestion.affected_images(), ingestion.applied_to)
+    return images | additions(stored, ingestion)
+
+
+def additions(stored: StoredWarehouse, ingestion: Ingestion) -> Changes:
+    """The change to all tables but `images`. One that gains no rows is written only if new."""
+    return stored.creating(*STORED_TABLES.keys() - {"images"}) | stored.adding(ingestion.added)
 
 
 def image_states(warehouse: Warehouse) -> DataFrame:
@@ -98,50 +118,53 @@ def image_states(warehouse: Warehouse) -> DataFrame:
 
 def with_stored_counts(images: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add each image's numbers of `findings` and `scans`."""
-    scans = warehouse.scans.groupBy("image_id").agg(F.count("*").alias("scans"))
-    counted = images_with_findings(images, warehouse.findings).join(scans, "image_id", "left")
-    return counted.withColumn("scans", or_zero("scans"))
+    for table, name in ("image_vulnerabilities", "findings"), ("scan_metadata", "scans"):
+        counts = warehouse.rows_per_image(table).withColumnRenamed("count", name)
+        images = images.join(counts, "image_id", "left").withColumn(name, or_zero(name))
+    return images
 
 
 def merge_vulnerabilities(
     spark: SparkSession, attempts: str, location: str, target: str | None = None
 ) -> DataFrame:
     """Add only the unseen advisories, and return the written table with an `is_new` flag."""
-    store, outcomes = _open(spark, attempts, location, target, ["vulnerability_name", "severity"])
-    stored, matches = stored_or_empty(store), merge.stored_matches(outcomes)
-    used = used_ids(stored, "vulnerability_id")
+    stored, outcomes = _open(spark, attempts, location, target, ["vulnerability_name", "severity"])
+    matches, used = merge.stored_matches(outcomes), stored.used_ids("vulnerability_id")
     added = merge.new_vulnerabilities(stored.vulnerabilities, matches, used)
-    return _append_and_flag(store, "vulnerabilities", added, ["vulnerability_id"])
+    return _append_and_flag(stored, "vulnerabilities", added, ["vulnerability_id"])
 
 
 def merge_packages(
     spark: SparkSession, attempts: str, location: str, target: str | None = None
 ) -> DataFrame:
     """Add only the unseen package versions, and return the written table with an `is_new` flag."""
-    store, outcomes = _open(spark, attempts, location, target, PACKAGE_KEY)
-    stored, matches = stored_or_empty(store), merge.stored_matches(outcomes)
-    added = merge.new_packages(stored.packages, matches, used_ids(stored, "package_id"))
-    return _append_and_flag(store, "packages", added, ["package_id"])
+    stored, outcomes = _open(spark, attempts, location, target, PACKAGE_KEY)
+    matches, used = merge.stored_matches(outcomes), stored.used_ids("package_id")
+    added = merge.new_packages(stored.packages, matches, used)
+    return _append_and_flag(stored, "packages", added, ["package_id"])
 
 
 def append_scan_history(
     spark: SparkSession, attempts: str, location: str, target: str | None = None
 ) -> DataFrame:
     """Add only the new scans' counts, and return the written history with an `is_new` flag."""
-    store, outcomes = _open(spark, attempts, location, target, ["severity"])
-    added = merge.new_scans(stored_or_empty(store).scans, outcomes)
-    return _append_and_flag(store, "scan_metadata", added, SCAN_KEY)
+    stored, outcomes = _open(spark, attempts, location, target, ["severity"])
+    added = merge.new_scans(stored.scans, outcomes)
+    return _append_and_flag(stored, "scan_metadata", added, SCAN_KEY)
 
 
 def merge_findings(
     spark: SparkSession, attempts: str, location: str, target: str | None = None
 ) -> DataFrame:
     """Add the unseen findings, and the advisories and packages they need; return them by name."""
-    store, outcomes = _open(spark, attempts, location, target, MATCH_FIELDS)
-    stored = stored_or_empty(store)
-    new_rows = _new_star_rows(stored, stage(outcomes, "outcomes"), taken_ids(stored))
-    added = materialize(new_rows["image_vulnerabilities"])
-    written = store.commit(Changes(append={**new_rows, "image_vulnerabilities": added}))
+    stored, classified = _open(spark, attempts, location, target, MATCH_FIELDS)
+    outcomes, table = stage(classified, "outcomes"), "image_vulnerabilities"
+    scanned = materialize(successful(outcomes).select("image_id").distinct())
+    known = stored.rows_of(table, scanned, FINDING_KEY)
+    new_rows = new_star_rows(stored, outcomes, known, taken_ids(stored))
+    added = materialize(new_rows.get(table, stored.findings.limit(0)))
+    created = stored.creating("vulnerabilities", "packages")
+    written = stored.store.commit(created | stored.adding({**new_rows, table: added}))
     return (
         added.join(written.read("vulnerabilities"), "vulnerability_id")
         .join(written.read("packages"), "package_id")
@@ -151,62 +174,14 @@ def merge_findings(
 
 def _open(
     spark: SparkSession, attempts: str, location: str, target: str | None, fields: Collection[str]
-) -> tuple[Store, DataFrame]:
-    store = Store.for_update(spark, location, target)
-    images = store.read("images")
-    return store, classify_with_reports(read_attempts(spark, attempts), images, fields)
-
-
-def _staged_outcomes(attempts: DataFrame, images: DataFrame) -> DataFrame:
-    return stage(classify_with_reports(attempts, images), "outcomes")
+) -> tuple[StoredWarehouse, DataFrame]:
+    stored = stored_or_empty(Store.for_update(spark, location, target).require("images"))
+    return stored, classify_with_reports(read_attempts(spark, attempts), stored.images, fields)
 
 
-def _changes_of(
-    stored: Warehouse, images: DataFrame, attempts: DataFrame, outcomes: DataFrame, taken: DataFrame
-) -> Changes:
-    next_images, star_rows, rejects = run_together(
-        outcomes.sparkSession,
-        lambda: merge.record_outcomes(images, outcomes, stored.scans),
-        lambda: _new_star_rows(stored, outcomes, taken),
-        lambda: rejected(attempts, outcomes),
-    )
-    return Changes(
-        replace={"images": next_images},
-        append={
-            **star_rows,
-            "scan_metadata": merge.new_scans(stored.scans, outcomes),
-            QUARANTINE: absent_rows(rejects, stored.table(QUARANTINE), ATTEMPT_KEY),
-        },
-    )
-
-
-def _new_star_rows(
-    stored: Warehouse, outcomes: DataFrame, taken: DataFrame
-) -> dict[str, DataFrame]:
-    """The advisories, packages and findings to add. New ids are fixed before findings use them."""
-    matches = merge.stored_matches(outcomes)
-
-    def grow(existing: DataFrame, unseen: Callable[..., DataFrame]) -> tuple[DataFrame, DataFrame]:
-        id_column = existing.columns[0]
-        used = existing.select(id_column).union(taken.select(id_column))
-        added = materialize(unseen(existing, matches, used))
-        return added, broadcast_if_small(existing.unionByName(added))
-
-    (new_vulnerabilities, vulnerabilities), (new_packages, packages), known = run_together(
-        outcomes.sparkSession,
-        lambda: grow(stored.vulnerabilities, merge.new_vulnerabilities),
-        lambda: grow(stored.packages, merge.new_packages),
-        lambda: merge.of_images(stored.findings, successful(outcomes)),
-    )
-    resolved = merge.resolve_match_keys(matches, vulnerabilities, packages)
-    return {
-        "vulnerabilities": new_vulnerabilities,
-        "packages": new_packages,
-        "image_vulnerabilities": merge.new_findings(known, resolved),
-    }
-
-
-def _append_and_flag(store: Store, table: str, rows: DataFrame, key: list[str]) -> DataFrame:
-    before = stored_or_empty(store).table(table).select(*key, F.lit(False).alias("is_new"))
-    written = store.commit(Changes(append={table: rows})).read(table)
+def _append_and_flag(
+    stored: StoredWarehouse, table: str, rows: DataFrame, key: list[str]
+) -> DataFrame:
+    before = stored.table(table).select(*key, F.lit(False).alias("is_new"))
+    written = stored.store.commit(stored.adding({table: rows})).read(table)
     return written.join(before, key, "left").fillna({"is_new": True})

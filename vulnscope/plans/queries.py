@@ -5,7 +5,7 @@ The folder is only read. Each run writes to a new place in the session's shared
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vulnscope.plans import audit, ingestion, migration, publishing, scanning
+from vulnscope.plans import audit, ingestion, migration, publishing, scanning, upkeep
 from vulnscope.session import scratch_folder
 from vulnscope.sources.inputs import attempts_path, catalog_path
 
@@ -15,6 +15,22 @@ def migrate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return migration.migrate_catalog(spark, catalog_path(data_dir), data_dir, _trial(spark))
 
 
+def migrate_catalog_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The named listings and the new, changed and other images of a catalog merge."""
+    return migration.migrate_catalog_counts(spark, catalog_path(data_dir), data_dir, _trial(spark))
+
+
+def archive_unlisted_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the rows of every image are once the unlisted and deleted ones have been archived."""
+    places = data_dir, scratch_folder(spark, "archive"), _trial(spark)
+    return upkeep.archive_unlisted_images(spark, catalog_path(data_dir), *places)
+
+
+def partition_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and images of the growing tables after partitioning them by image."""
+    return upkeep.partition_tables(spark, data_dir, _trial(spark)).drop("buckets")
+
+
 def claim_scan_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thousand most-pulled pending images, claimed for the scanners."""
     return scanning.claim_scan_batch(spark, data_dir, _trial(spark))

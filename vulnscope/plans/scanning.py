@@ -1,16 +1,22 @@
-"""Handing images to the scanners and taking them back."""
+"""Handing images to the scanners and taking them back.
+
+These jobs read only the waiting images, and write only the partitions in which one of them changes.
+"""
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnscope.catalog import backlog
+from vulnscope.ingest.batch import ingest
 from vulnscope.ingest.outcomes import classify_attempts
+from vulnscope.operators.keys import union_all
 from vulnscope.operators.sets import set_fingerprint
-from vulnscope.plans.ingestion import ingest_changes
-from vulnscope.schemas import ATTEMPT_KEY
-from vulnscope.session import materialize
+from vulnscope.plans.ingestion import additions, image_states
+from vulnscope.schemas import ATTEMPT_KEY, IN_PROGRESS, PENDING, WORK_LIST
+from vulnscope.session import empty_frame, materialize
 from vulnscope.sources.inputs import read_attempts
 from vulnscope.sources.store import Changes, Store
 from vulnscope.sources.warehouse import stored_or_empty
@@ -23,15 +29,43 @@ def claim_scan_batch(
     location: str,
     target: str | None = None,
     batch_size: int = backlog.BATCH_SIZE,
+    claim_id: str | None = None,
 ) -> DataFrame:
-    """Claim the most-pulled pending images, publish them as `work_list` and return them."""
-    store = Store.for_update(spark, location, target)
-    written = store.write(**_claim(store.read("images"), batch_size))
-    return _with_written_status(written.read("work_list"), written).select(
+    """Claim the most-pulled pending images, publish them as `work_list` and return them.
+
+    It may run while results are being stored: if they get in between, the claim starts over on the
+    tables that they leave. With a `claim_id` that has been used at the location, nothing is claimed
+    and the images of that claim are returned, so a caller that was stopped can simply ask again.
+    """
+
+    def changes_of(store: Store) -> Changes:
+        stored = stored_or_empty(store)
+        batch = _work_list(store, stored.waiting_images(), batch_size)
+        return Changes(replace={"work_list": batch}) | stored.hashed("images").rewriting(
+            _as_waiting(batch), lambda images: backlog.mark_in_progress(images, batch)
+        )
+
+    note = f"claim-{claim_id or uuid.uuid4().hex}"
+    written = Store.for_update(spark, location, target).commit_once(note, changes_of)
+    own = [folder for folder, of in written.versions("work_list").items() if of == note]
+    return _with_written_status(_read_work_lists(spark, own), written).select(
         "position", "image_id", "image_name", "pull_count", "download_status"
     )
 
 
+def claimed_image_states(spark: SparkSession, location: str) -> DataFrame:
+    """Show every image's state, with the round of its latest claim and its position in that claim.
+
+    Rounds count the work lists at the location from 1. Both are null if no claim took the image.
+    """
+    store = Store.open(spark, location).require("images")
+    latest = F.max(F.struct("claim_round", F.col("position").alias("claim_position")))
+    claims = _read_work_lists(spark, list(store.versions("work_list"))).groupBy("image_id")
+    states = image_states(stored_or_empty(store))
+    joined = states.join(claims.agg(latest.alias("claim")), "image_id", "left")
+    return joined.select(*states.columns, "claim.*")
+
+
 def scan_cycle(
     spark: SparkSession,
     attempts: str,
@@ -45,13 +79,13 @@ def scan_cycle(
     While nothing else has changed the tables since, the same cycle is not run again, so a restart
     claims no second batch. Unless `cycle_id` names it, a cycle is recognised by its attempts.
     """
-    store = Store.for_update(spark, location, target)
+    store = Store.for_update(spark, location, target).require("images")
     results = read_attempts(spark, attempts)
     note = f"cycle-{cycle_id or _fingerprint(results)}"
     if note not in store.notes[-1:]:
         store = store.commit(_cycle_changes(store, results, batch_size), note)
 
-    waiting = backlog.pending_images(store.read("images")).count()
+    waiting = backlog.pending_images(stored_or_empty(store).waiting_images()).count()
     logger.info("The backlog %s", f"holds {waiting} more images" if waiting else "is empty")
     return store.read("status_changes")
 
@@ -60,34 +94,53 @@ def requeue_stalled_images(
     spark: SparkSession, attempts: str, location: str, target: str | None = None
 ) -> DataFrame:
     """After the scanners stop, return claimed images without a usable result to the backlog."""
-    store = Store.for_update(spark, location, target)
-    images = store.read("images")
-    outcomes = classify_attempts(read_attempts(spark, attempts), backlog.claimed_images(images))
-    stalled = materialize(backlog.stalled_images(images, outcomes))
-    written = store.write(images=backlog.mark_pending(images, stalled))
-    return _with_written_status(stalled, written).select(
+    stored = stored_or_empty(Store.for_update(spark, location, target))
+    waiting = stored.waiting_images()
+    outcomes = classify_attempts(read_attempts(spark, attempts), backlog.claimed_images(waiting))
+    stalled = materialize(backlog.stalled_images(waiting, outcomes))
+    requeuing = stored.hashed("images").rewriting(
+        _as_waiting(stalled), lambda images: backlog.mark_pending(images, stalled)
+    )
+    return _with_written_status(stalled, stored.store.commit(requeuing)).select(
         "image_id", "image_name", "download_status", "rejected_attempts"
     )
 
 
-def _claim(images: DataFrame, batch_size: int) -> dict[str, DataFrame]:
-    batch = materialize(backlog.next_scan_batch(images, batch_size))
-    return {"images": backlog.mark_in_progress(images, batch), "work_list": batch}
+def _work_list(store: Store, images: DataFrame, batch_size: int) -> DataFrame:
+    batch, earlier = backlog.next_scan_batch(images, batch_size), store.versions("work_list")
+    return materialize(batch.withColumn("claim_round", F.lit(len(earlier) + 1)))
+
+
+def _read_work_lists(spark: SparkSession, folders: list[str]) -> DataFrame:
+    if not folders:
+        return empty_frame(spark, WORK_LIST)
+    return spark.read.schema(WORK_LIST).parquet(*folders)
+
+
+def _as_waiting(images: DataFrame) -> DataFrame:
+    return images.select("image_name", F.lit(False).alias("is_scanned"))
 
 
 def _cycle_changes(store: Store, attempts: DataFrame, batch_size: int) -> Changes:
-    before = store.read("images")
-    ingested = ingest_changes(stored_or_empty(store), before, attempts)
-    claimed = _claim(materialize(ingested.replace["images"]), batch_size)
-    after = claimed["images"].selectExpr("image_id", "download_status AS status_after")
-    positions = claimed["work_list"].selectExpr("image_id", "position AS claim_position")
+    stored = stored_or_empty(store)
+    ingestion = ingest(stored, attempts)
+    batch = _work_list(store, ingestion.applied_to(stored.waiting_images()), batch_size)
+    images = stored.hashed("images").rewriting(
+        union_all([ingestion.affected_images(), _as_waiting(batch)]),
+        lambda images: backlog.mark_in_progress(ingestion.applied_to(images), batch),
+    )
     status_changes = (
-        before.selectExpr("image_id", "download_status AS status_before")
-        .join(after, "image_id")
+        ingestion.revised.join(batch.select("image_id", "position"), "image_id", "full")
+        .selectExpr(
+            "image_id",
+            f"nvl(before.download_status, '{PENDING}') AS status_before",
+            f"nvl2(position, '{IN_PROGRESS}', download_status) AS status_after",
+            "position AS claim_position",
+        )
         .where("status_before != status_after")
-        .join(positions, "image_id", "left")
     )
-    return ingested.replacing(**claimed, status_changes=status_changes)
+    published = Changes(replace={"work_list": batch, "status_changes": status_changes})
+    return images | additions(stored, ingestion) | published
 
 
 def _fingerprint(attempts: DataFrame) -> str:

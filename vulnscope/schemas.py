@@ -99,15 +99,27 @@ WAREHOUSE_TABLES = {
     ),
 }
 
-# Rejected attempts, exactly as they arrived, are kept beside the five tables.
+# Rejected attempts, exactly as they arrived, are kept beside the five tables. One that came as a
+# file has its path, since the file's bytes need not be text.
 QUARANTINE = "quarantine"
-STORED_TABLES = {
-    **WAREHOUSE_TABLES,
-    QUARANTINE: StructType([*SCAN_ATTEMPTS, StructField("reject_reason", StringType())]),
-}
+_REJECTION = _schema(reject_reason=StringType(), report_path=StringType())
+STORED_TABLES = {**WAREHOUSE_TABLES, QUARANTINE: StructType([*SCAN_ATTEMPTS, *_REJECTION])}
+
+WORK_LIST = _schema(
+    position=IntegerType(),
+    image_id=LongType(),
+    image_name=StringType(),
+    pull_count=LongType(),
+    claim_round=IntegerType(),
+)
+
+IDS = _schema(image_id=LongType(), vulnerability_id=LongType(), package_id=LongType())
 
 # The columns that identify an attempt, a package version, a finding and a stored scan.
 ATTEMPT_KEY = ["image_name", "attempted_at"]
 PACKAGE_KEY = ["package_name", "package_version"]
 FINDING_KEY = ["image_id", "vulnerability_id", "package_id"]
 SCAN_KEY = ["image_id", "scanned_at"]
+
+# The columns that tell the deliveries of one attempt apart: a hash of a file, and a row in it.
+DELIVERY_KEY = ["delivery_file", "delivery_row"]

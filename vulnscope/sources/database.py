@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import ExitStack, closing, contextmanager
+from contextlib import AbstractContextManager, ExitStack, closing, contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from itertools import accumulate, pairwise
@@ -13,12 +13,16 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vulnscope.session import materialize
+from vulnscope.operators.keys import union_all
+from vulnscope.session import materialize, stage
 
 # A range that holds too many rows is measured again in this many parts.
 _PARTS_PER_RANGE = 8
 _STAGING_ATTEMPTS = 3
 
+# The column of a staged row that has its key if the row is stored already, and null if it is new.
+_STORED_KEY = "stored_key"
+
 
 @dataclass(frozen=True)
 class DatabaseTable:
@@ -35,9 +39,64 @@ class DatabaseTable:
 
     def read(self, spark: SparkSession, schema: StructType, split_by: str) -> DataFrame:
         """The declared columns, fetched in equally full ranges of a timestamp or integer column."""
-        ranges = self._ranges(spark, self._quoted(spark, [split_by])[0])
-        rows = spark.read.jdbc(self.url, self.name, predicates=ranges, properties=self._options())
-        return rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+        return self._fetch(spark, schema, self._ranges(spark, *self._quoted(spark, [split_by])))
+
+    def read_matching(self, keys: DataFrame, schema: StructType) -> DataFrame:
+        """The declared columns of just the rows that have one of the `keys`, fetched right away.
+
+        `keys` is one integer or timestamp column. It goes to a staging table, and the database
+        makes the semi join, for one range of the keys per connection.
+        """
+        spark = keys.sparkSession
+        with _staged(self, keys.dropna().distinct()) as staging:
+            staging.create_index(spark, keys.columns, unique=True)
+            (own,), (staged,) = (table._quoted(spark, keys.columns) for table in (self, staging))
+            semi_joins = [
+                f"{own} IN (SELECT {staged} FROM {staging.name} WHERE {condition})"
+                for condition in staging._ranges(spark, staged)[1:]
+            ]
+            return stage(self._fetch(spark, schema, semi_joins), "matching-rows")
+
+    def count(self, spark: SparkSession) -> int:
+        """The number of rows, counted by the database."""
+        return int(self._query(spark, f"(SELECT COUNT(*) AS n FROM {self.name}) counts").first()[0])
+
+    def count_by(self, spark: SparkSession, column: str) -> DataFrame:
+        """Each value of an integer column with the `count` of its rows, grouped by the database."""
+        (key,) = self._quoted(spark, [column])
+        counting = f"SELECT {key} AS k, COUNT(*) AS n FROM {self.name}"
+        counts = union_all(
+            self._query(spark, f"({counting} WHERE {condition} GROUP BY {key}) counts")
+            for condition in self._ranges(spark, key)
+        )
+        return _as_bigints(counts, [column, "count"])
+
+    def extremes(self, spark: SparkSession, columns: Sequence[str]) -> DataFrame:
+        """Two rows with the least and greatest value of integer columns, found by the database."""
+        quoted = self._quoted(spark, columns)
+
+        def row(end: str) -> str:
+            values = ", ".join(f"{end}({column}) AS v{n}" for n, column in enumerate(quoted))
+            return f"SELECT {values} FROM {self.name}"
+
+        ends = self._query(spark, f"({row('MIN')} UNION ALL {row('MAX')}) ends")
+        return _as_bigints(ends, columns)
+
+    def exists(self, spark: SparkSession) -> bool:
+        """Whether the database has the table, in the judgement of Spark's own writer."""
+        jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+        settings = spark._jvm.PythonUtils.toScalaMap(dict(self.properties))
+        options = jdbc.JdbcOptionsInWrite(self.url, self.name, settings)
+        with _connection(spark, self) as link:
+            return jdbc.JdbcUtils.tableExists(link, options)
+
+    def create_index(
+        self, spark: SparkSession, columns: Sequence[str], unique: bool = False
+    ) -> None:
+        """Index some columns, so that the database finds their rows without a scan."""
+        index = f"{'UNIQUE ' * unique}INDEX {self.name.rpartition('.')[2]}_key"
+        listed = ", ".join(self._quoted(spark, columns))
+        _transact(spark, self, [f"CREATE {index} ON {self.name} ({listed})"])
 
     def schema(self, spark: SparkSession) -> StructType:
         """All columns, as the database names and types them."""
@@ -61,6 +120,12 @@ class DatabaseTable:
     def _query(self, spark: SparkSession, source: str) -> DataFrame:
         return spark.read.jdbc(self.url, source, properties=self._options())
 
+    def _fetch(self, spark: SparkSession, schema: StructType, conditions: list[str]) -> DataFrame:
+        """The declared columns, and no others, over one connection per condition."""
+        options = self._options()
+        rows = spark.read.jdbc(self.url, self.name, predicates=conditions, properties=options)
+        return rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+
     def _quoted(self, spark: SparkSession, columns: Sequence[str]) -> list[str]:
         """Columns as SQL must name them, in whichever case the database keeps them."""
         quote = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
@@ -70,8 +135,8 @@ class DatabaseTable:
     def _ranges(self, spark: SparkSession, column: str) -> list[str]:
         """Conditions that together select every row once, even if rows arrive meanwhile.
 
-        The database counts the rows of ever finer ranges until none is too full, so a few outlying
-        values cannot leave the bulk on one connection.
+        The first is for the nulls. The database counts the rows of ever finer ranges until none is
+        too full, so a few outlying values cannot leave the bulk on one connection.
         """
         cells = self._measure(spark, column, [])
         share = sum(rows for *_, rows in cells) / self.connections
@@ -109,48 +174,76 @@ class Insert:
     table: DatabaseTable
     rows: DataFrame
 
-    def statements(self, staging: DatabaseTable) -> list[str]:
-        """SQL that carries the rows over from a staging table."""
-        target, source = (", ".join(self._columns(table)) for table in (self.table, staging))
-        return [f"INSERT INTO {self.table.name} ({target}) SELECT {source} FROM {staging.name}"]
-
-    def preparations(self, staging: DatabaseTable) -> list[str]:
-        """SQL to run before the transaction begins."""
-        return []
-
-    def _columns(self, table: DatabaseTable) -> list[str]:
-        return table._quoted(self.rows.sparkSession, self.rows.columns)
-
+    def staged_rows(self) -> DataFrame:
+        """What the executors write to the staging table."""
+        self.table.append(self.rows.limit(0))
+        return self.rows
 
-class Update(Insert):
-    """New values for the rows that have the integer in the first column. Other columns stay."""
+    def statement(self, staging: DatabaseTable) -> str:
+        """SQL that carries the rows over from the staging table."""
+        spark, columns = self.rows.sparkSession, self.rows.columns
+        target, source = (", ".join(t._quoted(spark, columns)) for t in (self.table, staging))
+        return f"INSERT INTO {self.table.name} ({target}) SELECT {source} FROM {staging.name}"
 
-    def statements(self, staging: DatabaseTable) -> list[str]:
-        (key, *columns), (staged_key, *values) = map(self._columns, (self.table, staging))
-        own_row = f"FROM {staging.name} s WHERE s.{staged_key} = {self.table.name}.{key}"
-        assignments = ", ".join(f"{c} = (SELECT s.{v} {own_row})" for c, v in zip(columns, values))
-        return [f"UPDATE {self.table.name} SET {assignments} WHERE EXISTS (SELECT 1 {own_row})"]
 
-    def preparations(self, staging: DatabaseTable) -> list[str]:
-        index = f"{staging.name.rpartition('.')[2]}_key"
-        return [f"CREATE UNIQUE INDEX {index} ON {staging.name} ({self._columns(staging)[0]})"]
+@dataclass(frozen=True)
+class Merge:
+    """One set-based `MERGE` of rows into a table, on the indexed integer in their first column.
 
+    Stored rows get new values for the `updated` columns alone, so what others have written to the
+    rest meanwhile stays. With `only_if_later`, a row is only updated if that column rises. The rows
+    for which `is_new` holds are inserted whole. They match no stored row: should another writer
+    have taken their key, the table's unique index fails the transaction.
+    """
 
-def write_together(*writes: Insert) -> None:
-    """Apply inserts and updates to tables of one database, so that readers see all or none.
+    table: DatabaseTable
+    rows: DataFrame
+    updated: Sequence[str]
+    is_new: str | None = None
+    only_if_later: str | None = None
+
+    def staged_rows(self) -> DataFrame:
+        """What the executors write to the staging table."""
+        key = F.col(self.rows.columns[0])
+        stored_key = F.when(~F.col(self.is_new), key) if self.is_new else key
+        return self.rows.select(stored_key.alias(_STORED_KEY), *self._columns())
+
+    def statement(self, staging: DatabaseTable) -> str:
+        """SQL that carries the rows over from the staging table."""
+        spark, columns = self.rows.sparkSession, self._columns()
+        key, *names = self.table._quoted(spark, [self.rows.columns[0], *columns])
+        stored_key, *staged = staging._quoted(spark, [_STORED_KEY, *columns])
+        target, source = dict(zip(columns, names)), {c: f"s.{s}" for c, s in zip(columns, staged)}
+
+        matched = "WHEN MATCHED"
+        if later := self.only_if_later:
+            matched += f" AND (t.{target[later]} IS NULL OR t.{target[later]} < {source[later]})"
+        assignments = ", ".join(f"{target[name]} = {source[name]}" for name in self.updated)
+        clauses = [
+            f"MERGE INTO {self.table.name} t USING {staging.name} s ON t.{key} = s.{stored_key}",
+            f"{matched} THEN UPDATE SET {assignments}",
+        ]
+        if self.is_new:
+            clauses.append(f"WHEN NOT MATCHED AND s.{stored_key} IS NULL THEN")
+            clauses.append(f"INSERT ({', '.join(names)}) VALUES ({', '.join(source.values())})")
+        return " ".join(clauses)
+
+    def _columns(self) -> list[str]:
+        return self.rows.drop(self.is_new).columns if self.is_new else list(self.updated)
+
+
+def write_together(*writes: Insert | Merge) -> None:
+    """Apply inserts and merges to tables of one database in order, so that readers see all or none.
 
     The executors fill staging tables in parallel, and one transaction moves their rows over. Only
     those staging tables are ever dropped.
     """
     with ExitStack() as cleanup:
-        statements = []
-        for write in writes:
-            spark = write.rows.sparkSession
-            write.table.append(write.rows.limit(0))
-            staging = cleanup.enter_context(_staged(write.table, write.rows))
-            _transact(spark, staging, write.preparations(staging))
-            statements += write.statements(staging)
-        _transact(spark, writes[0].table, statements)
+        statements = [
+            write.statement(cleanup.enter_context(_staged(write.table, write.staged_rows())))
+            for write in writes
+        ]
+        _transact(writes[0].rows.sparkSession, writes[0].table, statements)
 
 
 @contextmanager
@@ -166,9 +259,7 @@ def _staged(table: DatabaseTable, rows: DataFrame) -> Iterator[DatabaseTable]:
         staging.append(rows.limit(0))
         try:
             staging.append(spread)
-            counting = f"(SELECT COUNT(*) AS n FROM {staging.name}) counted"
-            (count,) = staging._query(spark, counting).first()
-            if count == rows.count():
+            if staging.count(spark) == rows.count():
                 yield staging
                 return
         finally:
@@ -176,11 +267,16 @@ def _staged(table: DatabaseTable, rows: DataFrame) -> Iterator[DatabaseTable]:
     raise RuntimeError(f"Tasks kept writing rows for {table.name} twice")
 
 
-def _transact(spark: SparkSession, address: DatabaseTable, statements: Sequence[str]) -> None:
-    """Run SQL in one transaction, through the JDBC driver that Spark has loaded."""
+def _connection(spark: SparkSession, address: DatabaseTable) -> AbstractContextManager:
+    """A connection through the JDBC driver that Spark has loaded."""
     properties = spark._jvm.java.util.Properties()
     properties.putAll(dict(address.properties))
-    with closing(spark._jvm.java.sql.DriverManager.getConnection(address.url, properties)) as link:
+    return closing(spark._jvm.java.sql.DriverManager.getConnection(address.url, properties))
+
+
+def _transact(spark: SparkSession, address: DatabaseTable, statements: Sequence[str]) -> None:
+    """Run SQL in one transaction."""
+    with _connection(spark, address) as link:
         link.setAutoCommit(False)
         try:
             for statement in statements:
@@ -191,5 +287,9 @@ def _transact(spark: SparkSession, address: DatabaseTable, statements: Sequence[
             link.rollback()
 
 
+def _as_bigints(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    return rows.select([F.col(c).cast("bigint").alias(n) for c, n in zip(rows.columns, names)])
+
+
 def _literal(value: int | datetime) -> str:
     return f"{{ts '{value}'}}" if isinstance(value, datetime) else str(value)

@@ -2,11 +2,11 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -16,12 +16,27 @@ def qualified(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at the location."""
+    system, path = _resolve(spark, location)
+    return system.exists(path)
+
+
+def total_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, path = _resolve(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     system, path = _resolve(spark, folder)
     if not system.exists(path):
         return []
-    return [entry.getPath().getName() for entry in system.listStatus(path)]
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+    # Fetching the names one by one would take several calls into the JVM for each.
+    sequence = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+    return [entry.rpartition("/")[2] for entry in sequence.mkString("\0").split("\0") if entry]
 
 
 def remove_on_exit(spark: SparkSession, folder: str) -> None:
@@ -30,14 +45,6 @@ def remove_on_exit(spark: SparkSession, folder: str) -> None:
     system.deleteOnExit(path)
 
 
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The `uri` of every file that Spark has listed for a scan, even the empty ones it skips."""
-    spark = scan.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, encoder).toDF(), spark).toDF("uri")
-
-
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     system, path = _resolve(spark, location)

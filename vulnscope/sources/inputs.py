@@ -1,9 +1,10 @@
 """The raw inputs: crawled listings and scan attempts, as batches or streams, and advisories."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vulnscope.schemas import ADVISORY_RANGES, SCAN_ATTEMPTS, SOURCE_CATALOG
+from vulnscope.schemas import ADVISORY_RANGES, DELIVERY_KEY, SCAN_ATTEMPTS, SOURCE_CATALOG
 from vulnscope.session import materialize
 from vulnscope.sources.database import DatabaseTable
 
@@ -29,8 +30,14 @@ def read_catalog(spark: SparkSession, source: str | DatabaseTable) -> DataFrame:
 
 
 def read_attempts(spark: SparkSession, path: str) -> DataFrame:
-    """Scan attempts from Parquet."""
-    return spark.read.schema(SCAN_ATTEMPTS).parquet(path)
+    """Scan attempts from Parquet, each with the place at which it was delivered."""
+    return with_delivery(spark.read.schema(SCAN_ATTEMPTS).parquet(path))
+
+
+def with_delivery(scan: DataFrame) -> DataFrame:
+    """Add to rows that come straight from Parquet files which file and row each of them is."""
+    place = F.xxhash64("_metadata.file_path"), F.col("_metadata.row_index")
+    return scan.withColumns(dict(zip(DELIVERY_KEY, place)))
 
 
 def read_advisory_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,56 +10,68 @@ An encoded name too long for one file name begins in folders: `image-<start>@/im
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnscope.sources.files import listed_files
+from vulnscope.schemas import DELIVERY_KEY
+from vulnscope.sources.walk import FileTree
 
-_SUBFOLDERS = 64
-_PREFIX = "image-"
+_PREFIX, _SUFFIX = "image-", ".json"
 _NAME_CHARACTERS_PER_SEGMENT = 180
 _PATH = rf"((?:/{_PREFIX}[^/@]*@)+)([0-9-]+T[0-9]{{2}})\.([0-9]{{2}})\.([0-9.]+)\.json$"
 
 
-def report_file_path() -> Column:
+def report_file_path(subfolders: int = 256) -> Column:
     """The path, within a report folder, of the attempt with `image_name` and `attempted_at`.
 
-    The files are dealt into subfolders, which Spark lists in parallel.
+    The files are dealt into `subfolders`, which are listed in parallel.
     """
     name = F.replace(F.url_encode("image_name"), F.lit("*"), F.lit("%2A"))
     segments = F.regexp_replace(name, rf"(.{{{_NAME_CHARACTERS_PER_SEGMENT}}})", f"$1@/{_PREFIX}")
     time = F.translate(F.col("attempted_at").cast("string"), " :", "T.")
-    subfolder = F.pmod(F.xxhash64("image_name", "attempted_at"), F.lit(_SUBFOLDERS))
-    return F.format_string(f"%02d/{_PREFIX}%s@%s.json", subfolder, segments, time)
+    subfolder = F.pmod(F.xxhash64("image_name", "attempted_at"), F.lit(subfolders))
+    return F.format_string(f"%03d/{_PREFIX}%s@%s{_SUFFIX}", subfolder, segments, time)
 
 
-def read_scan_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Every JSON file below a folder as a finished attempt, with its `path` and `file_bytes`.
+def list_scan_reports(spark: SparkSession, folder: str | FileTree) -> DataFrame:
+    """The `image_name`, `attempted_at`, `report_path` and `file_bytes` of every JSON file.
 
-    No file stops the read. `report_json` is null if the content is not UTF-8, and `image_name` or
-    `attempted_at` is null if the path does not give it. A scanner that crashes leaves an
-    empty file, which gives an empty report.
+    No file is opened. The name or the time is null if the path does not give it.
     """
-    scan = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.json")
-        .load(folder)
-    )
-    filled = scan.select(_plain_path("_metadata.file_path"), "length", "content")
-    empty = listed_files(scan).select(_plain_path("uri")).join(filled, "path", "left_anti")
-    stored = filled.union(empty.select("path", F.lit(0), F.lit(b"")))
-    name, *clock = [F.regexp_extract("path", _PATH, group) for group in range(1, 5)]
-    encoded_name = F.regexp_replace(F.nullif(name, F.lit("")), f"/{_PREFIX}|@", "")
-    return stored.select(
-        F.try_url_decode(encoded_name).alias("image_name"),
-        F.concat_ws(":", *clock).try_cast("timestamp_ntz").alias("attempted_at"),
+    tree = _tree(spark, folder)
+    return tree.walk(spark, _SUFFIX).select(*_attempt_key(), _report_path(tree), "file_bytes")
+
+
+def read_scan_reports(spark: SparkSession, folder: str | FileTree) -> DataFrame:
+    """Every file of `list_scan_reports` as a finished attempt, with its path and its size.
+
+    No content stops the read: `report_json` is null if it is not UTF-8. A scanner that crashes
+    leaves an empty file, which gives an empty report. The folder is listed once, right away, and
+    the files are read by every action on the result.
+    """
+    tree = _tree(spark, folder)
+    delivery = F.xxhash64("path"), F.lit(0).cast("bigint")
+    return tree.read(tree.walk(spark, _SUFFIX)).select(
+        *_attempt_key(),
         F.lit(0).alias("pull_exit_code"),
         F.lit(None).cast("string").alias("pull_stderr"),
         F.lit(0).alias("scan_exit_code"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("report_json"),
-        "path",
-        F.col("length").alias("file_bytes"),
+        _report_path(tree),
+        F.length("content").cast("bigint").alias("file_bytes"),
+        *[place.alias(name) for place, name in zip(delivery, DELIVERY_KEY)],
     )
 
 
-def _plain_path(uri: str) -> Column:
-    one_slash = F.regexp_replace(uri, "^([^/]*):///", "$1:/")
-    return F.url_decode(F.replace(one_slash, F.lit("+"), F.lit("%2B"))).alias("path")
+def _tree(spark: SparkSession, folder: str | FileTree) -> FileTree:
+    return folder if isinstance(folder, FileTree) else FileTree.at(spark, folder)
+
+
+def _attempt_key() -> list[Column]:
+    name, *clock = [F.regexp_extract("path", _PATH, group) for group in range(1, 5)]
+    encoded_name = F.regexp_replace(F.nullif(name, F.lit("")), f"/{_PREFIX}|@", "")
+    return [
+        F.try_url_decode(encoded_name).alias("image_name"),
+        F.concat_ws(":", *clock).try_cast("timestamp_ntz").alias("attempted_at"),
+    ]
+
+
+def _report_path(tree: FileTree) -> Column:
+    return F.concat(F.lit(tree.location), "path").alias("report_path")

@@ -4,11 +4,14 @@ One scanner report touches five tables, and Parquet cannot be updated in place.
 job writes plain Parquet to a folder of its own, and creates a marker there when all of it is
 written. Readers skip a run without a marker. Nothing is overwritten or deleted.
 
-    <location>/run-00000007/<table>/            the whole table
-    <location>/run-00000007/<table>.added/      or: further rows
-    <location>/run-00000007/<table>.changed/    or: rows in place of those with their first column
+    <location>/run-00000007/<table>/             the whole table
+    <location>/run-00000007/<table>.added/       or: further rows
+    <location>/run-00000007/<table>.partitions/  or: some of its partitions, written anew
     <location>/run-00000007/_COMPLETE[-<note>]
 
+Rows with a column `partition` are written to Spark's usual `partition=<value>` folders. A table is
+always just the rows of some of these folders, so reading it is one Parquet scan.
+
 Plain `<table>.parquet` files in a location are read as they are. A location with a file `_ORIGIN`
 continues the tables of the location named in it, which must then stay as it is.
 """
@@ -17,13 +20,14 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+import uuid
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field, replace
 from functools import partial
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vulnscope.schemas import STORED_TABLES
@@ -32,8 +36,10 @@ from vulnscope.sources import files
 
 logger = logging.getLogger(__name__)
 
-_MARKER, _ORIGIN = "_COMPLETE", "_ORIGIN"
-_ADDED, _CHANGED = ".added", ".changed"
+PARTITION = "partition"
+
+_STARTED, _MARKER, _ORIGIN, _EMPTIED = "_STARTED", "_COMPLETE", "_ORIGIN", "_EMPTIED"
+_ADDED, _PARTITIONS = ".added", ".partitions"
 
 
 class StoreError(Exception):
@@ -44,28 +50,61 @@ class MissingTableError(StoreError):
     """The location does not hold a table that was asked for."""
 
 
+class ConcurrentWriteError(StoreError):
+    """Another job has written to the location since this one read it. Nothing was published."""
+
+
+class Partitions(NamedTuple):
+    """The new `rows` of the partitions with these `names`. One that gets no rows becomes empty."""
+
+    names: Collection[str]
+    rows: DataFrame
+
+
+class Run(NamedTuple):
+    """A complete run, and the names of the folders in it."""
+
+    number: int
+    note: str
+    entries: Collection[str]
+
+
 @dataclass(frozen=True)
 class Changes:
-    """Whole tables, further rows and changed rows, by name. No table gets both kinds of rows."""
+    """Whole tables, further rows and new partitions, by table. Combine changes with `|`."""
 
     replace: Mapping[str, DataFrame] = field(default_factory=dict)
     append: Mapping[str, DataFrame] = field(default_factory=dict)
-    update: Mapping[str, DataFrame] = field(default_factory=dict)
+    overwrite: Mapping[str, Partitions] = field(default_factory=dict)
+
+    def __or__(self, other: Changes) -> Changes:
+        return Changes(
+            {**self.replace, **other.replace},
+            {**self.append, **other.append},
+            {**self.overwrite, **other.overwrite},
+        )
 
-    def replacing(self, **tables: DataFrame) -> Changes:
-        """These changes, with further or other tables written anew."""
-        return Changes({**self.replace, **tables}, self.append, self.update)
+    def __bool__(self) -> bool:
+        return bool(self.replace or self.append or self.overwrite)
 
 
 @dataclass(frozen=True)
 class Store:
-    """The folders of each table at a location, and the `notes` of its complete runs in order."""
+    """One state of a location: the folders written for each table, and the complete runs in order.
+
+    `born` has the number of the run that last wrote each table whole. Runs after `last_complete`,
+    up to `last_run`, had no marker when they were looked at: they have stopped or are still going.
+    """
 
     spark: SparkSession
     location: str
     tables: Mapping[str, tuple[str, ...]]
-    notes: tuple[str, ...]
-    last_run: int
+    born: Mapping[str, int] = field(default_factory=dict)
+    runs: tuple[Run, ...] = ()
+    last_complete: int = 0
+    last_run: int = 0
+    # A published folder never changes, so all later states share what is known of its partitions.
+    _listed: dict[str, tuple[set, set]] = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> Store:
@@ -73,12 +112,10 @@ class Store:
         location = files.qualified(spark, location)
         names = sorted(files.list_names(spark, location))
         plain = [name for name in STORED_TABLES if f"{name}.parquet" in names]
-        tables, last_run = {name: (f"{location}/{name}.parquet",) for name in plain}, 0
+        store = cls(spark, location, {name: (f"{location}/{name}.parquet",) for name in plain})
         if _ORIGIN in names:
             origin = cls.open(spark, files.read_text(spark, f"{location}/{_ORIGIN}"))
-            tables, last_run = dict(origin.tables), origin.last_run
-
-        store = cls(spark, location, tables, (), last_run)
+            store = replace(origin, location=location, runs=(), last_complete=origin.last_run)
         for run in filter(re.compile(r"run-\d{8}").fullmatch, names):
             store = store._after_run(int(run[4:]))
         return store
@@ -95,69 +132,183 @@ class Store:
             return cls.open(spark, target)
         return store
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """A table, with the given or its declared schema, or else that of its files."""
+    @property
+    def notes(self) -> tuple[str, ...]:
+        """The notes of the complete runs, in order."""
+        return tuple(run.note for run in self.runs)
+
+    def refreshed(self) -> Store:
+        """This store with what other jobs have written since. No earlier run is listed again."""
+        store, number = self, self.last_complete + 1
+        while number <= self.last_run or files.exists(self.spark, self._run_folder(number)):
+            store, number = store._after_run(number), number + 1
+        return store
+
+    def require(self, name: str) -> Store:
+        """This store, if it has the table."""
         if name not in self.tables:
             raise MissingTableError(f"{self.location} has no table {name}")
-        folders = self.tables[name]
-        schema = schema or STORED_TABLES.get(name) or self.spark.read.parquet(folders[0]).schema
-        changed = [folder for folder in folders if folder.endswith(_CHANGED)]
-        rows = self._scan(schema, [folder for folder in folders if folder not in changed])
-        if not changed:
-            return rows
-        key, run = rows.columns[0], F.regexp_extract("_metadata.file_path", r".*/run-(\d+)/", 1)
-        changes = self._scan(schema, changed).withColumn("_run", run)
-        latest = changes.groupBy(key).agg(F.max("_run").alias("_run"))
-        current = changes.join(latest, [key, "_run"]).drop("_run")
-        return rows.join(latest, key, "left_anti").unionByName(current)
-
-    def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
-        """A table, or no rows of `schema` if it has not been written yet."""
-        return self.read(name, schema) if name in self.tables else empty_frame(self.spark, schema)
+        return self
+
+    def partitions(self, name: str) -> set[str | None]:
+        """The partitions in which a table has rows. None stands for files outside any partition."""
+        return set().union(*self._current(name).values())
+
+    def folders(self, name: str, only: Collection[str] | None = None) -> list[str]:
+        """The Parquet folders that hold a table now, or `only` some of its partitions."""
+        found, chosen = [], None if only is None else {None, *only}
+        for folder, current in self._current(name).items():
+            wanted = current if chosen is None else current & chosen
+            if wanted and wanted == self._list(folder)[0]:
+                found.append(folder)
+            else:
+                found += [f"{folder}/{PARTITION}={partition}" for partition in sorted(wanted)]
+        return found
+
+    def versions(self, name: str) -> dict[str, str]:
+        """Every folder to which a run at this location wrote the whole table, with its note."""
+        runs = [run for run in self.runs if name in run.entries]
+        return {f"{self._run_folder(run.number)}/{name}": run.note for run in runs}
+
+    def read(
+        self, name: str, schema: StructType | None = None, only: Collection[str] | None = None
+    ) -> DataFrame:
+        """A table, or `only` some partitions, with the given, its declared or its files' schema."""
+        folders = self.require(name).folders(name, only)
+        # Spark would take partition folders at different depths for a broken table.
+        is_nested = bool(self.partitions(name) - {None})
+        reader = self.spark.read.option("recursiveFileLookup", is_nested)
+        schema = schema or STORED_TABLES.get(name)
+        if not folders:
+            return empty_frame(self.spark, schema or StructType())
+        return (reader.schema(schema) if schema else reader).parquet(*folders)
+
+    def read_or_empty(
+        self, name: str, schema: StructType, only: Collection[str] | None = None
+    ) -> DataFrame:
+        """Like `read`, but a table that has not been written yet has no rows."""
+        is_written = name in self.tables
+        return self.read(name, schema, only) if is_written else empty_frame(self.spark, schema)
 
     def write(self, **tables: DataFrame) -> Store:
         """Write these tables anew, as one run."""
         return self.commit(Changes(replace=tables))
 
     def commit(self, changes: Changes, note: str = "") -> Store:
-        """Write the changes as one run. By its `note` a restarted job can tell that it is done."""
-        run = self._run_folder(self.last_run + 1)
-        kinds = {"": changes.replace, _ADDED: changes.append, _CHANGED: changes.update}
-        writes = [
-            partial(rows.write.parquet, f"{run}/{name}{suffix}")
-            for suffix, tables in kinds.items()
-            for name, rows in tables.items()
-        ]
-        run_together(self.spark, *writes)
+        """Write the changes as one run. By its `note` a restarted job can tell that it is done.
+
+        The changes were worked out from this state of the tables. If another job has written since,
+        or begins to before this one is done, publishing them could undo its work. That is an error.
+        """
+        number = self.last_run + 1
+        run = self._begin(number)
+        whole = {**changes.replace, **{f"{n}{_ADDED}": rows for n, rows in changes.append.items()}}
+        run_together(
+            self.spark,
+            *[partial(_write, rows, f"{run}/{entry}") for entry, rows in whole.items()],
+            *[
+                partial(self._overwrite, partitions, f"{run}/{name}{_PARTITIONS}")
+                for name, partitions in changes.overwrite.items()
+            ],
+        )
+        self._check_alone(before=number + 1)
         self._mark_complete(run, note)
         logger.info("Wrote %s", run)
-        return self._after_run(self.last_run + 1)
-
-    def with_changes_folded(self) -> Store:
-        """Write each table that has changed rows beside it as one whole again."""
-        changed = [name for name, folders in self.tables.items() if folders[-1].endswith(_CHANGED)]
-        return self.write(**{name: self.read(name) for name in changed}) if changed else self
+        return self._after_run(number)
+
+    def commit_once(
+        self, note: str, changes_of: Callable[[Store], Changes], tries: int = 3
+    ) -> Store:
+        """Commit changes to the newest state of the tables, unless a run has this note already.
+
+        If another job gets in between, the changes are worked out again, `tries` times in all.
+        """
+        store = self.refreshed()
+        if note in store.notes:
+            return store
+        try:
+            return store.commit(changes_of(store), note)
+        except ConcurrentWriteError as error:
+            if tries <= 1:
+                raise
+            logger.info("%s; starting over", error)
+            return store.commit_once(note, changes_of, tries - 1)
 
     def _run_folder(self, number: int) -> str:
         return f"{self.location}/run-{number:08d}"
 
     def _after_run(self, number: int) -> Store:
         """This store as one more run has left it. Only that run's folder is listed."""
-        run, tables, notes = self._run_folder(number), dict(self.tables), self.notes
-        entries = files.list_names(self.spark, run)
-        marker = next((entry for entry in entries if entry.startswith(_MARKER)), None)
-        if marker:
-            notes = (*notes, unquote(marker.partition("-")[2]))
-            for entry in set(entries) - {marker}:
-                name, is_part, _ = entry.partition(".")
-                earlier = tables.get(name, ()) if is_part else ()
-                tables[name] = (*earlier, f"{run}/{entry}")
-        return Store(self.spark, self.location, tables, notes, number)
-
-    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
-        if not folders:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        run, tables, born = self._run_folder(number), dict(self.tables), dict(self.born)
+        names = files.list_names(self.spark, run)
+        marker = next((name for name in names if name.startswith(_MARKER)), None)
+        if not marker:
+            return replace(self, last_run=number)
+        entries = _visible(names)
+        for entry in entries:
+            name, is_part, _ = entry.partition(".")
+            if is_part:
+                tables[name] = (*tables.get(name, ()), f"{run}/{entry}")
+            else:
+                tables[name], born[name] = (f"{run}/{entry}",), number
+        runs = (*self.runs, Run(number, unquote(marker.partition("-")[2]), entries))
+        return replace(
+            self, tables=tables, born=born, runs=runs, last_complete=number, last_run=number
+        )
+
+    def _current(self, name: str) -> dict[str, set[str | None]]:
+        """For each folder of a table, its partitions that no later run has written anew."""
+        current, outdated = {}, set()
+        for folder in reversed(self.tables.get(name, ())):
+            held, emptied = self._list(folder)
+            current[folder] = held - outdated
+            if folder.endswith(_PARTITIONS):
+                outdated |= held | emptied
+        return dict(reversed(current.items()))
+
+    def _list(self, folder: str) -> tuple[set[str | None], set[str]]:
+        """The partitions that a written folder holds, and those that it has emptied."""
+        if folder.endswith(".parquet"):
+            return {None}, set()
+        if folder not in self._listed:
+            names = files.list_names(self.spark, folder)
+            held = {name.partition(f"{PARTITION}=")[2] or None for name in _visible(names)}
+            text = files.read_text(self.spark, f"{folder}/{_EMPTIED}") if _EMPTIED in names else ""
+            self._listed[folder] = held, set(text.split())
+        return self._listed[folder]
+
+    def _overwrite(self, partitions: Partitions, folder: str) -> None:
+        _write(partitions.rows, folder)
+        held, emptied = self._list(folder)
+        if strays := held - set(partitions.names):
+            raise StoreError(f"{folder} would replace partitions that were not read: {strays}")
+        emptied.update(set(partitions.names) - held)
+        if emptied:
+            files.create_text(self.spark, f"{folder}/{_EMPTIED}", "\n".join(sorted(emptied)))
+
+    def _begin(self, number: int) -> str:
+        """Create the folder of a run. Of two jobs that try at once, at most one goes on."""
+        self._check_alone(before=number)
+        run, own = self._run_folder(number), f"{_STARTED}-{uuid.uuid4().hex}"
+        files.create_text(self.spark, f"{run}/{own}", "")
+        if files.list_names(self.spark, run) != [own]:
+            raise ConcurrentWriteError(f"Another job is writing {run}")
+        return run
+
+    def _check_alone(self, before: int) -> None:
+        """Refuse to go on if an unfinished run has finished, or the run `before` has begun."""
+        unfinished = range(self.last_complete + 1, self.last_run + 1)
+        has_finished = any(self._after_run(number).last_complete == number for number in unfinished)
+        if has_finished or files.exists(self.spark, self._run_folder(before)):
+            raise ConcurrentWriteError(f"Another job has written to {self.location} meanwhile")
 
     def _mark_complete(self, run: str, note: str) -> None:
         files.create_text(self.spark, f"{run}/{_MARKER}{note and '-'}{quote(note, safe='')}", "")
+
+
+def _write(rows: DataFrame, folder: str) -> None:
+    rows.write.parquet(folder, partitionBy=PARTITION if PARTITION in rows.columns else None)
+
+
+def _visible(names: list[str]) -> list[str]:
+    return [name for name in names if not name.startswith(("_", "."))]

@@ -2,16 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import cache, partial
+import operator
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnscope.operators.keys import union_all
-from vulnscope.schemas import STORED_TABLES, WAREHOUSE_TABLES
-from vulnscope.session import materialize, run_together
-from vulnscope.sources.store import Store, StoreError
+from vulnscope.operators.keys import matching_rows, union_all
+from vulnscope.schemas import IDS, QUARANTINE, STORED_TABLES, WAREHOUSE_TABLES
+from vulnscope.session import empty_frame, run_together
+from vulnscope.sources.partitions import HashedTable, partitioning
+from vulnscope.sources.store import Changes, Store, StoreError
+
+# The tables that grow, and the column by which a job looks their rows up.
+PARTITION_KEYS = {
+    "images": "image_name",
+    "image_vulnerabilities": "image_id",
+    "scan_metadata": "image_id",
+    QUARANTINE: "image_name",
+}
+
+# Images that wait for a result are kept apart from the others, which no claim ever changes.
+WAITING, FINISHED = "waiting", "finished"
+_PARTITION_GROUPS = {"images": f"if(is_scanned, '{FINISHED}', '{WAITING}')"}
+
+# Two rows with the least and the greatest ids that the growing tables hold or have held.
+RESERVED_IDS = "reserved_ids"
 
 
 class IncompleteWarehouseError(StoreError):
@@ -24,10 +41,10 @@ class Warehouse:
     def __init__(self, read: Callable[[str], DataFrame]):
         self.table = cache(read)
 
-    @classmethod
-    def of(cls, **tables: DataFrame) -> Warehouse:
+    @staticmethod
+    def of(**tables: DataFrame) -> Warehouse:
         """Bundle DataFrames from anywhere, given under their table names."""
-        return cls(tables.__getitem__)
+        return Warehouse(tables.__getitem__)
 
     @property
     def images(self) -> DataFrame:
@@ -63,8 +80,93 @@ class Warehouse:
         for name, table in self.tables().items():
             table.createOrReplaceTempView(name)
 
-
-def read_warehouse(spark: SparkSession, location: str, verify: bool = False) -> Warehouse:
+    def rows_of(self, name: str, keys: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+        """The rows of a table that have one of the materialised `keys`, in all or some `columns`.
+
+        As little else of the table is read as the place where it is kept allows.
+        """
+        rows = matching_rows(self._rows_near(name, keys, columns), keys)
+        return rows.select(*columns) if columns else rows
+
+    def rows_per_image(self, name: str) -> DataFrame:
+        """Each `image_id` in a table with the `count` of its rows."""
+        return self.table(name).groupBy("image_id").count()
+
+    def used_ids(self, *columns: str) -> DataFrame:
+        """Values of some id columns that span every id in use, also one whose own row is gone."""
+        return union_all(
+            self._ids_in(name, held)
+            for name, schema in WAREHOUSE_TABLES.items()
+            if (held := [column for column in columns if column in schema.names])
+        )
+
+    def _rows_near(self, name: str, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Rows of a table among which are all that have one of the keys."""
+        return self.table(name)
+
+    def _ids_in(self, name: str, columns: Sequence[str]) -> DataFrame:
+        return self.table(name).select(*columns)
+
+
+class StoredWarehouse(Warehouse):
+    """The tables of a store, which are narrowed and changed partition by partition."""
+
+    def __init__(self, store: Store, read: Callable[[str], DataFrame] | None = None):
+        super().__init__(read or store.read)
+        self.store = store
+
+    def hashed(self, name: str) -> HashedTable:
+        """One of the tables that grow."""
+        layout = PARTITION_KEYS[name], _PARTITION_GROUPS.get(name)
+        return HashedTable(self.store, name, STORED_TABLES[name], *layout)
+
+    def waiting_images(self) -> DataFrame:
+        """The images without a finished attempt, whether they are claimed or not."""
+        self.store.require("images")
+        return self.hashed("images").read_group(WAITING)
+
+    def adding(self, added: Mapping[str, DataFrame]) -> Changes:
+        """The change that adds rows to some tables."""
+        appends = [
+            self.hashed(name).adding(rows) if name in PARTITION_KEYS else Changes({}, {name: rows})
+            for name, rows in added.items()
+        ]
+        return reduce(operator.or_, appends, Changes())
+
+    def creating(self, *names: str) -> Changes:
+        """The change that creates those of these tables, empty, which the store lacks."""
+        missing = [name for name in names if name not in self.store.tables]
+        return self.adding({n: empty_frame(self.store.spark, STORED_TABLES[n]) for n in missing})
+
+    def reserving(self, *further: DataFrame) -> Changes:
+        """The change that records the span of the ids in use and of `further` ones.
+
+        Later jobs then find free ids without searching the tables that grow. The record holds for
+        such a table until it is written whole, so a job that adds images to it must renew it.
+        """
+        ids = union_all([self.used_ids(*IDS.names), *further]).select(IDS.names)
+        return Changes(replace={RESERVED_IDS: extremes(ids)})
+
+    def used_ids(self, *columns: str) -> DataFrame:
+        reserved = self.store.read_or_empty(RESERVED_IDS, IDS).select(*columns)
+        return super().used_ids(*columns).unionByName(reserved)
+
+    def has_reserved(self, name: str) -> bool:
+        """Whether the reserved ids span those of a table."""
+        born = self.store.born
+        return name in PARTITION_KEYS and born.get(RESERVED_IDS, -1) >= born.get(name, 0)
+
+    def _rows_near(self, name: str, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
+        can_skip = name in self.store.tables and PARTITION_KEYS.get(name) in keys.columns
+        return self.hashed(name).read_buckets(keys) if can_skip else self.table(name)
+
+    def _ids_in(self, name: str, columns: Sequence[str]) -> DataFrame:
+        if self.has_reserved(name):
+            return empty_frame(self.store.spark, IDS).select(*columns)
+        return super()._ids_in(name, columns)
+
+
+def read_warehouse(spark: SparkSession, location: str, verify: bool = False) -> StoredWarehouse:
     """The newest state of the tables at a location.
 
     A declared schema turns a column that the files lack into nulls. `verify` looks at the files'
@@ -73,7 +175,7 @@ def read_warehouse(spark: SparkSession, location: str, verify: bool = False) ->
     store = Store.open(spark, location)
     if verify and (problems := _schema_problems(store)):
         raise IncompleteWarehouseError(f"{location} lacks {', '.join(problems)}")
-    return Warehouse(store.read)
+    return StoredWarehouse(store)
 
 
 def write_warehouse(warehouse: Warehouse, location: str) -> None:
@@ -105,25 +207,27 @@ def read_named_tables(spark: SparkSession, prefix: str) -> Warehouse:
     return Warehouse(lambda name: spark.table(f"{prefix}{name}"))
 
 
-def stored_or_empty(store: Store) -> Warehouse:
+def stored_or_empty(store: Store) -> StoredWarehouse:
     """The tables of a store, with an empty one for each that has not been written yet."""
-    return Warehouse(lambda name: store.read_or_empty(name, STORED_TABLES[name]))
+    return StoredWarehouse(store, lambda name: store.read_or_empty(name, STORED_TABLES[name]))
+
 
+def partitioned(store: Store, names: Sequence[str] = tuple(PARTITION_KEYS)) -> Store:
+    """The store, made ready for small batches: these tables partitioned, and its ids reserved.
 
-def used_ids(warehouse: Warehouse, *columns: str) -> DataFrame:
-    """Every value of some id columns in any stored table, also those whose own row is gone."""
-    return union_all(
-        warehouse.table(name).select(*held)
-        for name, schema in WAREHOUSE_TABLES.items()
-        if (held := [column for column in columns if column in schema.names])
-    )
+    That takes one pass over the tables the first time, and nothing while they stay ready.
+    """
+    stored = stored_or_empty(store)
+    rewrites = partitioning(*map(stored.hashed, names))
+    if not rewrites and all(map(stored.has_reserved, PARTITION_KEYS)):
+        return store
+    return store.commit(rewrites | stored.creating(*names) | stored.reserving(), "partitioned")
 
 
-def extreme_ids(warehouse: Warehouse, *columns: str) -> DataFrame:
-    """The least and the greatest of `used_ids`, found in one pass and kept, as two rows."""
-    ends = [F.struct(*[end(column).alias(column) for column in columns]) for end in (F.min, F.max)]
-    found = used_ids(warehouse, *columns).agg(F.array(*ends).alias("ends"))
-    return materialize(found.select(F.inline("ends")))
+def extremes(ids: DataFrame) -> DataFrame:
+    """The least and the greatest value of each column, found in one pass, as two rows."""
+    ends = [F.struct(*[end(name).alias(name) for name in ids.columns]) for end in (F.min, F.max)]
+    return ids.agg(F.array(*ends).alias("ends")).select(F.inline("ends"))
 
 
 def _schema_problems(store: Store) -> list[str]:
@@ -132,7 +236,7 @@ def _schema_problems(store: Store) -> list[str]:
         if name not in store.tables:
             problems.append(f"table {name}")
             continue
-        for folder in store.tables[name]:
+        for folder in store.folders(name):
             found = store.spark.read.parquet(folder).dtypes
             problems += [
                 f"column {name}.{field.name} of type {field.dataType.simpleString()}"

@@ -6,7 +6,6 @@ from pyspark.sql.types import StructType
 
 from vulnscope.functions.severity import is_critical
 from vulnscope.functions.times import MICROS_PER_HOUR, period_start
-from vulnscope.ingest.merge import of_images
 from vulnscope.ingest.outcomes import delivered_reports, parse_attempts, reject_unknown_images
 from vulnscope.ingest.reports import flatten_matches
 from vulnscope.operators.keys import absent_rows
@@ -14,7 +13,7 @@ from vulnscope.schemas import SUCCESS
 from vulnscope.session import materialize
 from vulnscope.sources.inputs import stream_attempts
 from vulnscope.sources.store import Changes, Store
-from vulnscope.sources.warehouse import read_warehouse
+from vulnscope.sources.warehouse import Warehouse, read_warehouse
 from vulnscope.streaming.sink import drain, keep_current
 
 _HOURLY_COLUMNS = "hour_start timestamp_ntz, outcome string, attempts bigint, matches bigint"
@@ -30,19 +29,19 @@ def stream_hourly_outcomes(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the table `hourly_outcomes` of attempts and stored matches per hour and outcome."""
-    images = read_warehouse(spark, location).images
+    warehouse = read_warehouse(spark, location)
     first_deliveries = parse_attempts(stream_attempts(spark, arrivals, files_per_batch))
     table, schema = "hourly_outcomes", StructType.fromDDL(_HOURLY_COLUMNS)
 
     def changes_of(store: Store, batch: DataFrame) -> Changes:
-        figures = store.read_or_empty(table, schema).unionByName(hourly_outcomes(batch, images))
+        figures = store.read_or_empty(table, schema).unionByName(hourly_outcomes(batch, warehouse))
         return Changes(replace={table: _sum_up(figures, "hour_start", "outcome")})
 
     written = drain(first_deliveries, Store.open(spark, output), checkpoint, changes_of)
     return written.read_or_empty(table, schema)
 
 
-def hourly_outcomes(parsed: DataFrame, images: DataFrame) -> DataFrame:
+def hourly_outcomes(parsed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Attempts and stored matches per hour and outcome, for the result of `parse_attempts`.
 
     Attempts are counted per name before they meet the images, so a much-scanned one is a few rows.
@@ -55,7 +54,7 @@ def hourly_outcomes(parsed: DataFrame, images: DataFrame) -> DataFrame:
         }
     )
     by_name = materialize(_sum_up(figures, "image_name", "hour_start", "outcome", "reject_reason"))
-    known = of_images(images.select("image_name", "image_id"), by_name, "image_name")
+    known = warehouse.rows_of("images", _keys(by_name, "image_name"), ["image_name", "image_id"])
     outcomes = reject_unknown_images(by_name.join(known, "image_name", "left"))
     stored_matches = F.when(F.col("outcome") == SUCCESS, F.col("matches")).otherwise(0)
     return _sum_up(outcomes.withColumn("matches", stored_matches), "hour_start", "outcome")
@@ -109,7 +108,8 @@ def stream_critical_alerts(
 ) -> DataFrame:
     """Append to `critical_alerts` when a report first shows a critical vulnerability in an image.
 
-    What the tables at `location` know about the image when the job starts raises no alert.
+    What the tables at `location` know about the image when the job starts raises no alert. If they
+    are partitioned, a batch reads only the partitions of its own images.
     """
     warehouse = read_warehouse(spark, location)
     pair = ["image_id", "vulnerability_name"]
@@ -126,9 +126,9 @@ def stream_critical_alerts(
     # Only first sightings meet the images, however often an image is scanned.
     def changes_of(_: Store, batch: DataFrame) -> Changes:
         firsts = materialize(batch)
-        images = of_images(warehouse.images, firsts, "image_name")
+        images = warehouse.rows_of("images", _keys(firsts, "image_name"))
         sighted = materialize(firsts.join(images, "image_name").select("image_id", *schema.names))
-        known = of_images(warehouse.findings, sighted)
+        known = warehouse.rows_of("image_vulnerabilities", _keys(sighted, "image_id"))
         named = known.join(warehouse.vulnerabilities, "vulnerability_id")
         alerts = absent_rows(sighted, named, pair)
         return Changes(append={"critical_alerts": alerts.select(schema.fieldNames())})
@@ -137,5 +137,9 @@ def stream_critical_alerts(
     return written.read_or_empty("critical_alerts", schema)
 
 
+def _keys(rows: DataFrame, column: str) -> DataFrame:
+    return materialize(rows.select(column).distinct())
+
+
 def _sum_up(figures: DataFrame, *by: str) -> DataFrame:
     return figures.groupBy(*by).agg(*[F.sum(name).alias(name) for name in ("attempts", "matches")])

@@ -2,8 +2,10 @@
 
 import json
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from vulnscope.operators.keys import absent_rows
 from vulnscope.session import empty_frame, materialize, temporary_settings
@@ -20,39 +22,57 @@ _STATE_SETTINGS = {
 }
 
 
-def drain(
-    stream: DataFrame,
-    store: Store,
-    checkpoint: str,
-    changes_of: Callable[[Store, DataFrame], Changes],
-    output_mode: str = "append",
-) -> Store:
-    """Write the changes of every batch that is available, one run each, and return the store.
+@dataclass
+class StoreSink:
+    """Writes the changes of every batch as one run. `store` is the state after the latest.
 
-    A batch writes only the rows that it adds or changes. Tables with changed rows are written whole
-    once, at the end. Spark repeats a batch if it stops before noting it as done; the batch's number
-    is in the marker of its run, so such a repeat is recognised and skipped.
+    Spark repeats a batch if it stops before noting it as done; the batch's number is in the marker
+    of its run, so such a repeat is recognised and skipped. Each batch starts from the newest state
+    of the tables, so other jobs may write to them while the stream is open.
     """
-    spark = store.spark
 
-    def apply(batch: DataFrame, number: int) -> None:
-        nonlocal store
-        query_id = json.loads(files.read_text(spark, f"{checkpoint}/metadata"))["id"]
+    store: Store
+    checkpoint: str
+    changes_of: Callable[[Store, DataFrame], Changes]
+
+    def start(
+        self, stream: DataFrame, output_mode: str = "append", poll_seconds: int | None = None
+    ) -> StreamingQuery:
+        """Start to work off what is available or, with `poll_seconds`, to keep looking for more."""
+        spark = self.store.spark
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(self._apply)
+        if poll_seconds is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
+        settings = {key: spark.conf.get(key, None) or own for key, own in _STATE_SETTINGS.items()}
+        with temporary_settings(spark, settings):
+            return writer.start(checkpointLocation=self.checkpoint)
+
+    def _apply(self, batch: DataFrame, number: int) -> None:
+        spark = self.store.spark
+        query_id = json.loads(files.read_text(spark, f"{self.checkpoint}/metadata"))["id"]
         note = f"stream-{query_id}-{number}"
-        if note not in store.notes:
+        if note not in self.store.notes:
             # A stateful stream's own session cannot plan adaptively, so the rows move to ours.
             rows = empty_frame(spark, batch.schema).union(batch)
-            store = store.commit(changes_of(store, rows), note)
+            self.store = self.store.commit_once(note, lambda store: self.changes_of(store, rows))
         else:
             # Spark saves a stream's own state only for a batch that was read to its end.
             batch.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
-    settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_SETTINGS.items()}
-    with temporary_settings(spark, settings):
-        query = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
-    query.awaitTermination()
-    return store.with_changes_folded()
+
+def drain(
+    stream: DataFrame,
+    store: Store,
+    checkpoint: str,
+    changes_of: Callable[[Store, DataFrame], Changes],
+    output_mode: str = "append",
+) -> Store:
+    """Pass every batch that is available through a `StoreSink`, and return the store."""
+    sink = StoreSink(store, checkpoint, changes_of)
+    sink.start(stream, output_mode).awaitTermination()
+    return sink.store
 
 
 def keep_current(

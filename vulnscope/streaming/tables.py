@@ -1,16 +1,23 @@
-"""Streams that update the stored tables themselves."""
+"""Streams that update the stored tables themselves.
+
+They first see to it that the tables are partitioned by image. A batch then reads only the
+partitions of its own images, and of `images` it writes only those in which a row changes.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from vulnscope.catalog.listings import upsert_catalog, winning_listings
-from vulnscope.ingest.merge import of_images
-from vulnscope.plans.ingestion import image_states, ingest_changes, taken_ids
+from vulnscope.catalog.listings import UNCHANGED, upsert_catalog, winning_listings
+from vulnscope.ingest.batch import ingest
+from vulnscope.operators.keys import other_rows
+from vulnscope.plans.ingestion import image_states, ingest_changes
 from vulnscope.schemas import LISTING_VALUES
 from vulnscope.session import materialize
-from vulnscope.sources.inputs import stream_attempts, stream_catalog
+from vulnscope.sources.inputs import stream_attempts, stream_catalog, with_delivery
 from vulnscope.sources.store import Changes, Store
-from vulnscope.sources.warehouse import extreme_ids, stored_or_empty
-from vulnscope.streaming.sink import drain
+from vulnscope.sources.warehouse import partitioned, stored_or_empty
+from vulnscope.streaming.sink import StoreSink, drain
 
 
 def ingest_scan_stream(
@@ -20,23 +27,39 @@ def ingest_scan_stream(
     checkpoint: str,
     target: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Apply arriving attempts to all five tables and return every image's final state.
 
+    The job ends when the input is drained or, with `poll_seconds`, only when it is stopped.
+    """
+    arguments = arrivals, location, checkpoint, target, files_per_batch, poll_seconds
+    start_scan_stream(spark, *arguments).awaitTermination()
+    return image_states(stored_or_empty(Store.open(spark, target or location)))
+
+
+def start_scan_stream(
+    spark: SparkSession,
+    arrivals: str,
+    location: str,
+    checkpoint: str,
+    target: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
+) -> StreamingQuery:
+    """Start the stream of `ingest_scan_stream` and return while it runs.
+
     The tables are the only state: they already recognise a repeated attempt, and a late one adds
-    its findings and history without overwriting anything newer.
+    its findings and history without overwriting anything newer. Images may be claimed meanwhile.
     """
-    start = Store.for_update(spark, location, target)
-    taken = taken_ids(stored_or_empty(start))
 
     def changes_of(store: Store, batch: DataFrame) -> Changes:
-        images = of_images(store.read("images"), batch, "image_name")
-        changes = ingest_changes(stored_or_empty(store), materialize(images), batch, taken)
-        return Changes(append=changes.append, update=changes.replace)
+        stored = stored_or_empty(store)
+        return ingest_changes(stored, ingest(stored, batch))
 
-    attempts = stream_attempts(spark, arrivals, files_per_batch)
-    written = drain(attempts, start, checkpoint, changes_of)
-    return image_states(stored_or_empty(written))
+    store = partitioned(Store.for_update(spark, location, target).require("images"))
+    attempts = with_delivery(stream_attempts(spark, arrivals, files_per_batch))
+    return StoreSink(store, checkpoint, changes_of).start(attempts, poll_seconds=poll_seconds)
 
 
 def stream_catalog_upsert(
@@ -52,15 +75,19 @@ def stream_catalog_upsert(
     A listing overwrites stored values even if it is older, but must not undo a better listing of
     the same crawl. The stream therefore keeps each name's winner so far as its state.
     """
-    start = Store.for_update(spark, location, target)
-    taken = extreme_ids(stored_or_empty(start), "image_id")
 
     def changes_of(store: Store, batch: DataFrame) -> Changes:
-        stored, listings = stored_or_empty(store).images, materialize(batch)
-        listed = materialize(of_images(stored, listings, "image_name"))
-        used = taken.union(stored.select("image_id"))
-        return Changes(update={"images": upsert_catalog(listed, listings, used)})
+        stored, listings = stored_or_empty(store), materialize(batch)
+        listed = materialize(stored.rows_of("images", listings.select("image_name")))
+        merged = upsert_catalog(listed, listings, stored.used_ids("image_id"))
+        differing = merged.where(F.col("change_type") != UNCHANGED).select(listed.columns)
+        changed = materialize(differing)
+        ids = changed.select("image_id")
+        return stored.reserving(ids) | stored.hashed("images").rewriting(
+            changed, lambda images: other_rows(images, ids).unionByName(changed)
+        )
 
+    start = partitioned(Store.for_update(spark, location, target), ["images"])
     winners = winning_listings(stream_catalog(spark, arrivals, files_per_batch))
     images = stored_or_empty(drain(winners, start, checkpoint, changes_of, "update")).images
     return images.select("image_id", "image_name", *LISTING_VALUES, "download_status")

@@ -1,7 +1,7 @@
 """Results that one late row can rearrange: bursts of failures, and the wait for the next attempt.
 
-Both keep their distinct events in a table and, with every batch, work out and write the result for
-just the keys that the batch touches.
+Both keep their distinct events in a table and, with every batch, work out the result for just the
+keys that the batch touches. Events and results are partitioned by key, so the others are not read.
 """
 
 from collections.abc import Callable
@@ -13,20 +13,17 @@ from pyspark.sql.types import StructType
 from vulnscope.functions.images import namespace
 from vulnscope.functions.times import MICROS_PER_MINUTE, epoch_micros, period_start
 from vulnscope.ingest.outcomes import pull_failed
-from vulnscope.operators.keys import absent_rows
+from vulnscope.operators.keys import absent_rows, other_rows
 from vulnscope.operators.ordering import with_running
-from vulnscope.operators.placement import lookup_table
 from vulnscope.schemas import ATTEMPT_KEY
 from vulnscope.session import materialize
 from vulnscope.sources.inputs import stream_attempts, stream_catalog
+from vulnscope.sources.partitions import HashedTable, partitioning
 from vulnscope.sources.store import Changes, Store
 from vulnscope.streaming.sink import drain
 
 BURST_GAP_MINUTES = 30
 
-# Events are stored in the order of a hash of their key, so Parquet skips what a batch leaves alone.
-_LOG_SECTIONS = 256
-
 _RESULT_COLUMNS = {
     "failure_bursts": "image_namespace string, first_at timestamp_ntz, last_at timestamp_ntz, "
     "failures bigint, image_count bigint",
@@ -125,27 +122,23 @@ def _maintain(
     output: str,
     checkpoint: str,
 ) -> DataFrame:
-    """Keep the table named after `derive` equal to its result on all distinct events so far.
+    """Keep the table named after `derive` equal to its result on all distinct events so far."""
+    name = derive.__name__
+    schemas = {name: StructType.fromDDL(_RESULT_COLUMNS[name]), f"{name}_events": events.schema}
 
-    The `key` is the table's first column, and a key that has rows never loses them all.
-    """
-    table, log = derive.__name__, f"{derive.__name__}_events"
-    schema = StructType.fromDDL(_RESULT_COLUMNS[table])
+    def tables(store: Store) -> list[HashedTable]:
+        return [HashedTable(store, table, schema, key) for table, schema in schemas.items()]
 
     def changes_of(store: Store, batch: DataFrame) -> Changes:
-        section = F.pmod(F.hash(key), F.lit(_LOG_SECTIONS))
-        arrived = materialize(batch.distinct().withColumn("section", section))
-        sections = arrived.agg(F.collect_set("section")).first()[0]
-        earlier = (
-            store.read_or_empty(log, arrived.schema)
-            .where(F.col("section").isin(sections))
-            .join(lookup_table(arrived.select(key).distinct()), key, "left_semi")
-        )
-        added = absent_rows(arrived, earlier, events.columns)
-        return Changes(
-            update={table: derive(earlier.unionByName(arrived).drop("section").distinct())},
-            append={log: added.sortWithinPartitions("section")},
+        (results, log), arrived = tables(store), materialize(batch.distinct())
+        touched = materialize(arrived.select(key).distinct())
+        earlier = log.rows_of(touched)
+        derived = derive(earlier.unionByName(arrived).distinct())
+        return log.adding(absent_rows(arrived, earlier, events.columns)) | results.rewriting(
+            touched, lambda rows: other_rows(rows, touched).unionByName(derived)
         )
 
-    written = drain(events, Store.open(events.sparkSession, output), checkpoint, changes_of)
-    return written.read_or_empty(table, schema)
+    store = Store.open(events.sparkSession, output)
+    if regrouping := partitioning(*tables(store)):
+        store = store.commit(regrouping)
+    return drain(events, store, checkpoint, changes_of).read_or_empty(name, schemas[name])
