@@ -1,13 +1,15 @@
 """The operators with production settings, applied to the tables in a data folder.
 
-The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality) and
-`embeddings` (vec_id, embedding) as Parquet.
+The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality),
+`embeddings` (vec_id, embedding), `pages` (page_id, url, html) and `benchmark` (text) as Parquet.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnscope.llm.expressions import SPACE_PATTERN, WORD_PATTERN, text_or_empty
+from vulnscope.llm.html_extraction import extract_main_text, fit_extractor, self_labelled_pages
+from vulnscope.llm.importance import importance_resample
 from vulnscope.llm.maxscore import quantize, top_inner_products
 from vulnscope.llm.mixing import Level, mix_sources
 from vulnscope.llm.multiprobe import nearest_neighbours
@@ -21,6 +23,7 @@ from vulnscope.llm.token_counts import count_tokens, tokenizer_file
 
 TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
+RESAMPLING_SEED = 2024
 
 # The target mixture. A source that no domain lists is part of the web.
 DOMAIN_SOURCES = {
@@ -111,6 +114,20 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read_table(spark, data_dir, "documents"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by a model that the pages themselves have labelled."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, fit_extractor(self_labelled_pages(pages)))
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
+
+
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's weight towards the benchmark's words, and its rank if it is drawn."""
+    docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return importance_resample(docs, target, seed=RESAMPLING_SEED).drop("n_words")
+
+
 def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score documents with a model that has not seen the labels of a third of them."""
     return score_quality(docs, fit_quality_model(docs, labels.where(~_is_held_out())))
