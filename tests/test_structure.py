@@ -201,6 +201,8 @@ def test_planted_outliers_are_flagged_and_ordinary_images_are_not(spark, tmp_pat
     held[1002] = [*cores[1][:15], 200]
     held[1003] = []
     held[1004] = range(2000, 2400)
+    # A platform of five images, of which the last holds packages that the others lack.
+    held |= {n: range(500, 525 + 8 * (n == 1014)) for n in range(1010, 1015)}
     tiny_and_clean = [image(n, status="success", image_size=10**6) for n in range(3000, 3030)]
     findings = [finding(n, each, each) for n in held for each in held[n]]
     findings += [finding(0, 5000 + n, 1) for n in range(9)]
@@ -217,7 +219,8 @@ def test_planted_outliers_are_flagged_and_ordinary_images_are_not(spark, tmp_pat
         (1001, "missing_core_packages", 15),
         (1002, "missing_core_packages", 15),
         (1003, "few_findings_for_size", 0),
-        (1004, "many_findings_for_size", 400),
+        (1004, "foreign_packages", 400),
+        (1014, "foreign_packages", 8),
     ]
 
 

@@ -1,8 +1,9 @@
 """Images that stand out from others on the same platform: leads for tampering or broken scans."""
 
 from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnscope.analytics.findings import with_critical_flag
@@ -26,8 +27,8 @@ _SIGNALS = {
     "missing_packages": ("missing_core_packages", None),
 }
 
-# An image without a platform can only be compared with those of its size.
-_SIGNALS_BY_SIZE = {"findings": ("many_findings_for_size", "few_findings_for_size")}
+# An image without findings can only be compared with those of its size.
+_SIGNALS_BY_SIZE = {"findings": (None, "few_findings_for_size")}
 
 # Peers are taken to vary by at least this much on the log scale, so that being one or two off from
 # otherwise identical images is not remarkable.
@@ -35,14 +36,16 @@ _MIN_SPREAD = 0.35
 _IQR_PER_DEVIATION = 1.349
 
 
-def unusual_images(warehouse: Warehouse, threshold: float = 3.5, min_peers: int = 20) -> DataFrame:
+def unusual_images(warehouse: Warehouse, threshold: float = 3.5, prior_peers: int = 4) -> DataFrame:
     """The images that lie at least `threshold` robust deviations from their peers in some signal.
 
-    Every image that was scanned successfully or has findings is judged. Its peers are on the
-    platform that most of its packages belong to, which is named by its most widespread package. An
-    image with no findings, or with fewer than `min_peers` there, is compared with all images of
-    about its size and has a null `platform_package`. Each row gives the strongest `reason`, its
-    `score`, the image's `observed` count and the `typical` count among its peers.
+    Every image with findings is judged on all signals. Its peers are on the platform that most of
+    its packages belong to, which is named by its most widespread package. The norms of a platform
+    are drawn towards those of all images, which weigh as much as `prior_peers` peers, so a platform
+    of any size has usable ones. A successful scan without findings shows no platform: it is
+    compared with all images of about its size and has a null `platform_package`. Each row gives the
+    strongest `reason`, its `score`, the image's `observed` count and the `typical` count for its
+    peers.
     """
     summaries = (
         with_critical_flag(warehouse.findings, warehouse)
@@ -67,10 +70,11 @@ def unusual_images(warehouse: Warehouse, threshold: float = 3.5, min_peers: int
         "platform", "package_name || ' ' || package_version AS platform_package"
     )
 
-    placed = materialize(_with_platform(profiles, platforms, min_peers))
+    placed = materialize(_with_platform(profiles, platforms))
     signals = materialize(_with_package_signals(placed))
-    by_platform = _strongest_deviations(signals, "platform", _SIGNALS, threshold)
-    by_size = _strongest_deviations(profiles, "size_class", _SIGNALS_BY_SIZE, threshold)
+    judge = partial(_strongest_deviations, threshold=threshold, prior_peers=prior_peers)
+    by_platform = judge(signals, "platform", _SIGNALS)
+    by_size = judge(profiles, "size_class", _SIGNALS_BY_SIZE)
     return (
         union_all([by_platform, by_size.join(placed, "image_id", "left_anti")])
         .join(warehouse.images, "image_id")
@@ -83,13 +87,12 @@ def _holdings(profiles: DataFrame) -> DataFrame:
     return profiles.withColumn("package_id", F.explode("held")).drop("held")
 
 
-def _with_platform(profiles: DataFrame, platforms: DataFrame, min_peers: int) -> DataFrame:
-    """The images that have a `platform` with enough `peers`.
+def _with_platform(profiles: DataFrame, platforms: DataFrame) -> DataFrame:
+    """The images that hold any package, each with its `platform` and its number of `peers` there.
 
     Images are first grouped by their most widespread package. That one may be just what a broken
     scan lost, so then every package of an image votes: for the group that has most of its holders,
-    with the share of that group which holds it. A platform needs the vote of at least one core
-    package.
+    with the share of that group's other members which hold it.
     """
     leading = materialize(
         _holdings(profiles)
@@ -98,11 +101,12 @@ def _with_platform(profiles: DataFrame, platforms: DataFrame, min_peers: int) ->
         .agg(F.min("platform").alias("platform"))
     )
     votes = lookup_table(
-        _holdings(profiles.join(_with_peers(leading, min_peers), "image_id"))
+        _holdings(profiles.join(_with_peers(leading), "image_id"))
         .groupBy("package_id", "platform", "peers")
         .count()
+        .withColumn("weight", F.expr("(count - 1) / greatest(peers, 1)"))
         .groupBy("package_id")
-        .agg(F.expr("max(struct(count, count / (peers + 1) AS weight, platform)) AS vote"))
+        .agg(F.max(F.struct("count", "weight", "platform")).alias("vote"))
         .select("package_id", "vote.platform", "vote.weight")
     )
     elected = materialize(
@@ -110,16 +114,15 @@ def _with_platform(profiles: DataFrame, platforms: DataFrame, min_peers: int) ->
         .join(votes, "package_id")
         .groupBy("image_id", "platform")
         .agg(F.round(F.sum("weight"), 9).alias("weight"))
-        .where(F.col("weight") >= _CORE_SHARE)
         .groupBy("image_id")
         .agg(F.expr("min_by(platform, struct(-weight, platform)) AS platform"))
     )
-    return profiles.join(_with_peers(elected, min_peers), "image_id")
+    return profiles.join(_with_peers(elected), "image_id")
 
 
-def _with_peers(placements: DataFrame, min_peers: int) -> DataFrame:
+def _with_peers(placements: DataFrame) -> DataFrame:
     groups = placements.groupBy("platform").agg((F.count("*") - 1).alias("peers"))
-    return placements.join(splittable(groups.where(F.col("peers") >= min_peers)), "platform")
+    return placements.join(splittable(groups), "platform")
 
 
 def _with_package_signals(placed: DataFrame) -> DataFrame:
@@ -146,16 +149,26 @@ def _with_package_signals(placed: DataFrame) -> DataFrame:
 
 
 def _strongest_deviations(
-    counts: DataFrame, group: str, measured: Mapping[str, tuple], threshold: float
+    counts: DataFrame, group: str, measured: Mapping[str, tuple], threshold: float, prior_peers: int
 ) -> DataFrame:
     signals = counts.unpivot(["image_id", group], list(measured), "signal", "observed")
-    norms = signals.groupBy(group, "signal").agg(
-        F.percentile_approx("observed", [0.25, 0.5, 0.75]).alias("quartiles"),
-        (F.count("*") - 1).alias("peers"),
+    quartiles = F.percentile_approx("observed", [0.25, 0.5, 0.75])
+    overall = signals.groupBy("signal").agg(quartiles.alias("overall"))
+    norms = (
+        signals.groupBy(group, "signal")
+        .agg(quartiles.alias("own"), (F.count("*") - 1).alias("peers"))
+        .join(F.broadcast(overall), "signal")
     )
-    low, typical, high = (F.col("quartiles")[place] for place in range(3))
-    spread = F.greatest((F.log1p(high) - F.log1p(low)) / _IQR_PER_DEVIATION, F.lit(_MIN_SPREAD))
-    deviation = (F.log1p("observed") - F.log1p(typical)) / spread
+
+    def log_quartile(place: int) -> Column:
+        own, of_all = (F.log1p(F.col(name)[place]) for name in ("own", "overall"))
+        pull = prior_peers / F.greatest(F.col("peers") + prior_peers, F.lit(1))
+        return own + pull * (of_all - own)
+
+    low, middle, high = map(log_quartile, range(3))
+    spread = F.greatest((high - low) / _IQR_PER_DEVIATION, F.lit(_MIN_SPREAD))
+    deviation = (F.log1p("observed") - middle) / spread
+    typical = F.round(F.expm1(middle)).cast("bigint")
     reasons = [
         F.when(F.col("signal") == signal, F.when(deviation > 0, above).otherwise(below))
         for signal, (above, below) in measured.items()
