@@ -203,9 +203,9 @@ def test_candidates_per_set_stay_few_as_the_sets_grow_but_the_items_do_not(spark
     assert sets.neighbour_candidates(table, 0.8).count() < 6 * count
 
 
-@pytest.mark.parametrize(("threshold", "lane_sets"), [(0.5, 999), (0.8, 999), (0.8, 60), (0.9, 60)])
-def test_every_set_with_a_neighbour_gets_one(spark, monkeypatch, threshold, lane_sets):
-    monkeypatch.setattr(sets, "_LANE_SETS", lane_sets)
+@pytest.mark.parametrize(("threshold", "per_slice"), [(0.5, 999), (0.8, 999), (0.8, 60), (0.9, 60)])
+def test_every_set_with_a_neighbour_gets_one(spark, monkeypatch, threshold, per_slice):
+    monkeypatch.setattr(sets, "_SLICE_SETS", per_slice)
     members = layered_sets(250, seed=5) + [frozenset(range(100, 135)), frozenset(range(100, 128))]
 
     def jaccard(a, b):
@@ -219,9 +219,9 @@ def test_every_set_with_a_neighbour_gets_one(spark, monkeypatch, threshold, lane
     assert ((250, 251, 0.8) in found) == (threshold <= 0.8)
 
 
-@pytest.mark.parametrize(("lane_sets", "tile_sets"), [(999, 999), (20, 7)])
-def test_neighbours_are_found_in_a_crowd_on_one_base(spark, monkeypatch, lane_sets, tile_sets):
-    monkeypatch.setattr(sets, "_LANE_SETS", lane_sets)
+@pytest.mark.parametrize(("per_slice", "tile_sets"), [(999, 999), (20, 7)])
+def test_neighbours_are_found_in_a_crowd_on_one_base(spark, monkeypatch, per_slice, tile_sets):
+    monkeypatch.setattr(sets, "_SLICE_SETS", per_slice)
     monkeypatch.setattr(sets, "_TILE_SETS", tile_sets)
     # The bare base is the only neighbour of each set that is built on it.
     base = set(range(40))
@@ -231,6 +231,13 @@ def test_neighbours_are_found_in_a_crowd_on_one_base(spark, monkeypatch, lane_se
     assert found == [(0, 1, 0.8)] + [(n, 0, 0.8) for n in range(1, 200)]
 
 
+def test_the_candidates_do_not_depend_on_how_buckets_are_sliced(spark, monkeypatch, many_tasks):
+    table = set_table(spark, layered_sets(250, seed=5))
+    whole = rows(sets.neighbour_candidates(table, 0.5))
+    monkeypatch.setattr(sets, "_SLICE_SETS", 3)
+    assert whole and rows(sets.neighbour_candidates(table, 0.5)) == whole
+
+
 def test_pair_counts_add_up_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(sets, "_BLOCK_SETS", 16)
     monkeypatch.setattr(sets, "_BLOCK_ITEMS", 9)

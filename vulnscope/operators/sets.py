@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vulnscope.operators.keys import absent_rows, union_all
+from vulnscope.operators.ordering import with_position
 from vulnscope.operators.placement import lookup_table, splittable, spread
 from vulnscope.session import materialize
 
@@ -30,8 +31,8 @@ _BAND_STRIDE = 2
 _SORT_HASHES = 8
 _SORT_NEIGHBOURS = 2
 
-# A large bucket is sorted in lanes of about this many sets.
-_LANE_SETS = 100_000
+# The sorted buckets are read in slices of this many sets, which overlap so that no pair is lost.
+_SLICE_SETS = 100_000
 
 # The sets that meet through one item do so in tiles of about this many sets by as many.
 _TILE_SETS = 2_000
@@ -161,14 +162,19 @@ def neighbour_candidates(sets: DataFrame, threshold: float) -> DataFrame:
 
     bands = F.explode(F.sequence(F.lit(1), F.lit(_MINHASHES), F.lit(_BAND_STRIDE)))
     entries = materialize(sketches).withColumn("band", bands)
-    entries = entries.withColumn("bucket", F.xxhash64("band", run(0, _BAND_HASHES)))
-    lanes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / _LANE_SETS).alias("lanes"))
-    lane = F.pmod(F.xxhash64("set_id"), "lanes")
-    order = Window.partitionBy("bucket", lane).orderBy(run(_BAND_HASHES, _SORT_HASHES), "set_id")
+    entries = entries.select(
+        F.xxhash64("band", run(0, _BAND_HASHES)).alias("bucket"),
+        run(_BAND_HASHES, _SORT_HASHES).alias("further"),
+        "set_id",
+        "own",
+    )
+    slices = [F.floor((F.col("position") - back) / _SLICE_SETS) for back in (0, _SORT_NEIGHBOURS)]
+    order = Window.partitionBy("bucket", "slice").orderBy("position")
     other = F.struct("set_id", "own.*")
     ahead = [F.lead(other, step + 1).over(order) for step in range(_SORT_NEIGHBOURS)]
     return (
-        entries.join(lookup_table(lanes.where("lanes > 1")), "bucket", "left")
+        with_position(entries, ["bucket", "further", "set_id"])
+        .withColumn("slice", F.explode(F.array_distinct(F.array(*slices))))
         .select("set_id", "own", F.array(*ahead).alias("ahead"))
         .withColumn("other", F.explode("ahead"))
         .where(_signatures_allow(threshold))
