@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vulnscope.analytics.findings import deleted_images, held_packages
-from vulnscope.functions.versions import version_key
+from vulnscope.functions.versions import advisory_version_key
 from vulnscope.operators.keys import absent_rows
 from vulnscope.operators.placement import lookup_table
 from vulnscope.schemas import PACKAGE_KEY
@@ -15,8 +15,9 @@ def covering_advisories(ranges: DataFrame, packages: DataFrame) -> DataFrame:
     """Each package version with each advisory that has a range over it, and its `fixed_version`.
 
     A range runs from `introduced_version` up to, but without, `fixed_version`; a null bound is
-    open. Of several ranges the one that is fixed last counts, and one without a fix before all. A
-    range only meets the versions of its own package, and neither table grows with the registry.
+    open, and so is an introduction in `0`. Of several ranges the one that is fixed last counts, and
+    one without a fix before all. A range only meets the versions of its own package, and neither
+    table grows with the registry.
     """
     last_fix = F.max(F.struct(F.isnull("high"), "high", "fixed_version"))["fixed_version"]
     return (
@@ -114,14 +115,14 @@ def patched_versions(warehouse: Warehouse, ranges: DataFrame) -> DataFrame:
 
 def _with_bounds(ranges: DataFrame) -> DataFrame:
     """The distinct ranges, with their versions as the sortable keys `low` and `high`."""
-    return ranges.distinct().withColumns(
-        {"low": version_key("introduced_version"), "high": version_key("fixed_version")}
-    )
+    low = F.when(F.col("introduced_version") != "0", advisory_version_key("introduced_version"))
+    bounds = {"low": low, "high": advisory_version_key("fixed_version")}
+    return ranges.distinct().withColumns(bounds)
 
 
 def _versions_within(bounded: DataFrame, packages: DataFrame) -> DataFrame:
     return (
-        packages.withColumn("version", version_key("package_version"))
+        packages.withColumn("version", advisory_version_key("package_version"))
         .join(bounded, "package_name")
         .where("nvl(low <= version, true) AND nvl(version < high, true)")
     )

@@ -3,7 +3,7 @@ WITH numbered AS {{version_numbers}},
 fixable AS (
     SELECT DISTINCT package_name, low.numbers AS low, high.numbers AS high, fixed_version
     FROM advisory_ranges
-    LEFT JOIN numbered low ON low.version = introduced_version
+    LEFT JOIN numbered low ON low.version = nullif(introduced_version, '0')
     JOIN numbered high ON high.version = fixed_version
     WHERE coalesce(low.numbers < high.numbers, true)
 ),

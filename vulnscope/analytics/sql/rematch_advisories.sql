@@ -7,7 +7,7 @@ covered AS (
     FROM packages
     JOIN advisory_ranges USING (package_name)
     JOIN numbered own ON own.version = package_version
-    LEFT JOIN numbered low ON low.version = introduced_version
+    LEFT JOIN numbered low ON low.version = nullif(introduced_version, '0')
     LEFT JOIN numbered high ON high.version = fixed_version
     WHERE coalesce(low.numbers <= own.numbers, true) AND coalesce(own.numbers < high.numbers, true)
     GROUP BY package_id, vulnerability_name, package_name, package_version

@@ -24,9 +24,21 @@ def version_scheme(column: str) -> Column:
 def version_key(column: str) -> Column:
     """A value that sorts as versions do: by epoch, then part by part with numbers as numbers."""
     version = F.regexp_replace(F.lower(column), r"^v", "")
+    return _key(F.regexp_replace(version, _PRERELEASE, "~$1"), r"[0-9]+|[a-z]+|[-+~]")
+
+
+def advisory_version_key(column: str) -> Column:
+    """A value that sorts as advisory ranges order versions, in which only numbers and tildes count.
+
+    The epoch comes first, and then from left to right a tilde is less than the end, and the end is
+    less than any number. All other characters only separate, so `1.2-r3` equals `1.2.3`.
+    """
+    return _key(F.col(column), r"[0-9]+|~")
+
+
+def _key(version: Column, part_pattern: str) -> Column:
     version = F.when(version.rlike(r"^[0-9]+:"), version).otherwise(F.concat(F.lit("0:"), version))
-    version = F.regexp_replace(version, _PRERELEASE, "~$1")
-    parts = F.regexp_extract_all(version, F.lit(r"[0-9]+|[a-z]+|[-+~]"), 0)
+    parts = F.regexp_extract_all(version, F.lit(part_pattern), 0)
     return F.transform(F.array_append(parts, ""), _part_key)
 
 
