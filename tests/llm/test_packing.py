@@ -5,11 +5,13 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+import sentencepiece
 
 from tests.llm.corpus import with_clashing_columns
-from tests.support import rows
+from tests.support import read_records, rows
 from vulnscope.llm import queries
 from vulnscope.llm.packing import bucket_batches, optimal_boundaries, padded_batches
+from vulnscope.llm.token_counts import tokenizer_file
 
 
 def lengths_table(spark, records):
@@ -93,8 +95,20 @@ def test_padded_batches_give_back_every_token_of_every_row(spark):
     assert padded_batches(docs.limit(0)).isEmpty()
 
 
-def test_the_sample_corpus_is_packed_whole_with_little_padding(spark, sample_dir):
-    tokens, pads = zip(*rows(queries.length_buckets(spark, sample_dir), "n_tokens", "padding"))
-    counts = rows(queries.token_counts(spark, sample_dir), "n_tokens")
-    assert sum(tokens) == sum(count + 1 for (count,) in counts)
-    assert sum(pads) < 0.12 * sum(tokens)
+def test_every_document_comes_back_from_the_batches_of_the_sample_corpus(spark, sample_dir):
+    pieces, pads = [], 0
+    for batch in queries.length_buckets(spark, sample_dir).toArrow().to_pylist():
+        assert len(batch["input_ids"]) * batch["bucket_length"] <= 65_536
+        for ids, length, doc_id, start in zip(*list(batch.values())[2:], strict=True):
+            assert ids[length:] == [queries.PAD_ID] * (batch["bucket_length"] - length)
+            pieces.append((doc_id, start, ids[:length]))
+            pads += len(ids) - length
+
+    recovered = defaultdict(list)
+    for doc_id, start, ids in sorted(pieces):
+        assert start == len(recovered[doc_id])
+        recovered[doc_id] += ids
+    model = sentencepiece.SentencePieceProcessor(tokenizer_file(queries.TOKENIZER))
+    docs = read_records(sample_dir, "documents")
+    assert recovered == {doc["doc_id"]: model.encode(doc["text"], add_eos=True) for doc in docs}
+    assert pads < 0.12 * sum(map(len, recovered.values()))

@@ -1,14 +1,17 @@
 """The corpus pipeline, stage by stage. Its junk and its one credential are made up for the test."""
 
 import re
+from collections import Counter
 
 import pytest
+import sentencepiece
 
 import corpus_pipeline
 from tests.llm.corpus import plan_of, prose, with_clashing_columns
 from tests.support import for_each, rows
 from vulnscope.llm.chat import chat_digests, format_chats
-from vulnscope.llm.queries import read_table, substring_dedup
+from vulnscope.llm.queries import TOKENIZER, read_table, substring_dedup
+from vulnscope.llm.token_counts import tokenizer_file
 from vulnscope.sources.store import StoreError
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -24,6 +27,14 @@ def write_corpus(spark, folder, texts, labels):
     return str(folder)
 
 
+def packed_texts(batches):
+    """How often each id is in the batches with the decoded text of a sequence."""
+    decode = sentencepiece.SentencePieceProcessor(tokenizer_file(TOKENIZER)).decode
+    columns = rows(batches, "batch_id", "doc_ids", "input_ids", "lengths")
+    slots = (slot for _, *batch in columns for slot in zip(*batch))
+    return Counter((doc_id, decode(ids[:length])) for doc_id, ids, length in slots)
+
+
 def test_each_decision_takes_effect(spark, tmp_path):
     texts = {n: " ".join(prose(n, 200)) for n in range(60)}
     texts[5] += " password=correct-horse"
@@ -43,7 +54,7 @@ def test_each_decision_takes_effect(spark, tmp_path):
     assert docs.where("n_chars != length(text)").isEmpty()
     sizes = dict(rows(docs.groupBy("source").count()))
     assert sizes == pytest.approx({"blogs": 30, "forums": 30}, abs=1)
-    assert rows(corpus_pipeline.run(spark, folder), "doc_id") == rows(docs, "doc_id")
+    assert packed_texts(corpus_pipeline.run(spark, folder)) == Counter(after["mixing"])
 
 
 def test_every_stage_takes_odd_rows(spark, tmp_path):
@@ -56,8 +67,14 @@ def test_every_stage_takes_odd_rows(spark, tmp_path):
     everything = rows(docs, *corpus_pipeline.DOCUMENT_COLUMNS)
     assert kept["quality"] == kept["secrets"] == kept["mixing"] == everything
     assert kept["near_duplicates"] == [row for row in dict.fromkeys(everything) if row[0] != 2]
-    copies = {row[:2] for row in kept["packing"]}
-    assert copies == {(1, 0), (2, 0), (3, 0), (3, 1), (4, 0), (None, 0)}
+    packed = packed_texts(results[-1])
+    assert sum(n * text.count("long") for (_, text), n in packed.items()) == 100_000
+    short = {row: n for row, n in packed.items() if row[0] != 4}
+    assert short == {(1, ""): 1, (2, ""): 1, (3, "twice"): 2, (None, "no id"): 1}
+
+    labelled = write_corpus(spark, tmp_path / "labelled", {}, [(1, 0), (2, 0), (3, 1), (4, 0)])
+    good = Counter(rows(STAGES["quality"](spark, docs, labelled), "doc_id"))
+    assert good[3,] in (0, 2) and good[1,] == good[2,] == 0
 
 
 def test_publishing_goes_on_after_the_last_whole_stage(spark, tmp_path, monkeypatch):
@@ -75,7 +92,8 @@ def test_publishing_goes_on_after_the_last_whole_stage(spark, tmp_path, monkeypa
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [first, ("packing", STAGES["packing"])])
     written = corpus_pipeline.publish(spark, folder, output)
-    assert [rows(spark.read.parquet(path), "doc_id") for path in written.values()] == [[(2,)]] * 2
+    assert rows(spark.read.parquet(written["first"]), "doc_id") == [(2,)]
+    assert packed_texts(spark.read.parquet(written["packing"])) == {(2, "b"): 1}
     assert corpus_pipeline.publish(spark, folder, output) == written
     assert begun.count("doc_id = 2") == 1 and spark.conf.get(setting, None) is None
     with pytest.raises(StoreError):

@@ -3,6 +3,7 @@
 import random
 from pathlib import Path
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tests.support import rows
 from vulnscope.llm import queries, token_counts
 from vulnscope.llm.arrays import balanced_slices
 from vulnscope.llm.token_counts import count_tokens, tokenizer_file
+from vulnscope.llm.token_ids import encode_tokens
 
 FILES = ["piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json", "byte_bpe_50k.tiktoken"]
 ODD_PIECES = [" ", " ", "  ", "\n", "\r\n", "\t", "▁", ".", ",", "'s", "12", "<s>", "<|endoftext|>"]
@@ -24,7 +26,7 @@ def encoder(name):
 
 
 @pytest.mark.parametrize("name", FILES)
-def test_splitting_never_changes_a_count(spark, name):
+def test_splitting_never_changes_a_count_or_an_id(spark, name):
     rng = random.Random(4)
     pieces = ODD_PIECES + prose(0, 20)
     texts = ["".join(rng.choices(pieces, k=rng.randrange(90))) for _ in range(200)]
@@ -32,6 +34,15 @@ def test_splitting_never_changes_a_count(spark, name):
     docs = documents(spark, enumerate(texts)).coalesce(2)
     counted = count_tokens(docs, tokenizer_file(name), batch_bytes=300, piece_chars=3)
     assert rows(counted, "doc_id", "n_tokens") == list(enumerate(encoder(name).lengths(texts)))
+    encoded = encode_tokens(docs, tokenizer_file(name), batch_bytes=300, piece_chars=3)
+    ids = [np.frombuffer(ids, "<u2").tolist() for _, ids in rows(encoded, "doc_id", "token_ids")]
+    assert ids == encoder(name).ids(texts)
+
+
+def test_ids_that_do_not_fit_their_bytes_are_an_error(spark):
+    encoded = encode_tokens(documents(spark, {1: "hello"}), tokenizer_file(FILES[0]), token_bytes=1)
+    with pytest.raises(Exception, match="do not fit in 1 bytes"):
+        encoded.collect()
 
 
 @pytest.mark.parametrize("separator", [" ", ""])

@@ -1,15 +1,16 @@
 """Training batches with the least padding that a given number of length buckets allows."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vulnscope.llm.arrays import offsets_of
-from vulnscope.operators.ordering import with_position
-from vulnscope.operators.placement import splittable
-from vulnscope.session import materialize
+from vulnscope.llm.arrays import offsets_of, unpack_bytes
+from vulnscope.operators.ordering import with_position, with_running
+from vulnscope.operators.placement import lookup_table
+from vulnscope.session import materialize, stage
 
 
 def bucket_batches(
@@ -31,7 +32,8 @@ def bucket_batches(
     Returns a row per sequence: `doc_id`, `copy`, `token_start`, `n_tokens`, `bucket_length`,
     `padding`, `batch_id` (from 0, without gaps) and its `slot` in the batch. Rows with the same id
     and length, as epochs make them, are told apart by `copy`. A null id is an id like any other. A
-    length that is null or below 1 gives no sequence. Other columns are not read.
+    length that is null or below 1 gives no sequence, so an empty table gives none. Other columns
+    are not read.
     """
     if not 0 < max_length <= batch_tokens:
         raise ValueError("A batch must hold at least one sequence of the greatest length")
@@ -80,47 +82,71 @@ def padded_batches(
     max_length: int = 4096,
     id_column: str = "doc_id",
     tokens_column: str = "token_ids",
+    token_bytes: int | None = None,
     **options,
 ) -> DataFrame:
-    """Fill the batches of `bucket_batches`, which takes the `options`, from arrays of token ids.
+    """Fill the batches of `bucket_batches`, which takes the `options`, with token ids.
 
-    Returns a row per batch: `batch_id`, `bucket_length` and, slot by slot, the `input_ids` padded
-    with `pad_id`, their unpadded `lengths`, their `doc_ids` and their `token_starts`. Documents
-    are cut before they are shuffled, and no group is larger than one batch.
+    The ids are arrays or, with `token_bytes`, packed as `encode_tokens` packs them, in which form
+    they then stay until their batch is complete. Returns a row per batch: `batch_id`,
+    `bucket_length` and, slot by slot, the `input_ids` padded with `pad_id`, their unpadded
+    `lengths`, their `doc_ids` and their `token_starts`.
+
+    `docs` is computed once. The batches are laid out from the lengths alone, documents are cut
+    before they are shuffled, and no group is larger than one batch.
 
     A repeated row is packed as often as it occurs, and rows that share an id, null too, keep their
-    own tokens. A null or empty array gives no sequence, and a null token stays in its place. Other
-    columns are not read.
+    own tokens. A null or empty value gives no sequence, so an empty table gives no batch. A null
+    token stays in its place. Other columns are not read.
     """
-    doc_id, tokens = F.col(id_column), F.col(tokens_column)
-    # Spark's hash skips null elements, so their places are hashed as well.
-    content = F.xxhash64(tokens, F.transform(tokens, F.isnull))
-    identity = F.struct(doc_id.alias("id"), content.alias("content"))
-    rows = docs.select(identity.alias("doc_id"), tokens.alias("tokens"))
-    rows = rows.withColumn("n_tokens", F.array_size("tokens").cast("bigint")).where("n_tokens > 0")
-
-    key = ["doc_id", "token_start"]
-    pieces = (
-        rows.withColumn("token_start", _count_up_to("n_tokens", max_length))
-        .select(*key, F.slice("tokens", F.col("token_start") + 1, max_length).alias("tokens"))
-        .dropDuplicates(key)
+    tokens, step = F.col("tokens"), token_bytes or 1
+    if token_bytes:
+        size, content, piece = F.length(tokens), F.xxhash64(tokens), F.substring
+    else:
+        # Spark's hash skips null elements, so their places are hashed as well.
+        content = F.xxhash64(tokens, F.transform(tokens, F.isnull))
+        size, piece = F.array_size(tokens), F.slice
+    rows = stage(
+        docs.select(F.col(id_column).alias("id"), F.col(tokens_column).alias("tokens")).select(
+            F.struct("id", content.alias("content")).alias("doc_id"),
+            F.floor(size / step).alias("n_tokens"),
+            F.monotonically_increasing_id().alias("row"),
+            tokens,
+        ),
+        "tokens",
+    ).where("n_tokens > 0")
+
+    # Equal rows are interchangeable, so the order in which they were stored changes no batch.
+    copies = with_running(rows.select("doc_id", "row"), ["doc_id"], ["row"], F.sum, nth=F.lit(1))
+    layout = bucket_batches(rows, max_length, **options).join(
+        copies.selectExpr("doc_id", "nth - 1 AS copy", "row"), ["doc_id", "copy"]
     )
-    pads = F.array_repeat(F.lit(pad_id), F.col("padding").cast("int"))
+    pieces = rows.select("row", _count_up_to("n_tokens", max_length).alias("token_start"), tokens)
     fields = {
-        "input_ids": F.concat("tokens", pads),
+        "input_ids": tokens,
         "lengths": F.col("n_tokens"),
         "doc_ids": F.col("doc_id.id"),
         "token_starts": F.col("token_start"),
     }
     sequence = F.struct("slot", *[value.alias(name) for name, value in fields.items()])
-    return (
-        bucket_batches(rows, max_length, **options)
-        .join(splittable(pieces, *key), key)
+    own_tokens = piece(tokens, F.col("token_start") * step + 1, max_length * step)
+    batches = (
+        pieces.withColumn("tokens", own_tokens)
+        .join(lookup_table(layout.drop("copy", "padding")), ["row", "token_start"])
+        .repartition("batch_id")
         .groupBy("batch_id", "bucket_length")
         .agg(F.sort_array(F.collect_list(sequence)).alias("slots"))
         .select("batch_id", "bucket_length", *[f"slots.{name}" for name in fields])
     )
 
+    def padded(ids: Column) -> Column:
+        missing = F.col("bucket_length") - F.size(ids)
+        return F.concat(ids, F.array_repeat(F.lit(pad_id), missing.cast("int")))
+
+    if token_bytes:
+        return _unpacked(batches, pad_id, token_bytes)
+    return batches.withColumn("input_ids", F.transform("input_ids", padded))
+
 
 def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
     """The ascending upper lengths of at most `buckets` buckets that pad these sequences least.
@@ -149,6 +175,23 @@ def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
     return bounds[::-1]
 
 
+def _unpacked(batches: DataFrame, pad_id: int, token_bytes: int) -> DataFrame:
+    """Turn the packed `input_ids` of each batch into a padded matrix."""
+
+    def fill(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (chunk.slice(row, 1) for chunk in chunks for row in range(len(chunk))):
+            packed, offsets = unpack_bytes(batch["input_ids"].flatten())
+            lengths, width = np.diff(offsets) // token_bytes, batch["bucket_length"][0].as_py()
+            matrix = np.full((len(lengths), width), pad_id, np.int32)
+            matrix[np.arange(width) < lengths[:, None]] = packed.view(f"<u{token_bytes}")
+            slots = pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, width), matrix.ravel())
+            filled = pa.ListArray.from_arrays([0, len(slots)], slots)
+            yield batch.set_column(batch.schema.get_field_index("input_ids"), "input_ids", filled)
+
+    types = dict(batches.dtypes) | {"input_ids": "array<array<int>>"}
+    return batches.mapInArrow(fill, ", ".join(map(" ".join, types.items())))
+
+
 def _count_up_to(limit: str, step: int) -> Column:
     """One row for each multiple of `step` below a column."""
     return F.explode(F.sequence(F.lit(0), F.col(limit) - 1, F.lit(step)))

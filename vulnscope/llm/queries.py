@@ -14,14 +14,18 @@ from vulnscope.llm.maxscore import quantize, top_inner_products
 from vulnscope.llm.mixing import Level, mix_sources
 from vulnscope.llm.multiprobe import nearest_neighbours
 from vulnscope.llm.near_duplicates import near_duplicate_classes
-from vulnscope.llm.packing import bucket_batches
+from vulnscope.llm.packing import padded_batches
 from vulnscope.llm.quality import fit_quality_model, score_quality
 from vulnscope.llm.randomness import fit_randomness_model, labelled_samples
 from vulnscope.llm.secret_scan import RULE_KINDS, find_secrets
 from vulnscope.llm.substrings import remove_repeated_passages
 from vulnscope.llm.token_counts import count_tokens, tokenizer_file
+from vulnscope.llm.token_ids import encode_tokens
 
+# The tokenizer, the ids of its unknown and end tokens, and the bytes that hold any of its ids.
 TOKENIZER = "piece_bpe_32k.model"
+PAD_ID, END_ID, TOKEN_BYTES = 0, 2, 2
+
 CONTEXT_TOKENS = 4096
 RESAMPLING_SEED = 2024
 
@@ -99,7 +103,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def length_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bucket, batch and slot of every training sequence of the documents."""
+    """All tokens of the documents, as padded training batches of sequences of like length."""
     return packed(read_table(spark, data_dir, "documents"))
 
 
@@ -150,9 +154,9 @@ def mixed(docs: DataFrame) -> DataFrame:
 
 def packed(docs: DataFrame) -> DataFrame:
     """Batch the tokens of each document, followed by one that marks its end."""
-    counted = count_tokens(docs.select("doc_id", "text"), tokenizer_file(TOKENIZER))
-    ended = counted.withColumn("n_tokens", F.col("n_tokens") + 1)
-    return bucket_batches(ended, max_length=CONTEXT_TOKENS)
+    texts = docs.select("doc_id", "text")
+    encoded = encode_tokens(texts, tokenizer_file(TOKENIZER), END_ID, TOKEN_BYTES)
+    return padded_batches(encoded, PAD_ID, CONTEXT_TOKENS, token_bytes=TOKEN_BYTES)
 
 
 def _is_held_out() -> Column:

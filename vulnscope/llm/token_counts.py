@@ -7,7 +7,8 @@ can span the cut, and the pieces are encoded in batches of about equal size in b
 import base64
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -27,6 +28,9 @@ _RANK_FILE_PATTERN = (
 _WORD_END = re.compile(r"(?<=[^\W_])[ \n,.。，]")
 _CONTEXT_CHARS = 64
 
+# A text that any normalisation of spaces, case or Unicode would change.
+_UNNORMAL = " A\u00a0\ufb01\t "
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in `folder`, by default the one that TOKENIZER_DIR names."""
@@ -46,17 +50,14 @@ def count_tokens(
     read once and sent along with the job. Texts over `piece_chars` are split at the next safe
     boundary; a stretch without one is encoded whole. There is no shuffle.
 
-    Rows are independent, and every row and other column stays. A null or empty text has 0 tokens,
-    and bytes that are not UTF-8 count as replacement characters.
+    Rows are independent, and every row and other column stays, so no rows give no rows. A null or
+    empty text has 0 tokens, and bytes that are not UTF-8 count as replacement characters.
     """
-    path = Path(tokenizer_path)
-    if path.suffix not in _ENCODERS:
-        raise ValueError(f"A tokenizer file ends in one of {', '.join(_ENCODERS)}")
-    load, vocabulary = _ENCODERS[path.suffix], path.read_bytes()
+    load = encoder_loader(tokenizer_path)
 
     @F.arrow_udf("bigint")
     def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = load(vocabulary)
+        encoder = load()
         for texts in batches:
             counts = np.zeros(len(texts), np.int64)
             for rows in balanced_slices(pc.binary_length(texts).to_numpy(), batch_bytes):
@@ -67,12 +68,39 @@ def count_tokens(
     return docs.withColumn("n_tokens", token_count(text_or_empty(text_column).cast("binary")))
 
 
-class _Encoder:
-    """Counts through a tokenizer library, which subclasses supply as `lengths`."""
+def encoder_loader(tokenizer_path: str) -> Callable[[], "Encoder"]:
+    """A function that carries the content of a tokenizer file to a task and loads it there."""
+    path = Path(tokenizer_path)
+    if path.suffix not in _ENCODERS:
+        raise ValueError(f"A tokenizer file ends in one of {', '.join(_ENCODERS)}")
+    return partial(_ENCODERS[path.suffix], path.read_bytes())
+
+
+class Encoder:
+    """Counts and encodes through a tokenizer library, which subclasses supply as `ids`."""
+
+    # Whether the ids of two texts joined by a space are those of the first and then the second.
+    stops_at_spaces = False
+
+    def ids(self, texts: list[str]) -> list[list[int]]:
+        """The tokens of each text, encoded whole."""
+        raise NotImplementedError
 
     def lengths(self, texts: list[str]) -> list[int]:
         """The number of tokens of each text, encoded whole."""
-        raise NotImplementedError
+        return list(map(len, self.ids(texts)))
+
+    def encode(self, texts: list[str], piece_chars: int) -> list[list[int]]:
+        """The tokens of each text, a long one encoded piece by piece."""
+        encoded = self.ids([text if len(text) <= piece_chars else "" for text in texts])
+        for text, ids in zip(texts, encoded):
+            if len(text) > piece_chars:
+                overlap = 0
+                for piece, sign in self._terms(text, piece_chars, self._keeps_ids):
+                    (own,) = self.ids([piece])
+                    ids += own[overlap:] if sign > 0 else []
+                    overlap = len(own)
+        return encoded
 
     def boundaries(self, text: str, start: int) -> Iterator[int]:
         """Positions from `start` on that the tokenizer should not merge across."""
@@ -80,14 +108,16 @@ class _Encoder:
 
     def count(self, texts: list[str], batch_bytes: int, piece_chars: int) -> np.ndarray:
         """The number of tokens of each text, encoded piece by piece."""
-        split = enumerate(self._terms(text, piece_chars) for text in texts)
+        split = enumerate(self._terms(text, piece_chars, self._keeps_count) for text in texts)
         rows, pieces, signs = zip(*[(row, *term) for row, terms in split for term in terms])
         lengths = np.zeros(len(pieces), np.int64)
         for batch in balanced_slices([len(piece.encode()) for piece in pieces], batch_bytes):
             lengths[batch] = self.lengths(list(pieces[batch]))
         return np.bincount(rows, lengths * signs).astype(np.int64)
 
-    def _terms(self, text: str, piece_chars: int) -> Iterator[tuple[str, int]]:
+    def _terms(
+        self, text: str, piece_chars: int, is_safe: Callable[[list[str]], bool]
+    ) -> Iterator[tuple[str, int]]:
         """Pieces with signs, whose signed token counts add up to that of the text.
 
         Tokenizers treat the start of a text specially. So a later piece is encoded together with
@@ -96,7 +126,7 @@ class _Encoder:
         start = 0
         while start + piece_chars < len(text):
             cuts = self.boundaries(text, start + piece_chars + 1)
-            cut = next((cut for cut in cuts if self._is_safe(text, cut)), None)
+            cut = next((cut for cut in cuts if is_safe(_trials(text, cut))), None)
             if cut is None:
                 break
             yield text[start:cut], 1
@@ -104,24 +134,37 @@ class _Encoder:
             yield text[start], -1
         yield text[start:], 1
 
-    def _is_safe(self, text: str, cut: int) -> bool:
-        """Try the cut on its surroundings, which exposes normalisers and special strings."""
-        left, right = text[max(cut - _CONTEXT_CHARS, 0) : cut], text[cut : cut + _CONTEXT_CHARS]
-        trials = [left + right, left, left[-1] + right, left[-1]]
+    def _keeps_count(self, trials: list[str]) -> bool:
         whole, before, after, overlap = self.lengths(trials)
         return whole == before + after - overlap
 
+    def _keeps_ids(self, trials: list[str]) -> bool:
+        whole, before, after, overlap = self.ids(trials)
+        return whole == before + after[len(overlap) :]
+
+
+def _trials(text: str, cut: int) -> list[str]:
+    """The surroundings of a cut, whole and split, which expose normalisers and special strings."""
+    left, right = text[max(cut - _CONTEXT_CHARS, 0) : cut], text[cut : cut + _CONTEXT_CHARS]
+    return [left + right, left, left[-1] + right, left[-1]]
 
-class _SentencePiece(_Encoder):
+
+class _SentencePiece(Encoder):
     def __init__(self, vocabulary: bytes):
         import sentencepiece
 
         self.model = model = sentencepiece.SentencePieceProcessor(model_proto=vocabulary)
         pieces = (model.id_to_piece(i) for i in range(model.vocab_size()) if not model.is_byte(i))
         self.joined = {a + b for piece in pieces for a, b in pairwise(piece)}
+        both, first, second = self.ids([f"a {_UNNORMAL}", "a", _UNNORMAL])
+        self.stops_at_spaces = (
+            all(pair[0] == "▁" for pair in self.joined if pair[1] == "▁")
+            and both == first + second
+            and model.decode(both) == f"a {_UNNORMAL}"
+        )
 
-    def lengths(self, texts: list[str]) -> list[int]:
-        return [len(ids) for ids in self.model.encode(texts, num_threads=1)]
+    def ids(self, texts: list[str]) -> list[list[int]]:
+        return self.model.encode(texts, num_threads=1)
 
     def boundaries(self, text: str, start: int) -> Iterator[int]:
         """Positions between two characters that are neighbours in no piece of the vocabulary."""
@@ -130,7 +173,7 @@ class _SentencePiece(_Encoder):
                 yield cut
 
 
-class _TokenizerJson(_Encoder):
+class _TokenizerJson(Encoder):
     def __init__(self, vocabulary: bytes):
         import tokenizers
 
@@ -140,11 +183,14 @@ class _TokenizerJson(_Encoder):
         self.model.no_truncation()
         self.model.no_padding()
 
+    def ids(self, texts: list[str]) -> list[list[int]]:
+        return [each.ids for each in self.model.encode_batch_fast(texts, add_special_tokens=False)]
+
     def lengths(self, texts: list[str]) -> list[int]:
         return [len(ids) for ids in self.model.encode_batch_fast(texts, add_special_tokens=False)]
 
 
-class _RankFile(_Encoder):
+class _RankFile(Encoder):
     def __init__(self, vocabulary: bytes):
         import tiktoken
 
@@ -154,8 +200,8 @@ class _RankFile(_Encoder):
             "ranks", pat_str=_RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
 
-    def lengths(self, texts: list[str]) -> list[int]:
-        return [len(self.model.encode_ordinary(text)) for text in texts]
+    def ids(self, texts: list[str]) -> list[list[int]]:
+        return list(map(self.model.encode_ordinary, texts))
 
 
 _ENCODERS = {".model": _SentencePiece, ".json": _TokenizerJson, ".tiktoken": _RankFile}
