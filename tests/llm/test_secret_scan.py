@@ -1,9 +1,11 @@
 """Secret scans. Every credential here is made up for the tests."""
 
+import hashlib
 import math
 import random
 import re
 import string
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +48,11 @@ def scan(spark, model, texts):
     return [[tuple(secret) for secret in row.secrets] for row in found.collect()]
 
 
+def redacted(spark, model, texts):
+    found = find_secrets(documents(spark, enumerate(texts)), model)
+    return [text for (text,) in found.select(redact(F.col("text"), F.col("secrets"))).collect()]
+
+
 def test_rules_equal_plain_regular_expressions(spark, model):
     rng = random.Random(2)
     pieces = ["Token", "secret", "API_KEY", "passwd", "=", " : ", '"', "AKIA", "ZQ7" * 4, HEX[:16]]
@@ -72,11 +79,44 @@ def test_the_model_finds_keys_that_no_rule_knows(spark, model, alphabet):
     assert scan(spark, model, texts).count([("random", 6, 34)]) >= 190
 
 
+@pytest.mark.parametrize("extra", ["", "-_"])
+def test_keys_are_found_inside_paths_and_prefixed_names(spark, model, extra):
+    rng = random.Random(5)
+    alphabet = string.ascii_letters + string.digits + extra
+    keys = ["".join(rng.choices(alphabet, k=24)) for _ in range(200)]
+    settings = [
+        "https://hooks.example.com/services/incoming/webhook/notifications/{0}",
+        "https://example.com/download/{0}/reports/quarterly-summary/attachments/{0}/view",
+        "production_payment_service_live_{0}",
+        "defaultConnectionPoolAccessString{0}",
+    ]
+    texts = [setting.format(key) for setting in settings for key in keys]
+    hidden = [
+        all(key[start : start + 8] not in text for start in range(17))
+        for key, text in zip(keys * len(settings), redacted(spark, model, texts))
+    ]
+    assert all(sum(hidden[n : n + 200]) >= 190 for n in range(0, len(texts), 200))
+
+
+def test_only_the_key_of_a_long_path_is_redacted(spark, model):
+    path = "https://example.com/services/incoming/notifications/%s/delivery/status"
+    assert redacted(spark, model, [path % "Zq7Xk2Lp9Vw4Hj8Rt3Nb6Ym1"]) == [path % "[SECRET]"]
+
+
+def test_a_uuid_is_a_secret_only_if_it_is_assigned_to_one(spark, model):
+    rng = random.Random(6)
+    ids = [str(uuid.UUID(bytes=rng.randbytes(16))) for _ in range(100)]
+    texts = [text for n in ids for text in (n, n.upper(), f"https://example.com/orders/{n}/items")]
+    assert redacted(spark, model, [*texts, f"token={ids[0]}"]) == [*texts, "token=[SECRET]"]
+
+
 def test_ordinary_identifiers_are_left_alone(spark, model):
     names = """
         getElementsByTagName MAX_RETRY_ATTEMPTS internationalization src/main/resources/static
         AbstractSingletonProxyFactoryBean read_committed_snapshot content-security-policy
         4000123412341234 2024-01-15-release-notes test_parse_float64_column aaaaaaaaaaaaaaaaaaag
+        /usr/lib/x86_64-linux-gnu/libssl sha256WithRSAEncryption api/v2/users/1234567/settings
+        com/questions/11227809/why-is-processing-a-sorted-array-faster ----------------____
     """.split() + ["".join(prose(seed, 6)) for seed in range(100, 200)]
     assert [name for name, spans in zip(names, scan(spark, model, names)) if spans] == []
 
@@ -94,13 +134,13 @@ def test_the_ratio_comes_from_the_labelled_samples(spark):
 def test_redaction_merges_overlaps_and_leaves_nothing_to_find(spark, model):
     texts = [f'\U0001f433 token = "x.{HEX}.y" and {HEX}', f"{HEX} é", "clean", "", None]
     found = find_secrets(documents(spark, enumerate(texts)), model)
-    redacted = found.withColumn("text", redact(F.col("text"), F.col("secrets")))
-    assert [row.text for row in redacted.collect()] == [
+    clean = found.withColumn("text", redact(F.col("text"), F.col("secrets")))
+    assert [row.text for row in clean.collect()] == [
         '\U0001f433 token = "[SECRET]" and [SECRET]',
         "[SECRET] é",
         *texts[2:],
     ]
-    assert find_secrets(redacted, model).where("size(secrets) > 0").isEmpty()
+    assert find_secrets(clean, model).where("size(secrets) > 0").isEmpty()
 
 
 def test_a_very_long_text_is_scanned_to_its_end(spark, model):
@@ -117,8 +157,13 @@ def test_repeated_rows_other_columns_and_empty_tables(spark, model):
 
 
 def test_the_sample_corpus_has_the_spans_of_the_rules_and_no_false_alarm(spark, sample_dir):
-    texts = dict(rows(queries.read_table(spark, sample_dir, "documents"), "doc_id", "text"))
-    assert dict(rows(queries.secret_scan(spark, sample_dir), "doc_id", "spans")) == {
-        doc_id: ",".join("%s:%d:%d" % span for span in rule_spans(text))
-        for doc_id, text in texts.items()
-    }
+    def expected(doc_id, text):
+        spans = rule_spans(text)
+        counts = [sum(found == kind for found, *_ in spans) for kind, *_ in RULES]
+        listed = ",".join("%s:%d:%d" % span for span in spans)
+        return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
+
+    docs = rows(queries.read_table(spark, sample_dir, "documents"), "doc_id", "text")
+    result = queries.secret_scan(spark, sample_dir)
+    assert result.columns == ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans"]
+    assert rows(result) == [expected(*doc) for doc in docs]

@@ -45,8 +45,21 @@ class RandomnessModel:
 
     def log_likelihood_ratio(self, token: Column) -> Column:
         """ln P(token | random) - ln P(token | ordinary)."""
+        return F.aggregate(self._per_character(token), F.lit(0.0), lambda total, own: total + own)
+
+    def best_log_ratio(self, token: Column, shortest: int = 0) -> Column:
+        """The highest ratio of a stretch that stays positive for at least `shortest` characters."""
+
+        def extend(state: Column, own: Column) -> Column:
+            total = F.greatest(state[0] + own, F.lit(0.0))
+            length = F.when(total > 0, state[1] + 1).otherwise(0.0)
+            return F.array(total, length, F.greatest(state[2], F.when(length >= shortest, total)))
+
+        return F.aggregate(self._per_character(token), F.lit([0.0] * 3), extend)[2]
+
+    def _per_character(self, token: Column) -> Column:
         table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
-        return F.aggregate(_steps(token), F.lit(0.0), lambda total, step: total + table[step])
+        return F.transform(_steps(token), lambda step: table[step])
 
 
 def fit_randomness_model(samples: DataFrame) -> RandomnessModel:

@@ -3,7 +3,9 @@
 A scan is one narrow pass of built-in Spark expressions, without a shuffle.
 """
 
+import math
 import re
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +27,16 @@ _HEXADECIMAL = "[0123456789abcdef]{32,}"
 _SHORTEST_VALUE = 8
 
 # What the model is asked about. Java tests listed characters several times faster than ranges.
-_CANDIDATE = f"[{re.escape(ALPHABET)}]{{16,}}"
+_SHORTEST_KEY = 16
+_CANDIDATE = f"[{re.escape(ALPHABET)}]{{{_SHORTEST_KEY},}}"
+
+# A part of a path or of a compound name, with the separators before it.
+_SEPARATORS = "/_-"
+_PART = f"[{_SEPARATORS}]+[^{_SEPARATORS}]*|[^{_SEPARATORS}]+"
+
+_UUID_GROUPS = (8, 4, 4, 4, 12)
+_UUID = "-".join(f"[{string.hexdigits}]{{{digits}}}" for digits in _UUID_GROUPS)
+_UUID_BLANK = " ".join(" " * digits for digits in _UUID_GROUPS)
 
 
 def find_secrets(
@@ -33,6 +44,7 @@ def find_secrets(
     model: RandomnessModel,
     min_log_ratio: float = 12.0,
     min_log_ratio_per_char: float = 0.4,
+    min_stretch_log_ratio: float = 24.0,
     text_column: str = "text",
 ) -> DataFrame:
     """Add, or replace, `secrets`: an array of `kind`, `start` and `end`, by start and then kind.
@@ -45,24 +57,46 @@ def find_secrets(
     - `random`: 16 or more key characters that no span above covers and whose log-likelihood ratio
       reaches both thresholds. The model only ever adds spans.
 
-    Rows are independent, and every row and other column stays. A null or empty text has no secrets.
+    Where a run of key characters is not random as a whole, as in a path or a prefixed name, its
+    highest-scoring stretches between `/`, `_` and `-` are judged instead. They are the best of
+    many, so they must reach `min_stretch_log_ratio`. A UUID names things in public, so it is a
+    secret only if it is assigned to one.
+
+    Rows are independent, and every row and other column stays, so no rows give no rows. A null or
+    empty text has no secrets, and a text of any length is scanned to its end.
     """
     text = text_or_empty(text_column)
 
-    def value_length(match: Column) -> Column:
-        length = F.length(F.regexp_extract(match, _ASSIGNMENT, 2))
-        return F.when(length >= _SHORTEST_VALUE, length)
+    def whole(match: Column) -> Column:
+        return F.array(span(F.lit(0), F.length(match)))
+
+    def value(match: Column) -> Column:
+        length, end = F.length(F.regexp_extract(match, _ASSIGNMENT, 2)), F.length(match)
+        return F.when(length >= _SHORTEST_VALUE, F.array(span(end - length, end)))
+
+    def is_key(log_ratio: Column, length: Column, least: float = min_stretch_log_ratio) -> Column:
+        needed = F.greatest(F.lit(least), length * min_log_ratio_per_char)
+        return (length >= _SHORTEST_KEY) & (log_ratio >= needed)
 
-    def length_if_random(match: Column) -> Column:
-        needed = F.greatest(F.lit(min_log_ratio), F.length(match) * min_log_ratio_per_char)
-        return F.when(model.log_likelihood_ratio(match) >= needed, F.length(match))
+    def part_score(part: Column) -> Column:
+        """Words that run straight into a key do not count against it."""
+        stretch = model.best_log_ratio(part, _SHORTEST_KEY)
+        of_key = let(stretch, lambda best: F.when(best >= min_stretch_log_ratio, best))
+        return F.coalesce(of_key, model.log_likelihood_ratio(part))
+
+    def keys(match: Column) -> Column:
+        is_random = is_key(model.log_likelihood_ratio(match), F.length(match), min_log_ratio)
+        within = _best_stretches(match, part_score, is_key, tolerance=min_log_ratio)
+        could_hold_one = model.best_log_ratio(match) >= min_stretch_log_ratio
+        return F.when(is_random, whole(match)).when(could_hold_one, within)
 
     assigning = F.when(text.contains(":") | text.contains("="), text).otherwise("")
+    blanked = F.when(text.contains("-"), F.regexp_replace(text, _UUID, _UUID_BLANK)).otherwise(text)
     found = F.concat(
-        _spans(assigning, "assign", _ASSIGNMENT, value_length),
-        _spans(text, "access", _ACCESS_KEY, F.length),
-        _spans(text, "hex", _HEXADECIMAL, F.length),
-        _spans(text, MODEL_KIND, _CANDIDATE, length_if_random),
+        _spans(assigning, "assign", _ASSIGNMENT, value),
+        _spans(text, "access", _ACCESS_KEY, whole),
+        _spans(text, "hex", _HEXADECIMAL, whole),
+        let(blanked, lambda rest: _spans(rest, MODEL_KIND, _CANDIDATE, keys)),
     )
     return docs.withColumn("secrets", let(F.sort_array(found), _without_covered_guesses))
 
@@ -79,25 +113,70 @@ def redact(text: Column, secrets: Column, placeholder: str = "[SECRET]") -> Colu
     return F.when(F.size(secrets) > 0, F.array_join(remains, placeholder)).otherwise(text)
 
 
-def _spans(
-    text: Column, kind: str, pattern: str, secret_length: Callable[[Column], Column]
-) -> Column:
-    """The last `secret_length` characters of each match of a pattern; null drops the match."""
+def _spans(text: Column, kind: str, pattern: str, within: Callable[[Column], Column]) -> Column:
+    """The secrets that lie `within` each match of a pattern: spans from its start on, or null."""
 
-    def secret(match: Column, end: Column) -> Column:
-        start, rank = end - secret_length(match), F.lit(_KINDS.index(kind))
-        return F.struct(start.alias("start"), rank.alias("rank"), end.alias("end"))
+    def secrets(match: Column, end: Column) -> Column:
+        def moved(inner: Column, offset: Column) -> Column:
+            ends = {side: (inner[side] + offset).alias(side) for side in ("start", "end")}
+            return F.struct(ends["start"], F.lit(_KINDS.index(kind)).alias("rank"), ends["end"])
+
+        inner = within(match)
+        return let(end - F.length(match), lambda at: F.transform(inner, lambda s: moved(s, at)))
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        located = F.zip_with(matches, running(strides), secret)
-        kept = F.filter(located, lambda found: found["start"].isNotNull())
-        return F.when(F.size(matches) > 0, kept).otherwise(F.array())
+        located = F.flatten(F.array_compact(F.zip_with(matches, running(strides), secrets)))
+        return F.when(F.size(matches) > 0, located).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
+def _best_stretches(
+    match: Column,
+    score: Callable[[Column], Column],
+    is_key: Callable[[Column, Column], Column],
+    tolerance: float,
+) -> Column:
+    """The spans of the highest-scoring runs of parts of a match, if they are keys, in one pass.
+
+    A run ends at its peak once its sum has fallen to zero, or by `tolerance` from that peak.
+    """
+
+    def described(part: Column) -> Column:
+        bare = F.ltrim(part, F.lit(_SEPARATORS))
+        length = F.length(part)
+        return _fields(length=length, lead=length - F.length(bare), score=score(bare))
+
+    def afresh(at: Column, found: Column) -> Column:
+        return _fields(at=at, start=at, end=at, total=F.lit(0.0), peak=F.lit(0.0), found=found)
+
+    def step(run: Column, part: Column) -> Column:
+        at, total = run["at"] + part["length"], run["total"] + part["score"]
+        with_run = F.concat(run["found"], F.array(span(run["start"], run["end"])))
+        found = F.when(is_key(run["peak"], run["end"] - run["start"]), with_run)
+        longer = _fields(
+            at=at,
+            start=F.when(run["total"] > 0, run["start"]).otherwise(run["at"] + part["lead"]),
+            end=F.when(total > run["peak"], at).otherwise(run["end"]),
+            total=total,
+            peak=F.greatest(total, run["peak"]),
+            found=run["found"],
+        )
+        is_over = total <= F.greatest(F.lit(0.0), run["peak"] - tolerance)
+        return F.when(is_over, afresh(at, found.otherwise(run["found"]))).otherwise(longer)
+
+    parts = F.transform(F.regexp_extract_all(match, F.lit(_PART), 0), described)
+    end = _fields(length=F.lit(0), lead=F.lit(0), score=F.lit(-math.inf))
+    start = afresh(F.lit(0), F.array().cast("array<struct<start: int, end: int>>"))
+    return F.aggregate(F.concat(parts, F.array(end)), start, step)["found"]
+
+
+def _fields(**values: Column) -> Column:
+    return F.struct(*[value.alias(name) for name, value in values.items()])
+
+
 def _without_covered_guesses(ordered: Column) -> Column:
     """Name the kinds, and drop each span of the model that lies within an earlier span."""
     kinds = F.array(*map(F.lit, _KINDS))
