@@ -6,6 +6,7 @@ coordinate descent (Hsieh et al., "A Dual Coordinate Descent Method for Large-sc
 2008).
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from vulnscope.llm.arrays import balanced_slices, mix, pack_bytes
 from vulnscope.llm.expressions import text_or_empty
 from vulnscope.llm.words import Words, run_hashes
 
+logger = logging.getLogger(__name__)
+
 _FEATURE_BITS = 20
 _FEATURES = 1 << _FEATURE_BITS
 _BATCH_BYTES = 1024 * 1024
@@ -26,7 +29,6 @@ _BATCH_BYTES = 1024 * 1024
 _WORD_ORDERS = (1, 2)
 _SHAPE_ORDERS = (1, 2, 3)
 
-_MAX_EPOCHS = 50
 _TOLERANCE = 0.05
 # A text on the margin of the support vectors gets a score of 0.95 or 0.05.
 _SCORE_SLOPE = 3.0
@@ -39,6 +41,7 @@ class QualityModel:
     ratios: np.ndarray
     weights: np.ndarray
     bias: float
+    converged: bool = True
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """For each text a number from 0 to 1, which is 0.5 on the separating plane."""
@@ -57,6 +60,7 @@ def fit_quality_model(
     max_rows: int = 10_000,
     max_bytes: int = 48 * 1024 * 1024,
     cost: float = 1.0,
+    max_epochs: int = 50,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> QualityModel:
@@ -65,7 +69,8 @@ def fit_quality_model(
     The model is fitted on a sample of whole labelled documents, drawn by a hash of their ids: at
     most `max_rows` of them, ending with the one that reaches `max_bytes` of text. That bounds the
     one task in which the descent runs. `cost` weighs the hinge loss against the size of the
-    weights.
+    weights. A descent that has not come to rest after `max_epochs` passes over the sample is logged
+    as a warning, and the model says so in `converged`.
 
     Rows with a null id or label, labels other than 0 and 1, and ids labelled both ways teach
     nothing. A repeated document counts once, and a null text is empty. Without any example, every
@@ -95,9 +100,9 @@ def fit_quality_model(
         rows = [np.frombuffer(packed[row].as_buffer(), np.uint32) for row in order]
         signs = 2 * examples["label"].to_numpy()[order] - 1
         ratios = log_count_ratios(rows, signs, _FEATURES).astype(np.float32)
-        weights, bias = dual_coordinate_descent(rows, signs, ratios, cost)
+        weights, bias, converged = dual_coordinate_descent(rows, signs, ratios, cost, max_epochs)
         vectors = np.stack([ratios, weights.astype(np.float32)])
-        return pa.table({"vectors": [vectors.tobytes()], "bias": [bias]})
+        return pa.table({"vectors": [vectors.tobytes()], "bias": [bias], "converged": [converged]})
 
     bytes_before = F.sum("bytes").over(Window.orderBy("draw")) - F.col("bytes")
     fitted = (
@@ -108,19 +113,22 @@ def fit_quality_model(
         .withColumn("fits", bytes_before < max_bytes)
         .where("fits")
         .groupBy("fits")
-        .applyInArrow(fit, "vectors binary, bias double")
+        .applyInArrow(fit, "vectors binary, bias double, converged boolean")
         .collect()
     )
     if not fitted:
         return QualityModel(*np.zeros((2, _FEATURES), np.float32), bias=0.0)
-    vectors, bias = fitted[0]
-    return QualityModel(*np.frombuffer(vectors, np.float32).reshape(2, -1), bias=bias)
+    vectors, bias, converged = fitted[0]
+    if not converged:
+        logger.warning("The quality model had not converged after %d epochs", max_epochs)
+    return QualityModel(*np.frombuffer(vectors, np.float32).reshape(2, -1), bias, converged)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text") -> DataFrame:
     """Add, or replace, each whole text's `score` (0 to 1) and `predicted` (1 from 0.5 on).
 
-    Rows are independent, and every row and other column stays. A null text scores as an empty one.
+    Rows are independent, and every row and other column stays, so no rows give no rows. A null text
+    scores as an empty one.
     """
 
     @F.arrow_udf("double")
@@ -147,13 +155,16 @@ def log_count_ratios(rows: list[np.ndarray], signs: np.ndarray, features: int) -
 
 
 def dual_coordinate_descent(
-    rows: list[np.ndarray], signs: np.ndarray, ratios: np.ndarray, cost: float
-) -> tuple[np.ndarray, float]:
-    """The weights and bias of least hinge loss, for rows of `ratios` scaled to unit length."""
+    rows: list[np.ndarray], signs: np.ndarray, ratios: np.ndarray, cost: float, max_epochs: int
+) -> tuple[np.ndarray, float, bool]:
+    """The weights and bias of least hinge loss, and whether they were reached within the epochs.
+
+    The rows are those of `ratios`, scaled to unit length.
+    """
     weights, bias = np.zeros(len(ratios)), 0.0
     duals = np.zeros(len(rows))
     shuffler = np.random.default_rng(0)
-    for _ in range(_MAX_EPOCHS):
+    for _ in range(max_epochs):
         largest_step = 0.0
         for i in shuffler.permutation(len(rows)):
             row = rows[i].astype(np.intp)
@@ -168,8 +179,8 @@ def dual_coordinate_descent(
                 bias += step * signs[i]
                 largest_step = max(largest_step, abs(step) * curvature)
         if largest_step < _TOLERANCE:
-            break
-    return weights, float(bias)
+            return weights, float(bias), True
+    return weights, float(bias), False
 
 
 def _small_parts(texts: pa.Array) -> Iterator[pa.Array]:
