@@ -3,6 +3,9 @@
 Equal sets are merged first. The rest fall into neighbourhoods, connected by shared band keys, and
 are verified in tiles of bounded size, each set travelling once per tile instead of once per pair.
 A tile compares two sets only while they are in different classes, and returns one link per set.
+
+Texts on one template share bands without being near duplicates. An exact prefix filter spares such
+sets both the comparison and the journey to each other's tiles.
 """
 
 import numpy as np
@@ -10,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vulnscope.llm.arrays import expand_ranges, offsets_of, unpack_bytes, unpack_lists
+from vulnscope.llm.arrays import expand_ranges, offsets_of, unpack_lists
 from vulnscope.llm.expressions import text_or_empty
-from vulnscope.llm.shingle_sets import ROUNDING_SLACK, weighted_sets
+from vulnscope.llm.prefixes import Prefixes, prefix_keys, required_share
+from vulnscope.llm.shingle_sets import weighted_sets
 from vulnscope.llm.tallies import BLOCK_BYTES
 from vulnscope.llm.weighted_sampling import Banding
 from vulnscope.operators.graphs import connected_components, link_to_first, with_component
@@ -24,6 +28,8 @@ from vulnscope.session import materialize, stage
 _ROW_SHINGLES = 100
 # So many sets of a large neighbourhood visit all its tiles, through which the tiles' classes join.
 _ENVOYS = 16
+# A set is first compared with a few candidates. If many are left then, the prefixes thin them out.
+_FIRST_TRIES, _WORTH_FILTERING = 4, 32
 
 
 def near_duplicate_classes(
@@ -44,8 +50,9 @@ def near_duplicate_classes(
 
     Words lie between ASCII white space and compare without case. A text of fewer than
     `shingle_words` words is a single shingle, so all null, empty and blank texts are one class.
-    Rows that share an id share a class. A row with a null id takes no part and has a null class.
-    Other columns are not read.
+    Rows that share an id share a class. A row with a null id takes no part and has a null class. A
+    very long text is one set, held whole by one task. An empty table gives no rows, and other
+    columns are not read.
     """
     doc_id, text = F.col(id_column).cast("bigint"), F.lower(text_or_empty(text_column))
     known = docs.where(doc_id.isNotNull())
@@ -93,7 +100,7 @@ def _verified_links(
 
     Nearly every neighbourhood is a single tile. A larger one is first linked within its tiles,
     which gathers a big group of near copies into one core class in linear time. Then each set
-    visits just the tiles in which it shares a band with another class.
+    visits just the tiles in which its prefix meets that of another class.
     """
     bands = originals.select("id", "fingerprint", F.explode("bands").alias("band"))
     roots = connected_components(link_to_first(bands, "id", ["band"]))
@@ -119,11 +126,13 @@ def _verified_links(
     if divided.isEmpty():
         return links
     links = materialize(links)
-    return links.union(link(_cross_visits(divided, bands, links, tile_shingles)))
+    own_sets = sets.join(divided.select("id", "fingerprint"), ["id", "fingerprint"], "left_semi")
+    keys = stage(prefix_keys(own_sets, threshold), "prefixes")
+    return links.union(link(_cross_visits(divided, keys, links, tile_shingles)))
 
 
 def _cross_visits(
-    members: DataFrame, bands: DataFrame, links: DataFrame, tile_shingles: int
+    members: DataFrame, keys: DataFrame, links: DataFrame, tile_shingles: int
 ) -> DataFrame:
     """Tile each neighbourhood anew, its core in tiles below 0, and list each set's `other` tiles.
 
@@ -141,14 +150,19 @@ def _cross_visits(
     sided = classed.join(splittable(cores), "home").withColumn("inside", F.expr("class = core"))
     tiled = _in_tiles(sided, ["home", "inside"], tile_shingles)
     tiled = materialize(tiled.withColumn("tile", F.expr("if(inside, -1 - tile, tile)")))
-    banded = tiled.join(bands, ["id", "fingerprint"])
-
-    hosts = banded.groupBy("band", F.col("inside").alias("side"), F.col("tile").alias("other")).agg(
-        F.min("class").alias("least"), F.max("class").alias("greatest")
+    keyed = tiled.join(keys, ["id", "fingerprint"]).select(*tiled.columns, F.inline("keys"))
+
+    # Of two similar sets, at least one has their first common shingle among its leading ones.
+    meeting = ["home", "key", "side", "other_leads"]
+    hosts = (
+        keyed.withColumnsRenamed({"inside": "side", "leads": "other_leads", "tile": "other"})
+        .groupBy(*meeting, "other")
+        .agg(F.min("class").alias("least"), F.max("class").alias("greatest"))
     )
     return (
-        banded.withColumn("side", F.expr("explode(if(inside, array(false), array(false, true)))"))
-        .join(splittable(hosts), ["band", "side"])
+        keyed.withColumn("side", F.expr("explode(if(inside, array(false), array(false, true)))"))
+        .withColumn("other_leads", F.expr("explode(if(leads, array(false, true), array(true)))"))
+        .join(lookup_table(hosts), meeting)
         .where("least != class OR greatest != class")
         .select("id", "fingerprint", "home", "tile", "other")
         .distinct()
@@ -167,14 +181,10 @@ def _link_cell(cell: pa.Table, threshold: float) -> pa.Table:
     cell = cell.sort_by("id")
     ids, tiles, totals = (cell[name].to_numpy() for name in ("id", "tile", "total"))
     bands = unpack_lists(cell["bands"])[0].reshape(len(ids), -1)
-    packed, offsets = unpack_bytes(cell["weights"])
-    weights = packed.view(np.float32).astype(np.float64)
-    starts, sizes = offsets[:-1] // 4, np.diff(offsets) // 4
-    hashes = unpack_bytes(cell["shingles"])[0].view(np.uint64)
-    shingles, slots = np.unique(hashes, return_inverse=True)
+    prefixes, share = Prefixes(cell, threshold), required_share(threshold)
+    weights, starts, sizes = prefixes.weights, prefixes.offsets[:-1], np.diff(prefixes.offsets)
+    shingles, slots = np.unique(prefixes.shingles, return_inverse=True)
     recurring = np.add.reduceat(weights, starts)
-    # The similarity reaches the threshold if the intersection is this share of both totals.
-    share = (threshold - ROUNDING_SLACK) / (1 + threshold)
     is_one_tile = tiles.min() == tiles.max()
 
     classes, own_weights = np.arange(len(ids)), np.zeros(len(shingles))
@@ -187,7 +197,7 @@ def _link_cell(cell: pa.Table, threshold: float) -> pa.Table:
         own_weights[slots[own]] = weights[own]
 
         # One verified link spares all other comparisons with that class, so begin with a few.
-        at_once = 4
+        at_once = _FIRST_TRIES
         while len(waiting):
             tried, waiting = waiting[:at_once], waiting[at_once:]
             entries = expand_ranges(starts[tried], sizes[tried])
@@ -197,6 +207,8 @@ def _link_cell(cell: pa.Table, threshold: float) -> pa.Table:
                 joined = np.append(classes[similar], classes[row])
                 classes[np.isin(classes, joined)] = joined.min()
                 waiting = waiting[classes[waiting] != classes[row]]
+            if at_once == _FIRST_TRIES and len(waiting) > _WORTH_FILTERING:
+                waiting = waiting[prefixes.partners(row)[waiting]]
             at_once *= 8
         own_weights[slots[own]] = 0
 

@@ -51,8 +51,8 @@ def weighted_sets(
     Document frequencies are counted over all documents. A shingle that no other document has adds
     to no intersection, so a document with too much weight in those is no near duplicate of anything
     and gets no row. The others have `id`, a `fingerprint` of the whole set, its `bands` and `total`
-    weight, and the `size`, packed 64-bit `shingles` and 32-bit `weights` of the part that recurs.
-    A repeated row gives one set.
+    weight, and the `size`, packed 64-bit `shingles` and 32-bit `weights` of the part that recurs,
+    rarest first and ties by hash. A repeated row gives one set.
     """
     blocks = in_blocks(docs, doc_id, text, block_bytes)
     documents, frequencies = blocks.documents, Tally(np.add, blocks.buckets, tag_bytes=5)
@@ -74,11 +74,12 @@ def weighted_sets(
 
         sets, bands_of = {}, {}
         for row in np.flatnonzero(recurring >= (threshold - ROUNDING_SLACK) * totals):
-            own, own_weights, kept = (array[spans[row]] for array in (shingles, weights, recurs))
+            own, own_weights, rarity = (array[spans[row]] for array in (shingles, weights, holders))
+            kept = np.argsort(rarity, kind="stable")[np.count_nonzero(rarity <= 1) :]
             fingerprint = xxhash.xxh3_128_digest(own.tobytes() + counts[spans[row]].tobytes())
             if fingerprint not in bands_of:
                 bands_of[fingerprint] = banding.keys(own, own_weights)
-            summary = ids[row], fingerprint, bands_of[fingerprint], kept.sum(), totals[row]
+            summary = ids[row], fingerprint, bands_of[fingerprint], len(kept), totals[row]
             content = own[kept].tobytes(), own_weights[kept].tobytes()
             sets[ids[row], fingerprint] = dict(zip(_SETS, summary + content))
         types = {name: arrow_type for name, (_, arrow_type) in _SETS.items()}
