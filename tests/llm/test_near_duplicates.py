@@ -7,12 +7,16 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import rows
-from vulnscope.llm import near_duplicates, queries
+from vulnscope.llm import near_duplicates, queries, tallies
+from vulnscope.llm.arrays import expand_ranges
 from vulnscope.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
-from vulnscope.llm.weighted_sampling import weighted_samples
+from vulnscope.llm.prefixes import prefix_keys
+from vulnscope.llm.shingle_sets import weighted_sets
+from vulnscope.llm.weighted_sampling import Banding, weighted_samples
 
 
 def brute_force(texts):
@@ -80,7 +84,8 @@ def test_a_group_that_is_most_of_the_corpus_is_still_found(spark):
 
 def test_a_set_in_a_sprawling_neighbourhood_visits_only_the_tiles_of_its_candidates(spark):
     members = spark.range(2000).selectExpr("id", "id AS fingerprint", "0 AS size", "0 AS home")
-    chained = members.selectExpr("id", "fingerprint", "explode(array(id, id + 1)) AS band")
+    key = "key -> named_struct('key', key, 'leads', true)"
+    chained = members.selectExpr("id", "fingerprint", f"transform(array(id, id + 1), {key}) keys")
     links = spark.range(1, 100).selectExpr("id AS a", "0L AS b")
     visits = near_duplicates._cross_visits(members, chained, links, tile_shingles=2000)
     visits = set(rows(visits, "id", "tile", "other"))
@@ -89,6 +94,52 @@ def test_a_set_in_a_sprawling_neighbourhood_visits_only_the_tiles_of_its_candida
     assert visits == {(a, tile[a], tile[b]) for a, b in pairs} and len(set(tile.values())) > 90
 
 
+def templated(count):
+    """Texts of one long template and two phrases, each of which one other text has too."""
+    template, phrases = prose("template", 150), [prose(n, 14) for n in range(count + 1)]
+    texts = {n: " ".join(phrases[n] + template + phrases[n + 1]) for n in range(count)}
+    return texts | {-n: f"{texts[n]} and more" for n in range(10, count, 10)}
+
+
+def test_templated_texts_equal_brute_force_when_counted_through_relays(spark, monkeypatch):
+    monkeypatch.setattr(tallies, "_MAX_DIRECT_BUCKETS", 2)
+    texts = templated(150)
+    found = near_duplicate_classes(documents(spark, texts), block_bytes=9000, tile_shingles=4000)
+    expected = brute_force(texts)
+    assert rows(found) == expected and len({label for _, label in expected}) == 150
+
+
+def test_the_work_on_templated_texts_grows_with_their_number(spark, monkeypatch):
+    tried = []
+
+    def counting(starts, sizes):
+        tried.extend(starts)
+        return expand_ranges(starts, sizes)
+
+    def work(count):
+        tried.clear()
+        docs = documents(spark, templated(count))
+        sets = weighted_sets(docs, F.col("doc_id"), F.col("text"), 5, 0.8, Banding(), 10**6)
+        sets = sets.checkpoint()
+        with monkeypatch.context() as patch:
+            patch.setattr(near_duplicates, "expand_ranges", counting)
+            near_duplicates._link_cell(sets.withColumn("tile", F.lit(0)).toArrow(), 0.8)
+        members = sets.selectExpr("id", "fingerprint", "size", "0 AS home")
+        no_links = members.selectExpr("id AS a", "id AS b").limit(0)
+        visits = near_duplicates._cross_visits(members, prefix_keys(sets, 0.8), no_links, 4000)
+        return np.array([len(tried), visits.count()])
+
+    small, large = work(400), work(800)
+    assert all(large < 2.3 * small) and all(large < 8 * 800)
+
+
+def test_a_block_of_a_very_large_corpus_still_sends_few_rows():
+    keys = np.unique(np.random.default_rng(0).integers(2**64, size=300_000, dtype=np.uint64))
+    buckets_of_a_terabyte = 2**40 // tallies.BLOCK_BYTES // 2
+    asked = tallies.Tally(np.add, buckets_of_a_terabyte, 5).ask(0, keys, keys, np.ones(len(keys)))
+    assert len(asked) < 600
+
+
 def test_odd_rows_and_other_columns(spark):
     long = prose(2, 60_000)
     texts = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two\tWORDS "), (6, "two")]

@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpus import documents, prose, run_sql, with_clashing_columns
 from tests.support import assert_same_rows, rows
-from vulnscope.llm import queries
+from vulnscope.llm import queries, tallies
 from vulnscope.llm.substrings import DifferenceCover, remove_repeated_passages
 
 
@@ -108,3 +108,9 @@ def test_a_cover_must_cover_and_fit_the_window(spark):
 def test_the_sample_corpus_equals_its_sql(spark, sample_dir):
     expected = run_sql(sample_dir, "documents", "substring_dedup")
     assert_same_rows(queries.substring_dedup(spark, sample_dir), expected)
+
+
+def test_counts_that_travel_through_relays_give_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(tallies, "_MAX_DIRECT_BUCKETS", 2)
+    texts = [(n, " ".join(prose(n, 20) + prose(f"shared {n % 9}", 15))) for n in range(90)]
+    assert_equals_brute_force(spark, [*texts, (90, ""), (None, texts[0][1])], block_bytes=1000)

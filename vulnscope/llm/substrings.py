@@ -61,7 +61,8 @@ def remove_repeated_passages(
     and compare exactly. A removed word takes the white space after it along; the rest of the layout
     stays. Windows are judged on the input, and are told apart by 64-bit hashes within small groups.
 
-    A null text is empty. Rows with one id remove nothing from each other, and a null id comes after
+    A null text is empty, and a very long one is taken whole by the task of its block. An empty
+    table gives no rows. Rows with one id remove nothing from each other, and a null id comes after
     all others. Other columns are not read.
     """
     if cover.period > window:

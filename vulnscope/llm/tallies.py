@@ -5,8 +5,12 @@ Each block aggregates its own keys and sends them, packed, to the hash buckets t
 bucket combines what all blocks sent and answers in the order in which it was asked, so no document
 id, position or key has to travel back. A key that a third of all documents share still reaches its
 bucket only once per block.
+
+A large corpus has so many buckets that a block would have only a key or two for each. It then sends
+them by way of relays, each of which repacks the keys of many blocks for one group of buckets.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +22,7 @@ from vulnscope.llm.arrays import pack_bytes, unpack_bytes
 
 BLOCK_BYTES = 2 * 1024 * 1024
 QUESTIONS = "block int, bucket int, tags binary, values binary"
+_ANSWERS = "block int, bucket int, values binary"
 
 _BLOCKS_PER_BUCKET = 2
 # A bucket hears from each block at most once, so this bounds it however common a key is. Beyond it,
@@ -26,6 +31,11 @@ _MAX_BLOCKS = 4_000_000
 # What a document weighs in a block apart from its text, so that short ones cannot overfill it.
 _ROW_BYTES = 64
 
+# With more buckets than this, a row's own bytes and work outweigh a second shuffle of its keys.
+_MAX_DIRECT_BUCKETS = 16_384
+# On the way to a relay, a key has the number of its bucket within the group after its tag.
+_LANE = np.dtype(np.uint16)
+
 
 @dataclass(frozen=True)
 class Blocks:
@@ -60,34 +70,58 @@ class Tally:
 
     def ask(self, block: int, keys: np.ndarray, tags: np.ndarray, values: np.ndarray) -> pa.Table:
         """In a block's task: the `QUESTIONS` for its distinct keys, which must be ascending."""
-        half = np.uint64(32)
+        half, fan = np.uint64(32), self._buckets_per_relay()
         owners = (((keys >> half) * np.uint64(self.buckets)) >> half).astype(np.int32)
-        firsts = np.flatnonzero(np.diff(owners, prepend=-1))
-        offsets = np.append(firsts, len(keys))
-        return pa.table(
-            {
-                "block": np.full(len(firsts), block, np.int32),
-                "bucket": owners[firsts],
-                "tags": pack_bytes(_bytes_of(tags)[:, : self.tag_bytes], offsets),
-                "values": pack_bytes(values.astype(np.int64), offsets),
-            }
-        )
+        tags = _bytes_of(tags)[:, : self.tag_bytes]
+        if fan > 1:
+            tags = np.hstack([tags, _bytes_of((owners % fan).astype(_LANE))])
+        return _questions(block, owners // fan, tags, values)
 
     def answer(self, questions: DataFrame) -> DataFrame:
         """One row of `block`, `bucket` and combined `values` for each row of questions."""
-
+        fan = self._buckets_per_relay()
+        if fan == 1:
+            return self._settled(questions)
+
+        def sorted_keys(asked: pa.Table) -> tuple[np.ndarray, ...]:
+            """The order of a relay's keys by bucket, and their buckets and tags in that order."""
+            sent = unpack_bytes(asked["tags"])[0].reshape(-1, self.tag_bytes + _LANE.itemsize)
+            lanes = sent[:, self.tag_bytes :].copy().view(_LANE).ravel()
+            order = np.argsort(lanes, kind="stable")
+            owners = asked["bucket"][0].as_py() * fan + lanes[order].astype(np.int32)
+            return order, owners, sent[order, : self.tag_bytes]
+
+        def forward(relay: tuple, asked: pa.Table) -> pa.Table:
+            asked = asked.sort_by("block")
+            order, owners, tags = sorted_keys(asked)
+            values = unpack_bytes(asked["values"])[0].view(np.int64)
+            return _questions(relay[0].as_py(), owners, tags, values[order])
+
+        def hand_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+            asked, totals = asked.sort_by("block"), totals_of(answers)
+            as_asked = np.empty_like(totals)
+            as_asked[sorted_keys(asked)[0]] = totals
+            return _answers(asked, as_asked)
+
+        # A relay serves as many blocks as a block has groups, so it holds about one block's keys.
+        relays = questions.withColumn("relay", F.expr(f"block - block % {fan} + bucket"))
+        relays = relays.groupBy("relay")
+        settled = self._settled(relays.applyInArrow(forward, QUESTIONS))
+        return relays.cogroup(settled.groupBy("block")).applyInArrow(hand_back, _ANSWERS)
+
+    def _buckets_per_relay(self) -> int:
+        return math.isqrt(self.buckets) + 1 if self.buckets > _MAX_DIRECT_BUCKETS else 1
+
+    def _settled(self, questions: DataFrame) -> DataFrame:
         def settle(asked: pa.Table) -> pa.Table:
-            packed, offsets = unpack_bytes(asked["values"])
-            values = packed.view(np.int64)
+            values = unpack_bytes(asked["values"])[0].view(np.int64)
             tags = np.zeros(len(values), np.uint64)
             sent = unpack_bytes(asked["tags"])[0]
             _bytes_of(tags)[:, : self.tag_bytes] = sent.reshape(-1, self.tag_bytes)
             _, slots, totals = combine_by_key(tags, values, self.combine)
-            answers = pack_bytes(totals[slots], offsets // values.itemsize)
-            return asked.select(["block", "bucket"]).append_column("values", answers)
+            return _answers(asked, totals[slots])
 
-        schema = "block int, bucket int, values binary"
-        return questions.groupBy("bucket").applyInArrow(settle, schema)
+        return questions.groupBy("bucket").applyInArrow(settle, _ANSWERS)
 
 
 def totals_of(answers: pa.Table) -> np.ndarray:
@@ -108,5 +142,24 @@ def combine_by_key(
     return ordered[is_new], slots, combine.reduceat(values[order], np.flatnonzero(is_new))
 
 
+def _questions(sender: int, owners: np.ndarray, tags: np.ndarray, values: np.ndarray) -> pa.Table:
+    """One row for each of the ascending `owners`, with its rows of `tags` and its `values`."""
+    firsts = np.flatnonzero(np.diff(owners, prepend=-1))
+    offsets = np.append(firsts, len(owners))
+    return pa.table(
+        {
+            "block": np.full(len(firsts), sender, np.int32),
+            "bucket": owners[firsts],
+            "tags": pack_bytes(tags, offsets),
+            "values": pack_bytes(values.astype(np.int64), offsets),
+        }
+    )
+
+
+def _answers(asked: pa.Table, totals: np.ndarray) -> pa.Table:
+    offsets = unpack_bytes(asked["values"])[1] // totals.itemsize
+    return asked.select(["block", "bucket"]).append_column("values", pack_bytes(totals, offsets))
+
+
 def _bytes_of(tags: np.ndarray) -> np.ndarray:
     return tags.view(np.uint8).reshape(-1, tags.itemsize)
