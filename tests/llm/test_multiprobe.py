@@ -1,14 +1,16 @@
 """Approximate search against brute force."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from tests.llm.corpus import with_clashing_columns
 from tests.support import rows
-from vulnscope.llm import multiprobe, queries
-from vulnscope.llm.multiprobe import Hashing, measured_recall, nearest_neighbours
+from vulnscope.llm import queries
+from vulnscope.llm.hash_tables import Hashing, Index, likely_perturbations
+from vulnscope.llm.multiprobe import Shards, measured_recall, nearest_neighbours
 
 
 def vector_table(spark, records):
@@ -48,23 +50,43 @@ def test_recall_across_shards_and_blocks(spark, spread):
 
 def test_a_query_meets_few_rows_of_clustered_data_and_more_for_a_higher_recall():
     matrix = clustered(8000)
-    index = multiprobe._Index(matrix, 20, Hashing())
-    probes = index._probes(matrix[0])
-    wanted = [index._best_probes(probes, index.usual_radius, aim) for aim in (0.3, 0.99)]
-    low, high = (index._held_by(probes.keys[marks]) for marks in wanted)
+    index = Index(matrix, 20, Hashing())
+    probes = index.tables.probes(matrix[0])
+    wanted = [index.tables.best_probes(probes, index.usual_radius, aim) for aim in (0.3, 0.99)]
+    low, high = (index.held_by(probes.keys[marks]) for marks in wanted)
     assert 0 < low.sum() < high.sum() < 0.05 * len(matrix) and high[low].all()
 
 
+def test_a_query_visits_few_shards_and_a_long_vector_gets_its_own(spark, monkeypatch):
+    matrix, seen, cells = clustered(6000), [], Shards.cells
+    matrix[1] *= 3
+    monkeypatch.setattr(Shards, "cells", lambda *of: seen.append(of[:2]) or cells(*of))
+    table = vector_table(spark, enumerate(matrix.tolist()))
+    found = nearest_neighbours(table, table.where("vec_id % 20 = 0"), shard_values=6400)
+    assert checked_recall(rows(found), matrix) >= 0.93
+
+    shard_of = dict(rows(seen[0][0].rows, "id", "shard"))
+    sizes = Counter(shard_of.values())
+    assert sizes.pop(shard_of[1]) == 1 and len(sizes) == 30 and max(sizes.values()) < 250
+    assert sum(visits.count() for _, visits in seen) < 300 * len(sizes) / 3
+
+
+def test_a_query_whose_square_is_too_small_for_a_double_finds_its_neighbours():
+    matrix = clustered(500)
+    found, _ = Index(matrix, 5, Hashing()).search(matrix[0] * 1e-200, np.ones(500, bool), 1)
+    assert found.tolist() == np.argsort(-matrix @ matrix[0])[:5].tolist()
+
+
 def test_rows_that_differ_only_beyond_single_precision_are_ranked_exactly():
     rng = np.random.default_rng(3)
     matrix = rng.normal(size=48) + 1e-8 * rng.normal(size=(2000, 48))
-    index = multiprobe._Index(matrix, 20, Hashing())
+    index = Index(matrix, 20, Hashing())
     found, _ = index.search(matrix[0], np.ones(len(matrix), bool), 0.95)
     assert found.tolist() == np.argsort(-matrix @ matrix[0])[:20].tolist()
 
 
 def test_perturbations_begin_with_the_own_bucket_and_the_nearest_edges():
-    steps = multiprobe._likely_perturbations(3, 100).tolist()
+    steps = likely_perturbations(3, 100).tolist()
     assert steps[:4] == [[0, 0, 0], [1, 0, 0], [0, 1, 0], [1, 1, 0]]
     assert len({*map(tuple, steps)}) == len(steps) == 27
 

@@ -1,66 +1,49 @@
 """Approximate search for the largest inner products by multiprobe p-stable hashing.
 
-One extra coordinate gives all vectors the same length, after which a larger inner product is a
-smaller distance. A hash table cuts several Gaussian projections into slots of equal width (Datar et
-al., "Locality-Sensitive Hashing Scheme Based on p-Stable Distributions", 2004). A query visits its
-own bucket and perturbed ones, over all tables, in the order of their probability of holding a
-neighbour (Lv et al., "Multi-Probe LSH", 2007). It stops once a row as far away as its k-th best
-would have been met with the wanted probability. The rows it met are ranked by their exact scores.
+Rows are divided into levels of nearly equal length, and each level into shards by the bucket that
+one coarse hash table gives their direction. A query first searches the shard of one well-filled
+bucket near it. The k-th score found there says how far off its neighbours can be: levels too short
+to reach it are skipped, and in the others only the owners of the buckets that it probes are
+visited. A shard is searched through its own tables, and the rows met there are ranked by their
+exact scores.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import product
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vulnscope.llm.arrays import expand_ranges, unpack_lists
+from vulnscope.llm.arrays import unpack_lists
+from vulnscope.llm.hash_tables import Hashing, HashTables, Index, distance, lengths_of
 from vulnscope.llm.search_grid import (
     BLOCK_QUERIES,
+    ROW_VALUES,
     SHARD_VALUES,
-    best_rows,
+    WORTHWHILE_QUERIES,
     is_finite,
-    search_shards,
+    ranked,
+    search_cells,
 )
+from vulnscope.operators.ordering import top_k_per_group, with_running
+from vulnscope.operators.placement import broadcast_if_small, lookup_table
+from vulnscope.session import materialize, task_count
 
-# Distances are between unit vectors, and count as at least this.
-_LEAST_RADIUS = 1e-3
-# The first probes only serve to estimate the distance of a query's k-th neighbour.
-_FIRST_SUCCESS = 0.5
-# So many candidates are scored at a time, which keeps their copy in the processor's cache.
-_RERANK_ROWS = 1024
-# Probes are ordered by the logarithm of their chance in so many grades, each about 6% wide.
-_GRADES, _GRADES_PER_NAT = 192, 16
-
-# The normal distribution function, tabulated in steps of 1/1024 within eight deviations.
-_CDF_STEPS, _CDF_REACH = 1024, 8
-_NORMAL_CDF = np.array(
-    [
-        math.erfc(-step / _CDF_STEPS / math.sqrt(2)) / 2
-        for step in range(-_CDF_REACH * _CDF_STEPS, _CDF_REACH * _CDF_STEPS + 1)
-    ]
-)
+# The table that deals unit vectors to shards.
+ROUTING = Hashing(tables=1, projections=16, probes=1024, width=3.0, seed=1)
 
+# A query begins in one of this many buckets, since its own may hold only the edge of its cluster.
+_HOME_PROBES = 16
 
-@dataclass(frozen=True)
-class Hashing:
-    """The shape of the index of a shard, which holds every one of its rows.
+# The lengths within a level differ by at most 4.4%.
+_LEVELS_PER_DOUBLING = 16
 
-    Only the slot width is fitted: it is `width` times the median distance to the k-th neighbour
-    among `sample_rows` rows of the shard. A table offers its `probes` most promising buckets.
-    """
-
-    tables: int = 32
-    projections: int = 12
-    probes: int = 128
-    width: float = 2.5
-    sample_rows: int = 32
-    seed: int = 0
+# Of the neighbours that a search may miss, this share may lie in shards that it does not visit.
+_ROUTING_SHARE = 0.2
+_ROUNDING = 1e-9
 
 
 def nearest_neighbours(
@@ -78,30 +61,52 @@ def nearest_neighbours(
     """Each query's `k` rows of largest inner product found: `query_id`, `rank`, `vec_id`, `score`.
 
     Scores are exact in double precision, and ties go to the smaller id. Each true neighbour is
-    found with a probability of about `recall` or more. A query for which the buckets cannot promise
-    that, or hold fewer than `k` rows, is compared with the whole shard; a `recall` of 1 is brute
-    force.
-
-    Vectors that are null, zero, or hold a null or non-finite component take no part. Shorter ones
-    are padded with zeros. An id counts once. Other columns are not read.
+    found with a probability of about `recall` or more. Where the probes cannot promise that, a
+    query visits all shards of a level, or is compared with a whole shard; a `recall` of 1 is brute
+    force. A task holds one shard of about `shard_values` values and up to about `block_queries`
+    queries.
+
+    Vectors that are null, zero, or hold a null or non-finite component take no part, nor do rows
+    without an id. Shorter vectors are padded with zeros. An id counts once: as one query, and as at
+    most one neighbour of each. If either table is empty there are no rows. Other columns are not
+    read.
     """
 
     def usable(vectors: DataFrame) -> DataFrame:
         vector = F.col(vector_column)
-        return vectors.where(is_finite(vector) & F.exists(vector, lambda x: x != 0)).select(
-            F.col(id_column).cast("bigint").alias("id"), vector.alias("values")
+        return (
+            vectors.where(is_finite(vector) & F.exists(vector, lambda x: x != 0))
+            .select(F.col(id_column).cast("bigint").alias("id"), vector.alias("values"))
+            .where("id IS NOT NULL")
+            .withColumn("version", F.xxhash64("values"))
         )
 
+    reach_success = 1 - (1 - recall) * _ROUTING_SHARE
+
     def search(shard: pa.Table, block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        ids = shard["id"].to_numpy()
-        vectors = _matrix(pa.chunked_array(_as_doubles(shard) + _as_doubles(block)))
-        index = _Index(vectors[: len(ids)], k, hashing)
-        for query_id, query in zip(block["id"].to_numpy(), vectors[len(ids) :]):
-            yield index.search(query, (ids != query_id) | (not skip_own_id), recall)
-
-    return search_shards(
-        usable(rows), usable(queries), search, k, "float64", shard_values, block_queries
+        ids, floors = shard["id"].to_numpy(), block["floor"].to_numpy()
+        vectors = _matrix(shard["values"], block["values"])
+        index = Index(vectors[: len(ids)], k, hashing)
+        for query_id, query, floor in zip(block["id"].to_numpy(), vectors[len(ids) :], floors):
+            allowed = (ids != query_id) | (not skip_own_id)
+            yield index.search(query, allowed, recall / reach_success, floor)
+
+    def visit(visits: DataFrame, asking: DataFrame) -> DataFrame:
+        cells = shards.cells(visits, asking, block_queries)
+        return search_cells(*cells, search, "float64")
+
+    shards = Shards.of(usable(rows), shard_values)
+    asking = materialize(top_k_per_group(usable(queries), ["id"], ["version"], 1).drop("position"))
+    homes = materialize(shards.homes(asking, k))
+    first = materialize(visit(homes, asking.withColumn("floor", F.lit(-math.inf))))
+
+    floors = first.groupBy(F.col("query_id").alias("id")).agg(
+        F.when(F.count("*") == k, F.min("score")).alias("floor")
     )
+    informed = asking.join(floors, "id", "left").fillna({"floor": -math.inf})
+    further = materialize(shards.within_reach(informed, reach_success).subtract(homes))
+    found = first.union(visit(further, informed))
+    return ranked(found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), k)
 
 
 def measured_recall(found: DataFrame, exact: DataFrame) -> float:
@@ -112,155 +117,158 @@ def measured_recall(found: DataFrame, exact: DataFrame) -> float:
     return n_hits / n_pairs if n_pairs else 1.0
 
 
-class _Probes(NamedTuple):
-    """The `keys` of the buckets around a query, and per table its `margins` to the slot edges."""
-
-    keys: np.ndarray
-    margins: np.ndarray
-
-
-class _Index:
-    """The hash tables over the vectors of one shard."""
-
-    def __init__(self, vectors: np.ndarray, k: int, hashing: Hashing):
-        self.vectors, self.k = vectors, k
-        lengths = np.linalg.norm(vectors, axis=1)
-        self.longest = lengths.max()
-        lift = np.sqrt(np.maximum(1 - (lengths / self.longest) ** 2, 0))
-        points = np.column_stack([vectors / self.longest, lift])
-        self.rough_vectors = points[:, :-1].astype(np.float32)
-
-        random = np.random.default_rng(hashing.seed)
-        sample = vectors[random.permutation(len(vectors))[: hashing.sample_rows]]
-        kth_scores = np.sort(sample @ vectors.T, axis=1)[:, -min(k + 1, len(vectors))]
-        self.usual_radius = np.median([*map(self._distance, sample, kth_scores)])
-        self.width = hashing.width * self.usual_radius
-
-        shape = hashing.tables, hashing.projections
-        self.directions = random.standard_normal((*shape, points.shape[1])) / self.width
-        self.shifts = random.random(shape)
-        # A bucket's key is a random linear form of its slots, so a perturbation just adds to it.
-        self.multipliers = random.integers(2**63, size=shape)
-        self.table_keys = random.integers(2**63, size=hashing.tables)
-        keys = np.concatenate(
-            [
-                np.floor(points @ directions.T + shifts).astype(np.int64) @ multipliers + table_key
-                for directions, shifts, multipliers, table_key in zip(
-                    self.directions, self.shifts, self.multipliers, self.table_keys
-                )
-            ]
+@dataclass(frozen=True)
+class Shards:
+    """The `rows` with their `shard`, and the `owners`: each `shard` of each `level` and `bucket`.
+
+    `levels` has the greatest length and the first and last shard of each level. Doubles leave room
+    for some 34,000 levels, so that list is bounded.
+    """
+
+    rows: DataFrame
+    owners: DataFrame
+    levels: dict[int, tuple[float, int, int]]
+    shard_values: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, shard_values: int) -> "Shards":
+        """Lay the buckets of each level end to end and cut them into shards of equal size.
+
+        They are ordered by where their rows lie along one line, so that the buckets into which a
+        cluster is cut tend to share a shard. One that is larger than a shard is dealt by id.
+        """
+        placed, key = _with_place(rows), ["level", "bucket"]
+        sizes = materialize(
+            placed.groupBy(key).agg(
+                F.sum(_size()).alias("size"),
+                F.max("length").alias("top"),
+                (F.sum("along") / F.count("*")).alias("middle"),
+            )
         )
-        order = np.argsort(keys)
-        self.members = order % len(vectors)
-        self.keys, self.starts, self.sizes = np.unique(
-            keys[order], return_index=True, return_counts=True
+        in_order = ["middle", "bucket"]
+        laid = materialize(with_running(sizes, ["level"], in_order, F.sum, end=F.col("size")))
+
+        levels, count = {}, 0
+        for level, top, size in sorted(laid.groupBy("level").max("top", "end").collect()):
+            levels[level] = top, count, count + (size - 1) // shard_values
+            count = levels[level][2] + 1
+        firsts = [first for _, first, _ in levels.values()]
+        first = F.map_from_arrays(*[F.lit(each).cast("array<int>") for each in ([*levels], firsts)])
+
+        def shard(before_end: Column) -> Column:
+            return first[F.col("level")] + F.floor((F.col("end") - 1 - before_end) / shard_values)
+
+        own = shard(F.pmod(F.xxhash64("id"), "size")).alias("shard")
+        owning = F.explode(F.sequence(shard(F.col("size") - 1), shard(F.lit(0)))).alias("shard")
+        extents = broadcast_if_small(laid.select(*key, "size", "end"))
+        sharded = placed.join(extents, key).select(*rows.columns, own)
+        return cls(sharded, laid.select(*key, "size", owning), levels, shard_values)
+
+    def homes(self, queries: DataFrame, k: int) -> DataFrame:
+        """For each query `id` with rows in its nearest buckets, the `shard` to search first.
+
+        Any bucket with twice `k` rows will do, and the longest such rows give the highest scores.
+        """
+
+        @F.arrow_udf("array<bigint>")
+        def nearest_buckets(values: pa.Array) -> pa.Array:
+            matrix = _matrix(values)
+            table = HashTables(matrix.shape[1], ROUTING)
+            units = matrix / lengths_of(matrix)[:, None]
+            return pa.array([table.probes(unit).keys[:_HOME_PROBES] for unit in units])
+
+        buckets = F.posexplode_outer(nearest_buckets("values")).alias("probe", "bucket")
+        filling = F.least("size", "enough")
+        preference = F.struct(filling, "level", -F.col("probe"), F.xxhash64("id", "shard"))
+        return (
+            queries.select("id", (2 * k * _size()).alias("enough"), buckets)
+            .join(self.owners, "bucket")
+            .groupBy("id")
+            .agg(F.max_by("shard", preference).alias("shard"))
         )
 
-        self.steps = _likely_perturbations(hashing.projections, hashing.probes)
-        self.step_choices = np.eye(3)[self.steps + 1].reshape(len(self.steps), -1).T
-
-    def search(
-        self, query: np.ndarray, allowed: np.ndarray, recall: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The best `allowed` rows found for a query, and their scores."""
-        direction = query / np.linalg.norm(query)
-        probes = self._probes(direction)
-        unvisited, unseen = np.ones(len(probes.keys), bool), allowed.copy()
-        rows, radius = np.zeros(0, np.int64), self.usual_radius
-        for success in min(_FIRST_SUCCESS, recall), recall:
-            wanted = self._best_probes(probes, radius, success)
-            if wanted is None:
-                fresh = np.flatnonzero(unseen)
-            else:
-                fresh = np.flatnonzero(self._held_by(probes.keys[wanted & unvisited]) & unseen)
-                unvisited &= ~wanted
-            unseen[fresh] = False
-            rows = self._contenders(np.append(rows, fresh), direction)
-            # The sums are taken from left to right, which any other system can reproduce.
-            exact = np.cumsum(self.vectors[rows] * query, axis=1)[:, -1]
-            rows, scores = best_rows(rows, exact, self.k)
-            radius = self._distance(query, scores[-1]) if len(rows) == self.k else math.inf
-        return rows, scores
-
-    def _probes(self, direction: np.ndarray) -> _Probes:
-        """The own and the perturbed buckets of a query of unit length, table after table."""
-        positions = self.directions[..., :-1] @ direction + self.shifts
-        slots = np.floor(positions)
-        offsets = positions - slots
-        margins = np.minimum(offsets, 1 - offsets)
-        tables, by_margin = np.arange(len(slots))[:, None], np.argsort(margins, axis=1)
-
-        own_keys = (slots.astype(np.int64) * self.multipliers).sum(axis=1) + self.table_keys
-        outward = np.where(offsets < 0.5, -self.multipliers, self.multipliers)[tables, by_margin]
-        keys = own_keys[:, None] + outward @ self.steps.T
-        return _Probes(keys.ravel(), margins[tables, by_margin])
-
-    def _best_probes(self, probes: _Probes, radius: float, success: float) -> np.ndarray | None:
-        """Mark the likeliest probes that find a row at `radius` with that chance, if any do."""
-        # A neighbour's projection is normal around the query's. These are the edges of three slots,
-        # counted towards the nearer edge of the query's own.
-        edges = (probes.margins[..., None] + np.array([-2, -1, 0, 1])) * (self.width / radius)
-        below = _NORMAL_CDF.take(((edges + _CDF_REACH) * _CDF_STEPS).astype(int), mode="clip")
-        by_slot = np.log(np.maximum(np.diff(below), 1e-20)).reshape(len(edges), -1)
-        log_chances = by_slot @ self.step_choices
-
-        # A counting sort of all probes by falling chance, which adds up each table's chances.
-        grades = np.minimum(-log_chances * _GRADES_PER_NAT, _GRADES - 1).astype(int)
-        cells = grades * len(edges) + np.arange(len(edges))[:, None]
-        gains = np.bincount(cells.ravel(), np.exp(log_chances).ravel(), _GRADES * len(edges))
-        # A table's buckets exclude each other, and tables are independent.
-        missed = np.maximum(1 - gains.reshape(_GRADES, -1).cumsum(axis=0), 1e-9).prod(axis=1)
-        enough = missed < 1 - success
-        return grades.ravel() <= enough.argmax() if enough[-1] else None
-
-    def _held_by(self, keys: np.ndarray) -> np.ndarray:
-        """Mark the rows in the buckets with these keys."""
-        keys = np.sort(keys)
-        buckets = np.minimum(self.keys.searchsorted(keys), len(self.keys) - 1)
-        buckets = buckets[self.keys[buckets] == keys]
-        marks = np.zeros(len(self.vectors), bool)
-        marks[self.members.take(expand_ranges(self.starts[buckets], self.sizes[buckets]))] = True
-        return marks
-
-    def _contenders(self, rows: np.ndarray, direction: np.ndarray) -> np.ndarray:
-        """The candidates that single precision, with all its rounding, cannot rule out."""
-        if len(rows) <= self.k:
-            return rows
-        rough, direction = np.empty(len(rows), np.float32), direction.astype(np.float32)
-        for start in range(0, len(rows), _RERANK_ROWS):
-            part = slice(start, start + _RERANK_ROWS)
-            np.dot(self.rough_vectors.take(rows[part], axis=0), direction, out=rough[part])
-        error = (len(direction) + 2) * np.finfo(np.float32).eps
-        return rows[rough >= np.partition(rough, -self.k)[-self.k] - 2 * error]
-
-    def _distance(self, query: np.ndarray, score: float) -> float:
-        """How far a row with this score is from the query, once both have unit length."""
-        cosine = score / (np.linalg.norm(query) * self.longest)
-        return math.sqrt(max(2 - 2 * cosine, _LEAST_RADIUS**2))
-
-
-def _likely_perturbations(projections: int, count: int) -> np.ndarray:
-    """The `count` rows of steps (-1, 0 or 1) that succeed most often for an average query.
-
-    Column `i` belongs to the projection in which the query is `i`-th nearest to an edge of its
-    slot, and a step of 1 crosses that edge.
+    def within_reach(self, queries: DataFrame, success: float) -> DataFrame:
+        """Each query `id` with the shards in which a row at its `floor` lies by that chance."""
+        levels = self.levels
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                vectors, routes = _matrix(batch["values"]), []
+                table, lengths = HashTables(vectors.shape[1], ROUTING), lengths_of(vectors)
+                needs = batch["floor"].to_numpy() / lengths
+                for query_id, unit, need in zip(batch["id"], vectors / lengths[:, None], needs):
+                    probes = table.probes(unit)
+                    for level, (top, first, last) in levels.items():
+                        if need <= top * (1 + _ROUNDING):
+                            wanted = table.best_probes(probes, distance(need / top), success)
+                            buckets = None if wanted is None else probes.keys[wanted]
+                            routes.append((query_id.as_py(), level, first, last, buckets))
+                yield pa.RecordBatch.from_struct_array(pa.array(routes, pa.struct(fields)))
+
+        fields = dict.fromkeys(["id", "level", "first", "last"], pa.int64())
+        schema = ", ".join(f"{name} bigint" for name in fields) + ", buckets array<bigint>"
+        fields["buckets"] = pa.list_(pa.int64())
+        routes = materialize(queries.mapInArrow(route, schema))
+        probed = routes.select("id", "level", F.explode("buckets").alias("bucket"))
+        whole_level = F.explode(F.sequence("first", "last"))
+        return (
+            probed.join(self.owners, ["level", "bucket"])
+            .select("id", "shard")
+            .union(routes.where("buckets IS NULL").select("id", whole_level))
+        )
+
+    def cells(
+        self, visits: DataFrame, queries: DataFrame, block_queries: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """The rows of the visited shards and their visitors, each with its `shard` and `block`.
+
+        Every block costs a copy of its shard, so there are only as many as memory or idle tasks
+        ask.
+        """
+        count = sum(last + 1 - first for _, first, last in self.levels.values())
+        idle_tasks = task_count(visits.sparkSession) // max(count, 1)
+        for_memory = F.greatest(F.count("*") / block_queries, F.sum("size") / self.shard_values)
+        for_tasks = F.least(F.lit(idle_tasks), F.count("*") / WORTHWHILE_QUERIES)
+        blocks = lookup_table(
+            visits.join(queries.select("id", _size().alias("size")), "id")
+            .groupBy("shard")
+            .agg((F.floor(F.greatest(for_memory, for_tasks)) + 1).alias("blocks"))
+        )
+        each_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        visitors = visits.join(blocks, "shard").join(queries, "id")
+        return (
+            self.rows.join(blocks, "shard").withColumn("block", each_block),
+            visitors.withColumn("block", F.pmod(F.xxhash64("id"), "blocks")),
+        )
+
+
+def _size() -> Column:
+    return F.size("values") + ROW_VALUES
+
+
+def _with_place(vectors: DataFrame) -> DataFrame:
+    """Add each vector's `length` and its `level`, and the `bucket` of its direction.
+
+    `along` is the first projection of that direction, in whole thousandths of a slot.
     """
-    best = [(0.0, ())]
-    for rank in range(projections):
-        margin = (rank + 1) / (2 * projections + 2)
-        moves = (0.0, 0), (margin**2, 1), ((1 - margin) ** 2, -1)
-        longer = [(a + b, (*steps, step)) for (a, steps), (b, step) in product(best, moves)]
-        best = sorted(longer)[:count]
-    return np.array([steps for _, steps in best])
+    types = {"length": "double", "level": "int", "bucket": "bigint", "along": "int"}
 
+    @F.arrow_udf(", ".join(map(" ".join, types.items())))
+    def place(values: pa.Array) -> pa.Array:
+        matrix = _matrix(values)
+        table, lengths = HashTables(matrix.shape[1], ROUTING), lengths_of(matrix)
+        units, levels = matrix / lengths[:, None], np.log2(lengths) * _LEVELS_PER_DOUBLING
+        levels, along = np.round([levels, units @ table.directions[0, 0] * 1000]).astype(np.int32)
+        return pa.StructArray.from_arrays([lengths, levels, table.keys(units), along], list(types))
 
-def _as_doubles(table: pa.Table) -> list[pa.Array]:
-    return table["values"].cast(pa.list_(pa.float64())).chunks
+    # Through a generator, so that a join on these columns does not evaluate the function again.
+    return vectors.select("*", F.inline_outer(F.array(place("values"))))
 
 
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    values, offsets = unpack_lists(vectors)
-    lengths = np.diff(offsets)
+def _matrix(*columns: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The vectors of all columns as rows of doubles, padded with zeros to the longest."""
+    unpacked = [unpack_lists(column.cast(pa.list_(pa.float64()))) for column in columns]
+    lengths = np.concatenate([np.diff(offsets) for _, offsets in unpacked])
     matrix = np.zeros((len(lengths), lengths.max()))
-    matrix[np.arange(lengths.max()) < lengths[:, None]] = values
+    matrix[np.arange(lengths.max()) < lengths[:, None]] = np.concatenate([v for v, _ in unpacked])
     return matrix

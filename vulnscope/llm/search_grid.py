@@ -14,9 +14,9 @@ SHARD_VALUES = 2_000_000
 BLOCK_QUERIES = 32_768
 
 # What a row weighs in a shard apart from its vector, so that short ones cannot overfill it.
-_ROW_VALUES = 8
+ROW_VALUES = 8
 # Fewer queries than this do not pay for sending and indexing a shard once more.
-_WORTHWHILE_QUERIES = 1024
+WORTHWHILE_QUERIES = 1024
 
 # Given a shard, by ascending `id`, and queries: per query, its best row numbers and their scores.
 ShardSearch = Callable[[pa.Table, pa.Table], Iterable[tuple[np.ndarray, np.ndarray]]]
@@ -48,20 +48,26 @@ def search_shards(
         df.where("id IS NOT NULL").withColumn("version", F.xxhash64(*df.columns))
         for df in (rows, queries)
     )
-    size = F.coalesce(F.sum(F.size("values") + _ROW_VALUES), F.lit(0))
+    size = F.coalesce(F.sum(F.size("values") + ROW_VALUES), F.lit(0))
     shards = rows.agg(size).first()[0] // shard_values + 1
     n_queries, query_values = queries.agg(F.count("*"), size).first()
     # Every block costs a copy of all shards, so there are only as many as memory or idle tasks ask.
     for_memory = max(n_queries // block_queries, query_values // shard_values)
-    for_tasks = min(task_count(rows.sparkSession) // shards, n_queries // _WORTHWHILE_QUERIES)
+    for_tasks = min(task_count(rows.sparkSession) // shards, n_queries // WORTHWHILE_QUERIES)
     parts = {"shard": shards, "block": max(for_memory, for_tasks) + 1}
 
-    def cells(df: DataFrame, own: str, other: str):
-        return (
-            df.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(parts[own])).cast("int"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(parts[other] - 1))))
-            .groupBy("shard", "block")
-        )
+    def cells(df: DataFrame, own: str, other: str) -> DataFrame:
+        dealt = df.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(parts[own])).cast("int"))
+        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(parts[other] - 1))))
+
+    sides = cells(rows, "shard", "block"), cells(queries, "block", "shard")
+    return ranked(search_cells(*sides, search, score_type), k)
+
+
+def search_cells(
+    rows: DataFrame, queries: DataFrame, search: ShardSearch, score_type: str
+) -> DataFrame:
+    """`query_id`, `vec_id` and `score` that queries find in the rows of their shard and block."""
 
     def search_cell(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not (shard.num_rows and block.num_rows):
@@ -78,12 +84,13 @@ def search_shards(
         )
 
     spark_type = {"int64": "bigint", "float64": "double"}[score_type]
-    partial = (
-        cells(rows, "shard", "block")
-        .cogroup(cells(queries, "block", "shard"))
-        .applyInArrow(search_cell, f"query_id bigint, vec_id bigint, score {spark_type}")
-    )
-    merged = top_k_per_group(partial, ["query_id"], [F.desc("score"), "vec_id"], k)
+    cells = rows.groupBy("shard", "block").cogroup(queries.groupBy("shard", "block"))
+    return cells.applyInArrow(search_cell, f"query_id bigint, vec_id bigint, score {spark_type}")
+
+
+def ranked(found: DataFrame, k: int) -> DataFrame:
+    """The `k` best of what was found for each query, with their `rank`."""
+    merged = top_k_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return merged.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
 
