@@ -106,3 +106,23 @@ def test_the_sample_corpus_reaches_the_domain_weights(spark, large_dir):
     tokens = dict(rows(mixed.groupBy("domain").sum("n_tokens")))
     shares = {domain: count / sum(tokens.values()) for domain, count in tokens.items()}
     assert shares == pytest.approx(queries.DOMAIN_WEIGHTS, abs=0.005)
+
+
+def test_the_chosen_documents_equal_a_walk_through_the_seeded_epochs(spark, many_tasks):
+    rng = random.Random(11)
+    records = [(n, "small" if n < 12 else "large", rng.randint(1, 99)) for n in range(300)]
+    records += [(300, "huge", 10**9), (301, "huge", 5)]
+    docs, budget = docs_table(spark, records), 1000
+    draws = [F.xxhash64(F.xxhash64("doc_id"), F.lit(n).cast("bigint"), F.lit(7)) for n in range(3)]
+    draws = dict(docs.select("doc_id", F.array(*draws)).collect())
+
+    expected, taken = [], Counter()
+    for epoch in range(3):
+        for doc_id, source, size in sorted(records, key=lambda row: draws[row[0]][epoch]):
+            if taken[source] < budget:
+                taken[source] += size
+                expected.append((doc_id, epoch))
+    mixed = mix_sources(docs, [Level("source")], F.col("n"), 3 * budget, max_epochs=3, seed=7)
+    assert rows(mixed, "doc_id", "epoch") == sorted(expected)
+    # A document far beyond the budget of its leaf is taken whole, and once.
+    assert [row for row in expected if row[0] == 300] == [(300, 0)] and expected[-1][1] > 0

@@ -102,7 +102,8 @@ def format_chats(
     that many. Joined by part and section, they are the whole text. Most conversations are one row.
 
     A null role or text is empty. Null turns come last, and rows with the same turn, repeated ones
-    too, are all kept, by role and text. Null ids are one conversation. Other columns are not read.
+    too, are all kept, by role and text. Null ids are one conversation. An empty table gives no
+    rows. Other columns are not read.
     """
     position = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1))
     source = _turn(text_or_empty("role"), text_or_empty("text"))

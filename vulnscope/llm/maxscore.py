@@ -72,8 +72,9 @@ def top_inner_products(
     query scores 0 and competes too, so a query gets `k` rows whenever there are that many.
 
     A vector takes no part if it holds a null or if its arrays differ in length. An id counts once.
-    Other columns are not read. If the norms of a query and one of its candidates multiply to about
-    2^63 or more, their score could overflow, and the search fails with an error that names both.
+    If either table is empty there are no rows. Other columns are not read. If the norms of a query
+    and one of its candidates multiply to about 2^63 or more, their score could overflow, and the
+    search fails with an error that names both.
     """
 
     def search(shard: pa.Table, block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:

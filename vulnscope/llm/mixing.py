@@ -65,6 +65,7 @@ def mix_sources(
 
     A null name is a node of its own, and a null or negative number of tokens is 0. The rows of a
     leaf that share an id, null too, are taken together. All columns stay, but `epoch` is replaced.
+    An empty table gives no rows.
     """
     path = F.array(*[level.name() for level in levels]).alias("path")
     size = F.greatest(tokens.cast("bigint"), F.lit(0)).alias("tokens")
