@@ -1,7 +1,8 @@
 """From raw documents to training batches, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables. All but
-the last return the columns of the documents.
+the last return the columns of the documents and drop any others. Every stage takes texts of any
+length whole, and gives no rows for no documents.
 
     spark-submit <options> corpus_pipeline.py <input folder> <output folder>
 """
@@ -27,7 +28,11 @@ _ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPe
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects. Without any labels, all of them stay."""
+    """Drop the documents that the classifier rejects. Without any labels, all of them stay.
+
+    A null text is judged as an empty one, and the copies of a repeated row stay or go together.
+    Called alone, this stage leaves the session's Arrow batches small, unless their size is set.
+    """
     _use_small_batches(spark)
     scored = with_quality(docs.select(DOCUMENT_COLUMNS), read_table(spark, sf_dir, "labels"))
     return scored.where("predicted = 1").select(DOCUMENT_COLUMNS)
@@ -42,7 +47,10 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a placeholder and recount `n_chars`. Other rows stay as they are."""
+    """Replace each secret by a placeholder and recount `n_chars`.
+
+    Every row stays, repeated ones too. One without a secret, such as a null text, is unchanged.
+    """
     found = with_secrets(docs.select(DOCUMENT_COLUMNS))
     redacted = found.withColumn("text", redact(F.col("text"), F.col("secrets")))
     n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
@@ -58,7 +66,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_into_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row's tokens a place in a batch. A null or empty text is only its end token."""
+    """Tokenize every row and return the padded batches, ready to train on.
+
+    A null or empty text is only its end token, a long one fills several sequences, and a repeated
+    row is packed as often as it occurs. Called alone, this stage leaves the session's Arrow batches
+    small, unless their size is set.
+    """
     _use_small_batches(spark)
     return packed(docs)
 
@@ -84,7 +97,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def publish(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
     """Apply all stages, keep their results as Parquet under `output`, and return their folders.
 
-    The layout in `packing` refers to the texts in `mixing`. After a stop, the same call goes on
+    The batches in `packing` hold the texts of `mixing`. After a stop, the same call goes on
     from the last stage that was written whole. An output serves one input folder, whose tables must
     not change in between; one that was begun from another folder is refused.
     """
