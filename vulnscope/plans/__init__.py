@@ -2,5 +2,6 @@
 
 A job that takes `location` and `target` updates the tables at `location`, unless `target` is given:
 then `location` is only read and its tables are continued at `target`. Every job publishes all of
-its changes at once and can simply be run again after a stop.
+its changes at once and can simply be run again after a stop, or after it has failed because another
+job wrote to the same tables meanwhile.
 """

@@ -15,7 +15,13 @@ from vulnscope.session import run_together
 from vulnscope.sources.database import DatabaseTable
 from vulnscope.sources.inputs import read_attempts, read_catalog
 from vulnscope.sources.store import Changes, Store
-from vulnscope.sources.warehouse import StoredWarehouse, Warehouse, read_warehouse, stored_or_empty
+from vulnscope.sources.warehouse import (
+    PARTITION_KEYS,
+    StoredWarehouse,
+    Warehouse,
+    read_warehouse,
+    stored_or_empty,
+)
 
 # The reports of an audit, each with the column whose sum serves as its control total.
 REPORTS = (
@@ -106,4 +112,5 @@ def refresh_changes(
     images = merged.select(IMAGE_COLUMNS)
     ingestion = ingest(stored, read_attempts(spark, attempts), images)
     next_images = stored.hashed("images").replacing(ingestion.applied_to(images))
-    return next_images | additions(stored, ingestion)
+    new = [rows for name, rows in ingestion.added.items() if name not in PARTITION_KEYS]
+    return next_images | additions(stored, ingestion) | stored.reserving(images, *new)

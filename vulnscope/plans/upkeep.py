@@ -37,14 +37,17 @@ _ROWS_OF_AN_IMAGE = {
 _SETTLED = "-settled"
 
 
-def partition_tables(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+def partition_tables(
+    spark: SparkSession, location: str, target: str | None = None, max_runs: int = 100
+) -> DataFrame:
     """Partition the tables that grow by image, so that small batches and look-ups read little.
 
-    Tables that are partitioned and have not outgrown their buckets are left as they are. Returns
-    each of them as written, with its `buckets`, its `row_count` and its distinct `image_keys`.
+    A table that is partitioned already is written anew only if it has outgrown its buckets, or if
+    more than `max_runs` batches have each left their own small files in it. Returns each of them as
+    written, with its `buckets`, its `row_count` and its distinct `image_keys`.
     """
     store = Store.for_update(spark, location, target).require("images")
-    stored = stored_or_empty(partitioned(store))
+    stored = stored_or_empty(partitioned(store, max_runs=max_runs))
     return union_all(
         stored.table(name).agg(
             F.lit(name).alias("table_name"),

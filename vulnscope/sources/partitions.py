@@ -50,9 +50,11 @@ class HashedTable:
             return None
         return int(partitions.pop().rpartition("-")[2]) if partitions else MIN_BUCKETS
 
-    def needs_partitioning(self) -> bool:
-        """Whether the table is not in buckets, or has far outgrown them."""
-        return not self.buckets or self._buckets_for_size >= self.buckets * _GROWTH
+    def needs_partitioning(self, max_runs: float = math.inf) -> bool:
+        """Whether the table is not in buckets, has far outgrown them, or lies in too many runs."""
+        if not self.buckets or len(self.store.tables.get(self.name, ())) > max_runs:
+            return True
+        return self._buckets_for_size >= self.buckets * _GROWTH
 
     def read(self) -> DataFrame:
         """All rows; none if the table has not been written yet."""
@@ -122,10 +124,10 @@ class HashedTable:
         return rows.withColumn(PARTITION, self._partition(buckets)).hint("rebalance", PARTITION)
 
 
-def partitioning(*tables: HashedTable) -> Changes:
+def partitioning(*tables: HashedTable, max_runs: float = math.inf) -> Changes:
     """The change that writes those of the tables anew which need to be partitioned."""
-    rewrites = [table.replacing(table.read()) for table in tables if table.needs_partitioning()]
-    return reduce(operator.or_, rewrites, Changes())
+    due = [table for table in tables if table.needs_partitioning(max_runs)]
+    return reduce(operator.or_, [table.replacing(table.read()) for table in due], Changes())
 
 
 def _distinct_values(rows: DataFrame, partition: Column) -> set:

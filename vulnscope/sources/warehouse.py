@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Callable, Mapping, Sequence
 from functools import cache, partial, reduce
@@ -212,13 +213,15 @@ def stored_or_empty(store: Store) -> StoredWarehouse:
     return StoredWarehouse(store, lambda name: store.read_or_empty(name, STORED_TABLES[name]))
 
 
-def partitioned(store: Store, names: Sequence[str] = tuple(PARTITION_KEYS)) -> Store:
+def partitioned(
+    store: Store, names: Sequence[str] = tuple(PARTITION_KEYS), max_runs: float = math.inf
+) -> Store:
     """The store, made ready for small batches: these tables partitioned, and its ids reserved.
 
     That takes one pass over the tables the first time, and nothing while they stay ready.
     """
     stored = stored_or_empty(store)
-    rewrites = partitioning(*map(stored.hashed, names))
+    rewrites = partitioning(*map(stored.hashed, names), max_runs=max_runs)
     if not rewrites and all(map(stored.has_reserved, PARTITION_KEYS)):
         return store
     return store.commit(rewrites | stored.creating(*names) | stored.reserving(), "partitioned")

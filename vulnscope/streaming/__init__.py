@@ -1,6 +1,6 @@
 """Jobs that keep tables current while listings and attempts arrive as files.
 
-Each job works off what has arrived and then stops; started again with the same checkpoint, it
-carries on from there. Attempts can be months late, so no job has a watermark or drops a row, and no
-result depends on how the rows were batched.
+Unless it is told to keep polling, a job works off what has arrived and then stops; started again
+with the same checkpoint, it carries on from there. Attempts can be months late, so no job has a
+watermark or drops a row, and no result depends on how the rows were batched.
 """
