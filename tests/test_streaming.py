@@ -28,7 +28,7 @@ from tests.support import (
     write_tables,
 )
 from vulnscope import Store
-from vulnscope.plans import scanning, upkeep
+from vulnscope.plans import migration, scanning, upkeep
 from vulnscope.sources import files, warehouse
 from vulnscope.sql_definitions import load_sql
 from vulnscope.streaming import monitors, tables, timelines
@@ -382,6 +382,36 @@ def test_a_claim_in_the_middle_of_a_batch_is_not_undone(
     ]
 
 
+@pytest.mark.parametrize("other_job", ["claim", "catalog merge"])
+def test_an_overtaken_batch_is_parsed_again_unless_it_was_by_a_claim(
+    spark, tmp_path, folders, monkeypatch, other_job
+):
+    # The late report changes only the size of the image, so the claim's status must survive it.
+    location = write_tables(
+        tmp_path / "tables",
+        images=[image(1, "reset", last_scanned=at(9))],
+        source_catalog=[listing("new")],
+    )
+    folders.deliver("scan_attempts", [attempt(n, at(1), report(size=5)) for n in ("reset", "new")])
+    parses, ingest = [], tables.ingest
+
+    def overtaken(*arguments):
+        parses.append(ingest(*arguments))
+        if len(parses) == 1 and other_job == "claim":
+            claim_one(spark, folders.output)
+        elif len(parses) == 1:
+            migration.migrate_catalog(spark, f"{location}/source_catalog.parquet", folders.output)
+        return parses[-1]
+
+    monkeypatch.setattr(tables, "ingest", overtaken)
+    places = folders.attempts, location, folders.checkpoint, folders.output
+    states = tables.ingest_scan_stream(spark, *places)
+    assert (len(parses), rows(states, "image_name", "download_status", "image_size")) == {
+        "claim": (1, [("reset", "in_progress", 5)]),
+        "catalog merge": (2, [("new", "success", 5), ("reset", "pending", 5)]),
+    }[other_job]
+
+
 def test_readers_see_a_whole_batch_before_the_stream_drains(spark, tmp_path, folders, stop_twice):
     location = write_tables(tmp_path / "tables", images=[image(1, "a")])
     folders.deliver("scan_attempts", [attempt("a", at(9), report(match("V1")))])

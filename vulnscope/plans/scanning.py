@@ -23,6 +23,8 @@ from vulnscope.sources.warehouse import stored_or_empty
 
 logger = logging.getLogger(__name__)
 
+_CLAIM_NOTE = "claim-"
+
 
 def claim_scan_batch(
     spark: SparkSession,
@@ -45,7 +47,7 @@ def claim_scan_batch(
             _as_waiting(batch), lambda images: backlog.mark_in_progress(images, batch)
         )
 
-    note = f"claim-{claim_id or uuid.uuid4().hex}"
+    note = f"{_CLAIM_NOTE}{claim_id or uuid.uuid4().hex}"
     written = Store.for_update(spark, location, target).commit_once(note, changes_of)
     own = [folder for folder, of in written.versions("work_list").items() if of == note]
     return _with_written_status(_read_work_lists(spark, own), written).select(
@@ -53,6 +55,11 @@ def claim_scan_batch(
     )
 
 
+def differs_only_by_claims(store: Store, earlier: Store) -> bool:
+    """Whether all runs since an earlier state of the same location are `claim_scan_batch`'s."""
+    return all(note.startswith(_CLAIM_NOTE) for note in store.notes[len(earlier.notes) :])
+
+
 def claimed_image_states(spark: SparkSession, location: str) -> DataFrame:
     """Show every image's state, with the round of its latest claim and its position in that claim.
 

@@ -23,7 +23,7 @@ from vulnscope.operators.keys import union_all
 from vulnscope.session import stage, task_count
 from vulnscope.sources import files
 
-# A task follows a narrow branch itself, and hands a wider one on to the next round.
+# A task follows a narrow branch itself, and hands a wider one on to the next pass.
 _FOLDERS_TO_FOLLOW = 4
 
 _ENTRIES_PER_BATCH = 10_000
@@ -62,7 +62,7 @@ class FileTree:
     def walk(self, spark: SparkSession, suffix: str = "") -> DataFrame:
         """The `path` within the tree, from its slash on, and `file_bytes` of files with a suffix.
 
-        Each round lists the folders that the last one found, in parallel, and the driver learns
+        Each pass lists the folders that the last one found, in parallel, and the driver learns
         only how many there are. Names that begin with `_` or `.` are skipped, as Spark skips them.
         One folder is listed by one task, so deal millions of files into subfolders.
         """

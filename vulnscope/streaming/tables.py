@@ -12,6 +12,7 @@ from vulnscope.catalog.listings import UNCHANGED, upsert_catalog, winning_listin
 from vulnscope.ingest.batch import ingest
 from vulnscope.operators.keys import other_rows
 from vulnscope.plans.ingestion import image_states, ingest_changes
+from vulnscope.plans.scanning import differs_only_by_claims
 from vulnscope.schemas import LISTING_VALUES
 from vulnscope.session import materialize
 from vulnscope.sources.inputs import stream_attempts, stream_catalog, with_delivery
@@ -50,12 +51,22 @@ def start_scan_stream(
     """Start the stream of `ingest_scan_stream` and return while it runs.
 
     The tables are the only state: they already recognise a repeated attempt, and a late one adds
-    its findings and history without overwriting anything newer. Images may be claimed meanwhile.
+    its findings and history without overwriting anything newer.
+
+    Images may be claimed meanwhile. A batch that a claim has overtaken keeps its parsed reports and
+    new rows, so that its next try is short enough to fit before the next claim.
     """
+    last_batch = last_store = ingestion = None
 
     def changes_of(store: Store, batch: DataFrame) -> Changes:
+        nonlocal last_batch, last_store, ingestion
         stored = stored_or_empty(store)
-        return ingest_changes(stored, ingest(stored, batch))
+        if batch is last_batch and differs_only_by_claims(store, last_store):
+            ingestion = ingestion.after_claims(stored)
+        else:
+            ingestion = ingest(stored, batch)
+        last_batch, last_store = batch, store
+        return ingest_changes(stored, ingestion)
 
     store = partitioned(Store.for_update(spark, location, target).require("images"))
     attempts = with_delivery(stream_attempts(spark, arrivals, files_per_batch))
