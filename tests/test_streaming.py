@@ -290,6 +290,28 @@ def test_a_small_batch_of_listings_reads_only_its_partitions(spark, tmp_path, fo
     assert 99_999 < first < second
 
 
+def test_alerts_read_plain_tables_once_and_then_only_partitions(
+    spark, tmp_path, folders, rows_read
+):
+    location = write_tables(
+        tmp_path / "tables",
+        images=[image(n) for n in range(5000)],
+        vulnerabilities=[vulnerability(1)],
+        image_vulnerabilities=[finding(n, 1, 1) for n in range(1, 5000)],
+    )
+    before = sorted(Path(location).iterdir())
+    arguments = folders.attempts, location, folders.output, folders.checkpoint, 1
+    assert monitors.stream_critical_alerts(spark, *arguments).isEmpty() and not rows_read
+
+    text = report(match("V1", "Critical"))
+    folders.deliver("scan_attempts", *[[attempt(f"team/app-{n}", at(n), text)] for n in range(3)])
+    alerts = monitors.stream_critical_alerts(spark, *arguments)
+    assert rows(alerts, "image_name", "vulnerability_name") == [("team/app-0", "V1")]
+    for table in "images", "image_vulnerabilities":
+        assert 0 < rows_read[table] - 5000 < 3 * 5000 / 12
+    assert sorted(Path(location).iterdir()) == before
+
+
 def test_a_small_batch_writes_only_the_partition_of_the_lags_that_it_changes(spark, folders):
     arguments = folders.listings, folders.attempts, folders.output, folders.checkpoint
     folders.deliver("source_catalog", [listing(f"app-{n}", updated_at=at(0)) for n in range(5000)])

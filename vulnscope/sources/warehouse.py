@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from vulnscope.operators.keys import matching_rows, union_all
 from vulnscope.schemas import IDS, QUARANTINE, STORED_TABLES, WAREHOUSE_TABLES
-from vulnscope.session import empty_frame, run_together
+from vulnscope.session import empty_frame, run_together, scratch_folder
+from vulnscope.sources import files
 from vulnscope.sources.partitions import HashedTable, partitioning
 from vulnscope.sources.store import Changes, Store, StoreError
 
@@ -227,6 +228,22 @@ def partitioned(
     return store.commit(rewrites | stored.creating(*names) | stored.reserving(), "partitioned")
 
 
+def for_lookups(store: Store, *names: str) -> StoredWarehouse:
+    """The tables of a store, for a reader that asks these ones for a few images again and again.
+
+    Those that are not partitioned are first copied into buckets in the shared folder, where they
+    last as long as the application. Nothing is written to the store's own location.
+    """
+    stored = StoredWarehouse(store)
+    plain = [table for table in map(stored.hashed, names) if not table.buckets]
+    if not plain:
+        return stored
+    folder = files.qualified(store.spark, scratch_folder(store.spark, "lookups"))
+    copied = Store(store.spark, folder, store.tables).commit(partitioning(*plain))
+    files.remove_on_exit(store.spark, folder)
+    return StoredWarehouse(copied)
+
+
 def extremes(ids: DataFrame) -> DataFrame:
     """The least and the greatest value of each column, found in one pass, as two rows."""
     ends = [F.struct(*[end(name).alias(name) for name in ids.columns]) for end in (F.min, F.max)]

@@ -1,5 +1,8 @@
 """Running figures and alerts over arriving attempts, kept in Spark's state store."""
 
+from collections.abc import Callable
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,7 +16,7 @@ from vulnscope.schemas import SUCCESS
 from vulnscope.session import materialize
 from vulnscope.sources.inputs import stream_attempts
 from vulnscope.sources.store import Changes, Store
-from vulnscope.sources.warehouse import Warehouse, read_warehouse
+from vulnscope.sources.warehouse import Warehouse, for_lookups, read_warehouse
 from vulnscope.streaming.sink import drain, keep_current
 
 _HOURLY_COLUMNS = "hour_start timestamp_ntz, outcome string, attempts bigint, matches bigint"
@@ -29,12 +32,12 @@ def stream_hourly_outcomes(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the table `hourly_outcomes` of attempts and stored matches per hour and outcome."""
-    warehouse = read_warehouse(spark, location)
+    lookups = _lookups(spark, location, files_per_batch, "images")
     first_deliveries = parse_attempts(stream_attempts(spark, arrivals, files_per_batch))
     table, schema = "hourly_outcomes", StructType.fromDDL(_HOURLY_COLUMNS)
 
     def changes_of(store: Store, batch: DataFrame) -> Changes:
-        figures = store.read_or_empty(table, schema).unionByName(hourly_outcomes(batch, warehouse))
+        figures = store.read_or_empty(table, schema).unionByName(hourly_outcomes(batch, lookups()))
         return Changes(replace={table: _sum_up(figures, "hour_start", "outcome")})
 
     written = drain(first_deliveries, Store.open(spark, output), checkpoint, changes_of)
@@ -108,10 +111,9 @@ def stream_critical_alerts(
 ) -> DataFrame:
     """Append to `critical_alerts` when a report first shows a critical vulnerability in an image.
 
-    What the tables at `location` know about the image when the job starts raises no alert. If they
-    are partitioned, a batch reads only the partitions of its own images.
+    What the tables at `location` know about the image when the job starts raises no alert.
     """
-    warehouse = read_warehouse(spark, location)
+    lookups = _lookups(spark, location, files_per_batch, "images", "image_vulnerabilities")
     pair = ["image_id", "vulnerability_name"]
     attempts = stream_attempts(spark, arrivals, files_per_batch)
     reports = delivered_reports(attempts, ["vulnerability_name", "severity"])
@@ -125,7 +127,7 @@ def stream_critical_alerts(
 
     # Only first sightings meet the images, however often an image is scanned.
     def changes_of(_: Store, batch: DataFrame) -> Changes:
-        firsts = materialize(batch)
+        warehouse, firsts = lookups(), materialize(batch)
         images = warehouse.rows_of("images", _keys(firsts, "image_name"))
         sighted = materialize(firsts.join(images, "image_name").select("image_id", *schema.names))
         known = warehouse.rows_of("image_vulnerabilities", _keys(sighted, "image_id"))
@@ -137,6 +139,17 @@ def stream_critical_alerts(
     return written.read_or_empty("critical_alerts", schema)
 
 
+def _lookups(
+    spark: SparkSession, location: str, files_per_batch: int | None, *names: str
+) -> Callable[[], Warehouse]:
+    """The stored tables as they are now, in a form that no two batches have to read whole.
+
+    Plain tables are partitioned when the first batch needs them, unless that batch takes all files.
+    """
+    stored = read_warehouse(spark, location)
+    return cache(lambda: for_lookups(stored.store, *names) if files_per_batch else stored)
+
+
 def _keys(rows: DataFrame, column: str) -> DataFrame:
     return materialize(rows.select(column).distinct())
 
