@@ -12,7 +12,17 @@ from vulnscope.analytics import queries as analytics
 from vulnscope.catalog import queries as catalog
 from vulnscope.ingest import queries as ingest
 from vulnscope.models import queries as models
-from vulnscope.plans import audit, databases, ingestion, migration, publishing, scanning, upkeep
+from vulnscope.plans import (
+    audit,
+    database_claims,
+    databases,
+    ingestion,
+    migration,
+    publishing,
+    report_ledger,
+    scanning,
+    upkeep,
+)
 from vulnscope.session import build_session
 from vulnscope.similarity import queries as similarity
 from vulnscope.sources.database import DatabaseTable
@@ -46,12 +56,14 @@ JOBS = (
     databases.sync_catalog_database,
     databases.sync_audit_database,
     databases.database_audit_report,
+    database_claims.claim_database_batch,
     scanning.claim_scan_batch,
     scanning.claimed_image_states,
     scanning.scan_cycle,
     scanning.requeue_stalled_images,
     ingestion.ingest_scan_attempts,
     ingestion.ingest_report_files,
+    report_ledger.ingest_new_report_files,
     ingestion.inspect_report_files,
     ingestion.report_file_backlog,
     upkeep.partition_tables,

@@ -113,6 +113,24 @@ WORK_LIST = _schema(
     claim_round=IntegerType(),
 )
 
+# The work lists in a database, which finds them by `claim_key`, a hash of the claim's id.
+CLAIMS = _schema(
+    claim_key=LongType(),
+    position=IntegerType(),
+    claim_id=StringType(),
+    image_id=LongType(),
+    image_name=StringType(),
+    pull_count=LongType(),
+)
+
+REPORT_LEDGER = _schema(
+    report_path=StringType(),
+    file_bytes=LongType(),
+    outcome=StringType(),
+    reject_reason=StringType(),
+    read_round=IntegerType(),
+)
+
 IDS = _schema(image_id=LongType(), vulnerability_id=LongType(), package_id=LongType())
 
 # The columns that identify an attempt, a package version, a finding and a stored scan.

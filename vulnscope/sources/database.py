@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, ExitStack, closing, contextmanager
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from vulnscope.operators.keys import union_all
 from vulnscope.session import materialize, stage
+from vulnscope.sources.store import ConcurrentWriteError
 
 # A range that holds too many rows is measured again in this many parts.
 _PARTS_PER_RANGE = 8
@@ -57,6 +59,17 @@ class DatabaseTable:
             ]
             return stage(self._fetch(spark, schema, semi_joins), "matching-rows")
 
+    def where(self, spark: SparkSession, condition: str) -> DatabaseTable:
+        """The rows that meet a condition, to be read like a table. Columns are written `{name}`."""
+        narrowed = f"(SELECT * FROM {self.name} WHERE {self._sql(spark, condition)}) narrowed"
+        return replace(self, name=narrowed)
+
+    def nth_greatest(self, spark: SparkSession, expression: str, n: int) -> int | None:
+        """The `n`-th greatest value of an integer expression, or None if there are fewer rows."""
+        values = f"SELECT {self._sql(spark, expression)} AS v FROM {self.name} ORDER BY v DESC"
+        nth = self._query(spark, f"({values} OFFSET {n - 1} ROWS FETCH FIRST 1 ROWS ONLY) nth")
+        return next((int(value) for (value,) in nth.collect()), None)
+
     def count(self, spark: SparkSession) -> int:
         """The number of rows, counted by the database."""
         return int(self._query(spark, f"(SELECT COUNT(*) AS n FROM {self.name}) counts").first()[0])
@@ -132,6 +145,12 @@ class DatabaseTable:
         spelling = {name.lower(): name for name in self.schema(spark).fieldNames()}
         return [quote + spelling[column.lower()] + quote for column in columns]
 
+    def _sql(self, spark: SparkSession, template: str, prefix: str = "") -> str:
+        """SQL with each `{name}` replaced by that column."""
+        names = re.findall(r"\{(\w+)\}", template)
+        columns = [prefix + column for column in self._quoted(spark, names)]
+        return template.format_map(dict(zip(names, columns)))
+
     def _ranges(self, spark: SparkSession, column: str) -> list[str]:
         """Conditions that together select every row once, even if rows arrive meanwhile.
 
@@ -194,6 +213,9 @@ class Merge:
     rest meanwhile stays. With `only_if_later`, a row is only updated if that column rises. The rows
     for which `is_new` holds are inserted whole. They match no stored row: should another writer
     have taken their key, the table's unique index fails the transaction.
+
+    `expecting` is a condition as for `DatabaseTable.where`. Unless every row finds a stored one
+    that still meets it, the transaction is rolled back with a `ConcurrentWriteError`.
     """
 
     table: DatabaseTable
@@ -201,6 +223,7 @@ class Merge:
     updated: Sequence[str]
     is_new: str | None = None
     only_if_later: str | None = None
+    expecting: str | None = None
 
     def staged_rows(self) -> DataFrame:
         """What the executors write to the staging table."""
@@ -218,6 +241,8 @@ class Merge:
         matched = "WHEN MATCHED"
         if later := self.only_if_later:
             matched += f" AND (t.{target[later]} IS NULL OR t.{target[later]} < {source[later]})"
+        if self.expecting:
+            matched += f" AND ({self.table._sql(spark, self.expecting, 't.')})"
         assignments = ", ".join(f"{target[name]} = {source[name]}" for name in self.updated)
         clauses = [
             f"MERGE INTO {self.table.name} t USING {staging.name} s ON t.{key} = s.{stored_key}",
@@ -238,12 +263,14 @@ def write_together(*writes: Insert | Merge) -> None:
     The executors fill staging tables in parallel, and one transaction moves their rows over. Only
     those staging tables are ever dropped.
     """
+    spark, statements, row_counts = writes[0].rows.sparkSession, [], {}
     with ExitStack() as cleanup:
-        statements = [
-            write.statement(cleanup.enter_context(_staged(write.table, write.staged_rows())))
-            for write in writes
-        ]
-        _transact(writes[0].rows.sparkSession, writes[0].table, statements)
+        for write in writes:
+            staging = cleanup.enter_context(_staged(write.table, write.staged_rows()))
+            statements.append(write.statement(staging))
+            if isinstance(write, Merge) and write.expecting:
+                row_counts[statements[-1]] = staging.count(spark)
+        _transact(spark, writes[0].table, statements, row_counts)
 
 
 @contextmanager
@@ -274,14 +301,22 @@ def _connection(spark: SparkSession, address: DatabaseTable) -> AbstractContextM
     return closing(spark._jvm.java.sql.DriverManager.getConnection(address.url, properties))
 
 
-def _transact(spark: SparkSession, address: DatabaseTable, statements: Sequence[str]) -> None:
-    """Run SQL in one transaction."""
+def _transact(
+    spark: SparkSession,
+    address: DatabaseTable,
+    statements: Sequence[str],
+    row_counts: Mapping[str, int] | None = None,
+) -> None:
+    """Run SQL in one transaction. A statement in `row_counts` must change just that many rows."""
     with _connection(spark, address) as link:
         link.setAutoCommit(False)
         try:
             for statement in statements:
                 with closing(link.createStatement()) as runner:
                     runner.execute(statement)
+                    changed = runner.getUpdateCount()
+                if changed != (row_counts or {}).get(statement, changed):
+                    raise ConcurrentWriteError(f"Another job has changed {address.name} meanwhile")
             link.commit()
         finally:
             link.rollback()

@@ -39,16 +39,21 @@ def list_scan_reports(spark: SparkSession, folder: str | FileTree) -> DataFrame:
     return tree.walk(spark, _SUFFIX).select(*_attempt_key(), _report_path(tree), "file_bytes")
 
 
-def read_scan_reports(spark: SparkSession, folder: str | FileTree) -> DataFrame:
+def read_scan_reports(
+    spark: SparkSession, folder: str | FileTree, only: DataFrame | None = None
+) -> DataFrame:
     """Every file of `list_scan_reports` as a finished attempt, with its path and its size.
 
     No content stops the read: `report_json` is null if it is not UTF-8. A scanner that crashes
     leaves an empty file, which gives an empty report. The folder is listed once, right away, and
-    the files are read by every action on the result.
+    the files are read by every action on the result. With `only`, some materialised rows of
+    `list_scan_reports`, nothing is listed and no other file is opened.
     """
     tree = _tree(spark, folder)
+    within_tree = F.substr("report_path", F.lit(len(tree.location) + 1))
+    listing = tree.walk(spark, _SUFFIX) if only is None else only.withColumn("path", within_tree)
     delivery = F.xxhash64("path"), F.lit(0).cast("bigint")
-    return tree.read(tree.walk(spark, _SUFFIX)).select(
+    return tree.read(listing).select(
         *_attempt_key(),
         F.lit(0).alias("pull_exit_code"),
         F.lit(None).cast("string").alias("pull_stderr"),
