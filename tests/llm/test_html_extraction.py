@@ -45,6 +45,39 @@ UNSEEN_LAYOUTS = [
     <div class="x3"><ul>{LINKS}</ul></div><div class="x4">&copy; 2025 The Daily Tide</div>""",
 ]
 
+# Things that sites put into the middle of an article, marked in all the ways that they mark them.
+INSETS = [
+    f'<span class="advertisement">{OPINION}</span>',
+    f'<p><em class="sponsored">{OPINION} <b>Really.</b></em></p>',
+    f'<ins class="adsbygoogle">{OPINION}</ins>',
+    f"<amp-ad><p>{OPINION}</p></amp-ad>",
+    f"<cookie-notice><p>{OPINION}</p></cookie-notice>",
+    f"<reader-comments><h2>Replies</h2><p>{OPINION}</p><p>{OPINION}</p></reader-comments>",
+    f'<div itemprop="comment"><p>{OPINION}</p></div>',
+    f'<div class="werbung">{OPINION}</div>',
+    f'<section id="commentaires"><p>{OPINION}</p></section>',
+    f'<p class="publicidad">{OPINION}</p>',
+    f'<p class="disclaimer">{OPINION}</p>',
+    f'<div class="promo">{OPINION}</div>',
+    f'<div role="alertdialog"><p>{OPINION}</p></div>',
+    f"<form><p>{OPINION}</p><label>Your address</label><input></form>",
+]
+WITH_INSETS = [
+    f"<nav><ul>{LINKS}</ul></nav><article><h1>{HEADLINE}</h1>{BODY}{inset}{BODY}</article>"
+    for inset in INSETS
+]
+
+# Parts of an article whose markup only looks like that of an inset, with their text.
+LOOKALIKES = {
+    '<h2 id="social-costs">Social costs</h2>': "Social costs",
+    '<h2><span id="Search_and_rescue">Search and rescue</span></h2>': "Search and rescue",
+    '<h2 class="section-header">What comes next</h2>': "What comes next",
+    f'<div class="text no-ads"><p>{OPINION}</p></div>': OPINION,
+    '<pre><code><span class="comment"># tons per cable</span></code></pre>': "# tons per cable",
+    f'<p><span class="share">Yes.</span> {OPINION}</p>': f"Yes. {OPINION}",
+    f'<p>{OPINION} <span class="share">Yes.</span></p>': f"{OPINION} Yes.",
+}
+
 
 def texts_of(markup):
     return [block.text for block in Page(markup).blocks]
@@ -83,7 +116,9 @@ def test_blocks(markup, expected):
     assert texts_of(markup) == expected
 
 
-@pytest.mark.parametrize("unit", ["<div id=a>x", "<", "<a b='", "<!--", "</b>", "<b>", "&#", "<p "])
+@pytest.mark.parametrize(
+    "unit", ["<div id=a>x", "<", "<a b='", "<!--", "</b>", "<b>", "&#", "<p ", "<a-b class=c>x<p>"]
+)
 def test_broken_markup_takes_linear_time(unit):
     started = time.process_time()
     Page(unit * 30_000).features()
@@ -130,6 +165,23 @@ def test_the_model_carries_over_to_other_layouts(spark, model):
     assert extracted(spark, model, UNSEEN_LAYOUTS) == ["\n".join(STORY)] * len(UNSEEN_LAYOUTS)
 
 
+def test_insets_are_dropped_however_they_are_marked(spark, model):
+    assert extracted(spark, model, WITH_INSETS) == ["\n".join(STORY + STORY[1:])] * len(INSETS)
+
+
+def test_parts_that_only_look_like_insets_stay(spark, model):
+    markup = f"<article><h1>{HEADLINE}</h1>{BODY}{BODY.join(LOOKALIKES)}{BODY}</article>"
+    lines = STORY + [line for text in LOOKALIKES.values() for line in (text, *STORY[1:])]
+    wrapped = f'<page-with-sidebar><span class="has-ads">{markup}</span></page-with-sidebar>'
+    assert extracted(spark, model, [markup, wrapped]) == ["\n".join(lines)] * 2
+
+
+def test_prose_without_spaces_is_described_like_other_prose():
+    spaceless = "港の古い橋は二年間の工事を終えて月曜日に再び開通しました！"
+    spaced = "The old harbour bridge opened again on Monday after two years of work!"
+    assert Page(f"<p>{spaceless}").features() == Page(f"<p>{spaced}").features()
+
+
 def test_odd_pages(spark, model):
     long = f"<nav><ul>{LINKS}</ul></nav><article><h1>{HEADLINE}</h1>{BODY * 5000}</article>"
     markups = [None, "", "<p> </p>", f"<nav><ul>{LINKS}</ul></nav><footer>Imprint</footer>", long]

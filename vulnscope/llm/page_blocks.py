@@ -43,6 +43,8 @@ _MARKUP = re.compile(
 _RAW_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in _RAW_TAGS}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"?|'[^']*'?|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names that say what an element has, lacks or is filed under, rather than what it is.
+_MODIFIER = re.compile(r"\b(?:has|with|without|no|category|tag)[-_]\S*")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 # Eight digits are already beyond Unicode, and Python refuses to convert several thousand.
 _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -50,40 +52,70 @@ _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 # A block is described by this many words from the names of its nearest ancestors.
 _NAME_WORDS = 16
 
+# What sites commonly call the parts around an article, in English, German, French and Spanish.
+PART_NAMES = {
+    "header": "header masthead banner branding logo topbar kopfzeile entete cabecera".split(),
+    "menu": "menu nav navbar navigation breadcrumb breadcrumbs pagination toolbar".split(),
+    "notice": """cookie cookies consent notice alert alertdialog dialog popup modal disclaimer gdpr
+        paywall hinweis avertissement aviso""".split(),
+    "advert": """ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo
+        werbung anzeige publicite publicidad anuncio""".split(),
+    "sidebar": "sidebar side widget related recommended popular trending complementary".split(),
+    "sharing": "share sharing social tags teilen partager compartir".split(),
+    "form": "newsletter subscribe signup login search suche recherche buscar".split(),
+    "comments": """comment comments reply replies discussion responses kommentar kommentare
+        commentaire commentaires comentario comentarios""".split(),
+    "footer": "footer foot copyright legal colophon contentinfo impressum".split(),
+}
+_PART_OF = {name: part for part, names in PART_NAMES.items() for name in names}
+
+# In scripts that put no spaces between words, so many bytes of UTF-8 count as one.
+_WORD_BYTES = 9
+
 # How a block lies to the one before it.
 LINKS = FIRST, SIBLING, NEAR, FAR = range(4)
 
 
 @dataclass(eq=False)
 class Element:
-    """A block-level element with the `words` of its class, id and role, and its range of blocks."""
+    """A block-level or named inline element, the `words` of its names and its range of blocks.
+
+    `parent` is the nearest block-level element around it, and `outer` the nearest of either kind.
+    """
 
     tag: str
     words: list[str]
     parent: Element | None
+    outer: Element | None
     start: int
     end: int = 0
 
 
 @dataclass
 class Block:
-    """A leaf block: its clean text, its element and the share of the text that is in links."""
+    """A leaf block: its clean text, its element and the share of the text that is in links.
+
+    `holder` is the innermost element around all of the text, which may be an inline one.
+    """
 
     text: str
     element: Element
+    holder: Element
     link_share: float
 
 
 class Page:
-    """The `blocks` and block-level `elements` of a page, in the order in which they begin."""
+    """The `blocks` and `elements` of a page, in the order in which they begin."""
 
     def __init__(self, html: str):
-        root = Element("body", [], None, 0)
+        root = Element("body", [], None, None, 0)
         self.blocks: list[Block] = []
         self.elements = [root]
-        # Each open tag, with the element that its text belongs to and whether that text is shown.
-        self._stack, self._depths = [("", root, True)], defaultdict(list)
+        # Each open tag with its block-level element, whether its text is shown, and its holder.
+        self._stack, self._depths = [("", root, True, root)], defaultdict(list)
         self._runs, self._linked_chars = [], 0
+        # What holds all text of the unfinished block, and how many tags were open throughout it.
+        self._holder, self._held_depth = None, 0
         self._read(html.removeprefix("﻿"))
         self._close_from(1)
         self._end_block(root)
@@ -93,15 +125,20 @@ class Page:
         """For each block, the tags of all its ancestors and the words in their names.
 
         A wrapper of the page's headline may be called anything, such as `has-sidebar`. Its features
-        begin with `around`, and those of all other elements with `in`.
+        begin with `around`, and those of all other elements with `in`. The usual names of one part
+        of a page share a feature, so that a rare one counts as much as a common one.
         """
         headline, known = self._headline(), {None: (frozenset(), [])}
         for element in self.elements:
-            tags, words = known[element.parent]
+            tags, words = known[element.outer]
             side = "around" if element.start <= headline < element.end else "in"
             own = [f"{side} .{word}" for word in element.words[:_NAME_WORDS]]
-            known[element] = tags | {f"{side} {element.tag}"}, (own + words)[:_NAME_WORDS]
-        described = (known[block.element] for block in self.blocks)
+            if element.parent is None or element.tag in _BLOCK_TAGS:
+                tags |= {f"{side} {element.tag}"}
+            if own and side == "in" and (names := _PART_OF.keys() & element.words):
+                tags |= {"in a named part", *[f"in a named {_PART_OF[name]}" for name in names]}
+            known[element] = tags, (own + words)[:_NAME_WORDS]
+        described = (known[block.holder] for block in self.blocks)
         return [sorted(tags.union(words)) for tags, words in described]
 
     def features(self) -> list[list[str]]:
@@ -113,14 +150,15 @@ class Page:
         for place, (block, features) in enumerate(zip(self.blocks, described)):
             tag, parent = block.element.tag, block.element.parent
             links = "none" if not block.link_share else "most" if block.link_share > 0.6 else "some"
+            words = max(block.text.count(" "), len(block.text.encode()) // _WORD_BYTES)
             features += [
                 f"page with article {has_article}",
                 f"tag {tag}",
                 f"tag {tag} under {parent and parent.tag}",
                 f"links {links}",
                 f"links {links} in {tag}",
-                f"words {min(block.text.count(' ').bit_length(), 7)}",
-                f"sentence {block.text[-1] in '.!?。'}",
+                f"words {min(words.bit_length(), 7)}",
+                f"sentence {block.text[-1] in '.!?。！？'}",
                 f"copyright {block.text.startswith('©')}",
                 f"{_side(place, core)} core",
                 f"{_side(place, story)} story {headline >= 0} {place >= headline}",
@@ -180,25 +218,31 @@ class Page:
             self._runs.append(text)
             if self._depths["a"]:
                 self._linked_chars += len(text.strip())
+            if not text.isspace():
+                if self._holder is None:
+                    self._held_depth = len(self._stack)
+                self._holder = self._stack[self._held_depth - 1][3]
 
     def _start_tag(self, tag: str, attributes: str) -> None:
         named = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
         is_hidden = "hidden" in named or _NOT_DISPLAYED.search(named.get("style", ""))
-        _, element, is_shown = self._stack[-1]
+        _, element, is_shown, holder = self._stack[-1]
         if tag in _BLOCK_TAGS:
             self._end_block(element)
             while element.tag in _ENDED_BY.get(tag, ("p",)) and not self._depths["template"]:
                 self._close_from(self._depths[element.tag][-1])
-                _, element, is_shown = self._stack[-1]
+                _, element, is_shown, holder = self._stack[-1]
         if tag in _VOID_TAGS or (tag in _UNSHOWN_TAGS and attributes.endswith("/")):
             return
-        if tag in _BLOCK_TAGS:
-            names = " ".join(named.get(name, "") for name in ("class", "id", "role"))
-            words = [word.lower() for word in _NAME_WORD.findall(names)]
-            element = Element(tag, words, element, len(self.blocks))
-            self.elements.append(element)
+        # Within a listing, names such as `comment` only colour the code.
+        words = [] if self._depths["pre"] or self._depths["code"] else _name_words(tag, named)
+        if words or tag in _BLOCK_TAGS:
+            holder = Element(tag, words, element, holder, len(self.blocks))
+            element = holder if tag in _BLOCK_TAGS else element
+            self.elements.append(holder)
+        is_shown = is_shown and not is_hidden and tag not in _UNSHOWN_TAGS
         self._depths[tag].append(len(self._stack))
-        self._stack.append((tag, element, is_shown and not is_hidden and tag not in _UNSHOWN_TAGS))
+        self._stack.append((tag, element, is_shown, holder))
 
     def _end_tag(self, tag: str) -> None:
         """Close an open tag and all within it, except that formatting never closes a block."""
@@ -209,16 +253,33 @@ class Page:
 
     def _close_from(self, depth: int) -> None:
         while len(self._stack) > depth:
-            tag, element, _ = self._stack.pop()
+            tag, element, _, holder = self._stack.pop()
             self._depths[tag].pop()
             if tag in _BLOCK_TAGS:
                 self._end_block(element)
-                element.end = len(self.blocks)
+            if holder is not self._stack[-1][3]:
+                holder.end = len(self.blocks) + (self._holder is not None)
+        self._held_depth = min(self._held_depth, depth)
 
     def _end_block(self, element: Element) -> None:
         if self._runs and (text := " ".join("".join(self._runs).split())):
-            self.blocks.append(Block(text, element, min(self._linked_chars / len(text), 1)))
-        self._runs, self._linked_chars = [], 0
+            link_share = min(self._linked_chars / len(text), 1)
+            self.blocks.append(Block(text, element, self._holder, link_share))
+        self._runs, self._linked_chars, self._holder = [], 0, None
+
+
+def _name_words(tag: str, attributes: dict[str, str]) -> list[str]:
+    """The words of an element's class, role, microdata property and id, and of a custom tag.
+
+    The id of a heading or an inline element is left out, since it is usually made from its text.
+    """
+    names = [attributes[name] for name in ("class", "role", "itemprop") if name in attributes]
+    if "-" in tag:
+        names.append(tag)
+    if "id" in attributes and tag in _BLOCK_TAGS and tag not in HEADINGS:
+        names.append(attributes["id"])
+    words = [word.lower() for name in names for word in _NAME_WORD.findall(_MODIFIER.sub("", name))]
+    return [word for word in words if word != "header"] if tag in HEADINGS else words
 
 
 def _side(place: int, element: Element) -> str:

@@ -15,29 +15,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vulnscope.llm.expressions import text_or_empty
-from vulnscope.llm.page_blocks import Page
+from vulnscope.llm.page_blocks import PART_NAMES, Page
 
-# The parts of a page that are not its article: the tag for each, and what sites commonly call it.
+# The parts of a page that are not its article, and the tag for each.
 _FURNITURE = {
-    "header": ("header", "header masthead banner branding logo"),
-    "menu": ("nav", "menu nav navbar navigation breadcrumb breadcrumbs pagination"),
-    "notice": ("dialog", "cookie cookies consent notice alert popup modal disclaimer"),
-    "advert": ("aside", "ad ads advert advertisement sponsor sponsored promo"),
-    "sidebar": ("aside", "sidebar side widget related recommended popular complementary"),
-    "sharing": ("menu", "share sharing social tags"),
-    "form": ("form", "newsletter subscribe signup login search"),
-    "comments": ("aside", "comment comments reply replies discussion responses"),
-    "footer": ("footer", "footer foot copyright legal colophon contentinfo"),
+    "header": "header",
+    "menu": "nav",
+    "notice": "dialog",
+    "advert": "aside",
+    "sidebar": "aside",
+    "sharing": "menu",
+    "form": "form",
+    "comments": "aside",
+    "footer": "footer",
 }
-_FURNITURE_MARKS = frozenset(
-    f"in {mark}"
-    for tag, names in _FURNITURE.values()
-    for mark in (tag, *[f".{name}" for name in names.split()])
-)
+_FURNITURE_MARKS = frozenset(f"in {mark}" for mark in (*_FURNITURE.values(), "a named part"))
 
 # What sites commonly call the article and the wrappers around it.
 _ARTICLE_NAMES = "article content entry main post story text body".split()
-_WRAPPER_NAMES = "container page wrapper row layout has-sidebar with-header".split()
+_WRAPPER_NAMES = "container page wrapper row layout sidebar-left fixed-header".split()
 _ARTICLE_MARKS = (
     {"in article", "around article"},
     {"in main", "around main", "in .main", "around .main"},
@@ -167,6 +163,7 @@ class _Layout:
             "<p>{long}</p>": 12,
             "<p>{short}</p>": 3,
             '<p>{long} <a href="#">{short}</a> {long}</p>': 3,
+            '<p class="lead">{long}</p>': 1,
             "<div>{long}</div>": 1,
             "<h2>{short}</h2><p>{long}</p>": 2,
             "<section><h3>{short}</h3><p>{long}</p></section>": 1,
@@ -184,9 +181,8 @@ class _Layout:
         return [(self._furniture(kind), False) for kind in self.chance.sample(chosen, len(chosen))]
 
     def _furniture(self, kind: str) -> str:
-        own_tag, names = _FURNITURE[kind]
+        own_tag, names = _FURNITURE[kind], PART_NAMES[kind]
         tag = own_tag if self.style == "tags" and self.chance.random() < 0.6 else "div"
-        opening = f"<{tag}>" if tag == own_tag else self._open(tag, names.split())
         links = [f'<a href="#">{self._text(1, 4)}</a>' for _ in range(self.chance.randint(2, 6))]
         listed = self.chance.choice([f"<ul><li>{'<li>'.join(links)}</ul>", " | ".join(links)])
         heading, prose = f"<h3>{self._text(1, 3)}</h3>", f"<p>{self._text(5, 50)}</p>"
@@ -199,7 +195,12 @@ class _Layout:
             "comments": [heading + replies, replies, heading + prose * 2, prose],
             "footer": [f"© {self._text(2, 20)}", listed + prose, prose],
         }.get(kind, [self._text(3, 40), prose, f"{self._text(3, 20)} {links[0]}"])
-        return f"{opening}{self.chance.choice(contents)}</{tag}>"
+        content = self.chance.choice(contents)
+        if tag == own_tag:
+            return f"<{tag}>{content}</{tag}>"
+        if self.style != "bare" and not content.startswith("<"):
+            tag = self.chance.choice(["div", "p"])
+        return f"{self._open(tag, names)}{content}</{tag}>"
 
     def _open(self, tag: str, names: list[str]) -> str:
         name = "" if self.style == "bare" else self.chance.choice(names)
