@@ -4,18 +4,20 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import read_records, rows
-from vulnscope.llm import queries
+from vulnscope.llm import importance, queries
 from vulnscope.llm.arrays import offsets_of
 from vulnscope.llm.checksums import crc32
-from vulnscope.llm.importance import HashedNgrams, drawn_documents, importance_resample
+from vulnscope.llm.importance import HashedNgrams, divergence, drawn_documents, importance_resample
 
 
 def by_plain_loop(docs, targets, seed=0, percent=10, min_words=20, max_order=1, size=10_000):
@@ -57,6 +59,34 @@ def test_checksums_of_every_length_equal_zlibs():
     assert crc32(data[:0], offsets_of([])).tolist() == []
 
 
+@pytest.mark.parametrize("part_bytes", [1, 2, 7, 50, 10_000])
+def test_features_do_not_depend_on_where_the_texts_are_cut(monkeypatch, part_bytes):
+    monkeypatch.setattr(importance, "_PART_BYTES", part_bytes)
+    rng = random.Random(part_bytes)
+    texts = ["".join(rng.choices("aBé  ,", k=rng.choice([0, 0, 1, 9, 200]))) for _ in range(60)]
+    expected = Counter(
+        (order, row, zlib.crc32(" ".join(words[at : at + order]).encode()) % 10_000)
+        for row, words in enumerate(re.findall("[abé]+", text.lower()) for text in texts)
+        for order in range(1, 5)
+        for at in range(len(words) - order + 1)
+    )
+    groups = HashedNgrams(max_order=4).features(pa.array(["skipped", *texts], pa.binary())[1:])
+    assert Counter((n, *pair) for n, *columns in groups for pair in zip(*columns)) == expected
+
+
+def test_a_long_text_needs_no_more_working_memory_than_a_short_one():
+    def peak_bytes(words):
+        texts = pa.array([b"word " * words])
+        tracemalloc.start()
+        try:
+            assert sum(len(buckets) for *_, buckets in HashedNgrams().features(texts)) == words
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(10_000_000) < 1.2 * peak_bytes(1_000_000)
+
+
 def test_the_query_equals_a_plain_loop(spark, sample_dir):
     docs = [(row["doc_id"], row["text"]) for row in read_records(sample_dir, "documents")]
     targets = [row["text"] for row in read_records(sample_dir, "benchmark")]
@@ -86,9 +116,17 @@ def test_the_drawn_documents_are_those_like_the_target(spark):
         return " ".join(random.Random(seed).choices(prose(topic, 50), k=30))
 
     docs = documents(spark, {n: on_topic(n % 5, n) for n in range(100)})
-    draws = importance_resample(docs, documents(spark, {n: on_topic(3, -n) for n in range(20)}))
-    drawn = drawn_documents(with_clashing_columns(docs), draws)
+    target = documents(spark, {n: on_topic(3, -n) for n in range(20)})
+    drawn = drawn_documents(with_clashing_columns(docs), importance_resample(docs, target))
     assert [n % 5 for n, _ in rows(drawn, "doc_id", "text")] == [3] * 10
+    coarse, any_ten = HashedNgrams(buckets=300), docs.where("doc_id < 10")
+    assert divergence(drawn, target, coarse) < divergence(any_ten, target, coarse) / 2
+
+
+def test_a_divergence_worked_by_hand(spark):
+    two_buckets, none = HashedNgrams(buckets=2), documents(spark, [])
+    found = divergence(documents(spark, {1: "a A", 2: None}), none, two_buckets)
+    assert found == pytest.approx(math.log(0.5 / 0.75) / 2 + math.log(0.5 / 0.25) / 2)
 
 
 def test_empty_tables(spark):

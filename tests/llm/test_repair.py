@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 from itertools import pairwise, product
 
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from tests.llm.corpus import with_clashing_columns
 from tests.support import read_records, rows
 from vulnscope.llm import derivations
-from vulnscope.llm.repair import repair_conversations, repair_report, repaired_turns
+from vulnscope.llm.repair import repair_conversations, repair_log, repair_report, repaired_turns
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 SPACES = " \t\n\v\f\r"
@@ -107,6 +108,17 @@ def test_a_worked_example(spark):
         (3, 0, "user", ""),
         (3, 1, "assistant", "Welcome."),
     ]
+    assert rows(repair_log(repaired)) == [
+        (1, 0, "K", 0, "system", None, 0, "system"),
+        (1, 1, "K", 1, "user", None, 1, "user"),
+        (1, 2, "D", 1, "user", "duplicate", None, None),
+        (1, 3, "D", 2, "user", "truncated", None, None),
+        (1, 4, "D", 5, "assistant", "blank", None, None),
+        (1, 5, "R", 6, "user", None, 2, "assistant"),
+        (2, 0, "D", 0, "system", None, None, None),
+        (3, 0, "I", None, None, None, 0, "user"),
+        (3, 1, "K", 7, "assistant", None, 1, "assistant"),
+    ]
 
 
 def test_the_agenda_finds_the_best_edits_for_every_short_conversation():
@@ -130,6 +142,26 @@ def test_untidy_conversations_are_repaired_alike_in_any_sections(spark, many_tas
     assert max(len(audit.replace("I", "")) for (audit,) in rows(repaired, "audit")) <= section_rows
 
 
+def test_turns_and_edits_are_numbered_through_all_sections(spark, many_tasks):
+    rng, lengths = random.Random(5), {1: 3, 2: 60, None: 30}
+    records = [row for conv_id, n in lengths.items() for row in untidy_turns(rng, conv_id, n)]
+    records += [(2, 30, "user", "")] * 25
+    repaired = repair_conversations(spark.createDataFrame(records, SCHEMA), 10).checkpoint()
+    all_turns, all_edits = rows(repaired_turns(repaired)), rows(repair_log(repaired))
+    for conv_id, *_, audit, digest in reports_by_search(records):
+        given, turns, edits = (
+            [row[1:] for row in table if row[0] == conv_id]
+            for table in (records, all_turns, all_edits)
+        )
+        lines = "\n".join(f"{role}:{text}" for _, role, text in turns)
+        assert hashlib.sha256(lines.encode()).hexdigest() == digest
+        assert [turn for turn, *_ in turns] == list(range(len(turns)))
+        assert [edit[:2] for edit in edits] == list(enumerate(audit))
+        assert [edit[5:] for edit in edits if edit[1] != "D"] == [turn[:2] for turn in turns]
+        originals = Counter(edit[2:4] for edit in edits if edit[1] != "I")
+        assert originals == Counter((turn, role or "") for turn, role, _ in given)
+
+
 def test_the_sample_conversations_equal_the_search(spark, sample_dir):
     records = [tuple(row.values()) for row in read_records(sample_dir, "conversations")]
     turns = spark.read.parquet(f"{sample_dir}/conversations.parquet")
@@ -137,4 +169,5 @@ def test_the_sample_conversations_equal_the_search(spark, sample_dir):
 
 
 def test_no_rows_give_no_rows(spark):
-    assert repair_report(repair_conversations(spark.createDataFrame([], SCHEMA))).isEmpty()
+    repaired = repair_conversations(spark.createDataFrame([], SCHEMA))
+    assert all(view(repaired).isEmpty() for view in (repair_report, repaired_turns, repair_log))

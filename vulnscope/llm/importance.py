@@ -8,7 +8,7 @@ terms.
 """
 
 import math
-import string
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vulnscope.llm.arrays import balanced_slices, pack_bytes, unpack_bytes
+from vulnscope.llm.arrays import pack_bytes, unpack_bytes
 from vulnscope.llm.checksums import crc32
 from vulnscope.llm.expressions import text_or_empty
 from vulnscope.llm.words import Words
@@ -27,7 +27,12 @@ from vulnscope.operators.placement import lookup_table
 from vulnscope.session import materialize
 
 _SCALE = 1000
-_BATCH_BYTES = 1024 * 1024
+_PART_BYTES = 1024 * 1024
+
+# The bytes that words are made of, and a table that lowers their case and blanks all others.
+_WORD_BYTES = rb"0-9A-Za-z\x80-\xff"
+_REST_OF_WORD = re.compile(rb"[%b]*" % _WORD_BYTES)
+_FOLDED = re.sub(rb"[^%b]" % _WORD_BYTES, b" ", bytes(range(256))).lower()
 
 
 @dataclass(frozen=True)
@@ -40,30 +45,44 @@ class HashedNgrams:
     max_order: int = 1
     buckets: int = 10_000
 
-    def words(self, texts: pa.Array) -> Iterator[Words]:
-        """The words of consecutive parts of the texts, each part of about a megabyte."""
-        folded = np.arange(256, dtype=np.uint8)
-        folded[:128] = ord(" ")
-        kept = string.digits + string.ascii_letters
-        folded[list(kept.encode())] = list(kept.lower().encode())
-        for rows in balanced_slices(pc.binary_length(texts).to_numpy(), _BATCH_BYTES):
-            data, offsets = unpack_bytes(texts[rows])
-            yield Words(pack_bytes(folded[data], offsets))
-
-    def features(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each order, the text and the bucket of every feature.
+    def features(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """All features in groups of one order: that order, and the text and the bucket of each.
 
-        Only the distinct features are hashed, and their buckets are scattered back.
+        Only the distinct features of a group are hashed, and their buckets are scattered back.
+        """
+        for first_text, words, carried in self._parts(texts):
+            grams = single = pack_bytes(words.letters, words.letter_offsets)
+            for order in range(1, self.max_order + 1):
+                firsts = np.flatnonzero(words.begins_run(order))
+                if order > 1:
+                    members = [single.take(firsts + place) for place in range(order)]
+                    grams = pc.binary_join_element_wise(*members, b" ")
+                counted = max(carried - order + 1, 0)
+                coded = grams[counted:].dictionary_encode()
+                buckets = (crc32(*unpack_bytes(coded.dictionary)) % self.buckets).astype(np.intp)
+                owners = first_text + words.text_of[firsts[counted:]]
+                yield order, owners, buckets[coded.indices.to_numpy()]
+
+    def _parts(self, texts: pa.Array) -> Iterator[tuple[int, Words, int]]:
+        """About a megabyte at a time: its first text, its words, and how many of them are carried.
+
+        A part may end between two words of a text. The next then begins with its last words again,
+        as many as a feature across the cut can need.
         """
-        grams = single = pack_bytes(words.letters, words.letter_offsets)
-        for order in range(1, self.max_order + 1):
-            firsts = np.flatnonzero(words.begins_run(order))
-            if order > 1:
-                members = [single.take(firsts + place) for place in range(order)]
-                grams = pc.binary_join_element_wise(*members, b" ")
-            coded = grams.dictionary_encode()
-            buckets = crc32(*unpack_bytes(coded.dictionary)) % self.buckets
-            yield words.text_of[firsts], buckets.astype(np.intp)[coded.indices.to_numpy()]
+        data, offsets = unpack_bytes(texts)
+        start, carried = 0, []
+        while start < len(data):
+            end = min(start + _PART_BYTES, len(data))
+            first, last = offsets.searchsorted(start, "right") - 1, offsets.searchsorted(end)
+            end = _REST_OF_WORD.match(data.data, end, offsets[last]).end()
+            own = data[start:end].tobytes().translate(_FOLDED)
+            part = np.frombuffer(b" ".join([*carried, own]), np.uint8)
+            bounds = np.concatenate([[0], offsets[first + 1 : last] - end + len(part), [len(part)]])
+            words = Words(pack_bytes(part, bounds))
+            yield first, words, len(carried)
+
+            needed = min(self.max_order - 1, words.counts[-1]) if end < offsets[last] else 0
+            start, carried = end, part[words.starts[-needed] :].tobytes().split() if needed else []
 
 
 def importance_resample(
@@ -83,10 +102,11 @@ def importance_resample(
     are read twice and never shuffled. Only the two tables of bucket counts reach the driver, and
     the ranks come from a sort that is spread over all tasks.
 
-    A null or empty text has no features and weighs 0, and a text of any length counts whole. Ties
-    go to the smaller id. Rows that share an id are separate documents with the same noise; a null
-    id has the noise of an empty one and comes last among ties. An empty `target` stands for equally
-    full buckets, and no documents give no rows. Other columns are not read.
+    A null or empty text has no features and weighs 0. A text of any length counts whole, and is
+    worked through a megabyte at a time. Ties go to the smaller id. Rows that share an id are
+    separate documents with the same noise; a null id has the noise of an empty one and comes last
+    among ties. An empty `target` stands for equally full buckets, and no documents give no rows.
+    Other columns are not read.
     """
     if not 0 <= percent <= 100:
         raise ValueError("The share to draw is between 0 and 100 percent")
@@ -109,15 +129,30 @@ def drawn_documents(docs: DataFrame, draws: DataFrame, id_column: str = "doc_id"
     return docs.join(drawn, docs[id_column].eqNullSafe(drawn["drawn_id"]), "left_semi")
 
 
+def divergence(
+    docs: DataFrame,
+    target: DataFrame,
+    ngrams: HashedNgrams = HashedNgrams(),
+    text_column: str = "text",
+) -> float:
+    """The Kullback-Leibler divergence, in nats, of the target's buckets from the documents'.
+
+    A draw has done its job if its divergence is well below that of as many random documents. Every
+    bucket gets one extra count, so tables without any features stand for equally full buckets.
+    """
+    counts = (np.add(bucket_counts(texts, ngrams, text_column), 1) for texts in (docs, target))
+    actual, wanted = (each / each.sum() for each in counts)
+    return float(wanted @ np.log(wanted / actual))
+
+
 def bucket_counts(docs: DataFrame, ngrams: HashedNgrams, text_column: str = "text") -> list[int]:
     """How many features of all texts fall in each bucket. A task sends on one count per bucket."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(ngrams.buckets, np.int64)
         for batch in batches:
-            for words in ngrams.words(batch["text"]):
-                for _, buckets in ngrams.features(words):
-                    counts += np.bincount(buckets, minlength=ngrams.buckets)
+            for *_, buckets in ngrams.features(batch["text"]):
+                counts += np.bincount(buckets, minlength=ngrams.buckets)
         filled = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": filled, "features": counts[filled]})
 
@@ -143,18 +178,14 @@ def with_weights(
     """Add, or replace, each text's `n_words`, `n_features` and `weight`, the sum of their gains."""
     names = ["n_words", "n_features", "weight"]
 
-    def measure(words: Words) -> np.ndarray:
-        sums = np.zeros((len(names), len(words.counts)), np.int64)
-        sums[0] = words.counts
-        for texts, buckets in ngrams.features(words):
-            sums[1] += np.bincount(texts, minlength=len(words.counts))
-            sums[2] += np.bincount(texts, gains[buckets], len(words.counts)).astype(np.int64)
-        return sums
-
     @F.arrow_udf(", ".join(f"{name} bigint" for name in names))
     def weigh(texts: pa.Array) -> pa.Array:
-        sums = np.hstack([measure(words) for words in ngrams.words(texts)])
-        return pa.StructArray.from_arrays(list(sums), names)
+        counts = np.zeros((ngrams.max_order, len(texts)), np.int64)
+        weights = np.zeros(len(texts), np.int64)
+        for order, owners, buckets in ngrams.features(texts):
+            counts[order - 1] += np.bincount(owners, minlength=len(texts))
+            weights += np.bincount(owners, gains[buckets], len(texts)).astype(np.int64)
+        return pa.StructArray.from_arrays([counts[0], counts.sum(axis=0), weights], names)
 
     measured = weigh(text_or_empty(text_column).cast("binary"))
     return docs.withColumns({name: measured[name] for name in names})

@@ -17,8 +17,10 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from vulnscope.llm.derivations import (
     CLOSED,
+    DELETE,
     DOOMED,
     END,
+    INSERT,
     OPEN,
     cheapest_edits,
     joined_passages,
@@ -62,10 +64,11 @@ def repair_conversations(
     an empty turn (2). A truncated row that stays costs 1 more. A role counts by its first letter.
 
     Returns a row per `section`, numbered from 0, of at most `section_rows` rows of a conversation:
-    `conv_id`, its number of `sections`, the repaired `turns` (role, text), the edits' initials as
-    `audit`, and counts that add up over a conversation: missing turn numbers (`gaps`), each fault,
-    neighbours whose roles may not follow each other (`illegal`), and `cost`. The edits are the best
-    for the whole conversation, yet no task holds more than a section of it.
+    `conv_id`, its number of `sections`, the repaired `turns` (role, text), the `originals` (turn,
+    role, fault), the edits' initials as `audit`, and counts that add up over a conversation:
+    missing turn numbers (`gaps`), each fault, neighbours whose roles may not follow each other
+    (`illegal`), and `cost`. The edits are the best for the whole conversation, yet no task holds
+    more than a section of it.
 
     Rows are taken by turn, nulls first, and ties by role, by the first 64 characters of the text
     and by its SHA-256. A repeated row is a duplicate. A null role or text is empty, and a text of
@@ -91,11 +94,42 @@ def repair_conversations(
 def repaired_turns(repaired: DataFrame) -> DataFrame:
     """The result of `repair_conversations` as rows of `conv_id`, `turn`, `role` and `text` again.
 
-    Turns count from 0 without gaps in the first section, and from a multiple of 2^32 in each other.
+    Turns count from 0 without gaps, through all sections of a conversation.
     """
-    rows = repaired.select("conv_id", "section", F.posexplode("turns").alias("place", "repaired"))
-    turn = F.shiftleft("section", 32) + F.col("place")
-    return rows.select("conv_id", turn.alias("turn"), "repaired.*")
+    sections = _with_offsets(repaired, ["turns"], turns_before=F.size("turns"))
+    rows = sections.select("*", F.posexplode("turns").alias("place", "repaired"))
+    return rows.selectExpr("conv_id", "turns_before + place AS turn", "repaired.*")
+
+
+def repair_log(repaired: DataFrame) -> DataFrame:
+    """One row per edit of `repair_conversations`, to trace what became of every original row.
+
+    It has `conv_id`, the edit's `step` from 0 and its initial as `edit`; the `turn`, `role` and
+    `fault` of the original row, null for an Insert; and `new_turn` and `new_role` as they are in
+    `repaired_turns`, null for a Delete. No text is shuffled for it.
+    """
+    sections = _with_offsets(
+        repaired.withColumn("new_roles", F.col("turns.role")),
+        ["audit", "originals", "new_roles"],
+        steps_before=F.length("audit"),
+        turns_before=F.size("turns"),
+    )
+
+    def place_unless(edit: str) -> Column:
+        """How many earlier edits of the section are not this one, or null if the present one is."""
+        others = F.replace(F.left("audit", "place"), F.lit(edit))
+        return F.when(F.col("edit") != edit, F.length(others))
+
+    edits = F.posexplode(F.regexp_extract_all("audit", F.lit("."), 0)).alias("place", "edit")
+    original = F.get("originals", place_unless(INSERT))
+    return sections.select("*", edits).select(
+        "conv_id",
+        (F.col("steps_before") + F.col("place")).alias("step"),
+        "edit",
+        *[original[name].alias(name) for name in ("turn", "role", "fault")],
+        (F.col("turns_before") + place_unless(DELETE)).alias("new_turn"),
+        F.get("new_roles", place_unless(DELETE)).alias("new_role"),
+    )
 
 
 def repair_report(repaired: DataFrame) -> DataFrame:
@@ -138,6 +172,17 @@ def repair_report(repaired: DataFrame) -> DataFrame:
     return undivided.union(divided.mapInArrow(combine, fields))
 
 
+def _with_offsets(repaired: DataFrame, keep: list[str], **sizes: Column) -> DataFrame:
+    """Some columns of each section, and the sums of `sizes` over the sections before it."""
+    own = {name: F.col("sizes")[name] for name in sizes}
+    measured = F.struct(*[size.cast("bigint").alias(name) for name, size in sizes.items()])
+    sections = repaired.select("conv_id", "section", "sections", *keep, measured.alias("sizes"))
+    divided = materialize(sections.where("sections > 1"))
+    so_far = with_running(divided, ["conv_id"], ["section"], F.sum, **own)
+    summed = sections.where("sections = 1").withColumns(own).unionByName(so_far)
+    return summed.withColumns({name: F.col(name) - size for name, size in own.items()})
+
+
 def _sort_fields(turn: Column, role: Column, text: Column) -> list[Column]:
     """What orders the rows and shows equal texts. It stays short however long the text is."""
     opening, digest = text.substr(1, _OPENING_CHARS), F.unhex(F.sha2(text, 256))
@@ -290,6 +335,9 @@ def _repaired(sections: DataFrame) -> DataFrame:
         role, text = F.coalesce(source["role"], row["role"]), F.coalesce(row["text"], F.lit(""))
         return F.struct(role.alias("role"), text.alias("text"))
 
+    def original(row: Column, fault: Column) -> Column:
+        return row.dropFields("text", "repeated").withField("fault", fault)
+
     @F.arrow_udf(from_arrow_type(_EDITS))
     def best_edits(kinds: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
         # Most conversations have the same few shapes, so each is solved once per batch.
@@ -302,6 +350,7 @@ def _repaired(sections: DataFrame) -> DataFrame:
         "section",
         "sections",
         F.transform("edits.sources", turn).alias("turns"),
+        F.zip_with("rows", "faults", original).alias("originals"),
         "edits.audit",
         per_neighbours(skipped_turns).alias("gaps"),
         *map(count_of, FAULTS),
