@@ -12,9 +12,16 @@ import pytest
 from tests.llm.corpus import with_clashing_columns
 from tests.support import read_records, rows
 from vulnscope.llm.chain_crf import ChainModel, Chains
-from vulnscope.llm.html_extraction import extract_main_text, fit_extractor, self_labelled_pages
+from vulnscope.llm.html_extraction import (
+    extract_main_text,
+    extraction_accuracy,
+    fit_extractor,
+    load_extractor,
+    save_extractor,
+    self_labelled_pages,
+)
 from vulnscope.llm.page_blocks import Page
-from vulnscope.llm.page_labels import labelled_by_markup, labelled_by_text
+from vulnscope.llm.page_labels import in_other_layouts, labelled_by_markup, labelled_by_text
 
 STORY = [
     "Harbour bridge reopens",
@@ -78,6 +85,20 @@ LOOKALIKES = {
     f'<p>{OPINION} <span class="share">Yes.</span></p>': f"{OPINION} Yes.",
 }
 
+# Pages on which a part around the article has a heading that ranks as high as the article's own.
+ARTICLE = f"<article><h1>{HEADLINE}</h1>{BODY}</article>"
+POST = f'<div class="post"><h2>{HEADLINE}</h2>{BODY}</div>'
+RIVAL = f"<h1>The Daily Tide</h1><p>{OPINION}</p>"
+RIVAL_HEADINGS = [
+    f'{ARTICLE}<section id="comments">{RIVAL}{f"<p>{OPINION}</p>" * 9}</section>',
+    f"<nav><ul>{LINKS}</ul></nav>{POST}<footer>{RIVAL}</footer>",
+    f"<header>{RIVAL}</header>{ARTICLE.replace('h1>', 'h2>')}",
+    f'<div id="header">{RIVAL}</div>{POST}',
+    f"<aside><h2>About me</h2><p>{OPINION}</p></aside>{POST}",
+    f'{ARTICLE}<div class="related"><article>{RIVAL}</article></div>',
+    f'<div class="layout-sidebar">{ARTICLE}<div class="widget">{RIVAL}</div></div>',
+]
+
 
 def texts_of(markup):
     return [block.text for block in Page(markup).blocks]
@@ -165,6 +186,28 @@ def test_the_model_carries_over_to_other_layouts(spark, model):
     assert extracted(spark, model, UNSEEN_LAYOUTS) == ["\n".join(STORY)] * len(UNSEEN_LAYOUTS)
 
 
+def test_a_heading_does_not_make_an_article_of_the_part_that_holds_it(spark, model):
+    assert extracted(spark, model, RIVAL_HEADINGS) == ["\n".join(STORY)] * len(RIVAL_HEADINGS)
+
+
+def test_a_saved_model_is_accurate_on_held_out_layouts(spark, model, large_dir, tmp_path):
+    save_extractor(spark, model, str(tmp_path / "model.json"))
+    loaded = load_extractor(spark, str(tmp_path / "model.json"))
+    unseen = pages(spark, [row["html"] for row in read_records(large_dir, "pages")[-300:]])
+    found = extraction_accuracy(in_other_layouts(unseen, 1), loaded).first()
+    assert loaded == model and found.pages == 300
+    assert found.exact_pages >= 270 and min(found.precision, found.recall) > 0.98
+
+
+def test_an_accuracy_worked_by_hand(spark):
+    drops_menus = ChainModel({"in nav": -1.0}, np.zeros((4, 2, 2)).tolist())
+    judged = [("<p>aaa<p>b<nav>cccccc", [True, False, True]), ("<p>dd", [True]), (None, [])]
+    useless = [("<p>a", [True, False]), ("<p>b", [None]), ("<p>c", None)]
+    labelled = spark.createDataFrame(judged + useless, "html string, is_main array<boolean>")
+    assert rows(extraction_accuracy(labelled, drops_menus)) == [(3, 2, 5 / 6, 5 / 11)]
+    assert rows(extraction_accuracy(labelled.limit(0), drops_menus)) == [(0, 0, None, None)]
+
+
 def test_insets_are_dropped_however_they_are_marked(spark, model):
     assert extracted(spark, model, WITH_INSETS) == ["\n".join(STORY + STORY[1:])] * len(INSETS)
 

@@ -3,11 +3,12 @@
 import json
 import logging
 from dataclasses import asdict
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -16,6 +17,7 @@ from vulnscope.llm.expressions import text_or_empty
 from vulnscope.llm.page_blocks import LINKS, Page
 from vulnscope.llm.page_labels import in_other_layouts, labelled_by_markup
 from vulnscope.session import materialize
+from vulnscope.sources import files
 
 logger = logging.getLogger(__name__)
 
@@ -105,6 +107,46 @@ def fit_extractor(
     return model
 
 
+def extraction_accuracy(labelled: DataFrame, model: ChainModel) -> DataFrame:
+    """One row on how a model does on labelled pages, which it should not have been fitted on.
+
+    It has the number of `pages`, the `exact_pages` on which every block is right, and the
+    `precision` and `recall` of the characters of main text, null if there are none to judge. Every
+    row counts, except one that has not exactly one label for each block, none of them null.
+    """
+    sizes = pa.struct(dict.fromkeys(("kept", "wanted", "both"), pa.int64()))
+
+    def compare(html: bytes, wanted: list[bool] | None) -> tuple[int, ...] | None:
+        page = Page(html.decode(errors="replace"))
+        if wanted is None or None in wanted or len(wanted) != len(page.blocks):
+            return None
+        kept = model.decode(page.features(), page.links())
+        chars = [len(block.text) for block in page.blocks]
+        return tuple(sum(compress(chars, mask)) for mask in (kept, wanted, map(min, kept, wanted)))
+
+    @F.arrow_udf(from_arrow_type(sizes))
+    def measure(pages: pa.Array, labels: pa.Array) -> pa.Array:
+        return pa.array([compare(a.as_py(), b.as_py()) for a, b in zip(pages, labels)], sizes)
+
+    chars = measure(text_or_empty("html").cast("binary"), "is_main").alias("chars")
+    return labelled.select(chars).selectExpr(
+        "count(chars) AS pages",
+        "count_if(chars.kept = chars.both AND chars.wanted = chars.both) AS exact_pages",
+        "try_divide(sum(chars.both), sum(chars.kept)) AS precision",
+        "try_divide(sum(chars.both), sum(chars.wanted)) AS recall",
+    )
+
+
+def save_extractor(spark: SparkSession, model: ChainModel, path: str) -> None:
+    """Write a model to a new JSON file, so that later crawls are extracted in the same way."""
+    files.create_text(spark, files.qualified(spark, path), json.dumps(asdict(model)))
+
+
+def load_extractor(spark: SparkSession, path: str) -> ChainModel:
+    """A model that `save_extractor` has written."""
+    return ChainModel(**json.loads(files.read_text(spark, path)))
+
+
 def self_labelled_pages(
     pages: DataFrame,
     max_pages: int = 300,

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass
+from functools import cached_property
 from html import unescape
 
 HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
@@ -68,6 +69,10 @@ PART_NAMES = {
     "footer": "footer foot copyright legal colophon contentinfo impressum".split(),
 }
 _PART_OF = {name: part for part, names in PART_NAMES.items() for name in names}
+_PART_TAGS = frozenset("aside dialog footer form header nav".split())
+
+# The tags and names of an element whose header is that of an article and not that of the site.
+_STORY_NAMES = frozenset("article content entry main post story".split())
 
 # In scripts that put no spaces between words, so many bytes of UTF-8 count as one.
 _WORD_BYTES = 9
@@ -128,7 +133,7 @@ class Page:
         begin with `around`, and those of all other elements with `in`. The usual names of one part
         of a page share a feature, so that a rare one counts as much as a common one.
         """
-        headline, known = self._headline(), {None: (frozenset(), [])}
+        headline, known = self._headline, {None: (frozenset(), [])}
         for element in self.elements:
             tags, words = known[element.outer]
             side = "around" if element.start <= headline < element.end else "in"
@@ -143,7 +148,7 @@ class Page:
 
     def features(self) -> list[list[str]]:
         """For each block, its surroundings, the shape of its text and its place on the page."""
-        headline, core = self._headline(), self._core()
+        headline, core = self._headline, self._core
         has_article = any(element.tag in ("article", "main") for element in self.elements)
         story = self.blocks[headline].element.parent if headline >= 0 else self.elements[0]
         described = self.surroundings()
@@ -181,13 +186,39 @@ class Page:
             before = kin
         return links
 
+    @cached_property
     def _headline(self) -> int:
-        """The place of the last `h1`, since a site's name comes first, or of the first `h2`."""
-        tags = [block.element.tag for block in self.blocks]
-        if "h1" in tags:
-            return len(tags) - 1 - tags[::-1].index("h1")
-        return tags.index("h2") if "h2" in tags else -1
+        """The place of the article's heading, or -1 if the page has no `h1` or `h2`.
 
+        Mastheads, sidebars and comments have headings too, so the one in the fewest such parts
+        wins. Among those it is the last `h1`, since a site's name comes first, or the first `h2`.
+        Beside an `h1`, only an `h2` competes that opens its parent before the bulk of the text.
+        """
+        major, minor = (
+            [place for place, block in enumerate(self.blocks) if block.element.tag == tag]
+            for tag in ("h1", "h2")
+        )
+        if major:
+            opening = (place for place in minor if self.blocks[place].element.parent.start == place)
+            minor = [place for place in opening if place <= self._core.start]
+        candidates = major[::-1] + minor
+        if len(candidates) < 2:
+            return max(candidates, default=-1)
+        parts_around = {None: 0}
+        for element in self.elements:
+            parts_around[element] = parts_around[element.outer] + self._is_part(element)
+        return min(candidates, key=lambda place: parts_around[self.blocks[place].holder])
+
+    def _is_part(self, element: Element) -> bool:
+        """Whether its tag or a name says that an element is one of the parts around an article."""
+        named = {_PART_OF[word] for word in element.words if word in _PART_OF}
+        parts = named | (_PART_TAGS & {element.tag})
+        if parts != {"header"}:
+            return bool(parts)
+        owner = element.parent
+        return owner is not self._core and _STORY_NAMES.isdisjoint([owner.tag, *owner.words])
+
+    @cached_property
     def _core(self) -> Element:
         """The element whose children hold the most text outside links."""
         chars = Counter({self.elements[0]: 0})
