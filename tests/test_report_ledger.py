@@ -72,3 +72,12 @@ def test_the_files_of_a_stopped_run_are_read_by_the_next(spark, tmp_path, data_d
     states = ingest_new_report_files(spark, str(folder), location)
     assert rows(states, "file_bytes", "outcome", "read_round") == [(len(TWO), "success", 1)]
     assert read_warehouse(spark, location).findings.count() == 2
+
+
+def test_a_file_that_is_mended_to_the_same_size_is_read_again(spark, tmp_path, data_dir):
+    folder, location = tmp_path / "reports", updatable(spark, data_dir)
+    for content, expected in (bytes(len(TWO)), ("rejected", 1)), (TWO, ("success", 2)):
+        write_report_files(spark, folder, {("a", at(0)): content})
+        states = ingest_new_report_files(spark, str(folder), location)
+        assert rows(states, "outcome", "read_round") == [expected]
+    assert read_warehouse(spark, location).findings.count() == 2

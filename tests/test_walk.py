@@ -9,6 +9,7 @@ from pyarrow import fs
 from tests.support import at, image, match, report, rows, updatable, write_tables
 from tests.test_sources import write_report_files
 from vulnscope.plans import ingestion
+from vulnscope.sources import walk
 from vulnscope.sources.walk import FileTree
 
 
@@ -28,12 +29,31 @@ def test_wide_deep_and_odd_trees_are_listed_whole(spark, tmp_path):
 
     tree = FileTree.at(spark, str(root))
     listing = tree.walk(spark, ".json")
-    assert rows(listing) == sorted((path, len(content)) for path, content in contents.items())
+    assert rows(listing) == sorted(
+        (path, len(content), (root / path[1:]).stat().st_mtime_ns)
+        for path, content in contents.items()
+    )
     assert rows(tree.read(listing)) == sorted(contents.items())
-    vanished = spark.createDataFrame([("/gone.json", 5)], listing.schema)
+    vanished = spark.createDataFrame([("/gone.json", 5, 0)], listing.schema)
     assert tree.read(vanished).isEmpty()
 
 
+def test_a_crowded_folder_is_listed_a_few_entries_at_a_time(spark, tmp_path, monkeypatch):
+    class ForgetfulDisk(fs.LocalFileSystem):
+        def get_file_info(self, paths):
+            assert len(paths) <= 7
+            return super().get_file_info(paths)
+
+        def __reduce__(self):
+            return ForgetfulDisk, ()
+
+    monkeypatch.setattr(walk, "_ENTRIES_PER_BATCH", 7)
+    paths = [f"/{n}.json" for n in range(100)] + [f"/{n}/r.json" for n in range(23)]
+    write_files(tmp_path, dict.fromkeys(paths, b""))
+    tree = FileTree(str(tmp_path), ForgetfulDisk(), str(tmp_path))
+    assert rows(tree.walk(spark), "path") == sorted(zip(paths))
+
+
 def test_an_empty_folder_has_no_reports_and_a_missing_one_is_an_error(spark, tmp_path):
     assert ingestion.inspect_report_files(spark, str(tmp_path)).isEmpty()
     with pytest.raises(FileNotFoundError):

@@ -20,6 +20,15 @@ from vulnscope.sources.warehouse import StoredWarehouse, Warehouse, stored_or_em
 
 UNATTRIBUTED_FILES = "unattributed_files"
 
+STATE_COLUMNS = (
+    "image_id",
+    "image_name",
+    "download_status",
+    "is_scanned",
+    "last_scanned",
+    "image_size",
+)
+
 
 def ingest_scan_attempts(
     spark: SparkSession, attempts: str, location: str, target: str | None = None
@@ -78,7 +87,7 @@ def report_file_backlog(spark: SparkSession, folder: str | FileTree, location: s
     A report that says nothing, such as `{}`, stays unstored, since it leaves no history.
     """
     stored = stored_or_empty(Store.open(spark, location).require("images"))
-    listed = materialize(list_scan_reports(spark, folder))
+    listed = materialize(list_scan_reports(spark, folder).drop("modified_ns"))
     names = materialize(listed.select("image_name").dropna().distinct())
     images = materialize(stored.rows_of("images", names, ["image_id", "image_name"]))
     scans = stored.rows_of("scan_metadata", images.select("image_id"), SCAN_KEY)
@@ -112,8 +121,7 @@ def additions(stored: StoredWarehouse, ingestion: Ingestion) -> Changes:
 
 def image_states(warehouse: Warehouse) -> DataFrame:
     """Every image's scan state with its numbers of stored findings and scans."""
-    state = "download_status", "is_scanned", "last_scanned", "image_size"
-    return with_stored_counts(warehouse.images.select("image_id", "image_name", *state), warehouse)
+    return with_stored_counts(warehouse.images.select(*STATE_COLUMNS), warehouse)
 
 
 def with_stored_counts(images: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -23,7 +23,7 @@ LEDGER = "report_ledger"
 # The outcome of a file whose path names no image and time.
 UNATTRIBUTED = "unattributed"
 
-_FILE_KEY = ["report_path", "file_bytes"]
+_FILE_KEY = ["report_path", "file_bytes", "modified_ns"]
 
 
 def ingest_new_report_files(
@@ -31,9 +31,10 @@ def ingest_new_report_files(
 ) -> DataFrame:
     """Apply the report files that no earlier run has read, and open none of the others.
 
-    A file is known by its path and size, so one that was read while its scanner was still writing
-    is read again. So is one that was rejected for an unknown image, once the catalog has that
-    image. Their rows in the quarantine stay. A run that finds nothing to read writes nothing.
+    A file is known by its path, size and time of change, so one that was read while its scanner was
+    still writing, or has been mended since, is read again. So is one that was rejected for an
+    unknown image, once the catalog has that image. Their rows in the quarantine stay. A run that
+    finds nothing to read writes nothing.
 
     Returns every file now in the folder with its `outcome`, its `reject_reason` and the
     `read_round`, counted from 1, in which it was last read.
@@ -44,13 +45,13 @@ def ingest_new_report_files(
     if not due.isEmpty():
         reports = stage(read_scan_reports(spark, folder, due), "files")
         ingestion = ingest(stored, reports.dropna(subset=ATTEMPT_KEY))
-        noted = Changes(append={LEDGER: _entries(store, reports, ingestion.outcomes)})
+        noted = Changes(append={LEDGER: _entries(store, due, reports, ingestion.outcomes)})
         store = store.commit(ingest_changes(stored, ingestion) | noted)
-    return _with_latest_entry(listed, store)
+    return _with_latest_entry(listed, store).drop("modified_ns")
 
 
 def _due_files(stored: StoredWarehouse, listed: DataFrame) -> DataFrame:
-    """The listed files that were never read at this size, or whose image has become known."""
+    """The listed files that were never read as they are now, or whose image has become known."""
     is_unread, lacked_image = F.isnull("outcome"), F.col("reject_reason") == UNKNOWN_IMAGE
     noted = _with_latest_entry(listed, stored.store)
     unsettled = materialize(noted.where(is_unread | lacked_image))
@@ -60,11 +61,16 @@ def _due_files(stored: StoredWarehouse, listed: DataFrame) -> DataFrame:
     return unsettled.where(is_unread).union(matching_rows(waiting, known))
 
 
-def _entries(store: Store, reports: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The ledger's rows for the files of a run, each with the size that was really read."""
+def _entries(store: Store, due: DataFrame, reports: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The ledger's rows for the files of a run.
+
+    Each has the size that was really read and the time from before that, so a file that changed in
+    between is due again.
+    """
     ledger = store.read_or_empty(LEDGER, REPORT_LEDGER)
     rounds = scalar(ledger, F.coalesce(F.max("read_round"), F.lit(0)))
-    return reports.join(outcomes, ATTEMPT_KEY, "left").select(
+    read = reports.join(due.select("report_path", "modified_ns"), "report_path")
+    return read.join(outcomes, ATTEMPT_KEY, "left").select(
         *_FILE_KEY,
         F.coalesce("outcome", F.lit(UNATTRIBUTED)).alias("outcome"),
         "reject_reason",

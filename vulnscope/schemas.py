@@ -126,6 +126,7 @@ CLAIMS = _schema(
 REPORT_LEDGER = _schema(
     report_path=StringType(),
     file_bytes=LongType(),
+    modified_ns=LongType(),
     outcome=StringType(),
     reject_reason=StringType(),
     read_round=IntegerType(),

@@ -31,12 +31,13 @@ def report_file_path(subfolders: int = 256) -> Column:
 
 
 def list_scan_reports(spark: SparkSession, folder: str | FileTree) -> DataFrame:
-    """The `image_name`, `attempted_at`, `report_path` and `file_bytes` of every JSON file.
+    """Every JSON file's `image_name`, `attempted_at`, `report_path`, `file_bytes`, `modified_ns`.
 
     No file is opened. The name or the time is null if the path does not give it.
     """
     tree = _tree(spark, folder)
-    return tree.walk(spark, _SUFFIX).select(*_attempt_key(), _report_path(tree), "file_bytes")
+    listing = tree.walk(spark, _SUFFIX)
+    return listing.select(*_attempt_key(), _report_path(tree), "file_bytes", "modified_ns")
 
 
 def read_scan_reports(

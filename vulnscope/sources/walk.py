@@ -7,15 +7,17 @@ paths are a table from the start, so their number does not matter and none is le
 from __future__ import annotations
 
 import math
+import os
 import re
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, islice
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from vulnscope.sources import files
 # A task follows a narrow branch itself, and hands a wider one on to the next pass.
 _FOLDERS_TO_FOLLOW = 4
 
+_ENTRY_COLUMNS = "path string, file_bytes long, modified_ns long"
 _ENTRIES_PER_BATCH = 10_000
 _BATCH_BYTES = 8 * 1024 * 1024
 _TASK_BYTES = 128 * 1024 * 1024
@@ -60,32 +63,49 @@ class FileTree:
         return cls(location, system, root.rstrip("/"))
 
     def walk(self, spark: SparkSession, suffix: str = "") -> DataFrame:
-        """The `path` within the tree, from its slash on, and `file_bytes` of files with a suffix.
+        """The `path`, `file_bytes` and `modified_ns` of the files with a suffix.
+
+        The path is the one within the tree, from its slash on. The time is that of the last change,
+        in nanoseconds since 1970, and 0 on a file system that keeps none.
 
         Each pass lists the folders that the last one found, in parallel, and the driver learns
         only how many there are. Names that begin with `_` or `.` are skipped, as Spark skips them.
-        One folder is listed by one task, so deal millions of files into subfolders.
+        One folder is listed by one task. On a mounted disk that takes the same memory however many
+        entries it has; elsewhere, deal millions of files into subfolders.
         """
         system, root = self.system, self.root
 
-        def entries(paths: list[str], sizes: list[int | None]) -> Iterator[pa.RecordBatch]:
-            columns = [pa.array(paths, pa.string()), pa.array(sizes, pa.int64())]
-            return pa.table(columns, ["path", "file_bytes"]).to_batches(_ENTRIES_PER_BATCH)
+        def children(folder: str) -> Iterator[list[FileInfo]]:
+            if not isinstance(system, LocalFileSystem):
+                yield system.get_file_info(FileSelector(root + folder, allow_not_found=True))
+                return
+            with suppress(FileNotFoundError), os.scandir(f"{root}{folder}/") as listing:
+                while paths := [entry.path for entry in islice(listing, _ENTRIES_PER_BATCH)]:
+                    yield system.get_file_info(paths)
+
+        def entries(found: list[tuple]) -> Iterator[pa.RecordBatch]:
+            fields = {"path": pa.string(), "file_bytes": pa.int64(), "modified_ns": pa.int64()}
+            table = pa.Table.from_struct_array(pa.array(found, pa.struct(fields)))
+            return table.to_batches(_ENTRIES_PER_BATCH)
 
         def descend(start: str) -> Iterator[pa.RecordBatch]:
             waiting = [start]
-            while 0 < len(waiting) <= _FOLDERS_TO_FOLLOW:
-                folder, paths, sizes = waiting.pop(), [], []
-                for info in system.get_file_info(FileSelector(root + folder, allow_not_found=True)):
-                    if info.base_name.startswith(("_", ".")):
-                        continue
-                    if info.type == FileType.Directory:
-                        waiting.append(f"{folder}/{info.base_name}")
-                    elif info.is_file and info.base_name.endswith(suffix):
-                        paths.append(f"{folder}/{info.base_name}")
-                        sizes.append(info.size)
-                yield from entries(paths, sizes)
-            yield from entries(waiting, [None] * len(waiting))
+            while waiting:
+                folder = waiting.pop()
+                for infos in children(folder):
+                    found = []
+                    for info in infos:
+                        if info.base_name.startswith(("_", ".")):
+                            continue
+                        path = f"{folder}/{info.base_name}"
+                        if info.type == FileType.Directory:
+                            waiting.append(path)
+                        elif info.is_file and path.endswith(suffix):
+                            found.append((path, info.size, info.mtime_ns or 0))
+                    if len(waiting) > _FOLDERS_TO_FOLLOW:
+                        found += [(path, None, None) for path in waiting]
+                        waiting.clear()
+                    yield from entries(found)
 
         def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -95,7 +115,7 @@ class FileTree:
         folders, count, found = spark.range(1, numPartitions=1).selectExpr("'' AS path"), 1, []
         while count:
             dealt = folders.repartition(min(count, task_count(spark)), "path")
-            listed = stage(dealt.mapInArrow(list_folders, "path string, file_bytes long"), "paths")
+            listed = stage(dealt.mapInArrow(list_folders, _ENTRY_COLUMNS), "paths")
             found.append(listed.where("file_bytes IS NOT NULL"))
             folders = listed.where("file_bytes IS NULL").select("path")
             count = folders.count()
