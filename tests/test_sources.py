@@ -356,8 +356,8 @@ def test_a_sync_fetches_only_the_rows_of_the_images_it_touches(spark, tmp_path,
     synced = sync_audit_database(spark, catalog_path(data_dir), attempts_path(data_dir), url)
     assert fetched["image_vulnerabilities"] == [({"image_id", "vulnerability_id", "package_id"}, 3)]
     assert fetched["scan_metadata"] == [({"image_id", "timestamp"}, 1)]
-    # The bare names, the two touched rows, and at last the result.
-    assert [(len(columns), n) for columns, n in fetched["images"]] == [(2, 300), (11, 2), (11, 301)]
+    # The two touched rows, and at last the result.
+    assert [(len(columns), n) for columns, n in fetched["images"]] == [(11, 2), (11, 301)]
     assert rows(synced.where("findings != 3"), "image_name", "findings", "scans") == [
         ("new/one", 0, 0),
         ("team/app-7", 4, 2),

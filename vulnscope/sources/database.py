@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vulnscope.operators.keys import union_all
+from vulnscope.operators.keys import matching_rows, union_all
 from vulnscope.session import materialize, stage
 from vulnscope.sources.store import ConcurrentWriteError
 
@@ -25,6 +25,15 @@ _STAGING_ATTEMPTS = 3
 # The column of a staged row that has its key if the row is stored already, and null if it is new.
 _STORED_KEY = "stored_key"
 
+# A further connection is opened only for so many more rows to stage or keys to look up.
+_ROWS_PER_CONNECTION = 10_000
+
+# Every database can index a name of this many bytes.
+_NAME_BYTES = 255
+
+# JDBC's codes for CLOB and NCLOB, the text types that have to be cast before they are compared.
+_LARGE_TEXT_TYPES = (2005, 2011)
+
 
 @dataclass(frozen=True)
 class DatabaseTable:
@@ -59,6 +68,35 @@ class DatabaseTable:
             ]
             return stage(self._fetch(spark, schema, semi_joins), "matching-rows")
 
+    def read_named(self, names: DataFrame, schema: StructType) -> DataFrame:
+        """Like `read_matching` for a materialised text column, which `schema` must have too.
+
+        A database may ignore case or trailing spaces, so its semi join finds these rows and some
+        that look like them. Each connection asks for one lane of the names, and Spark keeps only
+        what it has asked for exactly. Names too long for an index are sought among all long ones.
+        """
+        spark, (column,) = names.sparkSession, names.columns
+        (own,) = self._quoted(spark, [column])
+        is_short = F.octet_length(column) <= _NAME_BYTES
+        short, long = names.agg(F.count_if(is_short), F.count_if(~is_short)).first()
+        lanes = self._connections_for(short)
+        lane = F.when(is_short, F.pmod(F.xxhash64(column), lanes)).otherwise(lanes)
+
+        types = {"createTableColumnTypes": f"wanted VARCHAR({_NAME_BYTES})"}
+        wanted = names.where(is_short).select(F.col(column).alias("wanted"), lane.alias("lane"))
+        with _staged(replace(self, properties={**self.properties, **types}), wanted) as staging:
+            staging.create_index(spark, wanted.columns)
+            listed = staging._sql(spark, f"SELECT {{wanted}} FROM {staging.name} WHERE {{lane}}")
+            name = self._comparable(spark, own)
+            conditions = [f"{name} IN ({listed} = {number})" for number in range(lanes)]
+            if long:
+                conditions.append(f"{{fn LENGTH({own} || '.')}} > {_NAME_BYTES // 4}")
+            found = union_all(
+                self._fetch(spark, schema, [condition]).where(lane == number)
+                for number, condition in enumerate(conditions)
+            )
+            return stage(matching_rows(found, names), "named-rows")
+
     def where(self, spark: SparkSession, condition: str) -> DatabaseTable:
         """The rows that meet a condition, to be read like a table. Columns are written `{name}`."""
         narrowed = f"(SELECT * FROM {self.name} WHERE {self._sql(spark, condition)}) narrowed"
@@ -119,6 +157,9 @@ class DatabaseTable:
         """Add rows, in one transaction per connection. A missing table is created."""
         rows.write.jdbc(self.url, self.name, "append", self._options())
 
+    def _connections_for(self, rows: int) -> int:
+        return min(self.connections, rows // _ROWS_PER_CONNECTION + 1)
+
     def _options(self) -> dict[str, str]:
         return {
             "numPartitions": str(self.connections),
@@ -151,13 +192,20 @@ class DatabaseTable:
         columns = [prefix + column for column in self._quoted(spark, names)]
         return template.format_map(dict(zip(names, columns)))
 
+    def _comparable(self, spark: SparkSession, column: str) -> str:
+        """A text column as `=` accepts it. It is cast only if it must be, which hides its index."""
+        with _connection(spark, self) as link, closing(link.createStatement()) as runner:
+            result = runner.executeQuery(f"SELECT {column} FROM {self.name} WHERE 1 = 0")
+            is_large = result.getMetaData().getColumnType(1) in _LARGE_TEXT_TYPES
+        return f"CAST({column} AS VARCHAR({_NAME_BYTES}))" if is_large else column
+
     def _ranges(self, spark: SparkSession, column: str) -> list[str]:
         """Conditions that together select every row once, even if rows arrive meanwhile.
 
         The first is for the nulls. The database counts the rows of ever finer ranges until none is
         too full, so a few outlying values cannot leave the bulk on one connection.
         """
-        cells = self._measure(spark, column, [])
+        cells = self._measure(spark, column, []) if self.connections > 1 else []
         share = sum(rows for *_, rows in cells) / self.connections
         while crowded := [(lo, hi) for lo, hi, rows in cells if lo < hi and rows > share / 2]:
             steps = range(1, _PARTS_PER_RANGE + 1)
@@ -215,7 +263,8 @@ class Merge:
     have taken their key, the table's unique index fails the transaction.
 
     `expecting` is a condition as for `DatabaseTable.where`. Unless every row finds a stored one
-    that still meets it, the transaction is rolled back with a `ConcurrentWriteError`.
+    that still meets it, the transaction is rolled back with a `ConcurrentWriteError`. A stored row
+    that fails the condition `only_where` is just passed over.
     """
 
     table: DatabaseTable
@@ -224,6 +273,7 @@ class Merge:
     is_new: str | None = None
     only_if_later: str | None = None
     expecting: str | None = None
+    only_where: str | None = None
 
     def staged_rows(self) -> DataFrame:
         """What the executors write to the staging table."""
@@ -241,8 +291,8 @@ class Merge:
         matched = "WHEN MATCHED"
         if later := self.only_if_later:
             matched += f" AND (t.{target[later]} IS NULL OR t.{target[later]} < {source[later]})"
-        if self.expecting:
-            matched += f" AND ({self.table._sql(spark, self.expecting, 't.')})"
+        for condition in filter(None, (self.expecting, self.only_where)):
+            matched += f" AND ({self.table._sql(spark, condition, 't.')})"
         assignments = ", ".join(f"{target[name]} = {source[name]}" for name in self.updated)
         clauses = [
             f"MERGE INTO {self.table.name} t USING {staging.name} s ON t.{key} = s.{stored_key}",
@@ -280,13 +330,15 @@ def _staged(table: DatabaseTable, rows: DataFrame) -> Iterator[DatabaseTable]:
     A task that is lost just after its commit runs again and doubles its rows, so they are counted.
     """
     spark, rows = rows.sparkSession, materialize(rows)
+    count = rows.count()
+    table = replace(table, connections=table._connections_for(count))
     spread = rows.repartition(table.connections, *rows.columns)
     for _ in range(_STAGING_ATTEMPTS):
         staging = replace(table, name=f"{table.name}_{uuid.uuid4().hex[:12]}")
         staging.append(rows.limit(0))
         try:
             staging.append(spread)
-            if staging.count(spark) == rows.count():
+            if staging.count(spark) == count:
                 yield staging
                 return
         finally:
