@@ -28,6 +28,7 @@ from vulnscope.similarity import queries as similarity
 from vulnscope.sources.database import DatabaseTable
 from vulnscope.sources.store import Store, StoreError
 from vulnscope.streaming import monitors, tables, timelines
+from vulnscope.streaming.databases import ingest_database_stream
 
 Command = Callable[..., DataFrame]
 
@@ -55,8 +56,11 @@ JOBS = (
     databases.export_database,
     databases.sync_catalog_database,
     databases.sync_audit_database,
+    databases.ingest_database_attempts,
+    databases.database_image_states,
     databases.database_audit_report,
     database_claims.claim_database_batch,
+    database_claims.requeue_database_images,
     scanning.claim_scan_batch,
     scanning.claimed_image_states,
     scanning.scan_cycle,
@@ -75,6 +79,7 @@ JOBS = (
     publishing.approx_reach_rollup,
     tables.ingest_scan_stream,
     tables.stream_catalog_upsert,
+    ingest_database_stream,
     monitors.stream_hourly_outcomes,
     monitors.stream_vulnerability_reach,
     monitors.stream_critical_alerts,

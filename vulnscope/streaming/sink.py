@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vulnscope.operators.keys import absent_rows
 from vulnscope.session import empty_frame, materialize, temporary_settings
@@ -40,11 +40,7 @@ class StoreSink:
     ) -> StreamingQuery:
         """Start to work off what is available or, with `poll_seconds`, to keep looking for more."""
         spark = self.store.spark
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(self._apply)
-        if poll_seconds is None:
-            writer = writer.trigger(availableNow=True)
-        else:
-            writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
+        writer = paced(stream, poll_seconds).outputMode(output_mode).foreachBatch(self._apply)
         settings = {key: spark.conf.get(key, None) or own for key, own in _STATE_SETTINGS.items()}
         with temporary_settings(spark, settings):
             return writer.start(checkpointLocation=self.checkpoint)
@@ -62,6 +58,13 @@ class StoreSink:
             batch.write.format("noop").mode("append").save()
 
 
+def paced(stream: DataFrame, poll_seconds: int | None) -> DataStreamWriter:
+    """A writer that ends with what is available or, with `poll_seconds`, keeps looking for more."""
+    if poll_seconds is None:
+        return stream.writeStream.trigger(availableNow=True)
+    return stream.writeStream.trigger(processingTime=f"{poll_seconds} seconds")
+
+
 def drain(
     stream: DataFrame,
     store: Store,
