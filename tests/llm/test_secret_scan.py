@@ -27,9 +27,9 @@ RULES = [
 HEX = "0f1e2d3c4b5a69788796a5b4c3d2e1f0"
 
 
-def rule_spans(text):
+def rule_spans(text, whole=False):
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(0 if whole else group), rank, kind, match.end(group))
         for rank, (kind, pattern, group, shortest) in enumerate(RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -156,9 +156,23 @@ def test_repeated_rows_other_columns_and_empty_tables(spark, model):
     assert queries.with_secrets(documents(spark, [])).isEmpty()
 
 
+def test_the_report_spans_an_assignment_from_its_name_on(spark, tmp_path):
+    expected = {
+        f'\U0001f433 Token = "{HEX}"': (1, 0, 1, "assign:2:43,hex:11:43"),
+        "my_api_key:AKIAZQ7ZQ7ZQ7ZQ7": (1, 1, 0, "assign:3:27,access:11:27"),
+        "password=1234567 passwd=12345678": (1, 0, 0, "assign:17:32"),
+        None: (0, 0, 0, ""),
+    }
+    documents(spark, enumerate(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows(queries.secret_scan(spark, str(tmp_path))) == [
+        (doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+        for doc_id, (*counts, listed) in enumerate(expected.values())
+    ]
+
+
 def test_the_sample_corpus_has_the_spans_of_the_rules_and_no_false_alarm(spark, sample_dir):
     def expected(doc_id, text):
-        spans = rule_spans(text)
+        spans = rule_spans(text, whole=True)
         counts = [sum(found == kind for found, *_ in spans) for kind, *_ in RULES]
         listed = ",".join("%s:%d:%d" % span for span in spans)
         return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed

@@ -55,7 +55,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(spans, ",")
 
-    return with_secrets(read_table(spark, data_dir, "documents")).select(
+    return with_secrets(read_table(spark, data_dir, "documents"), whole_assignments=True).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in RULE_KINDS],
         F.sha2(listed(of_kinds(*RULE_KINDS)), 256).alias("base_sha256"),
@@ -137,9 +137,10 @@ def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return score_quality(docs, fit_quality_model(docs, labels.where(~_is_held_out())))
 
 
-def with_secrets(docs: DataFrame) -> DataFrame:
+def with_secrets(docs: DataFrame, whole_assignments: bool = False) -> DataFrame:
     """Find secrets with a model that takes the documents' own vocabulary as ordinary."""
-    return find_secrets(docs, fit_randomness_model(labelled_samples(docs)))
+    model = fit_randomness_model(labelled_samples(docs))
+    return find_secrets(docs, model, whole_assignments=whole_assignments)
 
 
 def mixed(docs: DataFrame) -> DataFrame:

@@ -46,6 +46,7 @@ def find_secrets(
     min_log_ratio_per_char: float = 0.4,
     min_stretch_log_ratio: float = 24.0,
     text_column: str = "text",
+    whole_assignments: bool = False,
 ) -> DataFrame:
     """Add, or replace, `secrets`: an array of `kind`, `start` and `end`, by start and then kind.
 
@@ -57,6 +58,9 @@ def find_secrets(
     - `random`: 16 or more key characters that no span above covers and whose log-likelihood ratio
       reaches both thresholds. The model only ever adds spans.
 
+    With `whole_assignments`, an `assign` span is the whole match, from the name to the end of the
+    value. That suits a report, whereas redaction should leave the name readable.
+
     Where a run of key characters is not random as a whole, as in a path or a prefixed name, its
     highest-scoring stretches between `/`, `_` and `-` are judged instead. They are the best of
     many, so they must reach `min_stretch_log_ratio`. A UUID names things in public, so it is a
@@ -70,9 +74,10 @@ def find_secrets(
     def whole(match: Column) -> Column:
         return F.array(span(F.lit(0), F.length(match)))
 
-    def value(match: Column) -> Column:
+    def assigned(match: Column) -> Column:
         length, end = F.length(F.regexp_extract(match, _ASSIGNMENT, 2)), F.length(match)
-        return F.when(length >= _SHORTEST_VALUE, F.array(span(end - length, end)))
+        spans = whole(match) if whole_assignments else F.array(span(end - length, end))
+        return F.when(length >= _SHORTEST_VALUE, spans)
 
     def is_key(log_ratio: Column, length: Column, least: float = min_stretch_log_ratio) -> Column:
         needed = F.greatest(F.lit(least), length * min_log_ratio_per_char)
@@ -93,7 +98,7 @@ def find_secrets(
     assigning = F.when(text.contains(":") | text.contains("="), text).otherwise("")
     blanked = F.when(text.contains("-"), F.regexp_replace(text, _UUID, _UUID_BLANK)).otherwise(text)
     found = F.concat(
-        _spans(assigning, "assign", _ASSIGNMENT, value),
+        _spans(assigning, "assign", _ASSIGNMENT, assigned),
         _spans(text, "access", _ACCESS_KEY, whole),
         _spans(text, "hex", _HEXADECIMAL, whole),
         let(blanked, lambda rest: _spans(rest, MODEL_KIND, _CANDIDATE, keys)),
