@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows
+from tests.support import at, rows
 from vulnscope.operators import (
     cover,
     distributions,
@@ -192,6 +192,44 @@ def test_contained_sets_equal_brute_force(spark, monkeypatch, sets_per_key):
     ]
 
 
+@pytest.mark.parametrize("largest", [False, True])
+def test_no_subset_is_lost_between_small_tiles(spark, monkeypatch, largest):
+    monkeypatch.setattr(sets, "_MAX_SHELF_ITEMS", 300)
+    monkeypatch.setattr(sets, "_STRIP_ITEMS", 1500)
+    monkeypatch.setattr(sets, "_BITMAP_SETS", 70)
+    monkeypatch.setattr(sets, "_BITMAP_ITEMS", 40)
+    rng, members = random.Random(8), layered_sets(200, seed=8) * 2
+    since, until = ([rng.choice([None, *map(at, range(5))]) for _ in members] for _ in range(2))
+    table = spark.createDataFrame(
+        list(zip(itertools.count(), map(sorted, members), since, until)),
+        "set_id bigint, items array<bigint>, since timestamp_ntz, until timestamp_ntz",
+    )
+    expected = []
+    for a, items in enumerate(members):
+        inside = [b for b, other in enumerate(members) if b % 3 != 1 and other < items]
+        timely = [b for b in inside if None in (since[b], until[a]) or since[b] <= until[a]]
+        timely.sort(key=lambda b: -len(members[b]))
+        expected += [(a, b, len(members[b])) for b in timely[: 1 if largest else None]]
+    eligible, times = F.col("set_id") % 3 != 1, ("since", "until")
+    found = sets.contained_sets(table, eligible, largest, proper=True, times=times)
+    assert rows(found) == sorted(expected)
+
+
+def test_the_largest_of_nested_sets_is_found_without_listing_all_pairs(spark, monkeypatch):
+    search, listed = sets.containment_candidates, []
+
+    def recording(*arguments):
+        listed.append(search(*arguments))
+        return listed[-1]
+
+    monkeypatch.setattr(sets, "containment_candidates", recording)
+    table = set_table(spark, [range(size) for size in range(1, 301)])
+    assert rows(sets.largest_subsets(table, F.col("set_id") % 2 == 0)) == [
+        (n, n - n % 2) for n in range(300)
+    ]
+    assert listed[0].count() <= 2 * 300
+
+
 def test_candidates_per_set_stay_few_as_the_sets_grow_but_the_items_do_not(spark):
     rng = random.Random(4)
     # Each set is four layers, whose three items only ever come together.

@@ -48,6 +48,11 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(task_count(df.sparkSession), *keys)
 
 
+def spread_over(df: DataFrame, parts: int, *keys: str) -> DataFrame:
+    """Like `spread`, but into at least `parts` tasks, so that no task grows with the input."""
+    return df.repartition(max(parts, task_count(df.sparkSession)), *keys)
+
+
 def in_fixed_order(df: DataFrame, *keys: str) -> DataFrame:
     """Lay rows with distinct keys out in a way that depends on nothing but the keys.
 

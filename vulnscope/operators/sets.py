@@ -5,24 +5,38 @@ table, which bounds the size of a set. Equal sets are merged first, so that a la
 costs no more than one set.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vulnscope.operators.keys import absent_rows, union_all
-from vulnscope.operators.ordering import with_position
-from vulnscope.operators.placement import lookup_table, splittable, spread
+from vulnscope.operators.ordering import with_position, with_running
+from vulnscope.operators.placement import lookup_table, splittable, spread, spread_over
 from vulnscope.session import materialize
 
 # Each set carries a 256-bit signature, with which a join discards most pairs before it emits them.
 _SIGNATURE = [f"bits_{word}" for word in range(4)]
 
-# A key that more sets than this begin with is made longer, up to this many items.
+# Subsets are sought on this many shelves, unless their sets would have too few or too many items.
+_SHELVES = 32
+_MIN_SHELF_ITEMS = 30_000
+_MAX_SHELF_ITEMS = 500_000
+
+# The sets that visit a shelf together have about this many items.
+_STRIP_ITEMS = 2_500_000
+
+# A key of more sets than this gets a pass of its own, over just the visitors that hold it.
 _SETS_PER_KEY = 4
-_MAX_KEY_ITEMS = 3
+
+# One step compares this many visitors with subsets of about this many items in all.
+_BITMAP_SETS = 2_048
+_BITMAP_ITEMS = 16_384
+
+_CONTAINMENT_SCHEMA = "set_id bigint, subset_id bigint, subset_size int"
 
 # A band is a run of MinHash values, and the values after it sort the sets within a bucket.
 _MINHASHES = 48
@@ -66,47 +80,77 @@ def distinct_sets(owned: DataFrame, owner: str) -> tuple[DataFrame, DataFrame]:
     return sets, owned.join(splittable(sets.drop("owners")), "items").drop("items")
 
 
-def contained_sets(sets: DataFrame, eligible: Column) -> DataFrame:
-    """Each `set_id` with every `eligible` set within it, itself too: `subset_id`, `subset_size`."""
-    fits = ["a.size >= b.size", *[f"(b.{word} & ~a.{word}) = 0" for word in _SIGNATURE]]
-    likely = containment_candidates(sets, eligible).where(" AND ".join(fits))
-    return (
-        _with_overlap(likely.selectExpr("a.set_id AS a", "b.set_id AS b"), sets)
-        .where("shared = size_b")
-        .selectExpr("a AS set_id", "b AS subset_id", "size_b AS subset_size")
+def contained_sets(
+    sets: DataFrame,
+    eligible: Column,
+    largest: bool = False,
+    proper: bool = False,
+    times: tuple[str, str] | None = None,
+) -> DataFrame:
+    """Each `set_id` with every `eligible` set within it, itself too: `subset_id`, `subset_size`.
+
+    A `proper` subset must be smaller than the set. `times` names two timestamp columns: a subset's
+    first may not be later than the set's second, and a null rules nothing out.
+
+    The pairs can grow with the square of the table. With `largest` they are never listed, and each
+    set gets only its largest subset, ties to the least id.
+    """
+    found = containment_candidates(sets, eligible, largest, proper, times)
+    if not largest:
+        return found
+    return found.groupBy("set_id").agg(
+        F.expr("min_by(subset_id, struct(-subset_size, subset_id)) AS subset_id"),
+        F.max("subset_size").alias("subset_size"),
     )
 
 
-def containment_candidates(sets: DataFrame, eligible: Column) -> DataFrame:
-    """Join each set `a` to the `eligible` sets `b` whose key it holds, its subsets among them.
+def containment_candidates(
+    sets: DataFrame,
+    eligible: Column,
+    largest: bool = False,
+    proper: bool = False,
+    times: tuple[str, str] | None = None,
+) -> DataFrame:
+    """The pairs among which `contained_sets` chooses: all, or the `largest` of each shelf.
 
-    A set's key is its rarest item. Where many sets have the same key, each adds its item that is
-    rarest among those sets. A key thus keeps only a few sets as the table grows, and the work for a
-    set is bounded by its own size. No list is cut short.
+    The eligible sets stand on shelves by their key, which is their rarest item. A set visits each
+    shelf on which one of its items is a key. A shelf's visitors are dealt into strips, and a shelf
+    with one strip is a tile of bounded size. Only sets are shuffled, and no list is cut short.
     """
-    signed = materialize(
-        sets.select("set_id", eligible.alias("eligible"), F.explode("items").alias("item"))
-        .groupBy("set_id", "eligible")
-        .agg(F.collect_list("item").alias("rest"), *_size_and_signature())
-        .withColumn("key", F.lit(0).cast("bigint"))
+    since, until = map(F.col, times) if times else [F.lit(None).cast("timestamp_ntz")] * 2
+    details = {"size": F.size("items"), "eligible": eligible, "since": since, "until": until}
+    sets = materialize(sets.withColumns(details).select("set_id", "items", *details))
+    members = sets.select("set_id", "size", "eligible", F.explode("items").alias("item"))
+    places = _shelf_places(members)
+    routes = materialize(
+        members.join(lookup_table(places.selectExpr("key AS item", "shelf").distinct()), "item")
+        .groupBy("set_id", "size")
+        .agg(F.collect_set("shelf").alias("shelves"))
+    )
+    strips = lookup_table(
+        routes.select("size", F.explode("shelves").alias("shelf"))
+        .groupBy("shelf")
+        .agg(F.ceil(F.sum("size") / _STRIP_ITEMS).alias("strips"))
+    )
+    columns = "shelf", "set_id", "items", "size"
+    visitors = (
+        sets.join(routes.drop("size"), "set_id")
+        .withColumn("shelf", F.explode("shelves"))
+        .join(strips, "shelf")
+        .selectExpr(*columns, "until AS time", "pmod(xxhash64(set_id), strips) AS strip")
+    )
+    shelved = (
+        sets.where("eligible")
+        .join(places, "set_id")
+        .join(strips, "shelf")
+        .selectExpr(*columns, "since AS time", "explode(sequence(0, strips - 1)) AS strip", "key")
+    )
+    (tiles,) = strips.agg(F.sum("strips")).first()
+    return (
+        spread_over(union_all([visitors, shelved]), tiles or 0, "shelf", "strip")
+        .groupBy("shelf", "strip")
+        .applyInArrow(_tile_search(largest, proper), _CONTAINMENT_SCHEMA)
     )
-    longer = {"key": F.xxhash64("key", "item"), "rest": F.array_remove("rest", F.col("item"))}
-    unfiled, seeking, filed, probes = signed.where("eligible"), signed, [], []
-    for length in range(1, _MAX_KEY_ITEMS + 1):
-        unfiled = materialize(_with_rarest_item(unfiled).withColumns(longer).drop("item"))
-        seeking = seeking.withColumn("item", F.explode("rest")).withColumn("key", longer["key"])
-        probes.append(seeking)
-        if length < _MAX_KEY_ITEMS:
-            counts = unfiled.groupBy("key").count()
-            crowded = lookup_table(counts.where(F.col("count") > _SETS_PER_KEY))
-            counted = unfiled.join(crowded, "key", "left")
-            goes_on = F.col("count").isNotNull() & (F.col("size") > length)
-            filed.append(counted.where(~goes_on))
-            unfiled = counted.where(goes_on).drop("count")
-            seeking = seeking.join(crowded, "key", "left_semi")
-    columns = "key", "set_id", "size", *_SIGNATURE
-    a, b = (union_all(side).select(*columns) for side in (probes, [*filed, unfiled]))
-    return a.alias("a").join(lookup_table(b).alias("b"), "key")
 
 
 def largest_subsets(sets: DataFrame, eligible: Column) -> DataFrame:
@@ -114,8 +158,7 @@ def largest_subsets(sets: DataFrame, eligible: Column) -> DataFrame:
 
     Ties go to the least id.
     """
-    largest = F.expr("min_by(subset_id, struct(-subset_size, subset_id)) AS subset_id")
-    return contained_sets(sets, eligible).groupBy("set_id").agg(largest)
+    return contained_sets(sets, eligible, largest=True).drop("subset_size")
 
 
 def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
@@ -299,15 +342,100 @@ def _join_in_tiles(own: DataFrame, other: DataFrame, keys: list[str]) -> DataFra
     return tiled(own, "own", "other").join(tiled(other, "other", "own"), tile)
 
 
-def _with_rarest_item(sets: DataFrame) -> DataFrame:
-    """Add the `item` of each set's `rest` that the fewest sets with the same `key` have."""
-    members = sets.select("set_id", "key", F.explode("rest").alias("item"))
-    rarest = (
-        members.join(splittable(members.groupBy("key", "item").count()), ["key", "item"])
-        .groupBy("set_id")
-        .agg(F.min_by("item", F.struct("count", "item")).alias("item"))
+def _shelf_places(members: DataFrame) -> DataFrame:
+    """The `key` and `shelf` of each eligible set. A crowded key runs on over several shelves."""
+    rarity = lookup_table(with_position(members.groupBy("item").count(), ["count", "item"]))
+    keyed = (
+        members.where("eligible")
+        .join(rarity, "item")
+        .groupBy("set_id", "size")
+        .agg(F.min_by("item", "position").alias("key"), F.min("position").alias("position"))
     )
-    return sets.join(rarest, "set_id")
+    lined_up = with_running(keyed, [], ["position", "set_id"], F.sum, filled=F.col("size"))
+    (total,) = lined_up.agg(F.sum("size")).first()
+    per_shelf = min(max((total or 0) // _SHELVES, _MIN_SHELF_ITEMS), _MAX_SHELF_ITEMS)
+    shelf = f"(filled - size) DIV {per_shelf} AS shelf"
+    return materialize(lined_up.selectExpr("set_id", "key", shelf))
+
+
+def _tile_search(largest: bool, proper: bool) -> Callable:
+    """A function that finds which of a tile's sets with a `key` lie within those without one.
+
+    Each item gets one bit per visitor. The bits that all items of a set have in common are the
+    visitors that contain it, so one step compares it with 64 of them.
+    """
+
+    def entries(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
+
+    def block_pairs(outer: pa.Array, inner: pa.Array, codes: int) -> tuple[np.ndarray, np.ndarray]:
+        wanted, needs = np.unique(inner.flatten().to_numpy(), return_inverse=True)
+        # Line 0 takes the items that no inner set has.
+        lines = np.zeros(codes, np.int32)
+        lines[wanted] = np.arange(1, len(wanted) + 1)
+        (rows, held), words = entries(outer), len(outer) // 64 + 1
+        bits = np.zeros((len(wanted) + 1, words), "<i8")
+        np.add.at(bits.ravel(), lines[held] * words + (rows >> 6), 1 << (rows & 63))
+        common = np.bitwise_and.reduceat(bits[needs + 1], inner.offsets.to_numpy()[:-1])
+        b, word = np.nonzero(common)
+        hits = np.unpackbits(common[b, word].view(np.uint8), bitorder="little")
+        places = np.flatnonzero(hits.view(bool))
+        return word[places >> 6] * 64 + (places & 63), b[places >> 6]
+
+    def pairs(visitors: pa.Table, shelved: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        known = pc.unique(pc.list_flatten(shelved["items"]))
+
+        def coded(side: pa.Table) -> pa.Array:
+            lists = side["items"].combine_chunks()
+            codes = pc.index_in(lists.values, known).fill_null(len(known))
+            return pa.ListArray.from_arrays(lists.offsets, codes)
+
+        outer, inner, sizes = coded(visitors), coded(shelved), shelved["size"].to_numpy()
+        keys = pc.index_in(shelved["key"], known).to_numpy()
+        per_key = np.bincount(keys, minlength=len(known) + 1)
+        # Every pass has its own range of numbers, one per visitor. The sparse keys share the first.
+        bases = np.where(per_key > _SETS_PER_KEY, np.arange(1, len(per_key) + 1) * len(outer), 0)
+        rows, held = entries(outer)
+        visits, passes = np.sort((bases[held] + rows)[per_key[held] > 0]), bases[keys]
+        visits = visits[np.diff(visits, prepend=-1) > 0]
+        for base in np.unique(passes):
+            holders = visits[slice(*np.searchsorted(visits, [base, base + len(outer)]))] - base
+            filed = np.flatnonzero(passes == base)
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes[filed]) // _BITMAP_ITEMS)) + 1
+            for start in range(0, len(holders), _BITMAP_SETS):
+                some = holders[start : start + _BITMAP_SETS]
+                theirs = outer.take(some)
+                for block in np.split(filed, cuts):
+                    a, b = block_pairs(theirs, inner.take(block), len(per_key))
+                    yield some[a], block[b]
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches)
+        visitors, shelved = tile.filter(tile["key"].is_null()), tile.filter(tile["key"].is_valid())
+        shelved = shelved.sort_by([("size", "descending"), ("set_id", "ascending")])
+        (ids, sizes, until), (subset_ids, subset_sizes, since) = (
+            [side[name].to_numpy() for name in ("set_id", "size", "time")]
+            for side in (visitors, shelved)
+        )
+
+        def listed(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+            own, other = ids[a].astype(np.int64), subset_ids[b].astype(np.int64)
+            columns = {"set_id": own, "subset_id": other, "subset_size": subset_sizes[b]}
+            return pa.record_batch(columns)
+
+        best = np.full(len(visitors), len(shelved))
+        for a, b in pairs(visitors, shelved):
+            allowed = ~(since[b] > until[a])
+            if proper:
+                allowed &= subset_sizes[b] < sizes[a]
+            if largest:
+                np.minimum.at(best, a[allowed], b[allowed])
+            else:
+                yield listed(a[allowed], b[allowed])
+        served = np.flatnonzero(best < len(shelved))
+        yield listed(served, best[served])
+
+    return search
 
 
 def _with_overlap(pairs: DataFrame, sets: DataFrame) -> DataFrame:

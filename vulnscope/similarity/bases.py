@@ -57,6 +57,7 @@ def base_image_lineage(warehouse: Warehouse) -> DataFrame:
     )
     held = held_packages(warehouse.findings).join(images, "image_id")
     sets, members = distinct_sets(held, "image_id")
+    members = materialize(members)
     family = materialize(members.join(_parents(sets, members), "image_id", "left"))
     pedigrees = family.join(splittable(_pedigrees(sets, family), "parent"), "parent", "left")
     return (
@@ -101,19 +102,20 @@ def base_image_impact(warehouse: Warehouse) -> DataFrame:
 def _parents(sets: DataFrame, members: DataFrame) -> DataFrame:
     """Each image that has a `parent`, with that one's `parent_set`."""
     oldest_first = F.struct(F.isnull("created_at"), "created_at", "image_id")
-    originals = members.groupBy(F.col("set_id").alias("subset_id")).agg(
-        F.min_by("image_id", oldest_first).alias("parent"), F.min("created_at").alias("since")
+    originals = materialize(
+        members.groupBy("set_id").agg(
+            F.min_by("image_id", oldest_first).alias("original"), F.min("created_at").alias("since")
+        )
+    )
+    # Images with one set differ in their last push, so each is searched for as a set of its own.
+    times = "since", "pushed_at"
+    images = members.join(splittable(sets.join(originals, "set_id"), "set_id"), "set_id").select(
+        F.col("image_id").alias("set_id"), "items", "original", *times
     )
-    choice = F.expr("min(struct(-subset_size, parent, subset_id)) AS choice")
     return (
-        contained_sets(sets, F.lit(True))
-        .where("subset_id != set_id")
-        .join(splittable(originals), "subset_id")
-        .join(members, "set_id")
-        .where("nvl(since <= pushed_at, true)")
-        .groupBy("image_id")
-        .agg(choice)
-        .selectExpr("image_id", "choice.parent", "choice.subset_id AS parent_set")
+        contained_sets(images, F.expr("set_id = original"), largest=True, proper=True, times=times)
+        .selectExpr("set_id AS image_id", "subset_id AS parent")
+        .join(originals.selectExpr("set_id AS parent_set", "original AS parent"), "parent")
     )
 
 
