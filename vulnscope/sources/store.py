@@ -194,23 +194,21 @@ class Store:
         """Write these tables anew, as one run."""
         return self.commit(Changes(replace=tables))
 
-    def commit(self, changes: Changes, note: str = "") -> Store:
+    def commit(
+        self, changes: Changes, note: str = "", then: Callable[[], Changes] | None = None
+    ) -> Store:
         """Write the changes as one run. By its `note` a restarted job can tell that it is done.
 
         The changes were worked out from this state of the tables. If another job has written since,
         or begins to before this one is done, publishing them could undo its work. That is an error.
+
+        `then` is called once they are written, and gives changes to further tables of the same run.
         """
         number = self.last_run + 1
         run = self._begin(number)
-        whole = {**changes.replace, **{f"{n}{_ADDED}": rows for n, rows in changes.append.items()}}
-        run_together(
-            self.spark,
-            *[partial(_write, rows, f"{run}/{entry}") for entry, rows in whole.items()],
-            *[
-                partial(self._overwrite, partitions, f"{run}/{name}{_PARTITIONS}")
-                for name, partitions in changes.overwrite.items()
-            ],
-        )
+        self._write_changes(changes, run)
+        if then:
+            self._write_changes(then(), run)
         self._check_alone(before=number + 1)
         self._mark_complete(run, note)
         logger.info("Wrote %s", run)
@@ -277,6 +275,17 @@ class Store:
             self._listed[folder] = held, set(text.split())
         return self._listed[folder]
 
+    def _write_changes(self, changes: Changes, run: str) -> None:
+        whole = {**changes.replace, **{f"{n}{_ADDED}": rows for n, rows in changes.append.items()}}
+        run_together(
+            self.spark,
+            *[partial(_write, rows, f"{run}/{entry}") for entry, rows in whole.items()],
+            *[
+                partial(self._overwrite, partitions, f"{run}/{name}{_PARTITIONS}")
+                for name, partitions in changes.overwrite.items()
+            ],
+        )
+
     def _overwrite(self, partitions: Partitions, folder: str) -> None:
         _write(partitions.rows, folder)
         held, emptied = self._list(folder)

@@ -7,7 +7,7 @@ import operator
 from collections.abc import Callable, Mapping, Sequence
 from functools import cache, partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vulnscope.operators.keys import matching_rows, union_all
@@ -168,6 +168,21 @@ class StoredWarehouse(Warehouse):
         return super()._ids_in(name, columns)
 
 
+class _IdSpan:
+    """The least and the greatest ids of a table, found by the job that writes its `rows`."""
+
+    def __init__(self, rows: DataFrame):
+        self._seen = Observation()
+        ends = [F.array(F.min(n), F.max(n)).alias(n) for n in IDS.names if n in rows.columns]
+        self.rows = rows.observe(self._seen, *ends)
+
+    def ends(self) -> DataFrame:
+        """Both ends of each id column, as two rows. This waits until `rows` has been written."""
+        ends = [F.lit(pair).cast("array<bigint>").alias(n) for n, pair in self._seen.get.items()]
+        one_row = self.rows.sparkSession.range(1, numPartitions=1).select(ends)
+        return one_row.select(F.inline(F.arrays_zip(*one_row.columns)))
+
+
 def read_warehouse(spark: SparkSession, location: str, verify: bool = False) -> StoredWarehouse:
     """The newest state of the tables at a location.
 
@@ -219,13 +234,25 @@ def partitioned(
 ) -> Store:
     """The store, made ready for small batches: these tables partitioned, and its ids reserved.
 
-    That takes one pass over the tables the first time, and nothing while they stay ready.
+    That takes one pass over the tables the first time, and nothing while they stay ready. The
+    ids of a table are observed while it is copied, so it is not read again for them.
     """
     stored = stored_or_empty(store)
     rewrites = partitioning(*map(stored.hashed, names), max_runs=max_runs)
     if not rewrites and all(map(stored.has_reserved, PARTITION_KEYS)):
         return store
-    return store.commit(rewrites | stored.creating(*names) | stored.reserving(), "partitioned")
+    spans = {
+        name: _IdSpan(rows)
+        for name, rows in rewrites.replace.items()
+        if name in WAREHOUSE_TABLES and not stored.has_reserved(name)
+    }
+
+    def ids_of(name: str) -> DataFrame:
+        return spans[name].ends() if name in spans else stored.table(name)
+
+    observed = Changes(replace={name: span.rows for name, span in spans.items()})
+    changes = rewrites | observed | stored.creating(*names)
+    return store.commit(changes, "partitioned", then=StoredWarehouse(store, ids_of).reserving)
 
 
 def for_lookups(store: Store, *names: str) -> StoredWarehouse:
