@@ -13,12 +13,16 @@ from vulnscope.functions.times import MICROS_PER_HOUR, epoch_micros
 from vulnscope.ingest.merge import latest_scans
 from vulnscope.ingest.outcomes import classify_with_reports, successful
 from vulnscope.operators.ordering import with_running
-from vulnscope.operators.placement import lookup_table
+from vulnscope.operators.placement import broadcast_if_small, lookup_table
 from vulnscope.schemas import PACKAGE_KEY
 from vulnscope.session import materialize, stage
 from vulnscope.sources.warehouse import Warehouse
 
 _EXPOSURE = ["image_id", "vulnerability_name", "package_name"]
+_IS_NEW = "last_stored_scan IS NULL OR attempted_at > last_stored_scan"
+
+# An image with more reports, matches and stored findings than this is spread over several tasks.
+MAX_ROWS_PER_IMAGE = 100_000
 
 
 def finding_history(attempts: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -29,14 +33,11 @@ def finding_history(attempts: DataFrame, warehouse: Warehouse) -> DataFrame:
     and last observation, and `closed_at`, the time of the first one without it, or null while it is
     open.
     """
-    episodes, rescanned = _episodes_of_rescanned_images(attempts, warehouse)
+    stored = _stored_exposures(warehouse)
+    episodes, rescanned = _episodes_of_rescanned_images(attempts, warehouse, stored)
     # Most images have no new report. Each of their exposures is one open episode without times.
-    untouched = (
-        _stored_exposures(warehouse)
-        .join(rescanned, "image_id", "left_anti")
-        .join(deleted_images(warehouse), "image_id", "left_anti")
-        .distinct()
-    )
+    others = stored.join(rescanned, "image_id", "left_anti")
+    untouched = _each_once(others.join(deleted_images(warehouse), "image_id", "left_anti"))
     return episodes.unionByName(untouched.withColumn("episode", F.lit(1)), allowMissingColumns=True)
 
 
@@ -48,7 +49,7 @@ def time_to_fix(attempts: DataFrame, warehouse: Warehouse) -> DataFrame:
     and then `censored`. Episodes that stored findings began have no known start and are left out.
     The severity is the stored one; an advisory that is not stored has the last rank.
     """
-    episodes, _ = _episodes_of_rescanned_images(attempts, warehouse)
+    episodes, _ = _episodes_of_rescanned_images(attempts, warehouse, _stored_exposures(warehouse))
     hours = F.floor((epoch_micros("until") - epoch_micros("opened_at")) / MICROS_PER_HOUR)
     endings = (
         episodes.where("opened_at IS NOT NULL")
@@ -74,43 +75,111 @@ def time_to_fix(attempts: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def _stored_exposures(warehouse: Warehouse) -> DataFrame:
+    """The findings by name. Both lookup tables follow the advisories, not the number of images."""
+    vulnerabilities = warehouse.vulnerabilities.select("vulnerability_id", "vulnerability_name")
+    packages = warehouse.packages.select("package_id", "package_name")
     return (
-        warehouse.findings.join(warehouse.vulnerabilities, "vulnerability_id")
-        .join(warehouse.packages, "package_id")
+        warehouse.findings.join(broadcast_if_small(vulnerabilities), "vulnerability_id")
+        .join(broadcast_if_small(packages), "package_id")
         .select(*_EXPOSURE)
     )
 
 
+def _each_once(exposures: DataFrame) -> DataFrame:
+    """The distinct exposures, found by sorting.
+
+    Few rows are repeats, so `distinct` would hold nearly a whole file split in its hash table.
+    """
+    by_name = Window.partitionBy("image_id", "package_name").orderBy("vulnerability_name")
+    is_first = F.row_number().over(by_name) == F.rank().over(by_name)
+    return exposures.withColumn("is_first", is_first).where("is_first").drop("is_first")
+
+
 def _episodes_of_rescanned_images(
-    attempts: DataFrame, warehouse: Warehouse
+    attempts: DataFrame, warehouse: Warehouse, stored: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The episodes of the images that have a new report, and the ids of those images."""
     fields = ["vulnerability_name", *PACKAGE_KEY]
-    exposures = """array_distinct(transform(
-        filter(matches, m -> m.package_version IS NOT NULL),
+    is_complete = " AND ".join(f"m.{name} IS NOT NULL" for name in fields)
+    exposures = f"""array_distinct(transform(
+        filter(matches, m -> {is_complete}),
         m -> struct(m.vulnerability_name AS vulnerability_name, m.package_name AS package_name)
     ))"""
     reports = stage(
         successful(classify_with_reports(attempts, warehouse.images, fields))
-        .selectExpr("image_id", "attempted_at", f"{exposures} AS exposures"),
+        .selectExpr("image_id", "attempted_at", "match_count", f"{exposures} AS exposures"),
         "observations",
     )
-    times = (
-        reports.join(latest_scans(warehouse.scans), "image_id", "left")
-        .where("last_stored_scan IS NULL OR attempted_at > last_stored_scan")
-        .select("image_id", "attempted_at")
+    rescans = materialize(
+        reports.groupBy("image_id")
+        .agg(F.max("attempted_at").alias("attempted_at"))
+        .join(latest_scans(warehouse.scans), "image_id", "left")
+        .where(_IS_NEW)
+        .select("image_id", "last_stored_scan")
+    )
+    rescanned = broadcast_if_small(rescans.select("image_id"))
+    stored = stage(stored.join(rescanned, "image_id", "left_semi"), "exposures")
+
+    large = lookup_table(_large_images(reports, stored))
+    small_parts = [rows.join(large, "image_id", "left_anti") for rows in (reports, stored)]
+    large_parts = [rows.join(large, "image_id", "left_semi") for rows in (reports, stored)]
+    episodes = _episodes_by_image(*small_parts, rescans)
+    return episodes.unionByName(_episodes_by_range(*large_parts, rescans)), rescanned
+
+
+def _large_images(reports: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ids of the few images whose history is too large to be sorted in one task."""
+    sizes = reports.selectExpr("image_id", "match_count + 1 AS size").union(
+        stored.selectExpr("image_id", "1 AS size")
+    )
+    totals = sizes.groupBy("image_id").agg(F.sum("size").alias("size"))
+    return totals.where(F.col("size") > MAX_ROWS_PER_IMAGE).select("image_id")
+
+
+def _episodes_by_image(reports: DataFrame, stored: DataFrame, rescans: DataFrame) -> DataFrame:
+    """Find runs after a single shuffle by image, which moves reports before they are unnested."""
+    first = stored.selectExpr(
+        "image_id", "array(struct(vulnerability_name, package_name)) AS exposures"
+    )
+    # Rows with the same time, such as all stored ones, are one observation.
+    time, step = F.col("attempted_at"), F.col("step")
+    latest_first = Window.partitionBy("image_id").orderBy(time.desc_nulls_last())
+    observations = (
+        reports.unionByName(first, allowMissingColumns=True)
+        .join(rescans, "image_id")
+        .where(f"attempted_at IS NULL OR {_IS_NEW}")
+        .withColumns(
+            {"step": -F.dense_rank().over(latest_first), "later": F.lag(time).over(latest_first)}
+        )
+        .withColumn("next_at", F.min(F.nullif("later", time)).over(latest_first))
     )
-    steps = materialize(with_running(times, ["image_id"], ["attempted_at"], F.sum, step=F.lit(1)))
 
-    rescanned = lookup_table(steps.select("image_id").distinct())
-    stored = _stored_exposures(warehouse).join(rescanned, "image_id", "left_semi")
+    in_order = Window.partitionBy(*_EXPOSURE).orderBy(step)
+    opens = F.coalesce(F.lag(step).over(in_order) < step - 1, F.lit(True))
+    closes = F.coalesce(F.lead(step).over(in_order) > step + 1, F.lit(True))
+    so_far = {
+        "episode": F.count_if("opens").over(in_order).cast("int"),
+        "opened_at": F.max(F.when(F.col("opens"), time)).over(in_order),
+    }
+    return (
+        observations.select("image_id", F.inline("exposures"), step, time, "next_at")
+        .withColumns({"opens": opens, "closes": closes})
+        .withColumns(so_far)
+        .where("closes")
+        .selectExpr(*_EXPOSURE, *so_far, "attempted_at AS last_seen_at", "next_at AS closed_at")
+    )
+
+
+def _episodes_by_range(reports: DataFrame, stored: DataFrame, rescans: DataFrame) -> DataFrame:
+    """Find the same runs in several shuffles, each of which spreads an image over many tasks."""
+    times = reports.join(rescans, "image_id").where(_IS_NEW).select("image_id", "attempted_at")
+    steps = materialize(with_running(times, ["image_id"], ["attempted_at"], F.sum, step=F.lit(1)))
     sightings = (
         reports.join(steps, ["image_id", "attempted_at"])
         .select("image_id", F.inline("exposures"), "step")
-        .dropna()
         .union(stored.withColumn("step", F.lit(0)))
     )
-    return _episodes(sightings, steps), rescanned
+    return _episodes(sightings, steps)
 
 
 def _episodes(sightings: DataFrame, steps: DataFrame) -> DataFrame:
